@@ -48,8 +48,8 @@ def ad_length_matrix(spark: SparkSession, data_dir: str, output: str | None = No
         F.col("sales").alias("kpi_raw"),
     )
     folder = PublishedFolder(spark, output or work_folder(spark, "ad-length-matrix"))
-    files = folder.publish(matrix.write.format("csv").option("header", True))
-    return spark.read.csv(files, schema=matrix.schema, header=True, mode="FAILFAST")
+    files = folder.publish_files(matrix.write.format("csv").option("header", True))
+    return spark.read.csv(files.path, schema=matrix.schema, header=True, mode="FAILFAST")
 
 
 def daypart_cut_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ def export_matrix_files(spark: SparkSession, data_dir: str, output: str | None =
     fields = F.col("fields")
     date = fields["Date"].cast("date")
     return (
-        read_matrix_files(spark, output, "advertiser_id bigint")
-        .groupBy(*ADVERTISER, "header")
+        read_matrix_files(spark, output, ADVERTISER)
+        .groupBy(F.col("advertiser_id").cast("bigint").alias("advertiser_id"), "header")
         .agg(
             F.count("*").alias("row_count"),
             F.min_by(date, "position").alias("first_date"),

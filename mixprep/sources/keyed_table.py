@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mixprep.sources.published import WHOLE, PublishedFolder, Version, batch_label
 
@@ -26,7 +25,6 @@ class KeyedTable:
         self._spark = spark
         self._folder = PublishedFolder(spark, path)
         self._compact_after = compact_after
-        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         return any(self._folder.versions())
@@ -36,7 +34,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, WHOLE)
+        self._folder.publish_rows(rows)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert ``rows``, at most one per key, in place of the stored rows with their keys."""
@@ -50,18 +48,19 @@ class KeyedTable:
         if len(pending) >= self._compact_after:
             self.replace(self.read())
             pending = []
-        self._write(changes.withColumn("_sequence", F.lit(len(pending))), batch_label(batch))
+        numbered = changes.withColumn("_sequence", F.lit(len(pending)))
+        self._folder.publish_rows(numbered, batch_label(batch))
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that ``batch`` changed, with their ``change_type``."""
-        return self._scan(list(self._folder.versions(batch_label(batch)))).drop("_sequence")
+        return self._folder.read_rows(self._folder.versions(batch_label(batch))).drop("_sequence")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not alter the returned DataFrame."""
         snapshot, pending = self._live_versions()
         if not pending:
-            return self._scan(snapshot)
-        changes = self._scan(pending)
+            return self._folder.read_rows(snapshot)
+        changes = self._folder.read_rows(pending)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_sequence"))
         rank = F.row_number().over(newest_first) if len(pending) > 1 else F.lit(1)
         changed = (
@@ -71,7 +70,8 @@ class KeyedTable:
         )
         if not snapshot:
             return changed
-        return changed.unionByName(self._scan(snapshot).join(changes, self.keys, "left_anti"))
+        untouched = self._folder.read_rows(snapshot).join(changes, self.keys, "left_anti")
+        return changed.unionByName(untouched)
 
     def _live_versions(self) -> tuple[list[Version], list[Version]]:
         """The newest snapshot, if there is one, and the batches after it."""
@@ -82,16 +82,6 @@ class KeyedTable:
             pending.append(version)
         return [], pending
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        self._schemas[self._folder.publish(rows.write.format("parquet"), label)] = rows.schema
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            raise FileNotFoundError(f"No such rows have been written to {self._folder.path}")
-        schema = self._schemas.get(versions[0].path)
-        reader = self._spark.read.schema(schema) if schema else self._spark.read
-        return reader.parquet(*(version.path for version in versions))
-
 
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``inserted``, ``updated`` and ``deleted`` rows that turn ``old`` into ``new``.

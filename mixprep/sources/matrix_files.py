@@ -75,24 +75,25 @@ def write_matrix_files(
     partitions = int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions")) if by else 1
     ordered = lines.repartition(partitions, *by).sortWithinPartitions(*by, "row_index", "pos")
     writer = ordered.select(*by, "line").write.format("text").partitionBy(*by)
-    return PublishedFolder(matrix.sparkSession, path).publish(writer.option("maxRecordsPerFile", 0))
+    folder = PublishedFolder(matrix.sparkSession, path)
+    return folder.publish_files(writer.option("maxRecordsPerFile", 0)).path
 
 
-def read_matrix_files(spark: SparkSession, path: str, key_schema: str) -> DataFrame:
-    """The data rows of the current export at ``path``, whose series keys are ``key_schema``.
+def read_matrix_files(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:
+    """The data rows of the current export at ``path``, with the series keys ``by`` as text.
 
     Beside the keys, a row has its file's ``header`` line, its ``position`` in the file and its
     ``fields``, a map from heading to text.
     """
-    folder = PublishedFolder(spark, path).current()
-    files = spark.read.schema(f"value string, {key_schema}").text(folder, wholetext=True)
-    keys = [name for name in files.columns if name != "value"]
-    lines = files.withColumn("header", F.substring_index("value", "\n", 1)).select(
-        *keys,
-        "header",
-        F.posexplode(F.split("value", "\n")).alias("position", "line"),
+    folder = PublishedFolder(spark, path).current().path
+    lines = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        *(F.regexp_extract("_metadata.file_path", f".*/{key}=([^/]*)/", 1).alias(key) for key in by),
+        F.substring_index("value", "\n", 1).alias("header"),
+        F.split("value", "\n").alias("lines"),
     )
     fields = F.map_from_arrays(F.split("header", ","), F.split("line", ","))
-    return lines.where((F.col("position") > 0) & (F.col("line") != "")).select(
-        *keys, "header", "position", fields.alias("fields")
+    return (
+        lines.select(*by, "header", F.posexplode("lines").alias("position", "line"))
+        .where((F.col("position") > 0) & (F.col("line") != ""))
+        .select(*by, "header", "position", fields.alias("fields"))
     )

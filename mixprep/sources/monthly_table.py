@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from mixprep.functions.dates import date_literal
 from mixprep.operators.daily import stack_tables
-from mixprep.sources.published import PublishedFolder
+from mixprep.sources.published import PublishedFolder, Version
 
 
 class MonthlyTable:
@@ -28,8 +28,7 @@ class MonthlyTable:
     def write(self, rows: DataFrame, first: dt.date, last: dt.date) -> None:
         """Replace the months from ``first`` to ``last`` with what ``rows`` has for them."""
         months = rows.where(_within(first, last)).hint("rebalance", "month_start")
-        writer = months.write.format("parquet").partitionBy("month_start")
-        self._folder.publish(writer, f"{first}..{last}")
+        self._folder.publish_rows(months, f"{first}..{last}", partition_by=["month_start"])
 
     def finished_spans(self) -> list[tuple[dt.date, dt.date]]:
         """The first and last month of every finished write."""
@@ -38,15 +37,15 @@ class MonthlyTable:
     def read(self) -> DataFrame:
         """Every finished month, from the newest write that covers it."""
         parts, replaced = [], F.lit(False)
-        for first, last, path in self._writes():
-            parts.append(self._spark.read.schema(self._schema).parquet(path).where(~replaced))
+        for first, last, version in self._writes():
+            parts.append(self._folder.read_rows([version]).where(~replaced))
             replaced |= _within(first, last)
         return stack_tables(parts) if parts else self._spark.createDataFrame([], self._schema)
 
-    def _writes(self) -> Iterator[tuple[dt.date, dt.date, str]]:
+    def _writes(self) -> Iterator[tuple[dt.date, dt.date, Version]]:
         for version in self._folder.versions():
             first, last = map(dt.date.fromisoformat, version.label.split(".."))
-            yield first, last, version.path
+            yield first, last, version
 
 
 def _within(first: dt.date, last: dt.date) -> Column:

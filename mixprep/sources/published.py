@@ -6,11 +6,14 @@ leaves the previous result in force. Nothing is renamed or deleted, which also s
 One job at a time may write to a folder.
 """
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 # The label of a version that needs no earlier one.
 WHOLE = "whole"
@@ -29,29 +32,44 @@ class PublishedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def publish(self, writer: DataFrameWriter, label: str = WHOLE) -> str:
-        """Save ``writer`` as the next version and return that version's path."""
-        number = max((version.number for version in self._attempts()), default=0) + 1
-        name = f"{number:08d}-{label}"
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        path = f"{self.path}/{name}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        return path
+    def publish_files(self, writer: DataFrameWriter) -> Version:
+        """Save whatever ``writer`` is set up to write as the next version."""
+        return self._save(writer, self._next_version(WHOLE))
+
+    def publish_rows(
+        self, rows: DataFrame, label: str = WHOLE, partition_by: Sequence[str] = ()
+    ) -> Version:
+        """Save ``rows`` as the next version, in Parquet and with their schema."""
+        version = self._next_version(label)
+        with closing(self._files.create(self._schema_file(version), False)) as file:
+            file.write(rows.schema.json().encode())
+        writer = rows.write.format("parquet").partitionBy(*partition_by).mode("append")
+        return self._save(writer, version)
+
+    def read_rows(self, versions: Iterable[Version]) -> DataFrame:
+        """The rows of versions that ``publish_rows`` wrote with one and the same schema."""
+        versions = list(versions)
+        if not versions:
+            raise FileNotFoundError(f"No such rows have been published in {self.path}")
+        with closing(self._files.open(self._schema_file(versions[0]))) as file:
+            schema = StructType.fromJson(json.loads(file.readAllBytes()))
+        paths = (version.path for version in versions)
+        return self._spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def versions(self, label: str | None = None) -> Iterator[Version]:
         """The finished versions, newest first; with a ``label``, only those that carry it."""
         for version in sorted(self._attempts(), reverse=True):
-            if label in (None, version.label) and self.exists(f"{version.path}/_SUCCESS"):
+            if label in (None, version.label) and self._exists(f"{version.path}/_SUCCESS"):
                 yield version
 
-    def current(self) -> str:
-        """The path of the newest finished version."""
+    def current(self) -> Version:
+        """The newest finished version."""
         for version in self.versions():
-            return version.path
+            return version
         raise FileNotFoundError(f"Nothing has been published in {self.path}")
 
     def superseded(self) -> list[str]:
@@ -59,39 +77,47 @@ class PublishedFolder:
         whole = next(self.versions(WHOLE), None)
         return [old.path for old in sorted(self._attempts()) if whole and old.number < whole.number]
 
-    def exists(self, path: str) -> bool:
-        return self._files.exists(self._hadoop_path(path))
-
     def _attempts(self) -> list[Version]:
-        if not self.exists(self.path):
+        if not self._exists(self.path):
             return []
         entries = self._files.listStatus(self._hadoop_path(self.path))
         names = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
         return [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
 
+    def _next_version(self, label: str) -> Version:
+        number = max((version.number for version in self._attempts()), default=0) + 1
+        name = f"{number:08d}-{label}"
+        if not _VERSION_NAME.fullmatch(name):
+            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        return Version(number, label, f"{self.path}/{name}")
+
+    def _save(self, writer: DataFrameWriter, version: Version) -> Version:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
+        return version
+
+    def _schema_file(self, version: Version):
+        return self._hadoop_path(f"{version.path}/_schema.json")
+
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._hadoop_path(path))
+
 
 class BatchLog:
     """An append-only Parquet table that takes each named batch once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._folder = PublishedFolder(spark, path)
-        self._schema = None
 
     def exists(self) -> bool:
         return any(self._folder.versions())
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch of this name is there already."""
-        self._schema = rows.schema
         if not any(self._folder.versions(batch_label(batch))):
-            self._folder.publish(rows.write.format("parquet"), batch_label(batch))
+            self._folder.publish_rows(rows, batch_label(batch))
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """The rows of one batch, or of all."""
-        versions = self._folder.versions(batch and batch_label(batch))
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(version.path for version in versions))
+    def read(self) -> DataFrame:
+        return self._folder.read_rows(self._folder.versions())
 
 
 def batch_label(batch: str) -> str:
@@ -101,12 +127,11 @@ def batch_label(batch: str) -> str:
 
 def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as read back."""
-    spark = rows.sparkSession
-    writer = rows.write.format("parquet").partitionBy(*partition_by)
-    version = PublishedFolder(spark, path).publish(writer)
-    return spark.read.schema(rows.schema).parquet(version).select(*rows.columns)
+    folder = PublishedFolder(rows.sparkSession, path)
+    return folder.read_rows([folder.publish_rows(rows, partition_by=partition_by)])
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``publish_table`` last wrote to ``path``."""
-    return spark.read.parquet(PublishedFolder(spark, path).current())
+    folder = PublishedFolder(spark, path)
+    return folder.read_rows([folder.current()])
