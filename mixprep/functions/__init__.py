@@ -1 +1,5 @@
-"""Column expressions. Nothing here reads, shuffles or writes data."""
+"""Column expressions. Nothing here reads, shuffles or writes data.
+
+Building an expression takes a call into the JVM for each of its nodes. Expressions are immutable,
+so the large ones that every job and micro-batch needs are built once and cached.
+"""

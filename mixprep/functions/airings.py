@@ -3,12 +3,16 @@
 The categories overlap and leave some airings out, so they are separate tests, not one label.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mixprep.vocabulary import NAMED_PLACEMENTS
 
 
+@cache
 def effective_cost() -> Column:
     """The cost, or the estimate where the cost is exactly 0. A missing cost stays missing."""
     cost = F.col("airing_cost")
@@ -37,7 +41,8 @@ def is_national() -> Column:
     return unflagged & (placement.isNull() | ~placement.isin(*NAMED_PLACEMENTS))
 
 
-def category_rules(strict_flags: bool = False) -> dict[str, Column]:
+@cache
+def category_rules(strict_flags: bool = False) -> Mapping[str, Column]:
     """The test for each category, in matrix order."""
     return {
         "local_cover_up": flag_is_set("local_cover_up", strict_flags),
@@ -47,18 +52,20 @@ def category_rules(strict_flags: bool = False) -> dict[str, Column]:
     }
 
 
+@cache
 def category_count() -> Column:
     """How many categories an airing is in: 0, 1 or 2."""
     return sum(F.when(rule, 1).otherwise(0) for rule in category_rules().values())
 
 
-def category_sums(measure: str, strict_flags: bool = False, suffix: str = "") -> list[Column]:
+@cache
+def category_sums(measure: str, strict_flags: bool = False, suffix: str = "") -> tuple[Column, ...]:
     """One aggregate per category, so that a single pass over the log totals all four.
 
     A sum is null if the category has no airing, and 0 if none of its airings has a value.
     """
     value = F.coalesce(airing_measure(measure), F.lit(0))
-    return [
+    return tuple(
         F.sum(F.when(rule, value)).alias(category + suffix)
         for category, rule in category_rules(strict_flags).items()
-    ]
+    )

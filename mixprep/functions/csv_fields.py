@@ -14,8 +14,10 @@ MISSING_TEXTS = ("", "NA")
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-# A quoted or a plain field. Possessive repeats keep matching linear on very long lines.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# What stands between a field's quotes. Possessive repeats keep matching linear on very long lines.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_FIELD_CONTENT = f'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -31,17 +33,18 @@ def decode_line(line: Column, charset: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on; null if the quoting is broken."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """A line's fields without their enclosing quotes; null if the quoting is broken.
+
+    Quotes inside a field are still doubled. Only text can hold any, so only text needs ``unescape``.
+    """
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
     well_quoted = _matches(line, f"{_FIELD}(?:,{_FIELD})*+")
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quote_aware)
 
 
-def unquote(field: Column) -> Column:
-    """A field from ``split_fields`` without its enclosing quotes and with ``""`` made ``"``."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+def unescape(field: Column) -> Column:
+    """A field from ``split_fields`` with each doubled quote made single."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def unless_missing(text: Column) -> Column:
@@ -49,12 +52,6 @@ def unless_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TEXTS), text)
 
 
-def field_text(field: Column) -> Column:
-    """The text of a field from ``split_fields``; null if it is missing, quoted or not."""
-    spellings = [*MISSING_TEXTS, *(f'"{text}"' for text in MISSING_TEXTS)]
-    return F.when(~field.isin(*spellings), unquote(field))
-
-
 def parse_text(text: Column) -> Column:
     """Any text, unchanged."""
     return text
@@ -78,14 +75,13 @@ def parse_money(text: Column) -> Column:
 
 
 def parse_bigint(text: Column) -> Column:
-    """A whole number, which may be written with a fraction of zeros."""
-    whole_part = F.substring_index(text, ".", 1)
-    return F.when(_matches(text, r"-?\d++(?:\.0++)?"), whole_part).try_cast("bigint")
+    """A whole number that fits 64 bits. It may be written with a fraction of zeros."""
+    return _whole_part(text).try_cast("bigint")
 
 
 def parse_int(text: Column) -> Column:
-    """A whole number that fits 32 bits."""
-    return parse_bigint(text).try_cast("int")
+    """A whole number that fits 32 bits. It may be written with a fraction of zeros."""
+    return _whole_part(text).try_cast("int")
 
 
 def parse_flag(text: Column) -> Column:
@@ -99,5 +95,9 @@ def parse_double(text: Column) -> Column:
     return F.when(_matches(text, r"-?\d++(?:\.\d++)?") & (F.abs(number) < float("inf")), number)
 
 
+def _whole_part(text: Column) -> Column:
+    return F.when(_matches(text, r"-?\d++(?:\.0++)?"), F.substring_index(text, ".", 1))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")

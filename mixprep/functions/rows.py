@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def one_row_each(variants: Iterable[Mapping[str, Column | str | int]]) -> Column:
     """Generator: turn a row into one row per variant, a mapping from output name to value.
 
-    Plain strings and numbers are literals. Unlike ``unpivot``, this can fill several columns.
+    All variants have the same names and types. Plain strings and numbers are literals. Unlike
+    ``unpivot``, this can fill several columns.
     """
-    structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in variant.items()))
-        for variant in variants
-    ]
-    return F.inline(F.array(*structs))
+    variants = list(variants)
+    names = list(variants[0])
+    values = (F.lit(variant[name]) for variant in variants for name in names)
+    return F.stack(F.lit(len(variants)), *values).alias(*names)

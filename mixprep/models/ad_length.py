@@ -1,12 +1,15 @@
 """How much sales one more airing of each spot length brings."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mixprep.models.algebra import least_squares
-from mixprep.models.design import varies
+from mixprep.models.design import Days, days_of, table_of, varies
 from mixprep.plans.matrices.breakdowns import length_counts, spine_sales
 from mixprep.session import materialize
 from mixprep.sources.tables import read_feeds
@@ -15,13 +18,15 @@ from mixprep.vocabulary import ADVERTISER
 MIN_AIR_DAYS = 10
 MIN_FREEDOM = 10
 
-_COLUMNS = {
-    "advertiser_id": "bigint",
-    "ad_length": "int",
-    "day_count": "bigint",
-    "sales_per_airing": "double",
-    "std_error": "double",
-}
+_RESULT = pa.schema(
+    {
+        "advertiser_id": pa.int64(),
+        "ad_length": pa.int32(),
+        "day_count": pa.int64(),
+        "sales_per_airing": pa.float64(),
+        "std_error": pa.float64(),
+    }
+)
 
 
 def ad_length_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +50,7 @@ def ad_length_regression(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").over(advertiser).alias("day_count"),
         )
     )
-    constant = (F.size("rows") == F.col("day_count")) & (F.array_min("counts") == F.array_max("counts"))
+    constant = F.expr("size(rows) = day_count AND array_min(counts) = array_max(counts)")
     lengths = (
         counts.dropna(subset="ad_length")
         .join(days, [*ADVERTISER, "date"])
@@ -63,21 +68,22 @@ def ad_length_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         days.drop("date")
         .groupBy(F.col("advertiser_id"))
         .cogroup(regressors.groupBy("buyer"))
-        .applyInPandas(_fit, ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items()))
+        .applyInArrow(_fit_group, from_arrow_schema(_RESULT))
     )
 
 
-def _fit(key: tuple, days: pd.DataFrame, lengths: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("row")
-    sales, weekday = days["sales"].to_numpy(), days["weekday"].to_numpy()
-    weekdays, size = np.unique(weekday), len(lengths)
-    results = []
-    if size and len(days) - len(weekdays) - size >= MIN_FREEDOM and varies(sales):
-        airings = np.zeros((len(days), size))
-        for column, (rows, counts) in enumerate(zip(lengths["rows"], lengths["counts"])):
-            airings[rows, column] = counts
-        fit = least_squares(np.column_stack([weekday[:, None] == weekdays[1:], airings]), sales)
-        if np.isfinite(fit.inflation[-size:]).all():
-            estimates = zip(lengths["ad_length"], fit.coefficients[-size:], fit.std_errors[-size:])
-            results = [(*key, length, len(days), *estimate) for length, *estimate in estimates]
-    return pd.DataFrame(results, columns=list(_COLUMNS))
+def _fit_group(key: tuple[pa.Scalar, ...], days: pa.Table, lengths: pa.Table) -> pa.Table:
+    return table_of(key, _fit(days_of(days, "row"), lengths.sort_by("ad_length").to_pylist()), _RESULT)
+
+
+def _fit(days: Days, lengths: list[dict]) -> Iterator[tuple]:
+    sales, weekdays, size = days["sales"], np.unique(days["weekday"]), len(lengths)
+    if not size or len(sales) - len(weekdays) - size < MIN_FREEDOM or not varies(sales):
+        return
+    airings = np.zeros((len(sales), size))
+    for column, length in enumerate(lengths):
+        airings[length["rows"], column] = length["counts"]
+    fit = least_squares(np.column_stack([days["weekday"][:, None] == weekdays[1:], airings]), sales)
+    if np.isfinite(fit.inflation[-size:]).all():
+        seconds = (length["ad_length"] for length in lengths)
+        yield from zip(seconds, [len(sales)] * size, fit.coefficients[-size:], fit.std_errors[-size:])

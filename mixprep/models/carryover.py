@@ -3,12 +3,11 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.models.algebra import adstock
-from mixprep.models.design import MIN_ROWS, per_advertiser, varies
+from mixprep.models.design import MIN_ROWS, Days, columns_of, per_advertiser, varies
 from mixprep.plans.features.adstock import channel_cost_days
 from mixprep.sources.tables import read_feeds
 from mixprep.vocabulary import ADVERTISER, CHANNELS
@@ -35,13 +34,13 @@ def adstock_decay_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_advertiser(costs_and_sales(spark, data_dir), _search, schema)
 
 
-def _search(days: pd.DataFrame) -> Iterator[tuple]:
-    reported = days["sales"].notna().to_numpy()
-    sales = days["sales"].to_numpy(float)[reported]
+def _search(days: Days) -> Iterator[tuple]:
+    reported = ~np.isnan(days["sales"])
+    sales = days["sales"][reported]
     if len(sales) < MIN_ROWS or not varies(sales):
         return
-    costs = days[list(CHANNELS)].to_numpy(float)
-    stocks = adstock(days["day"].to_numpy(), costs, DECAYS)[reported]
+    costs = columns_of(days, CHANNELS)
+    stocks = adstock(days["day"], costs, DECAYS)[reported]
     sales = sales - sales.mean()
     for channel in np.flatnonzero(varies(costs[reported])):
         scored = np.flatnonzero(varies(stocks[:, channel]))

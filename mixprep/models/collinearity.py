@@ -5,7 +5,6 @@ from functools import partial
 from itertools import count
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from mixprep.models.algebra import least_squares
 from mixprep.models.design import (
     CHANNEL_TERMS,
     MIN_ROWS,
+    Days,
     design_of,
     model_rows,
     per_advertiser,
@@ -46,14 +46,14 @@ def prune_collinear_channels(spark: SparkSession, data_dir: str, max_vif: float
     return pruned.withColumn("vif", finite(F.col("vif")))
 
 
-def _factors(rows: pd.DataFrame) -> Iterator[tuple]:
-    terms, x, y = design_of(rows)
+def _factors(days: Days) -> Iterator[tuple]:
+    terms, x, y = design_of(days)
     if len(y) >= MIN_ROWS:
         yield from zip(terms, least_squares(x, y).inflation)
 
 
-def _prune(rows: pd.DataFrame, max_vif: float) -> Iterator[tuple]:
-    terms, x, y = design_of(rows)
+def _prune(days: Days, max_vif: float) -> Iterator[tuple]:
+    terms, x, y = design_of(days)
     if len(y) < MIN_ROWS:
         return
     for step in count(1):

@@ -3,13 +3,13 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from mixprep.models.algebra import least_squares, nonnegative_solution, unexplained
 from mixprep.models.design import (
     INTERCEPT,
     MIN_ROWS,
+    Days,
     design_of,
     model_rows,
     per_advertiser,
@@ -41,8 +41,8 @@ def nonnegative_mix_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_advertiser(rows, _fit_nonnegative, "term string, coefficient double")
 
 
-def _fit_ridge(rows: pd.DataFrame) -> Iterator[tuple]:
-    terms, x, y = design_of(rows)
+def _fit_ridge(days: Days) -> Iterator[tuple]:
+    terms, x, y = design_of(days)
     if len(y) < MIN_ROWS or not varies(y):
         return
     scale = x.std(axis=0)
@@ -65,8 +65,8 @@ def _fit_ridge(rows: pd.DataFrame) -> Iterator[tuple]:
         yield term, chosen, coefficient
 
 
-def _fit_nonnegative(rows: pd.DataFrame) -> Iterator[tuple]:
-    design = design_of(rows)
+def _fit_nonnegative(days: Days) -> Iterator[tuple]:
+    design = design_of(days)
     _, fit = checked_fit(design.x, design.y)
     if fit is None:
         return

@@ -1,14 +1,16 @@
 """The rows and regressors that the models share, and the step that fits one per advertiser."""
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mixprep.plans.matrices.from_feeds import feed_matrix
@@ -25,6 +27,9 @@ MIN_ROWS = 30
 # Send fitting functions along with their tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+# One advertiser's days in date order, as an array per column.
+Days = Mapping[str, np.ndarray]
+
 
 class Design(NamedTuple):
     """The regressors that vary on some rows, as the columns of ``x``, and the logged KPI ``y``."""
@@ -40,13 +45,17 @@ class Design(NamedTuple):
     def varying(self, rows: np.ndarray | slice = slice(None)) -> "Design":
         """The design without the regressors that are null or constant on ``rows``."""
         kept = varies(self.x[rows])
-        return Design([term for term, keep in zip(self.terms, kept) if keep], self.x[:, kept], self.y)
+        return Design(list(compress(self.terms, kept)), self.x[:, kept], self.y)
+
 
+def design_of(days: Days, rows: np.ndarray | slice = slice(None)) -> Design:
+    """The design of one advertiser's model rows, which ``rows`` picks from its days."""
+    return Design(list(REGRESSORS), columns_of(days, REGRESSORS)[rows], days["kpi_log"][rows]).varying()
 
-def design_of(rows: pd.DataFrame) -> Design:
-    """The design of one advertiser's model rows."""
-    x = np.column_stack([rows[term].to_numpy(float) for term in REGRESSORS])
-    return Design(list(REGRESSORS), x, rows["kpi_log"].to_numpy(float)).varying()
+
+def columns_of(days: Days, names: Sequence[str]) -> np.ndarray:
+    """The named columns as one matrix of doubles."""
+    return np.column_stack([days[name] for name in names]).astype(float)
 
 
 def varies(values: np.ndarray) -> np.ndarray:
@@ -71,20 +80,35 @@ def regression_inputs(matrix: DataFrame, *extra: Column) -> DataFrame:
 
 
 def per_advertiser(
-    days: DataFrame, fit: Callable[[pd.DataFrame], Iterable[tuple]], schema: str
+    days: DataFrame, fit: Callable[[Days], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Run ``fit`` on each advertiser's rows and return the tuples that it yields as ``schema``.
 
     ``days`` has at most one row per advertiser and ``date``, so a group is bounded by the calendar
     however many airings lie behind it. ``fit`` gets the rows in order, with the date replaced by
-    ``day``, the days since 1970. NaN in its results becomes null.
+    ``day``, the days since 1970. Null doubles reach it as NaN, and NaN in its results is null.
     """
     result = StructType.fromDDL(f"advertiser_id bigint, {schema}")
-    names = result.names
+    arrow_schema = to_arrow_schema(result)
 
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        fitted = fit(rows.sort_values("day", ignore_index=True))
-        return pd.DataFrame([(*key, *values) for values in fitted], columns=names)
+    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return table_of(key, fit(days_of(rows, "day")), arrow_schema)
 
     numbered = days.withColumn("day", F.unix_date("date")).drop("date")
-    return numbered.groupBy(*ADVERTISER).applyInPandas(run, result)
+    return numbered.groupBy(*ADVERTISER).applyInArrow(run, result)
+
+
+def days_of(rows: pa.Table, order: str) -> Days:
+    """A group's rows as NumPy columns, sorted by ``order``."""
+    ordered = np.argsort(rows[order].to_numpy())
+    return {name: rows[name].to_numpy()[ordered] for name in rows.column_names}
+
+
+def table_of(key: tuple[pa.Scalar, ...], results: Iterable[tuple], schema: pa.Schema) -> pa.Table:
+    """A group's results as an Arrow table, each one after the group's key."""
+    rows = [(*(part.as_py() for part in key), *result) for result in results]
+    columns = [
+        pa.array([row[index] for row in rows], field.type, from_pandas=True)
+        for index, field in enumerate(schema)
+    ]
+    return pa.Table.from_arrays(columns, schema=schema)

@@ -3,12 +3,11 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixprep.models.algebra import adstock
-from mixprep.models.design import is_model_row, per_advertiser, varies
+from mixprep.models.design import Days, columns_of, is_model_row, per_advertiser, varies
 from mixprep.plans.matrices.from_feeds import feed_matrix
 from mixprep.sources.tables import read_feeds
 from mixprep.vocabulary import ADVERTISER, CHANNELS, WEEKDAYS
@@ -56,17 +55,17 @@ def forecast_holdout(matrix: DataFrame) -> DataFrame:
     return forecasts.withColumn("date", F.date_from_unix_date("date"))
 
 
-def _forecast(days: pd.DataFrame) -> Iterator[tuple]:
-    known, ahead = days["known_log"].notna().to_numpy(), days["actual_sales"].notna().to_numpy()
-    day, y = days["day"].to_numpy(), days["known_log"].to_numpy(float)[known]
+def _forecast(days: Days) -> Iterator[tuple]:
+    known, ahead = ~np.isnan(days["known_log"]), np.not_equal(days["actual_sales"], None)
+    day, y = days["day"], days["known_log"][known]
 
-    stock = adstock(day, days[list(CHANNELS)].to_numpy(float), _DECAYS).reshape(len(days), -1)
+    stock = adstock(day, columns_of(days, CHANNELS), _DECAYS).reshape(len(day), -1)
     stock = stock[:, stock[known].mean(axis=0) > 0.01]
     media = np.log1p(stock / stock[known].mean(axis=0))
-    x = np.column_stack([np.arange(len(days)), days[list(WEEKDAYS)].to_numpy(float), media])
+    x = np.column_stack([np.arange(len(day)), columns_of(days, WEEKDAYS), media])
     x = x[:, varies(x[known])]
     x = np.clip(x, x[known].min(axis=0), x[known].max(axis=0))
-    x = np.column_stack([np.ones(len(days)), (x - x[known].mean(axis=0)) / x[known].std(axis=0)])
+    x = np.column_stack([np.ones(len(day)), (x - x[known].mean(axis=0)) / x[known].std(axis=0)])
 
     age = np.arange(len(y))[::-1]
     coefficients, trust = _robust_ridge(x[known], y, 0.5 ** (age / _HISTORY_HALF_LIFE))

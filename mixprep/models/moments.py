@@ -3,11 +3,10 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixprep.models.design import per_advertiser, varies
+from mixprep.models.design import Days, columns_of, per_advertiser, varies
 from mixprep.vocabulary import ADVERTISER
 
 
@@ -17,10 +16,10 @@ def within_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A column that is constant or null for an advertiser has products of exactly 0.
     """
 
-    def summarise(days: pd.DataFrame) -> Iterator[tuple]:
-        values = days[list(columns)].to_numpy(float)
+    def summarise(days: Days) -> Iterator[tuple]:
+        values = columns_of(days, columns)
         deviations = np.where(varies(values), values - values.mean(axis=0), 0.0)
-        yield len(days), (deviations.T @ deviations).ravel()
+        yield len(values), (deviations.T @ deviations).ravel()
 
     inputs = rows.select(*ADVERTISER, "date", *columns)
     return per_advertiser(inputs, summarise, "row_count bigint, products array<double>")

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from mixprep.models.algebra import LeastSquares, least_squares, two_sided_p_valu
 from mixprep.models.design import (
     INTERCEPT,
     MIN_ROWS,
+    Days,
     design_of,
     is_model_row,
     per_advertiser,
@@ -87,8 +87,8 @@ def mix_regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_models(feed_matrix(read_feeds(spark, data_dir))).drop(*_TERM_COLUMNS)
 
 
-def _fit_model(rows: pd.DataFrame) -> Iterator[tuple]:
-    terms, x, y = design_of(rows[rows["usable"]])
+def _fit_model(days: Days) -> Iterator[tuple]:
+    terms, x, y = design_of(days, days["usable"])
     status, fit = checked_fit(x, y)
     if fit is None:
         yield status, len(y), *[np.nan] * 4, *[None] * len(_TERM_COLUMNS)

@@ -4,12 +4,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.dates import month_start, week_start
 from mixprep.models.design import (
+    Days,
     Design,
     design_of,
     model_rows,
@@ -53,8 +53,8 @@ def bootstrap_channel_intervals(
     return per_advertiser(rows, partial(_intervals, resamples=resamples, seed=seed), schema)
 
 
-def _backtest(rows: pd.DataFrame) -> Iterator[tuple]:
-    design, months = design_of(rows), rows["month"].to_numpy()
+def _backtest(days: Days) -> Iterator[tuple]:
+    design, months = design_of(days), days["month"]
     for month in np.unique(months):
         past, ahead = months < month, months == month
         _, x, y = design.varying(past)
@@ -65,13 +65,13 @@ def _backtest(rows: pd.DataFrame) -> Iterator[tuple]:
             yield month, past.sum(), ahead.sum(), *errors
 
 
-def _intervals(rows: pd.DataFrame, resamples: int, seed: int) -> Iterator[tuple]:
-    design = design_of(rows)
+def _intervals(days: Days, resamples: int, seed: int) -> Iterator[tuple]:
+    design = design_of(days)
     _, fit = checked_fit(design.x, design.y)
     if fit is None or not design.is_channel.any():
         return
-    random = np.random.default_rng([seed, int(rows["advertiser_id"][0]) % 2**64])
-    slopes = _resampled_slopes(design, rows["week"].to_numpy(), resamples, random)
+    random = np.random.default_rng([seed, int(days["advertiser_id"][0]) % 2**64])
+    slopes = _resampled_slopes(design, days["week"], resamples, random)
     # Drawing every week once is a resample as well, and the only kind that is sure to have a fit.
     slopes = np.vstack([fit.coefficients[1:], slopes])
     lower, upper = np.percentile(slopes, INTERVAL_PERCENTILES, axis=0, method="inverted_cdf")

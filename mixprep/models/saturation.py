@@ -2,22 +2,22 @@
 
 The model of an advertiser's daily sales is
 
-    ln(sales) = level + trend + weekday + sum of ceiling * pressure / (pressure + half_saturation)
+    sales = level + trend + weekday + sum of ceiling * pressure / (pressure + half_saturation)
 
 with one summand per channel. A channel's *pressure* is its adstock times ``1 - decay``, which is
-the steady daily spend that would build up that adstock.
+the steady daily spend that would build up that adstock. Its *ceiling* is the most that it can add
+to a day's sales, and it adds half of that at a pressure of *half_saturation*.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.models.algebra import adstock, nonnegative_solution, unexplained
 from mixprep.models.carryover import DECAYS, costs_and_sales
-from mixprep.models.design import per_advertiser, varies
+from mixprep.models.design import Days, columns_of, per_advertiser, varies
 from mixprep.vocabulary import CHANNELS
 
 # The half-saturation points to try, as multiples of a channel's mean spend on the days it runs.
@@ -28,31 +28,32 @@ MIN_DAYS = 60
 
 _MAX_SWEEPS = 20
 
+# Sales more than this many median deviations from the fit are spikes, and are pulled in to there.
+_SPIKE_DEVIATIONS = 5
+_SPIKE_PASSES = 2
+
 # Added to the diagonal of the normal equations, so that identical channels remain solvable.
 _JITTER = 1e-8
 
 _SCHEMA = """
     channel string, day_count bigint, r_squared double, decay double, half_saturation double,
-    ceiling double, usual_spend double, base_sales double
+    ceiling double, usual_spend double
 """
 
 
 def saturation_response_curves(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
     """Each channel's fitted curve at ``steps`` + 1 spend levels from 0 to twice its usual spend.
 
-    ``added_sales`` is what a steady ``daily_spend`` adds per day to ``base_sales``, the mean sales
-    without the channel. ``marginal_return`` is what one more unit of spend would add; spending
-    more pays while it is above 1.
+    ``added_sales`` is what a steady ``daily_spend`` adds to a day's sales. ``marginal_return`` is
+    what one more unit of spend would add on top.
     """
     spend, half, ceiling = F.col("daily_spend"), F.col("half_saturation"), F.col("ceiling")
-    lift = ceiling * spend / (spend + half)
-    slope = F.exp(lift) * ceiling * half / (spend + half) ** 2
     return (
         fit_saturation(costs_and_sales(spark, data_dir))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .withColumn("daily_spend", F.col("usual_spend") * 2 * F.col("step") / steps)
-        .withColumn("added_sales", F.col("base_sales") * F.expm1(lift))
-        .withColumn("marginal_return", F.col("base_sales") * slope)
+        .withColumn("added_sales", ceiling * spend / (spend + half))
+        .withColumn("marginal_return", ceiling * half / (spend + half) ** 2)
     )
 
 
@@ -61,10 +62,10 @@ def fit_saturation(days: DataFrame) -> DataFrame:
     return per_advertiser(days, _fit, _SCHEMA)
 
 
-def _fit(days: pd.DataFrame) -> Iterator[tuple]:
-    selling = (days["sales"] > 0).to_numpy()
-    y, day = np.log(days["sales"].to_numpy(float)[selling]), days["day"].to_numpy()
-    costs = days[list(CHANNELS)].to_numpy(float)
+def _fit(days: Days) -> Iterator[tuple]:
+    selling = days["sales"] > 0
+    y, day = days["sales"][selling], days["day"]
+    costs = columns_of(days, CHANNELS)
     channels = np.flatnonzero(varies(costs[selling]))
     if len(y) < MIN_DAYS or not varies(y) or not len(channels):
         return
@@ -73,31 +74,33 @@ def _fit(days: pd.DataFrame) -> Iterator[tuple]:
     halves = usual_spend[:, None] * HALF_SATURATIONS
     pressure = (adstock(day, costs, DECAYS) * (1 - DECAYS))[selling, :, :, None]
     shapes = pressure / (pressure + halves[:, None, :])
-    candidates = shapes.reshape(len(y), -1)
 
     calendar = np.column_stack([day, day[:, None] % 7 == np.arange(6)])[selling]
-    target, features = unexplained(y, calendar), unexplained(candidates, calendar)
-    chosen, ceilings = _best_shapes(features, target, len(channels))
-    residuals = target - features[:, chosen] @ ceilings
-    r_squared = 1 - residuals.var() / y.var()
+    features = unexplained(shapes.reshape(len(y), -1), calendar)
+    gram = features.T @ features + _JITTER * np.eye(features.shape[1])
+    fitted = np.median(y)
+    for _ in range(_SPIKE_PASSES):
+        reach = _SPIKE_DEVIATIONS * np.median(np.abs(y - fitted)) or np.inf
+        calm = np.clip(y, fitted - reach, fitted + reach)
+        target = unexplained(calm, calendar)
+        chosen, ceilings = _best_shapes(gram, features.T @ target, len(channels))
+        fitted = calm - target + features[:, chosen] @ ceilings
+    r_squared = 1 - (calm - fitted).var() / calm.var()
     for column, ceiling in zip(chosen, ceilings):
         index, decay, half = np.unravel_index(column, shapes.shape[1:])
-        base_sales = np.exp(y - residuals - ceiling * candidates[:, column]).mean()
-        shape = DECAYS[decay], halves[index, half], ceiling
-        yield CHANNELS[channels[index]], len(y), r_squared, *shape, usual_spend[index], base_sales
+        curve = DECAYS[decay], halves[index, half], ceiling, usual_spend[index]
+        yield CHANNELS[channels[index]], len(y), r_squared, *curve
 
 
 def _best_shapes(
-    features: np.ndarray, target: np.ndarray, channel_count: int
+    gram: np.ndarray, moments: np.ndarray, channel_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pick one column from each channel's block of ``features``, and their ceilings.
+    """From the normal equations of all candidate shapes, pick one per channel, and its ceiling.
 
     The channels take turns. Each proposes the shape that best explains what the others leave, and
     gets it if refitting all ceilings, none below 0, then explains more. So the fit only improves.
     """
-    gram = features.T @ features + _JITTER * np.eye(features.shape[1])
-    moments = features.T @ target
-    blocks = np.arange(features.shape[1]).reshape(channel_count, -1)
+    blocks = np.arange(len(moments)).reshape(channel_count, -1)
 
     def refit(columns: np.ndarray) -> tuple[np.ndarray, float]:
         solution = nonnegative_solution(gram[np.ix_(columns, columns)], moments[columns])
@@ -113,6 +116,8 @@ def _best_shapes(
             overlap = np.linalg.solve(gram[np.ix_(others, others)], shared)
             own_size = np.maximum(gram[block, block] - (shared * overlap).sum(axis=0), _JITTER)
             promise = (moments[block] - moments[others] @ overlap) / np.sqrt(own_size)
+            if block[promise.argmax()] == chosen[channel]:
+                continue
             trial = np.where(np.arange(channel_count) == channel, block[promise.argmax()], chosen)
             trial_ceilings, trial_explained = refit(trial)
             if trial_explained > explained:

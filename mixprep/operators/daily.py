@@ -18,13 +18,14 @@ from mixprep.vocabulary import ADVERTISER, SPOT_COLUMNS
 
 def dated(rows: DataFrame, date_column: str) -> DataFrame:
     """The rows that have a date, with that column renamed to ``date``."""
-    return rows.where(F.col(date_column).isNotNull()).withColumnRenamed(date_column, "date")
+    return rows.where(f"{date_column} IS NOT NULL").withColumnRenamed(date_column, "date")
 
 
 def only_finite(rows: DataFrame) -> DataFrame:
     """Treat NaN and the infinities as missing, since one of them would poison a whole sum."""
     floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns({name: finite(F.col(f"`{name}`")) for name in floating})
+    cleaned = {name: finite(F.col(f"`{name}`")) for name in floating}
+    return rows.withColumns(cleaned) if cleaned else rows
 
 
 def per_day(airings: DataFrame, by: Sequence[str] = ADVERTISER) -> GroupedData:
@@ -63,8 +64,9 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: str, *extra: Column
 
     Rows that tie must be copies. Unlike a ranking window, this never gathers a key's rows.
     """
-    carried = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in carried), *extra)
+    carried = (name for name in rows.columns if name not in keys)
+    latest = (F.expr(f"max_by(`{name}`, `{order}`) AS `{name}`") for name in carried)
+    return rows.groupBy(*keys).agg(*latest, *extra)
 
 
 def latest_spots(airings: DataFrame, columns: Sequence[str] = SPOT_COLUMNS) -> DataFrame:
@@ -105,17 +107,17 @@ def line_up(by: Sequence[str], **tables: DataFrame) -> DataFrame:
     where a join would silently multiply rows.
     """
     keys = [*by, "date"]
-    stacked = stack_tables(rows.withColumn(f"has_{name}", F.lit(1)) for name, rows in tables.items())
-    figures = [column for rows in tables.values() for column in rows.columns if column not in keys]
     flags = [f"has_{name}" for name in tables]
+    stacked = stack_tables(tables[name].selectExpr("*", f"1 AS has_{name}") for name in tables)
+    figures = [column for rows in tables.values() for column in rows.columns if column not in keys]
     days = (
         (stacked.repartition(*by) if by else stacked)
         .groupBy(*keys)
         .agg(
-            *(F.first(name, ignorenulls=True).alias(name) for name in figures),
-            *(F.count(flag).alias(flag) for flag in flags),
+            *(F.expr(f"first(`{name}`) IGNORE NULLS AS `{name}`") for name in figures),
+            *(F.expr(f"count({flag}) AS {flag}") for flag in flags),
         )
     )
     complaint = F.concat_ws(" ", F.lit("A daily table has more than one row for"), *keys)
     unique = F.assert_true(F.greatest(F.lit(1), *flags) == 1, complaint).isNull()
-    return days.where(unique).withColumns({flag: F.col(flag) > 0 for flag in flags})
+    return days.where(unique).withColumns({flag: F.expr(f"{flag} > 0") for flag in flags})

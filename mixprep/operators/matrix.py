@@ -1,15 +1,15 @@
 """The regression matrix: one row per series and day with calendar, media, KPI and log columns."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from mixprep.functions.airings import category_sums
 from mixprep.functions.dates import weekday_indicators
 from mixprep.functions.numbers import offset_log, or_zero, zero_guarded_log
-from mixprep.operators.daily import line_up, only_finite, per_day
+from mixprep.operators.daily import dated, line_up, only_finite, per_day
 from mixprep.operators.spine import (
     day_index,
     is_lead_in,
@@ -19,7 +19,7 @@ from mixprep.operators.spine import (
     with_spine,
 )
 from mixprep.settings import MatrixSettings, require_choice
-from mixprep.vocabulary import CATEGORIES, FEATURES, MONEY_TOTAL, VEHICLES
+from mixprep.vocabulary import CATEGORIES, FEATURES, MONEY, MONEY_TOTAL, VEHICLES
 
 ACTIVE_FLAGS = tuple(f"{vehicle}_active" for vehicle in VEHICLES)
 
@@ -68,7 +68,7 @@ def matrix_days(
     """Line up the inputs of ``build_matrix``, with a column per channel and one named ``kpi``."""
     keys = [*settings.by, "date"]
     require_choice("KPI", settings.kpi, [name for name in kpi.columns if name not in keys])
-    tv = category_sums(settings.measure, strict_flags=not settings.dense)
+    tv = [*category_sums(settings.measure, strict_flags=not settings.dense)]
     outcome = [F.col(f"`{settings.kpi}`").alias("kpi")]
     if order:
         tv.append(F.min(order.airings).alias("airing_position"))
@@ -77,8 +77,8 @@ def matrix_days(
     return line_up(
         settings.by,
         airings=per_day(only_finite(airings), settings.by).agg(*tv),
-        kpi=only_finite(kpi.select(*keys, *outcome)).dropna(subset="date"),
-        vehicles=only_finite(vehicles.select(*keys, *other_media)).dropna(subset="date"),
+        kpi=dated(only_finite(kpi.select(*keys, *outcome)), "date"),
+        vehicles=dated(only_finite(vehicles.select(*keys, *other_media)), "date"),
     )
 
 
@@ -88,43 +88,45 @@ def assemble_matrix(
     """Turn days shaped like those of ``matrix_days`` into matrix rows plus ``LAYOUT_COLUMNS``."""
     if settings.dense and in_feed_order:
         raise ValueError("Only the sparse preset can follow the order of its input")
-    days = with_active_vehicles(_widen_money(days), settings.by, settings.active_vehicles)
+    days = with_active_vehicles(days, settings.by, settings.active_vehicles)
     if settings.dense:
-        return _dense_rows(with_spine(days, settings.by), settings)
-    if in_feed_order:
-        return _sparse_rows(_feed_spine(days, settings), settings, order="kpi_position")
-    return _sparse_rows(with_spine(days, settings.by).where("on_spine"), settings, order="date")
-
-
-def offset_logs(features: tuple[str, ...] = FEATURES) -> list[Column]:
+        kept = F.col("on_spine") | is_lead_in() if settings.keep_lead_in else "on_spine"
+        filled = with_spine(days, settings.by).where(kept).select(*_dense_columns(settings))
+        matrix = filled.select("*", *offset_logs())
+    elif in_feed_order:
+        matrix = _feed_spine(days, settings).select(*_sparse_columns(settings, "kpi_position"))
+    else:
+        spine = with_spine(days, settings.by).where("on_spine")
+        matrix = spine.select(*_sparse_columns(settings, "date"))
+    return _widen_money(matrix)
+
+
+@cache
+def offset_logs(features: tuple[str, ...] = FEATURES) -> tuple[Column, ...]:
     """The ``_log`` twin of each feature's zero-filled ``_raw`` column."""
-    return [offset_log(F.col(f"{name}_raw")).alias(f"{name}_log") for name in features]
+    return tuple(offset_log(F.col(f"{name}_raw")).alias(f"{name}_log") for name in features)
 
 
-def _dense_rows(days: DataFrame, settings: MatrixSettings) -> DataFrame:
-    on_spine = F.col("on_spine")
-    weekdays = weekday_indicators(F.when(on_spine, F.col("date"))) if settings.day_of_week else []
-    filled = days.where(on_spine | is_lead_in() if settings.keep_lead_in else on_spine).select(
-        *settings.by,
-        row_index(settings.by, "date", settings.first_row_index).alias("row_index"),
-        *ACTIVE_FLAGS,
-        "date",
+@cache
+def _dense_columns(settings: MatrixSettings) -> tuple[Column, ...]:
+    spine_date = F.when(F.col("on_spine"), F.col("date"))
+    return (
+        *_layout_columns(settings, "date"),
+        F.col("date"),
         day_index(settings.by),
-        *weekdays,
+        *(weekday_indicators(spine_date) if settings.day_of_week else []),
         *(or_zero(name).alias(f"{name}_raw") for name in CATEGORIES),
         *(F.when(F.col(f"{name}_active"), or_zero(name)).alias(f"{name}_raw") for name in VEHICLES),
         or_zero("kpi").alias("kpi_raw"),
     )
-    return filled.select("*", *offset_logs())
 
 
-def _sparse_rows(spine: DataFrame, settings: MatrixSettings, order: str) -> DataFrame:
-    return spine.select(
-        *settings.by,
-        row_index(settings.by, order, settings.first_row_index).alias("row_index"),
-        *ACTIVE_FLAGS,
+@cache
+def _sparse_columns(settings: MatrixSettings, order: str) -> tuple[Column, ...]:
+    return (
+        *_layout_columns(settings, order),
         *(weekday_indicators("date") if settings.day_of_week else []),
-        "date",
+        F.col("date"),
         *(F.col(name).alias(f"{name}_raw") for name in CATEGORIES),
         *(
             F.when(F.col(f"{name}_active"), F.col(name)).alias(settings.vehicle_column(name))
@@ -135,6 +137,11 @@ def _sparse_rows(spine: DataFrame, settings: MatrixSettings, order: str) -> Data
     )
 
 
+def _layout_columns(settings: MatrixSettings, order: str) -> list[Column]:
+    index = row_index(settings.by, order, settings.first_row_index).alias("row_index")
+    return [*map(F.col, settings.by), index, *map(F.col, ACTIVE_FLAGS)]
+
+
 def _feed_spine(days: DataFrame, settings: MatrixSettings) -> DataFrame:
     complaint = F.concat_ws(
         " ", F.lit("No KPI row for the first logged airing:"), *settings.by, "anchor_date"
@@ -144,13 +151,7 @@ def _feed_spine(days: DataFrame, settings: MatrixSettings) -> DataFrame:
     return with_feed_spine(days, settings.by).where(kept)
 
 
-def _widen_money(days: DataFrame) -> DataFrame:
-    """Give all amounts in cents one type, whether they were summed or reported by day."""
-    amounts = [
-        field.name
-        for field in days.schema
-        if field.name in FEATURES
-        and isinstance(field.dataType, DecimalType)
-        and field.dataType.scale == 2
-    ]
-    return days.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in amounts})
+def _widen_money(matrix: DataFrame) -> DataFrame:
+    """Give all amounts one type, whether they were summed or reported by day."""
+    amounts = [name for name, kind in matrix.dtypes if kind == MONEY]
+    return matrix.withColumns({name: F.expr(f"CAST(`{name}` AS {MONEY_TOTAL})") for name in amounts})

@@ -14,23 +14,27 @@ from mixprep.functions.numbers import or_zero
 
 
 def with_earlier_sum(
-    moments: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]
+    moments: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], wanted: Column
 ) -> DataFrame:
-    """Add ``earlier_<column>``: the sum over the key's earlier moments, 0 if there are none.
+    """The ``wanted`` moments with ``earlier_<column>``, the sum over all the key's earlier ones.
 
-    ``moments`` has one row per key and zoneless timestamp ``time``.
+    ``moments`` has one row per key and zoneless timestamp ``time``. An empty sum is 0.
     """
-    return _with_earlier(moments, keys, time, columns, F.sum, lambda a, b: or_zero(a) + or_zero(b))
+
+    def plus(first: Column, second: Column) -> Column:
+        return or_zero(first) + or_zero(second)
+
+    return _with_earlier(moments, keys, time, columns, F.sum, plus, wanted)
 
 
 def with_earlier_max(
     moments: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``earlier_<column>``: the maximum over the key's earlier moments, null if there are none.
+    """Add ``earlier_<column>``: the maximum over the key's earlier moments, or null without any.
 
     ``moments`` has one row per key and zoneless timestamp ``time``.
     """
-    return _with_earlier(moments, keys, time, columns, F.max, F.greatest)
+    return _with_earlier(moments, keys, time, columns, F.max, F.greatest, F.lit(True))
 
 
 def _with_earlier(
@@ -40,6 +44,7 @@ def _with_earlier(
     columns: Sequence[str],
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
+    wanted: Column,
 ) -> DataFrame:
     hour_keys = [*keys, "_hour"]
     before = (Window.unboundedPreceding, -1)
@@ -47,14 +52,18 @@ def _with_earlier(
     earlier_in_hour = Window.partitionBy(*hour_keys).orderBy(time).rowsBetween(*before)
 
     timed = moments.withColumn("_hour", epoch_hour(time))
-    hours = timed.groupBy(*hour_keys).agg(*(aggregate(name).alias(name) for name in columns))
+    hours = timed.groupBy(*hour_keys).agg(
+        F.bool_or(wanted).alias("_wanted"), *(aggregate(name).alias(name) for name in columns)
+    )
     carried = hours.select(
         *hour_keys,
+        "_wanted",
         *(aggregate(name).over(earlier_hours).alias(f"_carried_{name}") for name in columns),
-    )
+    ).where("_wanted")
 
     def earlier(name: str) -> Column:
         value = combine(F.col(f"_carried_{name}"), aggregate(name).over(earlier_in_hour))
         return value.alias(f"earlier_{name}")
 
-    return timed.join(carried, hour_keys).select(*moments.columns, *map(earlier, columns))
+    in_wanted_hours = timed.join(carried, hour_keys)
+    return in_wanted_hours.select(*moments.columns, *map(earlier, columns)).where(wanted)

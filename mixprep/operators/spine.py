@@ -31,10 +31,9 @@ def day_index(by: Sequence[str] = ADVERTISER) -> Column:
 
 def with_spine(days: DataFrame, by: Sequence[str] = ADVERTISER) -> DataFrame:
     """Add the series' ``first_airing`` date, and ``on_spine`` for the KPI days from then on."""
-    first_airing = F.min(F.when(F.col("has_airings"), F.col("date"))).over(Window.partitionBy(*by))
-    started = F.coalesce(F.col("date") >= F.col("first_airing"), F.lit(False))
-    return days.withColumn("first_airing", first_airing).withColumn(
-        "on_spine", F.col("has_kpi") & started
+    first_airing = F.expr("min(if(has_airings, date, NULL))").over(Window.partitionBy(*by))
+    return days.withColumn("first_airing", first_airing).selectExpr(
+        "*", "has_kpi AND (date >= first_airing) IS TRUE AS on_spine"
     )
 
 
@@ -69,16 +68,15 @@ def with_active_vehicles(
     def active(vehicle: str) -> Column:
         if chosen is not None:
             return F.lit(vehicle in chosen)
-        return F.coalesce(F.sum(vehicle).over(series) > 0, F.lit(False))
+        return (F.sum(vehicle).over(series) > 0).eqNullSafe(True)
 
     return days.withColumns({f"{vehicle}_active": active(vehicle) for vehicle in VEHICLES})
 
 
 def is_lead_in() -> Column:
     """A day before the first airing with KPI and vehicle reports, if any vehicle is active."""
-    any_active = F.greatest(*(f"{vehicle}_active" for vehicle in VEHICLES))
-    reported = F.col("has_kpi") & F.col("has_vehicles")
-    return reported & any_active & (F.col("date") < F.col("first_airing"))
+    any_active = " OR ".join(f"{vehicle}_active" for vehicle in VEHICLES)
+    return F.expr(f"has_kpi AND has_vehicles AND ({any_active}) AND date < first_airing")
 
 
 def beside_sales(airing_days: DataFrame, kpi: DataFrame) -> DataFrame:

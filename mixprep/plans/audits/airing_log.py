@@ -2,10 +2,10 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixprep.functions.airings import category_count, effective_cost, is_national
+from mixprep.functions.airings import category_count, category_rules, effective_cost, is_national
 from mixprep.functions.dates import month_start
 from mixprep.functions.numbers import money, money_total
 from mixprep.functions.rows import one_row_each
@@ -20,6 +20,25 @@ _IGNORED_CHARACTERS = "[^A-Za-z0-9]"
 _CHARACTERS_PER_EDIT = 4
 
 
+def classified_airings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the log with what it adds to the matrix, to trace a daily total to its spots.
+
+    ``flag_rule_matters`` marks the rows that the sparse preset files under other categories.
+    """
+    rules, strict_rules = category_rules(), category_rules(strict_flags=True)
+    disagreements = (~rules[name].eqNullSafe(strict_rules[name]) for name in rules)
+    return read_table(spark, data_dir, "airings").select(
+        "airing_id",
+        "received_at",
+        *ADVERTISER,
+        "airing_date",
+        effective_cost().alias("cost"),
+        _cost_basis(),
+        *(rule.eqNullSafe(True).alias(f"in_{name}") for name, rule in rules.items()),
+        F.greatest(*disagreements).alias("flag_rule_matters"),
+    )
+
+
 def category_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each month's category totals to the TV bill.
 
@@ -48,23 +67,15 @@ def cost_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``basis`` is ``billed``, ``credit``, ``missing``, ``estimated``, or ``unvalued`` for a cost
     of 0 without a usable estimate.
     """
-    cost, estimate = F.col("airing_cost"), F.col("airing_estimated_value")
-    basis = (
-        F.when(cost > 0, "billed")
-        .when(cost < 0, "credit")
-        .when(cost.isNull(), "missing")
-        .when(estimate != 0, "estimated")
-        .otherwise("unvalued")
-    )
     count = F.col("airing_count")
     share = count / F.sum(count).over(Window.partitionBy(*ADVERTISER))
     return (
         read_table(spark, data_dir, "airings")
-        .groupBy(*ADVERTISER, basis.alias("basis"))
+        .groupBy(*ADVERTISER, _cost_basis())
         .agg(
             F.count("*").alias("airing_count"),
             money_total(effective_cost()).alias("cost"),
-            money_total(estimate).alias("estimated_value"),
+            money_total("airing_estimated_value").alias("estimated_value"),
         )
         .select(*ADVERTISER, "basis", count, share.alias("airing_share"), "cost", "estimated_value")
     )
@@ -125,3 +136,15 @@ def repeated_airing_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
         spot_cost.alias("spot_cost"),
         money(row_cost - spot_cost).alias("overcount"),
     )
+
+
+def _cost_basis() -> Column:
+    cost = F.col("airing_cost")
+    return (
+        F.when(cost > 0, "billed")
+        .when(cost < 0, "credit")
+        .when(cost.isNull(), "missing")
+        .when(F.col("airing_estimated_value") != 0, "estimated")
+        .otherwise("unvalued")
+        .alias("basis")
+    )

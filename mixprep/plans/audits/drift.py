@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mixprep.functions.airings import effective_cost
 from mixprep.functions.numbers import money, or_zero, total
 from mixprep.functions.rows import one_row_each
-from mixprep.operators.daily import current_sales, dated, latest_rows, stack_tables
+from mixprep.operators.daily import dated, latest_rows, stack_tables
 from mixprep.operators.joins import salted_join
 from mixprep.operators.running import with_earlier_max, with_earlier_sum
 from mixprep.session import materialize
@@ -31,10 +31,7 @@ def run_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     events = [
         _airing_steps(feeds.airings),
-        _known_sales_steps(feeds.kpi),
-        current_sales(feeds.kpi).select(
-            *ADVERTISER, _in_scope_at().alias("at"), F.col("sales").alias("final_sales")
-        ),
+        _sales_steps(feeds.kpi),
         runs.select(*_MOMENT, F.lit(True).alias("requested")),
     ]
     timeline = materialize(
@@ -42,7 +39,7 @@ def run_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*_MOMENT)
         .agg(F.max("requested").alias("requested"), *(total(name).alias(name) for name in _STEPS))
     )
-    at_requests = with_earlier_sum(timeline, ADVERTISER, "at", _STEPS).where("requested")
+    at_requests = with_earlier_sum(timeline, ADVERTISER, "at", _STEPS, F.col("requested"))
 
     def so_far(name: str) -> Column:
         value = F.col(f"earlier_{name}") + F.col(name)
@@ -75,17 +72,24 @@ def _airing_steps(airings: DataFrame) -> DataFrame:
     return deliveries.select(*ADVERTISER, one_row_each(steps))
 
 
-def _known_sales_steps(kpi: DataFrame) -> DataFrame:
-    """A report changes the known sales only if it outranks all that were known for its day."""
+def _sales_steps(kpi: DataFrame) -> DataFrame:
+    """A report moves the known sales only if it outranks all that were known for its day.
+
+    A day's moves add up to its final sales.
+    """
     day = [*ADVERTISER, "date"]
     reports = dated(kpi, "kpi_date").select(*day, _known_at().alias("at"), "kpi_row_id", "sales")
     arrivals = latest_rows(reports, [*day, "at"], "kpi_row_id").select(
         *day, "at", F.struct("kpi_row_id", "sales").alias("report")
     )
     before = F.col("earlier_report")
-    change = or_zero("report.sales") - or_zero(before["sales"])
+    move, nothing = money(or_zero("report.sales") - or_zero(before["sales"])), money(F.lit(0))
+    steps = [
+        {"at": _in_scope_at(), "known_sales": nothing, "final_sales": move},
+        {"at": F.col("at"), "known_sales": move, "final_sales": nothing},
+    ]
     return (
         with_earlier_max(arrivals, day, "at", ["report"])
         .where(before.isNull() | (F.col("report") > before))
-        .select(*_MOMENT, change.alias("known_sales"))
+        .select(*ADVERTISER, one_row_each(steps))
     )

@@ -69,34 +69,30 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation between every two logged columns of an advertiser's spine days."""
-    couples = list(combinations(FEATURES, 2))
-
-    def present(feature: str):
-        return F.col(f"{feature}_raw").isNotNull()
-
-    values = one_row_each(
-        {
-            "couple": F.when(present(first) & present(second), number),
-            "a": F.col(f"{first}_log"),
-            "b": F.col(f"{second}_log"),
-        }
-        for number, (first, second) in enumerate(couples)
-    )
-    a = F.when(F.col("b").isNotNull(), F.col("a"))
-    b = F.when(F.col("a").isNotNull(), F.col("b"))
-    first_names, second_names = ([f"{name}_log" for name in side] for side in zip(*couples))
+    names = F.lit([f"{name}_log" for name in FEATURES])
+    places = combinations(range(len(FEATURES)), 2)
+    couples = F.expr(f"inline(array({', '.join(f'({a}, {b})' for a, b in places)})) AS (a, b)")
+    x, y = F.get("logs", "a"), F.get("logs", "b")
+    day_count = F.count("x")
+    pearson = F.when(day_count >= MIN_CORRELATION_DAYS, correlation(F.col("x"), F.col("y")))
     return (
         spine_matrix(read_feeds(spark, data_dir))
-        .select(*ADVERTISER, values)
-        .where(F.col("couple").isNotNull())
-        .groupBy(*ADVERTISER, "couple")
-        .agg(F.count(a).alias("day_count"), correlation(a, b).alias("pearson"))
         .select(
             *ADVERTISER,
-            F.get(F.lit(first_names), "couple").alias("feature_a"),
-            F.get(F.lit(second_names), "couple").alias("feature_b"),
+            F.array(*(f"{name}_log" for name in FEATURES)).alias("logs"),
+            F.array(*(F.isnotnull(f"{name}_raw") for name in FEATURES)).alias("active"),
+        )
+        .select("*", couples)
+        .where(F.get("active", "a") & F.get("active", "b"))
+        .withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
+        .groupBy(*ADVERTISER, "a", "b")
+        .agg(day_count.alias("day_count"), pearson.alias("correlation"))
+        .select(
+            *ADVERTISER,
+            F.get(names, "a").alias("feature_a"),
+            F.get(names, "b").alias("feature_b"),
             "day_count",
-            F.when(F.col("day_count") >= MIN_CORRELATION_DAYS, F.col("pearson")).alias("correlation"),
+            "correlation",
         )
     )
 

@@ -1,21 +1,41 @@
-"""Other shapes of the daily matrix: centred, weekly and lagged."""
+"""Other views of the modelled days: their calendar, and the matrix centred, weekly and lagged."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixprep.functions.dates import week_start
+from mixprep.functions.dates import week_start, weekday_indicators, weekday_name, weekday_number
 from mixprep.functions.numbers import centered, money
 from mixprep.functions.rows import one_row_each
-from mixprep.operators.daily import category_totals
+from mixprep.operators.daily import category_totals, per_day
 from mixprep.operators.matrix import offset_logs
-from mixprep.operators.spine import beside_sales, calendar_window, row_index
+from mixprep.operators.spine import beside_sales, calendar_window, day_index, row_index
 from mixprep.plans.matrices.from_feeds import feed_matrix, spine_matrix
 from mixprep.sources.tables import read_feeds
 from mixprep.vocabulary import ADVERTISER, CATEGORIES, FEATURES, MONEY_TOTAL
 
 
+def model_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertiser's spine days, for lining up outside data such as prices with its matrix.
+
+    The day index counts rows. ``days_skipped`` says how far it has fallen behind the calendar
+    since the first airing, because of days without a KPI row.
+    """
+    feeds = read_feeds(spark, data_dir)
+    spine = beside_sales(per_day(feeds.airings).count(), feeds.kpi).where("on_spine")
+    calendar_day = F.datediff("date", "first_airing") + 1
+    return spine.select(
+        *ADVERTISER,
+        "date",
+        "first_airing",
+        day_index(),
+        weekday_number("date").alias("weekday_number"),
+        weekday_name("date").alias("weekday_name"),
+        *weekday_indicators("date"),
+    ).withColumn("days_skipped", calendar_day - F.col("day_num_increment"))
+
+
 def center_logs(
     matrix: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ADVERTISER
 ) -> DataFrame:

@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from mixprep.operators.daily import current_kpi, current_vehicles, only_finite
-from mixprep.operators.matrix import LAYOUT_COLUMNS, assemble_matrix, matrix_days
+from mixprep.operators.daily import current_kpi, current_vehicles, dated, latest_rows, only_finite
+from mixprep.operators.matrix import (
+    ACTIVE_FLAGS,
+    LAYOUT_COLUMNS,
+    FeedOrder,
+    assemble_matrix,
+    matrix_days,
+)
+from mixprep.operators.spine import with_feed_spine
 from mixprep.session import materialize, work_folder
 from mixprep.settings import MatrixSettings
 from mixprep.sources.matrix_files import write_matrix_files
@@ -58,7 +65,7 @@ def dense_matrix(
     It replaces the table at ``output``. Without series keys there is only one series, which is
     written as a single CSV file instead.
     """
-    settings = MatrixSettings(kpi, measure, day_of_week, "dense", tuple(by))
+    settings = MatrixSettings(kpi, measure, day_of_week, "dense", by)
     return publish_matrix(read_feeds(spark, data_dir), settings, output)
 
 
@@ -87,10 +94,30 @@ def sparse_matrix(
     day_of_week: bool = True,
 ) -> DataFrame:
     """The daily matrix that tells "not reported" from 0. It is stored like ``dense_matrix``."""
-    settings = MatrixSettings(kpi, measure, day_of_week, "sparse", tuple(by))
+    settings = MatrixSettings(kpi, measure, day_of_week, "sparse", by)
     return publish_matrix(read_feeds(spark, data_dir), settings, output)
 
 
+def feed_order_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sparse matrix as it would be if each advertiser's feeds were uploaded as files.
+
+    It starts at the KPI day of the first *logged* airing and takes the days first reported from
+    then on, which ``row_index`` numbers. An advertiser without that KPI day has no rows.
+    """
+    feeds = read_feeds(spark, data_dir)
+    settings = replace(COST_AND_SALES, preset="sparse")
+    first_report = F.min("kpi_row_id").alias("position")
+    days = matrix_days(
+        feeds.airings.withColumn("position", F.struct("airing_id", "received_at")),
+        latest_rows(dated(feeds.kpi, "kpi_date"), [*ADVERTISER, "date"], "kpi_row_id", first_report),
+        current_vehicles(feeds.vehicles),
+        settings,
+        FeedOrder(airings="position", kpi="position"),
+    )
+    anchored = with_feed_spine(days).where("anchor_found")
+    return assemble_matrix(anchored, settings, in_feed_order=True).drop(*ACTIVE_FLAGS)
+
+
 def publish_matrix(feeds: Feeds, settings: MatrixSettings, output: str | None = None) -> DataFrame:
     """Build a matrix from raw feeds, store it in place of the previous one and return it."""
     matrix = assemble_matrix(feed_days(feeds, settings), settings)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from mixprep.operators.arrivals import DEFAULT_BATCHES, arrival_periods
 from mixprep.operators.daily import latest_rows, latest_spots
 from mixprep.operators.joins import matching_rows
+from mixprep.plans.matrices.from_feeds import feed_matrix
 from mixprep.session import cached, work_folder
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.published import BatchLog
-from mixprep.sources.tables import read_table
+from mixprep.sources.tables import read_feeds, read_table
 from mixprep.vocabulary import SPOT_COLUMNS
 
 CHANGE_TYPES = ("upsert", "cancel")
@@ -83,3 +84,15 @@ def merge_airing_corrections(
     for period in arrival_periods([corrections], batches):
         table.merge(corrections.where(period.holds), period.name)
     return table.read()
+
+
+def corrected_dense_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zero-filled matrix on what really ran: each spot once, with all corrections applied.
+
+    The plain matrix counts every logged row, so re-sent and cancelled spots inflate it.
+    """
+    feeds = read_feeds(spark, data_dir)
+    deciding = deciding_corrections(read_table(spark, data_dir, "airing_corrections"))
+    untouched = latest_spots(feeds.airings).join(deciding, "airing_id", "left_anti")
+    corrected = deciding.where(~F.col("cancelled")).select(*untouched.columns)
+    return feed_matrix(feeds._replace(airings=untouched.unionByName(corrected)))

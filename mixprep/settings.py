@@ -1,6 +1,6 @@
 """The choices that shape a regression matrix."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from mixprep.vocabulary import ADVERTISER, MEASURES, VEHICLES
@@ -30,9 +30,9 @@ class MatrixSettings:
     measure: str = "cost"
     day_of_week: bool = True
     preset: str = "dense"
-    by: tuple[str, ...] = ADVERTISER
+    by: Sequence[str] = ADVERTISER
     keep_lead_in: bool = True
-    active_vehicles: tuple[str, ...] | None = None
+    active_vehicles: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if not self.kpi:
@@ -41,6 +41,10 @@ class MatrixSettings:
         require_choice("preset", self.preset, PRESETS)
         for vehicle in self.active_vehicles or ():
             require_choice("vehicle", vehicle, VEHICLES)
+        # Lists are accepted, but settings must stay hashable.
+        object.__setattr__(self, "by", tuple(self.by))
+        if self.active_vehicles is not None:
+            object.__setattr__(self, "active_vehicles", tuple(self.active_vehicles))
 
     @property
     def dense(self) -> bool:

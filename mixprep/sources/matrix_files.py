@@ -74,9 +74,9 @@ def write_matrix_files(
     )
     partitions = int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions")) if by else 1
     ordered = lines.repartition(partitions, *by).sortWithinPartitions(*by, "row_index", "pos")
-    writer = ordered.select(*by, "line").write.format("text").partitionBy(*by)
-    folder = PublishedFolder(matrix.sparkSession, path)
-    return folder.publish_files(writer.option("maxRecordsPerFile", 0)).path
+    # A line is already CSV. Under a separator that it never holds, Spark writes it unchanged.
+    writer = ordered.select(*by, "line").write.format("csv").options(sep="\t", maxRecordsPerFile=0)
+    return PublishedFolder(matrix.sparkSession, path).publish_files(writer.partitionBy(*by)).path
 
 
 def read_matrix_files(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:

@@ -5,6 +5,9 @@ are parsed where they lie, against their file's header, so one huge file spreads
 like a million small ones.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +79,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     first = F.min(F.struct("line_no", "file_charset", "line_bytes")).alias("first")
     text = csv.decode_line(csv.without_byte_order_mark(F.col("line_bytes")), F.col("file_charset"))
     headings = F.transform(
-        csv.split_fields(F.col("text")), lambda field: F.translate(csv.unquote(field), " ", "_")
+        csv.split_fields(F.col("text")), lambda field: F.translate(csv.unescape(field), " ", "_")
     )
     return (
         lines.groupBy(*FILE_KEYS)
@@ -96,9 +99,7 @@ def record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     ``headers`` comes from ``file_headers`` and should be stored or cached.
     """
-    known = dict.fromkeys(name for layout in LAYOUTS.values() for name in layout)
-    positions = ((F.array_position("headings", heading(name)) - 1).alias(name) for name in known)
-    indexed = headers.withColumn("positions", F.struct(*positions))
+    indexed = headers.withColumns(_column_places())
     filled = lines.where(F.length("line_bytes") > 0)
     return lookup_join(filled, indexed, FILE_KEYS, spread_by="line_no").where(
         F.col("line_no") > F.col("header_line")
@@ -113,37 +114,11 @@ def parse_records(records: DataFrame, kind: str) -> DataFrame:
     wrong number of fields or an invalid value, and then all values are null. Otherwise it is
     ``undated`` or ``ok``.
     """
-    layout = LAYOUTS[kind]
-    text = csv.decode_line(F.col("line_bytes"), F.col("file_charset"))
-    texts = {
-        f"{name}_text": csv.field_text(F.get("fields", F.col(f"positions.{name}").cast("int")))
-        for name in layout
-    }
-    values = {name: parse(F.col(f"{name}_text")) for name, parse in layout.items()}
-    faults = [F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in layout]
-    if kind == "kpi":
-        texts["outcome_texts"] = _outcome_texts()
-        values["outcomes"] = F.transform_values("outcome_texts", lambda _, t: csv.parse_double(t))
-        faults.append(_filled_entries("outcomes") < _filled_entries("outcome_texts"))
-
-    misshapen = F.col("fields").isNull() | (F.size("fields") != F.size("headings"))
-    bad, undated = F.col("bad"), F.col(date_column(kind)).isNull()
-    return (
-        records.where(F.col("file_kind") == kind)
-        .withColumn("text", text)
-        .withColumn("fields", csv.split_fields(F.col("text")))
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("bad", F.greatest(misshapen, *faults))
-        .select(
-            *FILE_KEYS,
-            "line_no",
-            "file_charset",
-            "line_bytes",
-            F.when(bad, "bad").when(undated, "undated").otherwise("ok").alias("status"),
-            *(F.when(~bad, F.col(name)).alias(name) for name in values),
-        )
-    )
+    records = records.where(F.col("file_kind") == kind)
+    steps = _parsing_steps(kind)
+    for step in steps:
+        records = records.withColumns(step)
+    return records.select(*FILE_KEYS, "line_no", "file_charset", "line_bytes", *steps[-1])
 
 
 def read_upload_files(spark: SparkSession, folder: str, charset: str = "UTF-8") -> DataFrame:
@@ -154,9 +129,12 @@ def read_upload_files(spark: SparkSession, folder: str, charset: str = "UTF-8")
     """
     kinds = {name: kind for kind, names in FILE_NAMES.items() for name in names}
     kind_of = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
-    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(kinds)}}}")
+    known_names = "{" + ",".join(kinds) + "}"
+    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=known_names)
+    # The path is a URI, in which a plus is itself and not a space.
+    parent = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
     unnumbered = files.select(
-        F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1).alias("upload_id"),
+        F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B"))).alias("upload_id"),
         kind_of[F.col("_metadata.file_name")].alias("file_kind"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -186,15 +164,52 @@ def read_upload_files(spark: SparkSession, folder: str, charset: str = "UTF-8")
     )
 
 
-def _outcome_texts() -> Column:
-    """A map from each heading but ``Date`` to the text in the first column of that name."""
-    names = F.array_remove(F.array_distinct("headings"), "Date")
+@cache
+def _parsing_steps(kind: str) -> tuple[Mapping[str, Column], ...]:
+    """The columns that lead from a line to its values. Each step builds on the one before it."""
+    layout = LAYOUTS[kind]
+    texts = {f"{name}_text": csv.unless_missing(F.get("fields", f"{name}_at")) for name in layout}
+    values = {
+        name: (csv.unescape if parse is csv.parse_text else parse)(F.col(f"{name}_text"))
+        for name, parse in layout.items()
+    }
+    faults = [F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in layout]
+    if kind == "kpi":
+        texts["outcome_texts"] = _outcome_texts()
+        values["outcomes"] = F.transform_values("outcome_texts", lambda _, t: csv.parse_double(t))
+        faults.append(_filled_entries("outcomes") < _filled_entries("outcome_texts"))
+
+    misshapen = F.col("fields").isNull() | (F.size("fields") != F.col("field_count"))
+    bad, undated = F.col("bad"), F.col(date_column(kind)).isNull()
+    status = F.when(bad, "bad").when(undated, "undated").otherwise("ok")
+    return (
+        {"text": csv.decode_line(F.col("line_bytes"), F.col("file_charset"))},
+        {"fields": csv.split_fields(F.col("text"))},
+        texts,
+        values,
+        {"bad": F.greatest(misshapen, *faults)},
+        {"status": status, **{name: F.when(~bad, F.col(name)) for name in values}},
+    )
+
+
+@cache
+def _column_places() -> Mapping[str, Column]:
+    """What is looked up in a header once per file rather than once per line."""
+    known = dict.fromkeys(name for layout in LAYOUTS.values() for name in layout)
+    places = {f"{name}_at": _place_of(F.lit(heading(name))) for name in known}
+    return {"field_count": F.size("headings"), **places}
 
-    def text(name: Column) -> Column:
-        position = F.array_position("headings", name).cast("int")
-        return csv.field_text(F.try_element_at("fields", position))
 
-    return F.map_from_arrays(names, F.transform(names, text))
+def _place_of(name: Column) -> Column:
+    """The index of the first column with this heading; -1 if there is none."""
+    return (F.array_position("headings", name) - 1).cast("int")
+
+
+def _outcome_texts() -> Column:
+    """A map from each heading but ``Date`` to its field."""
+    names = F.array_remove(F.array_distinct("headings"), "Date")
+    texts = F.transform(names, lambda name: csv.unless_missing(F.get("fields", _place_of(name))))
+    return F.map_from_arrays(names, texts)
 
 
 def _filled_entries(map_column: str) -> Column:

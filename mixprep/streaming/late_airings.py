@@ -57,7 +57,7 @@ def keep_late_airings(airings: DataFrame, folder: str, grace_days: int = 7) -> S
 
 def stream_late_airings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days reopened by late airings, after the whole airing log has arrived."""
-    return replay_arrivals(spark, data_dir, keep_late_airings, "airings")
+    return replay_arrivals(spark, data_dir, keep_late_airings, "airings", without=())
 
 
 def _deliveries(rows: DataFrame, last_marks: KeyedTable) -> DataFrame:

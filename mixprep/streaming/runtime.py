@@ -11,15 +11,22 @@ from mixprep.session import work_folder
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import SCHEMAS, read_table
 
-# Late rows are never dropped, so state grows with the number of keys and must not live on the heap.
-# These apply to a job's own query, and only where the session has made no choice.
-STATE_DEFAULTS = {
+# Settings for a job's own query. They apply only where the session has made no choice.
+STREAM_DEFAULTS = {
+    # Late rows are never dropped, so state grows with the keys and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job emits rows when a watermark moves, so expiry can wait for the next batch with input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# The bulkiest columns of the airing log, which a replay copies only for jobs that store them.
+_DESCRIPTIONS = ("network", "daypart", "program_title")
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -40,10 +47,10 @@ class StreamJob:
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        unchosen = [key for key in STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
+        unchosen = [key for key in STREAM_DEFAULTS if self.spark.conf.get(key, None) is None]
         try:
             for key in unchosen:
-                self.spark.conf.set(key, STATE_DEFAULTS[key])
+                self.spark.conf.set(key, STREAM_DEFAULTS[key])
             return writer.trigger(**trigger).start()
         finally:
             for key in unchosen:
@@ -103,8 +110,12 @@ def replay(
 
 
 def replay_arrivals(
-    spark: SparkSession, data_dir: str, keep: Callable[..., StreamJob], *tables: str
+    spark: SparkSession,
+    data_dir: str,
+    keep: Callable[..., StreamJob],
+    *tables: str,
+    without: Sequence[str] = _DESCRIPTIONS,
 ) -> DataFrame:
-    """``replay`` input tables in the order of their ``received_at``."""
-    feeds = {name: read_table(spark, data_dir, name) for name in tables}
+    """``replay`` all rows of input tables in order of ``received_at``, ``without`` some columns."""
+    feeds = {name: read_table(spark, data_dir, name).drop(*without) for name in tables}
     return replay(feeds, (period.holds for period in arrival_periods(feeds.values())), keep)

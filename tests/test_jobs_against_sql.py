@@ -16,10 +16,13 @@ NAMED_LIKE_THEIR_STATEMENT = [
     from_feeds.dense_matrix_impressions,
     from_feeds.sparse_matrix,
     from_feeds.portfolio_matrix,
+    from_feeds.feed_order_matrix,
+    corrections.corrected_dense_matrix,
     export.export_matrix_files,
     breakdowns.ad_length_counts,
     breakdowns.ad_length_matrix,
     breakdowns.daypart_cut_matrix,
+    transforms.model_calendar,
     transforms.centered_features,
     transforms.weekly_matrix,
     transforms.lagged_media_features,
@@ -31,6 +34,7 @@ NAMED_LIKE_THEIR_STATEMENT = [
     matrix_rules.daily_source_coverage,
     matrix_rules.preset_differences,
     matrix_rules.spine_start_audit,
+    airing_log.classified_airings,
     airing_log.category_reconciliation,
     airing_log.cost_fallback_audit,
     airing_log.placement_spelling_audit,
