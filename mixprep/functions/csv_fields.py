@@ -35,7 +35,7 @@ def decode_line(line: Column, charset: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """A line's fields without their enclosing quotes; null if the quoting is broken.
 
-    Quotes inside a field are still doubled. Only text can hold any, so only text needs ``unescape``.
+    Quotes inside a field are still doubled. Only text can hold any and needs ``unescape``.
     """
     quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
     well_quoted = _matches(line, f"{_FIELD}(?:,{_FIELD})*+")

@@ -73,7 +73,8 @@ def ad_length_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_group(key: tuple[pa.Scalar, ...], days: pa.Table, lengths: pa.Table) -> pa.Table:
-    return table_of(key, _fit(days_of(days, "row"), lengths.sort_by("ad_length").to_pylist()), _RESULT)
+    estimates = _fit(days_of(days, "row"), lengths.sort_by("ad_length").to_pylist())
+    return table_of(key, estimates, _RESULT)
 
 
 def _fit(days: Days, lengths: list[dict]) -> Iterator[tuple]:
@@ -85,5 +86,5 @@ def _fit(days: Days, lengths: list[dict]) -> Iterator[tuple]:
         airings[length["rows"], column] = length["counts"]
     fit = least_squares(np.column_stack([days["weekday"][:, None] == weekdays[1:], airings]), sales)
     if np.isfinite(fit.inflation[-size:]).all():
-        seconds = (length["ad_length"] for length in lengths)
-        yield from zip(seconds, [len(sales)] * size, fit.coefficients[-size:], fit.std_errors[-size:])
+        for length, slope, error in zip(lengths, fit.coefficients[-size:], fit.std_errors[-size:]):
+            yield length["ad_length"], len(sales), slope, error

@@ -90,7 +90,9 @@ def two_sided_p_value(t: float, freedom: int) -> float:
         return math.nan if math.isnan(t) else 0.0
     near, far = t * t / (freedom + t * t), freedom / (freedom + t * t)
     # Either series gives the answer. The first is short near 0, the second precise in the tail.
-    p = 1 - _beta_share(near, 0.5, freedom / 2) if abs(t) < 3 else _beta_share(far, freedom / 2, 0.5)
+    if abs(t) < 3:
+        return 1 - _beta_share(near, 0.5, freedom / 2)
+    p = _beta_share(far, freedom / 2, 0.5)
     return p if p >= MIN_P_VALUE else 0.0
 
 

@@ -50,7 +50,8 @@ class Design(NamedTuple):
 
 def design_of(days: Days, rows: np.ndarray | slice = slice(None)) -> Design:
     """The design of one advertiser's model rows, which ``rows`` picks from its days."""
-    return Design(list(REGRESSORS), columns_of(days, REGRESSORS)[rows], days["kpi_log"][rows]).varying()
+    x, y = columns_of(days, REGRESSORS), days["kpi_log"]
+    return Design(list(REGRESSORS), x[rows], y[rows]).varying()
 
 
 def columns_of(days: Days, names: Sequence[str]) -> np.ndarray:

@@ -45,7 +45,7 @@ def forecast_holdout(matrix: DataFrame) -> DataFrame:
         *ADVERTISER,
         "date",
         *WEEKDAYS,
-        *(F.greatest(F.col(f"{name}_raw").cast("double"), F.lit(0)).alias(name) for name in CHANNELS),
+        *(F.expr(f"greatest(double({name}_raw), 0) AS {name}") for name in CHANNELS),
         F.when(usable & (rows_left > HORIZON), F.col("kpi_log")).alias("known_log"),
         F.when(usable & (rows_left <= HORIZON), F.col("kpi_raw")).alias("actual_sales"),
         F.count_if(usable).over(advertiser).alias("row_count"),

@@ -33,7 +33,7 @@ def score_channels(rows: DataFrame, coefficients: DataFrame) -> DataFrame:
     weights = F.map_from_entries(F.collect_list(F.struct("term", "coefficient")))
     models = coefficients.groupBy(*ADVERTISER).agg(weights.alias("weights"))
     weight = F.col("weights")
-    fitted_log = sum((or_zero(weight[term] * F.col(term)) for term in REGRESSORS), weight[INTERCEPT])
+    fitted_log = weight[INTERCEPT] + sum(or_zero(weight[name] * F.col(name)) for name in REGRESSORS)
     per_channel = one_row_each(
         {
             "channel": name,
@@ -81,7 +81,8 @@ def best_split(channels: DataFrame, leeway: float) -> DataFrame:
     advertiser = Window.partitionBy(*ADVERTISER)
 
     def spend(channel: Column, level: Column) -> Column:
-        return F.least(F.greatest(channel.coefficient * level - LOG_OFFSET, channel.low), channel.high)
+        unlimited = channel.coefficient * level - LOG_OFFSET
+        return F.least(F.greatest(unlimited, channel.low), channel.high)
 
     def knot(channel: Column, limit: str) -> Column:
         level = (channel[limit] + LOG_OFFSET) / channel.coefficient
@@ -89,7 +90,7 @@ def best_split(channels: DataFrame, leeway: float) -> DataFrame:
         return F.struct(everyone.alias("total"), spend(own, level).alias("spend"))
 
     limits = (current * (1 - leeway)).alias("low"), (current * (1 + leeway)).alias("high")
-    knots = F.flatten(F.transform(peers, lambda peer: F.array(knot(peer, "low"), knot(peer, "high"))))
+    knots = F.transform(peers, lambda peer: F.array(knot(peer, "low"), knot(peer, "high")))
     budget, below, above = F.col("budget"), F.col("below"), F.col("above")
     progress = (budget - below.total) / (above.total - below.total)
     proposed = below.spend + progress * (above.spend - below.spend)
@@ -97,7 +98,7 @@ def best_split(channels: DataFrame, leeway: float) -> DataFrame:
         channels.withColumn("own", F.struct("coefficient", *limits))
         .withColumn("peers", F.sort_array(F.collect_list(own).over(advertiser)))
         .withColumn("budget", F.sum(current).over(advertiser))
-        .withColumn("knots", knots)
+        .withColumn("knots", F.flatten(knots))
         .withColumn("below", F.array_max(F.filter("knots", lambda k: k.total <= budget)))
         .withColumn("above", F.array_min(F.filter("knots", lambda k: k.total > budget)))
         .select(

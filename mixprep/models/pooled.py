@@ -38,10 +38,11 @@ def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scale = np.sqrt(products[kept, kept])
         correlations = products[np.ix_(kept, kept)] / np.outer(scale, scale)
         if len(kept) and np.linalg.eigvalsh(correlations)[0] > _SINGULAR:
+            slopes = np.linalg.solve(correlations, products[kept, -1] / scale) / scale
             yield pd.DataFrame(
                 {
                     "term": np.array(TERMS)[kept],
-                    "coefficient": np.linalg.solve(correlations, products[kept, -1] / scale) / scale,
+                    "coefficient": slopes,
                     "row_count": int(figures[0]),
                     "advertiser_count": int(figures[1]),
                 }

@@ -19,7 +19,14 @@ from mixprep.vocabulary import ADVERTISER
 # Billed spots that ran on or after this day of a month are held out for testing.
 FIRST_TEST_DAY = 25
 
-_TRAITS = ("network", "daypart", "placement_type", "ad_length", "local_cover_up", "program_analysis")
+_TRAITS = (
+    "network",
+    "daypart",
+    "placement_type",
+    "ad_length",
+    "local_cover_up",
+    "program_analysis",
+)
 
 # Traits are open sets. Hashing them fixes the model's size, and so that of its normal equations.
 _TRAIT_SLOTS = 1024
@@ -33,7 +40,7 @@ _LOG_PRICE_RANGE = (math.log(0.01), math.log(1e16))
 
 
 def estimate_airing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ``predicted_cost`` for every spot, and whether it was ``train``, ``test`` or ``unpriced``."""
+    """Every spot's ``predicted_cost``, and its split: ``train``, ``test`` or ``unpriced``."""
     return price_spots(read_table(spark, data_dir, "airings"))
 
 
@@ -60,7 +67,8 @@ def price_spots(airings: DataFrame) -> DataFrame:
     deviation = F.col("log_cost") - F.col("market_log")
     discount = F.sum(deviation) / (F.count("*") + _SPOTS_FOR_HALF_TRUST)
     buyer = [*ADVERTISER, "rated"]
-    discounts = materialize(market.transform(training).groupBy(*buyer).agg(discount.alias("discount")))
+    by_buyer = market.transform(training).groupBy(*buyer)
+    discounts = materialize(by_buyer.agg(discount.alias("discount")))
 
     lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
     log_price = F.least(F.greatest(F.col("market_log") + or_zero("discount"), lowest), highest)

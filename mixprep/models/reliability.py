@@ -34,7 +34,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month = F.unix_date(month_start("date")).alias("month")
     rows = regression_inputs(model_rows(spark, data_dir), month)
-    schema = "month_start int, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double"
+    schema = "month_start int, train_rows long, test_rows long, rmse double, baseline_rmse double"
     errors = per_advertiser(rows, _backtest, schema)
     return errors.withColumn("month_start", F.date_from_unix_date("month_start"))
 
@@ -92,9 +92,10 @@ def _resampled_slopes(
     _, starts = np.unique(weeks, return_index=True)
     weekly = np.add.reduceat(basis[:, :, None] * columns[:, None, :], starts)
 
+    chances = np.full(len(starts), 1 / len(starts))
     found = np.empty((0, basis.shape[1]))
     for _ in range(_MAX_DRAWS_PER_RESAMPLE):
-        times_drawn = random.multinomial(len(starts), np.full(len(starts), 1 / len(starts)), resamples)
+        times_drawn = random.multinomial(len(starts), chances, resamples)
         systems = np.tensordot(times_drawn, weekly, axes=1)
         systems = systems[np.linalg.eigvalsh(systems[:, :, :-1])[:, 0] > _SINGULAR]
         found = np.vstack([found, np.linalg.solve(systems[:, :, :-1], systems[:, :, -1:])[:, :, 0]])

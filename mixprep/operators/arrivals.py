@@ -20,7 +20,9 @@ class ArrivalPeriod(NamedTuple):
     holds: Column
 
 
-def arrival_periods(feeds: Iterable[DataFrame], count: int = DEFAULT_BATCHES) -> list[ArrivalPeriod]:
+def arrival_periods(
+    feeds: Iterable[DataFrame], count: int = DEFAULT_BATCHES
+) -> list[ArrivalPeriod]:
     """Up to ``count`` consecutive periods with similar row counts that cover every ``received_at``.
 
     Only one count per calendar day is collected. There is a period even if there are no rows.

@@ -154,4 +154,4 @@ def _feed_spine(days: DataFrame, settings: MatrixSettings) -> DataFrame:
 def _widen_money(matrix: DataFrame) -> DataFrame:
     """Give all amounts one type, whether they were summed or reported by day."""
     amounts = [name for name, kind in matrix.dtypes if kind == MONEY]
-    return matrix.withColumns({name: F.expr(f"CAST(`{name}` AS {MONEY_TOTAL})") for name in amounts})
+    return matrix.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in amounts})

@@ -1,6 +1,7 @@
 """Measure how far the TV cost in the matrix can be trusted."""
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,7 +97,8 @@ def placement_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             money_total(F.when(is_national(), effective_cost())).alias("national_cost"),
         )
     )
-    folded = F.lower(F.regexp_replace("placement_type", _IGNORED_CHARACTERS, ""))
+    stripped = F.regexp_replace("placement_type", _IGNORED_CHARACTERS, "")
+    folded = F.translate(stripped, ascii_uppercase, ascii_lowercase)
     names = one_row_each(
         {"rank": rank, "name": name, "folded_name": re.sub(_IGNORED_CHARACTERS, "", name).lower()}
         for rank, name in enumerate(NAMED_PLACEMENTS)

@@ -6,7 +6,8 @@ WITH tv AS (
     GROUP BY ALL
 ),
 campaign AS (
-    SELECT advertiser_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    SELECT advertiser_id,
+           unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM tv
     GROUP BY advertiser_id
 ),

@@ -53,7 +53,7 @@ def kpi_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_outlier_days(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
-    """Days whose sales lie more than ``threshold`` median deviations from their weekday's median."""
+    """Days with sales over ``threshold`` median deviations away from their weekday's median."""
     excess = F.col("sales") - F.col("median_sales")
     spread = F.col("median_deviation")
     days = (

@@ -11,13 +11,16 @@ places AS (
     WHERE kpi_date IS NOT NULL
     GROUP BY ALL
 ),
-starts AS (SELECT advertiser_id, place AS start FROM places JOIN anchors USING (advertiser_id, date)),
+starts AS (
+    SELECT advertiser_id, place AS start FROM places JOIN anchors USING (advertiser_id, date)
+),
 -- An airing without a category on every KPI day puts all those days into the matrix.
 padded AS (
     FROM airings UNION ALL BY NAME SELECT advertiser_id, date AS airing_date FROM places
 ),
 every_day AS (WITH airings AS (FROM padded) FROM ${sparse_matrix})
-SELECT advertiser_id, row_number() OVER (PARTITION BY advertiser_id ORDER BY place) - 1 AS row_index,
+SELECT advertiser_id,
+       row_number() OVER (PARTITION BY advertiser_id ORDER BY place) - 1 AS row_index,
        every_day.* EXCLUDE (advertiser_id)
 FROM every_day
 JOIN places USING (advertiser_id, date)

@@ -106,10 +106,10 @@ def feed_order_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feeds = read_feeds(spark, data_dir)
     settings = replace(COST_AND_SALES, preset="sparse")
-    first_report = F.min("kpi_row_id").alias("position")
+    reports, first_report = dated(feeds.kpi, "kpi_date"), F.min("kpi_row_id").alias("position")
     days = matrix_days(
         feeds.airings.withColumn("position", F.struct("airing_id", "received_at")),
-        latest_rows(dated(feeds.kpi, "kpi_date"), [*ADVERTISER, "date"], "kpi_row_id", first_report),
+        latest_rows(reports, [*ADVERTISER, "date"], "kpi_row_id", first_report),
         current_vehicles(feeds.vehicles),
         settings,
         FeedOrder(airings="position", kpi="position"),

@@ -102,10 +102,11 @@ def _parse_config(text: Column) -> Column:
     Spark ignores whatever follows the first JSON value. So the text is parsed as the first of two
     array items, and the second, which the text cannot forge, has to come through intact.
     """
+    fields = f"{MEASURE_KEY}: string, {KPI_KEY}: string, {DAY_OF_WEEK_KEY}: variant"
     seal = F.sha2(text, 256)
     items = F.from_json(
         F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')),
-        f"array<struct<{MEASURE_KEY}:string,{KPI_KEY}:string,{DAY_OF_WEEK_KEY}:variant,seal:string>>",
+        f"array<struct<{fields}, seal: string>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     return F.when(F.get(items, 1)["seal"] == seal, F.get(items, 0))

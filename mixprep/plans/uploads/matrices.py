@@ -104,12 +104,10 @@ def _side_by_side(days: DataFrame) -> DataFrame:
 
 def _anchor_problems(checks: DataFrame, days: DataFrame) -> list[DataFrame]:
     """The uploads whose matrix has no row to start from in file order."""
-    unusable = F.col("bad_count") + F.col("undated_count")
-    no_anchor = checks.where((F.col("file_kind") == "airings") & (F.col("record_count") == unusable))
-    not_found = with_feed_spine(days, UPLOAD).where(
-        (F.col("date") == F.col("anchor_date")) & ~F.col("anchor_found")
-    )
-    unmatched = F.concat(F.lit("no record for the first airing's date, "), F.col("date").cast("string"))
+    no_anchor = checks.where("file_kind = 'airings' AND record_count = bad_count + undated_count")
+    not_found = with_feed_spine(days, UPLOAD).where("date = anchor_date AND NOT anchor_found")
+    anchor = F.col("anchor_date").cast("string")
+    unmatched = F.concat(F.lit("no record for the first airing's date, "), anchor)
     return [
         no_anchor.select(*uploads.FILE_KEYS, F.lit("no record has a date").alias("reason")),
         not_found.select(*UPLOAD, F.lit("kpi").alias("file_kind"), unmatched.alias("reason")),

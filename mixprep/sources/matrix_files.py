@@ -86,8 +86,9 @@ def read_matrix_files(spark: SparkSession, path: str, by: Sequence[str]) -> Data
     ``fields``, a map from heading to text.
     """
     folder = PublishedFolder(spark, path).current().path
+    keys = (F.regexp_extract("_metadata.file_path", f".*/{key}=([^/]*)/", 1) for key in by)
     lines = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        *(F.regexp_extract("_metadata.file_path", f".*/{key}=([^/]*)/", 1).alias(key) for key in by),
+        *(value.alias(key) for key, value in zip(by, keys)),
         F.substring_index("value", "\n", 1).alias("header"),
         F.split("value", "\n").alias("lines"),
     )

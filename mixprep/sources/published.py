@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 # The label of a version that needs no earlier one.
 WHOLE = "whole"
 
-_VERSION_NAME = re.compile(r"(\d{8})-([\w.-]+)")
+_VERSION_NAME = r"(\d{8})-([\w.-]+)"
 
 
 class Version(NamedTuple):
@@ -33,7 +33,10 @@ class PublishedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        apache = spark._jvm.org.apache
+        self._hadoop_path = apache.hadoop.fs.Path
+        self._paths_of = apache.hadoop.fs.FileUtil.stat2Paths
+        self._array_text = apache.commons.lang3.ArrayUtils.toString
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def publish_files(self, writer: DataFrameWriter) -> Version:
@@ -80,14 +83,18 @@ class PublishedFolder:
     def _attempts(self) -> list[Version]:
         if not self._exists(self.path):
             return []
+        # The listing is fetched as one text, as a long-running stream leaves thousands of versions.
         entries = self._files.listStatus(self._hadoop_path(self.path))
-        names = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
-        return [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
+        listing = self._array_text(self._paths_of(entries))
+        return [
+            Version(int(number), label, f"{self.path}/{number}-{label}")
+            for number, label in re.findall(f"/{_VERSION_NAME}[,}}]", listing)
+        ]
 
     def _next_version(self, label: str) -> Version:
         number = max((version.number for version in self._attempts()), default=0) + 1
         name = f"{number:08d}-{label}"
-        if not _VERSION_NAME.fullmatch(name):
+        if not re.fullmatch(_VERSION_NAME, name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         return Version(number, label, f"{self.path}/{name}")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.dates import epoch_seconds
-from mixprep.streaming.runtime import StreamJob, replay_arrivals
+from mixprep.streaming.runtime import StreamJob, replay_arrivals, thin_copies
 from mixprep.vocabulary import ADVERTISER, MONEY_TOTAL
 
 
@@ -21,9 +21,15 @@ def keep_billed_estimates(
     that arrival time, so they lose no row and let Spark forget a spot once its time is up.
     """
 
-    def once(feed: DataFrame, key: str, clock: str) -> DataFrame:
-        timed = feed.withColumn(clock, F.timestamp_seconds(epoch_seconds("received_at")))
-        return timed.withWatermark(clock, disorder).dropDuplicates([key, clock])
+    def once(feed: DataFrame, key: str, side: str) -> DataFrame:
+        clock = f"{side}_clock"
+        return (
+            thin_copies(feed, [key, "received_at"])
+            .withColumn(clock, F.timestamp_seconds(epoch_seconds("received_at")))
+            .withColumnRenamed("received_at", f"{side}_at")
+            .withWatermark(clock, disorder)
+            .dropDuplicates([key, clock])
+        )
 
     estimated = airings.where(F.col("airing_cost") == 0).select(
         "airing_id", *ADVERTISER, "airing_estimated_value", "received_at"
@@ -32,19 +38,23 @@ def keep_billed_estimates(
     billed = billed.select(
         "correction_id", F.col("airing_id").alias("billed_id"), "airing_cost", "received_at"
     )
+    # The zoneless times decide. Watermarks need zoned clocks, whose days vary in length with
+    # daylight saving, so their range is a day wider and only tells Spark what it may forget.
     in_time = F.expr(
-        f"billed_time BETWEEN logged_time AND logged_time + INTERVAL {within_days * 24} HOURS"
+        f"""billed_at BETWEEN logged_at AND logged_at + INTERVAL {within_days} DAYS
+        AND billed_clock >= logged_clock
+        AND billed_clock <= logged_clock + INTERVAL {within_days + 1} DAYS"""
     )
     estimate, cost = F.col("airing_estimated_value"), F.col("airing_cost")
     pairs = (
-        once(estimated, "airing_id", "logged_time")
+        once(estimated, "airing_id", "logged")
         .join(
-            once(billed, "correction_id", "billed_time").drop("received_at"),
+            once(billed, "correction_id", "billed"),
             (F.col("airing_id") == F.col("billed_id")) & in_time,
         )
         .select(
             "correction_id",
-            F.col("received_at").alias("logged_at"),
+            "logged_at",
             "airing_id",
             *ADVERTISER,
             estimate.alias("estimated_value"),

@@ -36,7 +36,10 @@ def keep_late_airings(airings: DataFrame, folder: str, grace_days: int = 7) -> S
     def apply(rows: DataFrame, batch_id: int) -> None:
         batch = str(batch_id)
         rows = rows.dropna(subset="airing_date")
-        with cached(_deliveries(rows, last_marks)) as deliveries, cached(_marks(deliveries)) as marks:
+        with (
+            cached(_deliveries(rows, last_marks)) as deliveries,
+            cached(_marks(deliveries)) as marks,
+        ):
             # Copies differ in nothing but the file split that they lie in, which a retry keeps.
             marked = lookup_join(rows, marks.drop("newest"), _DELIVERY, F.spark_partition_id())
             behind = marked.withColumn("days_behind", F.datediff("mark", "airing_date"))

@@ -1,13 +1,14 @@
 """Open feeds as streams, run jobs on them, and replay stored feeds through those jobs."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mixprep.operators.arrivals import arrival_periods
-from mixprep.session import work_folder
+from mixprep.session import is_single_machine, work_folder
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import SCHEMAS, read_table
 
@@ -47,10 +48,14 @@ class StreamJob:
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        unchosen = [key for key in STREAM_DEFAULTS if self.spark.conf.get(key, None) is None]
+        defaults = dict(STREAM_DEFAULTS)
+        if is_single_machine(self.spark):
+            # Spark never merges state partitions, and each one writes files in every batch.
+            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        unchosen = [key for key in defaults if self.spark.conf.get(key, None) is None]
         try:
             for key in unchosen:
-                self.spark.conf.set(key, STREAM_DEFAULTS[key])
+                self.spark.conf.set(key, defaults[key])
             return writer.trigger(**trigger).start()
         finally:
             for key in unchosen:
@@ -67,6 +72,20 @@ def open_feed(
     return reader.parquet(inbox)
 
 
+def thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the copies that lie close together in a task's input, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such first step of its own. It would send every copy of
+    a row to the same task, even if they made up most of the feed.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def upsert_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """A job that upserts the changed rows of a streaming aggregate into ``<folder>/table``."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)

@@ -28,7 +28,7 @@ def keep_upload_totals(lines: DataFrame, folder: str) -> StreamJob:
     ``<folder>/quarantine`` with a ``reason``.
     """
     spark = lines.sparkSession
-    known_headers = BatchLog(spark, f"{folder}/headers")
+    known_headers = KeyedTable(spark, f"{folder}/headers", uploads.FILE_KEYS)
     quarantine = BatchLog(spark, f"{folder}/quarantine")
     totals = KeyedTable(spark, f"{folder}/table", _TOTAL_KEYS)
     missing = uploads.missing_headings(uploads.needed_headings()["airings"])
@@ -42,7 +42,7 @@ def keep_upload_totals(lines: DataFrame, folder: str) -> StreamJob:
             )
             refused = lookup_join(arrived, unusable, uploads.FILE_KEYS, spread_by="line_no")
             with cached(uploads.parse_records(usable, "airings")) as records:
-                bad = records.where(F.col("status") == "bad").withColumn("reason", F.lit("bad record"))
+                bad = records.where("status = 'bad'").withColumn("reason", F.lit("bad record"))
                 quarantine.append(refused.unionByName(bad.select(*refused.columns)), batch)
                 _add_to(totals, records, batch)
 
@@ -56,13 +56,13 @@ def stream_csv_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay({"upload_lines": lines}, _line_ranges(lines), keep_upload_totals)
 
 
-def _headers_for(lines: DataFrame, known: BatchLog, batch: str) -> DataFrame:
+def _headers_for(lines: DataFrame, known: KeyedTable, batch: str) -> DataFrame:
     """The headers of the files in a batch. A file that is not known yet starts with its header."""
-    keys = list(uploads.FILE_KEYS)
-    first_lines = uploads.file_headers(lines)
-    new_files = first_lines.join(known.read(), keys, "left_anti") if known.exists() else first_lines
-    known.append(new_files, batch)
-    return known.read().join(lines.select(*keys).distinct(), keys, "left_semi")
+    new_files = uploads.file_headers(lines)
+    if known.exists():
+        new_files = new_files.join(known.read(), known.keys, "left_anti")
+    known.upsert(new_files, batch)
+    return known.read().join(lines.select(*known.keys).distinct(), known.keys, "left_semi")
 
 
 def _add_to(totals: KeyedTable, records: DataFrame, batch: str) -> None:

@@ -12,6 +12,7 @@ from mixprep.vocabulary import NAMED_PLACEMENTS, VEHICLES
 
 START = dt.date(2024, 3, 1)
 DAYS = 150
+TICK = dt.timedelta.resolution
 
 PLACEMENTS = [
     *NAMED_PLACEMENTS,
@@ -190,8 +191,9 @@ class _Maker:
 
         def figures(advertiser, number):
             usual = Decimal(1000 + 3 * number + 150 * (number % 7)) + self.amount(300)
+            sales = Decimal("77.70") if advertiser == 4 else self.spoiled(usual, 0, -40, 90_000)
             return {
-                "sales": Decimal("77.70") if advertiser == 4 else self.spoiled(usual, 0, -40, 90_000),
+                "sales": sales,
                 "visits": self.spoiled(self.random.randrange(500), 0, -1),
                 "leads": self.spoiled(self.random.random(), math.nan, math.inf, -0.0, -1e-5),
             }
@@ -230,7 +232,7 @@ class _Maker:
                     "run_id": number,
                     "advertiser_id": self.pick([spot["advertiser_id"]] * 5 + [7, 8, 404]),
                     "config_json": config,
-                    "requested_at": spot["received_at"] - self.pick([0, 1]) * dt.timedelta.resolution,
+                    "requested_at": spot["received_at"] - self.pick([0, 1]) * TICK,
                 }
             )
         return rows
@@ -289,14 +291,15 @@ class _Maker:
 
         def record(number):
             day = START + dt.timedelta(number)
-            dates = [f"{day}", f"{day:%m/%d/%Y}", f"{day.month}/{day.day}/2024", f"2024/3/{day.day}"]
+            dates = [f"{day}", f"{day:%m/%d/%Y}", f"3/{day.day}/2024", f"2024/3/{day.day}"]
             values = [self.pick(columns[name] or dates) for name in names]
             values = [self.pick(["", "NA"]) if self.chance(0.05) else value for value in values]
             if dirty and self.chance(0.3):
                 values[self.random.randrange(len(values))] = self.pick(invalid)
             line = ",".join(map(field, values + ["ignored twin"]))
             if dirty and self.chance(0.1):
-                return self.pick([line + ",", line + ',"open', '"a"b,' + line.partition(",")[2], " "])
+                rest = line.partition(",")[2]
+                return self.pick([line + ",", line + ',"open', '"a"b,' + rest, " "])
             return line
 
         spelled = [name.replace("_", self.pick("_ ")) for name in [*names, names[0]]]

@@ -101,7 +101,8 @@ def test_one_billed_spot_is_enough_to_price_the_rest(spark, tmp_path):
 
 def test_saturation_recovers_planted_curves_despite_spikes(spark):
     random, count = np.random.default_rng(1), 600
-    days = pd.DataFrame({"advertiser_id": 1, "date": calendar(count), **dict.fromkeys(CHANNELS, 0.0)})
+    days = pd.DataFrame({"advertiser_id": 1, "date": calendar(count)})
+    days[list(CHANNELS)] = 0.0
     sales = 3000 + 0.5 * np.arange(count) + 200 * (np.arange(count) % 7 == 2)
     planted = {"national": (0.7, 0.5, 600), "vod": (0.2, 2.0, 900), "hulu": (0.0, 1.0, 0)}
     for channel, (decay, multiple, ceiling) in planted.items():

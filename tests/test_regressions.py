@@ -46,7 +46,8 @@ def test_mix_regression(spark, data_dir, tmp_path):
     assert_result(mix_regression(spark, data_dir, tmp_path), expected)
     assert_result(read_published(spark, f"{tmp_path}/coefficients"), expected)
 
-    statuses = [(key, plain.status(rows), len(rows)) for key, rows in plain.series(data_dir).items()]
+    series = plain.series(data_dir)
+    statuses = [(key, plain.status(rows), len(rows)) for key, rows in series.items()]
     not_fitted = [row for row in statuses if row[1] != "fitted"]
     assert_result(read_published(spark, f"{tmp_path}/not_fitted"), not_fitted)
 
@@ -156,7 +157,8 @@ def test_ad_length_regression(spark, data_dir):
         y = rows.groupby("date")["kpi_raw"].first().to_numpy(float)
         weekdays = pd.get_dummies([date.weekday() for date in counts.index])
         x = np.column_stack([counts, weekdays]).astype(float)
-        factors = [plain.inflation(np.delete(x, n, axis=1), x[:, n]) for n in range(counts.shape[1])]
+        lengths = range(counts.shape[1])
+        factors = [plain.inflation(np.delete(x, n, axis=1), x[:, n]) for n in lengths]
         if len(x) - x.shape[1] >= 10 and len(set(y)) > 1 and math.inf not in factors:
             estimates = zip(counts.columns, plain.solve(x, y), plain.std_errors(x, y))
             expected += [(key, length, len(y), b, error) for length, b, error in estimates]
@@ -245,7 +247,8 @@ def test_bootstrap_bounds_lie_near_the_percentiles_of_literal_resamples(spark, d
         assert sorted(found["term"]) == sorted(set(terms) & set(plain.CHANNEL_TERMS))
         for row in found.itertuples():
             assert row.coefficient == pytest.approx(fit[row.term])
-            lower, upper = ((refits[row.term] < b).mean() for b in (row.lower_bound, row.upper_bound))
+            lower = (refits[row.term] < row.lower_bound).mean()
+            upper = (refits[row.term] < row.upper_bound).mean()
             close.append(0.02 <= lower <= 0.09 and 0.91 <= upper <= 0.98)
     assert not results
     assert sum(close) >= 0.98 * len(close)

@@ -82,13 +82,15 @@ def test_running_figures_carry_across_hours(spark):
     maxima = with_earlier_max(moments, ["key"], "at", ["value"])
     assert earlier(maxima) == [None, *accumulate(values[:-1], max)] * 2
     sums = with_earlier_sum(moments, ["key"], "at", ["value"], F.col("value") > 150)
-    assert earlier(sums) == [s for s, v in zip(accumulate(values, initial=0), values) if v > 150] * 2
+    totals = zip(accumulate(values, initial=0), values)
+    assert earlier(sums) == [total for total, value in totals if value > 150] * 2
 
 
 @pytest.mark.parametrize("decay", [0, 0.01, 0.5, 0.97])
 def test_adstock_by_blocks_equals_the_recursion(spark, decay):
     pick = random.Random(4)
-    costs = {day: pick.choice([0.0, 0.01, 1e15]) for day in pick.sample(range(-9_000, 9_000), 4_000)}
+    days_with_rows = pick.sample(range(-9_000, 9_000), 4_000)
+    costs = {day: pick.choice([0.0, 0.01, 1e15]) for day in days_with_rows}
     stock, expected = 0.0, []
     for day in range(-9_000, 9_000):
         stock = costs.get(day, 0.0) + decay * stock
@@ -131,4 +133,4 @@ def test_reports_scan_the_log_once_and_stay_in_the_jvm(spark, sample_dir, capsys
 
 
 def test_top_networks_are_cut_before_the_shuffle(spark, sample_dir, capsys):
-    assert re.search(r"row_number\(\), 6, Partial", plan_of(jobs.top_network_cuts(spark, sample_dir), capsys))
+    assert "row_number(), 6, Partial" in plan_of(jobs.top_network_cuts(spark, sample_dir), capsys)

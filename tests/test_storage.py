@@ -27,8 +27,9 @@ def pairs(spark, content):
 
 def test_a_failed_write_leaves_the_previous_table_in_force(spark, tmp_path):
     publish_table(spark.range(3), tmp_path)
+    failing = spark.range(0, 9, 1, 3).where("id < 8 OR raise_error('lost') IS NULL")
     with pytest.raises(Exception, match="lost"):
-        publish_table(spark.range(0, 9, 1, 3).where("id < 8 OR raise_error('lost') IS NULL"), tmp_path)
+        publish_table(failing, tmp_path)
     assert read_published(spark, tmp_path).count() == 3
 
     publish_table(spark.range(5), tmp_path)
@@ -103,7 +104,8 @@ def test_a_stopped_backfill_goes_on_and_one_month_can_be_redone(spark, awkward_d
     assert sorted(table.finished_spans()) == [(months[0], months[2]), (months[3], months[-1])]
 
     may = dt.date(2024, 5, 1)
-    expected = rows_of(table.read().where((F.col("month_start") != may) | (F.col("advertiser_id") == 1)))
+    kept = (F.col("month_start") != may) | (F.col("advertiser_id") == 1)
+    expected = rows_of(table.read().where(kept))
     backfill.write_months(airings.where("advertiser_id = 1"), table, may, may)
     assert_same_rows(rows_of(table.read()), expected)
 

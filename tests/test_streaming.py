@@ -112,12 +112,40 @@ def test_a_delivery_split_over_batches_does_not_make_itself_late(spark, tmp_path
     harness.finish()
     harness.land("airings", [airing(3, 5, hour=2), airing(4, 4, hour=2), airing(5, 22, hour=3)])
     harness.run_and_die_before_writing("marks", monkeypatch)
-    reopened = sorted((row["date"].day, row["max_days_behind"]) for row in rows_of(harness.finish()))
+    result = rows_of(harness.finish())
+    reopened = sorted((row["date"].day, row["max_days_behind"]) for row in result)
     assert reopened == [(4, 8), (22, 8)]
     late_rows = rows_of(BatchLog(spark, tmp_path / "job" / "late").read())
     assert sorted(row["airing_id"] for row in late_rows) == [4, 5]
 
 
+def test_thirty_days_are_exact_and_expired_spots_are_forgotten(spark, tmp_path):
+    # New York moves its clocks within these thirty days.
+    logged, limit = dt.datetime(2024, 3, 1, 7), dt.timedelta(days=30)
+    harness = Harness(spark, tmp_path, keep_billed_estimates, "airings", "airing_corrections")
+
+    def land(spot, at, delays):
+        identity = {"airing_id": spot, "advertiser_id": 1}
+        bill = {**identity, "change_type": "upsert", "airing_cost": 9}
+        harness.land("airings", [{**identity, "airing_cost": 0, "received_at": at}])
+        arrivals = enumerate((at + delay for delay in delays), spot)
+        bills = [{**bill, "correction_id": n, "received_at": time} for n, time in arrivals]
+        harness.land("airing_corrections", bills)
+
+    tick = dt.timedelta.resolution
+    land(0, logged, [-tick, dt.timedelta(), limit, limit + tick])
+    assert sorted(row["correction_id"] for row in rows_of(harness.finish())) == [1, 2]
+
+    land(10, logged + 2 * limit, [tick])
+    harness.finish()
+    land(20, logged + 3 * limit, [tick])
+    query = harness.job().follow("0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    states = query.recentProgress[0].stateOperators
+    assert [s.numRowsRemoved for s in states if s.operatorName == "symmetricHashJoin"] == [5]
+
+
 def test_streamed_lines_are_totalled_and_quarantined_once(spark, tmp_path, monkeypatch):
     # The last line of the first file and the header of the second are corrupted on purpose.
     files = {

@@ -103,14 +103,20 @@ def test_matrices_and_their_files(spark, data_dir, uploads, tmp_path, dense):
         assert len(paths) == bool(rows)
         for path in paths:
             written = list(csv.DictReader(path.read_text().splitlines()))
-            assert [(line[""], line["Date"], line["National_Raw"]) for line in written] == [
-                (str(row["row_index"]), str(row["date"]), str(row["national_raw"]).replace("None", ""))
-                for row in rows
-            ]
+            for heading, name in {"": "row_index", "Date": "date", "KPI_Raw": "kpi_raw"}.items():
+                read = float if name == "kpi_raw" else str
+                values = [line[heading] and read(line[heading]) for line in written]
+                assert values == ["" if row[name] is None else read(row[name]) for row in rows]
+            amounts = [line["National_Raw"] or "None" for line in written]
+            assert amounts == [str(row["national_raw"]) for row in rows]
             if dense:
                 assert ("Hulu_Log" in written[0]) == (rows[0]["hulu_raw"] is not None)
 
-    invalid = {u for u in uploads if not all(plain.check(uploads[u], k)["valid"] for k in plain.NEEDED)}
+    invalid = {
+        upload
+        for upload, files in uploads.items()
+        if not all(plain.check(files, kind)["valid"] for kind in plain.NEEDED)
+    }
     rejected = rows_of(read_published(spark, f"{tmp_path}/rejected"))
     without_rows = {upload for upload, rows in matrices.items() if not rows}
     assert {row["upload_id"] for row in rejected} == (invalid if dense else without_rows)
