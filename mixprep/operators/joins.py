@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixprep.session import fixed_partitions
+
 # The session setting that limits what ``fits_broadcast`` accepts, and its default in bytes.
 BROADCAST_LIMIT_SETTING = "spark.mixprep.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -50,7 +52,7 @@ def salted_join(
     )
     salts = F.coalesce("_salts", F.lit(1))
     # A fixed partition count stops Spark from merging small inputs whose join output is large.
-    partitions = int(skewed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = fixed_partitions(skewed.sparkSession)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(heavy_keys, list(keys), "left").withColumn("_salt", salt)

@@ -7,7 +7,7 @@ from mixprep.operators.arrivals import DEFAULT_BATCHES, arrival_periods
 from mixprep.operators.daily import latest_rows, latest_spots
 from mixprep.operators.joins import matching_rows
 from mixprep.plans.matrices.from_feeds import feed_matrix
-from mixprep.session import cached, work_folder
+from mixprep.session import materialize, work_folder
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.published import BatchLog
 from mixprep.sources.tables import read_feeds, read_table
@@ -50,15 +50,17 @@ class SpotTable:
 
     def merge(self, corrections: DataFrame, batch: str) -> None:
         """Apply a batch of corrections and quarantine those of unknown type."""
+        if self._spots.has_batch(batch):
+            return
         known = F.col("change_type").isin(*CHANGE_TYPES).eqNullSafe(True)
         self.quarantine.append(corrections.where(~known), batch)
-        with cached(deciding_corrections(corrections)) as deciding:
-            stored = matching_rows(self._spots.read(), deciding.select("airing_id")).select(
-                "airing_id", "logged", F.col("correction_id").alias("decided_by")
-            )
-            newer = F.coalesce(F.col("correction_id") > F.col("decided_by"), F.lit(True))
-            changed = deciding.join(stored, "airing_id", "left").where(newer).drop("decided_by")
-            self._spots.upsert(changed.fillna(False, "logged"), batch)
+        deciding = materialize(deciding_corrections(corrections))
+        stored = matching_rows(self._spots.read(), deciding.select("airing_id")).select(
+            "airing_id", "logged", F.col("correction_id").alias("decided_by")
+        )
+        newer = F.coalesce(F.col("correction_id") > F.col("decided_by"), F.lit(True))
+        changed = deciding.join(stored, "airing_id", "left").where(newer).drop("decided_by")
+        self._spots.upsert(changed.fillna(False, "logged"), batch)
 
     def read(self) -> DataFrame:
         """The spots that stand. ``origin`` is ``logged``, ``corrected`` or ``added``."""

@@ -22,9 +22,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("mixprep").config(map=options).getOrCreate()
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether the session runs in local mode rather than on a cluster."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partition count for the steps that Spark cannot or must not resize while they run.
+
+    It is the session's, except that a single machine without a chosen count uses its cores.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if _is_single_machine(spark) and spark.conf.get(key, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(key))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not is_single_machine(spark):
+        if not _is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="mixprep-")
     if context.getCheckpointDir() is None:
@@ -62,3 +68,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

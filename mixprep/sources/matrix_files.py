@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.operators.matrix import LAYOUT_COLUMNS
+from mixprep.session import fixed_partitions
 from mixprep.sources.published import PublishedFolder
 from mixprep.vocabulary import VEHICLES
 
@@ -72,7 +73,7 @@ def write_matrix_files(
         .where(F.col("col").isNotNull())
         .withColumnRenamed("col", "line")
     )
-    partitions = int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions")) if by else 1
+    partitions = fixed_partitions(matrix.sparkSession) if by else 1
     ordered = lines.repartition(partitions, *by).sortWithinPartitions(*by, "row_index", "pos")
     # A line is already CSV. Under a separator that it never holds, Spark writes it unchanged.
     writer = ordered.select(*by, "line").write.format("csv").options(sep="\t", maxRecordsPerFile=0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mixprep.operators.arrivals import arrival_periods
-from mixprep.session import is_single_machine, work_folder
+from mixprep.session import fixed_partitions, work_folder
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import SCHEMAS, read_table
 
@@ -48,10 +48,7 @@ class StreamJob:
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        defaults = dict(STREAM_DEFAULTS)
-        if is_single_machine(self.spark):
-            # Spark never merges state partitions, and each one writes files in every batch.
-            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": fixed_partitions(self.spark)}
         unchosen = [key for key in defaults if self.spark.conf.get(key, None) is None]
         try:
             for key in unchosen:
