@@ -6,7 +6,11 @@ from mixprep.models.collinearity import prune_collinear_channels, variance_infla
 from mixprep.models.constrained import nonnegative_mix_regression, ridge_mix_regression
 from mixprep.models.forecast import sales_holdout_forecast
 from mixprep.models.hierarchical import hierarchical_mix_model
-from mixprep.models.planning import budget_reallocation, channel_contributions
+from mixprep.models.planning import (
+    budget_reallocation,
+    channel_contributions,
+    weekly_sales_decomposition,
+)
 from mixprep.models.pooled import pooled_mix_regression
 from mixprep.models.prices import estimate_airing_prices
 from mixprep.models.regression import mix_regression, mix_regression_diagnostics
@@ -16,6 +20,7 @@ from mixprep.plans.audits.airing_log import (
     category_reconciliation,
     classified_airings,
     cost_fallback_audit,
+    estimate_calibration,
     placement_spelling_audit,
     repeated_airing_overcount,
 )
@@ -59,7 +64,11 @@ from mixprep.plans.reports.spend import (
     top_network_cuts,
 )
 from mixprep.plans.upkeep.backfill import backfill_category_totals
-from mixprep.plans.upkeep.corrections import corrected_dense_matrix, merge_airing_corrections
+from mixprep.plans.upkeep.corrections import (
+    corrected_dense_matrix,
+    correction_impact,
+    merge_airing_corrections,
+)
 from mixprep.plans.upkeep.refresh import refresh_dense_matrix
 from mixprep.plans.upkeep.vehicle_days import upsert_vehicle_days
 from mixprep.plans.uploads.loading import load_airing_csv, load_kpi_csv, load_vehicle_csv
@@ -91,6 +100,7 @@ __all__ = [
     "classified_airings",
     "configured_run_matrices",
     "corrected_dense_matrix",
+    "correction_impact",
     "cost_fallback_audit",
     "daily_category_totals",
     "daily_source_coverage",
@@ -99,6 +109,7 @@ __all__ = [
     "dense_matrix_from_csv",
     "dense_matrix_impressions",
     "estimate_airing_prices",
+    "estimate_calibration",
     "export_matrix_files",
     "feature_correlations",
     "feed_order_matrix",
@@ -149,4 +160,5 @@ __all__ = [
     "vehicle_activity",
     "weekday_profile",
     "weekly_matrix",
+    "weekly_sales_decomposition",
 ]

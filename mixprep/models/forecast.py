@@ -19,6 +19,9 @@ MIN_ROWS = 40
 _DECAYS = np.array([0.5])
 _PENALTY = 3.0
 
+# A channel whose mean adstock on the known days is below this has not been in use.
+_CENT = 0.01
+
 # Older days count for less, and what the model misses lately is carried into the forecast.
 _HISTORY_HALF_LIFE = 180
 _LEVEL_HALF_LIFE = 10
@@ -57,21 +60,24 @@ def forecast_holdout(matrix: DataFrame) -> DataFrame:
 
 def _forecast(days: Days) -> Iterator[tuple]:
     known, ahead = ~np.isnan(days["known_log"]), np.not_equal(days["actual_sales"], None)
-    day, y = days["day"], days["known_log"][known]
-
-    stock = adstock(day, columns_of(days, CHANNELS), _DECAYS).reshape(len(day), -1)
-    stock = stock[:, stock[known].mean(axis=0) > 0.01]
-    media = np.log1p(stock / stock[known].mean(axis=0))
-    x = np.column_stack([np.arange(len(day)), columns_of(days, WEEKDAYS), media])
-    x = x[:, varies(x[known])]
-    x = np.clip(x, x[known].min(axis=0), x[known].max(axis=0))
-    x = np.column_stack([np.ones(len(day)), (x - x[known].mean(axis=0)) / x[known].std(axis=0)])
-
-    age = np.arange(len(y))[::-1]
+    y = days["known_log"][known]
+    x, age = _features(days, known), np.arange(len(y))[::-1]
     coefficients, trust = _robust_ridge(x[known], y, 0.5 ** (age / _HISTORY_HALF_LIFE))
     drift = np.average(y - x[known] @ coefficients, weights=trust * 0.5 ** (age / _LEVEL_HALF_LIFE))
     predicted = np.clip(x[ahead] @ coefficients + drift, y.min() - 1, y.max() + 1)
-    yield from zip(day[ahead], days["actual_sales"][ahead], np.exp(predicted))
+    yield from zip(days["day"][ahead], days["actual_sales"][ahead], np.exp(predicted))
+
+
+def _features(days: Days, known: np.ndarray) -> np.ndarray:
+    """An intercept and standardised regressors, held within their range on the ``known`` days."""
+    count = len(known)
+    stock = adstock(days["day"], columns_of(days, CHANNELS), _DECAYS).reshape(count, -1)
+    usual = stock[known].mean(axis=0)
+    media = np.log1p(stock[:, usual > _CENT] / usual[usual > _CENT])
+    x = np.column_stack([np.arange(count), columns_of(days, WEEKDAYS), media])
+    x = x[:, varies(x[known])]
+    x = np.clip(x, x[known].min(axis=0), x[known].max(axis=0))
+    return np.column_stack([np.ones(count), (x - x[known].mean(axis=0)) / x[known].std(axis=0)])
 
 
 def _robust_ridge(

@@ -1,11 +1,10 @@
 """Put the fitted models to use: what each channel brought, and how to split the budget."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixprep.functions.numbers import money_total, or_zero, ratio
+from mixprep.functions.dates import week_start
+from mixprep.functions.numbers import money_total, or_zero, ratio, total
 from mixprep.functions.rows import one_row_each
 from mixprep.models.design import INTERCEPT, REGRESSORS, is_model_row, model_rows
 from mixprep.models.regression import coefficients_of, fit_models, save_models
@@ -30,30 +29,62 @@ def score_channels(rows: DataFrame, coefficients: DataFrame) -> DataFrame:
     A contribution is the predicted sales minus those with the channel switched off. The model is
     multiplicative, so contributions need not add up to the sales.
     """
-    weights = F.map_from_entries(F.collect_list(F.struct("term", "coefficient")))
-    models = coefficients.groupBy(*ADVERTISER).agg(weights.alias("weights"))
-    weight = F.col("weights")
-    fitted_log = weight[INTERCEPT] + sum(or_zero(weight[name] * F.col(name)) for name in REGRESSORS)
     per_channel = one_row_each(
-        {
-            "channel": name,
-            "cost": F.col(f"{name}_raw"),
-            "log_loss": weight[f"{name}_log"] * (math.log(LOG_OFFSET) - F.col(f"{name}_log")),
-        }
+        {"channel": name, "cost": F.col(f"{name}_raw"), "lift": F.col(f"{name}_lift")}
         for name in CHANNELS
     )
-    added = -F.col("predicted") * F.expm1("log_loss")
+    added = -F.col("predicted") * F.expm1(-F.col("lift"))
     return (
-        rows.join(models, list(ADVERTISER))
-        .withColumn("predicted", F.exp(fitted_log))
+        with_predictions(rows, coefficients)
         .select(*ADVERTISER, "predicted", per_channel)
-        .dropna(subset="log_loss")
+        .dropna(subset="lift")
         .groupBy(*ADVERTISER, "channel")
         .agg(money_total("cost").alias("cost"), F.sum(added).alias("contribution"))
         .withColumn("return_on_spend", ratio(F.col("contribution"), F.col("cost")))
     )
 
 
+def with_predictions(rows: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """The model rows of the advertisers that have a model, with their ``predicted`` sales.
+
+    ``<channel>_lift`` is what the channel adds to the logged sales compared with no spend at all.
+    It is null for a channel that the model leaves out.
+    """
+    weights = F.map_from_entries(F.collect_list(F.struct("term", "coefficient")))
+    models = coefficients.groupBy(*ADVERTISER).agg(weights.alias("weights"))
+    weight = F.col("weights")
+    fitted_log = weight[INTERCEPT] + sum(or_zero(weight[name] * F.col(name)) for name in REGRESSORS)
+    lifts = {
+        f"{name}_lift": weight[f"{name}_log"] * (F.col(f"{name}_log") - F.log(F.lit(LOG_OFFSET)))
+        for name in CHANNELS
+    }
+    scored = rows.join(models, list(ADVERTISER))
+    return scored.withColumns({"predicted": F.exp(fitted_log), **lifts}).drop("weights")
+
+
+def weekly_sales_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each week's sales into a base, a part per channel and a rest that add up to them.
+
+    The base is the prediction with all channels off. What the media add to it on a day is shared
+    out in proportion to their lifts, so that joint effects are not counted twice.
+    """
+    rows = materialize(model_rows(spark, data_dir))
+    predicted, lift = F.col("predicted"), F.col("lift")
+    sales_per_lift = predicted * F.coalesce(F.try_divide(-F.expm1(-lift), lift), F.lit(1))
+    return (
+        with_predictions(rows, coefficients_of(fit_models(rows)))
+        .withColumn("lift", sum(or_zero(f"{name}_lift") for name in CHANNELS))
+        .withColumn("sales_per_lift", sales_per_lift)
+        .groupBy(*ADVERTISER, week_start("date"))
+        .agg(
+            money_total("kpi_raw").alias("sales"),
+            F.sum(predicted * F.exp(-lift)).alias("base"),
+            *(total(F.expr(f"sales_per_lift * {name}_lift")).alias(name) for name in CHANNELS),
+            F.sum(F.col("kpi_raw") - predicted).alias("unexplained"),
+        )
+    )
+
+
 def budget_reallocation(spark: SparkSession, data_dir: str, leeway: float = 0.5) -> DataFrame:
     """The split of each advertiser's mean daily budget that its model says sells most.
 

@@ -23,6 +23,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (size or 0) <= int(limit)
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """``frame``, marked for broadcast if ``fits_broadcast`` allows it."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
 def salted_join(
     skewed: DataFrame,
     other: DataFrame,
@@ -78,13 +83,3 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
-
-
-def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose key is in ``wanted``, a table of distinct keys that is cheap to read.
-
-    If the keys measure small they are broadcast, and ``rows`` is filtered without a shuffle.
-    Otherwise both sides are shuffled, so ``rows`` should have a bounded number of rows per key.
-    """
-    keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    return rows.join(keys, wanted.columns, "left_semi").select(*rows.columns)

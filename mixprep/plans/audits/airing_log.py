@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from mixprep.functions.airings import category_count, category_rules, effective_cost, is_national
 from mixprep.functions.dates import month_start
-from mixprep.functions.numbers import money, money_total
+from mixprep.functions.numbers import money, money_total, ratio
 from mixprep.functions.rows import one_row_each
-from mixprep.operators.daily import dated
+from mixprep.operators.daily import dated, with_category
 from mixprep.sources.tables import read_table
 from mixprep.vocabulary import ADVERTISER, NAMED_PLACEMENTS
 
@@ -82,6 +82,29 @@ def cost_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def estimate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the cost fallback over- or understates each advertiser's categories.
+
+    Airings with both a bill and an estimate above 0 give ``billed_per_estimate``, what a unit of
+    estimate really costs. At that rate, the ``fallback_cost`` that the matrix takes from estimates
+    would be billed as ``expected_bill``. Both are null without any such airing.
+    """
+    cost, estimate = F.col("airing_cost"), F.col("airing_estimated_value")
+    comparable = (cost > 0) & (estimate > 0)
+    rate = ratio(F.sum(F.when(comparable, cost)), F.sum(F.when(comparable, estimate)))
+    fallback_cost = money_total(F.when(cost == 0, estimate))
+    return (
+        dated(with_category(read_table(spark, data_dir, "airings")), "airing_date")
+        .groupBy(*ADVERTISER, "category")
+        .agg(
+            F.count_if(comparable).alias("compared_count"),
+            rate.alias("billed_per_estimate"),
+            fallback_cost.alias("fallback_cost"),
+            (fallback_cost * rate).alias("expected_bill"),
+        )
+    )
+
+
 def placement_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placement types that look like a misspelt named placement and so pass as national TV.
 

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.dates import month_start
-from mixprep.functions.numbers import finite
-from mixprep.operators.daily import dated, stack_tables
+from mixprep.operators.daily import dated, only_finite, stack_tables
 from mixprep.sources.tables import read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, KPI_FIGURES, VEHICLE_FIGURES
 
@@ -46,19 +45,18 @@ def repeated_daily_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(rows: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
-    def summary(name: str):
-        value = finite(F.col(name).cast("double"))
-        return F.struct(
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("missing_count"),
-            F.count_if(value == 0).alias("zero_count"),
-            F.count_if(value < 0).alias("negative_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        ).alias(name)
+    def summary(name: str) -> Column:
+        return F.expr(
+            f"""struct(
+                count(*) AS row_count, count(*) - count({name}) AS missing_count,
+                count_if({name} = 0) AS zero_count, count_if({name} < 0) AS negative_count,
+                double(min({name})) AS min_value, double(max({name})) AS max_value
+            ) AS {name}"""
+        )
 
     return (
-        rows.groupBy(month_start("received_at"))
+        only_finite(rows)
+        .groupBy(month_start("received_at"))
         .agg(*map(summary, columns))
         .unpivot("month_start", list(columns), "column_name", "summary")
         .select(F.lit(source).alias("source"), "column_name", "month_start", "summary.*")

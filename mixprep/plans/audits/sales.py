@@ -1,6 +1,6 @@
 """Find the holes and spikes in a sales series that would distort a regression."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import money_total, ratio, total
@@ -75,7 +75,7 @@ def kpi_outlier_days(spark: SparkSession, data_dir: str, threshold: int = 5) ->
     )
 
 
-def _same_weekday():
+def _same_weekday() -> WindowSpec:
     return Window.partitionBy(*ADVERTISER, "weekday")
 
 

@@ -1,17 +1,26 @@
-"""Hand each advertiser's matrix to the regression stage as a file of its own."""
+"""Hand each series' matrix to the regression stage as a file of its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import money_total
-from mixprep.operators.matrix import assemble_matrix
+from mixprep.operators.matrix import assemble_matrix, matrix_days
 from mixprep.plans.matrices.from_feeds import COST_AND_SALES, feed_days
 from mixprep.session import work_folder
+from mixprep.settings import MatrixSettings
 from mixprep.sources.matrix_files import read_matrix_files, write_matrix_files
 from mixprep.sources.tables import read_feeds
 from mixprep.vocabulary import ADVERTISER, MONEY_TOTAL
 
 
+def build_matrix_files(
+    airings: DataFrame, kpi: DataFrame, vehicles: DataFrame, settings: MatrixSettings, output: str
+) -> str:
+    """Publish what ``build_matrix`` gives as one CSV file per series, and return their folder."""
+    matrix = assemble_matrix(matrix_days(airings, kpi, vehicles, settings), settings)
+    return write_matrix_files(matrix, output, settings.by, settings.first_row_index)
+
+
 def export_matrix_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one CSV per advertiser, with only its active vehicles, and return a receipt.
 

@@ -91,7 +91,7 @@ def configured_run_matrices(
         f"{output}/matrices",
         ["run_id"],
         first_index=0,
-        only_if={day: F.col(day).isNotNull() for day in WEEKDAYS},
+        only_if={day: f"{day} IS NOT NULL" for day in WEEKDAYS},
     )
     return matrices.drop(*LAYOUT_COLUMNS)
 

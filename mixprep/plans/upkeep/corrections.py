@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixprep.functions.airings import effective_cost
+from mixprep.functions.dates import month_start
+from mixprep.functions.numbers import money, money_total
 from mixprep.operators.arrivals import DEFAULT_BATCHES, arrival_periods
-from mixprep.operators.daily import latest_rows, latest_spots
-from mixprep.operators.joins import matching_rows
+from mixprep.operators.daily import dated, latest_rows, latest_spots, with_category
+from mixprep.operators.joins import broadcast_if_small
 from mixprep.plans.matrices.from_feeds import feed_matrix
 from mixprep.session import materialize, work_folder
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.published import BatchLog
 from mixprep.sources.tables import read_feeds, read_table
-from mixprep.vocabulary import SPOT_COLUMNS
+from mixprep.vocabulary import ADVERTISER, SPOT_COLUMNS
 
 CHANGE_TYPES = ("upsert", "cancel")
 
@@ -27,6 +30,13 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     return latest_rows(known, ["airing_id"], "correction_id")
 
 
+def corrected_spots(airings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The spots that stand after all corrections, computed in one go and without storing them."""
+    deciding = deciding_corrections(corrections)
+    untouched = latest_spots(airings).join(deciding, "airing_id", "left_anti")
+    return untouched.unionByName(deciding.where(~F.col("cancelled")).select(*untouched.columns))
+
+
 class SpotTable:
     """Every spot once, as last logged or corrected.
 
@@ -55,7 +65,7 @@ class SpotTable:
         known = F.col("change_type").isin(*CHANGE_TYPES).eqNullSafe(True)
         self.quarantine.append(corrections.where(~known), batch)
         deciding = materialize(deciding_corrections(corrections))
-        stored = matching_rows(self._spots.read(), deciding.select("airing_id")).select(
+        stored = self._spots.read(broadcast_if_small(deciding.select("airing_id"))).select(
             "airing_id", "logged", F.col("correction_id").alias("decided_by")
         )
         newer = F.coalesce(F.col("correction_id") > F.col("decided_by"), F.lit(True))
@@ -94,7 +104,30 @@ def corrected_dense_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     The plain matrix counts every logged row, so re-sent and cancelled spots inflate it.
     """
     feeds = read_feeds(spark, data_dir)
-    deciding = deciding_corrections(read_table(spark, data_dir, "airing_corrections"))
-    untouched = latest_spots(feeds.airings).join(deciding, "airing_id", "left_anti")
-    corrected = deciding.where(~F.col("cancelled")).select(*untouched.columns)
-    return feed_matrix(feeds._replace(airings=untouched.unionByName(corrected)))
+    spots = corrected_spots(feeds.airings, read_table(spark, data_dir, "airing_corrections"))
+    return feed_matrix(feeds._replace(airings=spots))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's category cost moves when repeats go and corrections are applied.
+
+    A large ``cost_change`` marks a model that should be refitted on the corrected matrix.
+    """
+    airings = read_table(spark, data_dir, "airings")
+    spots = corrected_spots(airings, read_table(spark, data_dir, "airing_corrections"))
+    logged, cost = F.col("logged"), effective_cost()
+    logged_cost, corrected_cost = (money_total(F.when(side, cost)) for side in (logged, ~logged))
+    both = airings.select(*spots.columns, F.lit(True).alias("logged")).unionByName(
+        spots.withColumn("logged", F.lit(False))
+    )
+    return (
+        dated(with_category(both), "airing_date")
+        .groupBy(*ADVERTISER, month_start("date"), "category")
+        .agg(
+            F.count_if(logged).alias("logged_count"),
+            F.count_if(~logged).alias("corrected_count"),
+            logged_cost.alias("logged_cost"),
+            corrected_cost.alias("corrected_cost"),
+            money(corrected_cost - logged_cost).alias("cost_change"),
+        )
+    )

@@ -9,7 +9,7 @@ from mixprep.operators.daily import stack_tables
 from mixprep.operators.joins import fits_broadcast
 from mixprep.operators.matrix import LAYOUT_COLUMNS, assemble_matrix
 from mixprep.plans.matrices.from_feeds import COST_AND_SALES, feed_days, feed_matrix
-from mixprep.session import cached, work_folder
+from mixprep.session import materialize, work_folder
 from mixprep.sources.keyed_table import CHANGE_TYPE, KeyedTable, row_changes
 from mixprep.sources.tables import Feeds, read_feeds
 from mixprep.vocabulary import ADVERTISER
@@ -21,21 +21,28 @@ DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 def rebuild_advertisers(
     matrix: KeyedTable, days: DataFrame, advertisers: DataFrame, batch: str
 ) -> None:
-    """Rebuild the stored matrix of some advertisers from ``days`` and merge only the differences.
+    """Rebuild the stored matrix of some advertisers from their ``days`` and merge the differences.
 
     An advertiser is rebuilt whole, because one late row can renumber all its days or switch a
-    vehicle on or off. If the list measures small it is broadcast, and Spark then applies it right
-    at the scans that ``days`` is computed from.
+    vehicle on or off.
     """
-    with cached(advertisers.select(*ADVERTISER).distinct()) as chosen:
-        chosen = F.broadcast(chosen) if fits_broadcast(chosen) else chosen
-        theirs = days.join(chosen, list(ADVERTISER), "left_semi")
-        rebuilt = assemble_matrix(theirs, COST_AND_SALES).drop(*LAYOUT_COLUMNS)
-        if matrix.exists():
-            stored = matrix.read().join(chosen, list(ADVERTISER), "left_semi")
-            matrix.merge(row_changes(stored, rebuilt, MATRIX_KEYS), batch)
-        else:
-            matrix.merge(rebuilt.withColumn(CHANGE_TYPE, F.lit("inserted")), batch)
+    rebuilt = assemble_matrix(days, COST_AND_SALES).drop(*LAYOUT_COLUMNS)
+    if matrix.exists():
+        matrix.merge(row_changes(matrix.read(advertisers), rebuilt, MATRIX_KEYS), batch)
+    else:
+        matrix.merge(rebuilt.withColumn(CHANGE_TYPE, F.lit("inserted")), batch)
+
+
+def days_of_advertisers(feeds: Feeds, advertisers: DataFrame) -> DataFrame:
+    """``feed_days`` for a stored list of advertisers.
+
+    A small list filters the feeds as they are scanned. A large one has to wait until they are
+    reduced to days, since shuffling raw rows by advertiser would pile up the largest in one task.
+    """
+    if not fits_broadcast(advertisers):
+        return feed_days(feeds).join(advertisers, list(ADVERTISER), "left_semi")
+    listed = F.broadcast(advertisers)
+    return feed_days(Feeds(*(feed.join(listed, list(ADVERTISER), "left_semi") for feed in feeds)))
 
 
 def refresh_matrix(matrix: KeyedTable, feeds: Feeds, since: dt.datetime) -> DataFrame:
@@ -47,7 +54,8 @@ def refresh_matrix(matrix: KeyedTable, feeds: Feeds, since: dt.datetime) -> Data
     batch = f"since-{since:%Y%m%dT%H%M%S.%f}"
     if not matrix.has_batch(batch):
         later = stack_tables(feed.where(~_before(since)).select(*ADVERTISER) for feed in feeds)
-        rebuild_advertisers(matrix, feed_days(feeds), later, batch)
+        advertisers = materialize(later.distinct())
+        rebuild_advertisers(matrix, days_of_advertisers(feeds, advertisers), advertisers, batch)
     changed = matrix.changes(batch)
     unchanged = matrix.read().join(changed, list(MATRIX_KEYS), "left_anti")
     report = changed.unionByName(unchanged.withColumn(CHANGE_TYPE, F.lit("unchanged")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mixprep.operators.arrivals import DEFAULT_BATCHES, arrival_periods
 from mixprep.operators.daily import latest_rows
-from mixprep.operators.joins import matching_rows
+from mixprep.operators.joins import broadcast_if_small
 from mixprep.session import work_folder
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import read_table
@@ -29,10 +29,10 @@ class VehicleDays:
         """Take in a batch of reports and rewrite the days that it names."""
         dated = reports.dropna(subset="vehicle_date")
         self._reports.upsert(dated.select(*self._reports.keys, *VEHICLE_FIGURES), batch)
+        touched = broadcast_if_small(self._reports.changes(batch).select(*_DAY).distinct())
         report_count = F.count("*").alias("report_count")
-        days = latest_rows(self._reports.read(), _DAY, "vehicle_row_id", report_count)
-        touched = self._reports.changes(batch).select(*_DAY).distinct()
-        self._days.upsert(matching_rows(days, touched), batch)
+        days = latest_rows(self._reports.read(touched), _DAY, "vehicle_row_id", report_count)
+        self._days.upsert(days, batch)
 
     def read(self) -> DataFrame:
         return self._days.read()

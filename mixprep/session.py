@@ -1,6 +1,7 @@
 """The Spark session, and the shared folder where jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's size are left to ``spark-submit``."""
@@ -70,5 +73,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """For the length of a block, apply those ``defaults`` on which the session made no choice."""
+    with _SETTINGS_LOCK:
+        unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unchosen:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unchosen:
+                spark.conf.unset(key)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

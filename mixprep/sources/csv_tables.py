@@ -43,7 +43,9 @@ def conform(fields: DataFrame, layout: Mapping[str, Parser]) -> DataFrame:
 
 
 def _read_text_fields(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    return spark.read.csv(path, header=True, encoding=encoding, escape='"', mode="FAILFAST")
+    return spark.read.csv(
+        path, header=True, enforceSchema=False, encoding=encoding, escape='"', mode="FAILFAST"
+    )
 
 
 def _parsed(name: str, parse: Parser) -> Column:

@@ -55,12 +55,21 @@ class KeyedTable:
         """The rows that ``batch`` changed, with their ``change_type``."""
         return self._folder.read_rows(self._folder.versions(batch_label(batch))).drop("_sequence")
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later batches do not alter the returned DataFrame."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later batches do not alter the returned DataFrame.
+
+        ``matching`` holds the wanted values of some or all key columns. It is applied right at the
+        scans, so if it is marked for broadcast, the other rows are never shuffled.
+        """
+
+        def scan(versions: list[Version]) -> DataFrame:
+            rows = self._folder.read_rows(versions)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
         snapshot, pending = self._live_versions()
         if not pending:
-            return self._folder.read_rows(snapshot)
-        changes = self._folder.read_rows(pending)
+            return scan(snapshot)
+        changes = scan(pending)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_sequence"))
         rank = F.row_number().over(newest_first) if len(pending) > 1 else F.lit(1)
         changed = (
@@ -70,8 +79,7 @@ class KeyedTable:
         )
         if not snapshot:
             return changed
-        untouched = self._folder.read_rows(snapshot).join(changes, self.keys, "left_anti")
-        return changed.unionByName(untouched)
+        return changed.unionByName(scan(snapshot).join(changes, self.keys, "left_anti"))
 
     def _live_versions(self) -> tuple[list[Version], list[Version]]:
         """The newest snapshot, if there is one, and the batches after it."""

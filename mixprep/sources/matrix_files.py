@@ -7,7 +7,7 @@ line per day, so no task writes or reads more than a calendar's worth of one ser
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.operators.matrix import LAYOUT_COLUMNS
@@ -31,7 +31,7 @@ def write_matrix_files(
     path: str,
     by: Sequence[str],
     first_index: int,
-    only_if: Mapping[str, Column] | None = None,
+    only_if: Mapping[str, str] | None = None,
 ) -> str:
     """Replace the export at ``path`` with one file per series and return the folder that has them.
 
@@ -40,30 +40,25 @@ def write_matrix_files(
         path: Where exports are published. Each file lies in a ``<key>=<value>`` subfolder.
         by: The series keys. Without any, there is a single file.
         first_index: The ``row_index`` of every series' first row.
-        only_if: For further optional columns, the condition under which a series has them.
+        only_if: For further optional columns, the SQL condition under which a series has them.
             The columns of inactive vehicles are always left out.
     """
     columns = [name for name in matrix.columns if name not in (*by, *LAYOUT_COLUMNS)]
     conditions = {
-        name: F.col(f"{vehicle}_active")
+        name: f"{vehicle}_active"
         for vehicle in VEHICLES
         for name in columns
         if name.startswith(f"{vehicle}_")
     } | dict(only_if or {})
 
-    def line(index: Column, cells: Mapping[str, Column]) -> Column:
-        kept = (
-            F.when(conditions[name], cell) if name in conditions else cell
-            for name, cell in cells.items()
-        )
-        return F.concat_ws(",", index, *kept)
+    def cell(name: str, text: str) -> str:
+        """Null where the series lacks the column, so that ``concat_ws`` skips it."""
+        return f"if({conditions[name]}, {text}, NULL)" if name in conditions else text
 
-    blank = F.lit("")
-    header = line(blank, {name: F.lit(heading(name)) for name in columns})
-    record = line(
-        F.col("row_index").cast("string"),
-        {name: F.coalesce(F.col(name).cast("string"), blank) for name in columns},
-    )
+    headings = ", ".join(cell(name, f"'{heading(name)}'") for name in columns)
+    values = ", ".join(cell(name, f"coalesce(string({name}), '')") for name in columns)
+    header = F.expr(f"concat_ws(',', '', {headings})")
+    record = F.expr(f"concat_ws(',', string(row_index), {values})")
     lines = (
         matrix.select(
             *by,

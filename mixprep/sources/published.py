@@ -61,7 +61,9 @@ class PublishedFolder:
         with closing(self._files.open(self._schema_file(versions[0]))) as file:
             schema = StructType.fromJson(json.loads(file.readAllBytes()))
         paths = (version.path for version in versions)
-        return self._spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        # Spark puts partition columns last.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def versions(self, label: str | None = None) -> Iterator[Version]:
         """The finished versions, newest first; with a ``label``, only those that carry it."""

@@ -22,13 +22,14 @@ def keep_billed_estimates(
     """
 
     def once(feed: DataFrame, key: str, side: str) -> DataFrame:
-        clock = f"{side}_clock"
+        # Watermarks start in 1970, and any earlier time would count as late from the outset.
+        clock = F.timestamp_seconds(F.greatest(epoch_seconds("received_at"), F.lit(1)))
         return (
             thin_copies(feed, [key, "received_at"])
-            .withColumn(clock, F.timestamp_seconds(epoch_seconds("received_at")))
+            .withColumn(f"{side}_clock", clock)
             .withColumnRenamed("received_at", f"{side}_at")
-            .withWatermark(clock, disorder)
-            .dropDuplicates([key, clock])
+            .withWatermark(f"{side}_clock", disorder)
+            .dropDuplicates([key, f"{side}_at", f"{side}_clock"])
         )
 
     estimated = airings.where(F.col("airing_cost") == 0).select(

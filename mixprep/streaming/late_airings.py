@@ -79,7 +79,7 @@ def _deliveries(rows: DataFrame, last_marks: KeyedTable) -> DataFrame:
             {"received_at": F.col("received_at"), "newest": F.col("newest")},
         ]
     )
-    earlier = last_marks.read().join(fresh.select(*ADVERTISER).distinct(), list(ADVERTISER))
+    earlier = last_marks.read(fresh.select(*ADVERTISER).distinct())
     return fresh.unionByName(earlier.select(*ADVERTISER, history)).groupBy(*_DELIVERY).agg(newest)
 
 

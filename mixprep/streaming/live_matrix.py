@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from mixprep.functions.airings import category_sums
 from mixprep.operators.daily import dated, stack_tables
+from mixprep.operators.joins import broadcast_if_small
 from mixprep.plans.upkeep.refresh import MATRIX_KEYS, rebuild_advertisers
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.streaming.runtime import StreamJob, replay_arrivals, upsert_changed
-from mixprep.vocabulary import VEHICLES
+from mixprep.vocabulary import ADVERTISER, VEHICLES
 
 
 def keep_dense_matrix(
@@ -26,7 +27,9 @@ def keep_dense_matrix(
 
     def apply(changed_days: DataFrame, batch_id: int) -> None:
         upsert_changed(days, changed_days, batch_id)
-        rebuild_advertisers(matrix, days.read(), days.changes(str(batch_id)), str(batch_id))
+        batch = str(batch_id)
+        touched = broadcast_if_small(days.changes(batch).select(*ADVERTISER).distinct())
+        rebuild_advertisers(matrix, days.read(touched), touched, batch)
 
     feeds = [dated(airings, "airing_date"), dated(kpi, "kpi_date"), dated(vehicles, "vehicle_date")]
     folded = (

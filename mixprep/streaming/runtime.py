@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mixprep.operators.arrivals import arrival_periods
-from mixprep.session import fixed_partitions, work_folder
+from mixprep.session import default_settings, fixed_partitions, work_folder
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import SCHEMAS, read_table
 
@@ -49,20 +49,17 @@ class StreamJob:
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
         defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": fixed_partitions(self.spark)}
-        unchosen = [key for key in defaults if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unchosen:
-                self.spark.conf.set(key, defaults[key])
+        with default_settings(self.spark, defaults):
             return writer.trigger(**trigger).start()
-        finally:
-            for key in unchosen:
-                self.spark.conf.unset(key)
 
 
 def open_feed(
     spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in ``inbox``, as a stream with the schema of an input table."""
+    """The Parquet files that land in ``inbox``, as a stream with the schema of an input table.
+
+    With ``max_bytes_per_batch``, a backlog is worked off in several batches, oldest files first.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)

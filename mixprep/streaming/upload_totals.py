@@ -9,7 +9,7 @@ from mixprep.functions.airings import effective_cost
 from mixprep.functions.numbers import money_total
 from mixprep.operators.arrivals import DEFAULT_BATCHES
 from mixprep.operators.daily import dated, with_category
-from mixprep.operators.joins import lookup_join, matching_rows
+from mixprep.operators.joins import broadcast_if_small, lookup_join
 from mixprep.session import cached
 from mixprep.sources import uploads
 from mixprep.sources.keyed_table import KeyedTable
@@ -62,7 +62,7 @@ def _headers_for(lines: DataFrame, known: KeyedTable, batch: str) -> DataFrame:
     if known.exists():
         new_files = new_files.join(known.read(), known.keys, "left_anti")
     known.upsert(new_files, batch)
-    return known.read().join(lines.select(*known.keys).distinct(), known.keys, "left_semi")
+    return known.read(lines.select(*known.keys).distinct())
 
 
 def _add_to(totals: KeyedTable, records: DataFrame, batch: str) -> None:
@@ -72,8 +72,9 @@ def _add_to(totals: KeyedTable, records: DataFrame, batch: str) -> None:
         .agg(F.count("*").alias("airing_count"), money_total(effective_cost()).alias("cost"))
     )
     if totals.exists():
+        stored = totals.read(broadcast_if_small(added.select(*_TOTAL_KEYS)))
         added = (
-            added.unionByName(matching_rows(totals.read(), added.select(*_TOTAL_KEYS)))
+            added.unionByName(stored)
             .groupBy(*_TOTAL_KEYS)
             .agg(F.sum("airing_count").alias("airing_count"), money_total("cost").alias("cost"))
         )

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

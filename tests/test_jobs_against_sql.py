@@ -1,5 +1,7 @@
 """Every job that SQL can describe returns what DuckDB gets from that description."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from mixprep.plans.audits import airing_log, drift, feeds, matrix_rules, sales
@@ -18,6 +20,7 @@ NAMED_LIKE_THEIR_STATEMENT = [
     from_feeds.portfolio_matrix,
     from_feeds.feed_order_matrix,
     corrections.corrected_dense_matrix,
+    corrections.correction_impact,
     export.export_matrix_files,
     breakdowns.ad_length_counts,
     breakdowns.ad_length_matrix,
@@ -37,6 +40,7 @@ NAMED_LIKE_THEIR_STATEMENT = [
     airing_log.classified_airings,
     airing_log.category_reconciliation,
     airing_log.cost_fallback_audit,
+    airing_log.estimate_calibration,
     airing_log.placement_spelling_audit,
     airing_log.repeated_airing_overcount,
     feeds.input_quality_profile,
@@ -67,6 +71,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected jobs run side by side, since on small tables each one mostly waits for Spark."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, sql_text(STATEMENTS[job]))
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql_text(STATEMENTS[job]))
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()

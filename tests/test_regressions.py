@@ -11,7 +11,11 @@ from mixprep.models.ad_length import ad_length_regression
 from mixprep.models.carryover import adstock_decay_search
 from mixprep.models.collinearity import prune_collinear_channels, variance_inflation_factors
 from mixprep.models.constrained import nonnegative_mix_regression, ridge_mix_regression
-from mixprep.models.planning import budget_reallocation, channel_contributions
+from mixprep.models.planning import (
+    budget_reallocation,
+    channel_contributions,
+    weekly_sales_decomposition,
+)
 from mixprep.models.pooled import pooled_mix_regression
 from mixprep.models.regression import mix_regression, mix_regression_diagnostics
 from mixprep.models.reliability import bootstrap_channel_intervals, rolling_backtest
@@ -179,6 +183,25 @@ def test_contributions(spark, data_dir):
     assert_result(channel_contributions(spark, data_dir), expected)
 
 
+def test_weekly_parts_add_up_and_equal_those_of_turning_all_media_up_slowly(spark, data_dir):
+    nodes, weights = np.polynomial.legendre.leggauss(30)
+    expected = []
+    for key, rows, terms in plain.fitted_series(data_dir):
+        b = pd.Series(plain.coefficients(rows, terms), ["intercept", *terms])
+        fitted_log = plain.with_intercept(rows, terms) @ b
+        logs = rows[plain.CHANNEL_TERMS] - math.log(0.0001)
+        lifts = (logs * b.reindex(plain.CHANNEL_TERMS)).fillna(0)
+        media = lifts.sum(axis=1).to_numpy()
+        mean_sales = np.exp(fitted_log[:, None] - np.outer(media, nodes + 1) / 2) @ weights / 2
+        parts = lifts.mul(mean_sales, axis=0)
+        parts.insert(0, "base", np.exp(fitted_log - media))
+        parts["unexplained"] = rows["kpi_raw"].astype(float) - parts.sum(axis=1)
+        mondays = rows["date"].map(lambda date: date - dt.timedelta(date.weekday()))
+        for monday, week in parts.groupby(mondays):
+            expected.append((key, monday, rows["kpi_raw"][week.index].sum(), *week.sum()))
+    assert_result(weekly_sales_decomposition(spark, data_dir), expected)
+
+
 def test_budget_split_equals_one_found_by_bisection(spark, data_dir):
     expected = []
     for key, rows, terms in plain.fitted_series(data_dir):

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 import re
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from mixprep.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, sal
 from mixprep.operators.running import with_earlier_max, with_earlier_sum
 from mixprep.plans.features.adstock import with_adstock
 from mixprep.plans.matrices.from_feeds import feed_matrix
+from mixprep.plans.upkeep.refresh import days_of_advertisers
+from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import read_feeds
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -132,5 +134,26 @@ def test_reports_scan_the_log_once_and_stay_in_the_jvm(spark, sample_dir, capsys
     assert not re.search("Join|Python|Pandas|Arrow|SinglePartition", plan)
 
 
+def test_a_refresh_filters_at_the_scans_but_never_shuffles_raw_rows(spark, sample_dir, capsys):
+    feeds, advertisers = read_feeds(spark, sample_dir), spark.range(5).toDF("advertiser_id")
+    small = plan_of(days_of_advertisers(feeds, advertisers), capsys)
+    with session_settings(spark, NOTHING_IS_SMALL):
+        large = plan_of(days_of_advertisers(feeds, advertisers), capsys)
+    assert small.count("BroadcastHashJoin LeftSemi") == 3
+    assert large.count("Join LeftSemi") == 1 and "BroadcastExchange" not in large
+
+
+def test_a_keyed_table_is_filtered_before_anything_is_shuffled(spark, tmp_path, capsys):
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.replace(spark.range(100).selectExpr("id", "0 AS version"))
+    table.upsert(spark.range(50).selectExpr("id", "1 AS version"), "first")
+    with session_settings(spark, NOTHING_IS_SMALL):
+        rows = table.read(F.broadcast(spark.range(49, 51)))
+        rows.explain()
+        steps = re.findall(r"Exchange hash|HashJoin|FileScan", capsys.readouterr().out)
+        assert sorted(rows.collect()) == [(49, 1), (50, 0)]
+    assert {above for above, step in pairwise(steps) if step == "FileScan"} == {"HashJoin"}
+
+
 def test_top_networks_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     assert "row_number(), 6, Partial" in plan_of(jobs.top_network_cuts(spark, sample_dir), capsys)

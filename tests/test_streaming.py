@@ -146,6 +146,15 @@ def test_thirty_days_are_exact_and_expired_spots_are_forgotten(spark, tmp_path):
     assert [s.numRowsRemoved for s in states if s.operatorName == "symmetricHashJoin"] == [5]
 
 
+def test_a_spot_from_before_1970_is_not_late(spark, tmp_path):
+    spot = {"airing_id": 1, "advertiser_id": 1, "received_at": dt.datetime(1900, 1, 1)}
+    bill = {**spot, "correction_id": 1, "change_type": "upsert", "airing_cost": 9}
+    harness = Harness(spark, tmp_path, keep_billed_estimates, "airings", "airing_corrections")
+    harness.land("airings", [{**spot, "airing_cost": 0}] * 3)
+    harness.land("airing_corrections", [bill] * 2)
+    assert harness.finish().count() == 1
+
+
 def test_streamed_lines_are_totalled_and_quarantined_once(spark, tmp_path, monkeypatch):
     # The last line of the first file and the header of the second are corrupted on purpose.
     files = {
