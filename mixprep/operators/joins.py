@@ -11,16 +11,22 @@ from mixprep.session import fixed_partitions
 BROADCAST_LIMIT_SETTING = "spark.mixprep.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# The session setting for how many joined rows of one key a task may get, and its default.
+ROWS_PER_SALT_SETTING = "spark.mixprep.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 250_000
+
 # Only this many of the heaviest keys are salted, which bounds the list that is broadcast. Any
 # other key holds under a ten-thousandth of the rows and is joined whole in the ordinary way.
 MAX_SALTED_KEYS = 10_000
 
+# Roughly how many partners a row has when it is joined with every day of its series.
+DAYS_PER_SERIES = 1_000
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure whether ``frame`` is small enough to broadcast. It should be stored or cached."""
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
     (size,) = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return (size or 0) <= int(limit)
+    return (size or 0) <= _setting(frame, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_BYTES)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -28,15 +34,40 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def heavy_keys(rows: DataFrame, keys: Sequence[str], partners: int = 1) -> DataFrame:
+    """The keys that are too heavy for one task, with the number of ``salts`` that each needs.
+
+    ``partners`` is about how many rows each of ``rows`` will be joined with.
+    """
+    rows_per_salt = max(_setting(rows, ROWS_PER_SALT_SETTING, DEFAULT_ROWS_PER_SALT) // partners, 1)
+    return (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+        .where(F.col("salts") > 1)
+        .orderBy(F.desc("salts"), *keys)
+        .limit(MAX_SALTED_KEYS)
+    )
+
+
+def with_salt(rows: DataFrame, heavy: DataFrame, spread_by: Column | str) -> DataFrame:
+    """Give each row one ``salt`` of its key in ``heavy_keys``. Other keys have only salt 0."""
+    return _salted(rows, heavy, F.pmod(F.xxhash64(spread_by), F.expr("coalesce(salts, 1)")))
+
+
+def with_every_salt(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Repeat each row for every ``salt`` of its key in ``heavy_keys``."""
+    return _salted(rows, heavy, F.expr("explode(sequence(0, coalesce(salts, 1) - 1))"))
+
+
 def salted_join(
     skewed: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     spread_by: Column | str,
     how: str = "inner",
-    rows_per_salt: int = 1_000_000,
+    partners: int = 1,
 ) -> DataFrame:
-    """Join on ``keys``, cutting each heavy key of ``skewed`` into pieces of ``rows_per_salt``.
+    """Join on ``keys``, cutting each heavy key of ``skewed`` into pieces that suit one task.
 
     Rows of ``other`` are copied once per piece of their key, so light keys cost nothing extra.
 
@@ -46,26 +77,14 @@ def salted_join(
         keys: The join columns.
         spread_by: Tells a key's rows apart. It must give the same value when a task is retried.
         how: ``"inner"``, ``"left"``, ``"left_semi"`` or ``"left_anti"``.
-        rows_per_salt: Lower it in proportion when each row has many partners.
+        partners: About how many rows ``other`` has per key.
     """
-    heavy_keys = F.broadcast(
-        skewed.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    heavy, salted_keys = heavy_keys(skewed, keys, partners), [*keys, "salt"]
     # A fixed partition count stops Spark from merging small inputs whose join output is large.
     partitions = fixed_partitions(skewed.sparkSession)
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(heavy_keys, list(keys), "left").withColumn("_salt", salt)
-        return marked.drop("_salts").repartition(partitions, *keys, "_salt")
-
-    pieces = salted(skewed, F.pmod(F.xxhash64(spread_by), salts))
-    copies = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return pieces.join(copies, [*keys, "_salt"], how).drop("_salt")
+    pieces = with_salt(skewed, heavy, spread_by).repartition(partitions, *salted_keys)
+    copies = with_every_salt(other, heavy).repartition(partitions, *salted_keys)
+    return pieces.join(copies, salted_keys, how).drop("salt")
 
 
 def lookup_join(
@@ -83,3 +102,12 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def _salted(rows: DataFrame, heavy: DataFrame, salt: Column) -> DataFrame:
+    keys = [name for name in heavy.columns if name != "salts"]
+    return rows.join(F.broadcast(heavy), keys, "left").withColumn("salt", salt).drop("salts")
+
+
+def _setting(frame: DataFrame, key: str, default: int) -> int:
+    return int(frame.sparkSession.conf.get(key, str(default)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import money, money_total, or_zero
 from mixprep.operators.daily import category_totals, per_day
-from mixprep.operators.joins import salted_join
+from mixprep.operators.joins import DAYS_PER_SERIES, salted_join
 from mixprep.operators.matrix import offset_logs
 from mixprep.operators.spine import beside_sales
 from mixprep.session import materialize, work_folder
@@ -16,9 +16,6 @@ from mixprep.sources.published import PublishedFolder
 from mixprep.sources.tables import read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, CATEGORIES
 
-# Each part is joined with a row per day, so a task takes far fewer parts than it would plain rows.
-_PARTS_PER_TASK = 1_000
-
 
 def length_counts(airings: DataFrame) -> DataFrame:
     """``indvar``, the number of airings per advertiser, day and length, a missing one included."""
@@ -80,5 +77,5 @@ def _on_every_spine_day(figures: DataFrame, part: str, kpi: DataFrame) -> DataFr
     figures = materialize(figures)
     parts = figures.select(*ADVERTISER, part).dropna().distinct()
     spine = spine_sales(figures, kpi)
-    grid = salted_join(parts, spine, ADVERTISER, part, rows_per_salt=_PARTS_PER_TASK)
+    grid = salted_join(parts, spine, ADVERTISER, part, partners=DAYS_PER_SERIES)
     return grid.join(figures, [*ADVERTISER, part, "date"], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mixprep.functions.airings import category_sums
 from mixprep.functions.numbers import finite
 from mixprep.operators.daily import current_kpi, current_vehicles, line_up, per_day
-from mixprep.operators.joins import salted_join
+from mixprep.operators.joins import DAYS_PER_SERIES, salted_join
 from mixprep.operators.matrix import LAYOUT_COLUMNS, assemble_matrix
 from mixprep.session import materialize, work_folder
 from mixprep.settings import MatrixSettings
@@ -25,9 +25,6 @@ DEFAULT_KPI = "Sales"
 # Runs that agree on these columns have the same figures.
 _VARIANT = (*ADVERTISER, "measure", "kpi_name")
 
-# Each run is joined with a row per day, so a task takes far fewer runs than it would plain rows.
-_RUNS_PER_TASK = 1_000
-
 
 def resolve_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's settings, with defaults for what its config leaves out.
@@ -82,7 +79,7 @@ def configured_run_matrices(
     shared = materialize(_variant_matrices(read_feeds(spark, data_dir), variants))
     weekdays_on = F.col("day_of_week")
     matrices = (
-        salted_join(accepted, shared, _VARIANT, "run_id", rows_per_salt=_RUNS_PER_TASK)
+        salted_join(accepted, shared, _VARIANT, "run_id", partners=DAYS_PER_SERIES)
         .withColumns({day: F.when(weekdays_on, F.col(day)) for day in WEEKDAYS})
         .select("run_id", *shared.drop("measure", "kpi_name").columns)
     )

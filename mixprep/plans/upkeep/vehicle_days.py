@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mixprep.operators.arrivals import DEFAULT_BATCHES, arrival_periods
 from mixprep.operators.daily import latest_rows
-from mixprep.operators.joins import broadcast_if_small
+from mixprep.operators.joins import fits_broadcast
 from mixprep.session import work_folder
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import read_table
@@ -29,9 +29,12 @@ class VehicleDays:
         """Take in a batch of reports and rewrite the days that it names."""
         dated = reports.dropna(subset="vehicle_date")
         self._reports.upsert(dated.select(*self._reports.keys, *VEHICLE_FIGURES), batch)
-        touched = broadcast_if_small(self._reports.changes(batch).select(*_DAY).distinct())
-        report_count = F.count("*").alias("report_count")
-        days = latest_rows(self._reports.read(touched), _DAY, "vehicle_row_id", report_count)
+        touched = self._reports.changes(batch).select(*_DAY).distinct()
+        if fits_broadcast(touched):
+            days = _last_reports(self._reports.read(F.broadcast(touched)))
+        else:
+            # One day may have very many reports, so they are reduced before the join's shuffle.
+            days = _last_reports(self._reports.read()).join(touched, list(_DAY), "left_semi")
         self._days.upsert(days, batch)
 
     def read(self) -> DataFrame:
@@ -47,3 +50,7 @@ def upsert_vehicle_days(
     for period in arrival_periods([reports], batches):
         table.upsert(reports.where(period.holds), period.name)
     return table.read()
+
+
+def _last_reports(reports: DataFrame) -> DataFrame:
+    return latest_rows(reports, _DAY, "vehicle_row_id", F.count("*").alias("report_count"))

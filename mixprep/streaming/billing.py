@@ -1,66 +1,62 @@
 """Watch the error of the cost fallback by matching estimated spots with their later bills."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.dates import epoch_seconds
+from mixprep.operators.joins import heavy_keys, with_every_salt, with_salt
+from mixprep.session import materialize
+from mixprep.sources.tables import read_table
 from mixprep.streaming.runtime import StreamJob, replay_arrivals, thin_copies
 from mixprep.vocabulary import ADVERTISER, MONEY_TOTAL
 
+# How long after a spot was logged a bill still belongs to it.
+BILLING_DAYS = 30
+
+# How far out of the order of arrival a feed may come.
+DISORDER = "1 day"
+
 
 def keep_billed_estimates(
-    airings: DataFrame,
-    corrections: DataFrame,
-    folder: str,
-    within_days: int = 30,
-    disorder: str = "1 day",
+    airings: DataFrame, corrections: DataFrame, folder: str, heavy_spots: DataFrame | None = None
 ) -> StreamJob:
-    """Append each spot logged at cost 0 with each price billed for it within ``within_days``.
-
-    Both feeds come in order of ``received_at``, give or take ``disorder``. The watermarks are on
-    that arrival time, so they lose no row and let Spark forget a spot once its time is up.
-    """
+    """Append each spot logged at cost 0 with each price billed for it in the next 30 days.
 
-    def once(feed: DataFrame, key: str, side: str) -> DataFrame:
-        # Watermarks start in 1970, and any earlier time would count as late from the outset.
-        clock = F.timestamp_seconds(F.greatest(epoch_seconds("received_at"), F.lit(1)))
-        return (
-            thin_copies(feed, [key, "received_at"])
-            .withColumn(f"{side}_clock", clock)
-            .withColumnRenamed("received_at", f"{side}_at")
-            .withWatermark(f"{side}_clock", disorder)
-            .dropDuplicates([key, f"{side}_at", f"{side}_clock"])
-        )
+    Both feeds come in order of ``received_at``. The watermarks are on that arrival time, so they
+    lose no row and let Spark forget a spot once its time is up.
 
-    estimated = airings.where(F.col("airing_cost") == 0).select(
-        "airing_id", *ADVERTISER, "airing_estimated_value", "received_at"
-    )
-    billed = corrections.where((F.col("change_type") == "upsert") & (F.col("airing_cost") > 0))
-    billed = billed.select(
-        "correction_id", F.col("airing_id").alias("billed_id"), "airing_cost", "received_at"
-    )
+    ``heavy_spots``, from ``heavy_keys``, lists spots that are sent again so often that their state
+    must be spread over several tasks. It has to stay the same when the job is restarted.
+    """
+    estimates = _once(_estimates(airings), "airing_id", "logged")
+    bills = _once(_bills(corrections), "correction_id", "billed")
+    keys = ["airing_id"]
+    if heavy_spots is not None:
+        estimates = with_salt(estimates, heavy_spots, spread_by="logged_at")
+        bills = with_every_salt(bills, heavy_spots)
+        keys.append("salt")
     # The zoneless times decide. Watermarks need zoned clocks, whose days vary in length with
     # daylight saving, so their range is a day wider and only tells Spark what it may forget.
-    in_time = F.expr(
-        f"""billed_at BETWEEN logged_at AND logged_at + INTERVAL {within_days} DAYS
+    in_time = f"""
+        billed_at BETWEEN logged_at AND logged_at + INTERVAL {BILLING_DAYS} DAYS
         AND billed_clock >= logged_clock
-        AND billed_clock <= logged_clock + INTERVAL {within_days + 1} DAYS"""
-    )
-    estimate, cost = F.col("airing_estimated_value"), F.col("airing_cost")
+        AND billed_clock <= logged_clock + INTERVAL {BILLING_DAYS + 1} DAYS
+    """
+    same_spot = [F.col(f"estimate.{key}") == F.col(f"bill.{key}") for key in keys]
+    error = F.col("estimated_value") - F.col("billed_cost")
     pairs = (
-        once(estimated, "airing_id", "logged")
-        .join(
-            once(billed, "correction_id", "billed"),
-            (F.col("airing_id") == F.col("billed_id")) & in_time,
-        )
+        estimates.alias("estimate")
+        .join(bills.alias("bill"), [*same_spot, F.expr(in_time)])
         .select(
             "correction_id",
             "logged_at",
-            "airing_id",
+            "estimate.airing_id",
             *ADVERTISER,
-            estimate.alias("estimated_value"),
-            cost.alias("billed_cost"),
-            (estimate - cost).cast(MONEY_TOTAL).alias("estimate_error"),
+            "estimated_value",
+            "billed_cost",
+            error.cast(MONEY_TOTAL).alias("estimate_error"),
         )
     )
     spark, table = airings.sparkSession, f"{folder}/table"
@@ -70,4 +66,32 @@ def keep_billed_estimates(
 
 def stream_billed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every estimate beside its billed price, after both feeds have arrived."""
-    return replay_arrivals(spark, data_dir, keep_billed_estimates, "airings", "airing_corrections")
+    estimates = _estimates(read_table(spark, data_dir, "airings"))
+    heavy = materialize(heavy_keys(estimates, ["airing_id"]))
+    keep = partial(keep_billed_estimates, heavy_spots=None if heavy.isEmpty() else heavy)
+    return replay_arrivals(spark, data_dir, keep, "airings", "airing_corrections")
+
+
+def _estimates(airings: DataFrame) -> DataFrame:
+    estimate = F.col("airing_estimated_value").alias("estimated_value")
+    unbilled = airings.where(F.col("airing_cost") == 0)
+    return unbilled.select("airing_id", *ADVERTISER, estimate, "received_at")
+
+
+def _bills(corrections: DataFrame) -> DataFrame:
+    cost = F.col("airing_cost")
+    billed = corrections.where((F.col("change_type") == "upsert") & (cost > 0))
+    return billed.select("correction_id", "airing_id", cost.alias("billed_cost"), "received_at")
+
+
+def _once(feed: DataFrame, key: str, side: str) -> DataFrame:
+    """A feed without copies, its arrival time named ``<side>_at`` and watermarked as a clock."""
+    # Watermarks start in 1970, and any earlier time would count as late from the outset.
+    clock = F.timestamp_seconds(F.greatest(epoch_seconds("received_at"), F.lit(1)))
+    return (
+        thin_copies(feed, [key, "received_at"])
+        .withColumn(f"{side}_clock", clock)
+        .withColumnRenamed("received_at", f"{side}_at")
+        .withWatermark(f"{side}_clock", DISORDER)
+        .dropDuplicates([key, f"{side}_at", f"{side}_clock"])
+    )

@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixprep import jobs
-from mixprep.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, salted_join
+from mixprep.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    ROWS_PER_SALT_SETTING,
+    fits_broadcast,
+    salted_join,
+)
 from mixprep.operators.running import with_earlier_max, with_earlier_sum
 from mixprep.plans.features.adstock import with_adstock
 from mixprep.plans.matrices.from_feeds import feed_matrix
@@ -18,7 +23,11 @@ from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import read_feeds
 from tests.support import assert_same_rows, rows_of, session_settings
 
-NOTHING_IS_SMALL = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NOTHING_IS_SMALL = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    ROWS_PER_SALT_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def plan_of(frame, capsys):
@@ -34,15 +43,16 @@ def lopsided(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(lopsided, how):
+def test_a_salted_join_equals_a_plain_one(spark, lopsided, how):
     rows, partners = lopsided
-    salted = salted_join(rows, partners, ["key"], "id", how, rows_per_salt=10)
+    with session_settings(spark, {ROWS_PER_SALT_SETTING: "10"}):
+        salted = salted_join(rows, partners, ["key"], "id", how)
     assert_same_rows(rows_of(salted), rows_of(rows.join(partners, "key", how)))
 
 
 def test_a_salted_join_spreads_the_heavy_key(spark, lopsided):
     with session_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "24"}):
-        joined = salted_join(*lopsided, ["key"], "id", rows_per_salt=30)
+        joined = salted_join(*lopsided, ["key"], "id")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 10
 
@@ -56,14 +66,18 @@ def test_the_broadcast_check_measures_bytes(spark):
 @pytest.mark.parametrize(
     "name",
     [
+        "ad_length_matrix",
+        "configured_run_matrices",
         "dense_matrix_from_csv",
         "merge_airing_corrections",
         "refresh_dense_matrix",
         "run_input_drift",
+        "stream_billed_estimates",
         "stream_late_airings",
+        "upsert_vehicle_days",
     ],
 )
-def test_jobs_give_the_same_rows_when_nothing_is_broadcast(spark, awkward_dir, name):
+def test_jobs_give_the_same_rows_on_the_paths_for_large_data(spark, awkward_dir, name):
     job = getattr(jobs, name)
     with session_settings(spark, NOTHING_IS_SMALL):
         shuffled = rows_of(job(spark, awkward_dir))
