@@ -53,10 +53,20 @@ def _named_job(arguments: argparse.Namespace) -> str:
     return f"{arguments.output}/result"
 
 
+def _filled(text: str) -> str:
+    if not text:
+        raise argparse.ArgumentTypeError("must not be empty")
+    return text
+
+
+def _folder(text: str) -> str:
+    return _filled(text.rstrip("/"))
+
+
 def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--input", required=True, help="the folder to read")
-    folders.add_argument("--output", required=True, help="the folder to publish in")
+    folders.add_argument("--input", required=True, type=_folder, help="the folder to read")
+    folders.add_argument("--output", required=True, type=_folder, help="the folder to publish in")
 
     matrix = argparse.ArgumentParser(add_help=False, parents=[folders])
     matrix.add_argument("--preset", choices=PRESETS, default="dense")
@@ -67,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     files = commands.add_parser("files", parents=[matrix], help="a matrix file per folder of CSVs")
-    files.add_argument("--kpi", default="Sales", help="the heading of the outcome to model")
+    files.add_argument("--kpi", default="Sales", type=_filled, help="the outcome's heading")
     files.add_argument("--charset", choices=["UTF-8", "ISO-8859-1"], default="UTF-8")
     files.set_defaults(run=_from_files)
 

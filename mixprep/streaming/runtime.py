@@ -18,13 +18,16 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job emits rows when a watermark moves, so expiry can wait for the next batch with input.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Saving only the changes to the state makes batches cheaper, but a restart has to replay them.
+# That pays for a query that keeps running and not for one that stops after every delivery.
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 # The bulkiest columns of the airing log, which a replay copies only for jobs that store them.
 _DESCRIPTIONS = ("network", "daypart", "program_title")
 
@@ -40,15 +43,15 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        self._start(STREAM_DEFAULTS, availableNow=True).awaitTermination()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing new input in the background until the returned query is stopped."""
-        return self._start(processingTime=interval)
+        return self._start({**STREAM_DEFAULTS, _CHANGELOG_SETTING: "true"}, processingTime=interval)
 
-    def _start(self, **trigger: bool | str) -> StreamingQuery:
+    def _start(self, settings: Mapping[str, str], **trigger: bool | str) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": fixed_partitions(self.spark)}
+        defaults = {**settings, "spark.sql.shuffle.partitions": fixed_partitions(self.spark)}
         with default_settings(self.spark, defaults):
             return writer.trigger(**trigger).start()
 

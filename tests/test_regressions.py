@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from mixprep.models.ad_length import ad_length_regression
+from mixprep.models.algebra import two_sided_p_value
 from mixprep.models.carryover import adstock_decay_search
 from mixprep.models.collinearity import prune_collinear_channels, variance_inflation_factors
 from mixprep.models.constrained import nonnegative_mix_regression, ridge_mix_regression
@@ -17,12 +18,14 @@ from mixprep.models.planning import (
     weekly_sales_decomposition,
 )
 from mixprep.models.pooled import pooled_mix_regression
-from mixprep.models.regression import mix_regression, mix_regression_diagnostics
+from mixprep.models.regression import fit_models, mix_regression, mix_regression_diagnostics
 from mixprep.models.reliability import bootstrap_channel_intervals, rolling_backtest
+from mixprep.plans.matrices.from_feeds import feed_matrix
 from mixprep.sources.published import read_published
+from mixprep.sources.tables import read_feeds
 from mixprep.sql_text import sql_text
 from tests import plain_models as plain
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_same_rows, duck, rows_of, table_rows, write_tables
 
 
 def assert_result(frame, expected):
@@ -72,6 +75,21 @@ def test_diagnostics(spark, data_dir):
     assert_result(mix_regression_diagnostics(spark, data_dir), expected)
 
 
+def test_an_exact_fit_has_no_serial_correlation_to_report(spark, awkward_dir):
+    matrix = feed_matrix(read_feeds(spark, awkward_dir)).where("advertiser_id = 1")
+    exact = matrix.withColumn("kpi_log", 5 + 0.25 * matrix["national_log"])
+    (model,) = rows_of(fit_models(exact))
+    assert model["durbin_watson"] is None
+    assert model["r_squared"] == pytest.approx(1)
+    assert dict(zip(model["term"], model["coefficient"]))["national_log"] == pytest.approx(0.25)
+
+
+@pytest.mark.parametrize("freedom", [1, 2, 14, 700, 20_000])
+def test_p_values_keep_their_precision_in_the_tail(freedom):
+    for t in (0, 1e-9, -0.7, 2.999, 3.0, -6.5, 9, 1e4):
+        assert two_sided_p_value(t, freedom) == pytest.approx(plain.p_value(t, freedom), 1e-7, 0)
+
+
 def test_inflation_factors(spark, data_dir):
     expected = [
         (key, term, None if math.isinf(factor) else factor, math.isinf(factor))
@@ -152,6 +170,13 @@ def test_pooled_regression_equals_one_with_a_column_per_advertiser(spark, data_d
     assert_result(pooled_mix_regression(spark, data_dir), expected)
 
 
+def test_pooled_regression_has_no_rows_if_two_channels_always_agree(spark, awkward_dir, tmp_path):
+    tables = {name: table_rows(awkward_dir, name) for name in ("airings", "kpi", "vehicles")}
+    for report in tables["vehicles"]:
+        report["hulu_spend"] = report["vod_spend"]
+    assert pooled_mix_regression(spark, write_tables(tmp_path, **tables)).isEmpty()
+
+
 def test_ad_length_regression(spark, data_dir):
     cells = duck(data_dir, sql_text("ad_length_matrix")).to_pandas().dropna()
     expected = []
