@@ -87,6 +87,23 @@ def salted_join(
     return pieces.join(copies, salted_keys, how).drop("salt")
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]
+) -> DataFrame:
+    """The inner join of two stored or cached tables, in both of which a key may be heavy.
+
+    Each side of such a key is cut by its own column of ``spread_by``, and every two pieces meet in
+    one task.
+    """
+    heavy_left, heavy_right = heavy_keys(left, keys), heavy_keys(right, keys)
+    left = with_salt(left, heavy_left, spread_by[0]).withColumnRenamed("salt", "left_salt")
+    right = with_every_salt(right, heavy_left).withColumnRenamed("salt", "left_salt")
+    cell, partitions = [*keys, "left_salt", "salt"], fixed_partitions(left.sparkSession)
+    left = with_every_salt(left, heavy_right).repartition(partitions, *cell)
+    right = with_salt(right, heavy_right, spread_by[1]).repartition(partitions, *cell)
+    return left.join(right, cell).drop("left_salt", "salt")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

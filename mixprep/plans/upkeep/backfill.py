@@ -2,7 +2,6 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from itertools import dropwhile, islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +26,12 @@ def airing_months(airings: DataFrame) -> list[dt.date]:
     return sorted(row.month_start for row in months.collect())
 
 
-def write_months(airings: DataFrame, table: MonthlyTable, first: dt.date, last: dt.date) -> None:
-    """Compute and store the months from ``first`` to ``last``, replacing only those."""
+def write_months(airings: DataFrame, table: MonthlyTable, months: Sequence[dt.date]) -> None:
+    """Compute and store some ``months``, replacing only those."""
+    first, last = date_literal(min(months)), date_literal(max(months))
     # A filter on the plain date reaches the scan, which can then skip the other months' files.
-    span = F.col("airing_date").between(date_literal(first), F.last_day(date_literal(last)))
-    table.write(category_days(airings.where(span)).select("*", month_start("date")), first, last)
+    span = F.col("airing_date").between(first, F.last_day(last))
+    table.write(category_days(airings.where(span)).select("*", month_start("date")), months)
 
 
 def backfill_step(
@@ -41,14 +41,9 @@ def backfill_step(
 
     A step keeps nothing in memory. It learns what is left from the table, as a restart would.
     """
-    spans = table.finished_spans()
-
-    def finished(month: dt.date) -> bool:
-        return any(first <= month <= last for first, last in spans)
-
-    step = list(islice(takewhile(lambda m: not finished(m), dropwhile(finished, months)), size))
+    step = sorted(set(months) - table.finished_months())[:size]
     if step:
-        write_months(airings, table, step[0], step[-1])
+        write_months(airings, table, step)
     return step
 
 

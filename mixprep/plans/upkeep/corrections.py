@@ -10,9 +10,8 @@ from mixprep.operators.arrivals import DEFAULT_BATCHES, arrival_periods
 from mixprep.operators.daily import dated, latest_rows, latest_spots, with_category
 from mixprep.operators.joins import broadcast_if_small
 from mixprep.plans.matrices.from_feeds import feed_matrix
-from mixprep.session import materialize, work_folder
-from mixprep.sources.keyed_table import KeyedTable
-from mixprep.sources.published import BatchLog
+from mixprep.session import cached, work_folder
+from mixprep.sources.keyed_table import InsertOnlyTable, KeyedTable
 from mixprep.sources.tables import read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, SPOT_COLUMNS
 
@@ -46,37 +45,49 @@ class SpotTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spots = KeyedTable(spark, f"{path}/spots", ["airing_id"])
-        self.quarantine = BatchLog(spark, f"{path}/quarantine")
-
-    def start_from(self, airings: DataFrame) -> None:
-        """Store the latest version of each logged spot, unless the table exists already."""
-        if not self._spots.exists():
-            history = {
-                "correction_id": F.lit(None).cast("bigint"),
-                "cancelled": F.lit(False),
-                "logged": F.lit(True),
-            }
-            self._spots.replace(latest_spots(airings).withColumns(history))
+        self.quarantine = InsertOnlyTable(spark, f"{path}/quarantine", ["correction_id"])
+
+    def log(self, airings: DataFrame, batch: str) -> None:
+        """Take in the new spots and newer versions in ``airings``. A correction outranks them."""
+        batch = f"log-{batch}"
+        if self._spots.has_batch(batch):
+            return
+        versions = airings.withColumn("logged_at", F.col("received_at"))
+        uncorrected = {"correction_id": F.lit(None).cast("bigint"), "cancelled": F.lit(False)}
+        logged = latest_spots(versions, ["logged_at", *SPOT_COLUMNS]).withColumns(uncorrected)
+        if self._spots.exists():
+            content = F.struct(*SPOT_COLUMNS, *uncorrected)
+            stored = self._spots.read(airings.select("airing_id").distinct()).select(
+                "airing_id", F.col("logged_at").alias("known_at"), content.alias("stored")
+            )
+            corrected = F.when(F.col("stored.correction_id").isNotNull(), F.col("stored"))
+            logged = (
+                logged.join(stored, "airing_id", "left")
+                .where(F.col("known_at").isNull() | (F.col("logged_at") > F.col("known_at")))
+                .select("airing_id", "logged_at", F.coalesce(corrected, content).alias("content"))
+                .select("airing_id", "logged_at", "content.*")
+            )
+        self._spots.upsert(logged, batch)
 
     def merge(self, corrections: DataFrame, batch: str) -> None:
-        """Apply a batch of corrections and quarantine those of unknown type."""
+        """Apply a batch of corrections, and quarantine each of unknown type once."""
         if self._spots.has_batch(batch):
             return
         known = F.col("change_type").isin(*CHANGE_TYPES).eqNullSafe(True)
-        self.quarantine.append(corrections.where(~known), batch)
-        deciding = materialize(deciding_corrections(corrections))
-        stored = self._spots.read(broadcast_if_small(deciding.select("airing_id"))).select(
-            "airing_id", "logged", F.col("correction_id").alias("decided_by")
-        )
-        newer = F.coalesce(F.col("correction_id") > F.col("decided_by"), F.lit(True))
-        changed = deciding.join(stored, "airing_id", "left").where(newer).drop("decided_by")
-        self._spots.upsert(changed.fillna(False, "logged"), batch)
+        self.quarantine.insert(corrections.where(~known), batch)
+        with cached(deciding_corrections(corrections)) as deciding:
+            stored = self._spots.read(broadcast_if_small(deciding.select("airing_id"))).select(
+                "airing_id", "logged_at", F.col("correction_id").alias("decided_by")
+            )
+            newer = F.coalesce(F.col("correction_id") > F.col("decided_by"), F.lit(True))
+            changed = deciding.join(stored, "airing_id", "left").where(newer).drop("decided_by")
+            self._spots.upsert(changed, batch)
 
     def read(self) -> DataFrame:
         """The spots that stand. ``origin`` is ``logged``, ``corrected`` or ``added``."""
         origin = (
             F.when(F.col("correction_id").isNull(), "logged")
-            .when(F.col("logged"), "corrected")
+            .when(F.col("logged_at").isNotNull(), "corrected")
             .otherwise("added")
         )
         standing = self._spots.read().where(~F.col("cancelled"))
@@ -88,10 +99,13 @@ def merge_airing_corrections(
 ) -> DataFrame:
     """Store the logged spots, merge the corrections in arrival order and return the table.
 
-    Run again with the same ``output``, it goes on after the last batch that finished.
+    Run again with the same ``output``, it skips the batches that finished and takes in whatever
+    has been logged or corrected since.
     """
     table = SpotTable(spark, output or work_folder(spark, "spots"))
-    table.start_from(read_table(spark, data_dir, "airings"))
+    airings = read_table(spark, data_dir, "airings")
+    (whole_log,) = arrival_periods([airings], 1)
+    table.log(airings, whole_log.name)
     corrections = read_table(spark, data_dir, "airing_corrections")
     for period in arrival_periods([corrections], batches):
         table.merge(corrections.where(period.holds), period.name)

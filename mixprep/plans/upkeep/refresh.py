@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.operators.daily import stack_tables
@@ -11,6 +11,7 @@ from mixprep.operators.matrix import LAYOUT_COLUMNS, assemble_matrix
 from mixprep.plans.matrices.from_feeds import COST_AND_SALES, feed_days, feed_matrix
 from mixprep.session import materialize, work_folder
 from mixprep.sources.keyed_table import CHANGE_TYPE, KeyedTable, row_changes
+from mixprep.sources.published import PublishedFolder
 from mixprep.sources.tables import Feeds, read_feeds
 from mixprep.vocabulary import ADVERTISER
 
@@ -45,21 +46,43 @@ def days_of_advertisers(feeds: Feeds, advertisers: DataFrame) -> DataFrame:
     return feed_days(Feeds(*(feed.join(listed, list(ADVERTISER), "left_semi") for feed in feeds)))
 
 
-def refresh_matrix(matrix: KeyedTable, feeds: Feeds, since: dt.datetime) -> DataFrame:
-    """Refresh the advertisers with rows received from ``since`` on, and report on every row.
+class RefreshedMatrix:
+    """A stored matrix, and how far it has read each advertiser's feeds.
 
-    ``change_type`` is ``inserted``, ``updated``, ``deleted`` or ``unchanged``. A refresh is known
-    by its ``since``: repeating it leaves the table alone and gives the same report.
+    That extent is a row count and the last arrival, so a row is noticed even if it is stamped
+    earlier than others that were read before.
     """
-    batch = f"since-{since:%Y%m%dT%H%M%S.%f}"
-    if not matrix.has_batch(batch):
-        later = stack_tables(feed.where(~_before(since)).select(*ADVERTISER) for feed in feeds)
-        advertisers = materialize(later.distinct())
-        rebuild_advertisers(matrix, days_of_advertisers(feeds, advertisers), advertisers, batch)
-    changed = matrix.changes(batch)
-    unchanged = matrix.read().join(changed, list(MATRIX_KEYS), "left_anti")
-    report = changed.unionByName(unchanged.withColumn(CHANGE_TYPE, F.lit("unchanged")))
-    return report.select(*ADVERTISER, CHANGE_TYPE, *unchanged.drop(*ADVERTISER).columns)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = KeyedTable(spark, path, MATRIX_KEYS)
+        self._extents = PublishedFolder(spark, f"{path}/extents")
+
+    def exists(self) -> bool:
+        return bool(self._extents.manifest())
+
+    def build(self, feeds: Feeds) -> None:
+        """Store the whole matrix of ``feeds``."""
+        self.table.replace(feed_matrix(feeds))
+        self._extents.publish_rows(*_extents(feeds))
+
+    def refresh(self, feeds: Feeds) -> None:
+        """Rebuild the advertisers that have rows which the last build or refresh did not see."""
+        now, end = _extents(feeds)
+        if not (self.table.last_batch() or "").endswith(f"..{end}"):
+            start = self._extents.current()
+            before = self._extents.read_rows([start.name])
+            advertisers = materialize(row_changes(before, now, ADVERTISER).select(*ADVERTISER))
+            days = days_of_advertisers(feeds, advertisers)
+            rebuild_advertisers(self.table, days, advertisers, f"{start.label}..{end}")
+            # If this is lost, the next refresh only rebuilds more advertisers than it has to.
+            self._extents.publish_rows(now, end)
+
+    def report(self) -> DataFrame:
+        """The last refresh's ``inserted``, ``updated``, ``deleted`` and ``unchanged`` rows."""
+        changed = self.table.changes(self.table.last_batch())
+        unchanged = self.table.read().join(changed, list(MATRIX_KEYS), "left_anti")
+        report = changed.unionByName(unchanged.withColumn(CHANGE_TYPE, F.lit("unchanged")))
+        return report.select(*ADVERTISER, CHANGE_TYPE, *unchanged.drop(*ADVERTISER).columns)
 
 
 def refresh_dense_matrix(
@@ -68,16 +91,24 @@ def refresh_dense_matrix(
     output: str | None = None,
     cutoff: dt.datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Refresh the matrix stored at ``output`` with what has arrived since ``cutoff`` (UTC).
+    """Bring the matrix stored at ``output`` up to date with the feeds, and report on every row.
 
-    If none is stored yet, it is first built from the rows that were received before the cutoff.
+    If none is stored yet, it is first built from the rows received before ``cutoff`` (UTC). If
+    nothing has arrived since the last refresh, the table is left alone and that report is repeated.
     """
     feeds = read_feeds(spark, data_dir)
-    matrix = KeyedTable(spark, output or work_folder(spark, "refreshed-matrix"), MATRIX_KEYS)
+    matrix = RefreshedMatrix(spark, output or work_folder(spark, "refreshed-matrix"))
     if not matrix.exists():
-        matrix.replace(feed_matrix(Feeds(*(feed.where(_before(cutoff)) for feed in feeds))))
-    return refresh_matrix(matrix, feeds, cutoff)
-
-
-def _before(moment: dt.datetime) -> Column:
-    return F.col("received_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+        known = F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+        matrix.build(Feeds(*(feed.where(known) for feed in feeds)))
+    matrix.refresh(feeds)
+    return matrix.report()
+
+
+def _extents(feeds: Feeds) -> tuple[DataFrame, str]:
+    """How far each advertiser's feeds reach, and a name for how far they all do."""
+    arrivals = stack_tables(feed.select(*ADVERTISER, "received_at") for feed in feeds)
+    figures = F.count("*").alias("rows"), F.max("received_at").alias("last")
+    extents = materialize(arrivals.groupBy(*ADVERTISER).agg(*figures))
+    day, rows = extents.agg(F.to_date(F.max("last")).cast("string"), F.sum("rows")).first()
+    return extents, f"{day}-{rows}-rows" if rows else "empty"

@@ -1,44 +1,26 @@
 """Keep one row per advertiser and day from a vehicle feed that re-sends and restates days."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mixprep.operators.arrivals import DEFAULT_BATCHES, arrival_periods
-from mixprep.operators.daily import latest_rows
-from mixprep.operators.joins import fits_broadcast
 from mixprep.session import work_folder
-from mixprep.sources.keyed_table import KeyedTable
+from mixprep.sources.latest_table import LatestTable
 from mixprep.sources.tables import read_table
 from mixprep.vocabulary import ADVERTISER, VEHICLE_FIGURES
 
 _DAY = (*ADVERTISER, "vehicle_date")
 
 
-class VehicleDays:
-    """The last report of every day, and how many reports the day has had.
-
-    The reports are kept by row id beside the days. Counting those, instead of adding to a counter,
-    keeps ``report_count`` right even if a report comes again in a different batch.
-    """
+class VehicleDays(LatestTable):
+    """The last report of every day, and how many reports the day has had."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._reports = KeyedTable(spark, f"{path}/reports", [*_DAY, "vehicle_row_id"])
-        self._days = KeyedTable(spark, f"{path}/days", _DAY)
-
-    def upsert(self, reports: DataFrame, batch: str) -> None:
-        """Take in a batch of reports and rewrite the days that it names."""
-        dated = reports.dropna(subset="vehicle_date")
-        self._reports.upsert(dated.select(*self._reports.keys, *VEHICLE_FIGURES), batch)
-        touched = self._reports.changes(batch).select(*_DAY).distinct()
-        if fits_broadcast(touched):
-            days = _last_reports(self._reports.read(F.broadcast(touched)))
-        else:
-            # One day may have very many reports, so they are reduced before the join's shuffle.
-            days = _last_reports(self._reports.read()).join(touched, list(_DAY), "left_semi")
-        self._days.upsert(days, batch)
+        super().__init__(spark, path, _DAY, order="vehicle_row_id", counter="report_count")
 
-    def read(self) -> DataFrame:
-        return self._days.read()
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """Take in a batch of reports. Those without a date are left out."""
+        dated = rows.dropna(subset="vehicle_date")
+        super().upsert(dated.select(*_DAY, "vehicle_row_id", *VEHICLE_FIGURES), batch)
 
 
 def upsert_vehicle_days(
@@ -50,7 +32,3 @@ def upsert_vehicle_days(
     for period in arrival_periods([reports], batches):
         table.upsert(reports.where(period.holds), period.name)
     return table.read()
-
-
-def _last_reports(reports: DataFrame) -> DataFrame:
-    return latest_rows(reports, _DAY, "vehicle_row_id", F.count("*").alias("report_count"))

@@ -1,94 +1,185 @@
-"""A stored table with one row per key that takes upserts and deletes in named batches."""
+"""Stored tables with one row per key, whose upkeep follows the size of a batch, not their own."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mixprep.operators.joins import broadcast_if_small
+from mixprep.session import cached, fixed_partitions
 from mixprep.sources.published import WHOLE, PublishedFolder, Version, batch_label
 
 CHANGE_TYPE = "change_type"
 
+# The session setting for the buckets of a new table. By default it has one per shuffle partition.
+BUCKETS_SETTING = "spark.mixprep.tableBuckets"
+
+_BUCKET, _SEQUENCE, _CHANGE = "bucket_number", "_sequence", "_change"
+
+# For each bucket, the versions that hold its rows, oldest first, with their bytes.
+Layers = Mapping[int, Sequence[tuple[str, int]]]
+
 
 class KeyedTable:
-    """A Parquet snapshot plus the batches of changed rows that were applied since.
+    """A Parquet table in hash buckets, each a stack of the batches that changed it.
+
+    A batch writes only the rows that it changes, and a lookup opens only the buckets that it names.
+    A batch takes effect whole or not at all, and only once under its name, so a job can repeat it
+    after a stop. When a bucket has ``compact_after`` layers, its newest are merged, as far down as
+    they together outweigh the next. So a large layer is rewritten only after as much has changed.
 
-    A batch writes only the rows that it changes, however large the table is. It takes effect whole
-    or not at all, and only once under its name, so a job can repeat it after a stop. Batches are
-    folded into a new snapshot when ``compact_after`` of them have gathered. Keys are never null.
+    Keys are never null. ``bucket_by`` is the part of them that lookups know, by default the first.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        compact_after: int = 16,
     ) -> None:
         self.keys = list(keys)
+        self._bucket_by = list(bucket_by or keys[:1])
         self._spark = spark
         self._folder = PublishedFolder(spark, path)
-        self._compact_after = compact_after
+        self._compact_after = max(compact_after, 2)
 
     def exists(self) -> bool:
-        return any(self._folder.versions())
+        return bool(self._folder.manifest())
 
     def has_batch(self, batch: str) -> bool:
-        return any(self._folder.versions(batch_label(batch)))
+        return self._folder.batch_version(batch) is not None
+
+    def last_batch(self) -> str | None:
+        return self._folder.last_batch()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._folder.publish_rows(rows)
+        self._add_layer(rows.withColumn(_CHANGE, F.lit("inserted")), WHOLE, {})
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert ``rows``, at most one per key, in place of the stored rows with their keys."""
-        self.merge(rows.withColumn(CHANGE_TYPE, F.lit("upserted")), batch)
+        self._apply(rows.withColumn(_CHANGE, F.lit("upserted")), batch)
 
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Like ``upsert``, but a row whose ``change_type`` is ``deleted`` removes its key."""
-        if self.has_batch(batch):
-            return
-        _, pending = self._live_versions()
-        if len(pending) >= self._compact_after:
-            self.replace(self.read())
-            pending = []
-        numbered = changes.withColumn("_sequence", F.lit(len(pending)))
-        self._folder.publish_rows(numbered, batch_label(batch))
+        self._apply(changes.withColumnRenamed(CHANGE_TYPE, _CHANGE), batch)
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that ``batch`` changed, with their ``change_type``."""
-        return self._folder.read_rows(self._folder.versions(batch_label(batch))).drop("_sequence")
+        return self._rows_of(batch).withColumnRenamed(_CHANGE, CHANGE_TYPE)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later batches do not alter the returned DataFrame.
 
-        ``matching`` holds the wanted values of some or all key columns. It is applied right at the
-        scans, so if it is marked for broadcast, the other rows are never shuffled.
+        ``matching`` holds the wanted values of ``bucket_by`` and perhaps further keys. Only their
+        buckets are scanned, and if it is marked for broadcast, no other row is shuffled.
+        """
+        layers = self._layers()
+        if matching is not None:
+            wanted = {bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()}
+            layers = {bucket: stack for bucket, stack in layers.items() if bucket in wanted}
+        return self._current_rows(layers, matching).drop(_CHANGE, _SEQUENCE)
+
+    def _apply(self, changes: DataFrame, batch: str) -> None:
+        if not self.has_batch(batch):
+            self._compact()
+            self._add_layer(changes, batch_label(batch), self._layers())
+
+    def _rows_of(self, batch: str) -> DataFrame:
+        return self._folder.read_rows([self._folder.batch_version(batch)]).drop(_BUCKET, _SEQUENCE)
+
+    def _current_rows(self, layers: Layers, matching: DataFrame | None) -> DataFrame:
+        rows = self._scan({bucket: stack[:1] for bucket, stack in layers.items()}, matching)
+        if any(len(stack) > 1 for stack in layers.values()):
+            newer = self._scan({bucket: stack[1:] for bucket, stack in layers.items()}, matching)
+            rows = self._newest(newer).unionByName(rows.join(newer, self.keys, "left_anti"))
+        return rows.where(F.col(_CHANGE) != "deleted")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_SEQUENCE)))
+        return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+    def _scan(self, layers: Layers, matching: DataFrame | None = None) -> DataFrame:
+        names = (f"{name}/{_BUCKET}={bucket}" for bucket in layers for name, _ in layers[bucket])
+        rows = self._folder.read_rows(names).drop(_BUCKET)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+    def _compact(self) -> None:
+        layers = self._layers()
+        cuts = {
+            bucket: _first_to_merge([size for _, size in stack])
+            for bucket, stack in layers.items()
+            if len(stack) >= self._compact_after
+        }
+        if cuts:
+            merged = self._newest(self._scan({b: layers[b][cut:] for b, cut in cuts.items()}))
+            # A deletion is needed only while a layer below may hold its key.
+            bottomed = self._bucket().isin([bucket for bucket, cut in cuts.items() if cut == 0])
+            needed = merged.where(~bottomed | (F.col(_CHANGE) != "deleted"))
+            self._add_layer(needed, "compacted", {b: layers[b][: cuts.get(b)] for b in layers})
+
+    def _add_layer(self, rows: DataFrame, label: str, below: Layers) -> None:
+        sequence = self._folder.current().number if self.exists() else 0
+        rows = rows.withColumns({_SEQUENCE: F.lit(sequence), _BUCKET: self._bucket()})
+        buckets, files = self._bucket_count(), self._folder.files
+
+        def describe(version: Version) -> dict:
+            parts = defaultdict(dict)
+            for bucket, stack in below.items():
+                for name, size in stack:
+                    parts[name][bucket] = size
+            for name in files.names(f"{version.name}/{_BUCKET}=*"):
+                parts[version.name][name.rpartition("=")[2]] = files.size(name)
+            return {"buckets": buckets, "parts": parts}
+
+        self._folder.publish_rows(_by_bucket(rows), label, [_BUCKET], describe)
+
+    def _layers(self) -> Layers:
+        layers = defaultdict(list)
+        for name, sizes in sorted(self._folder.manifest().get("parts", {}).items()):
+            for bucket, size in sizes.items():
+                layers[int(bucket)].append((name, size))
+        return layers
+
+    def _bucket(self) -> Column:
+        # As text, a key has the same hash whatever integer type a lookup gives it in.
+        hashed = F.xxhash64(*(F.col(name).cast("string") for name in self._bucket_by))
+        return F.pmod(hashed, self._bucket_count()).cast("int")
+
+    def _bucket_count(self) -> int:
+        for_new = self._spark.conf.get(BUCKETS_SETTING, None) or fixed_partitions(self._spark)
+        return int(self._folder.manifest().get("buckets", for_new))
+
+
+class InsertOnlyTable(KeyedTable):
+    """A ``KeyedTable`` whose rows never change, which tells new rows from those sent before."""
+
+    def insert(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Add and return the rows with new keys. Rows that share a key must be copies.
+
+        A repeated batch returns the rows that were new the first time.
         """
+        if not self.exists():
+            self.upsert(rows.distinct(), batch)
+        elif not self.has_batch(batch):
+            with cached(rows.distinct()) as arrived:
+                known = self.read(broadcast_if_small(arrived.select(*self.keys)))
+                new = arrived.join(known, self.keys, "left_anti")
+                self.upsert(new.select(*rows.columns), batch)
+        return self.inserted(batch)
+
+    def inserted(self, batch: str) -> DataFrame:
+        """The rows that were new in ``batch``."""
+        return self._rows_of(batch).drop(_CHANGE)
 
-        def scan(versions: list[Version]) -> DataFrame:
-            rows = self._folder.read_rows(versions)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        snapshot, pending = self._live_versions()
-        if not pending:
-            return scan(snapshot)
-        changes = scan(pending)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_sequence"))
-        rank = F.row_number().over(newest_first) if len(pending) > 1 else F.lit(1)
-        changed = (
-            changes.withColumn("_rank", rank)
-            .where((F.col("_rank") == 1) & (F.col(CHANGE_TYPE) != "deleted"))
-            .drop("_rank", "_sequence", CHANGE_TYPE)
-        )
-        if not snapshot:
-            return changed
-        return changed.unionByName(scan(snapshot).join(changes, self.keys, "left_anti"))
-
-    def _live_versions(self) -> tuple[list[Version], list[Version]]:
-        """The newest snapshot, if there is one, and the batches after it."""
-        pending = []
-        for version in self._folder.versions():
-            if version.label == WHOLE:
-                return [version], pending
-            pending.append(version)
-        return [], pending
+    def _current_rows(self, layers: Layers, matching: DataFrame | None) -> DataFrame:
+        return self._scan(layers, matching)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,3 +199,19 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
         .select(*keys, F.coalesce(after, before).alias("row"), change_type.alias(CHANGE_TYPE))
         .select(*keys, "row.*", CHANGE_TYPE)
     )
+
+
+def _first_to_merge(sizes: Sequence[int]) -> int:
+    """The oldest layer that the newer ones together outweigh, or else the last but one."""
+    outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+    return next(outweighed, len(sizes) - 2)
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Gather each bucket's rows, so that a batch writes few files. Large buckets are split.
+
+    A stateful stream cannot split them. Its buckets hold days of series, which the calendar bounds.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", _BUCKET)
+    return rows.repartitionById(fixed_partitions(rows.sparkSession), _BUCKET)

@@ -37,7 +37,8 @@ def write_matrix_files(
 
     Args:
         matrix: Rows from ``assemble_matrix``. Missing values are written as empty fields.
-        path: Where exports are published. Each file lies in a ``<key>=<value>`` subfolder.
+        path: Where exports are published. Its ``manifest.json`` lists the one current file of each
+            series, which lies in a ``<key>=<value>`` subfolder.
         by: The series keys. Without any, there is a single file.
         first_index: The ``row_index`` of every series' first row.
         only_if: For further optional columns, the SQL condition under which a series has them.
@@ -72,7 +73,7 @@ def write_matrix_files(
     ordered = lines.repartition(partitions, *by).sortWithinPartitions(*by, "row_index", "pos")
     # A line is already CSV. Under a separator that it never holds, Spark writes it unchanged.
     writer = ordered.select(*by, "line").write.format("csv").options(sep="\t", maxRecordsPerFile=0)
-    return PublishedFolder(matrix.sparkSession, path).publish_files(writer.partitionBy(*by)).path
+    return PublishedFolder(matrix.sparkSession, path).publish_files(writer, by).path
 
 
 def read_matrix_files(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:

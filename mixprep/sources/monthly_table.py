@@ -1,13 +1,12 @@
 """A stored table with a folder per month, written a few months at a time."""
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mixprep.functions.dates import date_literal
 from mixprep.operators.daily import stack_tables
 from mixprep.sources.published import PublishedFolder, Version
 
@@ -15,9 +14,8 @@ from mixprep.sources.published import PublishedFolder, Version
 class MonthlyTable:
     """Rows partitioned by their ``month_start``.
 
-    Each write is a published version named after the span of months that it holds. So the same
-    atomic step stores the months and records them as finished. Where spans overlap the newest
-    counts, which lets one month be written again without touching the others.
+    The manifest says which version holds which months. So the same atomic step stores some months
+    and records them as finished, and one month can be written again without touching the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
@@ -25,28 +23,32 @@ class MonthlyTable:
         self._folder = PublishedFolder(spark, path)
         self._schema = schema
 
-    def write(self, rows: DataFrame, first: dt.date, last: dt.date) -> None:
-        """Replace the months from ``first`` to ``last`` with what ``rows`` has for them."""
-        months = rows.where(_within(first, last)).hint("rebalance", "month_start")
-        self._folder.publish_rows(months, f"{first}..{last}", partition_by=["month_start"])
+    def write(self, rows: DataFrame, months: Collection[dt.date]) -> None:
+        """Replace exactly these ``months`` with what ``rows`` has for them."""
+        written = sorted(month.isoformat() for month in months)
 
-    def finished_spans(self) -> list[tuple[dt.date, dt.date]]:
-        """The first and last month of every finished write."""
-        return [(first, last) for first, last, _ in self._writes()]
+        def describe(version: Version) -> dict:
+            rest = {name: sorted({*held} - {*written}) for name, held in self._parts().items()}
+            parts = rest | {version.name: written}
+            return {"parts": {name: held for name, held in parts.items() if held}}
+
+        chosen = rows.where(_among(written)).hint("rebalance", "month_start")
+        self._folder.publish_rows(chosen, f"{written[0]}..{written[-1]}", ["month_start"], describe)
+
+    def finished_months(self) -> set[dt.date]:
+        return {dt.date.fromisoformat(month) for held in self._parts().values() for month in held}
 
     def read(self) -> DataFrame:
-        """Every finished month, from the newest write that covers it."""
-        parts, replaced = [], F.lit(False)
-        for first, last, version in self._writes():
-            parts.append(self._folder.read_rows([version]).where(~replaced))
-            replaced |= _within(first, last)
+        """Every finished month, as it was last written."""
+        parts = [
+            self._folder.read_rows([name]).where(_among(held))
+            for name, held in self._parts().items()
+        ]
         return stack_tables(parts) if parts else self._spark.createDataFrame([], self._schema)
 
-    def _writes(self) -> Iterator[tuple[dt.date, dt.date, Version]]:
-        for version in self._folder.versions():
-            first, last = map(dt.date.fromisoformat, version.label.split(".."))
-            yield first, last, version
+    def _parts(self) -> dict[str, list[str]]:
+        return self._folder.manifest().get("parts", {})
 
 
-def _within(first: dt.date, last: dt.date) -> Column:
-    return F.col("month_start").between(date_literal(first), date_literal(last))
+def _among(months: Collection[str]) -> Column:
+    return F.col("month_start").isin([F.lit(month).cast("date") for month in months])

@@ -1,29 +1,36 @@
 """Results that a rerun replaces in one step.
 
-Each write goes to a new numbered subfolder, which counts once Spark has put its ``_SUCCESS`` file
-there. Readers take the newest that counts, so they never see half of a write, and a stopped job
-leaves the previous result in force. Nothing is renamed or deleted, which also suits object stores.
-One job at a time may write to a folder.
+Each write goes to a new numbered subfolder, and counts once ``manifest.json`` has been switched to
+name it. A reader, with or without this library, starts from that file. So it never sees half of a
+write or two writes at once, and a stopped job leaves the previous result in force. No result is
+ever deleted, and nothing here lists the folder's history. One job at a time may write to a folder.
 """
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mixprep.sources.file_system import Folder
+
+MANIFEST = "manifest.json"
+
 # The label of a version that needs no earlier one.
 WHOLE = "whole"
 
 _VERSION_NAME = r"(\d{8})-([\w.-]+)"
+_BATCH = "batch-"
 
 
 class Version(NamedTuple):
     number: int
     label: str
+    name: str
     path: str
 
 
@@ -32,115 +39,146 @@ class PublishedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self.files = Folder(spark, self.path)
         self._spark = spark
-        apache = spark._jvm.org.apache
-        self._hadoop_path = apache.hadoop.fs.Path
-        self._paths_of = apache.hadoop.fs.FileUtil.stat2Paths
-        self._array_text = apache.commons.lang3.ArrayUtils.toString
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def publish_files(self, writer: DataFrameWriter) -> Version:
-        """Save whatever ``writer`` is set up to write as the next version."""
-        return self._save(writer, self._next_version(WHOLE))
+    def manifest(self) -> dict[str, Any]:
+        """The current ``version`` and what was published with it; empty before the first write."""
+        return json.loads(self.files.read_text(MANIFEST) or "{}")
+
+    def current(self) -> Version:
+        """The version that was published last."""
+        if not (manifest := self.manifest()):
+            raise FileNotFoundError(f"Nothing has been published in {self.path}")
+        return self._version(manifest["version"])
+
+    def publish_files(self, writer: DataFrameWriter, partition_by: Sequence[str] = ()) -> Version:
+        """Save what ``writer`` is set up to write, and list its ``files`` in the manifest."""
+
+        def listing(version: Version) -> dict[str, list[str]]:
+            return {"files": self.files.names(f"{version.name}/{'*=*/' * len(partition_by)}part-*")}
+
+        return self._publish(writer.partitionBy(*partition_by), WHOLE, listing)
 
     def publish_rows(
-        self, rows: DataFrame, label: str = WHOLE, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        label: str = WHOLE,
+        partition_by: Sequence[str] = (),
+        describe: Callable[[Version], Mapping[str, Any]] = lambda version: {},
     ) -> Version:
-        """Save ``rows`` as the next version, in Parquet and with their schema."""
-        version = self._next_version(label)
-        with closing(self._files.create(self._schema_file(version), False)) as file:
-            file.write(rows.schema.json().encode())
-        writer = rows.write.format("parquet").partitionBy(*partition_by).mode("append")
-        return self._save(writer, version)
-
-    def read_rows(self, versions: Iterable[Version]) -> DataFrame:
-        """The rows of versions that ``publish_rows`` wrote with one and the same schema."""
-        versions = list(versions)
-        if not versions:
-            raise FileNotFoundError(f"No such rows have been published in {self.path}")
-        with closing(self._files.open(self._schema_file(versions[0]))) as file:
-            schema = StructType.fromJson(json.loads(file.readAllBytes()))
-        paths = (version.path for version in versions)
+        """Save ``rows`` as Parquet. Once they are written, ``describe`` adds to their manifest."""
+        writer, schema = rows.write.format("parquet").partitionBy(*partition_by), rows.schema
+        return self._publish(
+            writer, label, lambda version: {**describe(version), "schema": schema.jsonValue()}
+        )
+
+    def read_rows(self, names: Iterable[str]) -> DataFrame:
+        """The rows in some versions or partitions of them, under the current schema."""
+        schema = StructType.fromJson(self.manifest()["schema"])
+        paths = [f"{self.path}/{name}" for name in names]
+        if not paths:
+            return self._spark.createDataFrame([], schema).limit(0)
         rows = self._spark.read.schema(schema).parquet(*paths)
         # Spark puts partition columns last.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-    def versions(self, label: str | None = None) -> Iterator[Version]:
-        """The finished versions, newest first; with a ``label``, only those that carry it."""
-        for version in sorted(self._attempts(), reverse=True):
-            if label in (None, version.label) and self._exists(f"{version.path}/_SUCCESS"):
-                yield version
+    def last_batch(self) -> str | None:
+        """The name of the batch that was published last, if any was."""
+        name = self.manifest().get("last_batch")
+        return name and self._version(name).label.removeprefix(_BATCH)
 
-    def current(self) -> Version:
-        """The newest finished version."""
-        for version in self.versions():
-            return version
-        raise FileNotFoundError(f"Nothing has been published in {self.path}")
+    def batch_version(self, batch: str) -> str | None:
+        """The name of the version that holds a batch, if that was ever published."""
+        last = self.manifest().get("last_batch")
+        if last and self._version(last).label == batch_label(batch):
+            return last
+        return self.files.read_text(f"_batches/{batch_label(batch)}")
 
     def superseded(self) -> list[str]:
-        """The paths older than the newest whole version, for a retention policy to expire."""
-        whole = next(self.versions(WHOLE), None)
-        return [old.path for old in sorted(self._attempts()) if whole and old.number < whole.number]
-
-    def _attempts(self) -> list[Version]:
-        if not self._exists(self.path):
-            return []
-        # The listing is fetched as one text, as a long-running stream leaves thousands of versions.
-        entries = self._files.listStatus(self._hadoop_path(self.path))
-        listing = self._array_text(self._paths_of(entries))
-        return [
-            Version(int(number), label, f"{self.path}/{number}-{label}")
-            for number, label in re.findall(f"/{_VERSION_NAME}[,}}]", listing)
-        ]
-
-    def _next_version(self, label: str) -> Version:
-        number = max((version.number for version in self._attempts()), default=0) + 1
-        name = f"{number:08d}-{label}"
-        if not re.fullmatch(_VERSION_NAME, name):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        return Version(number, label, f"{self.path}/{name}")
-
-    def _save(self, writer: DataFrameWriter, version: Version) -> Version:
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
+        """The older versions that hold no current rows, for a retention policy to expire."""
+        manifest, newest = self.manifest(), self.current().number
+        older = (self._version(name) for name in self.files.names("[0-9]" * 8 + "-*"))
+        return [old.path for old in older if old.number < newest and not _in_use(old, manifest)]
+
+    def _publish(
+        self, writer: DataFrameWriter, label: str, describe: Callable[[Version], Mapping[str, Any]]
+    ) -> Version:
+        before = self.manifest()
+        version = self._claim(self._version(before["version"]).number if before else 0, label)
+        writer.save(version.path)
+        manifest = {"version": version.name, **describe(version)}
+        if last := before.get("last_batch"):
+            manifest["last_batch"] = last
+        if label.startswith(_BATCH):
+            # The manifest vouches for one batch only, so the one before gets a receipt first.
+            if last:
+                self.files.write_text(f"_batches/{self._version(last).label}", last)
+            manifest["last_batch"] = version.name
+        self.files.write_text(MANIFEST, json.dumps(manifest))
         return version
 
-    def _schema_file(self, version: Version):
-        return self._hadoop_path(f"{version.path}/_schema.json")
+    def _claim(self, after: int, label: str) -> Version:
+        """A version whose number no other write has had, not even one that failed."""
+        number = next(n for n in count(after + 1) if not self.files.exists(f"_attempts/{n}"))
+        version = self._version(f"{number:08d}-{label}")
+        self.files.write_text(f"_attempts/{number}", version.name)
+        return version
 
-    def _exists(self, path: str) -> bool:
-        return self._files.exists(self._hadoop_path(path))
+    def _version(self, name: str) -> Version:
+        if not (parts := re.fullmatch(_VERSION_NAME, name)):
+            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {name!r}")
+        return Version(int(parts[1]), parts[2], name, f"{self.path}/{name}")
 
 
 class BatchLog:
-    """An append-only Parquet table that takes each named batch once."""
+    """An append-only Parquet table that takes each named batch once.
+
+    Its manifest names only the writes that were abandoned, so it does not grow with the log.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = PublishedFolder(spark, path)
 
-    def exists(self) -> bool:
-        return any(self._folder.versions())
-
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch of this name is there already."""
-        if not any(self._folder.versions(batch_label(batch))):
-            self._folder.publish_rows(rows, batch_label(batch))
+        if self._folder.batch_version(batch):
+            return
+        before = self._folder.manifest()
+        last = self._folder.current().number if before else 0
+
+        def abandoned(version: Version) -> dict[str, list[int]]:
+            return {"abandoned": [*before.get("abandoned", ()), *range(last + 1, version.number)]}
+
+        self._folder.publish_rows(rows, batch_label(batch), describe=abandoned)
 
     def read(self) -> DataFrame:
-        return self._folder.read_rows(self._folder.versions())
+        """The rows of all batches. The files of other writes are not opened."""
+        last, abandoned = self._folder.current().number, self._folder.manifest()["abandoned"]
+        number = F.regexp_extract("_metadata.file_path", f"/{_VERSION_NAME}/[^/]+$", 1).cast("int")
+        rows = self._folder.read_rows([f"*-{_BATCH}*"])
+        return rows.where((number <= last) & ~number.isin(abandoned))
 
 
 def batch_label(batch: str) -> str:
     """The label of the version that holds a named batch."""
-    return f"batch-{batch}"
+    return f"{_BATCH}{batch}"
 
 
 def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as read back."""
     folder = PublishedFolder(rows.sparkSession, path)
-    return folder.read_rows([folder.publish_rows(rows, partition_by=partition_by)])
+    return folder.read_rows([folder.publish_rows(rows, partition_by=partition_by).name])
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``publish_table`` last wrote to ``path``."""
     folder = PublishedFolder(spark, path)
-    return folder.read_rows([folder.current()])
+    return folder.read_rows([folder.current().name])
+
+
+def _in_use(older: Version, manifest: Mapping[str, Any]) -> bool:
+    """A log uses all that it did not abandon, and other tables only what their manifest lists."""
+    if "abandoned" in manifest:
+        return older.number not in manifest["abandoned"]
+    return older.name in manifest.get("parts", ())

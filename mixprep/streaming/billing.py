@@ -1,97 +1,93 @@
 """Watch the error of the cost fallback by matching estimated spots with their later bills."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixprep.functions.dates import epoch_seconds
-from mixprep.operators.joins import heavy_keys, with_every_salt, with_salt
-from mixprep.session import materialize
-from mixprep.sources.tables import read_table
-from mixprep.streaming.runtime import StreamJob, replay_arrivals, thin_copies
+from mixprep.operators.daily import stack_tables
+from mixprep.operators.joins import broadcast_if_small, grid_join
+from mixprep.session import cached
+from mixprep.sources.keyed_table import InsertOnlyTable
+from mixprep.sources.published import BatchLog
+from mixprep.streaming.runtime import StreamJob, replay_arrivals
 from mixprep.vocabulary import ADVERTISER, MONEY_TOTAL
 
 # How long after a spot was logged a bill still belongs to it.
 BILLING_DAYS = 30
 
-# How far out of the order of arrival a feed may come.
-DISORDER = "1 day"
-
 
-def keep_billed_estimates(
-    airings: DataFrame, corrections: DataFrame, folder: str, heavy_spots: DataFrame | None = None
-) -> StreamJob:
+def keep_billed_estimates(airings: DataFrame, corrections: DataFrame, folder: str) -> StreamJob:
     """Append each spot logged at cost 0 with each price billed for it in the next 30 days.
 
-    Both feeds come in order of ``received_at``. The watermarks are on that arrival time, so they
-    lose no row and let Spark forget a spot once its time is up.
-
-    ``heavy_spots``, from ``heavy_keys``, lists spots that are sent again so often that their state
-    must be spread over several tasks. It has to stay the same when the job is restarted.
+    Estimates and bills are stored, and each batch is matched against those of its own spots. There
+    is no watermark, so a pair is found in whatever order and however late its two rows come.
     """
-    estimates = _once(_estimates(airings), "airing_id", "logged")
-    bills = _once(_bills(corrections), "correction_id", "billed")
-    keys = ["airing_id"]
-    if heavy_spots is not None:
-        estimates = with_salt(estimates, heavy_spots, spread_by="logged_at")
-        bills = with_every_salt(bills, heavy_spots)
-        keys.append("salt")
-    # The zoneless times decide. Watermarks need zoned clocks, whose days vary in length with
-    # daylight saving, so their range is a day wider and only tells Spark what it may forget.
-    in_time = f"""
-        billed_at BETWEEN logged_at AND logged_at + INTERVAL {BILLING_DAYS} DAYS
-        AND billed_clock >= logged_clock
-        AND billed_clock <= logged_clock + INTERVAL {BILLING_DAYS + 1} DAYS
-    """
-    same_spot = [F.col(f"estimate.{key}") == F.col(f"bill.{key}") for key in keys]
+    spark = airings.sparkSession
+    feeds = _estimates(airings), _bills(corrections)
+    estimates = InsertOnlyTable(spark, f"{folder}/estimates", ["airing_id", "logged_at"])
+    bills = InsertOnlyTable(spark, f"{folder}/bills", ["airing_id", "correction_id"])
+    pairs = BatchLog(spark, f"{folder}/table")
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        batch, is_bill = str(batch_id), F.col("billed_at").isNotNull()
+        new_estimates = estimates.insert(rows.where(~is_bill).select(*feeds[0].columns), batch)
+        new_bills = bills.insert(rows.where(is_bill).select(*feeds[1].columns), batch)
+        # New estimates meet all bills, and new bills only the earlier estimates.
+        earlier = _of_spots(estimates, new_bills).join(new_estimates, estimates.keys, "left_anti")
+        with (
+            cached(_in_legs(new_estimates, earlier)) as logged,
+            cached(_in_legs(_of_spots(bills, new_estimates), new_bills)) as billed,
+        ):
+            pairs.append(matched_pairs(logged, billed, ["airing_id", "leg"]), batch)
+
+    return StreamJob(spark, folder, stack_tables(feeds).writeStream.foreachBatch(apply), pairs.read)
+
+
+def stream_billed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every estimate beside its billed price, after both feeds have arrived."""
+    return replay_arrivals(spark, data_dir, keep_billed_estimates, "airings", "airing_corrections")
+
+
+def matched_pairs(estimates: DataFrame, bills: DataFrame, keys: list[str]) -> DataFrame:
+    """The estimates and bills that belong together. A spot with very many of either is split."""
+    in_time = f"billed_at BETWEEN logged_at AND logged_at + INTERVAL {BILLING_DAYS} DAYS"
     error = F.col("estimated_value") - F.col("billed_cost")
-    pairs = (
-        estimates.alias("estimate")
-        .join(bills.alias("bill"), [*same_spot, F.expr(in_time)])
+    return (
+        grid_join(estimates, bills, keys, spread_by=("logged_at", "correction_id"))
+        .where(in_time)
         .select(
             "correction_id",
             "logged_at",
-            "estimate.airing_id",
+            "airing_id",
             *ADVERTISER,
             "estimated_value",
             "billed_cost",
             error.cast(MONEY_TOTAL).alias("estimate_error"),
         )
     )
-    spark, table = airings.sparkSession, f"{folder}/table"
-    writer = pairs.writeStream.format("parquet").option("path", table)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(pairs.schema).parquet(table))
-
-
-def stream_billed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every estimate beside its billed price, after both feeds have arrived."""
-    estimates = _estimates(read_table(spark, data_dir, "airings"))
-    heavy = materialize(heavy_keys(estimates, ["airing_id"]))
-    keep = partial(keep_billed_estimates, heavy_spots=None if heavy.isEmpty() else heavy)
-    return replay_arrivals(spark, data_dir, keep, "airings", "airing_corrections")
 
 
 def _estimates(airings: DataFrame) -> DataFrame:
-    estimate = F.col("airing_estimated_value").alias("estimated_value")
-    unbilled = airings.where(F.col("airing_cost") == 0)
-    return unbilled.select("airing_id", *ADVERTISER, estimate, "received_at")
+    return airings.where(F.col("airing_cost") == 0).select(
+        "airing_id",
+        F.col("received_at").alias("logged_at"),
+        *ADVERTISER,
+        F.col("airing_estimated_value").alias("estimated_value"),
+    )
 
 
 def _bills(corrections: DataFrame) -> DataFrame:
     cost = F.col("airing_cost")
-    billed = corrections.where((F.col("change_type") == "upsert") & (cost > 0))
-    return billed.select("correction_id", "airing_id", cost.alias("billed_cost"), "received_at")
+    return corrections.where((F.col("change_type") == "upsert") & (cost > 0)).select(
+        "airing_id",
+        "correction_id",
+        F.col("received_at").alias("billed_at"),
+        cost.alias("billed_cost"),
+    )
 
 
-def _once(feed: DataFrame, key: str, side: str) -> DataFrame:
-    """A feed without copies, its arrival time named ``<side>_at`` and watermarked as a clock."""
-    # Watermarks start in 1970, and any earlier time would count as late from the outset.
-    clock = F.timestamp_seconds(F.greatest(epoch_seconds("received_at"), F.lit(1)))
-    return (
-        thin_copies(feed, [key, "received_at"])
-        .withColumn(f"{side}_clock", clock)
-        .withColumnRenamed("received_at", f"{side}_at")
-        .withWatermark(f"{side}_clock", DISORDER)
-        .dropDuplicates([key, f"{side}_at", f"{side}_clock"])
-    )
+def _of_spots(table: InsertOnlyTable, rows: DataFrame) -> DataFrame:
+    return table.read(broadcast_if_small(rows.select("airing_id").distinct()))
+
+
+def _in_legs(*legs: DataFrame) -> DataFrame:
+    return stack_tables(rows.withColumn("leg", F.lit(leg)) for leg, rows in enumerate(legs))

@@ -41,7 +41,8 @@ def keep_late_airings(airings: DataFrame, folder: str, grace_days: int = 7) -> S
             cached(_marks(deliveries)) as marks,
         ):
             # Copies differ in nothing but the file split that they lie in, which a retry keeps.
-            marked = lookup_join(rows, marks.drop("newest"), _DELIVERY, F.spark_partition_id())
+            spread_by = F.struct("airing_id", F.spark_partition_id())
+            marked = lookup_join(rows, marks.drop("newest"), _DELIVERY, spread_by)
             behind = marked.withColumn("days_behind", F.datediff("mark", "airing_date"))
             late.append(behind.where(F.col("days_behind") > grace_days), batch)
             # The marks go last: until they are stored, a repeated batch sees the same ones.

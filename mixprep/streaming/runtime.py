@@ -1,9 +1,8 @@
 """Open feeds as streams, run jobs on them, and replay stored feeds through those jobs."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,8 +19,6 @@ STREAM_DEFAULTS = {
     ),
     # Counting state rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job emits rows when a watermark moves, so expiry can wait for the next batch with input.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # Saving only the changes to the state makes batches cheaper, but a restart has to replay them.
@@ -34,7 +31,7 @@ _DESCRIPTIONS = ("network", "daypart", "program_title")
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query that saves its progress in ``folder`` and resumes from there."""
+    """A streaming query that saves its progress in ``folder`` and continues from there."""
 
     spark: SparkSession
     folder: str
@@ -69,20 +66,6 @@ def open_feed(
     return reader.parquet(inbox)
 
 
-def thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop the copies that lie close together in a task's input, without a shuffle.
-
-    On a stream, ``dropDuplicates`` has no such first step of its own. It would send every copy of
-    a row to the same task, even if they made up most of the feed.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    return rows.mapInArrow(thin, rows.schema)
-
-
 def upsert_job(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """A job that upserts the changed rows of a streaming aggregate into ``<folder>/table``."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)

@@ -12,7 +12,7 @@ from mixprep.operators.daily import dated, with_category
 from mixprep.operators.joins import broadcast_if_small, lookup_join
 from mixprep.session import cached
 from mixprep.sources import uploads
-from mixprep.sources.keyed_table import KeyedTable
+from mixprep.sources.keyed_table import InsertOnlyTable, KeyedTable
 from mixprep.sources.published import BatchLog
 from mixprep.sources.tables import read_table
 from mixprep.streaming.runtime import StreamJob, replay
@@ -28,7 +28,7 @@ def keep_upload_totals(lines: DataFrame, folder: str) -> StreamJob:
     ``<folder>/quarantine`` with a ``reason``.
     """
     spark = lines.sparkSession
-    known_headers = KeyedTable(spark, f"{folder}/headers", uploads.FILE_KEYS)
+    known_headers = InsertOnlyTable(spark, f"{folder}/headers", uploads.FILE_KEYS)
     quarantine = BatchLog(spark, f"{folder}/quarantine")
     totals = KeyedTable(spark, f"{folder}/table", _TOTAL_KEYS)
     missing = uploads.missing_headings(uploads.needed_headings()["airings"])
@@ -44,7 +44,8 @@ def keep_upload_totals(lines: DataFrame, folder: str) -> StreamJob:
             with cached(uploads.parse_records(usable, "airings")) as records:
                 bad = records.where("status = 'bad'").withColumn("reason", F.lit("bad record"))
                 quarantine.append(refused.unionByName(bad.select(*refused.columns)), batch)
-                _add_to(totals, records, batch)
+                with cached(_daily_totals(records)) as added:
+                    _add_to(totals, added, batch)
 
     writer = lines.where(F.col("file_kind") == "airings").writeStream.foreachBatch(apply)
     return StreamJob(spark, folder, writer, totals.read)
@@ -56,21 +57,21 @@ def stream_csv_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay({"upload_lines": lines}, _line_ranges(lines), keep_upload_totals)
 
 
-def _headers_for(lines: DataFrame, known: KeyedTable, batch: str) -> DataFrame:
+def _headers_for(lines: DataFrame, known: InsertOnlyTable, batch: str) -> DataFrame:
     """The headers of the files in a batch. A file that is not known yet starts with its header."""
-    new_files = uploads.file_headers(lines)
-    if known.exists():
-        new_files = new_files.join(known.read(), known.keys, "left_anti")
-    known.upsert(new_files, batch)
+    known.insert(uploads.file_headers(lines), batch)
     return known.read(lines.select(*known.keys).distinct())
 
 
-def _add_to(totals: KeyedTable, records: DataFrame, batch: str) -> None:
-    added = (
+def _daily_totals(records: DataFrame) -> DataFrame:
+    return (
         dated(with_category(records), "airing_date")
         .groupBy(*_TOTAL_KEYS)
         .agg(F.count("*").alias("airing_count"), money_total(effective_cost()).alias("cost"))
     )
+
+
+def _add_to(totals: KeyedTable, added: DataFrame, batch: str) -> None:
     if totals.exists():
         stored = totals.read(broadcast_if_small(added.select(*_TOTAL_KEYS)))
         added = (

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.operators.daily import latest_rows, only_finite
-from mixprep.streaming.runtime import StreamJob, replay_arrivals, thin_copies, upsert_job
+from mixprep.sources.latest_table import LatestTable
+from mixprep.streaming.runtime import StreamJob, replay_arrivals, upsert_job
 from mixprep.vocabulary import ADVERTISER, KPI_FIGURES, MONEY_TOTAL, SPOT_COLUMNS
 
 
 def keep_latest_airings(airings: DataFrame, folder: str) -> StreamJob:
     """Keep each spot's latest version, and how often it was delivered, exact copies aside."""
-    delivery = ["airing_id", "received_at"]
-    versions = airings.select(*delivery, *SPOT_COLUMNS)
-    deliveries = thin_copies(versions, delivery).dropDuplicates(delivery)
-    delivery_count = F.count("*").alias("delivery_count")
-    spots = latest_rows(deliveries, ["airing_id"], "received_at", delivery_count)
-    return upsert_job(spots.drop("received_at"), ["airing_id"], folder)
+    spark = airings.sparkSession
+    spots = LatestTable(spark, folder, ["airing_id"], "received_at", "delivery_count")
+    versions = airings.select("airing_id", "received_at", *SPOT_COLUMNS)
+    writer = versions.writeStream.foreachBatch(lambda rows, batch: spots.upsert(rows, str(batch)))
+    return StreamJob(spark, folder, writer, lambda: spots.read().drop("received_at"))
 
 
 def keep_current_kpi(reports: DataFrame, folder: str) -> StreamJob:

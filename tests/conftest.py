@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of about fifty advertisers."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -37,6 +39,13 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def early_dir(tmp_path_factory):
+    """The awkward tables before every third row, whatever its time stamp, has come."""
+    tables = {name: rows[1::3] + rows[2::3] for name, rows in awkward_tables(seed=7).items()}
+    return write_tables(tmp_path_factory.mktemp("early"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Tables without rows."""

@@ -8,7 +8,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from mixprep.sources.file_system import Folder
+from mixprep.sources.published import MANIFEST
 from mixprep.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -94,3 +97,21 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_the_manifest(monkeypatch, skip=0, holding=""):
+    """Expect a block to die with its files written, just before it would publish them.
+
+    That happens at the first manifest ``holding`` some text, or after ``skip`` of them.
+    """
+    write, passes = Folder.write_text, iter(range(skip))
+
+    def dying(folder, name, text):
+        if name == MANIFEST and holding in text and next(passes, None) is None:
+            raise OSError("stopped")
+        write(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "write_text", dying)
+        yield

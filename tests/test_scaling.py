@@ -21,6 +21,7 @@ from mixprep.plans.matrices.from_feeds import feed_matrix
 from mixprep.plans.upkeep.refresh import days_of_advertisers
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import read_feeds
+from mixprep.streaming.billing import matched_pairs
 from tests.support import assert_same_rows, rows_of, session_settings
 
 NOTHING_IS_SMALL = {
@@ -57,6 +58,21 @@ def test_a_salted_join_spreads_the_heavy_key(spark, lopsided):
     assert max(sizes) < sum(sizes) / 10
 
 
+@pytest.mark.parametrize(("estimates", "bills"), [(1, 3_000), (3_000, 1), (60, 60)])
+def test_a_spot_with_very_many_bills_or_estimates_is_spread(spark, estimates, bills):
+    def rows(count, day, arrival, *columns):
+        moment = f"TIMESTAMP_NTZ '{day}' + make_dt_interval(0, 0, 0, id) AS {arrival}"
+        return spark.range(count).selectExpr(f"id div {count} AS airing_id", moment, *columns)
+
+    logged = rows(estimates, "2024-01-01", "logged_at", "1 advertiser_id", "5 estimated_value")
+    billed = rows(bills, "2024-01-09", "billed_at", "id correction_id", "7 billed_cost")
+    settings = {ROWS_PER_SALT_SETTING: "5", "spark.sql.shuffle.partitions": "24"}
+    with session_settings(spark, NOTHING_IS_SMALL | settings):
+        pairs = matched_pairs(logged, billed, ["airing_id"])
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 8 and sum(sizes) == estimates * bills
+
+
 def test_the_broadcast_check_measures_bytes(spark):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         assert fits_broadcast(spark.range(100))

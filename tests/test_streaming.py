@@ -77,6 +77,7 @@ def halves(data_dir, table):
         (keep_dense_matrix, ["airings", "kpi", "vehicles"], "dense_matrix", (1, 0)),
         (keep_late_airings, ["airings"], "reopened_days", (0, 1)),
         (keep_billed_estimates, ["airings", "airing_corrections"], "billed_estimates", (0, 1)),
+        (keep_billed_estimates, ["airings", "airing_corrections"], "billed_estimates", (1, 0)),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -119,7 +120,7 @@ def test_a_delivery_split_over_batches_does_not_make_itself_late(spark, tmp_path
     assert sorted(row["airing_id"] for row in late_rows) == [4, 5]
 
 
-def test_thirty_days_are_exact_and_expired_spots_are_forgotten(spark, tmp_path):
+def test_thirty_days_are_exact_and_no_row_is_too_late(spark, tmp_path):
     # New York moves its clocks within these thirty days.
     logged, limit = dt.datetime(2024, 3, 1, 7), dt.timedelta(days=30)
     harness = Harness(spark, tmp_path, keep_billed_estimates, "airings", "airing_corrections")
@@ -138,12 +139,8 @@ def test_thirty_days_are_exact_and_expired_spots_are_forgotten(spark, tmp_path):
 
     land(10, logged + 2 * limit, [tick])
     harness.finish()
-    land(20, logged + 3 * limit, [tick])
-    query = harness.job().follow("0 seconds")
-    query.processAllAvailable()
-    query.stop()
-    states = query.recentProgress[0].stateOperators
-    assert [s.numRowsRemoved for s in states if s.operatorName == "symmetricHashJoin"] == [5]
+    land(20, logged - 9 * limit, [tick])
+    assert sorted(row["correction_id"] for row in rows_of(harness.finish())) == [1, 2, 10, 20]
 
 
 def test_a_spot_from_before_1970_is_not_late(spark, tmp_path):
