@@ -9,7 +9,6 @@ Each advertiser is summarised once in a small matrix. Every iteration is then on
 these summaries that returns a few hundred sums.
 """
 
-import logging
 from collections.abc import Iterator
 from functools import partial
 from statistics import NormalDist
@@ -33,7 +32,7 @@ _MEAN_PRIOR_SD = 1.0
 _SLOPE_PRIOR_SD = np.array([0.01 if term in CHANNEL_TERMS else 0.1 for term in TERMS])
 _NOISE_PRIOR_SD = 0.2
 
-_MAX_ITERATIONS = 50
+MAX_PASSES = 200
 _NOISE_UPDATES = 5
 
 # Learning stops when no shared mean or standard deviation moves by this share of the latter.
@@ -46,11 +45,12 @@ _SCHEMA = """
 
 
 class Market(NamedTuple):
-    """The shared distribution of the slopes, and how uncertain its mean still is."""
+    """The shared distribution of the slopes, how uncertain its mean is, and whether it settled."""
 
     mean: np.ndarray
     variance: np.ndarray
     mean_covariance: np.ndarray
+    converged: bool = False
 
 
 def hierarchical_mix_model(spark: SparkSession, data_dir: str, mass: float = 0.9) -> DataFrame:
@@ -58,29 +58,30 @@ def hierarchical_mix_model(spark: SparkSession, data_dir: str, mass: float = 0.9
 
     ``own_weight`` is the share of the estimate that rests on the advertiser's own data. It is 0
     for a channel whose spend never varied, where the estimate is simply the ``market_effect``.
+    ``converged`` is false if the shared distribution had not settled after ``MAX_PASSES``.
     """
     return fit_hierarchy(model_rows(spark, data_dir), mass)
 
 
-def fit_hierarchy(rows: DataFrame, mass: float = 0.9) -> DataFrame:
+def fit_hierarchy(rows: DataFrame, mass: float = 0.9, max_passes: int = MAX_PASSES) -> DataFrame:
     """``hierarchical_mix_model`` on the given model rows."""
     timed = rows.withColumn("years", F.unix_date("date") / 365.25)
     summaries = materialize(within_moments(timed, [*TERMS, "kpi_log"]))
-    effects = summaries.mapInPandas(partial(_effects, market=learn_market(summaries)), _SCHEMA)
+    market = learn_market(summaries, max_passes)
+    effects = summaries.mapInPandas(partial(_effects, market=market), _SCHEMA)
     reach = NormalDist().inv_cdf((1 + mass) / 2) * F.col("std_dev")
-    return effects.withColumns(
-        {"lower_bound": F.col("effect") - reach, "upper_bound": F.col("effect") + reach}
-    )
+    bounds = {"lower_bound": F.col("effect") - reach, "upper_bound": F.col("effect") + reach}
+    return effects.withColumns({**bounds, "converged": F.lit(market.converged)})
 
 
-def learn_market(summaries: DataFrame) -> Market:
+def learn_market(summaries: DataFrame, max_passes: int = MAX_PASSES) -> Market:
     """Alternate between the shared mean, by generalised least squares, and the shared variances.
 
     The variances follow MacKay's evidence update, which needs far fewer passes than plain EM.
     """
     size = len(TERMS)
     market = Market(np.zeros(size), _SLOPE_PRIOR_SD**2, np.eye(size) * _MEAN_PRIOR_SD**2)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_passes):
         evidence = summaries.mapInPandas(partial(_evidence, market=market), "figures array<double>")
         sums = np.array(add_up(evidence).first().figures).reshape(-1, size)
         if not sums.size:
@@ -92,8 +93,7 @@ def learn_market(summaries: DataFrame) -> Market:
         moved = np.maximum(np.abs(step), np.abs(np.sqrt(variance) - np.sqrt(market.variance)))
         market = Market(market.mean + step, variance, covariance)
         if (moved < _TOLERANCE * np.sqrt(variance)).all():
-            return market
-    logging.getLogger(__name__).warning("The shared distribution has not settled; using the last")
+            return market._replace(converged=True)
     return market
 
 

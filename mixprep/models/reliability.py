@@ -23,9 +23,6 @@ INTERVAL_PERCENTILES = (5, 95)
 # A resample has no unique fit if it keeps less than this share of the information in any direction.
 _SINGULAR = 1e-9
 
-# Drawing stops after this many times the wanted number of resamples, however many were discarded.
-_MAX_DRAWS_PER_RESAMPLE = 50
-
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each advertiser's model before every month and measure its error in that month.
@@ -40,17 +37,25 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_channel_intervals(
-    spark: SparkSession, data_dir: str, resamples: int = 1_000, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    resamples: int = 1_000,
+    seed: int = 0,
+    max_draws: int = 100_000_000,
 ) -> DataFrame:
     """90% intervals for the channel effects, from refits on resampled weeks.
 
     Drawing whole weeks keeps the correlation between neighbouring days, which classical standard
     errors ignore. The draws depend only on ``seed`` and the advertiser, so reruns agree.
+
+    Resamples without a unique fit are drawn again until there are ``resamples`` good ones. If an
+    advertiser needs more than ``max_draws`` for that, the job fails and names it.
     """
     week = F.unix_date(week_start("date")).alias("week")
     rows = regression_inputs(model_rows(spark, data_dir), week)
     schema = "term string, coefficient double, lower_bound double, upper_bound double"
-    return per_advertiser(rows, partial(_intervals, resamples=resamples, seed=seed), schema)
+    fit = partial(_intervals, resamples=resamples, seed=seed, max_draws=max_draws)
+    return per_advertiser(rows, fit, schema)
 
 
 def _backtest(days: Days) -> Iterator[tuple]:
@@ -65,22 +70,25 @@ def _backtest(days: Days) -> Iterator[tuple]:
             yield month, past.sum(), ahead.sum(), *errors
 
 
-def _intervals(days: Days, resamples: int, seed: int) -> Iterator[tuple]:
+def _intervals(days: Days, resamples: int, seed: int, max_draws: int) -> Iterator[tuple]:
     design = design_of(days)
     _, fit = checked_fit(design.x, design.y)
     if fit is None or not design.is_channel.any():
         return
-    random = np.random.default_rng([seed, int(days["advertiser_id"][0]) % 2**64])
-    slopes = _resampled_slopes(design, days["week"], resamples, random)
-    # Drawing every week once is a resample as well, and the only kind that is sure to have a fit.
-    slopes = np.vstack([fit.coefficients[1:], slopes])
+    advertiser = int(days["advertiser_id"][0])
+    random = np.random.default_rng([seed, advertiser % 2**64])
+    slopes = _resampled_slopes(design, days["week"], resamples, max_draws, random)
+    if len(slopes) < resamples:
+        raise RuntimeError(
+            f"Advertiser {advertiser}: only {len(slopes)} of {max_draws} resamples had a unique fit"
+        )
     lower, upper = np.percentile(slopes, INTERVAL_PERCENTILES, axis=0, method="inverted_cdf")
     for index in np.flatnonzero(design.is_channel):
-        yield design.terms[index], slopes[0, index], lower[index], upper[index]
+        yield design.terms[index], fit.coefficients[1 + index], lower[index], upper[index]
 
 
 def _resampled_slopes(
-    design: Design, weeks: np.ndarray, resamples: int, random: np.random.Generator
+    design: Design, weeks: np.ndarray, resamples: int, max_draws: int, random: np.random.Generator
 ) -> np.ndarray:
     """Refit without copying rows: a resample's normal equations are a weighted sum of the weeks'.
 
@@ -94,7 +102,7 @@ def _resampled_slopes(
 
     chances = np.full(len(starts), 1 / len(starts))
     found = np.empty((0, basis.shape[1]))
-    for _ in range(_MAX_DRAWS_PER_RESAMPLE):
+    for _ in range(0, max_draws, resamples):
         times_drawn = random.multinomial(len(starts), chances, resamples)
         systems = np.tensordot(times_drawn, weekly, axes=1)
         systems = systems[np.linalg.eigvalsh(systems[:, :, :-1])[:, 0] > _SINGULAR]

@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from mixprep.models.algebra import adstock, nonnegative_solution, unexplained
 from mixprep.models.carryover import DECAYS, costs_and_sales
-from mixprep.models.design import Days, columns_of, per_advertiser, varies
+from mixprep.models.design import MIN_ROWS, Days, columns_of, per_advertiser, varies
 from mixprep.vocabulary import CHANNELS
 
 # The half-saturation points to try, as multiples of a channel's mean spend on the days it runs.
 HALF_SATURATIONS = 2.0 ** np.arange(-2, 4)
 
-# Each channel has three parameters here, so a fit takes more days than the plain regression.
-MIN_DAYS = 60
-
-_MAX_SWEEPS = 20
+# Every this many days, one is held out of a second fit that measures the model's error.
+HOLDOUT_EVERY = 5
 
 # Sales more than this many median deviations from the fit are spikes, and are pulled in to there.
 _SPIKE_DEVIATIONS = 5
@@ -36,8 +34,8 @@ _SPIKE_PASSES = 2
 _JITTER = 1e-8
 
 _SCHEMA = """
-    channel string, day_count bigint, r_squared double, decay double, half_saturation double,
-    ceiling double, usual_spend double
+    status string, day_count bigint, channel string, r_squared double, holdout_error double,
+    decay double, half_saturation double, ceiling double, usual_spend double
 """
 
 
@@ -45,12 +43,18 @@ def saturation_response_curves(spark: SparkSession, data_dir: str, steps: int =
     """Each channel's fitted curve at ``steps`` + 1 spend levels from 0 to twice its usual spend.
 
     ``added_sales`` is what a steady ``daily_spend`` adds to a day's sales. ``marginal_return`` is
-    what one more unit of spend would add on top.
+    what one more unit of spend would add on top. ``r_squared`` is against the real sales, spikes
+    included. ``holdout_error`` is the median miss on days held out of the fit, as a share of that
+    of a model without media; a curve is worth little unless this is below 1.
+
+    An advertiser without curves has one row, whose ``status`` is not ``fitted`` but the reason:
+    ``too_few_days`` (under 30 with sales), ``flat_sales`` or ``no_varying_channel``.
     """
     spend, half, ceiling = F.col("daily_spend"), F.col("half_saturation"), F.col("ceiling")
+    levels = F.when(F.col("status") == "fitted", F.sequence(F.lit(0), F.lit(steps)))
     return (
         fit_saturation(costs_and_sales(spark, data_dir))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+        .withColumn("step", F.explode_outer(levels))
         .withColumn("daily_spend", F.col("usual_spend") * 2 * F.col("step") / steps)
         .withColumn("added_sales", ceiling * spend / (spend + half))
         .withColumn("marginal_return", ceiling * half / (spend + half) ** 2)
@@ -63,33 +67,55 @@ def fit_saturation(days: DataFrame) -> DataFrame:
 
 
 def _fit(days: Days) -> Iterator[tuple]:
-    selling = days["sales"] > 0
-    y, day = days["sales"][selling], days["day"]
+    reported = ~np.isnan(days["sales"])
+    y, day = days["sales"][reported], days["day"]
     costs = columns_of(days, CHANNELS)
-    channels = np.flatnonzero(varies(costs[selling]))
-    if len(y) < MIN_DAYS or not varies(y) or not len(channels):
+    channels = np.flatnonzero(varies(costs[reported]))
+    obstacles = {
+        "too_few_days": len(y) < MIN_ROWS,
+        "flat_sales": not varies(y),
+        "no_varying_channel": not len(channels),
+    }
+    if reason := next(filter(obstacles.get, obstacles), None):
+        yield reason, len(y), *[None] * 7
         return
     costs = costs[:, channels]
     usual_spend = costs.sum(axis=0) / (costs > 0).sum(axis=0)
     halves = usual_spend[:, None] * HALF_SATURATIONS
-    pressure = (adstock(day, costs, DECAYS) * (1 - DECAYS))[selling, :, :, None]
+    pressure = (adstock(day, costs, DECAYS) * (1 - DECAYS))[reported, :, :, None]
     shapes = pressure / (pressure + halves[:, None, :])
-
-    calendar = np.column_stack([day, day[:, None] % 7 == np.arange(6)])[selling]
-    features = unexplained(shapes.reshape(len(y), -1), calendar)
-    gram = features.T @ features + _JITTER * np.eye(features.shape[1])
-    fitted = np.median(y)
-    for _ in range(_SPIKE_PASSES):
-        reach = _SPIKE_DEVIATIONS * np.median(np.abs(y - fitted)) or np.inf
-        calm = np.clip(y, fitted - reach, fitted + reach)
-        target = unexplained(calm, calendar)
-        chosen, ceilings = _best_shapes(gram, features.T @ target, len(channels))
-        fitted = calm - target + features[:, chosen] @ ceilings
-    r_squared = 1 - (calm - fitted).var() / calm.var()
+    calendar = np.column_stack([day - day.mean(), day[:, None] % 7 == np.arange(7)])[reported]
+
+    chosen, ceilings, fitted = _curves(y, calendar, shapes, np.ones(len(y), bool))
+    r_squared = 1 - np.mean((y - fitted) ** 2) / y.var()
+    held_out = np.arange(1, len(y) + 1) % HOLDOUT_EVERY == 0
+    with_media, without = (
+        np.median(np.abs(y - _curves(y, calendar, media, ~held_out)[2])[held_out])
+        for media in (shapes, np.zeros_like(shapes[:, :1]))
+    )
+    scores = r_squared, with_media / without if without else np.nan
     for column, ceiling in zip(chosen, ceilings):
         index, decay, half = np.unravel_index(column, shapes.shape[1:])
         curve = DECAYS[decay], halves[index, half], ceiling, usual_spend[index]
-        yield CHANNELS[channels[index]], len(y), r_squared, *curve
+        yield "fitted", len(y), CHANNELS[channels[index]], *scores, *curve
+
+
+def _curves(
+    sales: np.ndarray, calendar: np.ndarray, shapes: np.ndarray, used: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit on the ``used`` days: the chosen shapes, their ceilings, and the sales of all days."""
+    y, candidates = sales[used], shapes.reshape(len(sales), -1)
+    features = unexplained(candidates[used], calendar[used])
+    gram = features.T @ features + _JITTER * np.eye(features.shape[1])
+    fitted = np.full(len(sales), np.median(y))
+    for _ in range(_SPIKE_PASSES):
+        reach = _SPIKE_DEVIATIONS * np.median(np.abs(y - fitted[used])) or np.inf
+        calm = np.clip(y, fitted[used] - reach, fitted[used] + reach)
+        target = unexplained(calm, calendar[used])
+        chosen, ceilings = _best_shapes(gram, features.T @ target, shapes.shape[1])
+        added = candidates[:, chosen] @ ceilings
+        fitted = added + calendar @ np.linalg.lstsq(calendar[used], calm - added[used])[0]
+    return chosen, ceilings, fitted
 
 
 def _best_shapes(
@@ -98,7 +124,8 @@ def _best_shapes(
     """From the normal equations of all candidate shapes, pick one per channel, and its ceiling.
 
     The channels take turns. Each proposes the shape that best explains what the others leave, and
-    gets it if refitting all ceilings, none below 0, then explains more. So the fit only improves.
+    gets it if refitting all ceilings, none below 0, then explains more. So the fit only improves,
+    and as the shapes are finitely many, the search ends.
     """
     blocks = np.arange(len(moments)).reshape(channel_count, -1)
 
@@ -108,7 +135,8 @@ def _best_shapes(
 
     chosen = blocks[:, len(HALF_SATURATIONS) // 2]
     ceilings, explained = refit(chosen)
-    for _ in range(_MAX_SWEEPS):
+    before = -np.inf
+    while explained > before:
         before = explained
         for channel, block in enumerate(blocks):
             others = chosen[(ceilings > 0) & (np.arange(channel_count) != channel)]
@@ -122,6 +150,4 @@ def _best_shapes(
             trial_ceilings, trial_explained = refit(trial)
             if trial_explained > explained:
                 chosen, ceilings, explained = trial, trial_ceilings, trial_explained
-        if explained == before:
-            break
     return chosen, ceilings
