@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from mixprep import jobs
 from mixprep.plans.matrices.from_feeds import publish_matrix
+from mixprep.plans.uploads.configured import transform_configured_folders
 from mixprep.plans.uploads.matrices import transform_uploads, upload_settings
 from mixprep.session import build_session
 from mixprep.settings import PRESETS, MatrixSettings
@@ -29,7 +30,16 @@ def _from_files(arguments: argparse.Namespace) -> str:
     spark = build_session()
     lines = read_upload_files(spark, arguments.input, arguments.charset)
     transform_uploads(lines, settings, arguments.output)
-    rejected = read_published(spark, f"{arguments.output}/rejected")
+    return _report_uploads(arguments)
+
+
+def _from_configured_folders(arguments: argparse.Namespace) -> str:
+    transform_configured_folders(build_session(), arguments.input, arguments.output)
+    return _report_uploads(arguments)
+
+
+def _report_uploads(arguments: argparse.Namespace) -> str:
+    rejected = read_published(build_session(), f"{arguments.output}/rejected")
     if not rejected.isEmpty():
         print("Some uploads were rejected:")
         rejected.show(truncate=False)
@@ -81,6 +91,11 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--charset", choices=["UTF-8", "ISO-8859-1"], default="UTF-8")
     files.set_defaults(run=_from_files)
 
+    configured = commands.add_parser(
+        "configured", parents=[folders], help="a matrix file per folder, as its config file says"
+    )
+    configured.set_defaults(run=_from_configured_folders)
+
     tables = commands.add_parser("tables", parents=[matrix], help="a matrix from the input tables")
     tables.add_argument("--kpi", choices=KPI_FIGURES, default="sales")
     tables.add_argument("--pooled", action="store_true", help="treat all advertisers as one")

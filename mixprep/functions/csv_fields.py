@@ -4,9 +4,15 @@ Every ``parse_*`` function gives null for text that it does not accept. Callers
 value from an invalid one by whether the text itself was null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mixprep.functions.numbers import finite
+
+Parser = Callable[[Column], Column]
+
 LATIN_1 = "ISO-8859-1"
 
 # Field texts that stand for a missing value.
@@ -95,6 +101,26 @@ def parse_double(text: Column) -> Column:
     return F.when(_matches(text, r"-?\d++(?:\.\d++)?") & (F.abs(number) < float("inf")), number)
 
 
+def with_exponents(parse: Parser) -> Parser:
+    """``parse``, but a number may also be written like ``1e+05``. It must still fit exactly."""
+    if parse in (parse_text, parse_date):
+        return parse
+
+    def parse_number(text: Column) -> Column:
+        scientific = _matches(text, r"-?\d++(?:\.\d++)?[eE][-+]?0*\d{1,3}")
+        if parse is parse_double:
+            return F.when(scientific, finite(text.try_cast("double"))).otherwise(parse(text))
+        plain = F.replace(F.format_number(text.try_cast("decimal(22,2)"), 2), F.lit(","), F.lit(""))
+        nothing_lost = _significant_digits(plain) == _significant_digits(text)
+        return F.when(scientific, F.when(nothing_lost, parse(plain))).otherwise(parse(text))
+
+    return parse_number
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[-.]|[eE].*", ""), F.lit("0"))
+
+
 def _whole_part(text: Column) -> Column:
     return F.when(_matches(text, r"-?\d++(?:\.0++)?"), F.substring_index(text, ".", 1))
 

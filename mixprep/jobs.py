@@ -6,6 +6,8 @@ from mixprep.models.collinearity import prune_collinear_channels, variance_infla
 from mixprep.models.constrained import nonnegative_mix_regression, ridge_mix_regression
 from mixprep.models.forecast import sales_holdout_forecast
 from mixprep.models.hierarchical import hierarchical_mix_model
+from mixprep.models.imputation import impute_missing_sales
+from mixprep.models.networks import network_sales_effects
 from mixprep.models.planning import (
     budget_reallocation,
     channel_contributions,
@@ -31,6 +33,7 @@ from mixprep.plans.audits.matrix_rules import (
     preset_differences,
     spine_start_audit,
 )
+from mixprep.plans.audits.prices import media_price_audit
 from mixprep.plans.audits.sales import kpi_gaps, kpi_outlier_days
 from mixprep.plans.features.adstock import adstock_carryover
 from mixprep.plans.features.screening import (
@@ -45,7 +48,12 @@ from mixprep.plans.features.transforms import (
     model_calendar,
     weekly_matrix,
 )
-from mixprep.plans.matrices.breakdowns import ad_length_counts, ad_length_matrix, daypart_cut_matrix
+from mixprep.plans.matrices.breakdowns import (
+    ad_length_counts,
+    ad_length_cut_matrix,
+    ad_length_matrix,
+    daypart_cut_matrix,
+)
 from mixprep.plans.matrices.export import export_matrix_files
 from mixprep.plans.matrices.from_feeds import (
     dense_matrix,
@@ -69,6 +77,7 @@ from mixprep.plans.upkeep.corrections import (
     correction_impact,
     merge_airing_corrections,
 )
+from mixprep.plans.upkeep.history import airing_history
 from mixprep.plans.upkeep.refresh import refresh_dense_matrix
 from mixprep.plans.upkeep.vehicle_days import upsert_vehicle_days
 from mixprep.plans.uploads.loading import load_airing_csv, load_kpi_csv, load_vehicle_csv
@@ -81,84 +90,4 @@ from mixprep.streaming.totals import stream_category_totals, stream_trailing_spe
 from mixprep.streaming.upload_totals import stream_csv_category_totals
 from mixprep.streaming.versions import stream_current_kpi, stream_latest_airings
 
-__all__ = [
-    "ad_length_counts",
-    "ad_length_matrix",
-    "ad_length_regression",
-    "adstock_carryover",
-    "adstock_decay_search",
-    "approx_cpm_quantiles",
-    "approx_distinct_spots",
-    "backfill_category_totals",
-    "bootstrap_channel_intervals",
-    "budget_reallocation",
-    "campaign_flights",
-    "category_reconciliation",
-    "centered_features",
-    "channel_contributions",
-    "channel_mix",
-    "classified_airings",
-    "configured_run_matrices",
-    "corrected_dense_matrix",
-    "correction_impact",
-    "cost_fallback_audit",
-    "daily_category_totals",
-    "daily_source_coverage",
-    "daypart_cut_matrix",
-    "dense_matrix",
-    "dense_matrix_from_csv",
-    "dense_matrix_impressions",
-    "estimate_airing_prices",
-    "estimate_calibration",
-    "export_matrix_files",
-    "feature_correlations",
-    "feed_order_matrix",
-    "hierarchical_mix_model",
-    "input_quality_profile",
-    "kpi_gaps",
-    "kpi_outlier_days",
-    "lag_correlations",
-    "lagged_media_features",
-    "load_airing_csv",
-    "load_kpi_csv",
-    "load_vehicle_csv",
-    "merge_airing_corrections",
-    "mix_regression",
-    "mix_regression_diagnostics",
-    "model_calendar",
-    "nonnegative_mix_regression",
-    "placement_spelling_audit",
-    "placement_spend_rollup",
-    "pooled_mix_regression",
-    "portfolio_matrix",
-    "preset_differences",
-    "prune_collinear_channels",
-    "refresh_dense_matrix",
-    "repeated_airing_overcount",
-    "repeated_daily_keys",
-    "resolve_run_configs",
-    "ridge_mix_regression",
-    "rolling_backtest",
-    "run_input_drift",
-    "sales_holdout_forecast",
-    "saturation_response_curves",
-    "sparse_matrix",
-    "sparse_matrix_from_csv",
-    "spine_start_audit",
-    "stream_billed_estimates",
-    "stream_category_totals",
-    "stream_csv_category_totals",
-    "stream_current_kpi",
-    "stream_dense_matrix",
-    "stream_late_airings",
-    "stream_latest_airings",
-    "stream_trailing_spend",
-    "top_network_cuts",
-    "upsert_vehicle_days",
-    "validate_uploads",
-    "variance_inflation_factors",
-    "vehicle_activity",
-    "weekday_profile",
-    "weekly_matrix",
-    "weekly_sales_decomposition",
-]
+__all__ = sorted(name for name, value in globals().items() if callable(value))

@@ -61,14 +61,14 @@ def forecast_holdout(matrix: DataFrame) -> DataFrame:
 def _forecast(days: Days) -> Iterator[tuple]:
     known, ahead = ~np.isnan(days["known_log"]), np.not_equal(days["actual_sales"], None)
     y = days["known_log"][known]
-    x, age = _features(days, known), np.arange(len(y))[::-1]
-    coefficients, trust = _robust_ridge(x[known], y, 0.5 ** (age / _HISTORY_HALF_LIFE))
+    x, age = sales_features(days, known), np.arange(len(y))[::-1]
+    coefficients, trust = robust_ridge(x[known], y, 0.5 ** (age / _HISTORY_HALF_LIFE))
     drift = np.average(y - x[known] @ coefficients, weights=trust * 0.5 ** (age / _LEVEL_HALF_LIFE))
     predicted = np.clip(x[ahead] @ coefficients + drift, y.min() - 1, y.max() + 1)
     yield from zip(days["day"][ahead], days["actual_sales"][ahead], np.exp(predicted))
 
 
-def _features(days: Days, known: np.ndarray) -> np.ndarray:
+def sales_features(days: Days, known: np.ndarray) -> np.ndarray:
     """An intercept and standardised regressors, held within their range on the ``known`` days."""
     count = len(known)
     stock = adstock(days["day"], columns_of(days, CHANNELS), _DECAYS).reshape(count, -1)
@@ -80,7 +80,7 @@ def _features(days: Days, known: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(count), (x - x[known].mean(axis=0)) / x[known].std(axis=0)])
 
 
-def _robust_ridge(
+def robust_ridge(
     x: np.ndarray, y: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Huber's reweighted fit, with a free first coefficient. Also returns the trust in each row."""

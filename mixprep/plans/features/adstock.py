@@ -22,7 +22,7 @@ _DECAY_PER_BLOCK = 1e-100
 
 
 def channel_cost_days(feeds: Feeds) -> DataFrame:
-    """All days with any input, with each channel's cost as a double, ``kpi`` and ``on_spine``.
+    """All days with any input, with each channel's cost as a double, ``kpi`` and the spine.
 
     Missing and negative costs are 0. An inactive vehicle is null on all of its advertiser's days.
     """
@@ -33,7 +33,7 @@ def channel_cost_days(feeds: Feeds) -> DataFrame:
 
     days = with_spine(with_active_vehicles(feed_days(feeds)))
     costs = (cost(channel).alias(channel) for channel in CHANNELS)
-    return days.select(*ADVERTISER, "date", "on_spine", "kpi", *costs)
+    return days.select(*ADVERTISER, "date", "first_airing", "on_spine", "kpi", *costs)
 
 
 def with_adstock(

@@ -1,4 +1,4 @@
-"""Matrices that split an advertiser's airings by spot length or by daypart.
+"""Matrices that split an advertiser's airings by spot length, daypart or network.
 
 Every part gets a row for each of the advertiser's spine days, so that the parts can be compared.
 """
@@ -16,6 +16,14 @@ from mixprep.sources.published import PublishedFolder
 from mixprep.sources.tables import read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, CATEGORIES
 
+# Standard CSV in which text keeps its white space.
+_EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def length_counts(airings: DataFrame) -> DataFrame:
     """``indvar``, the number of airings per advertiser, day and length, a missing one included."""
@@ -37,18 +45,41 @@ def ad_length_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_length_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily airings of each spot length beside that day's sales, stored as CSV at ``output``."""
     feeds = read_feeds(spark, data_dir)
-    matrix = _on_every_spine_day(length_counts(feeds.airings), "ad_length", feeds.kpi).select(
-        *ADVERTISER,
-        "date",
-        "ad_length",
-        or_zero("indvar").alias("indvar"),
-        F.col("sales").alias("kpi_raw"),
-    )
+    matrix = _length_matrix(length_counts(feeds.airings), feeds.kpi)
     folder = PublishedFolder(spark, output or work_folder(spark, "ad-length-matrix"))
     files = folder.publish_files(matrix.write.format("csv").option("header", True))
     return spark.read.csv(files.path, schema=matrix.schema, header=True, mode="FAILFAST")
 
 
+def ad_length_cut_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """``ad_length_matrix`` as the cut ``total``, and its counts above 0 by daypart and by network.
+
+    The other cuts are named ``daypart:<name>`` and ``network:<name>``. Each is written as its own
+    CSV, in parts if it is too large for one task, and ``<output>/manifest.json`` lists the current
+    files. A cut's folder has a readable name and a hash, so that no two cuts ever share one.
+    """
+    feeds, kinds, cell = read_feeds(spark, data_dir), ("daypart", "network"), ("date", "ad_length")
+    finest = materialize(per_day(feeds.airings, (*ADVERTISER, "ad_length", *kinds)).count())
+    indvar = F.sum("count").alias("indvar")
+    totals = _length_matrix(finest.groupBy(*ADVERTISER, *cell).agg(indvar), feeds.kpi)
+
+    names = F.array(*(F.concat(F.lit(f"{kind}:"), kind) for kind in kinds))
+    in_cuts = finest.withColumn("cut", F.explode(names)).dropna(subset=["cut", "ad_length"])
+    sales = spine_sales(finest, feeds.kpi).withColumnRenamed("sales", "kpi_raw")
+    cuts = in_cuts.groupBy(*ADVERTISER, "cut", *cell).agg(indvar).join(sales, [*ADVERTISER, "date"])
+    both = cuts.unionByName(totals.withColumn("cut", F.lit("total")))
+    matrix = materialize(both.select(*ADVERTISER, "cut", *cell, "indvar", "kpi_raw"))
+
+    readable = F.left(F.regexp_replace(F.lower("cut"), "[^a-z0-9]+", "-"), F.lit(60))
+    name = F.concat_ws("-", readable, F.left(F.sha2("cut", 256), F.lit(24)))
+    writer = matrix.withColumn("name", name).hint("rebalance", "name").write.format("csv")
+    folder = PublishedFolder(spark, output or work_folder(spark, "ad-length-cuts"))
+    folder.publish_files(writer.options(**_EXACT_CSV), ["name"])
+    return matrix
+
+
 def daypart_cut_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled TV cost and sales for the cut ``total`` and for each ``daypart:<name>``."""
     feeds = read_feeds(spark, data_dir)
@@ -69,6 +100,16 @@ def daypart_cut_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("*", *offset_logs((*CATEGORIES, "kpi")))
 
 
+def _length_matrix(counts: DataFrame, kpi: DataFrame) -> DataFrame:
+    return _on_every_spine_day(counts, "ad_length", kpi).select(
+        *ADVERTISER,
+        "date",
+        "ad_length",
+        or_zero("indvar").alias("indvar"),
+        F.col("sales").alias("kpi_raw"),
+    )
+
+
 def _on_every_spine_day(figures: DataFrame, part: str, kpi: DataFrame) -> DataFrame:
     """Spread daily figures per advertiser and ``part`` over the spine; null where there are none.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import money_total
-from mixprep.operators.matrix import assemble_matrix, matrix_days
+from mixprep.operators.matrix import FeedOrder, assemble_matrix, matrix_days
 from mixprep.plans.matrices.from_feeds import COST_AND_SALES, feed_days
 from mixprep.session import work_folder
 from mixprep.settings import MatrixSettings
@@ -14,10 +14,16 @@ from mixprep.vocabulary import ADVERTISER, MONEY_TOTAL
 
 
 def build_matrix_files(
-    airings: DataFrame, kpi: DataFrame, vehicles: DataFrame, settings: MatrixSettings, output: str
+    airings: DataFrame,
+    kpi: DataFrame,
+    vehicles: DataFrame,
+    settings: MatrixSettings,
+    output: str,
+    order: FeedOrder | None = None,
 ) -> str:
     """Publish what ``build_matrix`` gives as one CSV file per series, and return their folder."""
-    matrix = assemble_matrix(matrix_days(airings, kpi, vehicles, settings), settings)
+    days = matrix_days(airings, kpi, vehicles, settings, order)
+    matrix = assemble_matrix(days, settings, in_feed_order=order is not None)
     return write_matrix_files(matrix, output, settings.by, settings.first_row_index)
 
 

@@ -1,9 +1,12 @@
 """Serve queued matrix requests, each with the settings of its own JSON config."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.airings import category_sums
+from mixprep.functions.configs import config_settings
 from mixprep.functions.numbers import finite
 from mixprep.operators.daily import current_kpi, current_vehicles, line_up, per_day
 from mixprep.operators.joins import DAYS_PER_SERIES, salted_join
@@ -15,12 +18,11 @@ from mixprep.sources.published import publish_table
 from mixprep.sources.tables import Feeds, read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, CATEGORIES, CHANNELS, MEASURES, VEHICLES, WEEKDAYS
 
-# The keys of a config, and the KPIs that it may name.
-MEASURE_KEY = "mediaCategoryIndependentVariable"
-KPI_KEY = "dependentVariable"
-DAY_OF_WEEK_KEY = "includeDayOfWeekVariable"
+# The KPIs that a request may name.
 KPI_NAMES = ("Sales", "Visits", "Leads")
-DEFAULT_KPI = "Sales"
+
+# For ``write_matrix_files``: a file has weekday columns only if its series has values in them.
+OPTIONAL_WEEKDAYS = {day: f"{day} IS NOT NULL" for day in WEEKDAYS}
 
 # Runs that agree on these columns have the same figures.
 _VARIANT = (*ADVERTISER, "measure", "kpi_name")
@@ -32,31 +34,17 @@ def resolve_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status`` is ``bad_config`` if the config is not a strictly valid JSON object, ``bad_kpi`` if
     it names no known KPI, and ``ok`` otherwise. Any measure but ``impressions`` means cost.
     """
-    runs = read_table(spark, data_dir, "model_runs").select(
-        "run_id",
-        *ADVERTISER,
-        _parse_config(F.col("config_json")).alias("config"),
-        F.json_object_keys("config_json").alias("given_keys"),
-    )
-    config = F.col("config")
-
-    def setting(key: str, value: Column, default: str | bool) -> Column:
-        given = F.array_contains("given_keys", key)
-        return F.when(config.isNotNull(), F.when(given, value).otherwise(default))
-
-    measure = F.when(config[MEASURE_KEY] == "impressions", "impressions").otherwise("cost")
-    known_kpi = F.when(config[KPI_KEY].isin(*KPI_NAMES), config[KPI_KEY])
-    kpi_name = setting(KPI_KEY, known_kpi, DEFAULT_KPI)
-    # As JSON text a string keeps its quotes, so "true" and "1" do not switch the weekdays on.
-    switched_on = F.to_json(config[DAY_OF_WEEK_KEY]).isin("true", "1", "1.0").eqNullSafe(True)
-    status = F.when(config.isNull(), "bad_config").when(kpi_name.isNull(), "bad_kpi")
+    config = config_settings(F.col("config_json"))
+    runs = read_table(spark, data_dir, "model_runs").withColumn("config", config)
+    kpi_name = F.when(F.col("config.kpi_name").isin(*KPI_NAMES), F.col("config.kpi_name"))
+    status = F.when(F.isnull("config"), "bad_config").when(kpi_name.isNull(), "bad_kpi")
     return runs.select(
         "run_id",
         *ADVERTISER,
         status.otherwise("ok").alias("status"),
-        setting(MEASURE_KEY, measure, "cost").alias("measure"),
+        "config.measure",
         kpi_name.alias("kpi_name"),
-        setting(DAY_OF_WEEK_KEY, switched_on, True).alias("day_of_week"),
+        "config.day_of_week",
     )
 
 
@@ -78,7 +66,7 @@ def configured_run_matrices(
     variants = accepted.select(*_VARIANT).distinct()
     shared = materialize(_variant_matrices(read_feeds(spark, data_dir), variants))
     weekdays_on = F.col("day_of_week")
-    matrices = (
+    matrices = materialize(
         salted_join(accepted, shared, _VARIANT, "run_id", partners=DAYS_PER_SERIES)
         .withColumns({day: F.when(weekdays_on, F.col(day)) for day in WEEKDAYS})
         .select("run_id", *shared.drop("measure", "kpi_name").columns)
@@ -88,54 +76,49 @@ def configured_run_matrices(
         f"{output}/matrices",
         ["run_id"],
         first_index=0,
-        only_if={day: f"{day} IS NOT NULL" for day in WEEKDAYS},
+        only_if=OPTIONAL_WEEKDAYS,
     )
     return matrices.drop(*LAYOUT_COLUMNS)
 
 
-def _parse_config(text: Column) -> Column:
-    """The known keys of a JSON object; null if the text is anything else.
+def tv_in_both_measures() -> list[Column]:
+    """Aggregates: each category's sum in each measure, named like the figures of a vehicle."""
+    return [
+        figure
+        for measure, suffix in MEASURES.items()
+        for figure in category_sums(measure, strict_flags=True, suffix=f"_{suffix}")
+    ]
+
+
+def matrix_of_measure(days: DataFrame, by: Sequence[str], in_feed_order: bool = False) -> DataFrame:
+    """The sparse matrix of days that have both measures, in the one that their ``measure`` names.
 
-    Spark ignores whatever follows the first JSON value. So the text is parsed as the first of two
-    array items, and the second, which the text cannot forge, has to come through intact.
+    All media columns are doubles, and those of the vehicles are called ``<vehicle>_value``.
     """
-    fields = f"{MEASURE_KEY}: string, {KPI_KEY}: string, {DAY_OF_WEEK_KEY}: variant"
-    seal = F.sha2(text, 256)
-    items = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')),
-        f"array<struct<{fields}, seal: string>>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    by_cost = F.col("measure") == "cost"
+    chosen = {
+        name: F.when(by_cost, F.col(f"{name}_spend")).otherwise(F.col(f"{name}_impressions"))
+        for name in CHANNELS
+    }
+    settings = MatrixSettings("kpi", preset="sparse", by=by)
+    matrix = assemble_matrix(days.withColumns(chosen), settings, in_feed_order)
+    neutral_names = {settings.vehicle_column(name): f"{name}_value" for name in VEHICLES}
+    media = [*(f"{name}_raw" for name in CATEGORIES), *neutral_names.values()]
+    return matrix.withColumnsRenamed(neutral_names).withColumns(
+        {name: F.col(name).cast("double") for name in media}
     )
-    return F.when(F.get(items, 1)["seal"] == seal, F.get(items, 0))
 
 
 def _variant_matrices(feeds: Feeds, variants: DataFrame) -> DataFrame:
     """One sparse matrix per requested advertiser, measure and KPI: at most six per advertiser."""
-    tv = [
-        figure
-        for measure, suffix in MEASURES.items()
-        for figure in category_sums(measure, strict_flags=True, suffix=f"_{suffix}")
-    ]
     days = line_up(
         ADVERTISER,
-        airings=per_day(feeds.airings).agg(*tv),
+        airings=per_day(feeds.airings).agg(*tv_in_both_measures()),
         kpi=current_kpi(feeds.kpi),
         vehicles=current_vehicles(feeds.vehicles),
     )
-    by_cost = F.col("measure") == "cost"
-    chosen = {
-        name: F.when(by_cost, F.col(f"{name}_spend")).otherwise(F.col(f"{name}_impressions"))
-        for name in CHANNELS
-    }
     outcomes = (
         F.when(F.col("kpi_name") == name, F.col(name.lower()).cast("double")) for name in KPI_NAMES
     )
-    chosen["kpi"] = finite(F.coalesce(*outcomes))
-
-    settings = MatrixSettings("kpi", preset="sparse", by=_VARIANT)
-    matrix = assemble_matrix(days.join(variants, list(ADVERTISER)).withColumns(chosen), settings)
-    neutral_names = {settings.vehicle_column(name): f"{name}_value" for name in VEHICLES}
-    media = [*(f"{name}_raw" for name in CATEGORIES), *neutral_names.values()]
-    return matrix.withColumnsRenamed(neutral_names).withColumns(
-        {name: F.col(name).cast("double") for name in media}
-    )
+    wanted = days.join(variants, list(ADVERTISER)).withColumn("kpi", finite(F.coalesce(*outcomes)))
+    return matrix_of_measure(wanted, _VARIANT)

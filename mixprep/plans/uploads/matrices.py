@@ -78,16 +78,18 @@ def transform_uploads(
     checks = check_files(headers, days, uploads.needed_headings(settings.kpi, settings.measure))
     problems = [checks.select(*uploads.FILE_KEYS, file_problem().alias("reason"))]
     if not settings.dense:
-        problems += _anchor_problems(checks, _side_by_side(days))
+        problems += anchor_problems(checks, days)
     rejected = publish_table(stack_tables(problems).dropna(subset="reason"), f"{output}/rejected")
 
-    accepted = _side_by_side(days.join(rejected, list(UPLOAD), "left_anti"))
+    accepted = side_by_side(days.join(rejected, list(UPLOAD), "left_anti"))
     matrix = materialize(assemble_matrix(accepted, settings, in_feed_order=not settings.dense))
     write_matrix_files(matrix, f"{output}/matrices", UPLOAD, settings.first_row_index)
     return matrix.drop(*ACTIVE_FLAGS)
 
 
-def _side_by_side(days: DataFrame) -> DataFrame:
+def side_by_side(
+    days: DataFrame, tv: tuple[str, ...] = CATEGORIES, other_media: tuple[str, ...] = VEHICLES
+) -> DataFrame:
     """``record_days`` in the shape of ``matrix_days``, with line numbers as positions."""
 
     def of_kind(kind: str, figures: tuple[str, ...]) -> DataFrame:
@@ -96,16 +98,17 @@ def _side_by_side(days: DataFrame) -> DataFrame:
 
     return line_up(
         UPLOAD,
-        airings=of_kind("airings", CATEGORIES).withColumnRenamed("first_line", "airing_position"),
+        airings=of_kind("airings", tv).withColumnRenamed("first_line", "airing_position"),
         kpi=of_kind("kpi", ("kpi",)).withColumnRenamed("first_line", "kpi_position"),
-        vehicles=of_kind("vehicles", VEHICLES).drop("first_line"),
+        vehicles=of_kind("vehicles", other_media).drop("first_line"),
     )
 
 
-def _anchor_problems(checks: DataFrame, days: DataFrame) -> list[DataFrame]:
+def anchor_problems(checks: DataFrame, days: DataFrame) -> list[DataFrame]:
     """The uploads whose matrix has no row to start from in file order."""
     no_anchor = checks.where("file_kind = 'airings' AND record_count = bad_count + undated_count")
-    not_found = with_feed_spine(days, UPLOAD).where("date = anchor_date AND NOT anchor_found")
+    spines = with_feed_spine(side_by_side(days, (), ()), UPLOAD)
+    not_found = spines.where("date = anchor_date AND NOT anchor_found")
     anchor = F.col("anchor_date").cast("string")
     unmatched = F.concat(F.lit("no record for the first airing's date, "), anchor)
     return [

@@ -20,17 +20,22 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_days(
-    lines: DataFrame, headers: DataFrame, figures: Mapping[str, Sequence[Column]] | None = None
+    lines: DataFrame,
+    headers: DataFrame,
+    figures: Mapping[str, Sequence[Column]] | None = None,
+    exponents: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Parse every record once and reduce each file to a row per ``date``.
 
     The rows carry the counts that ``check_files`` needs, and for each kind of file any further
-    aggregates in ``figures``. Bad and undated records fall under the null date.
+    aggregates in ``figures``. Bad and undated records fall under the null date. The other arguments
+    are those of ``parse_records``.
     """
     records = uploads.record_lines(lines, headers)
     bad = F.col("status") == "bad"
     return stack_tables(
-        uploads.parse_records(records, kind)
+        uploads.parse_records(records, kind, exponents, carried)
         .groupBy(*uploads.FILE_KEYS, F.col(uploads.date_column(kind)).alias("date"))
         .agg(
             F.count("*").alias("record_count"),
@@ -43,7 +48,9 @@ def record_days(
     )
 
 
-def check_files(headers: DataFrame, days: DataFrame, needed: Mapping[str, list[str]]) -> DataFrame:
+def check_files(
+    headers: DataFrame, days: DataFrame, needed: Mapping[str, list[str] | Column]
+) -> DataFrame:
     """Three rows per upload, from its ``file_headers`` and ``record_days``.
 
     A file is ``valid`` if it is present, has the ``needed`` columns and no bad record, and, unless

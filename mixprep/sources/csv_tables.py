@@ -4,17 +4,21 @@ These readers are strict: the first value that does not parse fails the job and
 error. For many files with differing headers, and a quarantine, see ``mixprep.sources.uploads``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixprep.functions.csv_fields import parse_date, parse_double, unless_missing
+from mixprep.functions.csv_fields import (
+    Parser,
+    parse_date,
+    parse_double,
+    unless_missing,
+    with_exponents,
+)
 from mixprep.sources.matrix_files import heading
 from mixprep.sources.uploads import LAYOUTS
 
-Parser = Callable[[Column], Column]
-
 
 def read_airings(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """An airing log. Columns that are not known, such as series keys, stay as text."""
@@ -51,4 +55,4 @@ def _read_text_fields(spark: SparkSession, path: str, encoding: str) -> DataFram
 def _parsed(name: str, parse: Parser) -> Column:
     text = unless_missing(F.col(f"`{name}`"))
     complaint = F.raise_error(F.concat(F.lit(f"Invalid {name}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(parse(text), complaint))
+    return F.when(text.isNotNull(), F.coalesce(with_exponents(parse)(text), complaint))

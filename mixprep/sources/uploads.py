@@ -5,7 +5,8 @@ are parsed where they lie, against their file's header, so one huge file spreads
 like a million small ones.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +28,7 @@ FILE_NAMES = {
     "kpi": ("kpi.csv", "filteredkpi.csv", "KPIDATA.csv"),
     "vehicles": ("vehicles.csv", "filteredmediavehicle.csv", "media.csv"),
 }
+CONFIG_NAMES = ("config.json", "configs.txt")
 
 # The known columns of each kind of file, date first. In a KPI file all others are outcomes.
 LAYOUTS = {
@@ -66,7 +68,7 @@ def needed_headings(kpi: str = "Sales", measure: str = "cost") -> dict[str, list
     }
 
 
-def missing_headings(needed: list[str]) -> Column:
+def missing_headings(needed: list[str] | Column) -> Column:
     """Those of ``needed`` that a file's ``headings`` lack, in order and joined by commas."""
     return F.array_join(F.array_except(F.lit(needed), F.coalesce("headings", F.array())), ",")
 
@@ -106,68 +108,103 @@ def record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame, kind: str) -> DataFrame:
+def parse_records(
+    records: DataFrame, kind: str, exponents: bool = False, carried: Sequence[str] = ()
+) -> DataFrame:
     """Type the ``record_lines`` of one kind of file.
 
     The result has the line itself, a ``status`` and the columns of ``LAYOUTS[kind]``; for KPI files
     also ``outcomes``, a map from heading to number. The status is ``bad`` for broken quoting, a
     wrong number of fields or an invalid value, and then all values are null. Otherwise it is
-    ``undated`` or ``ok``.
+    ``undated`` or ``ok``. With ``exponents``, a number like ``1e+05`` is valid. ``carried`` names
+    further columns of the headers to keep.
     """
     records = records.where(F.col("file_kind") == kind)
-    steps = _parsing_steps(kind)
+    steps = _parsing_steps(kind, exponents)
     for step in steps:
         records = records.withColumns(step)
-    return records.select(*FILE_KEYS, "line_no", "file_charset", "line_bytes", *steps[-1])
+    return records.select(*FILE_KEYS, "line_no", "file_charset", "line_bytes", *carried, *steps[-1])
 
 
-def read_upload_files(spark: SparkSession, folder: str, charset: str = "UTF-8") -> DataFrame:
+def read_upload_files(spark: SparkSession, folder: str, charset: str | None = "UTF-8") -> DataFrame:
     """The table of lines for the CSV files in and below ``folder`` that have one of ``FILE_NAMES``.
 
-    Files in the same folder form an upload, and that folder's name is its ``upload_id``. Large
-    files are read in splits. The lines are stored first, which fixes their order for numbering.
+    Files in the same folder form an upload, and that folder's name is its ``upload_id``. A file may
+    also come in parts, as Spark writes it: ``upload_id=<id>/name=<file name>/part-*``. Lines end
+    in LF or CR LF. Without a ``charset``, a line that is not UTF-8 is taken to be Latin-1.
+
+    Large files are read in splits. The lines are stored first, which fixes their order.
     """
     kinds = {name: kind for kind, names in FILE_NAMES.items() for name in names}
     kind_of = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
-    known_names = "{" + ",".join(kinds) + "}"
-    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=known_names)
-    # The path is a URI, in which a plus is itself and not a space.
-    parent = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
-    unnumbered = files.select(
-        F.url_decode(F.replace(parent, F.lit("+"), F.lit("%2B"))).alias("upload_id"),
-        kind_of[F.col("_metadata.file_name")].alias("file_kind"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
+    line = F.col("value").cast("binary")
+    end = F.length(line) - F.endswith(line, F.lit(b"\r")).cast("int")
+    unnumbered = _named_files(spark, folder, kinds, lineSep="\n").select(
+        "upload_id",
+        kind_of[F.col("name")].alias("file_kind"),
+        "file",
+        "path",
+        "split",
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").cast("binary").alias("line_bytes"),
+        F.substr(line, F.lit(1), end).alias("line_bytes"),
     )
     stored = publish_table(unnumbered, work_folder(spark, "upload-lines"), "file_kind")
 
     whole_file = Window.partitionBy(*FILE_KEYS)
-    earlier_splits = whole_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_splits = whole_file.orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
     one_file = F.assert_true(
-        F.col("path") == F.min("path").over(whole_file),
+        F.col("file") == F.min("file").over(whole_file),
         F.concat(F.lit("Another file has the same folder name and kind as "), "path"),
     )
     shift = or_zero(F.sum("line_count").over(earlier_splits)) - F.col("first_position") + 1
     splits = (
-        stored.groupBy(*FILE_KEYS, "path", "split")
+        stored.groupBy(*FILE_KEYS, "file", "path", "split")
         .agg(F.count("*").alias("line_count"), F.min("position").alias("first_position"))
         .select("path", "split", F.when(one_file.isNull(), shift).alias("shift"))
     )
     splits = publish_table(splits, work_folder(spark, "upload-splits"))
+    is_utf8 = F.is_valid_utf8(F.col("line_bytes").cast("string"))
     return lookup_join(stored, splits, ["path", "split"], spread_by="position").select(
         *FILE_KEYS,
         (F.col("position") + F.col("shift")).alias("line_no"),
-        F.lit(charset).alias("file_charset"),
+        F.lit(charset or F.when(is_utf8, "UTF-8").otherwise(csv.LATIN_1)).alias("file_charset"),
         "line_bytes",
     )
 
 
+def read_upload_configs(spark: SparkSession, folder: str) -> DataFrame:
+    """``upload_id`` and ``config_json`` of the files below ``folder`` with ``CONFIG_NAMES``."""
+    text = csv.without_byte_order_mark(F.col("value").cast("binary")).cast("string")
+    files = _named_files(spark, folder, CONFIG_NAMES, wholetext=True)
+    return files.select("upload_id", text.alias("config_json"))
+
+
+def _named_files(
+    spark: SparkSession, folder: str, names: Collection[str], **options: str | bool
+) -> DataFrame:
+    """The text of the files with these ``names``, with their upload and where it was read."""
+    place = f"(.*/(?:upload_id=)?([^/]+)/(?:name=)?({'|'.join(map(re.escape, names))}))"
+    file, upload, name = (
+        F.regexp_extract("_metadata.file_path", f"{place}(?:/part-[^/]*)?$", group)
+        for group in (1, 2, 3)
+    )
+    texts = spark.read.text(folder, recursiveFileLookup=True, **options)
+    return texts.where(name != "").select(
+        # The path is a URI, in which a plus is itself and not a space.
+        F.url_decode(F.replace(upload, F.lit("+"), F.lit("%2B"))).alias("upload_id"),
+        name.alias("name"),
+        file.alias("file"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "value",
+    )
+
+
 @cache
-def _parsing_steps(kind: str) -> tuple[Mapping[str, Column], ...]:
+def _parsing_steps(kind: str, exponents: bool) -> tuple[Mapping[str, Column], ...]:
     """The columns that lead from a line to its values. Each step builds on the one before it."""
-    layout = LAYOUTS[kind]
+    notation = csv.with_exponents if exponents else lambda parse: parse
+    layout = {name: notation(parse) for name, parse in LAYOUTS[kind].items()}
     texts = {f"{name}_text": csv.unless_missing(F.get("fields", f"{name}_at")) for name in layout}
     values = {
         name: (csv.unescape if parse is csv.parse_text else parse)(F.col(f"{name}_text"))
@@ -176,7 +213,8 @@ def _parsing_steps(kind: str) -> tuple[Mapping[str, Column], ...]:
     faults = [F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in layout]
     if kind == "kpi":
         texts["outcome_texts"] = _outcome_texts()
-        values["outcomes"] = F.transform_values("outcome_texts", lambda _, t: csv.parse_double(t))
+        number = notation(csv.parse_double)
+        values["outcomes"] = F.transform_values("outcome_texts", lambda _, text: number(text))
         faults.append(_filled_entries("outcomes") < _filled_entries("outcome_texts"))
 
     misshapen = F.col("fields").isNull() | (F.size("fields") != F.col("field_count"))

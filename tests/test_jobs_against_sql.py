@@ -4,11 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from mixprep.plans.audits import airing_log, drift, feeds, matrix_rules, sales
+from mixprep.plans.audits import airing_log, drift, feeds, matrix_rules, prices, sales
 from mixprep.plans.features import adstock, screening, transforms
 from mixprep.plans.matrices import breakdowns, export, from_feeds
 from mixprep.plans.reports import flights, spend
-from mixprep.plans.upkeep import backfill, corrections, refresh, vehicle_days
+from mixprep.plans.upkeep import backfill, corrections, history, refresh, vehicle_days
 from mixprep.sql_text import sql_text
 from mixprep.streaming import billing, late_airings, live_matrix, totals, versions
 from tests.support import assert_matches_sql
@@ -21,9 +21,11 @@ NAMED_LIKE_THEIR_STATEMENT = [
     from_feeds.feed_order_matrix,
     corrections.corrected_dense_matrix,
     corrections.correction_impact,
+    history.airing_history,
     export.export_matrix_files,
     breakdowns.ad_length_counts,
     breakdowns.ad_length_matrix,
+    breakdowns.ad_length_cut_matrix,
     breakdowns.daypart_cut_matrix,
     transforms.model_calendar,
     transforms.centered_features,
@@ -48,6 +50,7 @@ NAMED_LIKE_THEIR_STATEMENT = [
     sales.kpi_gaps,
     sales.kpi_outlier_days,
     drift.run_input_drift,
+    prices.media_price_audit,
     spend.daily_category_totals,
     spend.channel_mix,
     spend.placement_spend_rollup,

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from mixprep.models.design import CHANNEL_TERMS
+from mixprep.models.design import CHANNEL_TERMS, model_rows
 from mixprep.models.forecast import forecast_holdout, sales_holdout_forecast
 from mixprep.models.hierarchical import fit_hierarchy, hierarchical_mix_model
+from mixprep.models.imputation import impute_missing_sales, impute_sales
 from mixprep.models.prices import estimate_airing_prices, price_spots
 from mixprep.models.saturation import fit_saturation, saturation_response_curves
 from mixprep.plans.matrices.from_feeds import feed_matrix
@@ -118,13 +119,26 @@ def test_saturation_recovers_planted_curves_despite_spikes(spark):
     for channel, row in found.items():
         shape = (row["decay"], row["half_saturation"] / row["usual_spend"], row["ceiling"])
         assert shape == pytest.approx(planted[channel], rel=0.02)
-        assert row["r_squared"] > 0.99
+        # The spikes are nearly all of the variance, and no curve explains them.
+        spikes = 0.95 * sales[::150]
+        unexplained = spikes @ spikes / count / sales.var()
+        assert row["r_squared"] == pytest.approx(1 - unexplained, abs=1e-3)
+        assert row["holdout_error"] < 0.1
+
+
+def test_curves_predict_held_out_days_better_than_the_calendar_alone(spark, sample_dir):
+    curves = as_pandas(saturation_response_curves(spark, sample_dir))
+    assert curves.groupby("advertiser_id")["holdout_error"].first().median() < 0.95
 
 
 def test_response_curves_start_at_zero_and_flatten(spark, data_dir):
     curves = as_pandas(saturation_response_curves(spark, data_dir)).sort_values("step")
+    statuses = dict(zip(curves["advertiser_id"], curves["status"]))
+    assert statuses.keys() >= plain.series(data_dir).keys()
+    for key, _, terms in plain.fitted_series(data_dir):
+        assert statuses[key] == "fitted" or not set(terms) & set(CHANNEL_TERMS)
+    curves = curves[curves["status"] == "fitted"]
     assert curves.notna().all(axis=None)
-    assert curves.empty == (not plain.series(data_dir))
     for _, curve in curves.groupby(["advertiser_id", "channel"]):
         slopes = np.diff(curve["added_sales"]) / np.diff(curve["daily_spend"])
         assert curve["added_sales"].iloc[0] == 0
@@ -166,3 +180,56 @@ def test_the_hierarchy_serves_every_advertiser_with_a_model_row(spark, data_dir)
     keys = sorted((row["advertiser_id"], row["channel"]) for row in result)
     assert keys == sorted((key, channel) for key in served for channel in CHANNELS)
     assert all(row["lower_bound"] < row["effect"] < row["upper_bound"] for row in result)
+    assert all(row["converged"] for row in result)
+
+
+def test_a_hierarchy_that_has_not_settled_says_so(spark, awkward_dir):
+    result = rows_of(fit_hierarchy(model_rows(spark, awkward_dir), max_passes=1))
+    assert result and not any(row["converged"] for row in result)
+
+
+def test_every_campaign_day_gets_sales(spark, data_dir):
+    result = impute_missing_sales(spark, data_dir)
+    statement = f"""
+        WITH spine AS ({sql_text("spine")}),
+        days AS (
+            SELECT advertiser_id, unnest(generate_series(first, max(date), INTERVAL 1 DAY)) AS date
+            FROM spine
+            JOIN (SELECT advertiser_id, min(airing_date) AS first FROM airings GROUP BY ALL)
+            USING (advertiser_id)
+            GROUP BY advertiser_id, first
+            HAVING count(sales) > 0
+        )
+        SELECT advertiser_id, date::DATE AS date,
+               CASE WHEN sales IS NULL THEN 'missing'
+                    WHEN count(sales) OVER (PARTITION BY advertiser_id ORDER BY date) % 10 = 0
+                    THEN 'test' ELSE 'train' END AS split_name,
+               sales AS reported_sales
+        FROM days LEFT JOIN spine USING (advertiser_id, date)
+    """
+    assert_matches_sql(result.drop("estimated_sales", "filled_sales"), data_dir, statement)
+    for row in rows_of(result):
+        source = "estimated_sales" if row["split_name"] == "missing" else "reported_sales"
+        assert np.isfinite(row["estimated_sales"]) and row["filled_sales"] == float(row[source])
+
+
+def test_imputed_sales_beat_interpolation_on_held_out_days(spark, sample_dir):
+    ratios, result = [], as_pandas(impute_missing_sales(spark, sample_dir)).sort_values("date")
+    for _, rows in result.groupby("advertiser_id"):
+        train, test = (np.flatnonzero(rows["split_name"] == split) for split in ("train", "test"))
+        sales = rows["reported_sales"].to_numpy(float)
+        guesses = rows["estimated_sales"].iloc[test], np.interp(test, train, sales[train])
+        own, baseline = (np.abs(guess - sales[test]).sum() for guess in guesses)
+        if len(test) >= 3 and baseline:
+            ratios.append(own / baseline)
+    assert len(ratios) >= 30 and np.median(ratios) <= 0.65
+
+
+def test_held_out_sales_do_not_reach_the_imputation(spark, awkward_dir):
+    feeds = read_feeds(spark, awkward_dir)
+    honest = rows_of(impute_sales(feeds).where("advertiser_id = 1 AND split_name = 'test'"))
+    factor = F.when(F.col("kpi_date").isin([row["date"] for row in honest]), 0).otherwise(1)
+    sales = (F.col("sales") * factor).cast("decimal(18,2)")
+    altered = impute_sales(feeds._replace(kpi=feeds.kpi.withColumn("sales", sales)))
+    found = dict(altered.where("advertiser_id = 1").select("date", "estimated_sales").collect())
+    assert honest and all(found[row["date"]] == row["estimated_sales"] for row in honest)

@@ -12,6 +12,7 @@ from mixprep.models.algebra import two_sided_p_value
 from mixprep.models.carryover import adstock_decay_search
 from mixprep.models.collinearity import prune_collinear_channels, variance_inflation_factors
 from mixprep.models.constrained import nonnegative_mix_regression, ridge_mix_regression
+from mixprep.models.networks import network_sales_effects
 from mixprep.models.planning import (
     budget_reallocation,
     channel_contributions,
@@ -305,3 +306,46 @@ def test_bootstrap_bounds_lie_near_the_percentiles_of_literal_resamples(spark, d
 def test_bootstrap_repeats_itself(spark, awkward_dir):
     first, second = (rows_of(bootstrap_channel_intervals(spark, awkward_dir)) for _ in range(2))
     assert_same_rows(first, second, rel=0, near_zero=0)
+
+
+def test_a_starved_bootstrap_fails_by_name(spark, tmp_path):
+    # The only airing lies in one week, so a resample without that week has no unique fit.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(number) for number in range(42)]
+    row = {"advertiser_id": 77, "received_at": dt.datetime(2024, 6, 1)}
+    spot = {"airing_id": 1, "airing_date": days[0], "airing_cost": 5, "local_cover_up": 1}
+    reports = [{"kpi_row_id": n, "kpi_date": days[n], "sales": 1 + n**2 % 11} for n in range(42)]
+    data_dir = write_tables(tmp_path, airings=[row | spot], kpi=[row | day for day in reports])
+    (interval,) = rows_of(bootstrap_channel_intervals(spark, data_dir))
+    assert interval["lower_bound"] < interval["upper_bound"]
+    with pytest.raises(Exception, match="Advertiser 77: only"):
+        rows_of(bootstrap_channel_intervals(spark, data_dir, max_draws=1_000))
+
+
+def test_network_weights_equal_those_of_dense_coordinate_descent(spark, data_dir):
+    days = duck(data_dir, f"FROM ({sql_text('spine')}) WHERE sales IS NOT NULL").to_pandas()
+    statement = f"""
+        SELECT advertiser_id, airing_date AS date, network, coalesce(sum(cost), 0) AS cost
+        FROM ({sql_text("valued_airings")}) WHERE network IS NOT NULL AND date IS NOT NULL
+        GROUP BY ALL
+    """
+    spent, expected = duck(data_dir, statement).to_pandas(), []
+    for key, rows in days.groupby("advertiser_id"):
+        if len(rows) < 30 or rows["sales"].nunique() == 1:
+            continue
+        own = spent[spent["advertiser_id"] == key].set_index(["date", "network"])["cost"]
+        costs = own.unstack(fill_value=0).reindex(rows["date"], fill_value=0)
+        costs = costs.loc[:, costs.nunique() > 1]
+        table = pd.DataFrame(np.column_stack([costs, rows["sales"]]).astype(float))
+        spread = table.std(ddof=0).to_numpy()
+        within = (table - table.groupby(rows["weekday"].to_numpy()).transform("mean")) / spread
+        gram, weights = (within.T @ within).to_numpy() / len(rows), np.zeros(costs.shape[1])
+        before = weights + 1
+        while np.abs(weights - before).sum() > 1e-12:
+            before = weights.copy()
+            for at in range(len(weights)):
+                pull = gram[at, -1] - gram[at, :-1] @ weights + gram[at, at] * weights[at]
+                weights[at] = max(pull - 0.05, 0) / (gram[at, at] + 0.05)
+        for network, weight, scale in zip(costs, weights.tolist(), (spread[-1] / spread).tolist()):
+            identity = {"advertiser_id": key, "network": network, "cost": sum(costs[network])}
+            expected.append(identity | {"weight": weight, "sales_per_dollar": weight * scale})
+    assert_same_rows(rows_of(network_sales_effects(spark, data_dir)), expected, 1e-3, 1e-6)

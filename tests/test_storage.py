@@ -1,6 +1,7 @@
 """Stored results survive failed, repeated and reordered writes."""
 
 import datetime as dt
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,16 +9,25 @@ from pyspark.sql import functions as F
 
 from mixprep.operators.arrivals import arrival_periods
 from mixprep.plans.upkeep import backfill
-from mixprep.plans.upkeep.corrections import SpotTable
+from mixprep.plans.upkeep.corrections import SpotTable, merge_airing_corrections
+from mixprep.plans.upkeep.history import SpotHistory, airing_history
 from mixprep.plans.upkeep.refresh import MATRIX_KEYS, refresh_dense_matrix
 from mixprep.plans.upkeep.vehicle_days import VehicleDays
 from mixprep.session import shared_folder, work_folder
-from mixprep.sources.keyed_table import KeyedTable, row_changes
+from mixprep.sources.keyed_table import BUCKETS_SETTING, KeyedTable, row_changes
 from mixprep.sources.monthly_table import MonthlyTable
-from mixprep.sources.published import PublishedFolder, publish_table, read_published
+from mixprep.sources.published import BatchLog, PublishedFolder, publish_table, read_published
 from mixprep.sources.tables import read_table
 from mixprep.sql_text import sql_text
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    session_settings,
+    stopped_before_the_manifest,
+    table_rows,
+    write_tables,
+)
 
 
 def pairs(spark, content):
@@ -25,6 +35,12 @@ def pairs(spark, content):
     return spark.sql(f"SELECT key, int(value) AS value FROM VALUES {rows} AS t (key, value)")
 
 
+def assert_quarantined_once(table, data_dir):
+    delivered = {row["correction_id"]: row for row in table_rows(data_dir, "airing_corrections")}
+    unknown = [row for row in delivered.values() if row["change_type"] not in ("upsert", "cancel")]
+    assert_same_rows(rows_of(table.quarantine.read()), unknown)
+
+
 def test_a_failed_write_leaves_the_previous_table_in_force(spark, tmp_path):
     publish_table(spark.range(3), tmp_path)
     failing = spark.range(0, 9, 1, 3).where("id < 8 OR raise_error('lost') IS NULL")
@@ -60,19 +76,96 @@ def test_a_keyed_table_follows_its_changes_through_compactions(spark, tmp_path):
     ]
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    def buckets(files):
+        return {Path(file).parent.name for file in files}
+
+    with session_settings(spark, {BUCKETS_SETTING: "8"}):
+        table = KeyedTable(spark, tmp_path, ["key"], compact_after=3)
+        table.replace(spark.range(80_000).selectExpr("int(id) AS key", "hash(id) AS value"))
+    base = set(tmp_path.rglob("*.parquet"))
+    for number in range(6):
+        table.upsert(pairs(spark, {7: number}), str(number))
+
+    found = table.read(spark.range(7, 8).toDF("key"))
+    written = set(tmp_path.rglob("*.parquet")) - base
+    assert found.collect() == [(7, 5)] and table.read().count() == 80_000
+    assert len(found.inputFiles()) <= 3 and len(buckets(base)) == 8
+    assert len(buckets([*found.inputFiles(), *written])) == 1
+    # The small layers were merged with each other, and the large one below was left alone.
+    assert sum(file.stat().st_size for file in written) < min(file.stat().st_size for file in base)
+    expired = PublishedFolder(spark, tmp_path).superseded()
+    assert expired and not any(old in file for old in expired for file in table.read().inputFiles())
+
+
+def test_a_deletion_outlives_a_merge_that_stops_above_the_deleted_row(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], compact_after=3)
+    table.replace(spark.range(30_000).selectExpr("int(id) AS key", "hash(id) AS value"))
+    table.merge(pairs(spark, {7: 0}).withColumn("change_type", F.lit("deleted")), "gone")
+    for number in range(3):
+        table.upsert(pairs(spark, dict.fromkeys(range(8, 30), number)), str(number))
+    assert list(tmp_path.glob("*-compacted")) and table.read().count() == 29_999
+
+
+def test_a_log_skips_a_write_that_was_complete_but_never_published(spark, tmp_path, monkeypatch):
+    log = BatchLog(spark, tmp_path)
+    log.append(spark.range(1), "first")
+    with stopped_before_the_manifest(monkeypatch):
+        log.append(spark.range(1, 2), "second")
+    assert log.read().collect() == [(0,)]
+    for batch, start in [("second", 1), ("third", 2), ("first", 8), ("second", 9)]:
+        log.append(spark.range(start, start + 1), batch)
+    assert sorted(log.read().collect()) == [(0,), (1,), (2,)]
+    assert len(PublishedFolder(spark, tmp_path).superseded()) == 1
+
+
 def test_corrections_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
     corrections = read_table(spark, awkward_dir, "airing_corrections")
     periods = arrival_periods([corrections], 3)
     for period in [*reversed(periods), periods[0]]:
         table = SpotTable(spark, tmp_path)
-        table.start_from(read_table(spark, awkward_dir, "airings"))
+        table.log(read_table(spark, awkward_dir, "airings"), "all")
         table.merge(corrections.where(period.holds), period.name)
-    delivered = table_rows(awkward_dir, "airing_corrections")
-    unknown = [row for row in delivered if row["change_type"] not in ("upsert", "cancel")]
-    assert_same_rows(rows_of(table.quarantine.read()), unknown)
-
     table.merge(corrections, "everything-again")
     assert_matches_sql(table.read(), awkward_dir, sql_text("corrected_spots"))
+    assert_quarantined_once(table, awkward_dir)
+
+
+def test_a_second_merge_takes_in_new_spots_and_corrections(spark, awkward_dir, early_dir, tmp_path):
+    for data_dir, batches in [(early_dir, 1), (awkward_dir, 2)]:
+        spots = merge_airing_corrections(spark, data_dir, tmp_path, batches)
+        assert_matches_sql(spots, data_dir, sql_text("corrected_spots"))
+    assert_quarantined_once(SpotTable(spark, tmp_path), awkward_dir)
+
+
+def test_a_stopped_history_catches_up_with_late_rows(
+    spark, awkward_dir, early_dir, tmp_path, monkeypatch
+):
+    with stopped_before_the_manifest(monkeypatch, skip=1):
+        airing_history(spark, early_dir, tmp_path, batches=1)
+    airing_history(spark, awkward_dir, tmp_path, batches=1)
+    written = sorted(tmp_path.rglob("*"))
+    repeated = airing_history(spark, awkward_dir, tmp_path, batches=1)
+    assert sorted(tmp_path.rglob("*")) == written
+    assert_matches_sql(repeated, awkward_dir, sql_text("airing_history"))
+    standing = f"SELECT * EXCLUDE origin FROM ({sql_text('corrected_spots')})"
+    assert_matches_sql(SpotHistory(spark, tmp_path).as_of(dt.datetime.max), awkward_dir, standing)
+
+
+def test_a_second_refresh_takes_in_what_came_since(spark, awkward_dir, early_dir, tmp_path):
+    for data_dir in (early_dir, awkward_dir):
+        standing = refresh_dense_matrix(spark, data_dir, tmp_path).where("change_type != 'deleted'")
+        assert_matches_sql(standing.drop("change_type"), data_dir, sql_text("dense_matrix"))
+
+
+def test_a_backfill_adds_a_month_that_lies_between_finished_ones(spark, tmp_path_factory):
+    output = tmp_path_factory.mktemp("months")
+    spot = {"advertiser_id": 1, "local_cover_up": 1, "received_at": dt.datetime(2024, 6, 1)}
+    for months in ([1, 3], [1, 2, 3, 4]):
+        airings = [{**spot, "airing_id": n, "airing_date": dt.date(2024, n, 9)} for n in months]
+        data_dir = write_tables(tmp_path_factory.mktemp("log"), airings=airings)
+        totals = rows_of(backfill.backfill_category_totals(spark, data_dir, output))
+        assert sorted(row["month_start"].month for row in totals) == months
 
 
 def test_vehicle_reports_count_once_even_in_overlapping_batches(spark, awkward_dir, tmp_path):
@@ -82,6 +175,14 @@ def test_vehicle_reports_count_once_even_in_overlapping_batches(spark, awkward_d
     assert_matches_sql(VehicleDays(spark, tmp_path).read(), awkward_dir, sql_text("vehicle_days"))
 
 
+def test_a_stop_between_two_tables_is_made_good(spark, awkward_dir, tmp_path, monkeypatch):
+    reports = read_table(spark, awkward_dir, "vehicles")
+    with stopped_before_the_manifest(monkeypatch, skip=1):
+        VehicleDays(spark, tmp_path).upsert(reports.where("vehicle_row_id > 500"), "stopped")
+    VehicleDays(spark, tmp_path).upsert(reports, "cut-differently")
+    assert_matches_sql(VehicleDays(spark, tmp_path).read(), awkward_dir, sql_text("vehicle_days"))
+
+
 def test_a_repeated_refresh_changes_nothing(spark, awkward_dir, tmp_path):
     refresh_dense_matrix(spark, awkward_dir, tmp_path)
     written = sorted(tmp_path.rglob("*"))
@@ -101,12 +202,14 @@ def test_a_stopped_backfill_goes_on_and_one_month_can_be_redone(spark, awkward_d
 
     totals = backfill.backfill_category_totals(spark, awkward_dir, tmp_path)
     assert_matches_sql(totals, awkward_dir, sql_text("monthly_category_totals"))
-    assert sorted(table.finished_spans()) == [(months[0], months[2]), (months[3], months[-1])]
+    assert table.finished_months() == set(months)
+    writes = [path.name.partition("-")[2] for path in sorted(tmp_path.glob("0*"))]
+    assert writes == [f"{months[0]}..{months[2]}", f"{months[3]}..{months[-1]}"]
 
     may = dt.date(2024, 5, 1)
     kept = (F.col("month_start") != may) | (F.col("advertiser_id") == 1)
     expected = rows_of(table.read().where(kept))
-    backfill.write_months(airings.where("advertiser_id = 1"), table, may, may)
+    backfill.write_months(airings.where("advertiser_id = 1"), table, [may])
     assert_same_rows(rows_of(table.read()), expected)
 
 
