@@ -1,6 +1,8 @@
 """From raw documents to a plan of training sequences.
 
 Each stage takes what the one before kept. The models are learned from the stage's own input.
+The filters return the rows that they keep unchanged, with all their columns, whatever these are
+called. Texts of any length are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +17,32 @@ from mixprep.session import work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the language identifier rejects."""
+    """Drop the documents that the language identifier rejects.
+
+    Among them are null texts, texts without a letter, and all texts if no row has a ``lang`` to
+    learn from. A null in any other column, a row's own ``lang`` included, and repeats do no harm.
+    """
     return rows_where(docs, fit_language_identifier(docs).identify, ~F.col("rejected"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, null and blank ones among them.
+
+    Only the text counts, so repeated rows stay or go together.
+    """
     return rows_where(docs, fit_quality_classifier(docs).classify, F.col("kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: that with the least id, null ids coming last.
+
+    Repeated rows are duplicates, and so are all texts that are null or have no words.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
+    """Place every piece of every row in a training sequence. A null text is only the end id."""
     return packing_plan(docs)
 
 
