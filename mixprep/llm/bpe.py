@@ -29,13 +29,11 @@ from mixprep.llm.merge_tree import GONE, MergeTable
 from mixprep.llm.tokens import (
     ENCODE_SLICE_BYTES,
     WordwiseEncoder,
+    byte_alphabet,
     is_plain_byte_level,
     read_tokenizer,
 )
 
-# The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -43,17 +41,13 @@ class BpeCodec:
     """Encodes and decodes Arrow arrays with the vocabulary of one tokenizer file."""
 
     def __init__(self, config: dict) -> None:
-        vocabulary = config["model"]["vocab"]
-        others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-        letter_of = {byte: chr(byte) for byte in _PRINTABLE_BYTES}
-        letter_of |= {byte: chr(0x100 + at) for at, byte in enumerate(others)}
-        byte_of = {letter: byte for byte, letter in letter_of.items()}
+        vocabulary, byte_of = config["model"]["vocab"], byte_alphabet()
         pairs = (
             pair.split(" ") if isinstance(pair, str) else pair for pair in config["model"]["merges"]
         )
 
         self._merges = MergeTable([[vocabulary[t] for t in (a, b, a + b)] for a, b in pairs])
-        self._byte_ids = np.array([vocabulary[letter_of[byte]] for byte in range(256)])
+        self._byte_ids = np.array([vocabulary[sign] for sign in sorted(byte_of, key=byte_of.get)])
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._split_at_added = re.compile(f"({longest_first or '(?!)'})").split
@@ -134,9 +128,6 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFra
 
 def _codec(spark: SparkSession, tokenizer_path: str | None) -> Callable[[], BpeCodec]:
     definition = read_tokenizer(tokenizer_path)
-    config = json.loads(definition)
-    model = config["model"]
-    is_plain_bpe = model["type"] == "BPE" and not any(map(model.get, _UNSUPPORTED))
-    if not (is_plain_bpe and is_plain_byte_level(config)):
+    if not is_plain_byte_level(json.loads(definition)):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
     return once_per_worker(spark, lambda: BpeCodec(json.loads(definition)))

@@ -1,7 +1,7 @@
 """Token ids from the ``tokenizers`` library, with each distinct word encoded once per worker.
 
-Byte-level BPE never merges across the cuts of its pre-tokenizer. Texts are split at those cuts
-that two neighbouring bytes prove, and the ids of the resulting words are remembered.
+Byte-level BPE never merges across the cuts of its pre-tokenizer, nor across two bytes that no token
+has side by side. Texts are split where their bytes prove either, and the words' ids are kept.
 """
 
 import json
@@ -12,11 +12,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mixprep.llm.batches import (
+    HASH_MULTIPLIER,
     binary_array,
     byte_view,
     list_array,
@@ -27,14 +29,21 @@ from mixprep.llm.batches import (
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Looking words up costs a pass over all remembered ones, which a larger slice repays.
-ENCODE_SLICE_BYTES = 8 << 20
+# A word is looked up once per slice, which favours larger slices than usual.
+ENCODE_SLICE_BYTES = 4 << 20
 
-# A worker remembers about a million words.
-_REMEMBERED_BYTES = 20 << 20
+# A worker remembers about two million words, and then starts afresh.
+_REMEMBERED_BYTES = 32 << 20
+_SLOT_BITS = 23
 _NEW_WORDS_AT_ONCE = 32_768
 
-_CUT_BEFORE, _CUT_BETWEEN = 1, 2
+_CUT_BEFORE, _CUT_BETWEEN, _DOUBTFUL = 1, 2, 3
+
+# The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# The first bytes of Unicode's white space beyond ASCII.
+_MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
+_BPE_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -47,10 +56,12 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def is_plain_byte_level(config: dict) -> bool:
-    """Whether a tokenizer's only text handling is the byte-level split and literal added tokens."""
+    """Whether a tokenizer is nothing but literal added tokens, the byte-level split and BPE."""
     splitter = config["pre_tokenizer"] or {}
     return (
         config["normalizer"] is None
+        and config["model"].get("type") == "BPE"
+        and not any(map(config["model"].get, _BPE_VARIANTS))
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -61,6 +72,13 @@ def is_plain_byte_level(config: dict) -> bool:
     )
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for."""
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    shifted = {chr(0x100 + at): byte for at, byte in enumerate(others)}
+    return {chr(byte): byte for byte in _PRINTABLE_BYTES} | shifted
+
+
 class WordwiseEncoder:
     """Encodes whole texts through a function that is only asked for words it has not seen lately.
 
@@ -70,8 +88,7 @@ class WordwiseEncoder:
     def __init__(self, config: dict, encode_words: Callable[[pa.Array], pa.Array]) -> None:
         self._encode_words = encode_words
         self._cuts = _proven_cuts(config).ravel()
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._forget()
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """One list of ids per text, followed by ``end_id`` if there is one."""
@@ -81,6 +98,9 @@ class WordwiseEncoder:
         is_cut[text_offsets] = True
         # The last byte of one text and the first of the next prove nothing.
         proven[is_cut[1:-1]] = 0
+        # Nor does the end of a character that may be white space.
+        doubtful = np.flatnonzero(proven == _DOUBTFUL)
+        proven.put([doubtful + 1, doubtful + 2], 0, mode="clip")
         is_cut[:-2] |= proven == _CUT_BEFORE
         is_cut[1:-1] |= proven == _CUT_BETWEEN
         word_offsets = np.flatnonzero(is_cut)
@@ -92,20 +112,29 @@ class WordwiseEncoder:
         return list_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct = numbered.dictionary
-        new_ids = [
-            self._encode_words(distinct[start : start + _NEW_WORDS_AT_ONCE].cast(pa.string()))
-            for start in range(known, len(distinct), _NEW_WORDS_AT_ONCE)
-        ]
-        ids = pa.concat_arrays([self._ids, *new_ids])
-        # Frequent words tend to be met first, so the later ones are forgotten.
-        keep = len(distinct)
-        while distinct[:keep].nbytes > _REMEMBERED_BYTES:
-            keep = keep * 3 // 4
-        self._words, self._ids = distinct[:keep], ids[:keep]
-        return ids.take(numbered.indices[known:])
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        numbered = words.dictionary_encode()
+        distinct, slots = numbered.dictionary, _slots_of(numbered.dictionary)
+        # A slot names the last word that hashed to it, so a hit is confirmed by the word itself.
+        entries = self._entries[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), distinct))
+        entries[new] = len(self._words) + np.arange(len(new))
+
+        new_words = distinct.take(new)
+        new_ids = (
+            self._encode_words(new_words[start : start + _NEW_WORDS_AT_ONCE].cast(pa.string()))
+            for start in range(0, len(new), _NEW_WORDS_AT_ONCE)
+        )
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._entries[slots[new]] = entries[new]
+        return self._ids.take(entries).take(numbered.indices)
+
+    def _forget(self) -> None:
+        """Know only the empty word, which all slots name."""
+        self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
 
 
 def library_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], WordwiseEncoder]:
@@ -143,15 +172,29 @@ def tokenize(
     )
 
 
+def little_endian(lists: pa.Array) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers. Null counts as empty."""
+    values, offsets = list_view(lists)
+    return binary_array(values.astype("<i4", copy=False), 4 * offsets)
+
+
 def id_bytes(ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers. Null counts as empty."""
+    """``little_endian`` as a column expression."""
+    return F.arrow_udf(little_endian, "binary")(ids)
 
-    @F.arrow_udf("binary")
-    def little_endian(lists: pa.Array) -> pa.Array:
-        values, offsets = list_view(lists)
-        return binary_array(values.astype("<i4", copy=False), 4 * offsets)
 
-    return little_endian(ids)
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """Hash each word by its length and its first, middle and last eight bytes."""
+    data, offsets = byte_view(words)
+    octets = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    lengths = np.diff(offsets)
+    beyond_first = np.maximum(lengths - 8, 0)
+    foreign_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    hashes = lengths.astype(np.uint64)
+    for skip in (0, beyond_first // 2, beyond_first):
+        hashes ^= octets[offsets[:-1] + skip] << foreign_bits
+        hashes = (hashes ^ hashes >> np.uint64(32)) * HASH_MULTIPLIER
+    return (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
 
 def _proven_cuts(config: dict) -> np.ndarray:
@@ -159,15 +202,21 @@ def _proven_cuts(config: dict) -> np.ndarray:
     cuts = np.zeros((256, 256), np.uint8)
     if not is_plain_byte_level(config):
         return cuts
-    # The last white space before other text starts a word. These bytes may start Unicode spaces.
-    maybe_space = (0xC2, 0xE1, 0xE2, 0xE3)
-    visible = [byte for byte in range(0x21, 0x100) if byte not in maybe_space]
+    visible = [byte for byte in range(0x21, 0x100) if byte not in _MAYBE_SPACE]
+    letters = list(string.ascii_letters.encode())
+    # No merge joins a character beyond ASCII to the next one unless some token has them so.
+    cuts[0x80:0xC0, letters + [byte for byte in visible if byte >= 0xC0]] = _CUT_BETWEEN
+    byte_of = byte_alphabet()
+    spelled = np.array([byte_of.get(letter, 0) for letter in " ".join(config["model"]["vocab"])])
+    cuts[spelled[:-1], spelled[1:]] = 0
+    # The last white space before other text starts a word.
     cuts[np.ix_(list(string.whitespace.encode()), visible)] = _CUT_BEFORE
     # A run of letters ends at a digit or a punctuation mark.
     after_letters = list((string.digits + string.punctuation).encode())
-    cuts[np.ix_(list(string.ascii_letters.encode()), after_letters)] = _CUT_BETWEEN
+    cuts[np.ix_(letters, after_letters)] = _CUT_BETWEEN
     # An added token stays whole, and the white space before it counts as the end of a text.
     for token in config["added_tokens"]:
         content = list(token["content"].encode())
         cuts[content[:-1], content[1:]] = cuts[:, content[0]] = cuts[content[-1], :] = 0
+    cuts[_MAYBE_SPACE] = _DOUBTFUL
     return cuts
