@@ -31,6 +31,7 @@ from mixprep.llm.tokens import (
     WordwiseEncoder,
     byte_alphabet,
     is_plain_byte_level,
+    little_endian,
     read_tokenizer,
 )
 
@@ -126,6 +127,21 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFra
     return encoded.withColumn("text", decode("ids"))
 
 
+def bpe_round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Replace ``text`` by its ``ids`` as ``little_endian`` bytes and the text ``decoded`` again.
+
+    The results are those of ``bpe_encode`` and then ``bpe_decode``, from half as many workers.
+    """
+    codec = _codec(documents.sparkSession, tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = codec().encode(texts)
+        return [little_endian(ids), codec().decode(ids)]
+
+    added = "ids binary, decoded string"
+    return map_texts(documents, added, there_and_back, False, ENCODE_SLICE_BYTES)
+
+
 def _codec(spark: SparkSession, tokenizer_path: str | None) -> Callable[[], BpeCodec]:
     definition = read_tokenizer(tokenizer_path)
     if not is_plain_byte_level(json.loads(definition)):

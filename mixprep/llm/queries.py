@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixprep.llm.bpe import bpe_decode, bpe_encode
+from mixprep.llm.bpe import bpe_round_trip
 from mixprep.llm.language import fit_language_identifier
 from mixprep.llm.packing import cut_pieces, pack_pieces
 from mixprep.llm.pivot_index import embedding_components
@@ -103,12 +103,11 @@ def packing_plan(documents: DataFrame) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
-    decoded = bpe_decode(bpe_encode(read_corpus(spark, data_dir).select("doc_id", "text")))
-    return decoded.select(
+    return bpe_round_trip(read_corpus(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
