@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from mixprep.functions.airings import category_rules, category_sums, effective_cost
 from mixprep.functions.numbers import finite, money_total, total
+from mixprep.operators.joins import fits_broadcast
+from mixprep.session import materialize
 from mixprep.vocabulary import ADVERTISER, SPOT_COLUMNS
 
 
@@ -70,9 +72,16 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: str, *extra: Column
 
 
 def latest_spots(airings: DataFrame, columns: Sequence[str] = SPOT_COLUMNS) -> DataFrame:
-    """``airing_id`` and ``columns`` of every spot, from the version that arrived last."""
-    versions = airings.select("airing_id", *columns, "received_at")
-    return latest_rows(versions, ["airing_id"], "received_at").drop("received_at")
+    """``airing_id`` and ``columns`` of every spot, from the version that arrived last.
+
+    Few spots are sent twice. If their ids can be broadcast, no other row is sorted or shuffled.
+    """
+    versions, spot = airings.select("airing_id", *columns, "received_at"), ["airing_id"]
+    repeated = materialize(versions.groupBy(*spot).count().where("count > 1").select(*spot))
+    if not fits_broadcast(repeated):
+        return latest_rows(versions, spot, "received_at").drop("received_at")
+    once, often = (versions.join(F.broadcast(repeated), spot, how) for how in ("anti", "semi"))
+    return once.unionByName(latest_rows(often, spot, "received_at")).drop("received_at")
 
 
 def current_kpi(reports: DataFrame, by: Sequence[str] = ADVERTISER) -> DataFrame:

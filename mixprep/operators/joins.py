@@ -1,5 +1,6 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,12 +35,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], partners: int = 1) -> DataFrame:
+def heavy_keys(
+    rows: DataFrame, keys: Sequence[str], partners: int = 1, at_most: float = math.inf
+) -> DataFrame:
     """The keys that are too heavy for one task, with the number of ``salts`` that each needs.
 
-    ``partners`` is about how many rows each of ``rows`` will be joined with.
+    ``partners`` is about how many rows each of ``rows`` will be joined with. A salt gets
+    ``at_most`` so many of ``rows``, even if the session allows more.
     """
-    rows_per_salt = max(_setting(rows, ROWS_PER_SALT_SETTING, DEFAULT_ROWS_PER_SALT) // partners, 1)
+    allowed = _setting(rows, ROWS_PER_SALT_SETTING, DEFAULT_ROWS_PER_SALT) // partners
+    rows_per_salt = max(min(allowed, at_most), 1)
     return (
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
@@ -66,6 +71,7 @@ def salted_join(
     spread_by: Column | str,
     how: str = "inner",
     partners: int = 1,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Join on ``keys``, cutting each heavy key of ``skewed`` into pieces that suit one task.
 
@@ -78,8 +84,9 @@ def salted_join(
         spread_by: Tells a key's rows apart. It must give the same value when a task is retried.
         how: ``"inner"``, ``"left"``, ``"left_semi"`` or ``"left_anti"``.
         partners: About how many rows ``other`` has per key.
+        at_most: A further limit on the rows in a piece.
     """
-    heavy, salted_keys = heavy_keys(skewed, keys, partners), [*keys, "salt"]
+    heavy, salted_keys = heavy_keys(skewed, keys, partners, at_most), [*keys, "salt"]
     # A fixed partition count stops Spark from merging small inputs whose join output is large.
     partitions = fixed_partitions(skewed.sparkSession)
     pieces = with_salt(skewed, heavy, spread_by).repartition(partitions, *salted_keys)
@@ -87,6 +94,18 @@ def salted_join(
     return pieces.join(copies, salted_keys, how).drop("salt")
 
 
+def balanced_join(
+    stored: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """A ``salted_join`` of a stored table in which no key outweighs an average partition."""
+    average = stored.count() // fixed_partitions(stored.sparkSession)
+    return salted_join(stored, lookup, keys, spread_by, how, at_most=average)
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]
 ) -> DataFrame:

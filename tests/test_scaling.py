@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixprep import jobs
+from mixprep.operators.daily import latest_spots
 from mixprep.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     ROWS_PER_SALT_SETTING,
+    balanced_join,
     fits_broadcast,
     salted_join,
 )
@@ -58,6 +60,13 @@ def test_a_salted_join_spreads_the_heavy_key(spark, lopsided):
     assert max(sizes) < sum(sizes) / 10
 
 
+def test_a_balanced_join_splits_a_key_that_is_heavy_only_for_its_table(spark, lopsided):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "60"}):
+        joined = balanced_join(*lopsided, ["key"], "id")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 10
+
+
 @pytest.mark.parametrize(("estimates", "bills"), [(1, 3_000), (3_000, 1), (60, 60)])
 def test_a_spot_with_very_many_bills_or_estimates_is_spread(spark, estimates, bills):
     def rows(count, day, arrival, *columns):
@@ -185,5 +194,11 @@ def test_a_keyed_table_is_filtered_before_anything_is_shuffled(spark, tmp_path,
     assert {above for above, step in pairwise(steps) if step == "FileScan"} == {"HashJoin"}
 
 
+def test_only_repeated_spots_are_sorted_and_shuffled(spark, sample_dir, capsys):
+    latest_spots(read_feeds(spark, sample_dir).airings).explain()
+    steps = re.findall(r"Exchange hash|Left\w+|FileScan", capsys.readouterr().out)
+    assert steps == ["LeftAnti", "FileScan", "Exchange hash", "LeftSemi", "FileScan"]
+
+
 def test_top_networks_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     assert "row_number(), 6, Partial" in plan_of(jobs.top_network_cuts(spark, sample_dir), capsys)
