@@ -1,9 +1,10 @@
 """Connected components of a graph whose nodes are integers."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixprep.operators.joins import balanced_join
 from mixprep.session import materialize
 
 
@@ -28,28 +29,30 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``node`` and ``other``. This alternates the small-star and large-star
     steps of Kiveris et al., "Connected components in MapReduce and beyond" (2014), until only stars
     are left. Neither adds links or gathers a node's neighbours: the least one is a partial
-    aggregate, and the joins that hand it out are of the kind that Spark splits when skewed.
+    aggregate, and the joins that hand it out are salted.
     """
     edges = _downward(links, "node", "other")
     while not _are_stars(edges):
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         moved = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root"))
-        edges = edges.join(parents, "node").select(moved, "parent").toDF("node", "root")
-        above = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent"))
-        jumped = edges.join(above, "root", "left").withColumn("root", F.coalesce("parent", "root"))
-        edges = _downward(jumped, "node", "root")
+        beside_parent = balanced_join(edges, parents, ["node"], spread_by="root")
+        edges = materialize(beside_parent.select(moved, "parent").toDF("node", "root"))
+
+        parents = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent"))
+        jumped = balanced_join(edges, parents, ["root"], spread_by="node", how="left")
+        edges = _downward(jumped, "node", F.coalesce("parent", "root"))
     return edges
 
 
 def with_component_id(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to rows with a distinct ``node`` the least ``first_id`` of their component."""
     rooted = classes.join(component_roots(links), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(least, "root").drop("root")
+    return balanced_join(rooted, least, ["root"], spread_by="node").drop("root")
 
 
-def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
+def _downward(links: DataFrame, one: str, other: Column | str) -> DataFrame:
     """Each link once, from its greater end ``node`` to its lesser end ``root``."""
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     return materialize(edges.where(F.col("node") != F.col("root")).distinct())

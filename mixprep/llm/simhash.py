@@ -13,8 +13,8 @@ from mixprep.llm.components import with_component_id
 from mixprep.llm.hamming import hamming_links
 from mixprep.llm.ordering import spare_name
 from mixprep.llm.shingles import shingle_hashes, words
-from mixprep.operators.joins import lookup_join
-from mixprep.session import materialize
+from mixprep.operators.joins import balanced_join
+from mixprep.session import fixed_partitions, materialize
 
 _HASHES_AT_ONCE = 1 << 17
 
@@ -46,10 +46,12 @@ def fingerprint_components(
     ``hamming_links`` for the search and its parameters, which lose no link.
     """
     members = materialize(fingerprints.select("doc_id", F.col("fingerprint").alias("node")))
-    classes = materialize(members.groupBy("node").agg(F.min("doc_id").alias("first_id")))
+    classes = members.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    # Each of these small rows turns into many probes, so their partitions must not be merged.
+    classes = materialize(classes.repartition(fixed_partitions(members.sparkSession), "node"))
     links = hamming_links(classes, max_distance, parts, tile_rows)
-    labels = materialize(with_component_id(classes, links).select("node", "component_id"))
-    labelled = lookup_join(members, labels, ["node"], spread_by="doc_id")
+    labels = with_component_id(classes, links).select("node", "component_id")
+    labelled = balanced_join(members, labels, ["node"], spread_by="doc_id")
     return labelled.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
