@@ -63,11 +63,13 @@ class RefreshedMatrix:
     def build(self, feeds: Feeds) -> None:
         """Store the whole matrix of ``feeds``."""
         self.table.replace(feed_matrix(feeds))
-        self._extents.publish_rows(*_extents(feeds))
+        self._extents.publish_rows(_extents(feeds), "start")
 
     def refresh(self, feeds: Feeds) -> None:
         """Rebuild the advertisers that have rows which the last build or refresh did not see."""
-        now, end = _extents(feeds)
+        now = materialize(_extents(feeds))
+        day, rows = now.agg(F.to_date(F.max("last")).cast("string"), F.sum("rows")).first()
+        end = f"{day}-{rows}-rows" if rows else "empty"
         if not (self.table.last_batch() or "").endswith(f"..{end}"):
             start = self._extents.current()
             before = self._extents.read_rows([start.name])
@@ -105,10 +107,7 @@ def refresh_dense_matrix(
     return matrix.report()
 
 
-def _extents(feeds: Feeds) -> tuple[DataFrame, str]:
-    """How far each advertiser's feeds reach, and a name for how far they all do."""
+def _extents(feeds: Feeds) -> DataFrame:
     arrivals = stack_tables(feed.select(*ADVERTISER, "received_at") for feed in feeds)
     figures = F.count("*").alias("rows"), F.max("received_at").alias("last")
-    extents = materialize(arrivals.groupBy(*ADVERTISER).agg(*figures))
-    day, rows = extents.agg(F.to_date(F.max("last")).cast("string"), F.sum("rows")).first()
-    return extents, f"{day}-{rows}-rows" if rows else "empty"
+    return arrivals.groupBy(*ADVERTISER).agg(*figures)
