@@ -17,8 +17,9 @@ _SAMPLES_PER_RANGE = 48
 
 
 class KeyRanges:
-    """At most one range of the columns ``order`` per shuffle partition, about equal in rows.
+    """At most one range of the columns ``order`` per shuffle partition, about equal in ``load``.
 
+    That is a row's positive weight for a task, such as its bytes; by default all weigh the same.
     Nulls sort first. Rows with equal keys share a range, so ``order`` should end in an id.
 
     Attributes:
@@ -26,11 +27,14 @@ class KeyRanges:
         index: The expression for a row's range, from 0.
     """
 
-    def __init__(self, frame: DataFrame, order: Sequence[str]) -> None:
+    def __init__(self, frame: DataFrame, order: Sequence[str], load: Column | None = None) -> None:
         wanted = fixed_partitions(frame.sparkSession)
         sample_size = wanted * _SAMPLES_PER_RANGE
-        keys = frame.select(F.struct(*order).alias("key"))
-        drawn = keys.where(F.xxhash64("key") % max(frame.count() // sample_size, 1) == 0).distinct()
+        load = F.lit(1 if load is None else load).alias("load")
+        keys = frame.select(F.struct(*order).alias("key"), load)
+        (total,) = keys.agg(F.sum("load")).first()
+        ticket = F.pmod(F.xxhash64("key"), max((total or 0) // sample_size, 1))
+        drawn = keys.where(ticket < F.col("load")).select("key").distinct()
         sample = drawn.orderBy("key").limit(4 * sample_size).select(F.to_json("key")).collect()
         picks = sorted({len(sample) * part // wanted for part in range(wanted)} - {0})
         limits = [sample[pick][0] for pick in picks]
@@ -55,14 +59,18 @@ def constant_at(values: Sequence[int], index: Column) -> Column:
 
 
 def with_running_totals(
-    frame: DataFrame, order: Sequence[str], weights: Mapping[str, Column]
+    frame: DataFrame,
+    order: Sequence[str],
+    weights: Mapping[str, Column],
+    load: Column | None = None,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add for each named integer weight its sum over all earlier rows, and return the grand totals.
 
     ``frame`` is evaluated several times, but only the last time with all its columns. The result
-    is in ``order`` within and across its partitions. Tied rows follow one another in any order.
+    is in ``order`` within and across its partitions, which are the ``KeyRanges`` for ``load``.
+    Tied rows follow one another in any order.
     """
-    ranges, part = KeyRanges(frame, order), spare_name(frame, "key_range")
+    ranges, part = KeyRanges(frame, order, load), spare_name(frame, "key_range")
     frame = frame.withColumn(part, ranges.index)
     sums = frame.groupBy(part).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
     by_range = {row[part]: row for row in sums.collect()}

@@ -23,6 +23,9 @@ STORE_END_ID = 2
 SEQUENCE_TOKENS = 2_048
 SEQUENCE_END_ID = 0
 
+# About what a document weighs without any text.
+_METADATA_BYTES = 100
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of the tables ``documents``, ``embeddings`` and ``pages``."""
@@ -32,7 +35,8 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 def sharded_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as Hilbert shards of equal row counts and list where each one lies."""
     output = output or work_folder(spark, "shards")
-    placed = hilbert_shards(read_corpus(spark, data_dir), SHARD_DIMENSIONS, SHARDS)
+    load = F.greatest(F.col("n_chars").try_cast("int"), F.lit(_METADATA_BYTES))
+    placed = hilbert_shards(read_corpus(spark, data_dir), SHARD_DIMENSIONS, SHARDS, load=load)
     write_shards(placed, SHARD_DIMENSIONS, output)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return read_shards(spark, output).select(

@@ -61,6 +61,7 @@ def hilbert_shards(
     size: Column | None = None,
     bits: int = 8,
     id_column: str = "doc_id",
+    load: Column | None = None,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard).
 
@@ -77,6 +78,8 @@ def hilbert_shards(
             less than the largest row. Without it, the shards' row counts are at most one apart.
         bits: Each dimension has ``2**bits`` cells.
         id_column: Breaks ties.
+        load: About how many bytes a row has, by default ``size``. It only evens out the tasks,
+            which matters when a dimension brings the large rows together.
     """
     if shards < 1 or not 1 <= bits <= MAX_BITS or not 1 <= len(dimensions) * bits <= 63:
         raise ValueError(f"Need a shard, 1 to {MAX_BITS} bits a dimension and 1 to 63 bits in all")
@@ -91,6 +94,7 @@ def hilbert_shards(
         frame.withColumn("curve_index", curve_index(*cells)),
         ["curve_index", id_column],
         {rank: F.lit(1)} if size is None else {rank: F.lit(1), weight: size},
+        size if load is None else load,
     )
     cut_by = rank if size is None else weight
     placed = ordered.withColumn("shard", _scaled(F.col(cut_by), shards, totals[cut_by]).cast("int"))

@@ -99,3 +99,11 @@ def test_a_crowded_key_is_spread_over_ranges_and_totals_stay_exact(spark):
     assert len(sizes) == 12 and max(size for _, size in sizes) < 500
     expected = list(itertools.accumulate((row.id for row in rows), initial=0))
     assert [row.before for row in rows] + [totals["before"]] == expected
+
+
+def test_ranges_even_out_the_load_when_large_rows_lie_together(spark):
+    frame = spark.range(20_000).selectExpr("id", "if(id < 1000, 200, 1) AS bytes")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        ranges = KeyRanges(frame, ["id"], F.col("bytes"))
+    loads = [load for _, load in frame.groupBy(ranges.index).sum("bytes").collect()]
+    assert len(loads) == 12 and max(loads) < sum(loads) / 8
