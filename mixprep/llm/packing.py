@@ -13,14 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixprep.llm.batches import binary_array, list_view, map_texts
+from mixprep.llm.batches import map_texts
 from mixprep.llm.grouping_ga import Island
-from mixprep.llm.ordering import spare_name
-from mixprep.llm.tokens import ENCODE_SLICE_BYTES, library_encoder
+from mixprep.llm.tokens import ENCODE_SLICE_BYTES, library_encoder, little_endian
+from mixprep.operators.joins import heavy_keys, with_salt
 from mixprep.session import fixed_partitions, materialize
 
 _POPULATION = "pool int, island int, lengths array<int>, bins array<int>, cost double"
 
+# Packing a piece costs about as much as joining a row with this many others.
+_SEARCH_WEIGHT = 1_000
+
 
 @dataclass(frozen=True)
 class Evolution:
@@ -54,9 +57,9 @@ def cut_pieces(
     """
     encoder = library_encoder(documents.sparkSession, tokenizer_path)
 
-    def encode(texts: pa.Array) -> list:
-        ids, offsets = list_view(encoder()(texts, end_id))
-        return [binary_array(ids.astype("<i4", copy=False), 4 * offsets), np.diff(offsets)]
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder()(texts, end_id)
+        return [little_endian(ids), ids.value_lengths().cast(pa.int64())]
 
     texts = documents.select("doc_id", "text")
     encoded = map_texts(texts, "ids binary, total bigint", encode, False, ENCODE_SLICE_BYTES)
@@ -77,26 +80,36 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     gaps, up to ``capacity``. Pieces of equal length are ordered by id. The result does not depend
     on the input's partitions. No rows give no rows; a length outside 1 to ``capacity`` fails.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            F.struct("*").alias("row"),
+            "length",
+            F.xxhash64("doc_id", "piece").alias("draw"),
+            F.monotonically_increasing_id().alias("copy"),
+        )
+    )
     fits = F.col("length").between(1, capacity)
     count, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces do not have a length of 1 to {capacity}")
 
-    pool, rank = spare_name(pieces, "pool"), spare_name(pieces, "rank")
+    # An id that very many rows share is salted, or they would all land in one pool.
+    salted = with_salt(pieces, heavy_keys(pieces, ["draw"], partners=_SEARCH_WEIGHT), "copy")
     pools = count // evolution.pool_pieces + 1
-    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "piece"), pools).cast("int"))
+    pooled = salted.withColumn("pool", F.pmod(F.xxhash64("draw", "salt"), pools).cast("int"))
     lengths = F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False)
-    problems = pooled.groupBy(F.col(pool).alias("pool")).agg(lengths.alias("lengths"))
+    problems = pooled.groupBy("pool").agg(lengths.alias("lengths"))
     best = _best_packings(problems, pools, capacity, evolution)
-    places = best.select(F.col("pool").alias(pool), F.posexplode("bins").alias(rank, "sequence_id"))
-
-    longest_first = Window.partitionBy(pool).orderBy(F.desc("length"), "doc_id", "piece")
-    ranked = pooled.withColumn(rank, F.row_number().over(longest_first) - 1)
-    across_pools = F.col("sequence_id").cast("bigint") * pools + F.col(pool)
-    placed = ranked.join(places, [pool, rank]).withColumn("sequence_id", across_pools)
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(rank))
-    return placed.withColumn("offset", filled - F.col("length")).drop(pool, rank)
+    places = best.select("pool", F.posexplode("bins").alias("rank", "bin"))
+
+    longest_first = Window.partitionBy("pool").orderBy(F.desc("length"), "row.doc_id", "row.piece")
+    ranked = pooled.withColumn("rank", F.row_number().over(longest_first) - 1)
+    filled = F.sum("length").over(Window.partitionBy("pool", "bin").orderBy("rank"))
+    return ranked.join(places, ["pool", "rank"]).select(
+        "row.*",
+        (F.col("bin").cast("bigint") * pools + F.col("pool")).alias("sequence_id"),
+        (filled - F.col("length")).alias("offset"),
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -97,6 +97,13 @@ def test_null_ids_and_repeated_rows_are_each_placed(spark):
     assert len(rows) == 6 and count_valid_sequences(rows, 8) == 3
 
 
+def test_rows_that_share_an_id_are_spread_over_the_pools(spark):
+    pieces = spark.range(7_999).selectExpr("NULL AS doc_id", "0 AS piece", "5L AS length")
+    placed = pack_pieces(pieces, 10, Evolution(pool_pieces=2_000))
+    sizes = [size for _, size in placed.groupBy(placed.sequence_id % 4).count().collect()]
+    assert sum(sizes) == 7_999 and max(sizes) < 4_000
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(pieces_of(spark, [5, 11, 0, None]), 10)
