@@ -14,7 +14,7 @@ from mixprep.llm.sharding import hilbert_shards, read_shards, write_shards
 from mixprep.llm.simhash import simhash_components
 from mixprep.llm.token_store import read_token_store, write_token_store
 from mixprep.llm.tokens import id_bytes
-from mixprep.llm.warc import archive_pages, header_fields, read_archive
+from mixprep.llm.warc import archive_pages, header_field, read_archive
 from mixprep.session import work_folder
 
 SHARDS = 16
@@ -83,14 +83,13 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     """Archive the pages and describe each record as it is reconstructed."""
     output = output or work_folder(spark, "archive")
     archive_pages(read_corpus(spark, data_dir, "pages"), output, datetime.now(timezone.utc))
-    records = read_archive(spark, output).withColumn("fields", header_fields("record"))
-    fields = F.col("fields")
-    return records.select(
-        fields["Page-ID"].cast("bigint").alias("page_id"),
+    record = F.col("record")
+    return read_archive(spark, output).select(
+        header_field(record, "Page-ID").cast("bigint").alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-        fields["WARC-Type"].alias("record_type"),
-        fields["Refers-To-Page-ID"].cast("bigint").alias("refers_to"),
+        header_field(record, "WARC-Type").alias("record_type"),
+        header_field(record, "Refers-To-Page-ID").cast("bigint").alias("refers_to"),
     )
 
 

@@ -6,6 +6,7 @@ join puts records together again, checking every payload against its address. ``
 bucketed by that address, so reading moves only the heads.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixprep.operators.joins import lookup_join
+from mixprep.operators.joins import balanced_join, lookup_join
 from mixprep.session import fixed_partitions, materialize
 
 # Fixed texts of the WARC 1.1 format.
@@ -43,7 +44,6 @@ def archive_pages(
     least and is left out of the header. Repeated rows give repeated records. Other columns are
     ignored; no pages give an archive without records.
     """
-    spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")
     contents = pages.select("page_id", "url", payload.alias("payload"), _address(payload))
     page = F.struct(F.col("page_id").alias("id"), _target_uri("url").alias("uri"))
@@ -71,21 +71,37 @@ def archive_pages(
         (~is_revisit).alias("has_payload"),
         F.coalesce("uses", F.lit(1)).alias("uses"),
     )
-    heads.write.parquet(f"{path}/heads", compression="zstd")
+    _store(heads, contents, path)
 
-    buckets = fixed_partitions(spark)
-    payloads = contents.groupBy("address").agg(
-        F.first("payload").alias("payload"), F.count("*").alias("uses")
+
+def archive_records(records: DataFrame, path: str) -> None:
+    """Write existing WARC records, given whole in ``record``, to the new folder ``path``.
+
+    They come back byte for byte. A payload is what a record itself holds after its headers, so
+    that of a revisit is empty. Null rows are left out, and a record that is cut short fails.
+    """
+    record, ending = F.col("record"), F.lit(RECORD_END.encode())
+    # In Latin-1 a character is a byte, so positions in the text are positions in the record.
+    text = F.decode(record, "ISO-8859-1")
+    one_header, two_headers = (F.substring_index(text, RECORD_END, count) for count in (1, 2))
+    has_http = one_header.rlike("(?im)^Content-Type: *application/http")
+    headers = F.length(F.when(has_http, two_headers).otherwise(one_header)) + len(RECORD_END)
+    failure = F.raise_error(F.concat(F.lit("Not a whole WARC record: "), F.left(text, F.lit(200))))
+    size = F.when(F.endswith(record, ending), F.length(record) - len(RECORD_END)).otherwise(failure)
+    measured = records.where(record.isNotNull()).select(
+        "record", size.alias("size"), F.least(headers, size).alias("head_size")
     )
-    with _catalog_name(spark) as name:
-        writer = payloads.write.bucketBy(buckets, "address").sortBy("address")
-        writer.saveAsTable(name, "parquet", path=_payload_folder(spark, path), compression="zstd")
-    # Written last: an archive without it was not finished and cannot be read.
-    spark.sql(f"SELECT {buckets} AS buckets").write.json(f"{path}/layout")
+    payload = F.substr(record, F.col("head_size") + 1, F.col("size") - F.col("head_size"))
+    head = F.substr(record, F.lit(1), F.col("head_size"))
+    contents = measured.select(_address(payload), head.alias("head"), payload.alias("payload"))
+
+    heads = materialize(contents.select("address", "head", F.lit(True).alias("has_payload")))
+    uses = heads.groupBy("address").agg(F.count("*").alias("uses"))
+    _store(balanced_join(heads, uses, ["address"], spread_by="head"), contents, path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``record`` with its original bytes, and its whole ``payload`` even if it is a revisit.
+    """Every ``record`` with its original bytes, and the ``payload`` that it holds or revisits.
 
     The query fails if a payload is missing or does not have the digest it is stored under.
     """
@@ -113,16 +129,27 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return verified.select(record.alias("record"), "payload")
 
 
-def header_fields(record: Column | str) -> Column:
-    """The WARC header of a record, as a map from field name to value."""
-    header = F.substring_index(F.concat(record).cast("string"), RECORD_END, 1)
-    return F.str_to_map(header, F.lit(LINE_END), F.lit(": "))
+def header_field(record: Column, name: str) -> Column:
+    """The value of the first field with this name in a record's WARC header; null without one."""
+    header = F.substring_index(record.cast("string"), RECORD_END, 1)
+    values = F.regexp_extract_all(header, F.lit(rf"(?i)\r\n{re.escape(name)}: *([^\r]*)"))
+    return F.get(values, 0)
+
 
+def _store(heads: DataFrame, contents: DataFrame, path: str) -> None:
+    """Write ``heads`` as they are, and each ``payload`` of ``contents`` once."""
+    spark = heads.sparkSession
+    heads.write.parquet(f"{path}/heads", compression="zstd")
 
-def export_warc_files(records: DataFrame, path: str) -> None:
-    """Write each ``record`` to ordinary gzipped WARC files in a new folder, one per partition."""
-    unterminated = F.substr("record", F.lit(1), F.length("record") - len(RECORD_END))
-    records.select(unterminated.cast("string")).write.text(path, "gzip", lineSep=RECORD_END)
+    buckets = fixed_partitions(spark)
+    payloads = contents.groupBy("address").agg(
+        F.first("payload").alias("payload"), F.count("*").alias("uses")
+    )
+    with _catalog_name(spark) as name:
+        writer = payloads.write.bucketBy(buckets, "address").sortBy("address")
+        writer.saveAsTable(name, "parquet", path=_payload_folder(spark, path), compression="zstd")
+    # Written last: an archive without it was not finished and cannot be read.
+    spark.sql(f"SELECT {buckets} AS buckets").write.json(f"{path}/layout")
 
 
 def _head(is_revisit: Column, captured_at: datetime) -> Column:
