@@ -88,7 +88,7 @@ class TextProfile:
         """Entries (text, one of ``2**bits`` buckets, share of the text's words).
 
         A word counts for itself, for its shape, for how much of the text it takes up and for how
-        often it is followed by the same word.
+        often it follows the same word.
         """
         text, word, counts = self._word_counts
         pair_text, pair_counts = self._pair_counts
@@ -118,9 +118,11 @@ class TextProfile:
 
     @cached_property
     def _pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        pairs = _mixed(self._word[:-1].astype(np.int64) << 32 | self._word[1:]) >> np.uint64(24)
-        keys = self._text[1:] << 40 | pairs.view(np.int64)
-        keys, counts = np.unique(keys[np.diff(self._text) == 0], return_counts=True)
+        """How often each word follows each other. A text's first word follows none."""
+        is_first = np.diff(self._text, prepend=-1) > 0
+        before = np.where(is_first, -1, np.roll(self._word, 1)).astype(np.int64)
+        pairs = _mixed(before << 32 | self._word) >> np.uint64(24)
+        keys, counts = np.unique(self._text << 40 | pairs.view(np.int64), return_counts=True)
         return keys >> 40, counts
 
     def _mean(self, by_distinct_word: np.ndarray) -> np.ndarray:
