@@ -97,7 +97,7 @@ class BpeCodec:
 
 
 def bpe_encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Replace each whole ``text`` by its ``ids``, keeping every row and all other columns.
+    """Replace each whole ``text`` by its ``ids``, keeping repeated rows and other columns.
 
     A null or empty text has no ids, and no rows give no rows. An added token that is spelled out
     in a text becomes its id. A word of n bytes takes O(n log n) steps, however long it is.

@@ -45,7 +45,11 @@ class ScaledSketch:
         return self._retained(F.transform(hashes, lambda hash_: F.shiftrightunsigned(hash_, 1)))
 
     def with_sketch(self, documents: DataFrame) -> DataFrame:
-        """Add ``sketch`` to every row, repeated ones too, without a shuffle."""
+        """Add the ``sketch`` of ``text``, however long, in place of any column of that name.
+
+        Every row stays, whatever is null in it or however often it repeats, and no rows give no
+        rows. Nothing is shuffled.
+        """
         return documents.withColumn("sketch", self.of_text("text"))
 
     def merged(self, one: Column | str, other: Column | str) -> Column:

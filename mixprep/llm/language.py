@@ -122,7 +122,8 @@ class LanguageIdentifier:
 
         A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every
         text if no language was learned. Texts of any length are read whole. Nothing is shuffled,
-        and every row stays, repeated ones too.
+        and every row stays, repeated ones too, with all columns but those of the new names. No rows
+        give no rows.
         """
         scored, bits, length = _with_entropies(documents, self.models, self.settings.order)
         language = _best_language(bits, list(self.models))

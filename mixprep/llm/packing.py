@@ -137,11 +137,11 @@ def _best_packings(
     tasks = min(pools * evolution.islands, fixed_partitions(problems.sparkSession))
     for epoch in range(evolution.epochs):
         islands = population.repartition(tasks, "pool", "island").groupBy("pool", "island")
-        population = islands.applyInArrow(_epoch(epoch, capacity, evolution), _POPULATION)
+        population = islands.applyInArrow(island_epoch(epoch, capacity, evolution), _POPULATION)
     return population.groupBy("pool").agg(F.min(F.struct("cost", "bins"))["bins"].alias("bins"))
 
 
-def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Table], pa.Table]:
+def island_epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Table], pa.Table]:
     """The function that evolves one island's rows and addresses its elite to the next island."""
 
     def evolve(rows: pa.Table) -> pa.Table:

@@ -93,7 +93,8 @@ class QualityClassifier:
         """Add ``quality_score``, from 0 to 1, and ``kept``, whether it reaches ``threshold``.
 
         A null, empty or blank text scores 0. Texts of any length are read whole. Nothing is
-        shuffled, and every row stays, repeated ones too.
+        shuffled, and every row stays, repeated ones too, with all columns but those of the new
+        names. No rows give no rows.
         """
         weights = self.weights
         tools = once_per_worker(documents.sparkSession, lambda: (character_kinds(), weights))

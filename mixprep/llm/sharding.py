@@ -68,7 +68,7 @@ def hilbert_shards(
     Every row is kept. A null in a dimension is its lowest value. Rows in one cell are ordered by
     id, null first, and a crowded cell is cut like any other stretch of the curve; repeated rows
     take consecutive slots. With fewer rows than shards some stay empty. Other columns are shuffled
-    once and never looked at, however long they are.
+    once and never looked at, however long they are; those with the new names are replaced.
 
     Args:
         frame: The rows to place.

@@ -5,10 +5,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mixprep.llm.grouping_ga import Island
-from mixprep.llm.packing import Evolution, assemble_sequences, cut_pieces, pack_pieces
+from mixprep.llm.packing import Evolution, assemble_sequences, cut_pieces, island_epoch, pack_pieces
 from mixprep.llm.queries import packed_documents
 from tests.llm.corpora import documents_of, packed, unruly_documents
 from tests.support import rows_of, table_rows
@@ -70,6 +71,14 @@ def test_crossover_injects_whole_bins_and_places_each_item_once():
     assert sorted(np.flatnonzero(child == at).tolist() for at in set(child)) == [[0, 2], [1, 3, 4]]
 
 
+def test_an_island_sends_its_best_packing_to_the_next_in_the_ring():
+    problem = {"pool": [0], "island": [2], "lengths": [sorted(triplets(10), reverse=True)]}
+    founding = pa.table(problem | {"bins": pa.array([None], pa.list_(pa.int32()))})
+    *residents, migrant = island_epoch(0, 1000, Evolution(islands=3))(founding).to_pylist()
+    assert {row["island"] for row in residents} == {2}
+    assert migrant == min(residents, key=lambda row: row["cost"]) | {"island": 0}
+
+
 def test_many_pools_give_one_result_however_the_input_is_partitioned(spark):
     rng = random.Random(2)
     pieces = pieces_of(spark, [rng.choice([37, rng.randint(1, 100)]) for _ in range(600)])
