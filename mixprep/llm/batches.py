@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 # How much text is worked on at once. A longer text is a slice of its own and is never cut.
 SLICE_BYTES = 2 << 20
 
+# How much Spark sends to a worker at once. By its default of 64 MB, a batch of texts takes up
+# several hundred megabytes outside the executor's heap.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,6 +41,12 @@ def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[],
     return get
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Make ``BATCH_BYTES`` the session's size of Arrow batches, unless it has chosen one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     documents: DataFrame,
     added: str,
@@ -53,6 +64,7 @@ def map_texts(
         keep_text: Whether the result still has the ``text`` column.
         slice_bytes: About how much text ``compute`` gets at once.
     """
+    use_small_batches(documents.sparkSession)
     names, fields = documents.columns, StructType.fromDDL(added).fields
     dropped = {field.name for field in fields} | (set() if keep_text else {"text"})
     kept = [at for at, name in enumerate(names) if name.lower() not in dropped]
@@ -87,6 +99,7 @@ def text_slices(
         sizes = pc.binary_length(batch.column(text).cast(pa.string())).fill_null(0).to_numpy()
         for start, stop in runs_of(sizes, slice_bytes):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -25,6 +25,7 @@ from mixprep.llm.batches import (
     segment_sums,
     text_slices,
     unicode_categories,
+    use_small_batches,
     valid_texts,
 )
 from mixprep.llm.kneser_ney import CharacterModel, estimate_models, gram_hashes, probabilities
@@ -163,6 +164,7 @@ def fit_language_identifier(
 
 def _ngram_counts(labelled: DataFrame, order: int) -> DataFrame:
     """Per ``lang`` and ``gram``: ``n`` in all texts, and ``n_rest`` in those not set aside."""
+    use_small_batches(labelled.sparkSession)
     alphabet = once_per_worker(labelled.sparkSession, Alphabet)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixprep.llm.batches import offsets_of, text_slices, valid_texts
+from mixprep.llm.batches import offsets_of, text_slices, use_small_batches, valid_texts
 from mixprep.llm.ordering import KeyRanges, constant_at
 from mixprep.llm.tokens import ENCODE_SLICE_BYTES, library_encoder
 
@@ -69,6 +69,7 @@ def write_token_store(
     that was not finished cannot be read.
     """
     spark = documents.sparkSession
+    use_small_batches(spark)
     encoder = library_encoder(spark, tokenizer_path)
 
     def encode_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,12 +30,12 @@ from mixprep.llm.batches import (
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A word is looked up once per slice, which favours larger slices than usual.
-ENCODE_SLICE_BYTES = 4 << 20
+ENCODE_SLICE_BYTES = 5 << 20
 
 # A worker remembers about two million words, and then starts afresh.
 _REMEMBERED_BYTES = 32 << 20
 _SLOT_BITS = 23
-_NEW_WORDS_AT_ONCE = 32_768
+_NEW_WORDS_AT_ONCE = 16_384
 
 _CUT_BEFORE, _CUT_BETWEEN, _DOUBTFUL = 1, 2, 3
 
