@@ -77,6 +77,7 @@ def configured_run_matrices(
         ["run_id"],
         first_index=0,
         only_if=OPTIONAL_WEEKDAYS,
+        regroup=True,
     )
     return matrices.drop(*LAYOUT_COLUMNS)
 

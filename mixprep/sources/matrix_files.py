@@ -32,6 +32,7 @@ def write_matrix_files(
     by: Sequence[str],
     first_index: int,
     only_if: Mapping[str, str] | None = None,
+    regroup: bool = False,
 ) -> str:
     """Replace the export at ``path`` with one file per series and return the folder that has them.
 
@@ -43,6 +44,7 @@ def write_matrix_files(
         first_index: The ``row_index`` of every series' first row.
         only_if: For further optional columns, the SQL condition under which a series has them.
             The columns of inactive vehicles are always left out.
+        regroup: Needed if a series no longer lies in one partition, as ``assemble_matrix`` left it.
     """
     columns = [name for name in matrix.columns if name not in (*by, *LAYOUT_COLUMNS)]
     conditions = {
@@ -69,8 +71,9 @@ def write_matrix_files(
         .where(F.col("col").isNotNull())
         .withColumnRenamed("col", "line")
     )
-    partitions = fixed_partitions(matrix.sparkSession) if by else 1
-    ordered = lines.repartition(partitions, *by).sortWithinPartitions(*by, "row_index", "pos")
+    if regroup:
+        lines = lines.repartition(fixed_partitions(matrix.sparkSession), *by)
+    ordered = lines.sortWithinPartitions(*by, "row_index", "pos")
     # A line is already CSV. Under a separator that it never holds, Spark writes it unchanged.
     writer = ordered.select(*by, "line").write.format("csv").options(sep="\t", maxRecordsPerFile=0)
     return PublishedFolder(matrix.sparkSession, path).publish_files(writer, by).path

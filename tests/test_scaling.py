@@ -22,6 +22,7 @@ from mixprep.plans.features.adstock import with_adstock
 from mixprep.plans.matrices.from_feeds import feed_matrix
 from mixprep.plans.upkeep.refresh import days_of_advertisers
 from mixprep.sources.keyed_table import KeyedTable
+from mixprep.sources.published import PublishedFolder
 from mixprep.sources.tables import read_feeds
 from mixprep.streaming.billing import matched_pairs
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -200,5 +201,17 @@ def test_only_repeated_spots_are_sorted_and_shuffled(spark, sample_dir, capsys):
     assert steps == ["LeftAnti", "FileScan", "Exchange hash", "LeftSemi", "FileScan"]
 
 
+def test_an_export_shuffles_no_more_than_its_matrix(spark, awkward_dir, capsys, monkeypatch):
+    publish = PublishedFolder.publish_files
+
+    def explaining(folder, writer, by):
+        writer._df.explain()
+        return publish(folder, writer, by)
+
+    monkeypatch.setattr(PublishedFolder, "publish_files", explaining)
+    jobs.export_matrix_files(spark, awkward_dir)
+    assert capsys.readouterr().out.count("Exchange") == 4
+
+
 def test_top_networks_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     assert "row_number(), 6, Partial" in plan_of(jobs.top_network_cuts(spark, sample_dir), capsys)
