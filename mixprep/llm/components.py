@@ -36,7 +36,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         moved = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root"))
         beside_parent = balanced_join(edges, parents, ["node"], spread_by="root")
-        edges = materialize(beside_parent.select(moved, "parent").toDF("node", "root"))
+        edges = _downward(beside_parent, moved, "parent")
 
         parents = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent"))
         jumped = balanced_join(edges, parents, ["root"], spread_by="node", how="left")
@@ -52,7 +52,7 @@ def with_component_id(classes: DataFrame, links: DataFrame) -> DataFrame:
     return balanced_join(rooted, least, ["root"], spread_by="node").drop("root")
 
 
-def _downward(links: DataFrame, one: str, other: Column | str) -> DataFrame:
+def _downward(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
     """Each link once, from its greater end ``node`` to its lesser end ``root``."""
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     return materialize(edges.where(F.col("node") != F.col("root")).distinct())
