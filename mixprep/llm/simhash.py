@@ -1,40 +1,41 @@
 """Near-duplicate documents by the Hamming distance between SimHash fingerprints."""
 
-import string
-from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from mixprep.llm.batches import list_view, runs_of
+from mixprep.llm.batches import map_texts
 from mixprep.llm.components import with_component_id
 from mixprep.llm.hamming import hamming_links
 from mixprep.llm.ordering import spare_name
-from mixprep.llm.shingles import shingle_hashes, words
 from mixprep.operators.joins import balanced_join
 from mixprep.session import fixed_partitions, materialize
 
-_HASHES_AT_ONCE = 1 << 17
+# The seed of Spark's own ``xxhash64``, so that a fingerprint can be checked in SQL.
+HASH_SEED = 42
 
 
 def simhash_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of the whole text, as a signed integer.
 
-    A-Z are lower-cased. A bit is 1 if it is set in over half of the ``shingle_hashes``, repeats
-    included, so a tie gives 0. A null text or one without words has the fingerprint 0.
+    A-Z are lower-cased, and words lie between ASCII white space. Every ``shingle_words`` of them in
+    a row, or all if there are fewer, are joined by spaces and hashed with XXH64. A bit is 1 if it
+    is set in over half of the hashes, repeats included, so a tie gives 0. A null text or one
+    without words has the fingerprint 0.
     """
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word")
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fingerprints = _majority(*list_view(batch["hashes"]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": fingerprints})
+    def fingerprints(texts: pa.Array) -> list[pa.Array]:
+        contents = texts.cast(pa.binary()).to_pylist()
+        return [pa.array([_fingerprint(text, shingle_words) for text in contents], pa.int64())]
 
-    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    hashes = shingle_hashes(words(folded), shingle_words)
-    hashed = documents.select("doc_id", hashes.alias("hashes"))
-    return hashed.mapInArrow(vote, hashed.schema[:1].add("fingerprint", "long"))
+    texts = documents.select("doc_id", "text")
+    return map_texts(texts, "fingerprint bigint", fingerprints, keep_text=False)
 
 
 def fingerprint_components(
@@ -87,17 +88,10 @@ def drop_near_duplicates(
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
 
-def _majority(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each segment of ``hashes``, the bits that are set in more than half of them."""
-    lengths = np.diff(offsets)
-    octets = hashes.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
-    bits_of_octet = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
-    winners = np.zeros((len(lengths), 8, 8), bool)
-    # Counting the values of each byte takes an eighth of the work of counting each bit.
-    for start, stop in runs_of(lengths + 256, _HASHES_AT_ONCE):
-        cells = np.repeat(256 * np.arange(stop - start), lengths[start:stop])
-        for place in range(8):
-            values = cells + octets[offsets[start] : offsets[stop], place]
-            counts = np.bincount(values, minlength=256 * (stop - start)).reshape(-1, 256)
-            winners[start:stop, place] = 2 * (counts @ bits_of_octet) > lengths[start:stop, None]
-    return np.packbits(winners, bitorder="little").view("<i8")
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
+    shifted = (islice(words, at, None) for at in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(ones > len(hashes) // 2), "little", signed=True)

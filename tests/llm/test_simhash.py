@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from mixprep.llm.components import component_roots
 from mixprep.llm.hamming import allocate_thresholds, fit_planner, group_correlated_bits
 from mixprep.llm.queries import read_corpus, simhash_duplicates
-from mixprep.llm.simhash import drop_near_duplicates, fingerprint_components, simhash_components
+from mixprep.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint_components,
+    simhash_components,
+    simhash_fingerprints,
+)
 from mixprep.llm.tiles import with_tiles
 from mixprep.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
-from tests.llm.corpora import plain_components, unruly_documents
+from tests.llm.corpora import documents_of, plain_components, unruly_documents
 from tests.support import assert_same_rows, rows_of, session_settings, table_rows
 
 
@@ -49,6 +54,11 @@ def test_documents_are_grouped_as_by_all_pairs(spark, corpus_dir):
     )
 
 
+def test_the_fingerprint_of_one_shingle_is_sparks_hash_of_it(spark):
+    documents = documents_of(spark, [" One\tÉTÉ\x0b\r\nx\xa0y "])
+    assert simhash_fingerprints(documents).where("fingerprint = xxhash64('one ÉtÉ x\xa0y')").count()
+
+
 @pytest.mark.parametrize(("distance", "parts"), [(3, None), (3, 2), (3, 6), (0, None), (6, None)])
 def test_no_link_is_lost_in_chains_and_crowded_buckets(spark, distance, parts):
     rng, prints = random.Random(distance), []
