@@ -4,6 +4,10 @@ A vector's signature is the list of its nearest pivots, nearest first. It is ent
 inverted lists of the first few. Two vectors in one list are candidates if their signatures share
 enough pivots, and candidates are verified by their cosine. See Amato and Savino, "Approximate
 similarity search in metric spaces using inverted files" (2008).
+
+The vectors within half the linking angle of a pivot are its *core*. By the triangle inequality they
+all link with each other and with no other core, so they are counted instead of being compared. That
+keeps the work linear when a large share of the table are close copies of one vector.
 """
 
 import math
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from mixprep.llm.batches import expand_ranges, list_array, list_view, once_per_worker
 from mixprep.llm.components import component_roots, spanning_links
 from mixprep.llm.tiles import map_tiles
-from mixprep.operators.joins import lookup_join
+from mixprep.operators.joins import balanced_join
 from mixprep.session import fixed_partitions, materialize
 
 # Pivots see this many leading components of a vector; verification sees all of them.
@@ -27,6 +31,8 @@ MAX_PIVOT_WIDTH = 4_096
 MAX_PIVOT_VALUES = 1 << 23
 
 _SIMILARITIES_AT_ONCE = 1 << 21
+# More than a single-precision cosine can be off by.
+_PRECISION_MARGIN = 1e-4
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,8 @@ def fit_pivots(vectors: DataFrame, threshold: float, max_pivots: int) -> np.ndar
     """Unit pivots from a bounded sample of a stored table of distinct ``vector`` and ``node``.
 
     Pivots lie at least twice the linking angle apart. Otherwise a large cluster of near copies
-    would supply many pivots, which its members would rank in unrelated orders.
+    would supply many pivots, which its members would rank in unrelated orders. It gets one, at the
+    centre of its sampled members.
     """
     count, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = min(longest or 1, MAX_PIVOT_WIDTH)
@@ -62,13 +69,9 @@ def fit_pivots(vectors: DataFrame, threshold: float, max_pivots: int) -> np.ndar
     drawn = vectors.where(draw % step == 0).orderBy(draw).limit(wanted)
     sample = drawn.select(F.slice("vector", 1, width)).toArrow().column(0).combine_chunks()
 
-    pivots, kept = _unit_rows(sample, width).astype(np.float32), 0
     too_close = 2 * threshold**2 - 1
-    for candidate in pivots:
-        if not kept or (pivots[:kept] @ candidate).max() < too_close:
-            pivots[kept] = candidate
-            kept += 1
-    return pivots[:kept]
+    _, centres = _spaced(_unit_rows(sample, width).astype(np.float32), too_close)
+    return _spaced(centres, too_close)[0]
 
 
 def embedding_components(
@@ -96,7 +99,7 @@ def embedding_components(
     )
     classes = materialize(classes.repartition(fixed_partitions(rows.sparkSession), "digest"))
 
-    found = materialize(_search(classes, threshold, settings))
+    found = _search(classes, threshold, settings)
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     roots = component_roots(found)
     outcomes = classes.join(partners, "node", "left").join(roots, "node", "left").select(
@@ -104,8 +107,8 @@ def embedding_components(
         (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
         F.coalesce("root", "node").alias("component_id"),
     )
-    members = usable.select("vec_id", "digest")
-    linked = lookup_join(members, materialize(outcomes), ["digest"], spread_by="vec_id")
+    members = materialize(usable.select("vec_id", "digest"))
+    linked = balanced_join(members, outcomes, ["digest"], spread_by="vec_id")
     alone = rows.where(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
     everyone = linked.select("vec_id", "n_links", "component_id").union(alone)
     return everyone.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
@@ -117,6 +120,19 @@ def _is_usable() -> Column:
     return F.coalesce(named & finite & F.exists("vector", lambda value: value != 0), F.lit(False))
 
 
+def _spaced(points: np.ndarray, too_close: float) -> tuple[np.ndarray, np.ndarray]:
+    """The points not ``too_close`` to an earlier such point, and the centre of those near each."""
+    leaders, sums, count = np.zeros_like(points), np.zeros_like(points), 0
+    for point in points:
+        cosines = leaders[:count] @ point
+        if count and cosines.max() >= too_close:
+            sums[cosines.argmax()] += point
+        else:
+            leaders[count] = sums[count] = point
+            count += 1
+    return leaders[:count], _scaled_to_unit(sums[:count])
+
+
 def _search(classes: DataFrame, threshold: float, settings: PivotSettings) -> DataFrame:
     """Rows ``node``, ``other``, ``partners``: spanning links, and counts that add up per node."""
     fitted = fit_pivots(classes, threshold, settings.max_pivots)
@@ -124,10 +140,11 @@ def _search(classes: DataFrame, threshold: float, settings: PivotSettings) -> Da
     length = min(settings.signature, len(fitted))
     min_shared = min(settings.min_shared, length)
 
-    @F.arrow_udf("array<int>")
-    def signature(vectors: pa.Array) -> pa.Array:
-        nearest = _nearest_pivots(vectors, pivots(), length)
-        return list_array(nearest.ravel(), length * np.arange(len(vectors) + 1))
+    @F.arrow_udf("signature array<int>, closeness float")
+    def locate(vectors: pa.Array) -> pa.Array:
+        nearest, closeness = _nearest_pivots(vectors, pivots(), length)
+        signatures = list_array(nearest.ravel(), length * np.arange(len(vectors) + 1))
+        return pa.StructArray.from_arrays([signatures, closeness], ["signature", "closeness"])
 
     def compare(tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = [np.empty((3, 0), np.int64)]
@@ -138,20 +155,38 @@ def _search(classes: DataFrame, threshold: float, settings: PivotSettings) -> Da
                 found.append(_summary(tile, *_verified(tile, *pairs, threshold)))
         yield pa.record_batch(list(np.hstack(found)), ["node", "other", "partners"])
 
-    signed = classes.drop("digest").withColumn("signature", signature("vector"))
-    postings = materialize(signed).select(
+    half_angle = math.sqrt((1 + threshold) / 2) + _PRECISION_MARGIN
+    in_core = (F.col("place.closeness") > half_angle) & (F.col("width") == fitted.shape[1])
+    located = classes.withColumns({"place": locate("vector"), "width": F.size("vector")})
+    signed = located.withColumns({"signature": F.col("place.signature"), "core": in_core})
+    signed = materialize(signed.drop("digest", "place"))
+    postings = signed.select(
         "*",
         F.explode(F.slice("signature", 1, settings.posted)).alias("pivot"),
-        F.size("vector").alias("width"),
-        F.lit(True).alias("stored"),
+        (~F.col("core")).alias("stored"),
         F.lit(True).alias("probing"),
     )
     lists, schema = ["pivot", "label", "width"], "node bigint, other bigint, partners bigint"
-    return map_tiles(postings, lists, "node", settings.tile_rows, compare, schema)
+    compared = map_tiles(postings, lists, "node", settings.tile_rows, compare, schema)
+    return materialize(compared).unionByName(materialize(_within_cores(signed)))
+
 
+def _within_cores(signed: DataFrame) -> DataFrame:
+    """Link each member of a core to its least one, and count all the others as its partners."""
+    core = ["pivot", "label", "width"]
+    members = signed.where("core").withColumn("pivot", F.col("signature")[0])
+    members = materialize(members.select(*core, "node", "copies"))
+    sums = members.groupBy(*core).agg(F.min("node").alias("other"), F.sum("copies").alias("all"))
+    partners = (F.col("all") - F.col("copies")).alias("partners")
+    return balanced_join(members, sums, core, spread_by="node").select("node", "other", partners)
 
-def _nearest_pivots(vectors: pa.Array, pivots: np.ndarray, length: int) -> np.ndarray:
+
+def _nearest_pivots(
+    vectors: pa.Array, pivots: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's ``length`` nearest pivots in order, and its cosine with the first."""
     nearest = np.empty((len(vectors), length), np.int32)
+    closeness = np.empty(len(vectors), np.float32)
     step = max(_SIMILARITIES_AT_ONCE // len(pivots), 1)
     for start in range(0, len(vectors), step):
         units = _unit_rows(vectors[start : start + step], pivots.shape[1]).astype(np.float32)
@@ -159,7 +194,8 @@ def _nearest_pivots(vectors: pa.Array, pivots: np.ndarray, length: int) -> np.nd
         best = np.argpartition(remoteness, length - 1, axis=1)[:, :length]
         order = np.take_along_axis(remoteness, best, axis=1).argsort(axis=1)
         nearest[start : start + step] = np.take_along_axis(best, order, axis=1)
-    return nearest
+        closeness[start : start + step] = -remoteness.min(axis=1)
+    return nearest, closeness
 
 
 def _candidates(
@@ -178,7 +214,9 @@ def _candidates(
     nodes = tile["node"].to_numpy()
     met_before = shared_pivots(slice(posted), (present < tile["pivot"][0].as_py())[:, None]) > 0
     enough = shared_pivots(slice(None), True) >= min_shared
-    left, right = np.nonzero(enough & ~met_before & (nodes[stored, None] < nodes[probing]))
+    # Two stored vectors meet in both roles, but a core member only ever probes.
+    in_turn = (nodes[stored, None] < nodes[probing]) | np.asarray(tile["core"])[probing]
+    left, right = np.nonzero(enough & in_turn & ~met_before)
     return stored[left], probing[right]
 
 
@@ -206,11 +244,16 @@ def _summary(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.nd
 
 
 def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors cut or padded to ``width`` and scaled to length 1, without overflow."""
+    """Vectors cut or padded to ``width`` and scaled to length 1."""
     values, offsets = list_view(vectors)
     lengths = np.minimum(np.diff(offsets), width)
     rows = np.zeros((len(vectors), width))
     rows[np.arange(width) < lengths[:, None]] = values[expand_ranges(offsets[:-1], lengths)]
+    return _scaled_to_unit(rows)
+
+
+def _scaled_to_unit(rows: np.ndarray) -> np.ndarray:
+    # Scaling by the largest component first keeps the squares from overflowing.
     for order in (np.inf, 2):
         norms = np.linalg.norm(rows, order, axis=1, keepdims=True)
         rows /= np.where(norms > 0, norms, 1)

@@ -50,14 +50,21 @@ def test_recall_is_high_even_at_the_threshold(spark, clusters, size):
     assert (found <= true).all() and found.sum() >= 0.98 * true.sum()
 
 
-def test_a_cluster_that_spans_many_tiles_counts_each_link_once(spark):
+@pytest.mark.parametrize("noise", [0.005, 0.012], ids=["all in the core", "half in the core"])
+def test_a_cluster_that_spans_many_tiles_counts_each_link_once(spark, noise):
     rng = np.random.default_rng(2)
-    vectors = np.vstack([clustered_vectors(rng, 1, 150, 0.005), clustered_vectors(rng, 300, 1, 0)])
+    vectors = np.vstack([clustered_vectors(rng, 1, 150, noise), clustered_vectors(rng, 300, 1, 0)])
     frame = frame_of(spark, vectors)
     found = embedding_components(frame, settings=PivotSettings(tile_rows=32)).collect()
     assert sorted(map(tuple, found)) == plain_result([row.asDict() for row in frame.collect()])
 
 
+def test_a_huge_cluster_of_close_copies_is_counted_without_its_pairs(spark):
+    vector = "array(1, 1e-9 * id, 1e-5 * (id % 7)) AS embedding"
+    found = embedding_components(spark.range(100_000).selectExpr("id vec_id", vector, "0 label"))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(99_999, 0, 100_000)]
+
+
 def test_null_ids_repeated_rows_and_extreme_sizes(spark):
     rows = [(None, [1.0, 1.0], 0), *[(4, [1.0, 1.0], 0)] * 2, (2, [1e300, 1e300], 0)]
     found = embedding_components(spark.createDataFrame(rows, COLUMNS)).orderBy("vec_id").collect()
