@@ -45,7 +45,8 @@ class PivotSettings:
         min_shared: How many pivots the signatures of candidates have in common.
         max_pivots: The bound on the sample of vectors that pivots are taken from. Up to it, the
             sample grows with the square root of the table.
-        tile_rows: A longer list is compared in tiles of about this many vectors a side.
+        tile_rows: A longer list is compared in tiles of about this many vectors a side, or of as
+            many as an average task has if that is fewer.
     """
 
     signature: int = 12
@@ -167,7 +168,9 @@ def _search(classes: DataFrame, threshold: float, settings: PivotSettings) -> Da
         F.lit(True).alias("probing"),
     )
     lists, schema = ["pivot", "label", "width"], "node bigint, other bigint, partners bigint"
-    compared = map_tiles(postings, lists, "node", settings.tile_rows, compare, schema)
+    average = signed.count() * settings.posted // fixed_partitions(signed.sparkSession)
+    tile_rows = min(settings.tile_rows, max(average, 1))
+    compared = map_tiles(postings, lists, "node", tile_rows, compare, schema)
     return materialize(compared).unionByName(materialize(_within_cores(signed)))
 
 
