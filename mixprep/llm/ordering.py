@@ -4,13 +4,14 @@ Rows go to consecutive key ranges whose limits are constants of the plan. A retr
 sends every row to the same place, and rows are shuffled once.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from mixprep.session import fixed_partitions
+from mixprep.session import fixed_partitions, materialize
 
 # Sampled keys per range. The sample decides how even the ranges are, never a result.
 _SAMPLES_PER_RANGE = 48
@@ -20,11 +21,12 @@ class KeyRanges:
     """At most one range of the columns ``order`` per shuffle partition, about equal in ``load``.
 
     That is a row's positive weight for a task, such as its bytes; by default all weigh the same.
-    Nulls sort first. Rows with equal keys share a range, so ``order`` should end in an id.
+    Nulls sort first. Rows with equal keys share a range; ``with_range`` parts them if need be.
 
     Attributes:
         count: The number of ranges.
         index: The expression for a row's range, from 0.
+        crowded: Whether the rows of some key outweigh an average range.
     """
 
     def __init__(self, frame: DataFrame, order: Sequence[str], load: Column | None = None) -> None:
@@ -33,13 +35,34 @@ class KeyRanges:
         load = F.lit(1 if load is None else load).alias("load")
         keys = frame.select(F.struct(*order).alias("key"), load)
         (total,) = keys.agg(F.sum("load")).first()
-        ticket = F.pmod(F.xxhash64("key"), max((total or 0) // sample_size, 1))
-        drawn = keys.where(ticket < F.col("load")).select("key").distinct()
-        sample = drawn.orderBy("key").limit(4 * sample_size).select(F.to_json("key")).collect()
-        picks = sorted({len(sample) * part // wanted for part in range(wanted)} - {0})
-        limits = [sample[pick][0] for pick in picks]
+        ticket = F.rand(seed=0) * max((total or 0) // sample_size, 1)
+        drawn = keys.where(ticket < F.col("load")).orderBy("key").limit(4 * sample_size)
+        sample = [key for (key,) in drawn.select(F.to_json("key")).collect()]
+        starts = [sample[len(sample) * part // wanted] for part in range(wanted) if sample]
+        limits = list(dict.fromkeys(starts))[1:]
         self.count = len(limits) + 1
         self.index = limits_reached(F.struct(*order), limits, keys.schema["key"].dataType)
+        self.crowded = max(Counter(sample).values(), default=0) > _SAMPLES_PER_RANGE
+
+
+def with_range(
+    frame: DataFrame,
+    name: str,
+    order: Sequence[str],
+    load: Column | None = None,
+    tie_order: Sequence[Column] = (),
+) -> tuple[DataFrame, int]:
+    """Add the column ``name`` with each row's place among even ``KeyRanges``, and count those.
+
+    A crowded key is cut by ``tie_order`` and then by row number, which parts even identical rows.
+    Only in that case are the rows stored first, so that a retried task sees the same numbers.
+    """
+    ranges, tie = KeyRanges(frame, order, load), spare_name(frame, f"{name}_tie")
+    if ranges.crowded:
+        number = F.monotonically_increasing_id()
+        frame = materialize(frame.withColumn(tie, F.struct(*tie_order, number)))
+        ranges = KeyRanges(frame, [*order, tie], load)
+    return frame.withColumn(name, ranges.index).drop(tie), ranges.count
 
 
 def limits_reached(key: Column, limits: Sequence[str], key_type: DataType) -> Column:
@@ -67,11 +90,11 @@ def with_running_totals(
     """Add for each named integer weight its sum over all earlier rows, and return the grand totals.
 
     ``frame`` is evaluated several times, but only the last time with all its columns. The result
-    is in ``order`` within and across its partitions, which are the ``KeyRanges`` for ``load``.
+    is in ``order`` within and across its partitions, which ``with_range`` evens out by ``load``.
     Tied rows follow one another in any order.
     """
-    ranges, part = KeyRanges(frame, order, load), spare_name(frame, "key_range")
-    frame = frame.withColumn(part, ranges.index)
+    part = spare_name(frame, "key_range")
+    frame, parts = with_range(frame, part, order, load)
     sums = frame.groupBy(part).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
     by_range = {row[part]: row for row in sums.collect()}
 
@@ -79,11 +102,11 @@ def with_running_totals(
     columns, totals = {}, {}
     for name, weight in weights.items():
         bases = [0]
-        for index in range(ranges.count):
+        for index in range(parts):
             bases.append(bases[-1] + (by_range[index][name] or 0 if index in by_range else 0))
         within = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
         columns[name], totals[name] = constant_at(bases, F.col(part)) + within, bases[-1]
-    return frame.repartitionById(ranges.count, part).withColumns(columns).drop(part), totals
+    return frame.repartitionById(parts, part).withColumns(columns).drop(part), totals
 
 
 def spare_name(frame: DataFrame, name: str) -> str:

@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.llm.batches import offsets_of, text_slices, use_small_batches, valid_texts
-from mixprep.llm.ordering import KeyRanges, constant_at
+from mixprep.llm.ordering import constant_at, with_range
 from mixprep.llm.tokens import ENCODE_SLICE_BYTES, library_encoder
 
 _TOKENS = "doc_id bigint, run int, start_in_run bigint, n_tokens bigint, ids array<int>"
 _RUNS = "run int, start bigint"
 
+# Texts under one id are ordered by this many characters and then by the hash of all of them, which
+# keeps the limits between runs short.
+_ORDERING_CHARACTERS = 32
+
 
 @dataclass(frozen=True)
 class OrcLayout:
@@ -64,9 +68,9 @@ def write_token_store(
     """Encode every whole text, append ``end_id`` and store the ids in the new folder ``path``.
 
     A null or empty text has only the end id. Null ids come first, and rows with equal ids follow
-    one another in the order of their texts. Other columns are ignored. No documents give a store
-    without rows. Texts are shuffled once and encoded once; ``runs`` is written last, so a store
-    that was not finished cannot be read.
+    one another in an order that only their texts decide, over several files if they are many.
+    Other columns are ignored. No documents give a store without rows. Texts are shuffled once and
+    encoded once; ``runs`` is written last, so a store that was not finished cannot be read.
     """
     spark = documents.sparkSession
     use_small_batches(spark)
@@ -83,14 +87,14 @@ def write_token_store(
             yield pa.record_batch({**placed, "n_tokens": lengths, "ids": ids})
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    ranges = KeyRanges(texts, ["doc_id"])
-    runs = texts.withColumn("run", ranges.index).repartitionById(ranges.count, "run")
-    encoded = runs.sortWithinPartitions("doc_id", "text").mapInArrow(encode_run, _TOKENS)
-    encoded.write.options(**layout.options()).orc(f"{path}/tokens")
+    by_text = [F.left("text", F.lit(_ORDERING_CHARACTERS)), F.xxhash64("text")]
+    texts, runs = with_range(texts, "run", ["doc_id"], tie_order=by_text)
+    in_order = texts.repartitionById(runs, "run").sortWithinPartitions("doc_id", *by_text)
+    in_order.mapInArrow(encode_run, _TOKENS).write.options(**layout.options()).orc(f"{path}/tokens")
 
     sizes = dict(_stored_tokens(spark, path).groupBy("run").agg(F.sum("n_tokens")).collect())
-    starts = accumulate((sizes.get(run, 0) for run in range(ranges.count - 1)), initial=0)
-    table = pa.table({"run": range(ranges.count), "start": list(starts)})
+    starts = accumulate((sizes.get(run, 0) for run in range(runs - 1)), initial=0)
+    table = pa.table({"run": range(runs), "start": list(starts)})
     spark.createDataFrame(table, _RUNS).coalesce(1).write.orc(f"{path}/runs")
 
 

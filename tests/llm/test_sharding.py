@@ -107,3 +107,14 @@ def test_ranges_even_out_the_load_when_large_rows_lie_together(spark):
         ranges = KeyRanges(frame, ["id"], F.col("bytes"))
     loads = [load for _, load in frame.groupBy(ranges.index).sum("bytes").collect()]
     assert len(loads) == 12 and max(loads) < sum(loads) / 8
+
+
+def test_identical_rows_are_spread_over_tasks_and_still_get_their_own_slots(spark):
+    frame = spark.range(3000).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "1 AS x")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        rows = rows_of(hilbert_shards(frame, ["x"], 5).withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row["task"] for row in rows).values()) < 500
+    assert Counter(row["shard"] for row in rows) == dict.fromkeys(range(5), 600)
+    assert_gapless(rows)
+    by_place = sorted(rows, key=lambda row: (row["shard"], row["slot"]))
+    assert [row["doc_id"] for row in by_place] == [None] * 1000 + [n for n in range(3000) if n % 3]

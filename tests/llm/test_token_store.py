@@ -30,6 +30,20 @@ def test_null_ids_come_first_and_repeated_rows_follow_one_another(spark, tmp_pat
     assert [row.ids for row in rows] == [[*plain_ids(text), 9] for text in texts]
 
 
+def test_a_crowded_id_spans_files_and_keeps_the_order_it_has_in_one(spark, tmp_path):
+    rng = random.Random(1)
+    opening = prose(rng, 20)
+    texts = [rng.choice([None, opening, f"{opening} {prose(rng, 3)}"]) for _ in range(1200)]
+    documents = documents_of(spark, texts, [600 if n % 2 else n for n in range(1200)])
+    stores = []
+    for partitions in ("1", "12"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            write_token_store(documents, f"{tmp_path}/{partitions}", end_id=2)
+        stores.append(sorted(read_token_store(spark, f"{tmp_path}/{partitions}").collect()))
+    assert stores[0] == stores[1] and len(stores[0]) == 1200
+    assert max(orc.ORCFile(file).nrows for file in tmp_path.glob("12/tokens/*.orc")) < 200
+
+
 @pytest.fixture(scope="module")
 def large_store(spark, tmp_path_factory):
     """One file of many stripes, with only even ids."""
