@@ -37,10 +37,14 @@ class HashArray(NamedTuple):
 
 
 class CharacterModel(NamedTuple):
-    """The ``weights`` of n-grams and the ``backoffs`` of their contexts, from order 1 up."""
+    """The ``weights`` of n-grams and the ``backoffs`` of their contexts, from order 1 up.
+
+    ``pruned`` counts the n-grams that were seen but are left to the backoff.
+    """
 
     weights: list[HashArray]
     backoffs: list[HashArray]
+    pruned: int
 
 
 def gram_hashes(grams: np.ndarray) -> np.ndarray:
@@ -70,9 +74,10 @@ def estimate_models(
 ) -> dict[tuple, CharacterModel]:
     """One model per value of ``by``, from the counts ``n`` of each ``gram`` of length ``order``.
 
-    Counts, totals and discounts cover all rows. If an order of a model has more n-grams than its
-    even share of ``max_ngrams``, its rarest ones are not stored and their mass goes to the backoff.
-    So at most ``max_ngrams`` rows are collected, and every model still sums to one.
+    Counts, totals and discounts cover all rows, and up to ``max_ngrams`` in all, every n-gram is
+    stored. Beyond that the largest orders of the largest models leave their rarest n-grams to the
+    backoff, and say so in ``pruned``. So at most ``max_ngrams`` rows are collected, and every model
+    still sums to one. A bound that would leave nothing of some model fails.
     """
     level = [*by, "order"]
     suffixes = F.transform(F.sequence(F.lit(1), F.lit(order - 1)), lambda at: F.substr("gram", at))
@@ -87,7 +92,6 @@ def estimate_models(
 
     banded = adjusted.groupBy(*level, "band")
     histogram = materialize(banded.agg(F.min("n").alias("n"), F.count("*").alias("grams")))
-    allowance = max_ngrams // max(histogram.select(*level).distinct().count(), 1)
     same_level = Window.partitionBy(*level)
     once, twice = (
         1 + F.sum(F.when(F.col("n") == n, F.col("grams")).otherwise(0)).over(same_level)
@@ -96,21 +100,28 @@ def estimate_models(
     bands = histogram.select(
         *level,
         "band",
+        "grams",
         (once / (once + 2 * twice)).alias("discount"),
-        F.sum("grams").over(same_level.orderBy(F.desc("band"))).alias("stored"),
+        F.sum("grams").over(same_level.orderBy(F.desc("band"))).alias("depth"),
+        F.sum("grams").over(Window.partitionBy(*by)).alias("seen"),
     )
-    stored_bands = broadcast_if_small(materialize(bands.where(F.col("stored") <= allowance)))
+    # All orders of all models are filled to the same depth, so a small one passes its share on.
+    filled = bands.withColumn("stored", F.sum("grams").over(Window.orderBy("depth")))
+    stored_bands = broadcast_if_small(materialize(filled.where(F.col("stored") <= max_ngrams)))
 
     # A context has at most one row per character, however frequent it is.
     total = F.sum("n").over(Window.partitionBy(*by, F.left("gram", F.col("order") - 1)))
     entries = adjusted.withColumn("total", total).join(stored_bands, [*level, "band"])
     weight = (F.col("n") - F.col("discount")) / F.col("total")
-    table = entries.select(*level, "gram", weight.alias("weight")).toArrow().to_pandas()
-    return {key: _stored_model(rows, order) for key, rows in table.groupby(list(by))}
+    table = entries.select(*level, "gram", "seen", weight.alias("weight")).toArrow().to_pandas()
+    models = {key: _stored_model(rows, order) for key, rows in table.groupby(list(by))}
+    if len(models) < (wanted := histogram.select(*by).distinct().count()):
+        raise ValueError(f"max_ngrams={max_ngrams} is too small for {wanted} models")
+    return models
 
 
 def _stored_model(entries: pd.DataFrame, order: int) -> CharacterModel:
-    model = CharacterModel([], [])
+    model = CharacterModel([], [], int(entries["seen"].iloc[0]) - len(entries))
     for size in range(1, order + 1):
         level = entries[entries["order"] == size]
         grams = code_points(pa.array(level["gram"], pa.string()))[0].reshape(-1, size)

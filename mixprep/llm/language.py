@@ -46,7 +46,8 @@ class LanguageSettings:
 
     Attributes:
         order: The characters in an n-gram, at least 2.
-        max_ngrams: The bound on the n-grams stored for all languages together.
+        max_ngrams: The bound on the n-grams stored for all languages together, those of the models
+            used for calibration included. Beyond it, each model says how many it has ``pruned``.
         false_rejections: The share of texts in a known language that may exceed the ceiling on
             cross-entropy.
         min_ceiling: A long text is accepted up to this far above its language's typical

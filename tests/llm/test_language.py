@@ -57,6 +57,31 @@ def test_a_pruned_model_keeps_its_bound_and_sums_to_one(spark):
     assert probabilities([model], grams).sum() == pytest.approx(1)
 
 
+def unequal_counts(spark):
+    """Bigram counts of a language with 400 of them over 20 letters, and of one with two."""
+    letters = "abcdefghijklmnopqrst"
+    rows = [("large", a + b, 1 + ord(a) * ord(b) % 50) for a in letters for b in letters]
+    rows += [("small", "xy", 1), ("small", "yx", 1)]
+    return spark.createDataFrame(rows, ["lang", "gram", "n"])
+
+
+def test_nothing_is_pruned_until_the_bound_is_reached(spark):
+    models = estimate_models(unequal_counts(spark), ["lang"], 2, 400 + 20 + 2 + 2)
+    assert [model.pruned for model in models.values()] == [0, 0]
+
+
+def test_the_largest_model_is_pruned_first_and_says_so(spark):
+    models = estimate_models(unequal_counts(spark), ["lang"], 2, 300)
+    large, small = models[("large",)], models[("small",)]
+    stored = sum(len(level.hashes) for level in large.weights)
+    assert small.pruned == 0 and 200 < stored <= 296 and large.pruned == 420 - stored
+
+
+def test_a_bound_that_would_lose_a_language_fails(spark):
+    with pytest.raises(ValueError, match="too small for 2 models"):
+        estimate_models(unequal_counts(spark), ["lang"], 2, 5)
+
+
 def test_ngrams_never_span_two_texts():
     grams, which, offsets = Alphabet().ngrams(pa.array([" Ab, 1 É", "", "7!", "c"]), 3)
     spelled = ["".join(map(chr, gram)) for gram in grams[which]]
