@@ -4,15 +4,14 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from mixprep.llm.batches import map_texts
 from mixprep.llm.components import with_component_id
 from mixprep.llm.hamming import hamming_links
-from mixprep.llm.ordering import spare_name
-from mixprep.operators.joins import balanced_join
+from mixprep.operators.joins import balanced_join, broadcast_if_small
 from mixprep.session import fixed_partitions, materialize
 
 # The seed of Spark's own ``xxhash64``, so that a fingerprint can be checked in SQL.
@@ -74,18 +73,25 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the ``simhash_components``, with all its columns.
 
     That is the row with the least id. Null ids come last, and of repeated rows one stays.
+
+    Texts stay where they are if no row repeats and the keys to drop measure small enough to
+    broadcast. Otherwise they are shuffled once, after each task has merged its own repeats.
     """
-    key, copy = spare_name(documents, "row_key"), spare_name(documents, "copy")
-    identity = F.struct(
+    key = F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
-    keyed = documents.withColumn(key, identity)
-    texts = keyed.select(F.col(key).alias("doc_id"), "text")
+    texts = documents.select(key.alias("doc_id"), "text")
     components = simhash_components(texts, shingle_words, max_distance)
-    firsts = components.where(F.col("doc_id") == F.col("component_id"))
-    kept = keyed.join(firsts.select(F.col("doc_id").alias(key)), key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    is_first = (F.col("doc_id") == F.col("component_id")).alias("is_first")
+    tally = components.groupBy(F.col("doc_id").alias("key"), is_first).count()
+    is_repeated = F.col("count") > 1
+    surplus = materialize(tally.where(~F.col("is_first") | is_repeated))
+
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    if surplus.where(is_repeated).count():
+        rows = rows.dropDuplicates(["key"])
+    dropped = broadcast_if_small(surplus.where(~F.col("is_first")).select("key"))
+    return rows.join(dropped, "key", "left_anti").select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

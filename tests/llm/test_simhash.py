@@ -19,7 +19,7 @@ from mixprep.llm.simhash import (
 )
 from mixprep.llm.tiles import with_tiles
 from mixprep.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
-from tests.llm.corpora import documents_of, plain_components, unruly_documents
+from tests.llm.corpora import documents_of, plain_components, plan_of, unruly_documents
 from tests.support import assert_same_rows, rows_of, session_settings, table_rows
 
 
@@ -129,3 +129,22 @@ def test_null_ids_and_repeated_rows(spark):
     assert sorted(named, key=str) == [(3, 3), *[(7, 7)] * 3, *[(None, None)] * 2]
     kept = [row.doc_id for row in drop_near_duplicates(documents).select("doc_id").collect()]
     assert sorted(kept, key=str) == [3, 7, 7, None, None]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_of_them(spark):
+    kept = drop_near_duplicates(documents_of(spark, ["one text", "One  text", "another"]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
+def test_a_much_repeated_row_is_merged_before_the_one_shuffle(spark):
+    doc_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("doc_id")
+    documents = spark.range(300).select(doc_id).withColumns(
+        {"text": F.md5((F.col("doc_id") % 150).cast("string")), "row": F.expr("map('a', doc_id)")}
+    )
+    limits = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        kept = drop_near_duplicates(documents)
+        assert "partial_first" in plan_of(kept) and "Window" not in plan_of(kept)
+        found = sorted((row.doc_id, row.row["a"]) for row in kept.collect())
+    assert found == [(doc_id, doc_id) for doc_id in range(150) if doc_id % 3 or doc_id == 0]
