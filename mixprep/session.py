@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Spark frees its own checkpoints once nothing refers to them, or a stream's would pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression dominates the planning of wide matrices.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
