@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from mixprep.llm.bpe import bpe_round_trip
 from mixprep.llm.language import fit_language_identifier
+from mixprep.llm.lexical_search import search_documents
+from mixprep.llm.merkle import merkle_manifest
 from mixprep.llm.packing import cut_pieces, pack_pieces
 from mixprep.llm.pivot_index import embedding_components
 from mixprep.llm.quality import fit_quality_classifier
 from mixprep.llm.sharding import hilbert_shards, read_shards, write_shards
 from mixprep.llm.simhash import simhash_components
+from mixprep.llm.token_counts import with_token_counts
 from mixprep.llm.token_store import read_token_store, write_token_store
 from mixprep.llm.tokens import id_bytes
 from mixprep.llm.warc import archive_pages, header_field, read_archive
@@ -22,13 +25,14 @@ SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 STORE_END_ID = 2
 SEQUENCE_TOKENS = 2_048
 SEQUENCE_END_ID = 0
+CONTEXT_TOKENS = 4_096
 
 # About what a document weighs without any text.
 _METADATA_BYTES = 100
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``embeddings`` and ``pages``."""
+    """One of the tables ``documents``, ``embeddings``, ``pages`` and ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -118,3 +122,20 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints over 3-word shingles differ in 3 bits or fewer."""
     components = simhash_components(read_corpus(spark, data_dir), shingle_words=3, max_distance=3)
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' Merkle manifest, with a subroot per source and a proof per document."""
+    return merkle_manifest(read_corpus(spark, data_dir))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for the model's context."""
+    counted = with_token_counts(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return counted.drop("text").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are closest in wording to each benchmark item."""
+    items = read_corpus(spark, data_dir, "benchmark")
+    return search_documents(read_corpus(spark, data_dir), items, top_k=10)

@@ -46,13 +46,16 @@ _MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
 _BPE_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a file in ``$TOKENIZER_DIR``."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Pass the path of a tokenizer file or set TOKENIZER_DIR")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON of a tokenizer file, by default of ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
-    if path is None:
-        if "TOKENIZER_DIR" not in os.environ:
-            raise ValueError("Pass the path of a tokenizer file or set TOKENIZER_DIR")
-        path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return Path(path).read_text(encoding="utf-8")
+    return Path(path or tokenizer_file(DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
 def is_plain_byte_level(config: dict) -> bool:

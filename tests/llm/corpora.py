@@ -14,6 +14,7 @@ CLASHING = (
     *("ids", "run", "start", "length", "piece", "pool", "offset", "sequence_id", "node", "root"),
     *("fingerprint", "component_id", "row_key", "copy", "kept", "score", "rejected", "lang_pred"),
     *("entropies", "sketch", "address", "payload", "size", "digest", "vector", "with.dot"),
+    *("leaf", "subroot", "proof", "group", "entry", "tree", "index", "n_tokens", "n_bytes", "item"),
 )
 
 _COLUMNS = {
@@ -26,6 +27,7 @@ _COLUMNS = {
     },
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
+    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
 }
 
 SYLLABLES = {
@@ -84,7 +86,9 @@ def odd_corpus():
         {"vec_id": vec_id, "embedding": vector, "label": rng.choice([None, 1, 2, 2, 2, 2])}
         for vec_id, vector in zip(ids, vectors)
     ]
-    return {"documents": documents, "pages": pages, "embeddings": embeddings}
+    questions = [*ODD_TEXTS, *(prose(rng, 12, lang) for lang in list(SYLLABLES) * 3)]
+    items = [{"item_id": item_id, "text": text} for item_id, text in zip(ids, questions)]
+    return {"documents": documents, "pages": pages, "embeddings": embeddings, "benchmark": items}
 
 
 def clustered_vectors(rng, clusters, size, noise, width=32):
