@@ -6,6 +6,7 @@ Those probabilities train a linear scorer over hashed features, and only the sco
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,16 +17,20 @@ from pyspark.sql import functions as F
 
 from mixprep.llm.batches import map_texts, once_per_worker, text_slices, valid_texts
 from mixprep.llm.text_profile import CAPITAL, NOT_LETTER, SYMBOL, TextProfile, character_kinds
-from mixprep.session import fixed_partitions
+from mixprep.session import fixed_partitions, materialize
 
 ABSTAIN, BAD, GOOD = 0, 1, 2
 
 # At most 3 ** MAX_LABELLERS patterns of votes are collected.
 MAX_LABELLERS = 12
 
+# The scorer's penalty on half the sum of its squared weights.
+RIDGE = 1e-5
+
 _TEXTS_PER_FIT = 1_024
-_DESCENT_STEPS = 300
-_RIDGE = 1e-5
+# The descent ends at a gradient this short, and remembers the curvature of so many steps.
+_GRADIENT_TOLERANCE = 1e-7
+_REMEMBERED_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -116,6 +121,9 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     Each accuracy starts with two right votes and one wrong, which keeps it defined where a corpus
     has no bad documents. No step lowers the likelihood, so the estimates settle.
     """
+    # Rows without any vote say nothing about the estimates, and would only slow them down.
+    voted_on = (votes != ABSTAIN).any(axis=1)
+    votes, counts = votes[voted_on], counts[voted_on]
     cast = votes != ABSTAIN
     good = 0.5 ** (votes == BAD).sum(axis=1)
     while True:
@@ -138,16 +146,23 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Learn from ``text`` alone. Without any words to learn from, every text with words is kept.
 
+    Each distinct text with a word counts once, so no number of null, blank or repeated rows changes
+    the classifier.
+
     Args:
         documents: The label model is estimated from the votes on all of them.
         labellers: The heuristics.
-        max_training_texts: The bound on the sample of distinct texts that the scorer is fitted
-            on. Tasks fit about a thousand each, and their weights are averaged.
+        max_training_texts: The bound on the texts that the scorer is fitted on, which are those
+            with the least hashes. Tasks fit about a thousand each, and their weights are averaged.
         hash_bits: The scorer has ``2**hash_bits`` weights.
     """
     if not 1 <= len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"Need 1 to {MAX_LABELLERS} labellers")
-    spark, texts = documents.sparkSession, documents.select("text")
+    if max_training_texts < 1:
+        raise ValueError("The scorer needs at least one text to learn from")
+    spark = documents.sparkSession
+    texts = documents.select("text", F.xxhash64("text").alias("draw"))
+    texts = texts.where(F.col("text").rlike(r"\S"))
     kinds = once_per_worker(spark, character_kinds)
     digits = 3 ** np.arange(len(labellers))
 
@@ -157,7 +172,7 @@ def fit_quality_classifier(
     def pattern(some: pa.Array) -> list[np.ndarray]:
         return [votes_on(TextProfile(some, kinds())) @ digits]
 
-    voted = map_texts(texts, "pattern bigint", pattern, keep_text=False)
+    voted = materialize(map_texts(texts, "pattern bigint", pattern, keep_text=False).distinct())
     tally = voted.groupBy("pattern").count().toArrow().sort_by("pattern")
     patterns, counts = (column.to_numpy() for column in tally.columns)
     label_model = fit_label_model(patterns[:, None] // digits % 3, counts)
@@ -174,41 +189,64 @@ def fit_quality_classifier(
         entries.append((everyone, np.full_like(everyone, 1 << hash_bits), np.ones(len(targets))))
         text, bucket, value = map(np.concatenate, zip(*entries))
         buckets, feature = np.unique(bucket, return_inverse=True)
-        weights = _logistic_weights(text, feature, value, np.array(targets))
+        weights = logistic_weights(text, feature, value, np.array(targets))
         return pa.table({"bucket": buckets, "weight": weights})
 
-    total = int(counts.sum())
-    parts = max(min(total, max_training_texts) // _TEXTS_PER_FIT, 1)
-    sample = _sample(texts, total, max_training_texts)
+    least = voted.orderBy("draw").limit(max_training_texts)
+    size, last = least.agg(F.count("*"), F.max("draw")).first()
+    parts = max(size // _TEXTS_PER_FIT, 1)
+    sample = texts.where(F.col("draw") <= last).distinct()
     sample = sample.withColumn("part", F.pmod(F.hash("draw"), parts))
     spread = sample.repartitionById(min(parts, fixed_partitions(spark)), "part")
     fits = spread.groupBy("part").applyInArrow(fit_part, "bucket bigint, weight double")
-    summed = fits.groupBy("bucket").agg(F.sum("weight").alias("weight")).toArrow()
+    summed = fits.groupBy("bucket").agg(F.sum("weight"), F.count("*")).toArrow()
+    buckets, sums, fitted = (column.to_numpy() for column in summed.columns)
     weights = np.zeros((1 << hash_bits) + 1)
-    weights[summed["bucket"].to_numpy()] = summed["weight"].to_numpy() / parts
+    # Every part that was fitted has a bias.
+    weights[buckets] = sums / fitted.max(initial=1)
     return QualityClassifier(weights, label_model)
 
 
-def _sample(texts: DataFrame, total: int, size: int) -> DataFrame:
-    """At most ``size`` distinct texts with words, chosen by their hash ``draw``."""
-    drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    chosen = drawn.where(F.col("draw") <= size / max(total, 1) * 2.0**63)
-    return chosen.where(F.col("text").rlike(r"\S")).distinct().orderBy("draw").limit(size)
-
-
-def _logistic_weights(
+def logistic_weights(
     row: np.ndarray, feature: np.ndarray, value: np.ndarray, targets: np.ndarray
 ) -> np.ndarray:
-    """Ridge logistic regression on soft targets, by Nesterov's accelerated gradient descent."""
-    step = 4 * len(targets) / (value @ value)
-    weights = ahead = np.zeros(feature.max() + 1)
-    for number in range(_DESCENT_STEPS):
-        errors = _sigmoid(np.bincount(row, value * ahead[feature])) - targets
-        gradient = np.bincount(feature, value * errors[row]) / len(targets) + _RIDGE * ahead
-        previous, weights = weights, ahead - step * gradient
-        ahead = weights + number / (number + 3) * (weights - previous)
+    """Ridge logistic regression on soft targets, by limited-memory BFGS until it has converged."""
+
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = np.bincount(row, value * weights[feature])
+        loss = np.mean(np.logaddexp(0, margins) - targets * margins)
+        pull = np.bincount(feature, value * (_sigmoid(margins) - targets)[row]) / len(targets)
+        return loss + RIDGE / 2 * weights @ weights, pull + RIDGE * weights
+
+    weights, history = np.zeros(feature.max() + 1), deque(maxlen=_REMEMBERED_STEPS)
+    loss, gradient = loss_and_gradient(weights)
+    while np.linalg.norm(gradient) > _GRADIENT_TOLERANCE:
+        step = -_divided_by_curvature(gradient, history)
+        while (reached := loss_and_gradient(weights + step))[0] > loss + 1e-4 * gradient @ step:
+            step /= 2
+        if reached[0] == loss:
+            # Rounding hides whatever is left to gain.
+            break
+        history.append((step, reached[1] - gradient))
+        weights, (loss, gradient) = weights + step, reached
     return weights
 
 
+def _divided_by_curvature(
+    gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """The two-loop recursion of Nocedal (1980) over past steps and their changes of gradient."""
+    direction, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    if history:
+        step, change = history[-1]
+        direction *= step @ change / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        direction += (share - change @ direction / (step @ change)) * step
+    return direction
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2

@@ -1,18 +1,119 @@
 """The weak-label quality classifier, judged by labels that it never sees."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from mixprep.llm.quality import ABSTAIN, BAD, GOOD, fit_label_model, fit_quality_classifier
-from mixprep.llm.queries import document_quality
-from mixprep.llm.text_profile import CAPITAL, SYMBOL, TextProfile, character_kinds
-from tests.llm.corpora import documents_of, plan_of, prose, unruly_documents
+import corpus_pipeline
+from mixprep.llm.quality import (
+    ABSTAIN,
+    BAD,
+    GOOD,
+    LABELLERS,
+    RIDGE,
+    fit_label_model,
+    fit_quality_classifier,
+)
+from mixprep.llm.queries import document_quality, read_corpus
+from mixprep.llm.text_profile import CAPITAL, PUNCTUATION, SYMBOL, TextProfile, character_kinds
+from tests.llm.corpora import documents_of, plan_of, prose, unruly_documents, write_corpus
 from tests.support import rows_of, table_rows
 
 
+def mixed(key):
+    multiplier, word = 0x9E3779B97F4A7C15, 2**64
+    once = (key + 1) * multiplier % word
+    return (once ^ once >> 32) * multiplier % word
+
+
+def plain_features(text, kinds):
+    """A text's share of words in each of ``2**18`` buckets, and 1 in the bucket of the bias."""
+    words = [word.decode() for word in text.encode().split()]
+    pairs = list(zip([None, *words], words))
+    counts, pair_counts, features = Counter(words), Counter(pairs), Counter({2**18: 1})
+    for before, word in pairs:
+        identity = sum(mixed(at << 21 | ord(letter)) for at, letter in enumerate(word))
+        shape = sum({kinds[ord(letter)] for letter in word})
+        ending = ord(word[-1]) if kinds[ord(word[-1])] >= PUNCTUATION else 0
+        count = counts[word]
+        extent = math.floor(math.log2(count / len(words))) if count > 2 else count
+        keys = identity, ending << 8 | shape, extent, min(pair_counts[before, word], 8)
+        for family, key in enumerate(keys):
+            features[mixed(key << 2 | family) >> 46] += 1 / len(words)
+    return features
+
+
+def plain_posteriors(votes):
+    """Expectation-maximisation, one text and one labeller at a time."""
+    good = [0.5 ** row.count(BAD) for row in votes]
+    for _ in range(200):
+        odds = [(sum(good) + 2) / (len(good) - sum(good) + 1)] * len(good)
+        for column in zip(*votes):
+            goods, bads = Counter(), Counter()
+            for vote, chance in zip(column, good):
+                goods[vote] += chance
+                bads[vote] += 1 - chance
+            on_good = (goods[GOOD] + 2) / (goods[GOOD] + goods[BAD] + 3)
+            on_bad = (bads[BAD] + 2) / (bads[GOOD] + bads[BAD] + 3)
+            factors = {ABSTAIN: 1, GOOD: on_good / (1 - on_bad), BAD: (1 - on_good) / on_bad}
+            odds = [own * factors[vote] for own, vote in zip(odds, column)]
+        good = [own / (1 + own) for own in odds]
+    return np.array(good)
+
+
+def plain_scores(features, targets):
+    """Newton's method on the margins, which a matrix of all pairs of texts relates."""
+    table = pd.DataFrame(features).fillna(0).to_numpy()
+    kernel, margins = table @ table.T / (RIDGE * len(targets)), np.zeros(len(targets))
+    for _ in range(60):
+        scores = 1 / (1 + np.exp(-margins))
+        slope = np.eye(len(targets)) + kernel * scores * (1 - scores)
+        margins -= np.linalg.solve(slope, margins + kernel @ (scores - targets)) / 2
+    return scores
+
+
+def test_scores_equal_those_of_a_plain_label_model_and_scorer(spark, sample_dir, tmp_path):
+    documents = table_rows(sample_dir, "documents")[:150]
+    texts = list({row["text"] for row in documents if (row["text"] or "").strip()})
+    profile, kinds = TextProfile(pa.array(texts), character_kinds()), character_kinds().tolist()
+    votes = np.column_stack([labeller.votes(profile) for labeller in LABELLERS]).tolist()
+    scores = plain_scores([plain_features(text, kinds) for text in texts], plain_posteriors(votes))
+    expected = {row["doc_id"]: dict(zip(texts, scores)).get(row["text"], 0) for row in documents}
+    found = document_quality(spark, write_corpus(tmp_path, documents=documents)).drop("kept")
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-3)
+    assert min(scores) < 0.1 and max(scores) > 0.9
+
+
+@pytest.mark.parametrize("text", [None, "buy " * 30], ids=["null", "one junk text"])
+def test_a_million_alike_rows_weigh_no_more_than_one(spark, sample_dir, text):
+    documents = read_corpus(spark, sample_dir).select("doc_id", "text")
+    flood = spark.range(-1_000_000, 0).select("id", F.lit(text).cast("string"))
+    expected = fit_quality_classifier(documents.union(flood.limit(1))).classify(documents)
+    kept = corpus_pipeline.keep_good_quality(spark, documents.union(flood), sample_dir)
+    kept_ids = {row.doc_id for row in kept.select("doc_id").collect()}
+    assert kept_ids == {row.doc_id for row in expected.where("kept").collect()}
+    labels = table_rows(sample_dir, "labels")
+    assert np.mean([(row["doc_id"] in kept_ids) == row["quality"] for row in labels]) >= 0.98
+
+
+def test_the_sample_is_the_same_beside_any_blank_or_repeated_rows(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, 30) for _ in range(200)]
+    padded = texts * 3 + [None, "", " \n"] * 2_000 + texts[:1] * 5_000
+    plain, diluted, whole = (
+        fit_quality_classifier(documents_of(spark, some), max_training_texts=bound).weights
+        for some, bound in [(texts, 50), (padded, 50), (texts, 200)]
+    )
+    assert np.allclose(diluted, plain)
+    assert 0.25 < np.count_nonzero(plain) / np.count_nonzero(whole) < 0.5
+
+
 def test_expectation_maximisation_recovers_the_accuracies():
     rng, count = np.random.default_rng(1), 200_000
     on_good, on_bad = np.array([0.95, 0.9, 0.8, 0.99, 0.55]), np.array([0.7, 0.9, 0.85, 0.4, 0.5])
