@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +37,10 @@ class HashArray(NamedTuple):
 
 
 class CharacterModel(NamedTuple):
-    """The ``weights`` of n-grams and the ``backoffs`` of their contexts, from order 1 up.
-
-    ``pruned`` counts the n-grams that were seen but are left to the backoff.
-    """
+    """The ``weights`` of n-grams and the ``backoffs`` of their contexts, from order 1 up."""
 
     weights: list[HashArray]
     backoffs: list[HashArray]
-    pruned: int
 
 
 def gram_hashes(grams: np.ndarray) -> np.ndarray:
@@ -69,66 +65,40 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.nda
     return result
 
 
-def estimate_models(
-    counts: DataFrame, by: Sequence[str], order: int, max_ngrams: int
-) -> dict[tuple, CharacterModel]:
-    """One model per value of ``by``, from the counts ``n`` of each ``gram`` of length ``order``.
+def estimate_models(counts: DataFrame, order: int) -> dict[str, CharacterModel]:
+    """One model per ``lang``, from the counts ``n`` of each ``gram`` of length ``order``.
 
-    Counts, totals and discounts cover all rows, and up to ``max_ngrams`` in all, every n-gram is
-    stored. Beyond that the largest orders of the largest models leave their rarest n-grams to the
-    backoff, and say so in ``pruned``. So at most ``max_ngrams`` rows are collected, and every model
-    still sums to one. A bound that would leave nothing of some model fails.
+    Every n-gram is stored, so the counts must come from a bounded amount of text. Each of its
+    characters adds at most one n-gram to each order.
     """
-    level = [*by, "order"]
+    level = ["lang", "order"]
     suffixes = F.transform(F.sequence(F.lit(1), F.lit(order - 1)), lambda at: F.substr("gram", at))
-    extensions = counts.select(*by, F.explode(suffixes).alias("gram")).distinct()
-    continuations = extensions.select(*by, F.substr("gram", F.lit(2)), F.lit(1))
-    adjusted = counts.select(*by, "gram", "n").union(continuations).groupBy(*by, "gram").agg(
-        F.sum("n").alias("n")
-    )
-    # Counts are banded, four bands to a doubling, so that their histogram has a bounded size.
-    band = F.floor(4 * F.log2("n"))
-    adjusted = materialize(adjusted.withColumns({"order": F.length("gram"), "band": band}))
-
-    banded = adjusted.groupBy(*level, "band")
-    histogram = materialize(banded.agg(F.min("n").alias("n"), F.count("*").alias("grams")))
-    same_level = Window.partitionBy(*level)
-    once, twice = (
-        1 + F.sum(F.when(F.col("n") == n, F.col("grams")).otherwise(0)).over(same_level)
-        for n in (1, 2)
-    )
-    bands = histogram.select(
-        *level,
-        "band",
-        "grams",
-        (once / (once + 2 * twice)).alias("discount"),
-        F.sum("grams").over(same_level.orderBy(F.desc("band"))).alias("depth"),
-        F.sum("grams").over(Window.partitionBy(*by)).alias("seen"),
-    )
-    # All orders of all models are filled to the same depth, so a small one passes its share on.
-    filled = bands.withColumn("stored", F.sum("grams").over(Window.orderBy("depth")))
-    stored_bands = broadcast_if_small(materialize(filled.where(F.col("stored") <= max_ngrams)))
+    extensions = counts.select("lang", F.explode(suffixes).alias("gram")).distinct()
+    continuations = extensions.select("lang", F.substr("gram", F.lit(2)), F.lit(1))
+    grams = counts.select("lang", "gram", "n").union(continuations).groupBy("lang", "gram")
+    adjusted = materialize(grams.agg(F.sum("n").alias("n"), F.length("gram").alias("order")))
 
+    once, twice = (1 + F.count_if(F.col("n") == n) for n in (1, 2))
+    discounts = adjusted.groupBy(*level).agg((once / (once + 2 * twice)).alias("discount"))
     # A context has at most one row per character, however frequent it is.
-    total = F.sum("n").over(Window.partitionBy(*by, F.left("gram", F.col("order") - 1)))
-    entries = adjusted.withColumn("total", total).join(stored_bands, [*level, "band"])
-    weight = (F.col("n") - F.col("discount")) / F.col("total")
-    table = entries.select(*level, "gram", "seen", weight.alias("weight")).toArrow().to_pandas()
-    models = {key: _stored_model(rows, order) for key, rows in table.groupby(list(by))}
-    if len(models) < (wanted := histogram.select(*by).distinct().count()):
-        raise ValueError(f"max_ngrams={max_ngrams} is too small for {wanted} models")
-    return models
-
-
-def _stored_model(entries: pd.DataFrame, order: int) -> CharacterModel:
-    model = CharacterModel([], [], int(entries["seen"].iloc[0]) - len(entries))
+    total = F.sum("n").over(Window.partitionBy("lang", F.left("gram", F.col("order") - 1)))
+    entries = adjusted.join(broadcast_if_small(materialize(discounts)), level)
+    weight = ((F.col("n") - F.col("discount")) / total).alias("weight")
+    table = entries.select(*level, "gram", weight).toArrow()
+    languages = sorted(pc.unique(table["lang"]).to_pylist())
+    return {lang: _stored_model(table, lang, order) for lang in languages}
+
+
+def _stored_model(entries: pa.Table, lang: str, order: int) -> CharacterModel:
+    model = CharacterModel([], [])
     for size in range(1, order + 1):
-        level = entries[entries["order"] == size]
-        grams = code_points(pa.array(level["gram"], pa.string()))[0].reshape(-1, size)
-        ascending = np.argsort(gram_hashes(grams))
-        grams, weights = grams[ascending], level["weight"].to_numpy()[ascending]
-        contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
+        level = entries.filter((pc.field("lang") == lang) & (pc.field("order") == size))
+        grams = code_points(level["gram"].combine_chunks())[0].reshape(-1, size)
+        hashes, context_hashes = gram_hashes(grams), gram_hashes(grams[:, :-1])
+        ascending = np.argsort(hashes)
+        weights = level["weight"].to_numpy()[ascending]
+        contexts, context = np.unique(context_hashes[ascending], return_inverse=True)
         left_over = np.maximum(1 - np.bincount(context, weights), np.finfo(float).eps)
-        model.weights.append(HashArray(gram_hashes(grams), weights))
+        model.weights.append(HashArray(hashes[ascending], weights))
         model.backoffs.append(HashArray(contexts, left_over))
     return model

@@ -1,23 +1,27 @@
 """Language identification by the lowest cross-entropy under Kneser-Ney character models.
 
 A text is read as its lower-cased letters and marks, with one space after each word. Its language
-is the one whose model needs the fewest bits per character. Confidence and rejection are calibrated
-on a tenth of the training texts, scored by models that have not seen them.
+is the one whose model needs the fewest bits per character. The models are fitted on a bounded
+sample of whole labelled texts and keep every n-gram in it. Confidence and rejection are calibrated
+on a tenth of all labelled texts, which the models have not seen.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixprep.llm.batches import (
     code_points,
+    expand_ranges,
     list_array,
     map_texts,
     offsets_of,
@@ -30,6 +34,7 @@ from mixprep.llm.batches import (
 )
 from mixprep.llm.kneser_ney import CharacterModel, estimate_models, gram_hashes, probabilities
 from mixprep.llm.ordering import spare_name
+from mixprep.operators.joins import lookup_join
 from mixprep.session import materialize
 
 UNDETERMINED = "und"
@@ -38,6 +43,8 @@ _SPACE = ord(" ")
 _TEMPERATURES = tuple(2 ** (step / 2) for step in range(13))
 # In texts shorter than this many characters, chance outweighs style in the cross-entropy.
 _NOISY_LENGTH = 100
+# Texts are drawn in bands of their hash, this many to a doubling, which bounds the bands' number.
+_BANDS_PER_BIT = 64
 
 
 @dataclass(frozen=True)
@@ -46,8 +53,8 @@ class LanguageSettings:
 
     Attributes:
         order: The characters in an n-gram, at least 2.
-        max_ngrams: The bound on the n-grams stored for all languages together, those of the models
-            used for calibration included. Beyond it, each model says how many it has ``pruned``.
+        max_training_bytes: The bound on the labelled text that the models are fitted on, and
+            thereby on their size. Every language gets an equal share of it.
         false_rejections: The share of texts in a known language that may exceed the ceiling on
             cross-entropy.
         min_ceiling: A long text is accepted up to this far above its language's typical
@@ -56,12 +63,29 @@ class LanguageSettings:
     """
 
     order: int = 4
-    max_ngrams: int = 2_000_000
+    max_training_bytes: int = 8 << 20
     false_rejections: float = 0.001
     min_ceiling: float = 0.5
     min_confidence: float = 0.5
 
 
+class NgramWindow(NamedTuple):
+    """The n-grams of a stretch of some texts.
+
+    Attributes:
+        grams: The distinct n-grams, as rows of code points.
+        which: The one that ends at each character.
+        offsets: Where each text's characters start, and where the last one's stop.
+    """
+
+    grams: np.ndarray
+    which: np.ndarray
+    offsets: np.ndarray
+
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.which)
+
+
 class Alphabet:
     """Reads Arrow texts as character n-grams."""
 
@@ -72,28 +96,31 @@ class Alphabet:
         self._folded = np.full(len(kinds), _SPACE, np.uint32)
         self._folded[read] = [ord(chr(point).lower()[0]) for point in read]
 
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams, which of them ends at each character, and each text's offset.
-
-        A text without a letter has no characters.
-        """
+    def ngrams(self, texts: pa.Array, order: int, at_once: int = 1 << 21) -> Iterator[NgramWindow]:
+        """All n-grams of the texts, so many ``at_once``. A text without a letter has none."""
+        characters, offsets = self._characters(texts)
+        # Each text starts after spaces. The windows that end among those are not its n-grams.
+        pads = np.concatenate([np.zeros(order, int), np.repeat(offsets[:-1], order - 1)])
+        windows = sliding_window_view(np.insert(characters, pads, _SPACE), order)[order:]
+        earlier_pads, count = (order - 1) * np.arange(len(texts)), -(-len(characters) // at_once)
+        for start, stop in pairwise(np.linspace(0, len(characters), count + 1).astype(int)):
+            within = np.clip(offsets, start, stop)
+            places = expand_ranges(within[:-1] + earlier_pads, np.diff(within))
+            hashes = gram_hashes(windows[places[0] : places[-1] + 1])[places - places[0]]
+            which, distinct = pd.factorize(hashes)
+            example = np.zeros(len(distinct), np.int64)
+            example[which] = places
+            yield NgramWindow(windows[example], which, within - start)
+
+    def _characters(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts as they are read, end to end, and the offsets that part them."""
         points, offsets = code_points(pc.binary_join_element_wise(texts, "", " "))
         folded = self._folded[points]
         is_space = folded == _SPACE
         kept = ~(is_space & np.roll(is_space, 1))
-        has_letter = np.logical_or.reduceat(self._is_letter[points], offsets[:-1])
-        kept &= np.repeat(has_letter, np.diff(offsets))
-        offsets = offsets_of(segment_sums(kept, offsets, np.int64))
-
-        # Each text starts after spaces. The windows that end among those are not its n-grams.
-        pads = np.repeat(offsets[:-1], order - 1)
-        padded = np.insert(folded[kept], np.concatenate([np.zeros(order, int), pads]), _SPACE)
-        windows = sliding_window_view(padded, order)[1:]
-        ends = np.delete(np.arange(len(windows)), pads + np.arange(len(pads)))
-        which, distinct = pd.factorize(gram_hashes(windows)[ends])
-        example = np.zeros(len(distinct), np.int64)
-        example[which] = ends
-        return windows[example], which, offsets
+        readable = np.logical_or.reduceat(self._is_letter[points], offsets[:-1])
+        kept &= np.repeat(readable, np.diff(offsets))
+        return folded[kept], offsets_of(segment_sums(kept, offsets, np.int32))
 
 
 @dataclass(frozen=True)
@@ -141,59 +168,80 @@ class LanguageIdentifier:
         return scored.withColumns(outcome).drop(bits, length)
 
 
+def has_letter(text: str) -> Column:
+    """Whether a column holds a text whose language can be told at all."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def fit_language_identifier(
     training: DataFrame, settings: LanguageSettings = LanguageSettings()
 ) -> LanguageIdentifier:
-    """Learn from the whole ``text`` of every row whose ``lang`` is not null, repeats included."""
+    """Learn every ``lang`` that is not null and has a ``text`` with a letter.
+
+    A text counts once for its language however often it is repeated. See ``training_sample`` for
+    the texts that the models are fitted on.
+    """
     if settings.order < 2:
         raise ValueError("An n-gram needs at least two characters")
-    # The text decides the split, so that no copy of a calibration text is trained on.
-    set_aside = (F.xxhash64("text") % 10 == 0).alias("set_aside")
-    labelled = training.where(F.isnotnull("lang")).select("lang", "text", set_aside)
-    counts = materialize(_ngram_counts(labelled, settings.order))
-    variants = counts.selectExpr("lang", "gram", "stack(2, true, n, false, n_rest) AS (final, n)")
-    models = estimate_models(
-        variants.where(F.col("n") > 0), ["final", "lang"], settings.order, settings.max_ngrams
-    )
-    final, provisional = (
-        {lang: model for (is_final, lang), model in models.items() if is_final == wanted}
-        for wanted in (True, False)
+    sample, unseen = training_sample(training, settings.max_training_bytes)
+    models = estimate_models(materialize(_ngram_counts(sample, settings.order)), settings.order)
+    return _calibrated(LanguageIdentifier(models, settings), unseen)
+
+
+def training_sample(documents: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """``lang`` and ``text`` of the distinct rows to fit on, and of the rows to calibrate on.
+
+    A tenth of the texts is set aside by hash. Of the others, each language takes whole texts in the
+    order of their hash until its share of ``max_bytes`` is full, so a rare language is learned as
+    well as a dominant one. A text that would fill over a quarter of the share comes last. Only if a
+    language would otherwise have nothing does it take a text that is too long or was set aside.
+    """
+    labelled = documents.where(F.isnotnull("lang") & has_letter("text")).select(
+        "lang", "text", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size")
     )
-    unseen = labelled.where(F.col("set_aside") & F.col("lang").isin(list(provisional)))
-    return _calibrated(LanguageIdentifier(final, settings), provisional, unseen)
+    distinct = materialize(labelled.drop("text").distinct())
+    share = max_bytes // max(distinct.select("lang").distinct().count(), 1)
+
+    # The text decides the split, so that no copy of a calibration text is trained on.
+    set_aside = F.col("draw") % 10 == 0
+    band = F.floor(_BANDS_PER_BIT * F.log2(F.shiftrightunsigned("draw", 2) + 1))
+    is_long = F.col("size") > share // 4
+    turn = F.struct(set_aside.alias("aside"), is_long.alias("long"), band.alias("band"))
+    bands = distinct.groupBy("lang", turn.alias("turn")).agg(F.sum("size").alias("bytes"))
+    filled = F.sum("bytes").over(Window.partitionBy("lang").orderBy("turn"))
+    fits = (F.col("filled") <= share) & ~F.col("turn.aside")
+    taken = bands.withColumn("filled", filled).where(fits | (F.col("filled") == F.col("bytes")))
+    last_turns = materialize(taken.groupBy("lang").agg(F.max("turn").alias("last_turn")))
+
+    rows, is_taken = lookup_join(labelled, last_turns, ["lang"], "draw"), turn <= F.col("last_turn")
+    sample = rows.where(is_taken).select("lang", "text").distinct()
+    return sample, rows.where(set_aside & ~is_taken).select("lang", "text")
 
 
 def _ngram_counts(labelled: DataFrame, order: int) -> DataFrame:
-    """Per ``lang`` and ``gram``: ``n`` in all texts, and ``n_rest`` in those not set aside."""
+    """The count ``n`` of each ``gram`` in the texts of each ``lang``."""
     use_small_batches(labelled.sparkSession)
     alphabet = once_per_worker(labelled.sparkSession, Alphabet)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch.select(["lang", "set_aside"]).to_pandas().groupby(["lang", "set_aside"])
+            groups = batch.select(["lang"]).to_pandas().groupby("lang")
             for part in text_slices(map(batch.take, groups.indices.values()), "text"):
-                grams, which, _ = alphabet().ngrams(valid_texts(part["text"]), order)
-                yield pa.record_batch(
-                    {
-                        "lang": pa.repeat(part["lang"][0], len(grams)),
-                        "set_aside": pa.repeat(part["set_aside"][0], len(grams)),
-                        "gram": pa.array(grams.ravel().view(f"U{order}"), pa.string()),
-                        "n": np.bincount(which),
-                    }
-                )
-
-    partial = labelled.mapInArrow(count, "lang string, set_aside boolean, gram string, n bigint")
-    rest = F.sum(F.when(~F.col("set_aside"), F.col("n")))
-    return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), rest.alias("n_rest"))
-
-
-def _calibrated(
-    identifier: LanguageIdentifier, models: dict[str, CharacterModel], unseen: DataFrame
-) -> LanguageIdentifier:
+                for window in alphabet().ngrams(valid_texts(part["text"]), order):
+                    grams = pa.array(window.grams.ravel().view(f"U{order}"), pa.string())
+                    columns = [pa.repeat(part["lang"][0], len(grams)), grams, window.counts()]
+                    yield pa.record_batch(columns, ["lang", "gram", "n"])
+
+    partial = labelled.mapInArrow(count, "lang string, gram string, n bigint")
+    return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
+def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame) -> LanguageIdentifier:
     """Choose the temperature by Brier score, and the ceiling as a quantile of right predictions."""
-    settings = identifier.settings
+    models, settings = identifier.models, identifier.settings
+    unseen = unseen.withColumn("draw", F.xxhash64("text"))
     scored, bits, length = _with_entropies(unseen, models, settings.order)
-    scored = materialize(scored.drop("text").where(F.size(bits) > 0))
+    scored = materialize(scored.drop("text").where(F.size(bits) > 0).distinct())
     is_right = _best_language(bits, list(models)) == F.col("lang")
     median = F.percentile_approx(F.array_min(bits), 0.5)
     typical = dict(scored.where(is_right).groupBy("lang").agg(median).collect())
@@ -222,11 +270,11 @@ def _with_entropies(
 
     def entropies(texts: pa.Array) -> list:
         alphabet, known = tools()
-        grams, which, offsets = alphabet.ngrams(texts, order)
-        lengths = np.diff(offsets)
-        totals = np.zeros((len(texts), len(known)))
-        for at, surprise in enumerate(-np.log2(probabilities(known, grams))):
-            totals[:, at] = segment_sums(surprise[which], offsets)
+        lengths, totals = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(known)))
+        for grams, which, offsets in alphabet.ngrams(texts, order):
+            lengths += np.diff(offsets)
+            for at, surprise in enumerate(-np.log2(probabilities(known, grams))):
+                totals[:, at] += segment_sums(surprise[which], offsets)
         read = lengths > 0
         per_character = totals[read] / lengths[read, None]
         return [list_array(per_character.ravel(), offsets_of(read * len(known))), lengths]

@@ -1,15 +1,19 @@
 """Language identification: the smoothing formula, held-out accuracy and rejection."""
 
+import math
 import random
+import unicodedata
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from mixprep.llm.kneser_ney import ALPHABET_SIZE, estimate_models, probabilities
-from mixprep.llm.language import Alphabet, fit_language_identifier
+from mixprep.llm.language import Alphabet, fit_language_identifier, training_sample
 from mixprep.llm.queries import document_languages
 from tests.llm.corpora import documents_of, plan_of, prose, unruly_documents, write_corpus
 from tests.support import rows_of, table_rows
@@ -19,23 +23,44 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
-def plain_kneser_ney(counts, gram):
-    if not gram:
-        return 1 / ALPHABET_SIZE
-    lower = plain_kneser_ney(Counter(seen[1:] for seen in counts), gram[1:])
-    siblings = [n for seen, n in counts.items() if seen[:-1] == gram[:-1]]
-    if not siblings:
-        return lower
+def plain_kneser_ney(counts):
+    """The function from an n-gram to the probability of its last character."""
+    if "" in counts:
+        return lambda gram: 1 / ALPHABET_SIZE
+    lower = plain_kneser_ney(Counter(seen[1:] for seen in counts))
+    siblings = defaultdict(list)
+    for seen, n in counts.items():
+        siblings[seen[:-1]].append(n)
     once, twice = (1 + list(counts.values()).count(n) for n in (1, 2))
     discount = once / (once + 2 * twice)
-    return (max(counts[gram] - discount, 0) + discount * len(siblings) * lower) / sum(siblings)
 
+    @cache
+    def probability(gram):
+        if not (seen := siblings[gram[:-1]]):
+            return lower(gram[1:])
+        kept = max(counts[gram] - discount, 0)
+        return (kept + discount * len(seen) * lower(gram[1:])) / sum(seen)
 
-def trigram_model(spark, max_ngrams):
+    return probability
+
+
+def plain_ngrams(text):
+    if not any(map(str.isalpha, text or "")):
+        return []
+    letters = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in text)
+    read = "   " + " ".join("".join(letters).split()) + " "
+    return [read[at : at + 4] for at in range(len(read) - 3)]
+
+
+def is_set_aside(text):
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True) % 10 == 0
+
+
+def trigram_model(spark):
     text = prose(random.Random(1), 150)
     counts = Counter(text[at : at + 3] for at in range(len(text) - 2))
     frame = spark.createDataFrame([("aa", *item) for item in counts.items()], ["lang", "gram", "n"])
-    return counts, estimate_models(frame, ["lang"], 3, max_ngrams)[("aa",)]
+    return counts, estimate_models(frame, 3)["aa"]
 
 
 def as_points(grams):
@@ -43,50 +68,72 @@ def as_points(grams):
 
 
 def test_probabilities_follow_the_textbook_recursion(spark):
-    counts, model = trigram_model(spark, 10_000)
+    counts, model = trigram_model(spark)
     grams = [*counts, "kaq", "qka", "qqa", "qqq", "aaa"]
-    expected = [plain_kneser_ney(counts, gram) for gram in grams]
+    expected = list(map(plain_kneser_ney(counts), grams))
     assert probabilities([model], as_points(grams))[0] == pytest.approx(expected, rel=1e-9)
 
 
-def test_a_pruned_model_keeps_its_bound_and_sums_to_one(spark):
-    counts, model = trigram_model(spark, 150)
-    assert 50 < sum(len(level.hashes) for level in model.weights) <= 150 < len(counts)
+def test_a_model_sums_to_one(spark):
     grams = np.repeat(as_points(["ka "]), ALPHABET_SIZE, axis=0)
     grams[:, 2] = np.arange(ALPHABET_SIZE)
-    assert probabilities([model], grams).sum() == pytest.approx(1)
-
-
-def unequal_counts(spark):
-    """Bigram counts of a language with 400 of them over 20 letters, and of one with two."""
-    letters = "abcdefghijklmnopqrst"
-    rows = [("large", a + b, 1 + ord(a) * ord(b) % 50) for a in letters for b in letters]
-    rows += [("small", "xy", 1), ("small", "yx", 1)]
-    return spark.createDataFrame(rows, ["lang", "gram", "n"])
-
-
-def test_nothing_is_pruned_until_the_bound_is_reached(spark):
-    models = estimate_models(unequal_counts(spark), ["lang"], 2, 400 + 20 + 2 + 2)
-    assert [model.pruned for model in models.values()] == [0, 0]
-
-
-def test_the_largest_model_is_pruned_first_and_says_so(spark):
-    models = estimate_models(unequal_counts(spark), ["lang"], 2, 300)
-    large, small = models[("large",)], models[("small",)]
-    stored = sum(len(level.hashes) for level in large.weights)
-    assert small.pruned == 0 and 200 < stored <= 296 and large.pruned == 420 - stored
-
-
-def test_a_bound_that_would_lose_a_language_fails(spark):
-    with pytest.raises(ValueError, match="too small for 2 models"):
-        estimate_models(unequal_counts(spark), ["lang"], 2, 5)
-
-
-def test_ngrams_never_span_two_texts():
-    grams, which, offsets = Alphabet().ngrams(pa.array([" Ab, 1 É", "", "7!", "c"]), 3)
-    spelled = ["".join(map(chr, gram)) for gram in grams[which]]
-    assert spelled == ["  a", " ab", "ab ", "b é", " é ", "  c", " c "]
-    assert offsets.tolist() == [0, 5, 5, 5, 7]
+    assert probabilities([trigram_model(spark)[1]], grams).sum() == pytest.approx(1)
+
+
+def test_a_large_alphabet_keeps_every_ngram_of_its_training_texts(spark):
+    rng, letters = random.Random(4), [chr(0x4E00 + at) for at in range(3_000)]
+    texts = ["".join(rng.choices(letters, k=5_000)) for _ in range(200)]
+    training = spark.createDataFrame([(text, "zz") for text in texts], ["text", "lang"])
+    (model,) = fit_language_identifier(training).models.values()
+    grams = {gram for text in texts if not is_set_aside(text) for gram in plain_ngrams(text)}
+    expected = [len({gram[-size:] for gram in grams}) for size in (1, 2, 3, 4)]
+    assert [len(level.hashes) for level in model.weights] == expected and sum(expected) > 2_500_000
+
+
+def test_the_sample_is_bounded_made_of_whole_texts_and_fair_to_rare_languages(spark):
+    rng = random.Random(5)
+    rows = [(prose(rng, 40), "common") for _ in range(3_000)] + [(prose(rng, 2_500), "common")] * 9
+    rows += [(prose(rng, 40), "rare") for _ in range(20)] + [(prose(rng, 9_000), "one long text")]
+    rows += [(str(number), "rare") for number in range(5_000)] + rows[:1] * 5_000
+    lonely = next(text for text in (prose(rng, 5) for _ in range(999)) if is_set_aside(text))
+    rows += [(lonely, "one text, set aside"), (None, "no text"), ("no label", None)]
+    frames = training_sample(spark.createDataFrame(rows, ["text", "lang"]), max_bytes=80_000)
+    sample, unseen = ([(row.text, row.lang) for row in frame.collect()] for frame in frames)
+
+    assert len(set(sample)) == len(sample) and set(sample) <= set(rows) - set(unseen)
+    assert 18_000 < sum(len(text) for text, lang in sample if lang == "common") <= 20_000
+    rare = {row for row in rows if row[1] == "rare" and row[0][0].isalpha()}
+    assert rare - set(sample) == {row for row in rare if is_set_aside(row[0])} == rare & set(unseen)
+    assert sorted(lang for _, lang in sample if "one" in lang) == ["one long text", rows[-3][1]]
+
+
+def test_cross_entropies_equal_those_of_plain_models(spark, odd_corpus_dir):
+    documents, counts = table_rows(odd_corpus_dir, "documents"), defaultdict(Counter)
+    for lang, text in {(d["lang"], d["text"]) for d in documents if not is_held_out(d["doc_id"])}:
+        if lang and plain_ngrams(text) and not is_set_aside(text):
+            counts[lang].update(plain_ngrams(text))
+    models = {lang: plain_kneser_ney(seen) for lang, seen in counts.items()}
+    found = {row.doc_id: row for row in document_languages(spark, odd_corpus_dir).collect()}
+    for document in documents:
+        row, grams = found[document["doc_id"]], plain_ngrams(document["text"])
+        entropies = [
+            (-sum(math.log2(model(gram)) for gram in grams) / len(grams), lang)
+            for lang, model in models.items()
+            if grams
+        ]
+        bits, lang = min(entropies, default=(None, "und"))
+        assert (row.bits_per_char, row.lang_pred) == (bits and pytest.approx(bits, 1e-9), lang)
+
+
+@pytest.mark.parametrize("at_once", [1, 3, 100])
+def test_ngrams_span_windows_but_never_two_texts(at_once):
+    spelled = [[], [], [], []]
+    texts = pa.array([" Ab, 1 É", "", "7!", "c"])
+    for grams, which, offsets in Alphabet().ngrams(texts, 3, at_once):
+        assert len(which) <= at_once
+        for own, some in zip(spelled, np.split(grams[which], offsets[1:-1])):
+            own.extend("".join(map(chr, gram)) for gram in some)
+    assert spelled == [["  a", " ab", "ab ", "b é", " é "], [], [], ["  c", " c "]]
 
 
 def test_held_out_documents_are_identified(spark, corpus_dir):
