@@ -3,7 +3,8 @@
 A vector's signature is the list of its nearest pivots, nearest first. It is entered in the
 inverted lists of the first few. Two vectors in one list are candidates if their signatures share
 enough pivots, and candidates are verified by their cosine. See Amato and Savino, "Approximate
-similarity search in metric spaces using inverted files" (2008).
+similarity search in metric spaces using inverted files" (2008). Vectors of each width have pivots
+of their own, which see all their components.
 
 The vectors within half the linking angle of a pivot are its *core*. By the triangle inequality they
 all link with each other and with no other core, so they are counted instead of being compared. That
@@ -11,23 +12,23 @@ keeps the work linear when a large share of the table are close copies of one ve
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixprep.llm.batches import expand_ranges, list_array, list_view, once_per_worker
+from mixprep.llm.batches import list_array, list_view, once_per_worker
 from mixprep.llm.components import component_roots, spanning_links
+from mixprep.llm.pivot_lists import with_lists
 from mixprep.llm.tiles import map_tiles
+from mixprep.operators.daily import stack_tables
 from mixprep.operators.joins import balanced_join
 from mixprep.session import fixed_partitions, materialize
 
-# Pivots see this many leading components of a vector; verification sees all of them.
-MAX_PIVOT_WIDTH = 4_096
-# The most numbers in all pivots together, 32 MB, which bounds the sample and the broadcast.
+# The most numbers in the pivots that are sampled and broadcast together: 32 MB.
 MAX_PIVOT_VALUES = 1 << 23
 
 _SIMILARITIES_AT_ONCE = 1 << 21
@@ -43,8 +44,9 @@ class PivotSettings:
         signature: How many nearest pivots describe a vector.
         posted: In how many of their lists it is entered.
         min_shared: How many pivots the signatures of candidates have in common.
-        max_pivots: The bound on the sample of vectors that pivots are taken from. Up to it, the
-            sample grows with the square root of the table.
+        max_pivots: The bound on the sample of vectors that a width's pivots are taken from. Up to
+            it or to ``MAX_PIVOT_VALUES``, the sample grows with the square root of their number.
+        list_rows: A longer list is split by further pivots; see ``with_lists``.
         tile_rows: A longer list is compared in tiles of about this many vectors a side, or of as
             many as an average task has if that is fewer.
     """
@@ -53,26 +55,39 @@ class PivotSettings:
     posted: int = 4
     min_shared: int = 5
     max_pivots: int = 65_536
+    list_rows: int = 4_096
     tile_rows: int = 512
 
 
-def fit_pivots(vectors: DataFrame, threshold: float, max_pivots: int) -> np.ndarray:
-    """Unit pivots from a bounded sample of a stored table of distinct ``vector`` and ``node``.
+def fit_pivots(
+    vectors: DataFrame, threshold: float, max_pivots: int
+) -> Iterator[dict[int, np.ndarray]]:
+    """Unit pivots by width, from a stored table of distinct ``vector``, ``width`` and ``node``.
+
+    They come in groups of widths with at most ``MAX_PIVOT_VALUES`` numbers, usually just one.
 
     Pivots lie at least twice the linking angle apart. Otherwise a large cluster of near copies
     would supply many pivots, which its members would rank in unrelated orders. It gets one, at the
     centre of its sampled members.
     """
-    count, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width = min(longest or 1, MAX_PIVOT_WIDTH)
-    wanted = min(math.ceil(4 * math.sqrt(count)) + 1, max_pivots, MAX_PIVOT_VALUES // width)
-    draw, step = F.xxhash64("node"), max(count // (32 + 2 * wanted), 1)
-    drawn = vectors.where(draw % step == 0).orderBy(draw).limit(wanted)
-    sample = drawn.select(F.slice("vector", 1, width)).toArrow().column(0).combine_chunks()
-
-    too_close = 2 * threshold**2 - 1
-    _, centres = _spaced(_unit_rows(sample, width).astype(np.float32), too_close)
-    return _spaced(centres, too_close)[0]
+    groups, room, too_close = [], 0, 2 * threshold**2 - 1
+    # There are no more widths than the longest vector has components.
+    for width, count in sorted(vectors.groupBy("width").count().collect()):
+        affordable = max(MAX_PIVOT_VALUES // width, 1)
+        wanted = min(math.ceil(4 * math.sqrt(count)) + 1, count, max_pivots, affordable)
+        if wanted * width > room:
+            groups.append([])
+            room = MAX_PIVOT_VALUES
+        step = max(count // (32 + 2 * wanted), 1)
+        groups[-1].append({"width": width, "wanted": wanted, "step": step})
+        room -= wanted * width
+
+    for quotas in groups:
+        sample, pivots = _sample(vectors, pa.Table.from_pylist(quotas)), {}
+        for width, rows in _rows_by_width(sample):
+            _, centres = _spaced(_unit_rows(sample.take(rows)).astype(np.float32), too_close)
+            pivots[width] = _spaced(centres, too_close)[0]
+        yield pivots
 
 
 def embedding_components(
@@ -110,8 +125,8 @@ def embedding_components(
     )
     members = materialize(usable.select("vec_id", "digest"))
     linked = balanced_join(members, outcomes, ["digest"], spread_by="vec_id")
-    alone = rows.where(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
-    everyone = linked.select("vec_id", "n_links", "component_id").union(alone)
+    alone = rows.where(~_is_usable()).selectExpr("vec_id", "0 AS n_links", "vec_id AS component_id")
+    everyone = linked.select(*alone.columns).union(alone)
     return everyone.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -134,46 +149,71 @@ def _spaced(points: np.ndarray, too_close: float) -> tuple[np.ndarray, np.ndarra
     return leaders[:count], _scaled_to_unit(sums[:count])
 
 
+def _sample(vectors: DataFrame, quotas: pa.Table) -> pa.Array:
+    """For each ``width``, the first ``wanted`` by hash of about every ``step``-th vector."""
+    draw = F.xxhash64("node")
+    planned = vectors.join(F.broadcast(vectors.sparkSession.createDataFrame(quotas)), "width")
+    turn = F.row_number().over(Window.partitionBy("width").orderBy(draw))
+    drawn = planned.where(draw % F.col("step") == 0).withColumn("turn", turn)
+    sample = drawn.where(F.col("turn") <= F.col("wanted")).select("turn", "vector").toArrow()
+    return sample.sort_by("turn")["vector"].combine_chunks()
+
+
 def _search(classes: DataFrame, threshold: float, settings: PivotSettings) -> DataFrame:
     """Rows ``node``, ``other``, ``partners``: spanning links, and counts that add up per node."""
-    fitted = fit_pivots(classes, threshold, settings.max_pivots)
-    pivots = once_per_worker(classes.sparkSession, lambda: fitted)
-    length = min(settings.signature, len(fitted))
-    min_shared = min(settings.min_shared, length)
-
-    @F.arrow_udf("signature array<int>, closeness float")
-    def locate(vectors: pa.Array) -> pa.Array:
-        nearest, closeness = _nearest_pivots(vectors, pivots(), length)
-        signatures = list_array(nearest.ravel(), length * np.arange(len(vectors) + 1))
-        return pa.StructArray.from_arrays([signatures, closeness], ["signature", "closeness"])
+    schema, spark = "node bigint, other bigint, partners bigint", classes.sparkSession
+    vectors = classes.drop("digest").withColumn("width", F.size("vector"))
+    signed_groups = [
+        materialize(_signed(vectors, pivots, threshold, settings.signature))
+        for pivots in fit_pivots(vectors, threshold, settings.max_pivots)
+    ]
+    if not signed_groups:
+        return spark.createDataFrame([], schema).limit(0)
+    signed = stack_tables(signed_groups)
 
     def compare(tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = [np.empty((3, 0), np.int64)]
         for start, size in zip(offsets, np.diff(offsets)):
             if size > 1:
                 tile = tiles.slice(start, size)
-                pairs = _candidates(tile, settings.posted, min_shared)
+                pairs = _candidates(tile, settings.min_shared)
                 found.append(_summary(tile, *_verified(tile, *pairs, threshold)))
         yield pa.record_batch(list(np.hstack(found)), ["node", "other", "partners"])
 
-    half_angle = math.sqrt((1 + threshold) / 2) + _PRECISION_MARGIN
-    in_core = (F.col("place.closeness") > half_angle) & (F.col("width") == fitted.shape[1])
-    located = classes.withColumns({"place": locate("vector"), "width": F.size("vector")})
-    signed = located.withColumns({"signature": F.col("place.signature"), "core": in_core})
-    signed = materialize(signed.drop("digest", "place"))
-    postings = signed.select(
+    postings = with_lists(signed, settings.posted, settings.list_rows).select(
         "*",
-        F.explode(F.slice("signature", 1, settings.posted)).alias("pivot"),
+        F.explode("lists").alias("list"),
         (~F.col("core")).alias("stored"),
         F.lit(True).alias("probing"),
     )
-    lists, schema = ["pivot", "label", "width"], "node bigint, other bigint, partners bigint"
-    average = signed.count() * settings.posted // fixed_partitions(signed.sparkSession)
+    average = signed.count() * settings.posted // fixed_partitions(spark)
     tile_rows = min(settings.tile_rows, max(average, 1))
-    compared = map_tiles(postings, lists, "node", tile_rows, compare, schema)
+    compared = map_tiles(postings, ["list", "label", "width"], "node", tile_rows, compare, schema)
     return materialize(compared).unionByName(materialize(_within_cores(signed)))
 
 
+def _signed(
+    vectors: DataFrame, fitted: Mapping[int, np.ndarray], threshold: float, length: int
+) -> DataFrame:
+    """The vectors of the ``fitted`` widths, with their ``signature`` and whether in a ``core``."""
+    pivots = once_per_worker(vectors.sparkSession, lambda: fitted)
+    half_angle = math.sqrt((1 + threshold) / 2) + _PRECISION_MARGIN
+
+    @F.arrow_udf("signature array<int>, core boolean")
+    def locate(batch: pa.Array) -> pa.Array:
+        places, order = [], []
+        for width, rows in _rows_by_width(batch):
+            nearest, closeness = _nearest_pivots(batch.take(rows), pivots()[width], length)
+            signatures = list_array(nearest.ravel(), nearest.shape[1] * np.arange(len(rows) + 1))
+            columns = [signatures, closeness > half_angle]
+            places.append(pa.StructArray.from_arrays(columns, ["signature", "core"]))
+            order.append(rows)
+        return pa.concat_arrays(places).take(np.concatenate(order).argsort())
+
+    located = vectors.where(F.col("width").isin(list(fitted))).withColumn("place", locate("vector"))
+    return located.select(*vectors.columns, "place.*")
+
+
 def _within_cores(signed: DataFrame) -> DataFrame:
     """Link each member of a core to its least one, and count all the others as its partners."""
     core = ["pivot", "label", "width"]
@@ -188,11 +228,12 @@ def _nearest_pivots(
     vectors: pa.Array, pivots: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's ``length`` nearest pivots in order, and its cosine with the first."""
+    length = min(length, len(pivots))
     nearest = np.empty((len(vectors), length), np.int32)
     closeness = np.empty(len(vectors), np.float32)
     step = max(_SIMILARITIES_AT_ONCE // len(pivots), 1)
     for start in range(0, len(vectors), step):
-        units = _unit_rows(vectors[start : start + step], pivots.shape[1]).astype(np.float32)
+        units = _unit_rows(vectors[start : start + step]).astype(np.float32)
         remoteness = -units @ pivots.T
         best = np.argpartition(remoteness, length - 1, axis=1)[:, :length]
         order = np.take_along_axis(remoteness, best, axis=1).argsort(axis=1)
@@ -201,22 +242,24 @@ def _nearest_pivots(
     return nearest, closeness
 
 
-def _candidates(
-    tile: pa.RecordBatch, posted: int, min_shared: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row pairs of a tile that share enough pivots and meet in no list of a lesser pivot."""
+def _candidates(tile: pa.RecordBatch, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row pairs of a tile that share enough pivots and meet in no list with a lesser hash."""
     signatures = list_view(tile["signature"])[0].reshape(len(tile), -1)
     stored, probing = (np.flatnonzero(tile[role]) for role in ("stored", "probing"))
-    present, local = np.unique(signatures, return_inverse=True)
 
-    def shared_pivots(columns: slice, counted: np.ndarray | bool) -> np.ndarray:
+    def shared(keys: np.ndarray, below: float) -> np.ndarray:
+        present, local = np.unique(keys, return_inverse=True)
         has = np.zeros((len(present), len(probing)), np.uint8)
-        has[local[probing, columns], np.arange(len(probing))[:, None]] = 1
-        return (has * counted)[local[stored, columns]].sum(axis=1, dtype=np.uint8)
-
-    nodes = tile["node"].to_numpy()
-    met_before = shared_pivots(slice(posted), (present < tile["pivot"][0].as_py())[:, None]) > 0
-    enough = shared_pivots(slice(None), True) >= min_shared
+        has[local[probing], np.arange(len(probing))[:, None]] = 1
+        has[present >= below] = 0
+        return has[local[stored]].sum(axis=1, dtype=np.uint8)
+
+    (hashes, offsets), this_list = list_view(tile["lists"]), tile["list"][0].as_py()
+    counts, nodes = np.diff(offsets), tile["node"].to_numpy()
+    lists = np.full((len(tile), counts.max()), this_list)
+    lists[np.arange(counts.max()) < counts[:, None]] = np.minimum(hashes, this_list)
+    met_before = shared(lists, this_list) > 0
+    enough = shared(signatures, math.inf) >= min(min_shared, signatures.shape[1])
     # Two stored vectors meet in both roles, but a core member only ever probes.
     in_turn = (nodes[stored, None] < nodes[probing]) | np.asarray(tile["core"])[probing]
     left, right = np.nonzero(enough & in_turn & ~met_before)
@@ -228,7 +271,7 @@ def _verified(
 ) -> tuple[np.ndarray, np.ndarray]:
     if not len(left):
         return left, right
-    units = _unit_rows(tile["vector"], tile["width"][0].as_py())
+    units = _unit_rows(tile["vector"])
     lines, line = np.unique(left, return_inverse=True)
     columns, column = np.unique(right, return_inverse=True)
     close = (units[lines] @ units[columns].T)[line, column] >= threshold
@@ -246,13 +289,14 @@ def _summary(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.nd
     return np.array([nodes, nodes[reached], partners])[:, partners > 0]
 
 
-def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors cut or padded to ``width`` and scaled to length 1."""
-    values, offsets = list_view(vectors)
-    lengths = np.minimum(np.diff(offsets), width)
-    rows = np.zeros((len(vectors), width))
-    rows[np.arange(width) < lengths[:, None]] = values[expand_ranges(offsets[:-1], lengths)]
-    return _scaled_to_unit(rows)
+def _rows_by_width(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    widths = vectors.value_lengths().to_numpy()
+    return ((width, np.flatnonzero(widths == width)) for width in np.unique(widths).tolist())
+
+
+def _unit_rows(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one width, scaled to length 1."""
+    return _scaled_to_unit(list_view(vectors)[0].astype(np.float64).reshape(len(vectors), -1))
 
 
 def _scaled_to_unit(rows: np.ndarray) -> np.ndarray:

@@ -4,8 +4,10 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from mixprep.llm import pivot_index
 from mixprep.llm.pivot_index import PivotSettings, embedding_components
 from mixprep.llm.queries import embedding_duplicates
 from tests.llm.corpora import clustered_vectors, plain_components
@@ -31,7 +33,9 @@ def plain_result(rows):
 
 
 def frame_of(spark, vectors):
-    return spark.createDataFrame([(at, row, 0) for at, row in enumerate(vectors.tolist())], COLUMNS)
+    ids = np.arange(len(vectors))
+    table = pa.table({"vec_id": ids, "embedding": list(vectors), "label": 0 * ids})
+    return spark.createDataFrame(table, COLUMNS)
 
 
 def test_embeddings_are_linked_as_by_all_pairs(spark, corpus_dir):
@@ -39,15 +43,64 @@ def test_embeddings_are_linked_as_by_all_pairs(spark, corpus_dir):
     assert found == plain_result(table_rows(corpus_dir, "embeddings"))
 
 
-@pytest.mark.parametrize(("clusters", "size"), [(1500, 3), (3, 500)])
-def test_recall_is_high_even_at_the_threshold(spark, clusters, size):
-    vectors = clustered_vectors(np.random.default_rng(1), clusters, size, noise=0.0178, width=64)
+def recall(spark, vectors, cluster_size, settings=PivotSettings()):
+    """The share of links that is found, where about half of a cluster's pairs link."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    true = (units @ units.T >= 0.98).sum(axis=1) - 1
-    rows = sorted(embedding_components(frame_of(spark, vectors)).collect())
+    blocks = np.array_split(units, 10)
+    true = np.concatenate([(block @ units.T >= 0.98).sum(axis=1) - 1 for block in blocks])
+    rows = sorted(embedding_components(frame_of(spark, vectors), settings=settings).collect())
     found = np.array([row.n_links for row in rows])
-    assert 0.3 < true.mean() / (size - 1) < 0.7
-    assert (found <= true).all() and found.sum() >= 0.98 * true.sum()
+    assert 0.3 < true.mean() / (cluster_size - 1) < 0.7 and (found <= true).all()
+    return found.sum() / true.sum()
+
+
+def at_the_threshold(clusters, size, width):
+    return clustered_vectors(np.random.default_rng(1), clusters, size, 0.1424 / width**0.5, width)
+
+
+@pytest.fixture
+def postings(monkeypatch):
+    """The entries of the inverted lists of each search that a test makes."""
+    seen, compare = [], pivot_index.map_tiles
+
+    def recording(rows, *arguments):
+        seen.append(rows.select("width", "list", "node", "core").toPandas())
+        return compare(rows, *arguments)
+
+    monkeypatch.setattr(pivot_index, "map_tiles", recording)
+    return seen
+
+
+@pytest.mark.parametrize(
+    ("clusters", "size", "width"), [(1500, 3, 64), (3, 500, 64), (700, 3, 768)]
+)
+def test_recall_is_high_even_at_the_threshold(spark, clusters, size, width):
+    assert recall(spark, at_the_threshold(clusters, size, width), size) >= 0.98
+
+
+def test_recall_holds_when_the_signal_is_at_the_end_of_very_wide_vectors(spark):
+    faint = np.random.default_rng(2).normal(0, 1e-5, (600, 4096))
+    assert recall(spark, np.hstack([faint, at_the_threshold(300, 2, 1024)]), 2) >= 0.98
+
+
+def test_lists_stay_short_when_the_table_outgrows_its_pivots(spark, postings):
+    settings = PivotSettings(max_pivots=48, list_rows=100)
+    assert recall(spark, at_the_threshold(3_000, 3, 64), 3, settings) >= 0.98
+    # Without the splits, the 36,000 entries would lie in at most 48 lists.
+    assert postings[0].groupby("list").size().max() <= 101
+
+
+def test_a_row_of_another_width_changes_nothing_for_the_others(spark, postings, monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = np.vstack([clustered_vectors(rng, 1, 200, 0.002), clustered_vectors(rng, 200, 1, 0)])
+    frame, wider = frame_of(spark, vectors), [(-1, [1.0] * 33, 0), (-2, [2.0] * 33, 0)]
+    alone = embedding_components(frame).collect()
+    # Only the pivots of the usual width fit, so the other width gets a turn of its own.
+    monkeypatch.setattr(pivot_index, "MAX_PIVOT_VALUES", 81 * 32)
+    mixed = embedding_components(frame.union(spark.createDataFrame(wider, COLUMNS))).collect()
+    assert sorted(mixed) == [(-2, 1, -2, True), (-1, 1, -2, False), *sorted(alone)]
+    before, after = (set(map(tuple, seen.query("width == 32").to_numpy())) for seen in postings)
+    assert before == after and postings[1].query("0 <= node < 200")["core"].all()
 
 
 @pytest.mark.parametrize("noise", [0.005, 0.012], ids=["all in the core", "half in the core"])
