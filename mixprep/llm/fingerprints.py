@@ -6,6 +6,7 @@ unequal the two are (Irber et al., "FracMinHash", 2022). All of it is built-in e
 
 A sketch is an ascending array of 63-bit hashes. A text so short that none is below the threshold
 keeps its least hash instead, which tells it from other short texts but is unused in containment.
+Such a row is flagged as ``too_short``, since its resemblance rests on that one hash.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixprep.llm.ordering import with_previous
 from mixprep.llm.shingles import evaluated_once, shingle_hashes, words
 from mixprep.operators.joins import salted_join
 
@@ -45,12 +47,26 @@ class ScaledSketch:
         return self._retained(F.transform(hashes, lambda hash_: F.shiftrightunsigned(hash_, 1)))
 
     def with_sketch(self, documents: DataFrame) -> DataFrame:
-        """Add the ``sketch`` of ``text``, however long, in place of any column of that name.
+        """Add the ``sketch`` of ``text``, however long, and ``too_short``, replacing any so named.
 
         Every row stays, whatever is null in it or however often it repeats, and no rows give no
         rows. Nothing is shuffled.
         """
-        return documents.withColumn("sketch", self.of_text("text"))
+        too_short = (F.get("sketch", 0) > self.threshold).eqNullSafe(True)
+        sketched = documents.withColumn("sketch", self.of_text("text"))
+        return sketched.withColumn("too_short", too_short)
+
+    def beside_next(self, documents: DataFrame) -> DataFrame:
+        """``doc_id``, ``text``, ``sketch`` and ``too_short``, with the next document's beside them.
+
+        ``next_text`` and ``next_sketch`` come from the row that follows in descending order of id,
+        where null ids come last and the first row follows the last. Rows that share an id are
+        ordered by the hash of their text, so a repeated row follows itself, as does a lone one.
+        Null texts become empty. Other columns are ignored; no rows give no rows.
+        """
+        texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        taken = {"next_text": "text", "next_sketch": "sketch"}
+        return with_previous(texts, "doc_id", F.xxhash64("text"), self.with_sketch, taken)
 
     def merged(self, one: Column | str, other: Column | str) -> Column:
         """The sketch of the shingles that either of two texts has."""

@@ -5,7 +5,7 @@ sends every row to the same place, and rows are shuffled once.
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,6 +109,43 @@ def with_running_totals(
     return frame.repartitionById(parts, part).withColumns(columns).drop(part), totals
 
 
+def with_previous(
+    frame: DataFrame,
+    key: str,
+    tie_order: Column,
+    describe: Callable[[DataFrame], DataFrame],
+    taken: Mapping[str, str],
+) -> DataFrame:
+    """Give each row some columns of the row before it, and the first row those of the last.
+
+    Rows are shuffled once. Each range gets its first row's predecessor on loan from its neighbour.
+
+    Args:
+        frame: The rows, without columns named ``run`` or ``on_loan``.
+        key: The column that they ascend by, nulls first.
+        tie_order: Orders the rows with one key.
+        describe: Adds columns after the shuffle, so that these are computed once and never moved.
+        taken: The new name of each column that is taken from the row before.
+    """
+    frame, runs = with_range(frame, "run", [key], tie_order=[tie_order])
+    place = F.struct(key)
+    last_keys = dict(frame.groupBy("run").agg(F.to_json(F.max(place))).collect())
+    listed = ",".join(last_keys.get(run, "null") for run in range(runs))
+    ends = F.from_json(F.lit(f"[{listed}]"), ArrayType(frame.select(key).schema))
+    loans = F.when(place == F.get(ends, "run"), F.lit([False, True])).otherwise(F.lit([False]))
+
+    filled = sorted(last_keys)
+    following = dict(zip(filled, filled[1:] + filled[:1]))
+    borrower = constant_at([following.get(run, run) for run in range(runs)], F.col("run"))
+    lent = frame.withColumn("on_loan", F.explode(loans)).withColumn(
+        "run", F.when(F.col("on_loan"), borrower.cast("int")).otherwise(F.col("run"))
+    )
+    backwards = Window.partitionBy("run").orderBy("on_loan", F.desc(key), tie_order.desc())
+    before = {name: F.lead(source).over(backwards) for name, source in taken.items()}
+    paired = describe(lent.repartitionById(runs, "run")).withColumns(before)
+    return paired.where(~F.col("on_loan")).drop("run", "on_loan")
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it."""
     taken = {column.lower() for column in frame.columns}
