@@ -80,6 +80,33 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     gaps, up to ``capacity``. Pieces of equal length are ordered by id. The result does not depend
     on the input's partitions. No rows give no rows; a length outside 1 to ``capacity`` fails.
     """
+    return _placed(pieces, capacity, evolution).select("row.*", "sequence_id", "offset")
+
+
+def pack_sequences(
+    pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()
+) -> DataFrame:
+    """The sequences that ``pack_pieces`` plans for the result of ``cut_pieces``, one to a row.
+
+    A row has its ``sequence_id``, ``n_tokens`` and ``ids``, the ``doc_ids`` of its pieces, and the
+    ``spans`` that say where each piece lies and what its checksum was when it was cut. A sequence
+    is put together where its pool was packed, so the ids are shuffled once.
+    """
+    told = ("offset", "length", "row.doc_id", "row.piece", "row.start")
+    part = F.struct(*told, F.crc32("row.ids").alias("ids_crc32"), "row.ids")
+    sequences = _placed(pieces, capacity, evolution).groupBy("pool", "sequence_id")
+    parts = F.sort_array(F.collect_list(part)).alias("parts")
+    return sequences.agg(F.sum("length").alias("n_tokens"), parts).select(
+        "sequence_id",
+        "n_tokens",
+        F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.transform("parts", lambda span: span.dropFields("ids")).alias("spans"),
+    )
+
+
+def _placed(pieces: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+    """Each ``row`` with its ``sequence_id`` and ``offset``, in the partition of its ``pool``."""
     pieces = materialize(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
@@ -100,29 +127,21 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     lengths = F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False)
     problems = pooled.groupBy("pool").agg(lengths.alias("lengths"))
     best = _best_packings(problems, pools, capacity, evolution)
-    places = best.select("pool", F.posexplode("bins").alias("rank", "bin"))
 
     longest_first = Window.partitionBy("pool").orderBy(F.desc("length"), "row.doc_id", "row.piece")
     ranked = pooled.withColumn("rank", F.row_number().over(longest_first) - 1)
+    # A join on the pool alone leaves the pieces where they are.
+    binned = ranked.join(best, "pool").withColumn("bin", F.get("bins", "rank"))
     filled = F.sum("length").over(Window.partitionBy("pool", "bin").orderBy("rank"))
-    return ranked.join(places, ["pool", "rank"]).select(
-        "row.*",
+    return binned.select(
+        "row",
+        "length",
+        "pool",
         (F.col("bin").cast("bigint") * pools + F.col("pool")).alias("sequence_id"),
         (filled - F.col("length")).alias("offset"),
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``ids``, and the ``spans`` that say whose they are."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
-    return sequences.select(
-        "sequence_id",
-        F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        F.transform("parts", lambda part: part.dropFields("ids")).alias("spans"),
-    )
-
-
 def _best_packings(
     problems: DataFrame, pools: int, capacity: int, evolution: Evolution
 ) -> DataFrame:

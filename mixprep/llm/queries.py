@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.llm.bpe import bpe_round_trip
+from mixprep.llm.fingerprints import ScaledSketch, resemblance, sketch_text
 from mixprep.llm.language import fit_language_identifier
 from mixprep.llm.lexical_search import search_documents
 from mixprep.llm.merkle import merkle_manifest
@@ -83,6 +84,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifier.identify(texts).drop("text")
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sketch as text, and its resemblance to the document with the next id."""
+    return ScaledSketch().beside_next(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        sketch_text("sketch").alias("fingerprint"),
+        resemblance("sketch", "next_sketch").alias("near_next"),
+        "too_short",
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the pages and describe each record as it is reconstructed."""
     output = output or work_folder(spark, "archive")
@@ -98,13 +109,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_corpus(spark, data_dir))
-
-
-def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(documents, SEQUENCE_TOKENS, SEQUENCE_END_ID)
+    pieces = cut_pieces(read_corpus(spark, data_dir), SEQUENCE_TOKENS, SEQUENCE_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

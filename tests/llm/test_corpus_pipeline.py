@@ -1,10 +1,15 @@
 """The pipeline drops what it should, keeps clean documents and packs all that is left."""
 
 import random
+import zlib
+from itertools import groupby
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mixprep.llm.queries import read_corpus
-from tests.llm.corpora import SYLLABLES, prose, unruly_documents, write_corpus
+from tests.llm.corpora import SYLLABLES, packed, prose, unruly_documents, write_corpus
 from tests.support import assert_same_rows, rows_of, table_rows
 
 
@@ -15,6 +20,20 @@ def stage_results(spark, documents, folder):
         yield (documents := spark.read.parquet(f"{folder}/{name}"))
 
 
+def unpacked(sequences):
+    """Each document's ids as bytes, taken out of sequences that must agree with their spans."""
+    pieces = []
+    for row in sequences:
+        assert len(row["ids"]) == 4 * row["n_tokens"] <= 4 * 2048
+        assert row["doc_ids"] == [span["doc_id"] for span in row["spans"]]
+        for span in row["spans"]:
+            ids = row["ids"][4 * span["offset"] :][: 4 * span["length"]]
+            assert zlib.crc32(ids) == span["ids_crc32"]
+            pieces.append((span["doc_id"], span["start"], ids))
+    documents = groupby(sorted(pieces), key=lambda piece: piece[0])
+    return {doc_id: b"".join(piece[2] for piece in own) for doc_id, own in documents}
+
+
 def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path, plain_ids):
     rng = random.Random(1)
     clean = [(prose(rng, rng.randint(40, 900), lang), lang) for lang in ["aa", "bb"] * 100]
@@ -30,7 +49,7 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path, plain_ids):
     documents = table_rows(data_dir, "documents")
 
     stages = stage_results(spark, read_corpus(spark, data_dir), tmp_path)
-    known, good, distinct, pieces = map(rows_of, stages)
+    known, good, distinct, sequences = map(rows_of, stages)
 
     def of_kinds(found, *wanted):
         return [row for row in found if row["source"] in wanted]
@@ -38,17 +57,24 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path, plain_ids):
     assert of_kinds(known, "junk") and not of_kinds(known, "foreign")
     assert_same_rows(good, of_kinds(documents, "clean", "copy"))
     assert_same_rows(distinct, of_kinds(documents, "clean"))
-    assert {piece["doc_id"] for piece in pieces} == set(range(len(clean)))
-    assert sum(p["length"] for p in pieces) == sum(len(plain_ids(text)) + 1 for text, _ in clean)
+    expected = {doc_id: packed([*plain_ids(text), 0]) for doc_id, (text, _) in enumerate(clean)}
+    assert unpacked(sequences) == expected
 
 
-def test_no_text_is_packed_twice(spark, corpus_dir):
+def test_the_stored_sequences_hold_each_kept_text_once(spark, corpus_dir, plain_ids):
     texts = {row["doc_id"]: row["text"] for row in table_rows(corpus_dir, "documents")}
-    first_pieces = corpus_pipeline.run(spark, corpus_dir).where("piece = 0")
-    packed = [texts[row.doc_id] for row in first_pieces.collect()]
-    assert len(set(packed)) == len(packed) >= 0.7 * len(set(texts.values()))
+    found = unpacked(rows_of(corpus_pipeline.run(spark, corpus_dir)))
+    assert found == {doc_id: packed([*plain_ids(texts[doc_id]), 0]) for doc_id in found}
+    assert len(set(found.values())) == len(found) >= 0.7 * len(set(texts.values()))
 
 
 def test_null_ids_and_repeated_rows_pass_through_every_stage(spark, tmp_path):
-    counts = [stage.count() for stage in stage_results(spark, unruly_documents(spark), tmp_path)]
-    assert counts == [5, 5, 4, 4]
+    *filtered, sequences = stage_results(spark, unruly_documents(spark), tmp_path)
+    pieces = sequences.select(F.explode("spans"))
+    assert [rows.count() for rows in (*filtered, pieces)] == [5, 5, 4, 4]
+
+
+def test_a_corpus_without_labels_is_named_and_not_emptied(spark, tmp_path):
+    unlabelled = unruly_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    with pytest.warns(corpus_pipeline.NoLanguageLabels):
+        assert corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path)).count() == 5

@@ -2,15 +2,16 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from mixprep.llm.fingerprints import ScaledSketch, resemblance, sketch_text
-from mixprep.llm.queries import read_corpus
+from mixprep.llm.queries import document_sketches, read_corpus
 from tests.llm.corpora import documents_of, plan_of, prose, unruly_documents
-from tests.support import table_rows
+from tests.support import session_settings, table_rows
 
 SKETCHES = ScaledSketch()
 
@@ -62,3 +63,32 @@ def test_merged_sketches_are_the_sketch_of_all_shingles(spark):
 def test_unruly_rows_are_all_sketched(spark):
     sizes = SKETCHES.with_sketch(unruly_documents(spark)).select(F.size("sketch")).collect()
     assert sorted(size for (size,) in sizes) == [0] + [1] * 5
+
+
+def test_each_sketch_is_compared_with_the_next_and_short_ones_are_flagged(spark, corpus_dir):
+    documents = sorted(table_rows(corpus_dir, "documents"), key=lambda row: -row["doc_id"])
+    sketches, expected = [set(plain_sketch(row["text"])) for row in documents], []
+    for row, own, following in zip(documents, sketches, sketches[1:] + sketches[:1]):
+        likeness = len(own & following) / len(own | following) if own or following else 1
+        expected.append((row["doc_id"], likeness, max(own, default=0) >= 2**63 // 8))
+    found = document_sketches(spark, corpus_dir).drop("fingerprint")
+    assert sorted(found.collect()) == sorted(expected)
+    assert not re.search("Python|Arrow|Pandas", plan_of(found))
+
+
+@pytest.mark.parametrize("crowd", [2, 300])
+def test_null_and_repeated_ids_have_a_next_document_too(spark, crowd):
+    rows = [(n, f"text {n}") for n in range(100)] + [(None, "no id"), (None, "")]
+    rows += [(doc_id, f"text {n % 7}") for n in range(crowd) for doc_id in (50, None)]
+
+    def place(row):
+        signed = int.from_bytes(xxhash.xxh64_digest(row[1].encode(), 42), signed=True)
+        return -1 if row[0] is None else row[0], signed
+
+    ring = sorted(rows, key=place, reverse=True)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
+        paired = SKETCHES.beside_next(spark.createDataFrame(rows, "doc_id bigint, text string"))
+        found = paired.select("doc_id", "text", "next_text", F.spark_partition_id()).collect()
+    expected = [(*row, text) for row, (_, text) in zip(ring, ring[1:] + ring[:1])]
+    assert Counter(row[:3] for row in found) == Counter(expected)
+    assert max(Counter(row[3] for row in found).values()) < len(rows) / 4

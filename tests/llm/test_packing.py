@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from mixprep.llm.grouping_ga import Island
-from mixprep.llm.packing import Evolution, assemble_sequences, cut_pieces, island_epoch, pack_pieces
+from mixprep.llm.packing import Evolution, cut_pieces, island_epoch, pack_pieces, pack_sequences
 from mixprep.llm.queries import packed_documents
 from tests.llm.corpora import documents_of, packed, unruly_documents
 from tests.support import rows_of, table_rows
@@ -90,7 +90,7 @@ def test_many_pools_give_one_result_however_the_input_is_partitioned(spark):
 
 def test_sequences_hold_the_ids_of_their_spans(spark, plain_ids):
     texts = ["one two three four five six seven", None, "a b c", "x"]
-    sequences = assemble_sequences(pack_pieces(cut_pieces(documents_of(spark, texts), 4, 0), 4))
+    sequences = pack_sequences(cut_pieces(documents_of(spark, texts), 4, 0), 4)
     found = sorted(
         (span.doc_id, span.piece, row.ids[4 * span.offset : 4 * (span.offset + span.length)])
         for row in sequences.collect()

@@ -51,6 +51,42 @@ def test_documents_are_cut_into_even_runs_of_the_curve(spark, corpus_dir):
     assert by_place == sorted(rows, key=lambda row: (row["curve_index"], row["doc_id"]))
 
 
+def curve_cell(index, dimensions, bits):
+    """The cell at a position of the curve: the inverse of the transform, one bit at a time."""
+    gray = f"{index ^ index >> 1:0{dimensions * bits}b}"
+    cell = [int(gray[axis::dimensions], 2) for axis in range(dimensions)]
+    for level in range(1, bits):
+        lower = (1 << level) - 1
+        for axis in reversed(range(dimensions)):
+            if cell[axis] >> level & 1:
+                cell[0] ^= lower
+            else:
+                exchanged = (cell[0] ^ cell[axis]) & lower
+                cell[0] ^= exchanged
+                cell[axis] ^= exchanged
+    return tuple(cell)
+
+
+def plain_cells(values):
+    """The cell among 256 of each value's middle rank, with null as the lowest value."""
+    keys = [(value is not None, value) for value in values]
+    middles = (2 * sum(other < key for other in keys) + keys.count(key) for key in keys)
+    return [middle * 256 // (2 * len(keys)) for middle in middles]
+
+
+def test_shards_and_slots_equal_those_of_a_plain_walk_along_the_curve(spark, corpus_dir):
+    documents = table_rows(corpus_dir, "documents")
+    found = {row.doc_id: row for row in sharded_documents(spark, corpus_dir).collect()}
+    axes = (plain_cells([row[name] for row in documents]) for name in ("lang", "source", "n_chars"))
+    positions = {curve_cell(row.curve_index, 3, 8): row.curve_index for row in found.values()}
+    walk = sorted((positions[cell], row["doc_id"]) for cell, row in zip(zip(*axes), documents))
+    taken = Counter()
+    for rank, (_, doc_id) in enumerate(walk):
+        shard = rank * 16 // len(walk)
+        assert (found[doc_id].shard, found[doc_id].slot) == (shard, taken[shard])
+        taken[shard] += 1
+
+
 def test_cells_follow_the_exact_middle_rank(spark):
     rng = random.Random(1)
     values = [rng.choice([None, 5, 5, rng.randrange(1000)]) for _ in range(900)]
