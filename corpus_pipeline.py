@@ -1,28 +1,42 @@
-"""From raw documents to a plan of training sequences.
+"""From raw documents to training sequences.
 
 Each stage takes what the one before kept. The models are learned from the stage's own input.
 The filters return the rows that they keep unchanged, with all their columns, whatever these are
 called. Texts of any length are read whole, and no documents give no rows.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.llm.batches import rows_where
-from mixprep.llm.language import fit_language_identifier
+from mixprep.llm.language import fit_language_identifier, has_letter
+from mixprep.llm.packing import cut_pieces, pack_sequences
 from mixprep.llm.quality import fit_quality_classifier
-from mixprep.llm.queries import packing_plan, read_corpus
+from mixprep.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, read_corpus
 from mixprep.llm.simhash import drop_near_duplicates
 from mixprep.session import work_folder
 
 
+class NoLanguageLabels(UserWarning):
+    """No text has a ``lang`` to learn from. A warnings filter can turn this into an error."""
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the language identifier rejects.
 
-    Among them are null texts, texts without a letter, and all texts if no row has a ``lang`` to
-    learn from. A null in any other column, a row's own ``lang`` included, and repeats do no harm.
+    Among them are null texts and texts without a letter. A null in any other column, a row's own
+    ``lang`` included, and repeats do no harm. If no text at all has a ``lang``, none can be judged:
+    the stage then warns with ``NoLanguageLabels`` and keeps all that have a letter.
     """
-    return rows_where(docs, fit_language_identifier(docs).identify, ~F.col("rejected"))
+    identifier = fit_language_identifier(docs)
+    if identifier.models:
+        return rows_where(docs, identifier.identify, ~F.col("rejected"))
+    unjudged = docs.where(has_letter("text"))
+    if not unjudged.isEmpty():
+        warnings.warn("No text has a lang, so no language is dropped", NoLanguageLabels, 2)
+    return unjudged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,16 +55,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null text is only the end id."""
-    return packing_plan(docs)
+def make_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack all tokens of every row into sequences, each with its ids and the spans of its pieces.
+
+    A null or empty text is only the end id. Null ids and repeated rows are packed like any other,
+    and pieces of equal length are placed in order of id. Other columns are ignored.
+    """
+    return pack_sequences(cut_pieces(docs, SEQUENCE_TOKENS, SEQUENCE_END_ID), SEQUENCE_TOKENS)
 
 
 STAGES = [
     ("language_id", keep_known_languages),
     ("quality", keep_good_quality),
     ("simhash_near_dedup", keep_one_of_each),
-    ("packing", pack_sequences),
+    ("packing", make_sequences),
 ]
 
 
