@@ -12,18 +12,10 @@ from mixprep.operators.joins import DAYS_PER_SERIES, salted_join
 from mixprep.operators.matrix import offset_logs
 from mixprep.operators.spine import beside_sales
 from mixprep.session import materialize, work_folder
-from mixprep.sources.published import PublishedFolder
+from mixprep.sources.published import EXACT_CSV, PublishedFolder
 from mixprep.sources.tables import read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, CATEGORIES
 
-# Standard CSV in which text keeps its white space.
-_EXACT_CSV = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def length_counts(airings: DataFrame) -> DataFrame:
     """``indvar``, the number of airings per advertiser, day and length, a missing one included."""
@@ -47,8 +39,8 @@ def ad_length_matrix(spark: SparkSession, data_dir: str, output: str | None = No
     feeds = read_feeds(spark, data_dir)
     matrix = _length_matrix(length_counts(feeds.airings), feeds.kpi)
     folder = PublishedFolder(spark, output or work_folder(spark, "ad-length-matrix"))
-    files = folder.publish_files(matrix.write.format("csv").option("header", True))
-    return spark.read.csv(files.path, schema=matrix.schema, header=True, mode="FAILFAST")
+    files = folder.publish_parts(matrix.write.format("csv").option("header", True))
+    return spark.read.csv(files, schema=matrix.schema, header=True, mode="FAILFAST")
 
 
 def ad_length_cut_matrix(
@@ -57,8 +49,8 @@ def ad_length_cut_matrix(
     """``ad_length_matrix`` as the cut ``total``, and its counts above 0 by daypart and by network.
 
     The other cuts are named ``daypart:<name>`` and ``network:<name>``. Each is written as its own
-    CSV, in parts if it is too large for one task, and ``<output>/manifest.json`` lists the current
-    files. A cut's folder has a readable name and a hash, so that no two cuts ever share one.
+    CSV, in parts if it is too large for one task. ``<output>/manifest.json`` names the index of the
+    current files. A cut's folder has a readable name and a hash, so no two cuts ever share one.
     """
     feeds, kinds, cell = read_feeds(spark, data_dir), ("daypart", "network"), ("date", "ad_length")
     finest = materialize(per_day(feeds.airings, (*ADVERTISER, "ad_length", *kinds)).count())
@@ -76,7 +68,7 @@ def ad_length_cut_matrix(
     name = F.concat_ws("-", readable, F.left(F.sha2("cut", 256), F.lit(24)))
     writer = matrix.withColumn("name", name).hint("rebalance", "name").write.format("csv")
     folder = PublishedFolder(spark, output or work_folder(spark, "ad-length-cuts"))
-    folder.publish_files(writer.options(**_EXACT_CSV), ["name"])
+    folder.publish_parts(writer.options(**EXACT_CSV), ["name"])
     return matrix
 
 

@@ -24,7 +24,7 @@ def build_matrix_files(
     """Publish what ``build_matrix`` gives as one CSV file per series, and return their folder."""
     days = matrix_days(airings, kpi, vehicles, settings, order)
     matrix = assemble_matrix(days, settings, in_feed_order=order is not None)
-    return write_matrix_files(matrix, output, settings.by, settings.first_row_index)
+    return write_matrix_files(matrix, output, settings.by)
 
 
 def export_matrix_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def export_matrix_files(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or work_folder(spark, "matrix-files")
     matrix = assemble_matrix(feed_days(read_feeds(spark, data_dir)), COST_AND_SALES)
-    write_matrix_files(matrix, output, ADVERTISER, COST_AND_SALES.first_row_index)
+    write_matrix_files(matrix, output, ADVERTISER)
 
     fields = F.col("fields")
     date = fields["Date"].cast("date")

@@ -125,7 +125,7 @@ def publish_matrix(feeds: Feeds, settings: MatrixSettings, output: str | None =
     if settings.by:
         return publish_table(matrix.drop(*LAYOUT_COLUMNS), output)
     matrix = materialize(matrix)
-    write_matrix_files(matrix, output, (), settings.first_row_index)
+    write_matrix_files(matrix, output, ())
     return matrix.drop(*LAYOUT_COLUMNS)
 
 

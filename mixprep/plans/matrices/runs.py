@@ -71,14 +71,8 @@ def configured_run_matrices(
         .withColumns({day: F.when(weekdays_on, F.col(day)) for day in WEEKDAYS})
         .select("run_id", *shared.drop("measure", "kpi_name").columns)
     )
-    write_matrix_files(
-        matrices.drop(*ADVERTISER),
-        f"{output}/matrices",
-        ["run_id"],
-        first_index=0,
-        only_if=OPTIONAL_WEEKDAYS,
-        regroup=True,
-    )
+    per_run = matrices.drop(*ADVERTISER)
+    write_matrix_files(per_run, f"{output}/matrices", ["run_id"], OPTIONAL_WEEKDAYS)
     return matrices.drop(*LAYOUT_COLUMNS)
 
 

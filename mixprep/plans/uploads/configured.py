@@ -8,11 +8,12 @@ from mixprep.operators.daily import stack_tables
 from mixprep.operators.matrix import ACTIVE_FLAGS
 from mixprep.plans.matrices.runs import OPTIONAL_WEEKDAYS, matrix_of_measure, tv_in_both_measures
 from mixprep.plans.uploads.matrices import UPLOAD, anchor_problems, side_by_side
-from mixprep.plans.uploads.validation import check_files, file_problem, record_days
+from mixprep.plans.uploads.validation import check_files, file_problems, record_days
 from mixprep.session import materialize
 from mixprep.sources import uploads
 from mixprep.sources.matrix_files import write_matrix_files
 from mixprep.sources.published import publish_table
+from mixprep.sources.upload_folders import read_upload_configs, read_upload_files
 from mixprep.vocabulary import CATEGORIES, MEASURES, VEHICLE_FIGURES, WEEKDAYS
 
 _TV_FIGURES = tuple(f"{name}_{suffix}" for name in CATEGORIES for suffix in MEASURES.values())
@@ -25,14 +26,16 @@ def transform_configured_folders(
 
     An upload's config file may choose the measure, any outcome column of its KPI file, and whether
     there are weekday columns. Without one the defaults hold. Rows follow the KPI file's order, and
-    numbers may have an exponent. Without a ``charset``, a line that is not UTF-8 is Latin-1.
+    numbers may have an exponent. Each file is read in the charset that it declares, or else in
+    ``charset``; see ``read_upload_files``.
 
-    ``<output>/matrices/manifest.json`` lists the current CSV file of each upload. One with a bad
-    config or an invalid file stops no others, and ``<output>/rejected`` says what is wrong with it.
+    ``<output>/matrices/manifest.json`` leads to the current CSV file of each upload. One with a bad
+    config, an invalid file or two files of a kind stops no others, and ``<output>/rejected`` says
+    what is wrong with it.
     """
-    lines = uploads.read_upload_files(spark, folder, charset)
+    lines, unreadable = read_upload_files(spark, folder, charset)
     headers = materialize(uploads.file_headers(lines))
-    settings = materialize(_settings(uploads.read_upload_configs(spark, folder), headers))
+    settings = materialize(_settings(read_upload_configs(spark, folder), headers))
     headers = headers.join(settings, list(UPLOAD))
     figures = {
         "airings": tv_in_both_measures(),
@@ -44,7 +47,7 @@ def transform_configured_folders(
     checks = check_files(headers, days, _needed_headings())
     problems = [
         settings.select(*UPLOAD, F.lit("config").alias("file_kind"), "reason"),
-        checks.select(*uploads.FILE_KEYS, file_problem().alias("reason")),
+        file_problems(checks, unreadable),
         *anchor_problems(checks, days),
     ]
     rejected = publish_table(stack_tables(problems).dropna(subset="reason"), f"{output}/rejected")
@@ -55,7 +58,7 @@ def transform_configured_folders(
     matrix = matrix_of_measure(chosen, (*UPLOAD, *choices, "day_of_week"), in_feed_order=True)
     weekdays = {day: F.when(F.col("day_of_week"), F.col(day)) for day in WEEKDAYS}
     matrix = materialize(matrix.withColumns(weekdays).drop("day_of_week"))
-    write_matrix_files(matrix.drop(*choices), f"{output}/matrices", UPLOAD, 0, OPTIONAL_WEEKDAYS)
+    write_matrix_files(matrix.drop(*choices), f"{output}/matrices", UPLOAD, OPTIONAL_WEEKDAYS)
     leading = (*UPLOAD, "row_index", *choices)
     return matrix.select(*leading, *matrix.drop(*leading, *ACTIVE_FLAGS).columns)
 

@@ -1,19 +1,22 @@
 """From files to files: turn each upload's three CSV files into one matrix file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.airings import category_sums
 from mixprep.operators.daily import line_up, stack_tables
 from mixprep.operators.matrix import ACTIVE_FLAGS, assemble_matrix
 from mixprep.operators.spine import with_feed_spine
-from mixprep.plans.uploads.validation import check_files, file_problem, record_days
+from mixprep.plans.uploads.validation import check_files, file_problems, record_days
 from mixprep.session import materialize, work_folder
 from mixprep.settings import MatrixSettings
 from mixprep.sources import uploads
 from mixprep.sources.matrix_files import write_matrix_files
 from mixprep.sources.published import publish_table
 from mixprep.sources.tables import read_table
+from mixprep.sources.upload_folders import read_upload_files
 from mixprep.vocabulary import CATEGORIES, VEHICLES
 
 UPLOAD = ("upload_id",)
@@ -58,35 +61,55 @@ def sparse_matrix_from_csv(
     return transform_uploads(read_table(spark, data_dir, "upload_lines"), settings, output)
 
 
+def transform_upload_folders(
+    spark: SparkSession,
+    folder: str,
+    settings: MatrixSettings,
+    output: str,
+    charset: str | None = "UTF-8",
+) -> DataFrame:
+    """``transform_uploads`` for what ``read_upload_files`` finds in and below ``folder``."""
+    lines, unreadable = read_upload_files(spark, folder, charset)
+    return transform_uploads(lines, settings, output, unreadable)
+
+
 def transform_uploads(
-    lines: DataFrame, settings: MatrixSettings, output: str | None = None
+    lines: DataFrame,
+    settings: MatrixSettings,
+    output: str | None = None,
+    unreadable: DataFrame | None = None,
 ) -> DataFrame:
     """Build, store and return the matrix of every usable upload in a table of lines.
 
-    ``<output>/matrices`` gets one CSV file per upload. An upload with an invalid file is rejected
-    whole, without stopping the others, and ``<output>/rejected`` says why. A rerun replaces both.
+    ``<output>/matrices`` gets one CSV file per upload. An upload with an invalid or ``unreadable``
+    file is rejected whole, without stopping the others, and ``<output>/rejected`` says why. A rerun
+    replaces both.
     """
     output = output or work_folder(lines.sparkSession, "upload-matrices")
-    figures = {
-        "airings": category_sums(settings.measure, strict_flags=not settings.dense),
-        "kpi": [F.max(F.col("outcomes")[settings.kpi]).alias("kpi")],
-        "vehicles": [F.max(settings.vehicle_column(name)).alias(name) for name in VEHICLES],
-    }
     headers = materialize(uploads.file_headers(lines))
-    days = materialize(record_days(lines, headers, figures))
+    days = materialize(record_days(lines, headers, matrix_figures(settings)))
 
     checks = check_files(headers, days, uploads.needed_headings(settings.kpi, settings.measure))
-    problems = [checks.select(*uploads.FILE_KEYS, file_problem().alias("reason"))]
+    problems = [file_problems(checks, unreadable)]
     if not settings.dense:
         problems += anchor_problems(checks, days)
-    rejected = publish_table(stack_tables(problems).dropna(subset="reason"), f"{output}/rejected")
+    rejected = publish_table(stack_tables(problems), f"{output}/rejected")
 
     accepted = side_by_side(days.join(rejected, list(UPLOAD), "left_anti"))
     matrix = materialize(assemble_matrix(accepted, settings, in_feed_order=not settings.dense))
-    write_matrix_files(matrix, f"{output}/matrices", UPLOAD, settings.first_row_index)
+    write_matrix_files(matrix, f"{output}/matrices", UPLOAD)
     return matrix.drop(*ACTIVE_FLAGS)
 
 
+def matrix_figures(settings: MatrixSettings) -> dict[str, Sequence[Column]]:
+    """For ``record_days``: what a matrix takes from each kind of file."""
+    return {
+        "airings": category_sums(settings.measure, strict_flags=not settings.dense),
+        "kpi": [F.max(F.col("outcomes")[settings.kpi]).alias("kpi")],
+        "vehicles": [F.max(settings.vehicle_column(name)).alias(name) for name in VEHICLES],
+    }
+
+
 def side_by_side(
     days: DataFrame, tv: tuple[str, ...] = CATEGORIES, other_media: tuple[str, ...] = VEHICLES
 ) -> DataFrame:
@@ -105,10 +128,13 @@ def side_by_side(
 
 
 def anchor_problems(checks: DataFrame, days: DataFrame) -> list[DataFrame]:
-    """The uploads whose matrix has no row to start from in file order."""
-    no_anchor = checks.where("file_kind = 'airings' AND record_count = bad_count + undated_count")
+    """The files that are present, but give their matrix no row to start from in file order."""
+    present = checks.where("present")
+    no_anchor = present.where("file_kind = 'airings' AND record_count = bad_count + undated_count")
     spines = with_feed_spine(side_by_side(days, (), ()), UPLOAD)
-    not_found = spines.where("date = anchor_date AND NOT anchor_found")
+    not_found = spines.where("date = anchor_date AND NOT anchor_found").join(
+        present.where("file_kind = 'kpi'"), list(UPLOAD), "left_semi"
+    )
     anchor = F.col("anchor_date").cast("string")
     unmatched = F.concat(F.lit("no record for the first airing's date, "), anchor)
     return [

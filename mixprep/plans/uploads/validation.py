@@ -81,6 +81,14 @@ def check_files(
     return checks.withColumn("valid", file_problem().isNull())
 
 
+def file_problems(checks: DataFrame, unreadable: DataFrame | None = None) -> DataFrame:
+    """The ``reason`` of every file that is not valid. An ``unreadable`` one keeps its own."""
+    invalid = checks.select(*uploads.FILE_KEYS, file_problem().alias("reason")).dropna()
+    if unreadable is None:
+        return invalid
+    return invalid.join(unreadable, list(uploads.FILE_KEYS), "left_anti").unionByName(unreadable)
+
+
 def file_problem() -> Column:
     """In words, the first thing that is wrong with a file from ``check_files``; null if nothing."""
 

@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ class Folder:
         self._files = files.getRaw() if is_local else files
         self._root = files.makeQualified(root)
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        parts = self._root.toUri()
+        return f"{parts.getScheme()}://{parts.getAuthority() or ''}{quote(parts.getPath())}"
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 

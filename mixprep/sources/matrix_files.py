@@ -7,11 +7,11 @@ line per day, so no task writes or reads more than a calendar's worth of one ser
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.operators.matrix import LAYOUT_COLUMNS
-from mixprep.session import fixed_partitions
+from mixprep.sources.plain_files import PlainFiles
 from mixprep.sources.published import PublishedFolder
 from mixprep.vocabulary import VEHICLES
 
@@ -19,6 +19,9 @@ from mixprep.vocabulary import VEHICLES
 _HEADINGS = {"day_num_increment": "dayNumIncrement"}
 _ACRONYMS = ("kpi", "vod", "ott", "tv")
 
+# File systems allow names of 255 bytes.
+_LONGEST_VALUE = 180
+
 
 def heading(column: str) -> str:
     """How files spell a column: ``other_tv_raw`` is ``Other_TV_Raw``."""
@@ -26,25 +29,33 @@ def heading(column: str) -> str:
     return _HEADINGS.get(column, "_".join(words))
 
 
-def write_matrix_files(
-    matrix: DataFrame,
-    path: str,
-    by: Sequence[str],
-    first_index: int,
-    only_if: Mapping[str, str] | None = None,
-    regroup: bool = False,
-) -> str:
-    """Replace the export at ``path`` with one file per series and return the folder that has them.
+def file_name(by: Sequence[str]) -> Column:
+    """The name of a series' file, such as ``advertiser_id=17.csv``; without keys ``matrix.csv``.
+
+    Values are URL-encoded, so that none can lead out of its folder. A null leaves just the key, and
+    a very long value ends in its hash. Each key but the last is a subfolder.
+    """
+
+    def part(key: str) -> Column:
+        value = F.url_encode(F.col(key).cast("string"))
+        shortened = F.concat(F.left(value, F.lit(100)), F.lit("~"), F.sha2(value, 256))
+        fitting = F.when(F.length(value) > _LONGEST_VALUE, shortened).otherwise(value)
+        return F.concat_ws("=", F.lit(key), fitting)
+
+    return F.concat(F.concat_ws("/", *map(part, by)) if by else F.lit("matrix"), F.lit(".csv"))
+
+
+def matrix_texts(
+    matrix: DataFrame, by: Sequence[str], only_if: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per series: its keys, the name of its ``file``, its ``row_count`` and its ``text``.
 
     Args:
-        matrix: Rows from ``assemble_matrix``. Missing values are written as empty fields.
-        path: Where exports are published. Its ``manifest.json`` lists the one current file of each
-            series, which lies in a ``<key>=<value>`` subfolder.
+        matrix: Rows from ``assemble_matrix``. Missing values become empty fields. A row without a
+            ``row_index`` gives its series a file, but no line in it.
         by: The series keys. Without any, there is a single file.
-        first_index: The ``row_index`` of every series' first row.
         only_if: For further optional columns, the SQL condition under which a series has them.
             The columns of inactive vehicles are always left out.
-        regroup: Needed if a series no longer lies in one partition, as ``assemble_matrix`` left it.
     """
     columns = [name for name in matrix.columns if name not in (*by, *LAYOUT_COLUMNS)]
     conditions = {
@@ -60,41 +71,53 @@ def write_matrix_files(
 
     headings = ", ".join(cell(name, f"'{heading(name)}'") for name in columns)
     values = ", ".join(cell(name, f"coalesce(string({name}), '')") for name in columns)
-    header = F.expr(f"concat_ws(',', '', {headings})")
-    record = F.expr(f"concat_ws(',', string(row_index), {values})")
-    lines = (
-        matrix.select(
-            *by,
-            "row_index",
-            F.posexplode(F.array(F.when(F.col("row_index") == first_index, header), record)),
-        )
-        .where(F.col("col").isNotNull())
-        .withColumnRenamed("col", "line")
+    header = F.expr(f"concat_ws(',', '', {headings})").alias("header")
+    line = F.expr(f"concat_ws(',', string(row_index), {values})").alias("line")
+    record = F.when(F.isnotnull("row_index"), F.struct("row_index", line))
+    series = matrix.groupBy(*by, header).agg(F.sort_array(F.collect_list(record)).alias("records"))
+    return series.select(
+        *by,
+        file_name(by).alias("file"),
+        F.size("records").alias("row_count"),
+        F.concat_ws("\n", "header", "records.line", F.lit("")).alias("text"),
     )
-    if regroup:
-        lines = lines.repartition(fixed_partitions(matrix.sparkSession), *by)
-    ordered = lines.sortWithinPartitions(*by, "row_index", "pos")
-    # A line is already CSV. Under a separator that it never holds, Spark writes it unchanged.
-    writer = ordered.select(*by, "line").write.format("csv").options(sep="\t", maxRecordsPerFile=0)
-    return PublishedFolder(matrix.sparkSession, path).publish_files(writer, by).path
 
 
-def read_matrix_files(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:
-    """The data rows of the current export at ``path``, with the series keys ``by`` as text.
+def matrix_fields(texts: DataFrame) -> DataFrame:
+    """The data rows of each file's ``text``. A file without any has one with null ``fields``.
 
-    Beside the keys, a row has its file's ``header`` line, its ``position`` in the file and its
-    ``fields``, a map from heading to text.
+    Beside the other columns, a row has its file's ``header`` line, its ``position`` in the file
+    from 0, and its ``fields``, a map from heading to text.
     """
-    folder = PublishedFolder(spark, path).current().path
-    keys = (F.regexp_extract("_metadata.file_path", f".*/{key}=([^/]*)/", 1) for key in by)
-    lines = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        *(value.alias(key) for key, value in zip(by, keys)),
-        F.substring_index("value", "\n", 1).alias("header"),
-        F.split("value", "\n").alias("lines"),
-    )
+    lines = F.split(F.rtrim("text", F.lit("\n")), "\n")
+    split = texts.withColumns({"header": lines[0], "lines": lines}).drop("text")
+    records = F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("position", "line")
     fields = F.map_from_arrays(F.split("header", ","), F.split("line", ","))
-    return (
-        lines.select(*by, "header", F.posexplode("lines").alias("position", "line"))
-        .where((F.col("position") > 0) & (F.col("line") != ""))
-        .select(*by, "header", "position", fields.alias("fields"))
-    )
+    return split.select("*", records).withColumn("fields", fields).drop("lines", "line")
+
+
+def write_matrix_files(
+    matrix: DataFrame, path: str, by: Sequence[str], only_if: Mapping[str, str] | None = None
+) -> str:
+    """Replace the export at ``path`` with the ``matrix_texts``, and return the files' folder.
+
+    ``<path>/manifest.json`` names the export's index, which has the keys, ``file``, ``row_count``
+    and ``bytes`` of every series. The tasks that write the files also write the index.
+    """
+    spark, texts = matrix.sparkSession, matrix_texts(matrix, by, only_if)
+    published = PublishedFolder(spark, path)
+    return published.publish_files(lambda folder: PlainFiles(spark, folder).write(texts))
+
+
+def read_matrix_files(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:
+    """The ``matrix_fields`` of the current export at ``path``, with the keys ``by`` as text.
+
+    The files are found through the index and not by a listing. One that has gone missing or changed
+    in size fails the job and is named in the error.
+    """
+    published = PublishedFolder(spark, path)
+    texts = PlainFiles(spark, published.path).read(published.index())
+    intact = F.octet_length("text") == F.col("bytes").cast("bigint")
+    complaint = F.raise_error(F.concat(F.lit("Not the file that was exported: "), "file"))
+    checked = F.when(intact, F.col("text")).otherwise(complaint)
+    return matrix_fields(texts.select(*by, checked.alias("text")))

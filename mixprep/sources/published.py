@@ -23,6 +23,14 @@ MANIFEST = "manifest.json"
 # The label of a version that needs no earlier one.
 WHOLE = "whole"
 
+# Standard CSV in which text keeps its white space.
+EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 _VERSION_NAME = r"(\d{8})-([\w.-]+)"
 _BATCH = "batch-"
 
@@ -52,13 +60,36 @@ class PublishedFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return self._version(manifest["version"])
 
-    def publish_files(self, writer: DataFrameWriter, partition_by: Sequence[str] = ()) -> Version:
-        """Save what ``writer`` is set up to write, and list its ``files`` in the manifest."""
+    def publish_files(self, write: Callable[[str], DataFrame]) -> str:
+        """Publish the files that ``write`` puts into the folder it is given, and return that.
+
+        ``write`` returns a row per ``file``. Spark stores these rows as CSV in the folder that the
+        manifest names as its ``index``, where each ``file`` is relative to the manifest.
+        """
+
+        def save(version: Version) -> dict[str, str]:
+            relative = F.concat(F.lit(f"{version.name}/files/"), "file")
+            index = write(f"{version.path}/files").withColumn("file", relative)
+            index.write.csv(f"{version.path}/index", **EXACT_CSV)
+            return {"index": f"{version.name}/index"}
+
+        return f"{self._publish(save, WHOLE).path}/files"
+
+    def publish_parts(self, writer: DataFrameWriter, partition_by: Sequence[str] = ()) -> str:
+        """``publish_files`` for the part files of one of Spark's own writers."""
 
-        def listing(version: Version) -> dict[str, list[str]]:
-            return {"files": self.files.names(f"{version.name}/{'*=*/' * len(partition_by)}part-*")}
+        def write(folder: str) -> DataFrame:
+            writer.partitionBy(*partition_by).save(folder)
+            parts = self._spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+            file = F.substring_index("path", "/", -1 - len(partition_by))
+            return parts.select(file.alias("file"), F.col("length").alias("bytes"))
 
-        return self._publish(writer.partitionBy(*partition_by), WHOLE, listing)
+        return self.publish_files(write)
+
+    def index(self) -> DataFrame:
+        """The rows that describe the current files, with all their columns as text."""
+        folder = f"{self.path}/{self.current().name}/index"
+        return self._spark.read.csv(folder, multiLine=True, **EXACT_CSV)
 
     def publish_rows(
         self,
@@ -68,10 +99,12 @@ class PublishedFolder:
         describe: Callable[[Version], Mapping[str, Any]] = lambda version: {},
     ) -> Version:
         """Save ``rows`` as Parquet. Once they are written, ``describe`` adds to their manifest."""
-        writer, schema = rows.write.format("parquet").partitionBy(*partition_by), rows.schema
-        return self._publish(
-            writer, label, lambda version: {**describe(version), "schema": schema.jsonValue()}
-        )
+
+        def save(version: Version) -> dict[str, Any]:
+            rows.write.partitionBy(*partition_by).parquet(version.path)
+            return {**describe(version), "schema": rows.schema.jsonValue()}
+
+        return self._publish(save, label)
 
     def read_rows(self, names: Iterable[str]) -> DataFrame:
         """The rows in some versions or partitions of them, under the current schema."""
@@ -101,13 +134,10 @@ class PublishedFolder:
         older = (self._version(name) for name in self.files.names("[0-9]" * 8 + "-*"))
         return [old.path for old in older if old.number < newest and not _in_use(old, manifest)]
 
-    def _publish(
-        self, writer: DataFrameWriter, label: str, describe: Callable[[Version], Mapping[str, Any]]
-    ) -> Version:
+    def _publish(self, save: Callable[[Version], Mapping[str, Any]], label: str) -> Version:
         before = self.manifest()
         version = self._claim(self._version(before["version"]).number if before else 0, label)
-        writer.save(version.path)
-        manifest = {"version": version.name, **describe(version)}
+        manifest = {"version": version.name, **save(version)}
         if last := before.get("last_batch"):
             manifest["last_batch"] = last
         if label.startswith(_BATCH):

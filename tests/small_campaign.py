@@ -1,5 +1,7 @@
 """One made-up week of advertising, small enough to work out by hand. 2021-01-01 is a Friday."""
 
+from mixprep.sources.upload_folders import FILE_NAMES
+
 AIRINGS = """\
 Airing_Date,Airing_Cost,Airing_Estimated_Value,Impressions,Local_Cover_Up,Program_Analysis,\
 Placement_Type,Ad_Length
@@ -65,3 +67,18 @@ Satellite_Variable_Raw,National_Raw,VOD_Spend,Other_TV_Spend,KPI_Raw
 4,0,0,1,0,0,0,2021-01-06,,,,0.00,,,
 5,0,0,0,0,1,0,2021-01-08,,,,,,,80.0
 """
+
+
+def write_upload(folder, naming=0, **replaced):
+    """Write the three files under one set of names. Any may be replaced by text, bytes or None."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for kind, content in (FILES | replaced).items():
+        if content is not None:
+            data = content.encode() if isinstance(content, str) else content
+            (folder / FILE_NAMES[kind][naming]).write_bytes(data)
+
+
+def without_logs(file):
+    """The text of a matrix file up to its log columns."""
+    lines = file.read_text().splitlines()
+    return "".join(line.rsplit(",", lines[0].count("_Log"))[0] + "\n" for line in lines)

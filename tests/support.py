@@ -1,11 +1,13 @@
 """Helpers for building input tables and comparing results."""
 
+import json
 import math
 import re
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -59,6 +61,20 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def read_index(folder):
+    """The index of the current files, found the way that a script without Spark would."""
+    index = Path(folder) / json.loads((Path(folder) / MANIFEST).read_text())["index"]
+    return pd.concat(map(pd.read_csv, index.glob("*.csv")))
+
+
+def scanned(frame, metric):
+    """Compute ``frame`` and add up a metric of its file scans. Adaptive execution must be off."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(at).metrics() for at in range(scans.size()))
+    return sum(found.apply(metric).value() for found in metrics if found.contains("numFiles"))
+
+
 def assert_same_rows(actual, expected, rel=1e-9, near_zero=1e-9):
     """Compare lists of dicts in any order: floats within a tolerance, everything else exactly."""
 

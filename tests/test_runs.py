@@ -85,6 +85,6 @@ def test_every_run_gets_its_own_matrix_or_a_refusal(spark, data_dir, tmp_path):
     folder = Path(PublishedFolder(spark, f"{tmp_path}/matrices").current().path)
     for run in accepted:
         row_count = sum(row["run_id"] == run["run_id"] for row in expected)
-        files = [path.read_text() for path in folder.glob(f"run_id={run['run_id']}/part-*")]
+        files = [path.read_text() for path in folder.glob(f"files/run_id={run['run_id']}.csv")]
         assert [text.count("\n") - 1 for text in files] == [row_count] * bool(row_count)
         assert all(("Monday" in text) == run["day_of_week"] for text in files)

@@ -22,7 +22,7 @@ from mixprep.plans.features.adstock import with_adstock
 from mixprep.plans.matrices.from_feeds import feed_matrix
 from mixprep.plans.upkeep.refresh import days_of_advertisers
 from mixprep.sources.keyed_table import KeyedTable
-from mixprep.sources.published import PublishedFolder
+from mixprep.sources.plain_files import PlainFiles
 from mixprep.sources.tables import read_feeds
 from mixprep.streaming.billing import matched_pairs
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -202,13 +202,13 @@ def test_only_repeated_spots_are_sorted_and_shuffled(spark, sample_dir, capsys):
 
 
 def test_an_export_shuffles_no_more_than_its_matrix(spark, awkward_dir, capsys, monkeypatch):
-    publish = PublishedFolder.publish_files
+    write = PlainFiles.write
 
-    def explaining(folder, writer, by):
-        writer._df.explain()
-        return publish(folder, writer, by)
+    def explaining(folder, texts):
+        texts.explain()
+        return write(folder, texts)
 
-    monkeypatch.setattr(PublishedFolder, "publish_files", explaining)
+    monkeypatch.setattr(PlainFiles, "write", explaining)
     jobs.export_matrix_files(spark, awkward_dir)
     assert capsys.readouterr().out.count("Exchange") == 4
 

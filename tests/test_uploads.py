@@ -99,7 +99,7 @@ def test_matrices_and_their_files(spark, data_dir, uploads, tmp_path, dense):
 
     folder = Path(PublishedFolder(spark, f"{tmp_path}/matrices").current().path)
     for upload, rows in matrices.items():
-        paths = list(folder.glob(f"upload_id={upload}/part-*"))
+        paths = list(folder.glob(f"files/upload_id={upload}.csv"))
         assert len(paths) == bool(rows)
         for path in paths:
             written = list(csv.DictReader(path.read_text().splitlines()))
