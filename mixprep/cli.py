@@ -4,32 +4,30 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from mixprep import jobs
 from mixprep.plans.matrices.from_feeds import publish_matrix
 from mixprep.plans.uploads.configured import transform_configured_folders
-from mixprep.plans.uploads.matrices import transform_uploads, upload_settings
+from mixprep.plans.uploads.matrices import transform_upload_folders, upload_settings
 from mixprep.session import build_session
 from mixprep.settings import PRESETS, MatrixSettings
 from mixprep.sources.published import PublishedFolder, publish_table, read_published
 from mixprep.sources.tables import read_feeds
-from mixprep.sources.uploads import read_upload_files
+from mixprep.sources.upload_folders import CHARSETS
+from mixprep.streaming.inbox import PUBLISHED, watch_inbox
 from mixprep.vocabulary import ADVERTISER, KPI_FIGURES, MEASURES
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the folder that holds its result."""
     arguments = _parser().parse_args(argv)
-    published_in = arguments.run(arguments)
-    print(PublishedFolder(build_session(), published_in).current().path)
+    print(arguments.run(arguments))
 
 
 def _from_files(arguments: argparse.Namespace) -> str:
-    settings = upload_settings(
-        arguments.preset, arguments.kpi, arguments.measure, arguments.day_of_week
-    )
-    spark = build_session()
-    lines = read_upload_files(spark, arguments.input, arguments.charset)
-    transform_uploads(lines, settings, arguments.output)
+    settings, spark = _upload_settings(arguments), build_session()
+    transform_upload_folders(spark, arguments.input, settings, arguments.output, arguments.charset)
     return _report_uploads(arguments)
 
 
@@ -38,12 +36,34 @@ def _from_configured_folders(arguments: argparse.Namespace) -> str:
     return _report_uploads(arguments)
 
 
+def _from_inbox(arguments: argparse.Namespace) -> str:
+    settings, spark = _upload_settings(arguments), build_session()
+    job = watch_inbox(spark, arguments.input, arguments.output, settings, arguments.charset)
+    if arguments.every:
+        job.follow(arguments.every).awaitTermination()
+    else:
+        job.catch_up()
+    unpublished = job.result().where(f"status != '{PUBLISHED}'").drop("outcomes")
+    _show_if_any("Some uploads have no matrix:", unpublished)
+    return f"{arguments.output}/matrices"
+
+
+def _upload_settings(arguments: argparse.Namespace) -> MatrixSettings:
+    return upload_settings(
+        arguments.preset, arguments.kpi, arguments.measure, arguments.day_of_week
+    )
+
+
 def _report_uploads(arguments: argparse.Namespace) -> str:
     rejected = read_published(build_session(), f"{arguments.output}/rejected")
-    if not rejected.isEmpty():
-        print("Some uploads were rejected:")
-        rejected.show(truncate=False)
-    return f"{arguments.output}/matrices"
+    _show_if_any("Some uploads were rejected:", rejected)
+    return _current_result(f"{arguments.output}/matrices")
+
+
+def _show_if_any(title: str, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        print(title)
+        rows.show(truncate=False)
 
 
 def _from_tables(arguments: argparse.Namespace) -> str:
@@ -52,7 +72,7 @@ def _from_tables(arguments: argparse.Namespace) -> str:
         arguments.kpi, arguments.measure, arguments.day_of_week, arguments.preset, by
     )
     publish_matrix(read_feeds(build_session(), arguments.input), settings, arguments.output)
-    return arguments.output
+    return _current_result(arguments.output)
 
 
 def _named_job(arguments: argparse.Namespace) -> str:
@@ -60,7 +80,12 @@ def _named_job(arguments: argparse.Namespace) -> str:
     stores_tables = "output" in inspect.signature(job).parameters
     options = {"output": f"{arguments.output}/stored"} if stores_tables else {}
     publish_table(job(build_session(), arguments.input, **options), f"{arguments.output}/result")
-    return f"{arguments.output}/result"
+    return _current_result(f"{arguments.output}/result")
+
+
+def _current_result(published_in: str) -> str:
+    folder = PublishedFolder(build_session(), published_in)
+    return folder.current().path + ("/files" if "index" in folder.manifest() else "")
 
 
 def _filled(text: str) -> str:
@@ -83,14 +108,24 @@ def _parser() -> argparse.ArgumentParser:
     matrix.add_argument("--measure", choices=list(MEASURES), default="cost")
     matrix.add_argument("--day-of-week", action=argparse.BooleanOptionalAction, default=True)
 
+    uploads = argparse.ArgumentParser(add_help=False, parents=[matrix])
+    uploads.add_argument("--kpi", default="Sales", type=_filled, help="the outcome's heading")
+    uploads.add_argument(
+        "--charset", choices=list(CHARSETS), default="UTF-8", help="of the files that declare none"
+    )
+
     parser = argparse.ArgumentParser(prog="mixprep", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    files = commands.add_parser("files", parents=[matrix], help="a matrix file per folder of CSVs")
-    files.add_argument("--kpi", default="Sales", type=_filled, help="the outcome's heading")
-    files.add_argument("--charset", choices=["UTF-8", "ISO-8859-1"], default="UTF-8")
+    files = commands.add_parser("files", parents=[uploads], help="a matrix file per folder of CSVs")
     files.set_defaults(run=_from_files)
 
+    inbox = commands.add_parser(
+        "inbox", parents=[uploads], help="a matrix at a fixed path per folder, as its CSVs land"
+    )
+    inbox.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
+    inbox.set_defaults(run=_from_inbox)
+
     configured = commands.add_parser(
         "configured", parents=[folders], help="a matrix file per folder, as its config file says"
     )
