@@ -1,0 +1,33 @@
+"""Describe any number of integer keys by a few ranges, which a scan can test against statistics."""
+
+from collections.abc import Iterable
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MAX_RANGES = 64
+
+_CELLS_PER_BIT = 256
+
+
+def key_cell(key: Column) -> Column:
+    """Sorts 64-bit keys into some 32,000 ascending cells, each narrow for the size of its keys."""
+    number = key.cast("double")
+    return F.floor(F.signum(number) * F.log2(1 + F.abs(number)) * _CELLS_PER_BIT)
+
+
+def covering(key: Column, cells: Iterable[tuple[int, int]]) -> Column:
+    """A condition that holds from the least to the greatest key of each of some cells.
+
+    It leaves out only the wide gaps between cells, so it has at most ``MAX_RANGES`` ranges.
+    """
+    if not (cells := sorted(cells)):
+        return F.lit(False)
+    least, greatest = cells[0][0], cells[-1][1]
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(cells)]
+    wide = [(end, start) for end, start in gaps if (start - end) * MAX_RANGES > greatest - least]
+    limits = [least, *(limit for gap in wide for limit in gap), greatest]
+    return reduce(or_, (key.between(*limits[at : at + 2]) for at in range(0, len(limits), 2)))

@@ -2,25 +2,49 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mixprep.functions.airings import category_sums
+from mixprep.functions.numbers import total
 from mixprep.operators.daily import stack_tables
-from mixprep.operators.joins import fits_broadcast
+from mixprep.operators.joins import broadcast_if_small
 from mixprep.operators.matrix import LAYOUT_COLUMNS, assemble_matrix
-from mixprep.plans.matrices.from_feeds import COST_AND_SALES, feed_days, feed_matrix
+from mixprep.plans.matrices.from_feeds import COST_AND_SALES
 from mixprep.session import materialize, work_folder
-from mixprep.sources.keyed_table import CHANGE_TYPE, KeyedTable, row_changes
-from mixprep.sources.published import PublishedFolder
+from mixprep.sources.keyed_table import CHANGE_TYPE, BatchLog, KeyedTable, row_changes
 from mixprep.sources.tables import Feeds, read_feeds
-from mixprep.vocabulary import ADVERTISER
+from mixprep.vocabulary import ADVERTISER, CATEGORIES, MONEY_TOTAL, VEHICLES
 
 MATRIX_KEYS = (*ADVERTISER, "date")
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 
+_FEED_DATES = ("airing_date", "kpi_date", "vehicle_date")
+
+
+def folded_days(feeds: Feeds, *further: Column) -> DataFrame:
+    """``matrix_days`` as a single aggregate over batches or streams, with ``further`` aggregates.
+
+    Rows without a date are folded into a row with a null one.
+    """
+    rows = (feed.withColumnRenamed(name, "date") for feed, name in zip(feeds, _FEED_DATES))
+    return (
+        stack_tables(rows)
+        .groupBy(*MATRIX_KEYS)
+        .agg(
+            *category_sums("cost"),
+            *(F.max_by(f"{name}_spend", "vehicle_row_id").alias(name) for name in VEHICLES),
+            F.max_by("sales", "kpi_row_id").alias("kpi"),
+            (F.count("airing_id") > 0).alias("has_airings"),
+            (F.count("kpi_row_id") > 0).alias("has_kpi"),
+            (F.count("vehicle_row_id") > 0).alias("has_vehicles"),
+            *further,
+        )
+    )
+
 
 def rebuild_advertisers(
-    matrix: KeyedTable, days: DataFrame, advertisers: DataFrame, batch: str
+    matrix: KeyedTable, days: DataFrame, advertisers: DataFrame | None, batch: str
 ) -> None:
     """Rebuild the stored matrix of some advertisers from their ``days`` and merge the differences.
 
@@ -34,58 +58,66 @@ def rebuild_advertisers(
         matrix.merge(rebuilt.withColumn(CHANGE_TYPE, F.lit("inserted")), batch)
 
 
-def days_of_advertisers(feeds: Feeds, advertisers: DataFrame) -> DataFrame:
-    """``feed_days`` for a stored list of advertisers.
-
-    A small list filters the feeds as they are scanned. A large one has to wait until they are
-    reduced to days, since shuffling raw rows by advertiser would pile up the largest in one task.
-    """
-    if not fits_broadcast(advertisers):
-        return feed_days(feeds).join(advertisers, list(ADVERTISER), "left_semi")
-    listed = F.broadcast(advertisers)
-    return feed_days(Feeds(*(feed.join(listed, list(ADVERTISER), "left_semi") for feed in feeds)))
-
-
 class RefreshedMatrix:
-    """A stored matrix, and how far it has read each advertiser's feeds.
+    """A stored matrix of feeds that only grow, and the daily rows that it is built from.
 
-    That extent is a row count and the last arrival, so a row is noticed even if it is stamped
-    earlier than others that were read before.
+    Each refresh is a numbered *turn*. It folds only the rows that arrived after all earlier ones,
+    and rebuilds their advertisers from the stored days. The days also count the rows behind them,
+    and a Parquet feed knows its count without being read. So it shows if a row has come that is
+    stamped earlier than others, and only then are the whole feeds folded again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, MATRIX_KEYS)
-        self._extents = PublishedFolder(spark, f"{path}/extents")
-
-    def exists(self) -> bool:
-        return bool(self._extents.manifest())
-
-    def build(self, feeds: Feeds) -> None:
-        """Store the whole matrix of ``feeds``."""
-        self.table.replace(feed_matrix(feeds))
-        self._extents.publish_rows(_extents(feeds), "start")
+        self._days = BatchLog(spark, f"{path}/days", ADVERTISER)
 
     def refresh(self, feeds: Feeds) -> None:
-        """Rebuild the advertisers that have rows which the last build or refresh did not see."""
-        now = materialize(_extents(feeds))
-        day, rows = now.agg(F.to_date(F.max("last")).cast("string"), F.sum("rows")).first()
-        end = f"{day}-{rows}-rows" if rows else "empty"
-        if not (self.table.last_batch() or "").endswith(f"..{end}"):
-            start = self._extents.current()
-            before = self._extents.read_rows([start.name])
-            advertisers = materialize(row_changes(before, now, ADVERTISER).select(*ADVERTISER))
-            days = days_of_advertisers(feeds, advertisers)
-            rebuild_advertisers(self.table, days, advertisers, f"{start.label}..{end}")
-            # If this is lost, the next refresh only rebuilds more advertisers than it has to.
-            self._extents.publish_rows(now, end)
+        """Take in the rows that no earlier refresh has seen."""
+        turn, built = self._fold(feeds), int(self.table.last_batch() or 0)
+        if built == turn:
+            return
+        touched = None
+        if built:
+            newer = self._days.read().where(F.col("turn") > built)
+            touched = broadcast_if_small(materialize(newer.select(*ADVERTISER).distinct()))
+        rebuild_advertisers(self.table, _merged(self._days.read(touched)), touched, str(turn))
 
     def report(self) -> DataFrame:
-        """The last refresh's ``inserted``, ``updated``, ``deleted`` and ``unchanged`` rows."""
-        changed = self.table.changes(self.table.last_batch())
+        """The last refresh's ``inserted``, ``updated``, ``deleted`` and ``unchanged`` rows.
+
+        Until a refresh has followed the first, all rows are unchanged.
+        """
+        turn = self.table.last_batch()
+        changed = self.table.changes(turn).where(F.lit(turn != "1"))
         unchanged = self.table.read().join(changed, list(MATRIX_KEYS), "left_anti")
         report = changed.unionByName(unchanged.withColumn(CHANGE_TYPE, F.lit("unchanged")))
         return report.select(*ADVERTISER, CHANGE_TYPE, *unchanged.drop(*ADVERTISER).columns)
 
+    def _fold(self, feeds: Feeds) -> int:
+        """Make the stored days those of ``feeds``, and return the last turn that changed them."""
+        if not self._days.exists():
+            self._days.append(_counted_days(feeds, 1), "1")
+            return 1
+        turn, rows = int(self._days.last_batch()), stack_tables(feeds).count()
+        known, last = self._days.read().agg(total("rows"), F.max("last").cast("string")).first()
+        if rows == known:
+            return turn
+        turn, is_later = turn + 1, F.col("received_at") > F.lit(last).cast("timestamp_ntz")
+        later = Feeds(*(feed.where(is_later) for feed in feeds)) if known else feeds
+        self._days.append(_counted_days(later, turn), str(turn))
+        if rows != known + self._days.changes(str(turn)).agg(total("rows")).first()[0]:
+            self._days.replace(self._with_old_turns(_counted_days(feeds, turn)))
+        return turn
+
+    def _with_old_turns(self, days: DataFrame) -> DataFrame:
+        """An advertiser without further rows keeps its turn, so that it is not rebuilt."""
+        figures = F.sum("rows").alias("known"), F.max("turn").alias("old_turn")
+        before = self._days.read().groupBy(*ADVERTISER).agg(*figures)
+        is_same = F.sum("rows").over(Window.partitionBy(*ADVERTISER)) == F.col("known")
+        turn = F.when(is_same, F.col("old_turn")).otherwise(F.col("turn"))
+        beside = days.join(before, list(ADVERTISER), "left")
+        return beside.withColumn("turn", turn).select(*days.columns)
+
 
 def refresh_dense_matrix(
     spark: SparkSession,
@@ -100,14 +132,26 @@ def refresh_dense_matrix(
     """
     feeds = read_feeds(spark, data_dir)
     matrix = RefreshedMatrix(spark, output or work_folder(spark, "refreshed-matrix"))
-    if not matrix.exists():
+    if not matrix.table.exists():
         known = F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-        matrix.build(Feeds(*(feed.where(known) for feed in feeds)))
+        matrix.refresh(Feeds(*(feed.where(known) for feed in feeds)))
     matrix.refresh(feeds)
     return matrix.report()
 
 
-def _extents(feeds: Feeds) -> DataFrame:
-    arrivals = stack_tables(feed.select(*ADVERTISER, "received_at") for feed in feeds)
-    figures = F.count("*").alias("rows"), F.max("received_at").alias("last")
-    return arrivals.groupBy(*ADVERTISER).agg(*figures)
+def _counted_days(feeds: Feeds, turn: int) -> DataFrame:
+    """``folded_days`` with all that is needed to merge them with those of other turns."""
+    row_ids = (F.max(name).alias(name) for name in ("kpi_row_id", "vehicle_row_id"))
+    extent = F.count("*").alias("rows"), F.max("received_at").alias("last")
+    return folded_days(feeds, *row_ids, *extent, F.lit(turn).alias("turn"))
+
+
+def _merged(days: DataFrame) -> DataFrame:
+    # The windows that follow need each advertiser in one partition, and this shuffle serves both.
+    together = days.dropna(subset="date").repartition(*ADVERTISER)
+    return together.groupBy(*MATRIX_KEYS).agg(
+        *(F.sum(name).cast(MONEY_TOTAL).alias(name) for name in CATEGORIES),
+        *(F.max_by(name, "vehicle_row_id").alias(name) for name in VEHICLES),
+        F.max_by("kpi", "kpi_row_id").alias("kpi"),
+        *(F.bool_or(f"has_{name}").alias(f"has_{name}") for name in Feeds._fields),
+    )

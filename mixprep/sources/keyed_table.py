@@ -5,15 +5,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from mixprep.functions.key_ranges import covering, key_cell
 from mixprep.operators.joins import broadcast_if_small
 from mixprep.session import cached, fixed_partitions
 from mixprep.sources.published import WHOLE, PublishedFolder, Version, batch_label
 
 CHANGE_TYPE = "change_type"
 
-# The session setting for the buckets of a new table. By default it has one per shuffle partition.
+# The session setting for the buckets of a new table. By default it has one per shuffle partition,
+# up to this many. A bucket is cut into files by its size, so a large table needs no more.
 BUCKETS_SETTING = "spark.mixprep.tableBuckets"
+MAX_DEFAULT_BUCKETS = 64
 
 _BUCKET, _SEQUENCE, _CHANGE = "bucket_number", "_sequence", "_change"
 
@@ -24,7 +28,9 @@ Layers = Mapping[int, Sequence[tuple[str, int]]]
 class KeyedTable:
     """A Parquet table in hash buckets, each a stack of the batches that changed it.
 
-    A batch writes only the rows that it changes, and a lookup opens only the buckets that it names.
+    A batch writes only the rows that it changes, in key order. A lookup opens only the buckets that
+    it names, and by Parquet's statistics reads only the pages that may hold its integer keys.
+
     A batch takes effect whole or not at all, and only once under its name, so a job can repeat it
     after a stop. When a bucket has ``compact_after`` layers, its newest are merged, as far down as
     they together outweigh the next. So a large layer is rewritten only after as much has changed.
@@ -78,10 +84,21 @@ class KeyedTable:
         buckets are scanned, and if it is marked for broadcast, no other row is shuffled.
         """
         layers = self._layers()
-        if matching is not None:
-            wanted = {bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()}
-            layers = {bucket: stack for bucket, stack in layers.items() if bucket in wanted}
-        return self._current_rows(layers, matching).drop(_CHANGE, _SEQUENCE)
+        if matching is None:
+            return self._current_rows(layers, None).drop(_CHANGE, _SEQUENCE)
+        wanted, in_range = self._whereabouts(matching)
+        layers = {bucket: stack for bucket, stack in layers.items() if bucket in wanted}
+        return self._current_rows(layers, matching).where(in_range).drop(_CHANGE, _SEQUENCE)
+
+    def _whereabouts(self, matching: DataFrame) -> tuple[set[int], Column]:
+        """The buckets of some keys, and a condition that they meet and that reaches the scans."""
+        name, buckets = self._bucket_by[0], F.collect_set(self._bucket())
+        if not isinstance(matching.schema[name].dataType, IntegralType):
+            return set(matching.agg(buckets).first()[0]), F.lit(True)
+        key = F.col(name)
+        cells = matching.groupBy(key_cell(key)).agg(buckets, F.min(key), F.max(key)).collect()
+        wanted = {bucket for _, found, *_ in cells for bucket in found}
+        return wanted, covering(key, (cell[2:] for cell in cells))
 
     def _apply(self, changes: DataFrame, batch: str) -> None:
         if not self.has_batch(batch):
@@ -135,7 +152,9 @@ class KeyedTable:
                 parts[version.name][name.rpartition("=")[2]] = files.size(name)
             return {"buckets": buckets, "parts": parts}
 
-        self._folder.publish_rows(_by_bucket(rows), label, [_BUCKET], describe)
+        if self.keys:
+            rows = _by_bucket(rows).sortWithinPartitions(_BUCKET, *self.keys)
+        self._folder.publish_rows(rows, label, [_BUCKET], describe)
 
     def _layers(self) -> Layers:
         layers = defaultdict(list)
@@ -145,17 +164,40 @@ class KeyedTable:
         return layers
 
     def _bucket(self) -> Column:
+        if not self.keys:
+            return F.lit(0)
         # As text, a key has the same hash whatever integer type a lookup gives it in.
         hashed = F.xxhash64(*(F.col(name).cast("string") for name in self._bucket_by))
         return F.pmod(hashed, self._bucket_count()).cast("int")
 
     def _bucket_count(self) -> int:
-        for_new = self._spark.conf.get(BUCKETS_SETTING, None) or fixed_partitions(self._spark)
+        by_default = min(fixed_partitions(self._spark), MAX_DEFAULT_BUCKETS)
+        for_new = self._spark.conf.get(BUCKETS_SETTING, None) or by_default
         return int(self._folder.manifest().get("buckets", for_new))
 
 
-class InsertOnlyTable(KeyedTable):
-    """A ``KeyedTable`` whose rows never change, which tells new rows from those sent before."""
+class BatchLog(KeyedTable):
+    """A table in which no row replaces another. Any ``keys`` serve only for lookups.
+
+    Its batches are compacted like any layers, so a read opens a few however many were appended.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), **layout) -> None:
+        super().__init__(spark, path, keys, **layout)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add ``rows``, unless a batch of this name is there already."""
+        self.upsert(rows, batch)
+
+    def _current_rows(self, layers: Layers, matching: DataFrame | None) -> DataFrame:
+        return self._scan(layers, matching)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class InsertOnlyTable(BatchLog):
+    """A log with one row per key, which tells new rows from those sent before."""
 
     def insert(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add and return the rows with new keys. Rows that share a key must be copies.
@@ -175,12 +217,6 @@ class InsertOnlyTable(KeyedTable):
         """The rows that were new in ``batch``."""
         return self._rows_of(batch).drop(_CHANGE)
 
-    def _current_rows(self, layers: Layers, matching: DataFrame | None) -> DataFrame:
-        return self._scan(layers, matching)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return rows
-
 
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``inserted``, ``updated`` and ``deleted`` rows that turn ``old`` into ``new``.

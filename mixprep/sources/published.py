@@ -130,9 +130,9 @@ class PublishedFolder:
 
     def superseded(self) -> list[str]:
         """The older versions that hold no current rows, for a retention policy to expire."""
-        manifest, newest = self.manifest(), self.current().number
+        in_use, newest = self.manifest().get("parts", ()), self.current().number
         older = (self._version(name) for name in self.files.names("[0-9]" * 8 + "-*"))
-        return [old.path for old in older if old.number < newest and not _in_use(old, manifest)]
+        return [old.path for old in older if old.number < newest and old.name not in in_use]
 
     def _publish(self, save: Callable[[Version], Mapping[str, Any]], label: str) -> Version:
         before = self.manifest()
@@ -161,35 +161,6 @@ class PublishedFolder:
         return Version(int(parts[1]), parts[2], name, f"{self.path}/{name}")
 
 
-class BatchLog:
-    """An append-only Parquet table that takes each named batch once.
-
-    Its manifest names only the writes that were abandoned, so it does not grow with the log.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = PublishedFolder(spark, path)
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add ``rows``, unless a batch of this name is there already."""
-        if self._folder.batch_version(batch):
-            return
-        before = self._folder.manifest()
-        last = self._folder.current().number if before else 0
-
-        def abandoned(version: Version) -> dict[str, list[int]]:
-            return {"abandoned": [*before.get("abandoned", ()), *range(last + 1, version.number)]}
-
-        self._folder.publish_rows(rows, batch_label(batch), describe=abandoned)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches. The files of other writes are not opened."""
-        last, abandoned = self._folder.current().number, self._folder.manifest()["abandoned"]
-        number = F.regexp_extract("_metadata.file_path", f"/{_VERSION_NAME}/[^/]+$", 1).cast("int")
-        rows = self._folder.read_rows([f"*-{_BATCH}*"])
-        return rows.where((number <= last) & ~number.isin(abandoned))
-
-
 def batch_label(batch: str) -> str:
     """The label of the version that holds a named batch."""
     return f"{_BATCH}{batch}"
@@ -205,10 +176,3 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``publish_table`` last wrote to ``path``."""
     folder = PublishedFolder(spark, path)
     return folder.read_rows([folder.current().name])
-
-
-def _in_use(older: Version, manifest: Mapping[str, Any]) -> bool:
-    """A log uses all that it did not abandon, and other tables only what their manifest lists."""
-    if "abandoned" in manifest:
-        return older.number not in manifest["abandoned"]
-    return older.name in manifest.get("parts", ())

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from mixprep.operators.daily import stack_tables
 from mixprep.operators.joins import broadcast_if_small, grid_join
 from mixprep.session import cached
-from mixprep.sources.keyed_table import InsertOnlyTable
-from mixprep.sources.published import BatchLog
+from mixprep.sources.keyed_table import BatchLog, InsertOnlyTable
 from mixprep.streaming.runtime import StreamJob, replay_arrivals
 from mixprep.vocabulary import ADVERTISER, MONEY_TOTAL
 

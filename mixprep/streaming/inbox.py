@@ -172,8 +172,8 @@ def watch_inbox(
         desk.settle(batch)
 
     # The stream only announces files. They are read in splits, which this source cannot do.
-    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": _ANY_AGE}
-    files = spark.readStream.load(inbox, "binaryFile", _LISTING, recursiveFileLookup=True, **options)
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_AGE)
+    files = reader.load(inbox, "binaryFile", _LISTING, recursiveFileLookup=True)
     writer = named_upload_files(files).select(*uploads.FILE_KEYS).writeStream.foreachBatch(apply)
     return StreamJob(spark, folder, writer, desk.status)
 

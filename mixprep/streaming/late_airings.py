@@ -15,8 +15,7 @@ from mixprep.operators.daily import per_day
 from mixprep.operators.joins import lookup_join
 from mixprep.operators.running import with_earlier_max
 from mixprep.session import cached
-from mixprep.sources.keyed_table import KeyedTable
-from mixprep.sources.published import BatchLog
+from mixprep.sources.keyed_table import BatchLog, KeyedTable
 from mixprep.streaming.runtime import StreamJob, replay_arrivals
 from mixprep.vocabulary import ADVERTISER
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixprep.functions.airings import category_sums
-from mixprep.operators.daily import dated, stack_tables
 from mixprep.operators.joins import broadcast_if_small
-from mixprep.plans.upkeep.refresh import MATRIX_KEYS, rebuild_advertisers
+from mixprep.plans.upkeep.refresh import MATRIX_KEYS, folded_days, rebuild_advertisers
 from mixprep.sources.keyed_table import KeyedTable
+from mixprep.sources.tables import Feeds
 from mixprep.streaming.runtime import StreamJob, replay_arrivals, upsert_changed
-from mixprep.vocabulary import ADVERTISER, VEHICLES
+from mixprep.vocabulary import ADVERTISER
 
 
 def keep_dense_matrix(
@@ -31,19 +30,7 @@ def keep_dense_matrix(
         touched = broadcast_if_small(days.changes(batch).select(*ADVERTISER).distinct())
         rebuild_advertisers(matrix, days.read(touched), touched, batch)
 
-    feeds = [dated(airings, "airing_date"), dated(kpi, "kpi_date"), dated(vehicles, "vehicle_date")]
-    folded = (
-        stack_tables(feeds)
-        .groupBy(*MATRIX_KEYS)
-        .agg(
-            *category_sums("cost"),
-            *(F.max_by(f"{name}_spend", "vehicle_row_id").alias(name) for name in VEHICLES),
-            F.max_by("sales", "kpi_row_id").alias("kpi"),
-            (F.count("airing_id") > 0).alias("has_airings"),
-            (F.count("kpi_row_id") > 0).alias("has_kpi"),
-            (F.count("vehicle_row_id") > 0).alias("has_vehicles"),
-        )
-    )
+    folded = folded_days(Feeds(airings, kpi, vehicles)).where(F.isnotnull("date"))
     writer = folded.writeStream.outputMode("update").foreachBatch(apply)
     return StreamJob(spark, folder, writer, matrix.read)
 

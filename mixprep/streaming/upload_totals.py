@@ -12,8 +12,7 @@ from mixprep.operators.daily import dated, with_category
 from mixprep.operators.joins import broadcast_if_small, lookup_join
 from mixprep.session import cached
 from mixprep.sources import uploads
-from mixprep.sources.keyed_table import InsertOnlyTable, KeyedTable
-from mixprep.sources.published import BatchLog
+from mixprep.sources.keyed_table import BatchLog, InsertOnlyTable, KeyedTable
 from mixprep.sources.tables import read_table
 from mixprep.streaming.runtime import StreamJob, replay
 

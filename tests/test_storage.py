@@ -8,21 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixprep.operators.arrivals import arrival_periods
-from mixprep.plans.upkeep import backfill
+from mixprep.plans.upkeep import backfill, refresh
 from mixprep.plans.upkeep.corrections import SpotTable, merge_airing_corrections
 from mixprep.plans.upkeep.history import SpotHistory, airing_history
 from mixprep.plans.upkeep.refresh import MATRIX_KEYS, refresh_dense_matrix
 from mixprep.plans.upkeep.vehicle_days import VehicleDays
 from mixprep.session import shared_folder, work_folder
-from mixprep.sources.keyed_table import BUCKETS_SETTING, KeyedTable, row_changes
+from mixprep.sources.keyed_table import BUCKETS_SETTING, BatchLog, KeyedTable, row_changes
+from mixprep.sources.latest_table import LatestTable
 from mixprep.sources.monthly_table import MonthlyTable
-from mixprep.sources.published import BatchLog, PublishedFolder, publish_table, read_published
+from mixprep.sources.published import PublishedFolder, publish_table, read_published
 from mixprep.sources.tables import read_table
 from mixprep.sql_text import sql_text
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     rows_of,
+    scanned,
     session_settings,
     stopped_before_the_manifest,
     table_rows,
@@ -98,6 +100,40 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
     assert expired and not any(old in file for old in expired for file in table.read().inputFiles())
 
 
+def test_a_batch_of_new_and_a_few_old_ids_reads_little_of_a_large_table(spark, tmp_path):
+    spots = LatestTable(spark, tmp_path, ["id"], "sent", "versions")
+    scrambled = spark.range(1_500_000).selectExpr("id * 7919 % 1500000 AS id", "1 AS sent")
+    spots.upsert(scrambled, "history")
+    resent = spark.range(700_000, 700_002)
+    batch = spark.range(1_500_000, 1_500_500).union(resent).selectExpr("id", "int(2 + id % 1) sent")
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for folder, keys in [("table", ["id"]), ("versions", ["id", "sent"])]:
+            table = KeyedTable(spark, tmp_path / folder, keys, bucket_by=keys)
+            new, mixed = (table.read(F.broadcast(ids[keys])) for ids in (batch.limit(500), batch))
+            assert scanned(new, "numOutputRows") == 0 < scanned(mixed, "numOutputRows") < 75_000
+    spots.upsert(batch, "today")
+    counts = spots.read().groupBy("sent", "versions").count()
+    assert sorted(counts.collect()) == [(1, 1, 1_499_998), (2, 1, 500), (2, 2, 2)]
+
+
+def test_a_lookup_finds_keys_of_every_magnitude(spark, tmp_path):
+    keys = [-(2**63), 2**63 - 1, 0, *(sign * 3**power for sign in (1, -1) for power in range(40))]
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.replace(spark.createDataFrame(zip(keys), "key bigint"))
+    for wanted in (keys, keys[::3], []):
+        found = table.read(spark.createDataFrame(zip(wanted), "key bigint"))
+        assert sorted(key for (key,) in found.collect()) == sorted(wanted)
+
+
+def test_a_long_log_is_read_from_a_few_files(spark, tmp_path):
+    log = BatchLog(spark, tmp_path, compact_after=4)
+    for batch in range(12):
+        log.append(spark.range(0, batch % 3, 1, 1), str(batch))
+    assert sorted(log.read().collect()) == [(0,)] * 8 + [(1,)] * 4
+    assert len({Path(file).parent for file in log.read().inputFiles()}) <= 4
+
+
 def test_a_deletion_outlives_a_merge_that_stops_above_the_deleted_row(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], compact_after=3)
     table.replace(spark.range(30_000).selectExpr("int(id) AS key", "hash(id) AS value"))
@@ -158,6 +194,45 @@ def test_a_second_refresh_takes_in_what_came_since(spark, awkward_dir, early_dir
         assert_matches_sql(standing.drop("change_type"), data_dir, sql_text("dense_matrix"))
 
 
+def test_a_refresh_folds_only_new_rows_and_rebuilds_only_their_advertisers(
+    spark, tmp_path_factory, monkeypatch
+):
+    output, folded, rebuilt = tmp_path_factory.mktemp("matrix"), [], []
+    fold, assemble = refresh.folded_days, refresh.assemble_matrix
+
+    def counting(feeds, *further):
+        folded.append(feeds.airings.count())
+        return fold(feeds, *further)
+
+    def noting(days, settings):
+        rebuilt.append({row.advertiser_id for row in days.collect()})
+        return assemble(days, settings)
+
+    def run(*arrivals):
+        day = {"airing_date": dt.date(2024, 1, 1), "kpi_date": dt.date(2024, 1, 1), "sales": 1}
+        rows = [
+            {"airing_id": at, "kpi_row_id": at, "local_cover_up": 1, "airing_cost": 2**at, **day}
+            | {"advertiser_id": advertiser, "received_at": dt.datetime(2024, month, 1)}
+            for at, (advertiser, month) in enumerate(arrivals)
+        ]
+        data_dir = write_tables(tmp_path_factory.mktemp("feeds"), airings=rows, kpi=rows)
+        report = refresh_dense_matrix(spark, data_dir, output)
+        return sorted(report.select("advertiser_id", "change_type", "local_cover_up_raw").collect())
+
+    monkeypatch.setattr(refresh, "folded_days", counting)
+    monkeypatch.setattr(refresh, "assemble_matrix", noting)
+    in_order = [(1, 2), (2, 2), (3, 2), (2, 8)]
+    # The run dies with the later rows folded, but before their advertiser is stored.
+    with stopped_before_the_manifest(monkeypatch, skip=3):
+        run(*in_order)
+    assert run(*in_order) == [(1, "unchanged", 1), (2, "updated", 10), (3, "unchanged", 4)]
+    assert (folded, rebuilt) == ([3, 1], [{1, 2, 3}, {2}, {2}])
+
+    backdated = run(*in_order, (3, 1))
+    assert backdated == [(1, "unchanged", 1), (2, "unchanged", 10), (3, "updated", 20)]
+    assert (folded[2:], rebuilt[3:]) == ([0, 5], [{3}])
+
+
 def test_a_backfill_adds_a_month_that_lies_between_finished_ones(spark, tmp_path_factory):
     output = tmp_path_factory.mktemp("months")
     spot = {"advertiser_id": 1, "local_cover_up": 1, "received_at": dt.datetime(2024, 6, 1)}

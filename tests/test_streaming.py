@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from mixprep.sources.published import BatchLog, PublishedFolder
+from mixprep.sources.keyed_table import BatchLog
+from mixprep.sources.published import PublishedFolder
 from mixprep.sql_text import sql_text
 from mixprep.streaming.billing import keep_billed_estimates
 from mixprep.streaming.late_airings import keep_late_airings
