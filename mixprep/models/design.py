@@ -81,22 +81,26 @@ def regression_inputs(matrix: DataFrame, *extra: Column) -> DataFrame:
 
 
 def per_advertiser(
-    days: DataFrame, fit: Callable[[Days], Iterable[tuple]], schema: str
+    days: DataFrame,
+    fit: Callable[[Days], Iterable[tuple]],
+    schema: str,
+    apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``fit`` on each advertiser's rows and return the tuples that it yields as ``schema``.
 
-    ``days`` has at most one row per advertiser and ``date``, so a group is bounded by the calendar
-    however many airings lie behind it. ``fit`` gets the rows in order, with the date replaced by
-    ``day``, the days since 1970. Null doubles reach it as NaN, and NaN in its results is null.
+    A group has a bounded number of rows per ``date``, however many airings lie behind it. Where an
+    advertiser may have more, ``apart_by`` names columns that cut it into several groups. ``fit``
+    gets the rows in order, with the date replaced by ``day``, the days since 1970. Null doubles
+    reach it as NaN, and NaN in its results is null.
     """
     result = StructType.fromDDL(f"advertiser_id bigint, {schema}")
     arrow_schema = to_arrow_schema(result)
 
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return table_of(key, fit(days_of(rows, "day")), arrow_schema)
+        return table_of(key[:1], fit(days_of(rows, "day")), arrow_schema)
 
     numbered = days.withColumn("day", F.unix_date("date")).drop("date")
-    return numbered.groupBy(*ADVERTISER).applyInArrow(run, result)
+    return numbered.groupBy(*ADVERTISER, *apart_by).applyInArrow(run, result)
 
 
 def days_of(rows: pa.Table, order: str) -> Days:

@@ -1,6 +1,13 @@
-"""Find the networks whose spend goes with higher sales, even where they outnumber the days."""
+"""Find the networks whose spend goes with higher sales, even where they outnumber the days.
 
-from collections.abc import Iterator
+An advertiser with few networks is fitted in one task. The networks of any other are dealt into
+blocks, and the search moves to the residuals, of which there is one per day. A network's weight
+follows from those alone, so a block only reports sums by day, and Newton's method on these finds
+the residuals in a few passes (Li, Sun and Toh, "A highly efficient semismooth Newton augmented
+Lagrangian method for solving Lasso problems", 2018). Both ways reach the same optimum.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -9,77 +16,187 @@ from pyspark.sql import functions as F
 from mixprep.functions.airings import effective_cost
 from mixprep.functions.numbers import money_total
 from mixprep.models.design import MIN_ROWS, Days, per_advertiser, varies
-from mixprep.operators.daily import current_sales, per_day, stack_tables
+from mixprep.operators.daily import per_day, stack_tables
+from mixprep.operators.joins import heavy_keys, with_every_salt, with_salt
+from mixprep.operators.spine import beside_sales, is_sales_day
+from mixprep.session import materialize
 from mixprep.sources.tables import read_feeds
 from mixprep.vocabulary import ADVERTISER
 
 # The penalties on the sum of the weights and on the sum of their squares.
 LASSO, RIDGE = 0.1, 0.05
 
-# The search ends when the weights are proven to lie within this distance of the optimum.
+# The search in one task ends when the weights are proven to lie this near the optimum.
 _TOLERANCE = 1e-7
+# The search over blocks ends when no residual moves further than this.
+_SETTLED = 1e-10
 
 _SCHEMA = "network string, cost decimal(28,2), weight double, sales_per_dollar double"
-
-
-def network_sales_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+# The residuals to try next, and the best so far with their loss.
+_SEARCH = "date date, sales double, trial double, best double, loss double"
+# In a block's sums, this stands for no day.
+_NO_DAY = -1
+
+
+class _Spend:
+    """The costs of some of an advertiser's networks, scaled to variance 1, as a sparse matrix."""
+
+    def __init__(self, rows: Days) -> None:
+        self.is_day = ~np.isnan(rows["sales"])
+        self.days, self.sales = rows["day"][self.is_day], rows["sales"][self.is_day]
+        bought = ~self.is_day & np.isin(rows["day"], self.days)
+        self._names, first, self.network = np.unique(rows["network"][bought], True, True)
+        self.day = np.searchsorted(self.days, rows["day"][bought])
+        self._amounts = rows["cost"][bought]
+
+        costs, count = self._amounts.astype(float), len(self.days)
+        days_off, mean = count - np.bincount(self.network), np.bincount(self.network, costs) / count
+        squares = np.bincount(self.network, (costs - mean[self.network]) ** 2) + days_off * mean**2
+        differs = np.bincount(self.network, costs != costs[first][self.network]) > 0
+        self._spread = np.where((days_off > 0) | differs, np.sqrt(squares / count), np.inf)
+        self.scaled = costs / self._spread[self.network]
+
+    def fitted(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.day, self.scaled * weights[self.network], len(self.days))
+
+    def pull(self, residuals: np.ndarray) -> np.ndarray:
+        """For each network, how much more the squared error gains by a weight than it costs."""
+        gains = np.bincount(self.network, self.scaled * residuals[self.day])
+        return 2 * gains / len(self.days) - LASSO
+
+    def weights_at(self, residuals: np.ndarray) -> np.ndarray:
+        return np.maximum(self.pull(residuals), 0) / (2 * RIDGE)
+
+    def effects(self, weights: np.ndarray) -> Iterator[tuple]:
+        """A row of ``_SCHEMA`` for each network whose cost varies."""
+        totals = np.zeros(len(self._names), object)
+        np.add.at(totals, self.network, self._amounts)
+        columns = self._names, totals, weights, weights * self.sales.std() / self._spread
+        return zip(*(column[self._spread < np.inf] for column in columns))
+
+
+def network_sales_effects(
+    spark: SparkSession, data_dir: str, networks_per_task: int = 2_000
+) -> DataFrame:
     """Per advertiser and network, its ``weight`` in an elastic net that allows no negative effects.
 
     Daily sales are explained by the weekday and by each network's cost, all scaled to variance 1.
     Most weights are exactly 0. The days are those with sales from the first airing on; an
     advertiser needs 30 with varying sales, and a network needs a cost that varies over them.
+
+    ``networks_per_task`` is about how many networks a task holds, and does not alter the result.
     """
-    feeds = read_feeds(spark, data_dir)
-    cost = money_total(effective_cost()).alias("cost")
+    feeds, cost = read_feeds(spark, data_dir), money_total(effective_cost()).alias("cost")
     # A fit gets only the days on which a network ran, and never a full grid of days and networks.
-    costs = per_day(feeds.airings, (*ADVERTISER, "network")).agg(cost)
-    sales = current_sales(feeds.kpi).dropna().withColumn("sales", F.col("sales").cast("double"))
-    return per_advertiser(stack_tables([costs, sales]), _fit, _SCHEMA)
-
-
-def _fit(rows: Days) -> Iterator[tuple]:
-    aired = np.isnan(rows["sales"])
-    modelled = ~aired & (rows["day"] >= rows["day"][aired].min(initial=np.iinfo(np.int32).max))
-    days, sales = rows["day"][modelled], rows["sales"][modelled]
-    if len(days) < MIN_ROWS or not varies(sales):
-        return
-    bought = np.not_equal(rows["network"], None) & np.isin(rows["day"], days) & (rows["cost"] != 0)
-    names, first, network = np.unique(rows["network"][bought], True, True)
-    day, amounts = np.searchsorted(days, rows["day"][bought]), rows["cost"][bought]
-    costs, days_off = amounts.astype(float), len(days) - np.bincount(network)
-
-    mean = np.bincount(network, costs) / len(days)
-    squares = np.bincount(network, (costs - mean[network]) ** 2) + days_off * mean**2
-    varying = (days_off > 0) | (np.bincount(network, costs != costs[first][network]) > 0)
-    spread = np.where(varying, np.sqrt(squares / len(days)), np.inf)
-    weights = _weights(day, network, costs / spread[network], sales / sales.std(), days % 7)
-
-    totals = np.zeros(len(names), object)
-    np.add.at(totals, network, amounts)
-    effects = weights * sales.std() / spread
-    yield from zip(*(column[varying] for column in (names, totals, weights, effects)))
-
-
-def _weights(
-    day: np.ndarray, network: np.ndarray, cost: np.ndarray, sales: np.ndarray, weekday: np.ndarray
-) -> np.ndarray:
-    """Accelerated projected gradient descent, on costs given as a sparse matrix."""
-    like_days = np.bincount(weekday)[weekday]
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        miss = np.bincount(day, cost * weights[network], len(sales)) - sales
-        # Each weekday's intercept takes up the mean of its days.
-        miss -= np.bincount(weekday, miss)[weekday] / like_days
-        return 2 * np.bincount(network, cost * miss[day]) / len(sales) + LASSO + 2 * RIDGE * weights
-
-    weights = ahead = np.zeros(network.max(initial=-1) + 1)
+    aired = materialize(per_day(feeds.airings, (*ADVERTISER, "network")).agg(cost))
+    days = beside_sales(aired.groupBy(*ADVERTISER).agg(F.min("date").alias("date")), feeds.kpi)
+    sales = days.where(is_sales_day()).select(*ADVERTISER, "date", F.col("sales").cast("double"))
+    costs = aired.where(F.isnotnull("network") & (F.col("cost") != 0))
+
+    networks = costs.select(*ADVERTISER, "network").distinct()
+    wide = materialize(heavy_keys(networks, ADVERTISER, at_most=networks_per_task))
+
+    def of_wide(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(F.broadcast(wide), list(ADVERTISER), how)
+
+    effects = per_advertiser(of_wide(stack_tables([costs, sales]), "left_anti"), _fit, _SCHEMA)
+    if wide.isEmpty():
+        return effects
+    return effects.unionByName(_fit_in_blocks(of_wide(costs), of_wide(sales), wide))
+
+
+def _fit(rows: Days) -> Iterable[tuple]:
+    """Accelerated projected gradient descent on the weights."""
+    spend = _Spend(rows)
+    if not _can_be_fitted(spend.sales):
+        return ()
+    sales = spend.sales / spend.sales.std()
+    weights = ahead = np.zeros(spend.network.max(initial=-1) + 1)
     # Each scaled cost has variance 1, which bounds the curvature.
     flattest, steepest = 2 * RIDGE, 2 * RIDGE + 2 * len(weights)
     momentum = 1 - 2 / (1 + np.sqrt(steepest / flattest))
     # Rounding may hide the proof on extreme amounts, but these many steps always suffice.
     for _ in range(int(100 * np.sqrt(steepest / flattest))):
-        previous, weights = weights, np.maximum(ahead - gradient(ahead) / steepest, 0)
+        residuals = _less_weekday_means(sales - spend.fitted(ahead), spend.days)
+        step = (spend.pull(residuals) - 2 * RIDGE * ahead) / steepest
+        previous, weights = weights, np.maximum(ahead + step, 0)
         if 2 * steepest / flattest * np.linalg.norm(weights - ahead) <= _TOLERANCE:
             break
         ahead = weights + momentum * (weights - previous)
-    return weights
+    return spend.effects(weights)
+
+
+def _fit_in_blocks(costs: DataFrame, sales: DataFrame, wide: DataFrame) -> DataFrame:
+    blocks = materialize(with_salt(costs, wide, "network"))
+
+    def per_block(search: DataFrame, work: Callable, schema: str) -> DataFrame:
+        rows = stack_tables([blocks, with_every_salt(search, wide)])
+        return per_advertiser(rows, work, schema, apart_by=["salt"])
+
+    search = materialize(per_advertiser(sales, _first_trial, _SEARCH))
+    while not search.where(F.abs(F.col("trial") - F.col("best")) > _SETTLED).isEmpty():
+        sums = per_block(search, _block_sums, "one int, other int, value double")
+        sums = sums.groupBy(*ADVERTISER, "one", "other").agg(F.sum("value").alias("value"))
+        search = materialize(per_advertiser(stack_tables([search, sums]), _next_trial, _SEARCH))
+    return per_block(search, _block_effects, _SCHEMA)
+
+
+def _first_trial(rows: Days) -> Iterator[tuple]:
+    """The residuals of a model without any network."""
+    days, sales = rows["day"], rows["sales"]
+    if _can_be_fitted(sales):
+        for day in zip(days.tolist(), sales, _less_weekday_means(sales / sales.std(), days)):
+            yield *day, 0.0, np.inf
+
+
+def _block_sums(rows: Days) -> Iterator[tuple]:
+    """What a block adds to the squared weights, to each day's fit and to each two days' product."""
+    if not len((spend := _Spend(rows)).days):
+        return
+    weights = spend.weights_at(rows["trial"][spend.is_day])
+    weighted = np.zeros((len(spend.days), len(weights)))
+    weighted[spend.day, spend.network] = spend.scaled
+    weighted = weighted[:, weights > 0]
+    products = weighted @ weighted.T
+    yield _NO_DAY, _NO_DAY, weights @ weights
+    yield from ((day, _NO_DAY, fit) for day, fit in enumerate(spend.fitted(weights)))
+    yield from zip(*products.nonzero(), products[products != 0])
+
+
+def _next_trial(rows: Days) -> Iterator[tuple]:
+    """A Newton step on the dual loss, or half of the last one if that made the loss worse."""
+    is_day = ~np.isnan(rows["sales"])
+    sales, trial, best = (rows[name][is_day] for name in ("sales", "trial", "best"))
+    days, least_loss = rows["day"][is_day].astype(int), rows["loss"][is_day][0]
+    sums, count = np.zeros((len(days) + 1, len(days) + 1)), len(days)
+    one, other = (rows[name][~is_day].astype(int) for name in ("one", "other"))
+    sums[one, other] = rows["value"][~is_day]
+
+    target = _less_weekday_means(sales / sales.std(), days)
+    loss = trial @ (trial - 2 * target) / count + RIDGE * sums[_NO_DAY, _NO_DAY]
+    if loss > least_loss:
+        trial = (best + trial) / 2
+    else:
+        products = sums[:count, :count]
+        for axis in (0, 1):
+            products = np.apply_along_axis(_less_weekday_means, axis, products, days)
+        slope = trial - target + _less_weekday_means(sums[:count, _NO_DAY], days)
+        curvature = np.eye(count) + products / (count * RIDGE)
+        best, least_loss, trial = trial, loss, trial - np.linalg.solve(curvature, slope)
+    for day in zip(days.tolist(), sales, trial, best):
+        yield *day, least_loss
+
+
+def _block_effects(rows: Days) -> Iterable[tuple]:
+    spend = _Spend(rows)
+    return spend.effects(spend.weights_at(rows["trial"][spend.is_day])) if len(spend.days) else ()
+
+
+def _can_be_fitted(sales: np.ndarray) -> bool:
+    return len(sales) >= MIN_ROWS and varies(sales)
+
+
+def _less_weekday_means(values: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """What is left once each weekday's intercept has taken up the mean of its days."""
+    weekday = days % 7
+    return values - np.bincount(weekday, values)[weekday] / np.bincount(weekday)[weekday]

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from mixprep.models import networks
 from mixprep.models.ad_length import ad_length_regression
 from mixprep.models.algebra import two_sided_p_value
 from mixprep.models.carryover import adstock_decay_search
@@ -349,3 +350,37 @@ def test_network_weights_equal_those_of_dense_coordinate_descent(spark, data_dir
             identity = {"advertiser_id": key, "network": network, "cost": sum(costs[network])}
             expected.append(identity | {"weight": weight, "sales_per_dollar": weight * scale})
     assert_same_rows(rows_of(network_sales_effects(spark, data_dir)), expected, 1e-3, 1e-6)
+
+
+def test_an_advertiser_with_very_many_networks_is_fitted_in_blocks(spark, tmp_path, monkeypatch):
+    rng, dates = np.random.default_rng(4), pd.date_range("2024-01-01", periods=60).date
+    # Twenty networks run on many days and 1,500 on one day each. Advertiser 2 has too few days.
+    runs = [(day, f"regular {n}") for n in range(20) for day in rng.choice(60, 25, replace=False)]
+    runs += [(n % 60, f"once {n}") for n in range(1_500)]
+    costs = rng.integers(1, 500, len(runs))
+    sales = np.bincount([day for day, _ in runs[:75]], costs[:75], 60) + rng.integers(300, size=60)
+    airings = [
+        {"advertiser_id": key, "airing_date": dates[day], "network": name, "airing_cost": int(cost)}
+        for key, count in [(1, None), (2, None), (3, 500)]
+        for (day, name), cost in zip(runs[:count], costs)
+    ]
+    kpi = [
+        {"kpi_row_id": day, "advertiser_id": key, "kpi_date": dates[day], "sales": int(sales[day])}
+        for key, count in [(1, 60), (2, 29), (3, 60)]
+        for day in range(count)
+    ]
+    data_dir = write_tables(tmp_path, airings=airings, kpi=kpi)
+    in_one_task = rows_of(network_sales_effects(spark, data_dir))
+    widest, group = [], networks.per_advertiser
+
+    def measuring(rows, fit, schema, apart_by=()):
+        if "network" in rows.columns:
+            held = rows.toPandas().groupby(["advertiser_id", *apart_by])["network"]
+            widest.append(held.nunique().max())
+        return group(rows, fit, schema, apart_by)
+
+    monkeypatch.setattr(networks, "per_advertiser", measuring)
+    in_blocks = rows_of(network_sales_effects(spark, data_dir, networks_per_task=100))
+    assert_same_rows(in_blocks, in_one_task, 1e-4, 1e-5)
+    assert sum(row["weight"] > 0 for row in in_blocks) > 100 and max(widest) < 130
+    assert len(widest) < 25
