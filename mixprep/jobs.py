@@ -36,6 +36,7 @@ from mixprep.plans.audits.matrix_rules import (
 from mixprep.plans.audits.prices import media_price_audit
 from mixprep.plans.audits.sales import kpi_gaps, kpi_outlier_days
 from mixprep.plans.features.adstock import adstock_carryover
+from mixprep.plans.features.competition import share_of_voice
 from mixprep.plans.features.screening import (
     feature_correlations,
     lag_correlations,
@@ -64,6 +65,7 @@ from mixprep.plans.matrices.from_feeds import (
 )
 from mixprep.plans.matrices.runs import configured_run_matrices, resolve_run_configs
 from mixprep.plans.reports.flights import campaign_flights
+from mixprep.plans.reports.launches import campaign_launch_lift
 from mixprep.plans.reports.sketches import approx_cpm_quantiles, approx_distinct_spots
 from mixprep.plans.reports.spend import (
     channel_mix,

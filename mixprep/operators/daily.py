@@ -35,6 +35,11 @@ def per_day(airings: DataFrame, by: Sequence[str] = ADVERTISER) -> GroupedData:
     return dated(airings, "airing_date").groupBy(*by, "date")
 
 
+def first_airings(airings: DataFrame) -> DataFrame:
+    """The ``date`` of each advertiser's earliest airing, which is all that a spine needs."""
+    return dated(airings, "airing_date").groupBy(*ADVERTISER).agg(F.min("date").alias("date"))
+
+
 def airing_figures() -> list[Column]:
     """Aggregates over airings: ``airing_count``, effective ``cost`` and ``impressions``."""
     return [

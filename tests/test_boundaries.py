@@ -1,8 +1,11 @@
 """The limits of the audits and reports, on cases worked out by hand."""
 
 import datetime as dt
+import math
 from decimal import Decimal
 
+import pytest
+
 from mixprep import jobs
 from tests.support import write_tables
 
@@ -14,7 +17,7 @@ def day(number):
     return dt.date(2023, 12, 31) + dt.timedelta(number)
 
 
-def result(spark, folder, job, *columns, airings=(), kpi=(), model_runs=()):
+def result(spark, folder, job, *columns, airings=(), kpi=(), model_runs=(), corrections=()):
     """Run a job on one advertiser's rows, which get their ids in the order given."""
 
     def numbered(rows, key):
@@ -26,6 +29,7 @@ def result(spark, folder, job, *columns, airings=(), kpi=(), model_runs=()):
         airings=numbered(airings, "airing_id"),
         kpi=numbered(kpi, "kpi_row_id"),
         model_runs=numbered(model_runs, "run_id"),
+        airing_corrections=numbered(corrections, "correction_id"),
     )
     return sorted(job(spark, data_dir).select(*columns).collect())
 
@@ -90,3 +94,97 @@ def test_tied_networks_take_their_places_by_code_point(spark, tmp_path):
     columns = "cost_rank", "network", "cost_share"
     found = result(spark, tmp_path, jobs.top_network_cuts, *columns, airings=airings)
     assert found == [(1, "zz", 0.5), *((rank, name, 0.1) for rank, name in enumerate(tied[:4], 2))]
+
+
+def test_controls_must_launch_after_the_launch_and_after_both_dates(spark, tmp_path):
+    # Per advertiser: its launch, and its sales on days 7, 9, 10 and 11 as powers of two.
+    series = {
+        1: (10, [0, 0, 3, 5]),
+        2: (10, [None, 4, 5, None]),
+        3: (11, [2, 1, 3, 9]),
+        4: (None, [None, 2, 2, 3]),
+        5: (3, [9, 0, 9, 0]),
+    }
+    airings = [aired(launch, advertiser_id=key) for key, (launch, _) in series.items() if launch]
+    kpi = [
+        sold(number, 0 if power is None else 2**power, advertiser_id=key)
+        for key, (_, powers) in series.items()
+        for number, power in zip((7, 9, 10, 11), powers)
+    ]
+    found = result(spark, tmp_path, jobs.campaign_launch_lift, "*", airings=airings, kpi=kpi)
+    in_doublings = [(*row[:2], *(value / math.log(2) for value in row[2:])) for row in found]
+    # On the day itself the three changes are 3, 1 and 6, and each one's controls average 1.
+    expected = [(-3, 1, 0, 1, -1), (-2, 1, -2, 0, -2), (0, 3, 10 / 3, 1, 7 / 3), (1, 1, 5, 1, 4)]
+    assert in_doublings == list(map(pytest.approx, expected))
+
+
+def test_rivals_count_only_on_the_networks_that_an_advertiser_buys(spark, tmp_path):
+    def seen(key, number, network, audience, **more):
+        return aired(number, advertiser_id=key, network=network, impressions=audience, **more)
+
+    earlier = {"airing_id": 0, "received_at": dt.datetime(2024, 1, 1)}
+    airings = [seen(1, 1, "A", 30), seen(1, 1, "a", 999, **earlier), seen(1, 2, "", 10)]
+    airings += [seen(2, 1, "A", 10), seen(3, 1, "", 60), seen(2, 2, "a", 500), seen(2, 3, "A", 8)]
+    airings += [seen(2, 4, None, 5), seen(2, 4, "A", -5)]
+    airings += [seen(4, 1, "B", 2**62), seen(5, 1, "B", 1)]
+    kpi = [*(sold(number, None) for number in range(5)), sold(1, 1, advertiser_id=4)]
+    assert result(spark, tmp_path, jobs.share_of_voice, "*", airings=airings, kpi=kpi) == [
+        (1, day(1), 22.5, 22.5, 0.5),
+        (1, day(2), 2.5, 0, 1),
+        (1, day(3), 0, 6, 0),
+        (1, day(4), 0, 0, None),
+        (4, day(1), 2**62, 1, 1),
+    ]
+
+
+def test_a_benchmark_comes_from_other_advertisers_in_the_same_market(spark, tmp_path):
+    def bought(advertiser, cost, audience, number=1, **more):
+        market = {"network": "A", "daypart": "prime", "ad_length": 30, **more}
+        return aired(number, cost, advertiser_id=advertiser, impressions=audience, **market)
+
+    airings = [bought(1, 30, 100), bought(2, 10, 100), bought(3, 50, 300), bought(3, 0, 900)]
+    airings += [bought(1, 7, 10, ad_length=15), bought(1, 5, 10, daypart=None), bought(2, 9, 9, 92)]
+    columns = "advertiser_id", "spot_count", "cost", "compared_count", "benchmark_cost"
+    columns += ("price_index",)
+    found = result(spark, tmp_path, jobs.media_price_audit, *columns, airings=airings)
+    expected = [(1, 3, 42, 1, 15, 2), (2, 1, 9, 0, 0, None), (2, 1, 10, 1, 20, 0.5)]
+    assert found == [*expected, (3, 1, 50, 1, 60, 50 / 60)]
+
+
+def test_only_the_total_cut_has_rows_for_days_off_air(spark, tmp_path):
+    airings = [aired(1, ad_length=None), aired(2, ad_length=30, daypart="", network="A")]
+    airings += [aired(2, ad_length=30, network="a"), aired(4, ad_length=15, network="A")]
+    kpi = [sold(0, 1), sold(1, 5), sold(2, None)]
+    columns = "cut", "date", "ad_length", "indvar", "kpi_raw"
+    found = result(spark, tmp_path, jobs.ad_length_cut_matrix, *columns, airings=airings, kpi=kpi)
+    assert found == [
+        ("daypart:", day(2), 30, 1, None),
+        ("network:A", day(2), 30, 1, None),
+        ("network:a", day(2), 30, 1, None),
+        ("total", day(1), 15, 0, 5),
+        ("total", day(1), 30, 0, 5),
+        ("total", day(2), 15, 0, None),
+        ("total", day(2), 30, 2, None),
+    ]
+
+
+def test_a_period_starts_only_where_a_spots_state_changes(spark, tmp_path):
+    def at(hour):
+        return dt.datetime(2024, 3, 10, hour)
+
+    def sent(hour, cost, **more):
+        return aired(1, cost, airing_id=5, received_at=at(hour), **more)
+
+    # An unchanged re-send, a change, and a re-send that a correction has already outranked.
+    airings = [sent(1, 10), sent(2, 10), sent(3, 20), sent(5, 99)]
+    # The correction issued first arrives after the cancellation that overrules it.
+    changes = [(7, 30, "upsert"), (4, 40, "upsert"), (6, None, "cancel"), (8, 40, "upsert")]
+    corrections = [sent(hour, cost, change_type=kind) for hour, cost, kind in changes]
+    columns = "version_no", "valid_from", "valid_to", "airing_cost"
+    feeds = {"airings": airings, "corrections": corrections}
+    assert result(spark, tmp_path, jobs.airing_history, *columns, **feeds) == [
+        (1, at(1), at(3), 10),
+        (2, at(3), at(4), 20),
+        (3, at(4), at(6), 40),
+        (4, at(8), None, 40),
+    ]

@@ -5,9 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from mixprep.plans.audits import airing_log, drift, feeds, matrix_rules, prices, sales
-from mixprep.plans.features import adstock, screening, transforms
+from mixprep.plans.features import adstock, competition, screening, transforms
 from mixprep.plans.matrices import breakdowns, export, from_feeds
-from mixprep.plans.reports import flights, spend
+from mixprep.plans.reports import flights, launches, spend
 from mixprep.plans.upkeep import backfill, corrections, history, refresh, vehicle_days
 from mixprep.sql_text import sql_text
 from mixprep.streaming import billing, late_airings, live_matrix, totals, versions
@@ -56,6 +56,8 @@ NAMED_LIKE_THEIR_STATEMENT = [
     spend.placement_spend_rollup,
     spend.top_network_cuts,
     flights.campaign_flights,
+    launches.campaign_launch_lift,
+    competition.share_of_voice,
 ]
 
 STATEMENTS = {

@@ -20,7 +20,7 @@ from mixprep.operators.joins import (
 from mixprep.operators.running import with_earlier_max, with_earlier_sum
 from mixprep.plans.features.adstock import with_adstock
 from mixprep.plans.matrices.from_feeds import feed_matrix
-from mixprep.plans.upkeep.refresh import days_of_advertisers
+from mixprep.plans.upkeep.refresh import folded_days
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.plain_files import PlainFiles
 from mixprep.sources.tables import read_feeds
@@ -98,6 +98,7 @@ def test_the_broadcast_check_measures_bytes(spark):
         "merge_airing_corrections",
         "refresh_dense_matrix",
         "run_input_drift",
+        "share_of_voice",
         "stream_billed_estimates",
         "stream_late_airings",
         "upsert_vehicle_days",
@@ -159,6 +160,7 @@ def test_the_matrix_reads_each_input_once_and_joins_nothing(spark, sample_dir, c
         "adstock_carryover",
         "approx_distinct_spots",
         "campaign_flights",
+        "campaign_launch_lift",
         "feature_correlations",
         "kpi_gaps",
         "lag_correlations",
@@ -174,13 +176,10 @@ def test_reports_scan_the_log_once_and_stay_in_the_jvm(spark, sample_dir, capsys
     assert not re.search("Join|Python|Pandas|Arrow|SinglePartition", plan)
 
 
-def test_a_refresh_filters_at_the_scans_but_never_shuffles_raw_rows(spark, sample_dir, capsys):
-    feeds, advertisers = read_feeds(spark, sample_dir), spark.range(5).toDF("advertiser_id")
-    small = plan_of(days_of_advertisers(feeds, advertisers), capsys)
-    with session_settings(spark, NOTHING_IS_SMALL):
-        large = plan_of(days_of_advertisers(feeds, advertisers), capsys)
-    assert small.count("BroadcastHashJoin LeftSemi") == 3
-    assert large.count("Join LeftSemi") == 1 and "BroadcastExchange" not in large
+def test_a_refresh_folds_the_feeds_in_one_pass_and_one_shuffle(spark, sample_dir, capsys):
+    plan = plan_of(folded_days(read_feeds(spark, sample_dir)), capsys)
+    steps = re.findall(r"\(\d+\) (Scan|HashAggregate|Exchange|Sort|\w*Join)", plan)
+    assert steps == ["Scan"] * 3 + ["HashAggregate", "Exchange", "HashAggregate"]
 
 
 def test_a_keyed_table_is_filtered_before_anything_is_shuffled(spark, tmp_path, capsys):
