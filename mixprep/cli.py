@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from mixprep import jobs
 from mixprep.plans.matrices.from_feeds import publish_matrix
 from mixprep.plans.uploads.configured import transform_configured_folders
+from mixprep.plans.uploads.loading import load_upload_folders
 from mixprep.plans.uploads.matrices import transform_upload_folders, upload_settings
+from mixprep.plans.uploads.validation import validate_upload_folders
 from mixprep.session import build_session
 from mixprep.settings import PRESETS, MatrixSettings
 from mixprep.sources.published import PublishedFolder, publish_table, read_published
@@ -48,6 +50,20 @@ def _from_inbox(arguments: argparse.Namespace) -> str:
     return f"{arguments.output}/matrices"
 
 
+def _check_folders(arguments: argparse.Namespace) -> str:
+    checks = validate_upload_folders(build_session(), arguments.input, arguments.charset)
+    invalid = publish_table(checks, arguments.output).where("NOT valid")
+    _show_if_any("Some files are not valid:", invalid.select("upload_id", "file_kind", "reason"))
+    return _current_result(arguments.output)
+
+
+def _load_folders(arguments: argparse.Namespace) -> str:
+    load_upload_folders(build_session(), arguments.input, arguments.output, arguments.charset)
+    unreadable = read_published(build_session(), f"{arguments.output}/unreadable")
+    _show_if_any("Some files were left out:", unreadable)
+    return arguments.output
+
+
 def _upload_settings(arguments: argparse.Namespace) -> MatrixSettings:
     return upload_settings(
         arguments.preset, arguments.kpi, arguments.measure, arguments.day_of_week
@@ -108,11 +124,12 @@ def _parser() -> argparse.ArgumentParser:
     matrix.add_argument("--measure", choices=list(MEASURES), default="cost")
     matrix.add_argument("--day-of-week", action=argparse.BooleanOptionalAction, default=True)
 
-    uploads = argparse.ArgumentParser(add_help=False, parents=[matrix])
-    uploads.add_argument("--kpi", default="Sales", type=_filled, help="the outcome's heading")
-    uploads.add_argument(
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument(
         "--charset", choices=list(CHARSETS), default="UTF-8", help="of the files that declare none"
     )
+    uploads = argparse.ArgumentParser(add_help=False, parents=[matrix, csv])
+    uploads.add_argument("--kpi", default="Sales", type=_filled, help="the outcome's heading")
 
     parser = argparse.ArgumentParser(prog="mixprep", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -126,6 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     inbox.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     inbox.set_defaults(run=_from_inbox)
 
+    check = commands.add_parser("check", parents=[folders, csv], help="validate folders of CSVs")
+    check.set_defaults(run=_check_folders)
+
+    load = commands.add_parser("load", parents=[folders, csv], help="typed tables from those CSVs")
+    load.set_defaults(run=_load_folders)
+
     configured = commands.add_parser(
         "configured", parents=[folders], help="a matrix file per folder, as its config file says"
     )

@@ -82,6 +82,7 @@ from mixprep.plans.upkeep.corrections import (
 from mixprep.plans.upkeep.history import airing_history
 from mixprep.plans.upkeep.refresh import refresh_dense_matrix
 from mixprep.plans.upkeep.vehicle_days import upsert_vehicle_days
+from mixprep.plans.uploads.charsets import upload_charset_audit
 from mixprep.plans.uploads.loading import load_airing_csv, load_kpi_csv, load_vehicle_csv
 from mixprep.plans.uploads.matrices import dense_matrix_from_csv, sparse_matrix_from_csv
 from mixprep.plans.uploads.validation import validate_uploads

@@ -14,6 +14,7 @@ from mixprep.session import materialize, work_folder
 from mixprep.sources import uploads
 from mixprep.sources.published import publish_table, read_published
 from mixprep.sources.tables import read_table
+from mixprep.sources.upload_folders import read_upload_files
 from mixprep.vocabulary import VEHICLES
 
 _RAW_COLUMNS = ("file_charset", "line_bytes")
@@ -43,21 +44,47 @@ def read_load(spark: SparkSession, output: str) -> Load:
 
 def load_airing_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all airing logs. Returns every record, with its status and typed values."""
-    records = _records(spark, data_dir, "airings")
-    return _store(records, list(uploads.LAYOUTS["airings"]), output).records.drop(*_RAW_COLUMNS)
+    load = _load_airings(read_table(spark, data_dir, "upload_lines"), output)
+    return load.records.drop(*_RAW_COLUMNS)
 
 
 def load_kpi_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all KPI files into a row per record and outcome, as each file has its own outcomes."""
+    return _load_kpi(read_table(spark, data_dir, "upload_lines"), output).table
+
+
+def load_vehicle_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load all vehicle files into a row per record and vehicle."""
+    return _load_vehicles(read_table(spark, data_dir, "upload_lines"), output).table
+
+
+def load_upload_folders(
+    spark: SparkSession, folder: str, output: str, charset: str | None = "UTF-8"
+) -> dict[str, Load]:
+    """All three loads, by kind of file, from what ``read_upload_files`` finds below ``folder``.
+
+    Each is stored in ``<output>/<kind>``. ``<output>/unreadable`` lists the files that were left
+    out, with their reasons. The other files of their uploads are loaded all the same.
+    """
+    lines, unreadable = read_upload_files(spark, folder, charset)
+    publish_table(unreadable, f"{output}/unreadable")
+    loaders = {"airings": _load_airings, "kpi": _load_kpi, "vehicles": _load_vehicles}
+    return {kind: load(lines, f"{output}/{kind}") for kind, load in loaders.items()}
+
+
+def _load_airings(lines: DataFrame, output: str | None) -> Load:
+    return _store(_records(lines, "airings"), list(uploads.LAYOUTS["airings"]), output)
+
+
+def _load_kpi(lines: DataFrame, output: str | None) -> Load:
     ok = F.col("status") == "ok"
     outcome = F.explode_outer(F.when(ok, F.col("outcomes"))).alias("kpi_name", "kpi_value")
-    rows = _records(spark, data_dir, "kpi").select("*", outcome)
+    rows = _records(lines, "kpi").select("*", outcome)
     rows = rows.where(~ok | F.col("kpi_name").isNotNull())
-    return _store(rows, ["kpi_name", "date", "kpi_value"], output).table
+    return _store(rows, ["kpi_name", "date", "kpi_value"], output)
 
 
-def load_vehicle_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load all vehicle files into a row per record and vehicle."""
+def _load_vehicles(lines: DataFrame, output: str | None) -> Load:
     reports = [
         F.struct(
             F.lit(name).alias("vehicle"),
@@ -67,12 +94,12 @@ def load_vehicle_csv(spark: SparkSession, data_dir: str, output: str | None = No
         for name in VEHICLES
     ]
     per_vehicle = F.inline_outer(F.when(F.col("status") == "ok", F.array(*reports)))
-    rows = _records(spark, data_dir, "vehicles").select("*", per_vehicle)
-    return _store(rows, ["vehicle", "date", "spend", "impressions"], output).table
+    rows = _records(lines, "vehicles").select("*", per_vehicle)
+    return _store(rows, ["vehicle", "date", "spend", "impressions"], output)
 
 
-def _records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "upload_lines").where(F.col("file_kind") == kind)
+def _records(lines: DataFrame, kind: str) -> DataFrame:
+    lines = lines.where(F.col("file_kind") == kind)
     headers = materialize(uploads.file_headers(lines))
     return uploads.parse_records(uploads.record_lines(lines, headers), kind)
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import total
 from mixprep.operators.daily import stack_tables
+from mixprep.plans.uploads.charsets import charset_findings
 from mixprep.session import materialize
 from mixprep.sources import uploads
 from mixprep.sources.tables import read_table
+from mixprep.sources.upload_folders import read_upload_files
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,25 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(headers, record_days(lines, headers), uploads.needed_headings())
 
 
+def validate_upload_folders(
+    spark: SparkSession, folder: str, charset: str | None = "UTF-8"
+) -> DataFrame:
+    """``validate_uploads`` for real folders of files, with a ``reason`` and a ``charset_finding``.
+
+    A file that cannot be read, such as one of two of its kind, is present but not valid, and has
+    no figures. See ``read_upload_files`` for the folders and ``charset_findings`` for the finding.
+    """
+    keys, (lines, unreadable) = list(uploads.FILE_KEYS), read_upload_files(spark, folder, charset)
+    headers = materialize(uploads.file_headers(lines))
+    # An upload whose only files are unreadable must still get its three rows.
+    known = stack_tables([headers, unreadable.select(*keys)])
+    checks = check_files(known, record_days(lines, headers), uploads.needed_headings())
+    findings = charset_findings(lines).select(*keys, F.col("finding").alias("charset_finding"))
+    readable = checks.withColumn("reason", file_problem()).join(unreadable, keys, "left_anti")
+    refused = unreadable.withColumns({"present": F.lit(True), "valid": F.lit(False)})
+    return stack_tables([readable.join(findings, keys, "left"), refused])
+
+
 def record_days(
     lines: DataFrame,
     headers: DataFrame,

@@ -9,6 +9,7 @@ from mixprep.plans.features import adstock, competition, screening, transforms
 from mixprep.plans.matrices import breakdowns, export, from_feeds
 from mixprep.plans.reports import flights, launches, spend
 from mixprep.plans.upkeep import backfill, corrections, history, refresh, vehicle_days
+from mixprep.plans.uploads import charsets
 from mixprep.sql_text import sql_text
 from mixprep.streaming import billing, late_airings, live_matrix, totals, versions
 from tests.support import assert_matches_sql
@@ -58,6 +59,7 @@ NAMED_LIKE_THEIR_STATEMENT = [
     flights.campaign_flights,
     launches.campaign_launch_lift,
     competition.share_of_voice,
+    charsets.upload_charset_audit,
 ]
 
 STATEMENTS = {

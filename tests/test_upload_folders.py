@@ -7,8 +7,9 @@ import json
 
 import pytest
 
+from mixprep.cli import main
 from mixprep.plans.uploads.configured import transform_configured_folders
-from mixprep.plans.uploads.loading import load_kpi_csv
+from mixprep.plans.uploads.loading import load_kpi_csv, read_load
 from mixprep.plans.uploads.matrices import transform_upload_folders, upload_settings
 from mixprep.sources import uploads
 from mixprep.sources.published import read_published
@@ -102,6 +103,42 @@ def test_conflicting_files_reject_only_their_upload(spark, tmp_path, configured)
     assert configured or without_logs(output / "matrices" / file) == small_campaign.DENSE
 
 
+def test_the_check_command_tells_which_charsets_the_bytes_speak_against(
+    spark, mixed_charsets, tmp_path, capsys
+):
+    titled = small_campaign.AIRINGS.encode().replace(b"PI", b"\xc3\xa9").replace(b"VOD", b"\xe9")
+    (mixed_charsets / "2" / "airings.csv").write_bytes(titled)
+    for naming in (0, 1):
+        write_upload(mixed_charsets / "5", naming, airings=None, kpi=None)
+    main(["check", "--input", str(mixed_charsets), "--output", str(tmp_path / "out")])
+
+    assert "there are several such files" in capsys.readouterr().out
+    checks = {row[:2]: row for row in read_published(spark, tmp_path / "out").collect()}
+    findings = {file: row.charset_finding for file, row in checks.items()}
+    assert {file: found for file, found in findings.items() if found != "ascii"} == {
+        ("2", "airings"): "mixed",
+        ("2", "kpi"): "consistent",
+        **{(upload, "kpi"): "wrong_charset" for upload in "134"},
+        **{("5", kind): None for kind in FILE_NAMES},
+    }
+    assert [checks["5", kind].present for kind in FILE_NAMES] == [False, False, True]
+
+
+def test_the_load_command_leaves_out_only_the_conflicting_files(spark, tmp_path, capsys):
+    titled = small_campaign.AIRINGS.replace("Network", "Télé")
+    write_upload(tmp_path / "in" / "acme", airings=titled.encode("latin-1"))
+    (tmp_path / "in" / "acme" / "airings.csv.charset").write_text("latin1")
+    (tmp_path / "in" / "acme" / "media.csv").write_text(small_campaign.VEHICLES)
+    write_upload(tmp_path / "in" / "bolt", airings=titled)
+    main(["load", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
+
+    assert "media.csv and vehicles.csv" in capsys.readouterr().out
+    airings, kpi, vehicles = (read_load(spark, tmp_path / "out" / k).table for k in FILE_NAMES)
+    tables = airings.where("placement_type = 'Télé'"), kpi, vehicles
+    counts = [dict(table.groupBy("upload_id").count().collect()) for table in tables]
+    assert counts == [{"acme": 6, "bolt": 6}, {"acme": 16, "bolt": 16}, {"bolt": 16}]
+
+
 def test_lines_keep_their_numbers_and_bytes_across_splits(spark, tmp_path):
     lines = [b"caf\xe9 %d" % number if number % 7 else b"" for number in range(1, 3001)]
     (tmp_path / "kpi.csv").write_bytes(b"\r\n".join(lines))
