@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.operators.matrix import LAYOUT_COLUMNS
+from mixprep.sources.file_system import Folder
 from mixprep.sources.plain_files import PlainFiles
 from mixprep.sources.published import PublishedFolder
 from mixprep.vocabulary import VEHICLES
@@ -19,6 +20,7 @@ from mixprep.vocabulary import VEHICLES
 _HEADINGS = {"day_num_increment": "dayNumIncrement"}
 _ACRONYMS = ("kpi", "vod", "ott", "tv")
 
+_ONLY_FILE = "matrix.csv"
 # File systems allow names of 255 bytes.
 _LONGEST_VALUE = 180
 
@@ -42,7 +44,7 @@ def file_name(by: Sequence[str]) -> Column:
         fitting = F.when(F.length(value) > _LONGEST_VALUE, shortened).otherwise(value)
         return F.concat_ws("=", F.lit(key), fitting)
 
-    return F.concat(F.concat_ws("/", *map(part, by)) if by else F.lit("matrix"), F.lit(".csv"))
+    return F.concat(F.concat_ws("/", *map(part, by)), F.lit(".csv")) if by else F.lit(_ONLY_FILE)
 
 
 def matrix_texts(
@@ -102,11 +104,15 @@ def write_matrix_files(
     """Replace the export at ``path`` with the ``matrix_texts``, and return the files' folder.
 
     ``<path>/manifest.json`` names the export's index, which has the keys, ``file``, ``row_count``
-    and ``bytes`` of every series. The tasks that write the files also write the index.
+    and ``bytes`` of every series. The tasks that write the files also write the index. Without
+    keys, the one file is also kept at ``<path>/matrix.csv``, and is empty if there are no rows.
     """
     spark, texts = matrix.sparkSession, matrix_texts(matrix, by, only_if)
     published = PublishedFolder(spark, path)
-    return published.publish_files(lambda folder: PlainFiles(spark, folder).write(texts))
+    folder = published.publish_files(lambda new: PlainFiles(spark, new).write(texts))
+    if not by:
+        published.files.write_text(_ONLY_FILE, Folder(spark, folder).read_text(_ONLY_FILE) or "")
+    return folder
 
 
 def read_matrix_files(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:

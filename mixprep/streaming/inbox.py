@@ -151,7 +151,8 @@ def watch_inbox(
 
     An upload is ``rejected`` if one of its files is invalid or it has two of a kind, ``waiting``
     while one is missing, and otherwise ``published``. A file should appear in one step, by a rename
-    or an upload. It may be archived once its batch is done.
+    or an upload. It may be archived once its batch is done, and is then no rival to a later file of
+    its kind under another name, which takes its place.
 
     Args:
         spark: The session.

@@ -125,6 +125,8 @@ def test_the_command_follows_file_order_under_the_sparse_preset(spark, tmp_path,
     assert any("unfinished" in line and "waiting" in line for line in table)
 
 
-def test_an_empty_inbox_has_no_uploads(spark, tmp_path):
+def test_an_inbox_without_csv_files_has_no_uploads(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert catch_up(spark, tmp_path) == {}
+    (tmp_path / "in" / "notes.txt").write_text("not part of any upload")
+    assert catch_up(spark, tmp_path) == {}
