@@ -20,7 +20,14 @@ from mixprep.llm.token_counts import (
     with_token_counts,
 )
 from mixprep.llm.tokens import tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, documents_of, plan_of, prose, unruly_documents, write_corpus
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents_of,
+    plan_of,
+    prose,
+    unruly_documents,
+    write_corpus,
+)
 from tests.support import table_rows
 
 FILES = (DEFAULT_MODEL, "byte_bpe_50k.json", "word_bpe_49k.json")
