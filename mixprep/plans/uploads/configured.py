@@ -48,7 +48,7 @@ def transform_configured_folders(
     problems = [
         settings.select(*UPLOAD, F.lit("config").alias("file_kind"), "reason"),
         file_problems(checks, unreadable),
-        *anchor_problems(checks, days),
+        anchor_problems(headers, days),
     ]
     rejected = publish_table(stack_tables(problems).dropna(subset="reason"), f"{output}/rejected")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from mixprep.functions.airings import category_sums
 from mixprep.operators.daily import line_up, stack_tables
 from mixprep.operators.matrix import ACTIVE_FLAGS, assemble_matrix
-from mixprep.operators.spine import with_feed_spine
 from mixprep.plans.uploads.validation import check_files, file_problems, record_days
 from mixprep.session import materialize, work_folder
 from mixprep.settings import MatrixSettings
@@ -92,7 +91,7 @@ def transform_uploads(
     checks = check_files(headers, days, uploads.needed_headings(settings.kpi, settings.measure))
     problems = [file_problems(checks, unreadable)]
     if not settings.dense:
-        problems += anchor_problems(checks, days)
+        problems.append(anchor_problems(headers, days))
     rejected = publish_table(stack_tables(problems), f"{output}/rejected")
 
     accepted = side_by_side(days.join(rejected, list(UPLOAD), "left_anti"))
@@ -127,17 +126,21 @@ def side_by_side(
     )
 
 
-def anchor_problems(checks: DataFrame, days: DataFrame) -> list[DataFrame]:
-    """The files that are present, but give their matrix no row to start from in file order."""
-    present = checks.where("present")
-    no_anchor = present.where("file_kind = 'airings' AND record_count = bad_count + undated_count")
-    spines = with_feed_spine(side_by_side(days, (), ()), UPLOAD)
-    not_found = spines.where("date = anchor_date AND NOT anchor_found").join(
-        present.where("file_kind = 'kpi'"), list(UPLOAD), "left_semi"
+def anchor_problems(files: DataFrame, days: DataFrame) -> DataFrame:
+    """Those of the present ``files`` that give their matrix no row to start from in file order."""
+    kind, date = F.col("file_kind"), F.col("date")
+    airing_line = F.when((kind == "airings") & date.isNotNull(), F.col("first_line"))
+    starts = (
+        stack_tables([files.select(*uploads.FILE_KEYS), days])
+        .groupBy(*UPLOAD)
+        .agg(
+            F.min_by(date, airing_line).alias("anchor"),
+            F.collect_list(F.when(kind == "kpi", date)).alias("reported"),
+            F.explode(F.collect_set(kind)).alias("file_kind"),
+        )
     )
-    anchor = F.col("anchor_date").cast("string")
-    unmatched = F.concat(F.lit("no record for the first airing's date, "), anchor)
-    return [
-        no_anchor.select(*uploads.FILE_KEYS, F.lit("no record has a date").alias("reason")),
-        not_found.select(*UPLOAD, F.lit("kpi").alias("file_kind"), unmatched.alias("reason")),
-    ]
+    unmatched = F.concat_ws(" ", F.lit("no record for the first airing's date,"), "anchor")
+    reason = F.when((kind == "airings") & F.isnull("anchor"), "no record has a date").when(
+        (kind == "kpi") & ~F.array_contains("reported", F.col("anchor")), unmatched
+    )
+    return starts.select(*uploads.FILE_KEYS, reason.alias("reason")).dropna()

@@ -110,7 +110,7 @@ class UploadDesk:
     def _decisions(self, files: DataFrame) -> DataFrame:
         findings = [files.select(*uploads.FILE_KEYS, "reason", "outcomes")]
         if not self._settings.dense:
-            findings += anchor_problems(files, _days_of(files))
+            findings.append(anchor_problems(files, _days_of(files)))
         summed_up = (
             stack_tables(findings)
             .groupBy(*UPLOAD)
