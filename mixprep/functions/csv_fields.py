@@ -14,6 +14,7 @@ from mixprep.functions.numbers import finite
 Parser = Callable[[Column], Column]
 
 LATIN_1 = "ISO-8859-1"
+WINDOWS_1252 = "windows-1252"
 
 # Field texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA")
@@ -38,6 +39,16 @@ def decode_line(line: Column, charset: Column) -> Column:
     return F.when(charset == LATIN_1, F.decode(line, LATIN_1)).otherwise(as_utf8)
 
 
+def windows_1252_as_utf8(line: Column) -> Column:
+    """Recode the bytes that spreadsheets write on Windows. Unassigned ones become U+FFFD.
+
+    They are Latin-1, but have the euro sign, dashes and curly quotes in place of control codes.
+    """
+    controls = bytes(range(0x80, 0xA0))
+    signs = controls.decode("latin-1"), controls.decode(WINDOWS_1252, "replace")
+    return F.translate(F.decode(line, LATIN_1), *signs).cast("binary")
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields without their enclosing quotes; null if the quoting is broken.
 

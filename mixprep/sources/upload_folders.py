@@ -38,7 +38,11 @@ CONFIG_NAMES = ("config.json", "configs.txt")
 # What follows a file's name in that of the file that declares its charset.
 CHARSET_SUFFIX = ".charset"
 # The charsets, with the names under which a file may declare them, case and punctuation aside.
-CHARSETS = {"UTF-8": ("utf8", "utf8sig", "ascii", "usascii"), csv.LATIN_1: ("iso88591", "latin1")}
+CHARSETS = {
+    "UTF-8": ("utf8", "utf8sig", "ascii", "usascii"),
+    csv.LATIN_1: ("iso88591", "latin1"),
+    csv.WINDOWS_1252: ("windows1252", "cp1252"),
+}
 
 _KINDS = {name: kind for kind, names in FILE_NAMES.items() for name in names}
 _UPLOAD_NAMES = [name + suffix for name in _KINDS for suffix in ("", CHARSET_SUFFIX)]
@@ -64,9 +68,10 @@ def read_upload_files(
 ) -> UploadFiles:
     """Read the CSV files in and below ``folder`` that have one of ``FILE_NAMES``.
 
-    Lines end in LF or CR LF and keep their bytes. Large files are read in splits, and the lines are
-    stored first, which fixes their order. A file without any line counts as absent. It is a problem
-    if an upload has several files of one kind, or if a file declares an unknown charset.
+    Lines end in LF or CR LF. They keep their bytes, except that Windows-1252 is turned into UTF-8.
+    Large files are read in splits, and the lines are stored first, which fixes their order. A file
+    without any line counts as absent. It is a problem if an upload has several files of one kind,
+    or if a file declares an unknown charset.
 
     Args:
         spark: The session.
@@ -95,11 +100,13 @@ def read_upload_files(
     usable = splits.where(F.isnull("reason")).select("path", "split", "shift", "declared")
     is_utf8 = F.is_valid_utf8(F.col("line_bytes").cast("string"))
     undeclared = F.lit(charset or F.when(is_utf8, "UTF-8").otherwise(csv.LATIN_1))
+    chosen = F.coalesce("declared", undeclared)
+    recoded, as_utf8 = chosen == csv.WINDOWS_1252, csv.windows_1252_as_utf8(F.col("line_bytes"))
     lines = lookup_join(stored, usable, ["path", "split"], spread_by="position").select(
         *FILE_KEYS,
         (F.col("position") + F.col("shift")).alias("line_no"),
-        F.coalesce("declared", undeclared).alias("file_charset"),
-        "line_bytes",
+        F.when(recoded, "UTF-8").otherwise(chosen).alias("file_charset"),
+        F.when(recoded, as_utf8).otherwise(F.col("line_bytes")).alias("line_bytes"),
     )
     return UploadFiles(lines, splits.select(*FILE_KEYS, "reason").dropna().distinct())
 

@@ -8,12 +8,13 @@ import json
 import pytest
 
 from mixprep.cli import main
+from mixprep.functions.csv_fields import decode_line
 from mixprep.plans.uploads.configured import transform_configured_folders
 from mixprep.plans.uploads.loading import load_kpi_csv, read_load
 from mixprep.plans.uploads.matrices import transform_upload_folders, upload_settings
 from mixprep.sources import uploads
 from mixprep.sources.published import read_published
-from mixprep.sources.upload_folders import FILE_NAMES, read_upload_files
+from mixprep.sources.upload_folders import CHARSETS, FILE_NAMES, read_upload_files
 from tests import small_campaign
 from tests.small_campaign import without_logs, write_upload
 from tests.support import read_index, rows_of, session_settings, write_tables
@@ -74,6 +75,19 @@ def test_each_file_of_an_upload_has_its_own_charset(spark, tmp_path):
     assert problems.isEmpty()
 
 
+@pytest.mark.parametrize("default", CHARSETS)
+def test_every_byte_is_read_as_python_decodes_it(spark, tmp_path, default):
+    content = bytes(range(0x20, 0x100)) + "é€".encode()
+    for name in ("undeclared", *CHARSETS):
+        write_upload(tmp_path / name, kpi=content, airings=None, vehicles=None)
+    for name in CHARSETS:
+        (tmp_path / name / "kpi.csv.charset").write_text(name)
+    lines = read_upload_files(spark, str(tmp_path), default).lines
+    found = lines.select("upload_id", decode_line(lines.line_bytes, lines.file_charset)).collect()
+    expected = {name: content.decode(name, "replace") for name in CHARSETS}
+    assert dict(found) == expected | {"undeclared": expected[default]}
+
+
 @pytest.mark.parametrize("configured", [False, True], ids=["one setting", "own configs"])
 def test_conflicting_files_reject_only_their_upload(spark, tmp_path, configured):
     inbox, output = tmp_path / "in", tmp_path / "out"
