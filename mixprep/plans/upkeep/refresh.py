@@ -59,12 +59,12 @@ def rebuild_advertisers(
 
 
 class RefreshedMatrix:
-    """A stored matrix of feeds that only grow, and the daily rows that it is built from.
+    """A stored matrix and the daily rows behind it, for feeds whose rows are never edited.
 
     Each refresh is a numbered *turn*. It folds only the rows that arrived after all earlier ones,
     and rebuilds their advertisers from the stored days. The days also count the rows behind them,
-    and a Parquet feed knows its count without being read. So it shows if a row has come that is
-    stamped earlier than others, and only then are the whole feeds folded again.
+    and a Parquet feed knows its count without being read. So it shows if a row has gone, or has
+    come with an earlier stamp than others, and only then are the whole feeds folded again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -106,17 +106,19 @@ class RefreshedMatrix:
         later = Feeds(*(feed.where(is_later) for feed in feeds)) if known else feeds
         self._days.append(_counted_days(later, turn), str(turn))
         if rows != known + self._days.changes(str(turn)).agg(total("rows")).first()[0]:
-            self._days.replace(self._with_old_turns(_counted_days(feeds, turn)))
+            self._days.replace(self._all_days(feeds, turn))
         return turn
 
-    def _with_old_turns(self, days: DataFrame) -> DataFrame:
-        """An advertiser without further rows keeps its turn, so that it is not rebuilt."""
+    def _all_days(self, feeds: Feeds, turn: int) -> DataFrame:
+        """The days of whole feeds. An advertiser with as many rows as before keeps its old turn."""
+        days = _counted_days(feeds, turn)
         figures = F.sum("rows").alias("known"), F.max("turn").alias("old_turn")
         before = self._days.read().groupBy(*ADVERTISER).agg(*figures)
         is_same = F.sum("rows").over(Window.partitionBy(*ADVERTISER)) == F.col("known")
-        turn = F.when(is_same, F.col("old_turn")).otherwise(F.col("turn"))
-        beside = days.join(before, list(ADVERTISER), "left")
-        return beside.withColumn("turn", turn).select(*days.columns)
+        last_change = F.when(is_same, F.col("old_turn")).otherwise(turn)
+        # An advertiser whose rows are all gone is left with an undated one, and so is rebuilt too.
+        beside = days.join(before, list(ADVERTISER), "full")
+        return beside.withColumn("turn", last_change).select(*days.columns)
 
 
 def refresh_dense_matrix(

@@ -231,6 +231,7 @@ def test_a_refresh_folds_only_new_rows_and_rebuilds_only_their_advertisers(
     backdated = run(*in_order, (3, 1))
     assert backdated == [(1, "unchanged", 1), (2, "unchanged", 10), (3, "updated", 20)]
     assert (folded[2:], rebuilt[3:]) == ([0, 5], [{3}])
+    assert run(*in_order[:2]) == [(1, "unchanged", 1), (2, "updated", 2), (3, "deleted", 20)]
 
 
 def test_a_backfill_adds_a_month_that_lies_between_finished_ones(spark, tmp_path_factory):
