@@ -86,7 +86,9 @@ class WordCounter:
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
     def can_cut(self, text: str, at: int) -> bool:
-        if not text[at - 1].isalpha() or text[at].isalpha() or not self._tokenizer.pre_tokenizer:
+        pair = text[at - 1 : at + 1]
+        ends_a_run = pair[0].isalnum() and not pair.isalpha() and not pair.isnumeric()
+        if not ends_a_run or not self._tokenizer.pre_tokenizer:
             return False
         around = _around(text, at, self._reach)
         if any(token in around.lower() for token in self._added):

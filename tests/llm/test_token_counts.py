@@ -97,6 +97,7 @@ def test_batches_are_even_however_unequal_the_texts(name):
     rng = random.Random(2)
     unspaced = "".join(rng.choices("漢字だけの文章です。", k=40_000))
     texts = [prose(rng, 30_000), *(prose(rng, 9) for _ in range(500)), "", unspaced]
+    texts.append(" ".join(map(str, range(20_000))))
     counter = Recording(counter_of(name))
     counts = count_tokens(counter, pa.array(texts), batch_bytes=20_000, chunk_chars=500)
     assert counts.tolist() == list(map(whole_count(name), texts))
