@@ -1,11 +1,18 @@
 """What all other advertisers aired, as a control for an advertiser's own mix model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import or_zero, ratio
-from mixprep.operators.daily import current_sales, dated, first_airings, latest_spots, line_up
-from mixprep.operators.joins import DAYS_PER_SERIES, fits_broadcast, salted_join
+from mixprep.operators.daily import (
+    current_sales,
+    dated,
+    first_airings,
+    latest_spots,
+    line_up,
+    stack_tables,
+)
+from mixprep.operators.joins import DAYS_PER_SERIES, heavy_keys, with_salt
 from mixprep.operators.spine import with_spine
 from mixprep.session import fixed_partitions, materialize
 from mixprep.sources.tables import read_feeds
@@ -57,15 +64,24 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
 def _beside_markets(weights: DataFrame, audiences: DataFrame) -> DataFrame:
     """Each weight beside the whole ``audience`` of its network on every day.
 
-    Advertisers are never paired. If the networks' days can be broadcast, an advertiser's rows are
-    summed where they arise. Otherwise a network that very many advertisers buy is salted.
+    These are far more rows than the input has, so they must be summed where they arise. Advertisers
+    are dealt into blocks, and a network's days travel once to each block that buys it. That also
+    spreads a network that everyone buys. An advertiser with very many networks gets several blocks.
     """
-    whole = F.sum("audience").alias("audience")
-    markets = materialize(audiences.groupBy("network", "date").agg(whole))
-    if not fits_broadcast(markets):
-        return salted_join(weights, markets, ["network"], "advertiser_id", partners=DAYS_PER_SERIES)
-    together = weights.repartition(fixed_partitions(weights.sparkSession), *ADVERTISER)
-    return together.join(F.broadcast(markets), "network")
+    blocks = fixed_partitions(weights.sparkSession)
+    salted = with_salt(weights, heavy_keys(weights, ADVERTISER, DAYS_PER_SERIES), "network")
+    dealt = salted.withColumn("block", F.pmod(F.xxhash64(*ADVERTISER, "salt"), blocks).cast("int"))
+
+    daily = audiences.groupBy("network", "date").agg(F.sum("audience").alias("audience"))
+    day = F.struct("date", "audience")
+    markets = daily.groupBy("network").agg(F.collect_list(day).alias("days"))
+    buyers = dealt.groupBy("network").agg(F.collect_set("block").alias("blocks"))
+    copies = markets.join(buyers, "network").withColumn("block", F.explode("blocks")).drop("blocks")
+
+    together = stack_tables([dealt, copies]).repartitionById(blocks, "block")
+    market = F.first("days", ignorenulls=True).over(Window.partitionBy("block", "network"))
+    bought = together.withColumn("market", market).where(F.isnotnull("weight"))
+    return bought.select(*ADVERTISER, "weight", F.inline("market"))
 
 
 def _pressure(weighted: DataFrame, name: str) -> DataFrame:

@@ -212,5 +212,11 @@ def test_an_export_shuffles_no_more_than_its_matrix(spark, awkward_dir, capsys,
     assert capsys.readouterr().out.count("Exchange") == 4
 
 
+def test_rival_audiences_are_summed_before_they_are_shuffled(spark, awkward_dir, capsys):
+    jobs.share_of_voice(spark, awkward_dir).explain()
+    steps = re.findall(r"Exchange|partial_sum|Generate inline", capsys.readouterr().out)
+    assert steps[steps.index("Generate inline") - 1] == "partial_sum"
+
+
 def test_top_networks_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     assert "row_number(), 6, Partial" in plan_of(jobs.top_network_cuts(spark, sample_dir), capsys)
