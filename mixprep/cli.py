@@ -14,6 +14,7 @@ from mixprep.plans.uploads.matrices import transform_upload_folders, upload_sett
 from mixprep.plans.uploads.validation import validate_upload_folders
 from mixprep.session import build_session
 from mixprep.settings import PRESETS, MatrixSettings
+from mixprep.sources.matrix_files import copy_to_fixed_paths
 from mixprep.sources.published import PublishedFolder, publish_table, read_published
 from mixprep.sources.tables import read_feeds
 from mixprep.sources.upload_folders import CHARSETS
@@ -73,6 +74,8 @@ def _upload_settings(arguments: argparse.Namespace) -> MatrixSettings:
 def _report_uploads(arguments: argparse.Namespace) -> str:
     rejected = read_published(build_session(), f"{arguments.output}/rejected")
     _show_if_any("Some uploads were rejected:", rejected)
+    if arguments.fixed_paths:
+        return copy_to_fixed_paths(build_session(), f"{arguments.output}/matrices")
     return _current_result(f"{arguments.output}/matrices")
 
 
@@ -130,11 +133,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     uploads = argparse.ArgumentParser(add_help=False, parents=[matrix, csv])
     uploads.add_argument("--kpi", default="Sales", type=_filled, help="the outcome's heading")
+    export = argparse.ArgumentParser(add_help=False)
+    export.add_argument("--fixed-paths", action="store_true", help="copy to matrices/current too")
 
     parser = argparse.ArgumentParser(prog="mixprep", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    files = commands.add_parser("files", parents=[uploads], help="a matrix file per folder of CSVs")
+    files = commands.add_parser(
+        "files", parents=[uploads, export], help="a matrix file per folder of CSVs"
+    )
     files.set_defaults(run=_from_files)
 
     inbox = commands.add_parser(
@@ -150,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(run=_load_folders)
 
     configured = commands.add_parser(
-        "configured", parents=[folders], help="a matrix file per folder, as its config file says"
+        "configured", parents=[folders, export], help="a matrix file per folder, as its config says"
     )
     configured.set_defaults(run=_from_configured_folders)
 

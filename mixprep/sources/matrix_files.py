@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mixprep.operators.matrix import LAYOUT_COLUMNS
 from mixprep.sources.file_system import Folder
 from mixprep.sources.plain_files import PlainFiles
-from mixprep.sources.published import PublishedFolder
+from mixprep.sources.published import PublishedFolder, publish_table, read_published
 from mixprep.vocabulary import VEHICLES
 
 # Column names, and words in them, whose heading is not simply capitalised.
@@ -123,7 +123,31 @@ def read_matrix_files(spark: SparkSession, path: str, by: Sequence[str]) -> Data
     """
     published = PublishedFolder(spark, path)
     texts = PlainFiles(spark, published.path).read(published.index())
+    return matrix_fields(texts.select(*by, _intact_text()))
+
+
+def copy_to_fixed_paths(spark: SparkSession, path: str) -> str:
+    """Copy the current export at ``path`` to ``<path>/current``, and return that folder.
+
+    A script can then open a series' file by its name alone. Each file is replaced in one step, but
+    not all at the same moment. That of a series which has left the export is kept, but empty.
+    """
+    published = PublishedFolder(spark, path)
+    folder, ledger = f"{published.path}/current", f"{published.path}/current-names"
+    name = F.regexp_replace("file", "^[^/]*/files/", "").alias("file")
+    names = at_stake = published.index().select(name)
+    if PublishedFolder(spark, ledger).manifest():
+        at_stake = names.union(read_published(spark, ledger)).distinct()
+    # Until the copy is complete, the ledger has every name whose file may hold rows.
+    gone = publish_table(at_stake, ledger).subtract(names).withColumn("text", F.lit(""))
+
+    texts = PlainFiles(spark, published.path).read(published.index()).select(name, _intact_text())
+    PlainFiles(spark, folder).write(texts.union(gone)).write.format("noop").mode("append").save()
+    publish_table(names, ledger)
+    return folder
+
+
+def _intact_text() -> Column:
     intact = F.octet_length("text") == F.col("bytes").cast("bigint")
     complaint = F.raise_error(F.concat(F.lit("Not the file that was exported: "), "file"))
-    checked = F.when(intact, F.col("text")).otherwise(complaint)
-    return matrix_fields(texts.select(*by, checked.alias("text")))
+    return F.when(intact, F.col("text")).otherwise(complaint).alias("text")

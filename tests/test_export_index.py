@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixprep.sources.file_system import Folder
-from mixprep.sources.matrix_files import read_matrix_files, write_matrix_files
+from mixprep.sources.matrix_files import copy_to_fixed_paths, read_matrix_files, write_matrix_files
 from mixprep.sources.plain_files import PlainFiles
-from tests.support import read_index
+from tests.support import read_index, stopped_before_the_manifest
 
 
 def series(spark, count):
@@ -51,6 +51,19 @@ def test_a_file_that_was_cut_short_is_noticed(spark, tmp_path):
         read_matrix_files(spark, tmp_path, ["shop"]).collect()
 
 
+def test_fixed_paths_never_keep_rows_of_an_earlier_export(spark, tmp_path, monkeypatch):
+    write_matrix_files(series(spark, 3), tmp_path, ["shop"])
+    # The first copy dies with its files in place, but before it has noted that it is complete.
+    with stopped_before_the_manifest(monkeypatch, skip=1):
+        copy_to_fixed_paths(spark, tmp_path)
+    assert (tmp_path / "current/shop=1.csv").read_text() == ",KPI_Raw\n1,1\n2,1\n"
+
+    write_matrix_files(series(spark, 1).withColumn("kpi_raw", F.lit(9)), tmp_path, ["shop"])
+    copy_to_fixed_paths(spark, tmp_path)
+    texts = {file.name: file.read_text() for file in (tmp_path / "current").iterdir()}
+    assert texts == {"shop=0.csv": ",KPI_Raw\n1,9\n", "shop=1.csv": "", "shop=2.csv": ""}
+
+
 def test_writing_and_setting_aside_can_be_repeated(spark, tmp_path):
     files = PlainFiles(spark, str(tmp_path))
     rows = spark.sql("SELECT 'now/a.csv' AS file, 'then/a.csv' AS kept_as, 'é' AS text")
