@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from mixprep.functions.key_ranges import covering, key_cell
 from mixprep.operators.joins import broadcast_if_small
+from mixprep.operators.key_ranges import covering_ranges
 from mixprep.session import cached, fixed_partitions
 from mixprep.sources.published import WHOLE, PublishedFolder, Version, batch_label
 
@@ -92,13 +91,11 @@ class KeyedTable:
 
     def _whereabouts(self, matching: DataFrame) -> tuple[set[int], Column]:
         """The buckets of some keys, and a condition that they meet and that reaches the scans."""
-        name, buckets = self._bucket_by[0], F.collect_set(self._bucket())
-        if not isinstance(matching.schema[name].dataType, IntegralType):
-            return set(matching.agg(buckets).first()[0]), F.lit(True)
-        key = F.col(name)
-        cells = matching.groupBy(key_cell(key)).agg(buckets, F.min(key), F.max(key)).collect()
-        wanted = {bucket for _, found, *_ in cells for bucket in found}
-        return wanted, covering(key, (cell[2:] for cell in cells))
+        name = self._bucket_by[0]
+        figures = F.collect_set(self._bucket()), F.min(name), F.max(name), F.count("*")
+        buckets, *extent = matching.agg(*figures).first()
+        is_integer = type(extent[0]) is int
+        return set(buckets), covering_ranges(matching, name, *extent) if is_integer else F.lit(True)
 
     def _apply(self, changes: DataFrame, batch: str) -> None:
         if not self.has_batch(batch):

@@ -67,12 +67,12 @@ def read_index(folder):
     return pd.concat(map(pd.read_csv, index.glob("*.csv")))
 
 
-def scanned(frame, metric):
-    """Compute ``frame`` and add up a metric of its file scans. Adaptive execution must be off."""
+def scanned_rows(frame):
+    """The rows that computing ``frame`` reads from files. Adaptive execution must be off."""
     frame.collect()
     scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = (scans.apply(at).metrics() for at in range(scans.size()))
-    return sum(found.apply(metric).value() for found in metrics if found.contains("numFiles"))
+    return sum(own.apply("numOutputRows").value() for own in metrics if own.contains("numFiles"))
 
 
 def assert_same_rows(actual, expected, rel=1e-9, near_zero=1e-9):

@@ -24,7 +24,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     rows_of,
-    scanned,
+    scanned_rows,
     session_settings,
     stopped_before_the_manifest,
     table_rows,
@@ -102,16 +102,19 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
 
 def test_a_batch_of_new_and_a_few_old_ids_reads_little_of_a_large_table(spark, tmp_path):
     spots = LatestTable(spark, tmp_path, ["id"], "sent", "versions")
-    scrambled = spark.range(1_500_000).selectExpr("id * 7919 % 1500000 AS id", "1 AS sent")
-    spots.upsert(scrambled, "history")
-    resent = spark.range(700_000, 700_002)
-    batch = spark.range(1_500_000, 1_500_500).union(resent).selectExpr("id", "int(2 + id % 1) sent")
+    first, known = 2 * 10**12, 1_500_000
+    scrambled = spark.range(known).selectExpr(f"{first} + id * 7919 % {known} AS id", "1 AS sent")
+    for half in (0, 1):
+        spots.upsert(scrambled.where(f"(id - {first}) DIV {known // 2} = {half}"), str(half))
+    ids = spark.range(known, known + 500).union(spark.range(100_000, known, 900_000))
+    batch = ids.selectExpr(f"{first} + id AS id", "int(2 + id % 1) AS sent")
 
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         for folder, keys in [("table", ["id"]), ("versions", ["id", "sent"])]:
             table = KeyedTable(spark, tmp_path / folder, keys, bucket_by=keys)
             new, mixed = (table.read(F.broadcast(ids[keys])) for ids in (batch.limit(500), batch))
-            assert scanned(new, "numOutputRows") == 0 < scanned(mixed, "numOutputRows") < 75_000
+            # An old id costs a page in each bucket and scan, and a new one costs nothing.
+            assert scanned_rows(new) == 0 < scanned_rows(mixed) <= 9 * 20_000
     spots.upsert(batch, "today")
     counts = spots.read().groupBy("sent", "versions").count()
     assert sorted(counts.collect()) == [(1, 1, 1_499_998), (2, 1, 500), (2, 2, 2)]
