@@ -71,8 +71,14 @@ class RefreshedMatrix:
         self.table = KeyedTable(spark, path, MATRIX_KEYS)
         self._days = BatchLog(spark, f"{path}/days", ADVERTISER)
 
-    def refresh(self, feeds: Feeds) -> None:
-        """Take in the rows that no earlier refresh has seen."""
+    def refresh(self, feeds: Feeds, whole_files: bool = False) -> None:
+        """Take in the rows that no earlier refresh has seen.
+
+        ``whole_files`` says that the feeds are unfiltered scans of files. Those that were written
+        before the last such refresh are then not read again.
+        """
+        written = F.unix_micros("_metadata.file_modification_time") if whole_files else F.lit(None)
+        feeds = Feeds(*(feed.withColumn("written", written.cast("bigint")) for feed in feeds))
         turn, built = self._fold(feeds), int(self.table.last_batch() or 0)
         if built == turn:
             return
@@ -99,10 +105,12 @@ class RefreshedMatrix:
             self._days.append(_counted_days(feeds, 1), "1")
             return 1
         turn, rows = int(self._days.last_batch()), stack_tables(feeds).count()
-        known, last = self._days.read().agg(total("rows"), F.max("last").cast("string")).first()
+        extent = total("rows"), F.max("last").cast("string"), F.max("written")
+        known, last, last_written = self._days.read().agg(*extent).first()
         if rows == known:
             return turn
         turn, is_later = turn + 1, F.col("received_at") > F.lit(last).cast("timestamp_ntz")
+        is_later &= F.coalesce(F.col("written") > last_written, F.lit(True))
         later = Feeds(*(feed.where(is_later) for feed in feeds)) if known else feeds
         self._days.append(_counted_days(later, turn), str(turn))
         if rows != known + self._days.changes(str(turn)).agg(total("rows")).first()[0]:
@@ -137,15 +145,15 @@ def refresh_dense_matrix(
     if not matrix.table.exists():
         known = F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
         matrix.refresh(Feeds(*(feed.where(known) for feed in feeds)))
-    matrix.refresh(feeds)
+    matrix.refresh(feeds, whole_files=True)
     return matrix.report()
 
 
 def _counted_days(feeds: Feeds, turn: int) -> DataFrame:
     """``folded_days`` with all that is needed to merge them with those of other turns."""
-    row_ids = (F.max(name).alias(name) for name in ("kpi_row_id", "vehicle_row_id"))
+    latest = (F.max(name).alias(name) for name in ("kpi_row_id", "vehicle_row_id", "written"))
     extent = F.count("*").alias("rows"), F.max("received_at").alias("last")
-    return folded_days(feeds, *row_ids, *extent, F.lit(turn).alias("turn"))
+    return folded_days(feeds, *latest, *extent, F.lit(turn).alias("turn"))
 
 
 def _merged(days: DataFrame) -> DataFrame:

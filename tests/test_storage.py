@@ -28,6 +28,7 @@ from tests.support import (
     session_settings,
     stopped_before_the_manifest,
     table_rows,
+    write_rows,
     write_tables,
 )
 
@@ -237,6 +238,25 @@ def test_a_refresh_folds_only_new_rows_and_rebuilds_only_their_advertisers(
     assert run(*in_order[:2]) == [(1, "unchanged", 1), (2, "updated", 2), (3, "deleted", 20)]
 
 
+def test_a_refresh_reads_only_the_files_that_are_new(spark, tmp_path, monkeypatch):
+    read, fold, day = [], refresh.folded_days, dt.date(2024, 1, 1)
+
+    def measuring(feeds, *further):
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            read.append(scanned_rows(fold(feeds, *further)))
+        return fold(feeds, *further)
+
+    monkeypatch.setattr(refresh, "folded_days", measuring)
+    row = {"advertiser_id": 1, "airing_id": 1, "kpi_row_id": 1, "airing_date": day, "kpi_date": day}
+    for month, count in [(8, 1_000), (9, 5)]:
+        row |= {"airing_cost": 1, "local_cover_up": 1, "received_at": dt.datetime(2024, month, 1)}
+        for name in ("airings", "kpi", "vehicles"):
+            write_rows(tmp_path / f"{name}.parquet" / f"{month}.parquet", name, [row] * count)
+        report = refresh_dense_matrix(spark, str(tmp_path), tmp_path / "out")
+    assert report.select("change_type", "local_cover_up_raw").collect() == [("updated", 1_005)]
+    assert read[2:] == [15]
+
+
 def test_a_backfill_adds_a_month_that_lies_between_finished_ones(spark, tmp_path_factory):
     output = tmp_path_factory.mktemp("months")
     spot = {"advertiser_id": 1, "local_cover_up": 1, "received_at": dt.datetime(2024, 6, 1)}
