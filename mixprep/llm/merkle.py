@@ -55,7 +55,7 @@ def merkle_manifest(
     group: str = "source",
     arity: int = 3,
     keep: Sequence[str] = (),
-    runs_per_window: int = 1_024,
+    runs_per_window: int = 8,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 

@@ -139,6 +139,6 @@ def test_only_unaltered_rows_with_a_true_proof_are_verified(spark):
     (altered_leaf,) = map(plain_leaf, rows_of(altered))
     forged = manifest.where("doc_id = 0").withColumn("leaf", F.lit(altered_leaf))
     presented = altered.union(documents.where("doc_id > 14")).union(documents.where("doc_id = 28"))
-    verdicts = verify_documents(presented, manifest.union(forged), root).drop("leaf")
-    assert sorted(map(tuple, verdicts.collect())) == [(0, 1, False), (21, 1, True), (28, 2, True)]
+    checked = verify_documents(presented, manifest.union(forged), root).drop("leaf")
+    assert sorted(map(tuple, checked.collect())) == [(0, 1, False), (21, 1, True), (28, 2, True)]
     assert note == "kept"
