@@ -10,7 +10,7 @@ most of the rows spreads like any other. Digests are SHA-256 and are always hash
 hex text. Between steps and in proofs they are bytes, which halves what is stored and shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,11 +32,11 @@ class _Forest(NamedTuple):
 
     Attributes:
         levels: From the leaves up, the nodes that have a parent, with their ``siblings``.
-        roots: For each height from 0, the roots of the trees of that height.
+        roots: The roots of the trees of each height that occurs.
     """
 
     levels: list[DataFrame]
-    roots: list[DataFrame]
+    roots: dict[int, DataFrame]
 
 
 def leaf_digest(fields: Sequence[Column | str] = LEAF_FIELDS) -> Column:
@@ -83,19 +83,19 @@ def merkle_manifest(
         F.struct("doc_id", leaf_digest(fields).alias("leaf"), *kept).alias("entry"),
     )
     leaves = materialize(entries).select("*", "entry.doc_id", F.unhex("entry.leaf").alias("digest"))
-    lower = _grow(_numbered(leaves, ["doc_id", "digest"]), arity, runs_per_window)
+    lower = _grow(leaves, ["doc_id", "digest"], arity, runs_per_window)
 
     # A tree's number is the position of its first leaf, so numbers ascend like the groups.
-    subroots = stack_tables(lower.roots).select(
+    subroots = stack_tables(lower.roots.values()).select(
         F.lit(0).alias("group"), F.struct("tree", "digest").alias("entry"), "digest"
     )
-    upper = _grow(_numbered(materialize(subroots), ["entry"]), arity, runs_per_window)
+    upper = _grow(materialize(subroots), ["entry"], arity, runs_per_window)
 
     at_the_top = F.struct(_hex("digest").alias("root"), F.array().cast(_PROOF).alias("proof"))
-    tops = [roots.withColumn("path", at_the_top) for roots in upper.roots]
+    upper_paths = _paths(upper, lambda roots: roots.withColumn("path", at_the_top), arity)
     from_subroot = F.col("path").withField("subroot", _hex("entry.digest")).alias("path")
-    above = materialize(_paths(upper, tops, arity).select("entry.tree", from_subroot))
-    paths = _paths(lower, [roots.join(above, "tree") for roots in lower.roots], arity)
+    above = materialize(upper_paths.select("entry.tree", from_subroot))
+    paths = _paths(lower, lambda roots: roots.join(above, "tree"), arity)
     return paths.select("entry.*", "path.*").select(*MANIFEST_COLUMNS, *kept)
 
 
@@ -131,29 +131,35 @@ def verify_documents(
     )
 
 
-def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Stored leaves as nodes: their group's ``tree`` and ``width``, and their ``index`` in it."""
+def _grow(leaves: DataFrame, order: Sequence[str], arity: int, runs_per_window: int) -> _Forest:
+    """Hash stored leaves level by level, until each ``group`` is down to one node.
+
+    A node has its ``tree``, its level's ``width`` in that tree, and its ``index`` there.
+    """
     placed, _ = with_running_totals(leaves, ["group", *order], {"position": F.lit(1)})
     placed = materialize(placed)
-    trees = placed.groupBy("group").agg(
-        F.min("position").alias("tree"), F.count("*").alias("width")
-    )
+    extent = F.min("position").alias("tree"), F.count("*").alias("width")
+    trees = materialize(placed.groupBy("group").agg(*extent))
     index = (F.col("position") - F.col("tree")).alias("index")
-    nodes = lookup_join(placed, materialize(trees), ["group"], spread_by="position")
-    return nodes.select("tree", index, "width", "digest", "entry")
+    numbered = lookup_join(placed, trees, ["group"], spread_by="position")
+    nodes = numbered.select("tree", index, "width", "digest", "entry")
 
-
-def _grow(nodes: DataFrame, arity: int, runs_per_window: int) -> _Forest:
-    """Hash level after level until every tree is down to one node. Each level is stored."""
-    forest, is_root = _Forest([], []), F.col("width") == 1
-    (widest,) = nodes.agg(F.max("width")).first()
-    while True:
+    forest, is_root, heights = _Forest([], {}), F.col("width") == 1, _heights(trees, arity)
+    for height in range(max(heights)):
         level = materialize(_with_siblings(nodes, arity, runs_per_window))
-        forest.roots.append(level.where(is_root))
-        if (widest or 0) <= arity ** len(forest.levels):
-            return forest
+        if height in heights:
+            forest.roots[height] = level.where(is_root)
         forest.levels.append(level.where(~is_root))
         nodes = _parents(forest.levels[-1], arity)
+    forest.roots[max(heights)] = nodes
+    return forest
+
+
+def _heights(trees: DataFrame, arity: int) -> set[int]:
+    """The numbers of levels that the trees have above their leaves."""
+    full_widths = [arity**height for height in range(63) if arity**height < 2**63]
+    height = F.size(F.filter(F.lit(full_widths), lambda full: full < F.col("width")))
+    return set(trees.agg(F.collect_set(height)).first()[0]) or {0}
 
 
 def _with_siblings(nodes: DataFrame, arity: int, runs_per_window: int) -> DataFrame:
@@ -182,14 +188,16 @@ def _parents(level: DataFrame, arity: int) -> DataFrame:
     )
 
 
-def _paths(forest: _Forest, roots: Sequence[DataFrame], arity: int) -> DataFrame:
-    """The leaves with their ``path``: that of their root, with its proof continued downwards."""
-    nodes = roots[-1]
-    for level, lone in zip(reversed(forest.levels), reversed(roots[:-1])):
+def _paths(forest: _Forest, with_path: Callable[[DataFrame], DataFrame], arity: int) -> DataFrame:
+    """The leaves with the ``path`` that their root is given, its proof continued downwards."""
+    nodes = with_path(forest.roots[len(forest.levels)])
+    for height, level in reversed(list(enumerate(forest.levels))):
         parents = nodes.select("tree", F.col("index").alias("run"), "path")
         children = level.withColumn("run", _div("index", arity)).join(parents, ["tree", "run"])
         longer = F.col("path").withField("proof", F.concat(F.array("siblings"), "path.proof"))
-        nodes = stack_tables([children.withColumn("path", longer), lone])
+        nodes = children.withColumn("path", longer)
+        if height in forest.roots:
+            nodes = stack_tables([nodes, with_path(forest.roots[height])])
     return nodes
 
 
