@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of small jobs are quicker if Spark keeps their code and not their history.
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the time zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
