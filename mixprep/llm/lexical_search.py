@@ -42,6 +42,10 @@ _BOUNDARY = ord(" ")
 _TERM_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)}
 _FOLD = bytes(byte if byte in _TERM_BYTES else _BOUNDARY for byte in range(0x100)).lower()
 
+# The automaton's library recurses once per letter of a pattern and would overflow its stack. So a
+# term of this many bytes is found by its head, and the whole word at that place is then looked up.
+_HEAD_BYTES = 256
+
 # How many matches, and how many scores or contributions to them, a task handles at once.
 _MATCHES_AT_ONCE = 1 << 19
 _SCORES_AT_ONCE = 1 << 20
@@ -103,8 +107,10 @@ class ItemAutomaton:
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, term in enumerate(holders):
             # In Latin-1 a byte is a character, so that positions are byte offsets.
-            self._automaton.add_word(f" {term.decode('latin-1')} ", number)
+            self._automaton.add_word(f" {term.decode('latin-1')} "[: 1 + _HEAD_BYTES], number)
         self._automaton.make_automaton()
+        self._is_long = np.array([len(term) >= _HEAD_BYTES for term in holders], bool)
+        self._long_terms = {term: at for at, term in enumerate(holders) if self._is_long[at]}
         self.item_count, self.term_count = len(items), len(holders)
         self.items_per_term = np.array([len(found) for found in holders.values()], np.int64)
         self._first_item = offsets_of(self.items_per_term)
@@ -125,6 +131,7 @@ class ItemAutomaton:
         matches = self._automaton.iter(guarded.decode("latin-1")) if self.term_count else iter(())
         cells = counts = np.empty(0, np.int64)
         while len(found := _next_matches(matches)):
+            found = self._whole_words(found, guarded)
             text = np.searchsorted(starts, found[:, 0]) - 1
             more, more_counts = np.unique(text << 32 | found[:, 1], return_counts=True)
             if len(cells):
@@ -133,6 +140,14 @@ class ItemAutomaton:
             cells, counts = more, more_counts.astype(np.int64)
         return TermCounts(lengths, cells >> 32, cells & 0xFFFFFFFF, counts)
 
+    def _whole_words(self, matches: np.ndarray, guarded: bytes) -> np.ndarray:
+        """Give each match of a head the term that its word is, or drop it if that is none."""
+        for at in np.flatnonzero(self._is_long[matches[:, 1]]):
+            end = matches[at, 0]
+            word = guarded[end + 1 - _HEAD_BYTES : guarded.index(_BOUNDARY, end)]
+            matches[at, 1] = self._long_terms.get(word, -1)
+        return matches[matches[:, 1] >= 0] if self._long_terms else matches
+
 
 class CorpusStatistics(NamedTuple):
     """The ``documents`` with a term, all their ``terms``, and how many hold each item term."""
@@ -281,6 +296,6 @@ def _best(hits: DataFrame, by: Sequence[str], top_k: int) -> DataFrame:
 
 
 def _next_matches(matches: Iterator[tuple[int, int]]) -> np.ndarray:
-    """Rows of the position of a closing boundary and the number of the term before it."""
+    """Rows of the position at which a pattern ends and the number of its term."""
     flat = chain.from_iterable(islice(matches, _MATCHES_AT_ONCE))
     return np.fromiter(flat, np.int64).reshape(-1, 2)
