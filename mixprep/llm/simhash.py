@@ -1,5 +1,7 @@
 """Near-duplicate documents by the Hamming distance between SimHash fingerprints."""
 
+import re
+from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -17,6 +19,11 @@ from mixprep.session import fixed_partitions, materialize
 # The seed of Spark's own ``xxhash64``, so that a fingerprint can be checked in SQL.
 HASH_SEED = 42
 
+# A text is split into words about this many bytes at a time.
+WINDOW_BYTES = 1 << 17
+
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def simhash_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of the whole text, as a signed integer.
@@ -31,7 +38,7 @@ def simhash_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFr
 
     def fingerprints(texts: pa.Array) -> list[pa.Array]:
         contents = texts.cast(pa.binary()).to_pylist()
-        return [pa.array([_fingerprint(text, shingle_words) for text in contents], pa.int64())]
+        return [pa.array([text_fingerprint(text, shingle_words) for text in contents], pa.int64())]
 
     texts = documents.select("doc_id", "text")
     return map_texts(texts, "fingerprint bigint", fingerprints, keep_text=False)
@@ -94,10 +101,24 @@ def drop_near_duplicates(
     return rows.join(dropped, "key", "left_anti").select("row.*")
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, at, None) for at in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(ones > len(hashes) // 2), "little", signed=True)
+def text_fingerprint(text: bytes, shingle_words: int, window_bytes: int = WINDOW_BYTES) -> int:
+    """The fingerprint of one text. Only a window's words and hashes are held at once."""
+    ones, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words, window_bytes):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(ones > count // 2), "little", signed=True)
+
+
+def _shingles(text: bytes, size: int, window_bytes: int) -> Iterator[Iterator[bytes]]:
+    """For each window of a text, the shingles that end in it. Windows end at white space."""
+    words, total, start = [], 0, 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + window_bytes)
+        stop = gap.end() if gap else len(text)
+        new = text[start:stop].lower().split()
+        words, total, start = words[max(len(words) + 1 - size, 0) :] + new, total + len(new), stop
+        yield map(b" ".join, zip(*(islice(words, at, None) for at in range(size))))
+    if 0 < total < size:
+        yield iter([b" ".join(words)])
