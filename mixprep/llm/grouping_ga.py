@@ -5,7 +5,7 @@ listed from the longest to the shortest.
 """
 
 from bisect import bisect_left, insort
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -97,3 +97,25 @@ class Island:
             for packing in (child, self.mutate(child)):
                 ranked[self.cost(packing)] = packing
         return [ranked[cost] for cost in sorted(ranked)[:size]]
+
+
+def repack_emptiest(
+    island: Island, packing: np.ndarray, bins: int, population: int, offspring: int
+) -> np.ndarray:
+    """Pack the items of so many of the emptiest ``bins`` anew, into as many of those or fewer.
+
+    Here items may come in any order and bins may have any numbers. Full bins are left alone.
+    """
+    numbers, compact = np.unique(packing, return_inverse=True)
+    fills = island.fills(compact)
+    emptiest = np.argsort(fills, kind="stable")[:bins]
+    items = np.flatnonzero(np.isin(compact, emptiest[fills[emptiest] < island.capacity]))
+    if not len(items):
+        return packing
+    items = items[np.argsort(-island.lengths[items], kind="stable")]
+    freed, before = np.unique(compact[items], return_inverse=True)
+    rest = replace(island, lengths=island.lengths[items])
+    after = rest.evolve([before, rest.founder(0)], population, offspring)[0]
+    repacked = packing.copy()
+    repacked[items] = numbers[freed[after]]
+    return repacked

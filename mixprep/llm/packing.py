@@ -2,7 +2,8 @@
 
 Pieces are dealt by hash into pools of bounded size, each a fair sample of all lengths. Every pool
 is packed by several islands of ``grouping_ga``. An island's epoch is one Spark group, and between
-epochs a shuffle carries its best packing to the next island of the ring.
+epochs a shuffle carries its best packing to the next island of the ring. At the end, the emptiest
+sequences of neighbouring pools are packed together once more. All this needs only the lengths.
 """
 
 from collections.abc import Callable
@@ -13,13 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixprep.llm.batches import map_texts
-from mixprep.llm.grouping_ga import Island
+from mixprep.llm.batches import list_array, list_view, map_texts, offsets_of
+from mixprep.llm.grouping_ga import Island, repack_emptiest
 from mixprep.llm.tokens import ENCODE_SLICE_BYTES, library_encoder, little_endian
 from mixprep.operators.joins import heavy_keys, with_salt
 from mixprep.session import fixed_partitions, materialize
 
 _POPULATION = "pool int, island int, lengths array<int>, bins array<int>, cost double"
+_LAYOUT = "pool int, sequence_ids array<bigint>, offsets array<int>, mixed array<boolean>"
+
+# So many pools pack their leftovers together, which are so many sequences for each of them.
+_NEIGHBOURS = 128
+_LEFTOVERS_PER_POOL = 8
 
 # Packing a piece costs about as much as joining a row with this many others.
 _SEARCH_WEIGHT = 1_000
@@ -90,13 +96,16 @@ def pack_sequences(
 
     A row has its ``sequence_id``, ``n_tokens`` and ``ids``, the ``doc_ids`` of its pieces, and the
     ``spans`` that say where each piece lies and what its checksum was when it was cut. A sequence
-    is put together where its pool was packed, so the ids are shuffled once.
+    is put together where its pool was packed, so the ids are shuffled once. Only those of the few
+    sequences that hold the leftovers of several pools move again.
     """
     told = ("offset", "length", "row.doc_id", "row.piece", "row.start")
     part = F.struct(*told, F.crc32("row.ids").alias("ids_crc32"), "row.ids")
-    sequences = _placed(pieces, capacity, evolution).groupBy("pool", "sequence_id")
-    parts = F.sort_array(F.collect_list(part)).alias("parts")
-    return sequences.agg(F.sum("length").alias("n_tokens"), parts).select(
+    content = F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(part)).alias("parts")
+    placed = _placed(pieces, capacity, evolution)
+    within = placed.where(~F.col("mixed")).groupBy("pool", "sequence_id").agg(*content).drop("pool")
+    across = placed.where("mixed").groupBy("sequence_id").agg(*content)
+    return within.unionByName(across).select(
         "sequence_id",
         "n_tokens",
         F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
@@ -106,7 +115,10 @@ def pack_sequences(
 
 
 def _placed(pieces: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
-    """Each ``row`` with its ``sequence_id`` and ``offset``, in the partition of its ``pool``."""
+    """Each ``row`` with its ``sequence_id`` and ``offset``, in the partition of its ``pool``.
+
+    All rows of a sequence are in one pool, unless it is ``mixed``.
+    """
     pieces = materialize(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
@@ -127,21 +139,57 @@ def _placed(pieces: DataFrame, capacity: int, evolution: Evolution) -> DataFrame
     lengths = F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False)
     problems = pooled.groupBy("pool").agg(lengths.alias("lengths"))
     best = _best_packings(problems, pools, capacity, evolution)
+    layouts = _layouts(best, pools, capacity, evolution)
 
     longest_first = Window.partitionBy("pool").orderBy(F.desc("length"), "row.doc_id", "row.piece")
     ranked = pooled.withColumn("rank", F.row_number().over(longest_first) - 1)
     # A join on the pool alone leaves the pieces where they are.
-    binned = ranked.join(best, "pool").withColumn("bin", F.get("bins", "rank"))
-    filled = F.sum("length").over(Window.partitionBy("pool", "bin").orderBy("rank"))
-    return binned.select(
+    return ranked.join(layouts, "pool").select(
         "row",
         "length",
         "pool",
-        (F.col("bin").cast("bigint") * pools + F.col("pool")).alias("sequence_id"),
-        (filled - F.col("length")).alias("offset"),
+        F.get("sequence_ids", "rank").alias("sequence_id"),
+        F.get("offsets", "rank").cast("bigint").alias("offset"),
+        F.get("mixed", "rank").alias("mixed"),
     )
 
 
+def _layouts(best: DataFrame, pools: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Repack the pools' leftovers. Gives for each ``pool`` where its pieces go, longest first."""
+
+    def settle(packings: pa.Table) -> pa.Table:
+        packings = packings.sort_by("pool")
+        lengths, bounds = list_view(packings["lengths"].combine_chunks())
+        bins, _ = list_view(packings["bins"].combine_chunks())
+        pool = np.repeat(packings["pool"].to_numpy(), np.diff(bounds))
+        sequence_ids = repack_emptiest(
+            Island(lengths.astype(np.int64), capacity, np.random.default_rng(evolution.seed)),
+            bins.astype(np.int64) * pools + pool,
+            _LEFTOVERS_PER_POOL * len(packings),
+            evolution.population,
+            evolution.offspring,
+        )
+        places = {
+            "sequence_ids": sequence_ids,
+            "offsets": _offsets(sequence_ids, lengths),
+            "mixed": np.isin(sequence_ids, sequence_ids[sequence_ids % pools != pool]),
+        }
+        lists = {name: list_array(values, bounds) for name, values in places.items()}
+        return pa.table({"pool": packings["pool"], **lists})
+
+    neighbourhood = F.expr(f"pool DIV {_NEIGHBOURS}")
+    return best.groupBy(neighbourhood).applyInArrow(settle, _LAYOUT)
+
+
+def _offsets(sequence_ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where each piece starts in its sequence, with the longest first."""
+    order = np.lexsort((-lengths, sequence_ids))
+    in_order, starts = sequence_ids[order], offsets_of(lengths[order])[:-1]
+    offsets = np.empty(len(order), np.int32)
+    offsets[order] = starts - starts[np.searchsorted(in_order, in_order)]
+    return offsets
+
+
 def _best_packings(
     problems: DataFrame, pools: int, capacity: int, evolution: Evolution
 ) -> DataFrame:
@@ -157,7 +205,8 @@ def _best_packings(
     for epoch in range(evolution.epochs):
         islands = population.repartition(tasks, "pool", "island").groupBy("pool", "island")
         population = islands.applyInArrow(island_epoch(epoch, capacity, evolution), _POPULATION)
-    return population.groupBy("pool").agg(F.min(F.struct("cost", "bins"))["bins"].alias("bins"))
+    fittest = F.min(F.struct("cost", "bins", "lengths")).alias("fittest")
+    return population.groupBy("pool").agg(fittest).select("pool", "fittest.lengths", "fittest.bins")
 
 
 def island_epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Table], pa.Table]:

@@ -1,6 +1,7 @@
 """Sequence packing: exact pieces, valid sequences, and few of them."""
 
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -8,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from mixprep.llm.grouping_ga import Island
+from mixprep.llm.grouping_ga import Island, repack_emptiest
 from mixprep.llm.packing import Evolution, cut_pieces, island_epoch, pack_pieces, pack_sequences
 from mixprep.llm.queries import packed_documents
-from tests.llm.corpora import documents_of, packed, unruly_documents
+from tests.llm.corpora import documents_of, packed, plan_of, unruly_documents
 from tests.support import rows_of, table_rows
 
 
@@ -88,6 +89,35 @@ def test_many_pools_give_one_result_however_the_input_is_partitioned(spark):
     count_valid_sequences(one, 100)
 
 
+def test_the_leftovers_of_all_pools_share_sequences(spark):
+    rng = random.Random(3)
+    lengths = [rng.randint(1, 30) for _ in range(400)]
+    ids = "cast(repeat(lpad(doc_id, 4), length) AS binary) AS ids"
+    pieces = pieces_of(spark, lengths).selectExpr("*", "0L AS start", ids)
+    evolution = Evolution(pool_pieces=20, epochs=1)
+    rows = rows_of(pack_pieces(pieces, 100, evolution))
+    assert count_valid_sequences(rows, 100) == -(-sum(lengths) // 100)
+
+    expected = defaultdict(bytes)
+    for row in sorted(rows, key=lambda row: row["offset"]):
+        expected[row["sequence_id"]] += row["ids"]
+    sequences = pack_sequences(pieces, 100, evolution)
+    assert sorted((row.sequence_id, row.ids) for row in sequences.collect()) == sorted(
+        expected.items()
+    )
+    final_plan = plan_of(sequences).partition("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[[^]]*extract_ids#", final_plan)
+
+
+def test_repacking_keeps_full_bins_and_never_needs_more():
+    lengths = np.array([*triplets(12), 1001])
+    island = Island(lengths, 1001, np.random.default_rng(0))
+    before = np.arange(len(lengths)) // 3 * 7
+    after = repack_emptiest(island, before, bins=99, population=4, offspring=2)
+    assert set(after) == set(before) and after[-1] == before[-1]
+    assert island.fills(after).max() == 1001 and best_fit_decreasing(lengths, 1001) > 13
+
+
 def test_sequences_hold_the_ids_of_their_spans(spark, plain_ids):
     texts = ["one two three four five six seven", None, "a b c", "x"]
     sequences = pack_sequences(cut_pieces(documents_of(spark, texts), 4, 0), 4)
