@@ -28,6 +28,8 @@ _BLOCK_BITS = 11
 # A probe is a shuffled row, and costs about as much as verifying this many candidates.
 _PROBE_COST = 30
 _PAIRS_AT_ONCE = 1 << 20
+# Crowded keys are found from so many of the fingerprints that a full tile would hold.
+_COUNTED_PER_TILE = 64
 
 
 @dataclass(frozen=True)
@@ -179,11 +181,14 @@ def hamming_links(
             linked = (left > right) & (np.bitwise_count((left ^ right).view(np.uint64)) <= distance)
             yield pa.record_batch([*spanning_links(left[linked], right[linked])], ["node", "other"])
 
-    postings = nodes.select("node").mapInArrow(
-        post, "key bigint, part tinyint, node bigint, stored boolean, probing boolean"
-    )
+    def postings(some: DataFrame) -> DataFrame:
+        columns = "key bigint, part tinyint, node bigint, stored boolean, probing boolean"
+        return some.select("node").mapInArrow(post, columns)
+
+    one_in = max(tile_rows // _COUNTED_PER_TILE, 1)
+    census = postings(nodes.where(F.hash("node") % one_in == 0)).withColumn("weight", F.lit(one_in))
     links = "node bigint, other bigint"
-    return map_tiles(postings, ["key", "part"], "node", tile_rows, verify, links)
+    return map_tiles(postings(nodes), ["key", "part"], "node", tile_rows, verify, links, census)
 
 
 def _summed(

@@ -27,16 +27,19 @@ def map_tiles(
     tile_rows: int,
     compare: TileFunction,
     schema: str,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``compare`` to all tiles.
 
     Args:
-        rows: Has the flags ``stored`` and ``probing``; both may be set. It is evaluated twice.
+        rows: Has the flags ``stored`` and ``probing``; both may be set.
         bucket: The columns, never null, in which rows must agree to meet.
         member: A column that tells a bucket's rows apart.
         tile_rows: About how many stored rows, and how many probing rows, a tile may have.
         compare: Turns tiles into result rows.
         schema: The columns of those rows.
+        census: Rows from which the buckets' sizes are estimated, each standing for ``weight`` of
+            ``rows``. By default ``rows`` is evaluated twice. Which pairs meet never depends on it.
     """
     keys = [*bucket, "tile"]
 
@@ -44,16 +47,23 @@ def map_tiles(
         for tiles, offsets in _whole_groups(batches, keys):
             yield from compare(tiles, offsets)
 
-    tiled = with_tiles(rows, bucket, member, tile_rows)
+    tiled = with_tiles(rows, bucket, member, tile_rows, census)
     spread = tiled.repartition(fixed_partitions(rows.sparkSession), *keys)
     return spread.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
-def with_tiles(rows: DataFrame, bucket: Sequence[str], member: str, tile_rows: int) -> DataFrame:
+def with_tiles(
+    rows: DataFrame,
+    bucket: Sequence[str],
+    member: str,
+    tile_rows: int,
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Add ``tile``. A row of a crowded bucket is repeated along its line or column of the grid."""
-    grids = rows.groupBy(*bucket).agg(
-        F.ceil(F.count_if("stored") / tile_rows).alias("lines"),
-        F.ceil(F.count_if("probing") / tile_rows).alias("columns"),
+    census = rows.withColumn("weight", F.lit(1)) if census is None else census
+    grids = census.groupBy(*bucket).agg(
+        F.ceil(F.sum(F.col("stored").cast("int") * F.col("weight")) / tile_rows).alias("lines"),
+        F.ceil(F.sum(F.col("probing").cast("int") * F.col("weight")) / tile_rows).alias("columns"),
     )
     crowded = broadcast_if_small(materialize(grids.where(F.greatest("lines", "columns") > 1)))
     lines, columns = (F.greatest(side, F.lit(1)) for side in ("lines", "columns"))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from mixprep.llm.components import component_roots
 from mixprep.llm.hamming import allocate_thresholds, fit_planner, group_correlated_bits
 from mixprep.llm.queries import read_corpus, simhash_duplicates
+from mixprep.llm.shingles import shingle_hashes, words
 from mixprep.llm.simhash import (
     drop_near_duplicates,
     fingerprint_components,
     simhash_components,
     simhash_fingerprints,
+    text_fingerprint,
 )
 from mixprep.llm.tiles import with_tiles
 from mixprep.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
@@ -24,8 +27,8 @@ from tests.support import assert_same_rows, rows_of, session_settings, table_row
 
 
 def plain_fingerprint(text):
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    split = (text or "").encode().lower().split()
+    shingles = [b" ".join(split[at : at + 3]) for at in range(max(len(split) - 2, bool(split)))]
     hashes = [xxhash.xxh64_intdigest(shingle, seed=42) for shingle in shingles]
     ones = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
     return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
@@ -59,6 +62,27 @@ def test_the_fingerprint_of_one_shingle_is_sparks_hash_of_it(spark):
     assert simhash_fingerprints(documents).where("fingerprint = xxhash64('one ÉtÉ x\xa0y')").count()
 
 
+@pytest.mark.parametrize("size", [1, 3, 5])
+def test_windows_of_any_length_give_the_shingles_that_spark_gives(spark, size):
+    rng = random.Random(size)
+    parts = ["a", "bc", "é", "long" * 5, " ", " ", "\t\x0b\x0c\r\n", "\x1c", "\x85", "\xa0"]
+    texts = ["".join(rng.choices(parts, k=length)) for length in range(60)]
+    hashed = documents_of(spark, texts).select("text", shingle_hashes(words("text"), size))
+    for text, hashes in hashed.collect():
+        ones = (sum(hash_ >> bit & 1 for hash_ in hashes) for bit in range(64))
+        expected = signed(sum((2 * count > len(hashes)) << bit for bit, count in enumerate(ones)))
+        assert {text_fingerprint(text.encode(), size, n) for n in (1, 4, 30, 999)} == {expected}
+
+
+def test_a_long_text_needs_less_memory_than_its_own_size():
+    text = b" ".join(b"%d" % number for number in range(1_000_000))
+    tracemalloc.start()
+    text_fingerprint(text, 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(text)
+
+
 @pytest.mark.parametrize(("distance", "parts"), [(3, None), (3, 2), (3, 6), (0, None), (6, None)])
 def test_no_link_is_lost_in_chains_and_crowded_buckets(spark, distance, parts):
     rng, prints = random.Random(distance), []
@@ -99,10 +123,12 @@ def test_a_partition_in_which_a_fingerprint_is_common_is_not_probed(spark):
     assert (allocate_thresholds(planner.costs(np.array(others)))[shared] >= 0).mean() > 0.99
 
 
-def test_every_pair_of_a_crowded_bucket_meets_in_one_small_tile(spark):
+@pytest.mark.parametrize("estimated", [False, True], ids=["counted", "estimated"])
+def test_every_pair_of_a_crowded_bucket_meets_in_one_small_tile(spark, estimated):
     roles = {"stored": F.col("id") < 200, "probing": F.col("id") >= 90}
     rows = spark.range(300).withColumns({"bucket": F.lit(0), **roles})
-    tiled = with_tiles(rows, ["bucket"], "id", 20)
+    census = rows.where("id % 16 = 0").withColumn("weight", F.lit(16)) if estimated else None
+    tiled = with_tiles(rows, ["bucket"], "id", 20, census)
     sides = (tiled.where(role).select("tile", F.col("id").alias(role)) for role in roles)
     met = next(sides).join(next(sides), "tile").select("stored", "probing").collect()
     assert sorted(map(tuple, met)) == list(itertools.product(range(200), range(90, 300)))
