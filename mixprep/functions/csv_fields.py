@@ -15,6 +15,7 @@ Parser = Callable[[Column], Column]
 
 LATIN_1 = "ISO-8859-1"
 WINDOWS_1252 = "windows-1252"
+ESCAPED = "unicode_escape"
 
 # Field texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA")
@@ -26,6 +27,13 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _FIELD_CONTENT = f'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
+# The signs that may follow a backslash, and what each then stands for.
+_ESCAPE_SIGNS, _ESCAPE_MEANINGS = "abfnrtv\\'\"", "\a\b\f\n\r\t\v\\'\""
+_OCTAL_ESCAPE = r"\\[0-7]{1,3}"
+_HEX_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8})"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_ESCAPE_OR_TEXT = rf"(?s)[^\\]++|{_SURROGATE_PAIR}|{_HEX_ESCAPE}|{_OCTAL_ESCAPE}|\\.?"
+
 
 def without_byte_order_mark(line: Column) -> Column:
     """The bytes of a line after a leading byte-order mark, if it has one."""
@@ -49,6 +57,33 @@ def windows_1252_as_utf8(line: Column) -> Column:
     return F.translate(F.decode(line, LATIN_1), *signs).cast("binary")
 
 
+def escaped_as_utf8(line: Column) -> Column:
+    """Recode Latin-1 in which backslash escapes stand for characters, as in Python's strings.
+
+    Two escapes that form a surrogate pair are one character, and a number that is no character
+    becomes U+FFFD. Any other backslash stays as it is, also that before a character's name.
+    """
+
+    def meaning(piece: Column) -> Column:
+        after, digits = F.substr(piece, F.lit(2)), F.translate(piece, "\\xuU", "")
+        point = (
+            F.when(_matches(piece, _HEX_ESCAPE), F.conv(digits, 16, 10))
+            .when(_matches(piece, _OCTAL_ESCAPE), F.conv(digits, 8, 10))
+            .cast("bigint")
+        )
+        return (
+            F.when(~piece.startswith("\\"), piece)
+            .when(after.isin(*_ESCAPE_SIGNS), F.translate(after, _ESCAPE_SIGNS, _ESCAPE_MEANINGS))
+            .when(_matches(piece, _SURROGATE_PAIR), F.decode(F.unhex(digits), "UTF-16BE"))
+            .when(point.isNull(), piece)
+            .when(point.between(0xD800, 0xDFFF) | (point > 0x10FFFF), "\ufffd")
+            .otherwise(F.decode(F.unhex(F.format_string("0000FEFF%08X", point)), "UTF-32"))
+        )
+
+    pieces = F.regexp_extract_all(F.decode(line, LATIN_1), F.lit(_ESCAPE_OR_TEXT), 0)
+    return F.array_join(F.transform(pieces, meaning), "").cast("binary")
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields without their enclosing quotes; null if the quoting is broken.
 

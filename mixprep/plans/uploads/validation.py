@@ -52,11 +52,14 @@ def record_days(
     The rows carry the counts that ``check_files`` needs, and for each kind of file any further
     aggregates in ``figures``. Bad and undated records fall under the null date. The other arguments
     are those of ``parse_records``.
+
+    The aggregates see audiences as decimals, so that no upload's total can overflow and fail all.
     """
     records = uploads.record_lines(lines, headers)
     bad = F.col("status") == "bad"
     return stack_tables(
         uploads.parse_records(records, kind, exponents, carried)
+        .withColumns({name: F.col(name).cast("decimal(19,0)") for name in uploads.audiences(kind)})
         .groupBy(*uploads.FILE_KEYS, F.col(uploads.date_column(kind)).alias("date"))
         .agg(
             F.count("*").alias("record_count"),

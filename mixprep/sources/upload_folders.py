@@ -5,7 +5,7 @@ Files in the same folder form an upload, and that folder's name is its ``upload_
     acme/airings.csv
     acme/kpi.csv
     acme/kpi.csv.charset    optional: the name of the charset of kpi.csv
-    acme/vehicles.csv
+    acme/vehicles.csv.gz    any CSV file may be compressed with gzip
     acme/config.json        optional
 
 Any of these may also come in parts, as Spark writes it: ``upload_id=acme/name=kpi.csv/part-*``.
@@ -24,6 +24,7 @@ from mixprep.functions.numbers import or_zero
 from mixprep.operators.joins import lookup_join
 from mixprep.session import materialize, work_folder
 from mixprep.settings import require_choice
+from mixprep.sources.gzip_lines import GZIP_SUFFIX, gzip_lines
 from mixprep.sources.published import publish_table
 from mixprep.sources.uploads import FILE_KEYS
 
@@ -42,9 +43,14 @@ CHARSETS = {
     "UTF-8": ("utf8", "utf8sig", "ascii", "usascii"),
     csv.LATIN_1: ("iso88591", "latin1"),
     csv.WINDOWS_1252: ("windows1252", "cp1252"),
+    csv.ESCAPED: ("unicodeescape",),
 }
 
+# The charsets that the table of lines does not have, and how their bytes become UTF-8.
+_RECODERS = {csv.WINDOWS_1252: csv.windows_1252_as_utf8, csv.ESCAPED: csv.escaped_as_utf8}
+
 _KINDS = {name: kind for kind, names in FILE_NAMES.items() for name in names}
+_KINDS |= {name + GZIP_SUFFIX: kind for name, kind in _KINDS.items()}
 _UPLOAD_NAMES = [name + suffix for name in _KINDS for suffix in ("", CHARSET_SUFFIX)]
 
 
@@ -68,10 +74,12 @@ def read_upload_files(
 ) -> UploadFiles:
     """Read the CSV files in and below ``folder`` that have one of ``FILE_NAMES``.
 
-    Lines end in LF or CR LF. They keep their bytes, except that Windows-1252 is turned into UTF-8.
-    Large files are read in splits, and the lines are stored first, which fixes their order. A file
-    without any line counts as absent. It is a problem if an upload has several files of one kind,
-    or if a file declares an unknown charset.
+    Lines end in LF or CR LF. Those in UTF-8 or Latin-1 keep their bytes, and others become UTF-8.
+    Large files are read in splits unless they are compressed. The lines are stored first, which
+    fixes their order and lets many tasks parse even a compressed file.
+
+    A file without any line counts as absent. It is a problem if an upload has several files of one
+    kind, or if a file is damaged gzip, ends its lines in CR alone or declares an unknown charset.
 
     Args:
         spark: The session.
@@ -82,15 +90,10 @@ def read_upload_files(
     """
     if charset is not None:
         require_choice("charset", charset, CHARSETS)
-    found = named_upload_files(spark.read.text(folder, recursiveFileLookup=True, lineSep="\n"))
-    if only is not None:
-        found = found.where(F.concat_ws("/", *FILE_KEYS).isin(["/".join(pair) for pair in only]))
-    line = F.col("value").cast("binary")
+    found, line = _raw_lines(spark, folder, only), F.col("value")
     end = F.length(line) - F.endswith(line, F.lit(b"\r")).cast("int")
     unnumbered = found.select(
         *found.drop("value").columns,
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.substr(line, F.lit(1), end).alias("line_bytes"),
     )
@@ -101,12 +104,12 @@ def read_upload_files(
     is_utf8 = F.is_valid_utf8(F.col("line_bytes").cast("string"))
     undeclared = F.lit(charset or F.when(is_utf8, "UTF-8").otherwise(csv.LATIN_1))
     chosen = F.coalesce("declared", undeclared)
-    recoded, as_utf8 = chosen == csv.WINDOWS_1252, csv.windows_1252_as_utf8(F.col("line_bytes"))
+    recoded = (F.when(chosen == name, _RECODERS[name](F.col("line_bytes"))) for name in _RECODERS)
     lines = lookup_join(stored, usable, ["path", "split"], spread_by="position").select(
         *FILE_KEYS,
         (F.col("position") + F.col("shift")).alias("line_no"),
-        F.when(recoded, "UTF-8").otherwise(chosen).alias("file_charset"),
-        F.when(recoded, as_utf8).otherwise(F.col("line_bytes")).alias("line_bytes"),
+        F.when(chosen.isin(*_RECODERS), "UTF-8").otherwise(chosen).alias("file_charset"),
+        F.coalesce(*recoded, "line_bytes").alias("line_bytes"),
     )
     return UploadFiles(lines, splits.select(*FILE_KEYS, "reason").dropna().distinct())
 
@@ -130,6 +133,24 @@ def read_upload_configs(spark: SparkSession, folder: str) -> DataFrame:
     return _with_names(files, CONFIG_NAMES).select("upload_id", text.alias("config_json"))
 
 
+def _raw_lines(
+    spark: SparkSession, folder: str, only: Collection[tuple[str, str]] | None
+) -> DataFrame:
+    """The bytes of each line as ``value``, with its ``split`` and its file's names and path."""
+
+    def wanted(scan: DataFrame, compressed: bool) -> DataFrame:
+        path, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        rows = named_upload_files(scan).where(path.endswith(GZIP_SUFFIX) == compressed)
+        if only is not None:
+            rows = rows.where(F.concat_ws("/", *FILE_KEYS).isin(["/".join(pair) for pair in only]))
+        return rows.withColumns({"path": path, "split": split})
+
+    plain = wanted(spark.read.text(folder, recursiveFileLookup=True, lineSep="\n"), False)
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    unpacked = gzip_lines(wanted(listing, True).select(*plain.drop("value").columns))
+    return plain.withColumn("value", F.col("value").cast("binary")).unionByName(unpacked)
+
+
 def _splits(lines: DataFrame) -> DataFrame:
     """Per split of a CSV file: the ``shift`` to its line numbers, and what holds for the file."""
     text = F.make_valid_utf8(F.col("line_bytes").cast("string"))
@@ -137,20 +158,26 @@ def _splits(lines: DataFrame) -> DataFrame:
     declaration = F.when(F.col("declares"), spelling).alias("declaration")
     identity = (*FILE_KEYS, "folder", "name", "declares", "path", "split")
     counted = lines.groupBy(*identity, declaration).agg(
-        F.count_if(~F.col("declares")).alias("line_count"), F.min("position").alias("first")
+        F.count_if(~F.col("declares")).alias("line_count"),
+        F.min("position").alias("first"),
+        F.bool_or(F.isnull("line_bytes")).alias("damaged"),
+        F.bool_or(F.contains("line_bytes", F.lit(b"\r"))).alias("has_cr"),
     )
 
     of_a_kind = Window.partitionBy(*FILE_KEYS)
     earlier = of_a_kind.orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
     file = F.when(~F.col("declares"), F.struct("name", "folder"))
     one, another = F.min(file).over(of_a_kind), F.max(file).over(of_a_kind)
-    of_a_file = Window.partitionBy(*FILE_KEYS, "folder", "name")
+    of_a_file = Window.partitionBy(*FILE_KEYS, "folder", F.replace("name", F.lit(GZIP_SUFFIX)))
+    only_cr = F.bool_or("has_cr").over(of_a_file) & (F.sum("line_count").over(of_a_file) == 1)
     said, also_said = F.min("declaration").over(of_a_file), F.max("declaration").over(of_a_file)
     known = {name: charset for charset, names in CHARSETS.items() for name in names}
     declared = F.try_element_at(_map(known), said)
     several = "there are several such files, among them %s and %s"
     reason = (
         F.when(one != another, F.format_string(several, one["name"], another["name"]))
+        .when(F.bool_or("damaged").over(of_a_file), "the compressed file is damaged")
+        .when(only_cr, "its lines end in CR alone, not in LF or CR LF")
         .when(said != also_said, "several charsets are declared")
         .when(F.isnull(declared), F.concat(F.lit("the declared charset is unknown: "), said))
     )

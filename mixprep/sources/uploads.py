@@ -45,6 +45,11 @@ def date_column(kind: str) -> str:
     return next(iter(LAYOUTS[kind]))
 
 
+def audiences(kind: str) -> list[str]:
+    """The names of the counts of viewers among the parsed columns of a kind of file."""
+    return [name for name in LAYOUTS[kind] if name.endswith("impressions")]
+
+
 def needed_headings(kpi: str = "Sales", measure: str = "cost") -> dict[str, list[str]]:
     """The columns that each kind of file must have for a matrix of this KPI and measure."""
     values = ["airing_cost", "airing_estimated_value"] if measure == "cost" else ["impressions"]

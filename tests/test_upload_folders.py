@@ -3,12 +3,13 @@
 The damaged bytes in these files are made up for the tests.
 """
 
+import gzip
 import json
 
 import pytest
 
 from mixprep.cli import main
-from mixprep.functions.csv_fields import decode_line
+from mixprep.functions.csv_fields import decode_line, escaped_as_utf8
 from mixprep.plans.uploads.configured import transform_configured_folders
 from mixprep.plans.uploads.loading import load_kpi_csv, read_load
 from mixprep.plans.uploads.matrices import transform_upload_folders, upload_settings
@@ -77,7 +78,7 @@ def test_each_file_of_an_upload_has_its_own_charset(spark, tmp_path):
 
 @pytest.mark.parametrize("default", CHARSETS)
 def test_every_byte_is_read_as_python_decodes_it(spark, tmp_path, default):
-    content = bytes(range(0x20, 0x100)) + "é€".encode()
+    content = bytes(range(0x20, 0x100)).replace(b"\\", b"\\\\") + "é€".encode()
     for name in ("undeclared", *CHARSETS):
         write_upload(tmp_path / name, kpi=content, airings=None, vehicles=None)
     for name in CHARSETS:
@@ -88,6 +89,77 @@ def test_every_byte_is_read_as_python_decodes_it(spark, tmp_path, default):
     assert dict(found) == expected | {"undeclared": expected[default]}
 
 
+def test_backslash_escapes_are_read_as_python_decodes_them(spark):
+    points = [*range(0x180), 0x20AC, 0xD7FF, 0xFEFF, 0xFFFE, 0x1F600, 0x10FFFF]
+    valid = ["".join(map(chr, points)).encode("unicode_escape"), b"", b"Caf\xe9 \\\\xe9"]
+    valid.append(rb"\a\b\f\v\'\" \0\60\3518 \xE9\u00E9a")
+    expected = {line: line.decode("unicode_escape") for line in valid} | {
+        rb"\ud83d\uDE00": "😀",
+        rb"\ude00\ud83d \U00110000\Uffffffff": "�� ��",
+        b"C:\\Users\\xy\\u12\\8\\N{BULLET}\\\x85\\": "C:\\Users\\xy\\u12\\8\\N{BULLET}\\\x85\\",
+    }
+    lines = spark.createDataFrame(zip(expected), "line binary")
+    found = lines.select("line", escaped_as_utf8(lines.line).cast("string"))
+    assert dict(found.collect()) == expected
+
+
+def test_compressed_files_are_read_and_a_damaged_one_rejects_only_its_upload(spark, tmp_path):
+    inbox, output = tmp_path / "in", tmp_path / "out"
+    packed = {kind: gzip.compress(text.encode()) for kind, text in small_campaign.FILES.items()}
+    damaged = {
+        "airings": packed["airings"][:-20],
+        "kpi": packed["kpi"][:-8] + bytes(4) + packed["kpi"][-4:],
+        "vehicles": small_campaign.VEHICLES.encode(),
+    }
+    for upload in ("café 50%+", "both", *damaged):
+        (inbox / upload).mkdir(parents=True)
+        for kind in packed:
+            content = (damaged if kind == upload else packed)[kind]
+            (inbox / upload / f"{kind}.csv.gz").write_bytes(content)
+    write_upload(inbox / "both", airings=None, vehicles=None)
+    write_upload(inbox / "bare", kpi=small_campaign.KPI.replace("\n", "\r"))
+    transform_upload_folders(spark, str(inbox), upload_settings("dense"), str(output))
+
+    assert set(map(tuple, read_published(spark, output / "rejected").collect())) == {
+        *((kind, kind, "the compressed file is damaged") for kind in damaged),
+        ("both", "kpi", "there are several such files, among them kpi.csv and kpi.csv.gz"),
+        ("bare", "kpi", "its lines end in CR alone, not in LF or CR LF"),
+    }
+    ((upload, file),) = read_index(output / "matrices")[["upload_id", "file"]].to_numpy()
+    assert upload == "café 50%+"
+    assert without_logs(output / "matrices" / file) == small_campaign.DENSE
+
+
+def test_compressed_lines_keep_their_numbers_bytes_and_charset(spark, tmp_path):
+    lines = [b"caf\xe9 %0200d" % number if number % 7 else b"" for number in range(1, 3001)]
+    (tmp_path / "airings.csv.gz").write_bytes(gzip.compress(b"\r\n".join(lines)))
+    (tmp_path / "kpi.csv").mkdir()
+    (tmp_path / "kpi.csv/part-0.gz").write_bytes(gzip.compress(b"\n".join(lines[:2000])))
+    (tmp_path / "kpi.csv/part-1").write_bytes(b"\n".join(lines[2000:]))
+    for kind in ("airings", "kpi"):
+        (tmp_path / f"{kind}.csv.charset").write_text("latin1")
+    found = read_upload_files(spark, str(tmp_path)).lines.drop("upload_id").collect()
+    assert sorted(found) == [
+        (kind, number, "ISO-8859-1", line)
+        for kind in ("airings", "kpi")
+        for number, line in enumerate(lines, 1)
+    ]
+
+
+def test_an_audience_beyond_64_bits_is_exact_and_stops_no_other_upload(spark, tmp_path):
+    most = 2**63 - 1
+    write_upload(tmp_path / "in" / "good")
+    write_upload(
+        tmp_path / "in" / "huge",
+        airings=small_campaign.AIRINGS + f"2021-01-08,1,1,{most},0,0,Network,30\n" * 2,
+        vehicles=small_campaign.VEHICLES + f"2021-01-08,0,{most},0,0,0,0,0,0\n",
+    )
+    settings = upload_settings("dense", measure="impressions")
+    matrix = transform_upload_folders(spark, str(tmp_path / "in"), settings, str(tmp_path / "out"))
+    last_day = matrix.where("date = '2021-01-08'").select("upload_id", "national_raw", "vod_raw")
+    assert sorted(last_day.collect()) == [("good", 0, 0), ("huge", 2 * most, most)]
+
+
 @pytest.mark.parametrize("configured", [False, True], ids=["one setting", "own configs"])
 def test_conflicting_files_reject_only_their_upload(spark, tmp_path, configured):
     inbox, output = tmp_path / "in", tmp_path / "out"
@@ -165,7 +237,7 @@ def test_files_that_are_not_asked_for_are_never_opened(spark, tmp_path):
     write_upload(tmp_path / "a b")
     # This part would fail any reader, since it is not the compressed file that it claims to be.
     (tmp_path / "c" / "kpi.csv").mkdir(parents=True)
-    (tmp_path / "c" / "kpi.csv" / "part-0.gz").write_text("Date,Sales")
+    (tmp_path / "c" / "kpi.csv" / "part-0.deflate").write_text("Date,Sales")
     lines, _ = read_upload_files(spark, str(tmp_path), only=[("a b", "kpi"), ("c", "airings")])
     assert lines.groupBy(*uploads.FILE_KEYS).count().collect() == [("a b", "kpi", 9)]
 
