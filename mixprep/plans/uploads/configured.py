@@ -37,11 +37,11 @@ def transform_configured_folders(
     headers = materialize(uploads.file_headers(lines))
     settings = materialize(_settings(read_upload_configs(spark, folder), headers))
     headers = headers.join(settings, list(UPLOAD))
-    figures = {
-        "airings": tv_in_both_measures(),
-        "kpi": [F.max(F.try_element_at("outcomes", "kpi_name")).alias("kpi")],
-        "vehicles": [F.max(name).alias(name) for name in VEHICLE_FIGURES],
-    }
+    figures = [
+        *tv_in_both_measures(),
+        F.max(F.try_element_at("outcomes", "kpi_name")).alias("kpi"),
+        *(F.max(name).alias(name) for name in VEHICLE_FIGURES),
+    ]
     days = materialize(record_days(lines, headers, figures, exponents=True, carried=["kpi_name"]))
 
     checks = check_files(headers, days, _needed_headings())

@@ -1,7 +1,5 @@
 """From files to files: turn each upload's three CSV files into one matrix file."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,13 +98,13 @@ def transform_uploads(
     return matrix.drop(*ACTIVE_FLAGS)
 
 
-def matrix_figures(settings: MatrixSettings) -> dict[str, Sequence[Column]]:
-    """For ``record_days``: what a matrix takes from each kind of file."""
-    return {
-        "airings": category_sums(settings.measure, strict_flags=not settings.dense),
-        "kpi": [F.max(F.col("outcomes")[settings.kpi]).alias("kpi")],
-        "vehicles": [F.max(settings.vehicle_column(name)).alias(name) for name in VEHICLES],
-    }
+def matrix_figures(settings: MatrixSettings) -> list[Column]:
+    """For ``record_days``: what a matrix takes from the three kinds of file."""
+    return [
+        *category_sums(settings.measure, strict_flags=not settings.dense),
+        F.max(F.col("outcomes")[settings.kpi]).alias("kpi"),
+        *(F.max(settings.vehicle_column(name)).alias(name) for name in VEHICLES),
+    ]
 
 
 def side_by_side(

@@ -43,32 +43,30 @@ def validate_upload_folders(
 def record_days(
     lines: DataFrame,
     headers: DataFrame,
-    figures: Mapping[str, Sequence[Column]] | None = None,
+    figures: Sequence[Column] = (),
     exponents: bool = False,
     carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Parse every record once and reduce each file to a row per ``date``.
+    """Parse all records in one pass and reduce each file to a row per ``date``.
 
-    The rows carry the counts that ``check_files`` needs, and for each kind of file any further
-    aggregates in ``figures``. Bad and undated records fall under the null date. The other arguments
-    are those of ``parse_records``.
+    The rows carry the counts that ``check_files`` needs, and any further aggregates in ``figures``.
+    Bad and undated records fall under the null date. The other arguments go to ``parse_records``.
 
     The aggregates see audiences as decimals, so that no upload's total can overflow and fail all.
     """
     records = uploads.record_lines(lines, headers)
+    parsed = uploads.parse_records(records, *uploads.LAYOUTS, exponents=exponents, carried=carried)
     bad = F.col("status") == "bad"
-    return stack_tables(
-        uploads.parse_records(records, kind, exponents, carried)
-        .withColumns({name: F.col(name).cast("decimal(19,0)") for name in uploads.audiences(kind)})
-        .groupBy(*uploads.FILE_KEYS, F.col(uploads.date_column(kind)).alias("date"))
+    return (
+        parsed.withColumns({name: F.col(name).cast("decimal(19,0)") for name in uploads.AUDIENCES})
+        .groupBy(*uploads.FILE_KEYS, uploads.record_date().alias("date"))
         .agg(
             F.count("*").alias("record_count"),
             F.count_if(bad).alias("bad_count"),
             F.min("line_no").alias("first_line"),
             F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
-            *(figures or {}).get(kind, ()),
+            *figures,
         )
-        for kind in uploads.LAYOUTS
     )
 
 

@@ -39,15 +39,13 @@ LAYOUTS = {
     },
 }
 
+# The parsed columns that count viewers.
+AUDIENCES = ("impressions", *(f"{name}_impressions" for name in VEHICLES))
 
-def date_column(kind: str) -> str:
-    """The name of the date among the parsed columns of a kind of file."""
-    return next(iter(LAYOUTS[kind]))
 
-
-def audiences(kind: str) -> list[str]:
-    """The names of the counts of viewers among the parsed columns of a kind of file."""
-    return [name for name in LAYOUTS[kind] if name.endswith("impressions")]
+def record_date(kinds: Sequence[str] = tuple(LAYOUTS)) -> Column:
+    """The date among the parsed columns of some kinds of file."""
+    return F.coalesce(*dict.fromkeys(next(iter(LAYOUTS[kind])) for kind in kinds))
 
 
 def needed_headings(kpi: str = "Sales", measure: str = "cost") -> dict[str, list[str]]:
@@ -102,42 +100,43 @@ def record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def parse_records(
-    records: DataFrame, kind: str, exponents: bool = False, carried: Sequence[str] = ()
+    records: DataFrame, *kinds: str, exponents: bool = False, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """Type the ``record_lines`` of one kind of file.
+    """Type the ``record_lines`` of some kinds of file, in one pass.
+
+    The result has the line itself, a ``status`` and the columns of the kinds' ``LAYOUTS``; for KPI
+    files also ``outcomes``, a map from heading to number. Columns of another kind are null.
 
-    The result has the line itself, a ``status`` and the columns of ``LAYOUTS[kind]``; for KPI files
-    also ``outcomes``, a map from heading to number. The status is ``bad`` for broken quoting, a
-    wrong number of fields or an invalid value, and then all values are null. Otherwise it is
-    ``undated`` or ``ok``. With ``exponents``, a number like ``1e+05`` is valid. ``carried`` names
-    further columns of the headers to keep.
+    The status is ``bad`` for broken quoting, a wrong number of fields or an invalid value, and then
+    all values are null. Otherwise it is ``undated`` or ``ok``. With ``exponents``, a number like
+    ``1e+05`` is valid. ``carried`` names further columns of the headers to keep.
     """
-    records = records.where(F.col("file_kind") == kind)
-    steps = _parsing_steps(kind, exponents)
+    records = records.where(F.col("file_kind").isin(*kinds))
+    steps = _parsing_steps(kinds, exponents)
     for step in steps:
         records = records.withColumns(step)
     return records.select(*FILE_KEYS, "line_no", "file_charset", "line_bytes", *carried, *steps[-1])
 
 
 @cache
-def _parsing_steps(kind: str, exponents: bool) -> tuple[Mapping[str, Column], ...]:
+def _parsing_steps(kinds: tuple[str, ...], exponents: bool) -> tuple[Mapping[str, Column], ...]:
     """The columns that lead from a line to its values. Each step builds on the one before it."""
     notation = csv.with_exponents if exponents else lambda parse: parse
-    layout = {name: notation(parse) for name, parse in LAYOUTS[kind].items()}
+    layout = {name: notation(parse) for kind in kinds for name, parse in LAYOUTS[kind].items()}
     texts = {f"{name}_text": csv.unless_missing(F.get("fields", f"{name}_at")) for name in layout}
     values = {
         name: (csv.unescape if parse is csv.parse_text else parse)(F.col(f"{name}_text"))
         for name, parse in layout.items()
     }
     faults = [F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in layout]
-    if kind == "kpi":
-        texts["outcome_texts"] = _outcome_texts()
+    if "kpi" in kinds:
+        texts["outcome_texts"] = F.when(F.col("file_kind") == "kpi", _outcome_texts())
         number = notation(csv.parse_double)
         values["outcomes"] = F.transform_values("outcome_texts", lambda _, text: number(text))
         faults.append(_filled_entries("outcomes") < _filled_entries("outcome_texts"))
 
     misshapen = F.col("fields").isNull() | (F.size("fields") != F.col("field_count"))
-    bad, undated = F.col("bad"), F.col(date_column(kind)).isNull()
+    bad, undated = F.col("bad"), record_date(kinds).isNull()
     status = F.when(bad, "bad").when(undated, "undated").otherwise("ok")
     return (
         {"text": csv.decode_line(F.col("line_bytes"), F.col("file_charset"))},
@@ -152,9 +151,11 @@ def _parsing_steps(kind: str, exponents: bool) -> tuple[Mapping[str, Column], ..
 @cache
 def _column_places() -> Mapping[str, Column]:
     """What is looked up in a header once per file rather than once per line."""
-    known = dict.fromkeys(name for layout in LAYOUTS.values() for name in layout)
-    places = {f"{name}_at": _place_of(F.lit(heading(name))) for name in known}
-    return {"field_count": F.size("headings"), **places}
+    places = {"field_count": F.size("headings")}
+    for name in dict.fromkeys(name for layout in LAYOUTS.values() for name in layout):
+        is_known = F.col("file_kind").isin([kind for kind in LAYOUTS if name in LAYOUTS[kind]])
+        places[f"{name}_at"] = F.when(is_known, _place_of(F.lit(heading(name))))
+    return places
 
 
 def _place_of(name: Column) -> Column:

@@ -13,6 +13,8 @@ from mixprep.functions.csv_fields import decode_line, escaped_as_utf8
 from mixprep.plans.uploads.configured import transform_configured_folders
 from mixprep.plans.uploads.loading import load_kpi_csv, read_load
 from mixprep.plans.uploads.matrices import transform_upload_folders, upload_settings
+from mixprep.plans.uploads.validation import record_days
+from mixprep.session import materialize
 from mixprep.sources import uploads
 from mixprep.sources.published import read_published
 from mixprep.sources.upload_folders import CHARSETS, FILE_NAMES, read_upload_files
@@ -146,6 +148,20 @@ def test_compressed_lines_keep_their_numbers_bytes_and_charset(spark, tmp_path):
     ]
 
 
+def test_all_kinds_are_parsed_in_one_scan_and_each_by_its_own_columns(spark, tmp_path):
+    write_upload(
+        tmp_path,
+        airings="Date,Airing_Date,VOD_Spend\nsoon,2021-01-02,much",
+        kpi="Date,Impressions,Airing_Date\n2021-01-03,0.5,7",
+        vehicles="Airing_Date,Date,Airing_Cost\n2020-01-01,2021-01-04,free",
+    )
+    lines = read_upload_files(spark, str(tmp_path)).lines
+    days = record_days(lines, materialize(uploads.file_headers(lines)))
+    assert days._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    found = sorted((row.file_kind, row.date.day, row.bad_count) for row in days.collect())
+    assert found == [("airings", 2, 0), ("kpi", 3, 0), ("vehicles", 4, 0)]
+
+
 def test_an_audience_beyond_64_bits_is_exact_and_stops_no_other_upload(spark, tmp_path):
     most = 2**63 - 1
     write_upload(tmp_path / "in" / "good")
