@@ -12,7 +12,7 @@ keeps the work linear when a large share of the table are close copies of one ve
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -176,13 +176,14 @@ def _search(classes: DataFrame, threshold: float, settings: PivotSettings) -> Da
         for start, size in zip(offsets, np.diff(offsets)):
             if size > 1:
                 tile = tiles.slice(start, size)
-                pairs = _candidates(tile, settings.min_shared)
+                pairs = _candidates(tile, settings.posted, settings.min_shared)
                 found.append(_summary(tile, *_verified(tile, *pairs, threshold)))
         yield pa.record_batch(list(np.hstack(found)), ["node", "other", "partners"])
 
-    postings = with_lists(signed, settings.posted, settings.list_rows).select(
+    listed = with_lists(signed, settings.posted, settings.min_shared, settings.list_rows)
+    postings = listed.select(*signed.columns, F.explode("lists").alias("name")).select(
         "*",
-        F.explode("lists").alias("list"),
+        F.xxhash64("name").alias("list"),
         (~F.col("core")).alias("stored"),
         F.lit(True).alias("probing"),
     )
@@ -242,23 +243,24 @@ def _nearest_pivots(
     return nearest, closeness
 
 
-def _candidates(tile: pa.RecordBatch, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row pairs of a tile that share enough pivots and meet in no list with a lesser hash."""
+def _candidates(
+    tile: pa.RecordBatch, posted: int, min_shared: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row pairs of a tile that share enough pivots and meet in no list with a lesser name."""
     signatures = list_view(tile["signature"])[0].reshape(len(tile), -1)
     stored, probing = (np.flatnonzero(tile[role]) for role in ("stored", "probing"))
 
-    def shared(keys: np.ndarray, below: float) -> np.ndarray:
+    def shared(keys: np.ndarray, below: float, besides: Sequence[int] = ()) -> np.ndarray:
         present, local = np.unique(keys, return_inverse=True)
         has = np.zeros((len(present), len(probing)), np.uint8)
         has[local[probing], np.arange(len(probing))[:, None]] = 1
-        has[present >= below] = 0
+        has[(present >= below) | (present[:, None] == besides).any(axis=1)] = 0
         return has[local[stored]].sum(axis=1, dtype=np.uint8)
 
-    (hashes, offsets), this_list = list_view(tile["lists"]), tile["list"][0].as_py()
-    counts, nodes = np.diff(offsets), tile["node"].to_numpy()
-    lists = np.full((len(tile), counts.max()), this_list)
-    lists[np.arange(counts.max()) < counts[:, None]] = np.minimum(hashes, this_list)
-    met_before = shared(lists, this_list) > 0
+    name, nodes = tile["name"][0].as_py(), tile["node"].to_numpy()
+    met_before = shared(signatures[:, :posted], name[0]) > 0
+    if len(name) > 1:
+        met_before |= shared(signatures, name[-1], besides=name) > 0
     enough = shared(signatures, math.inf) >= min(min_shared, signatures.shape[1])
     # Two stored vectors meet in both roles, but a core member only ever probes.
     in_turn = (nodes[stored, None] < nodes[probing]) | np.asarray(tile["core"])[probing]

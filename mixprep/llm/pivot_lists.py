@@ -1,9 +1,11 @@
 """The inverted lists of the pivot index, which stay short when the table outgrows the pivots.
 
-A list is named by a set of pivots. At first a vector is in the lists of its few nearest pivots. A
-long list is then replaced by finer ones: each member goes on to the lists that add one more of its
-nearest pivots to the name. With every such step it may choose among one pivot more, so that near
-copies still meet although they rank the pivots a little differently.
+A list is named by a sequence of pivots. At first a vector is in the lists of its few nearest ones.
+A long list is then replaced by finer ones, whose names add further pivots in ascending order.
+
+A split parts no candidates. They share several pivots, so the least one that is not yet in the name
+is followed by the others in both signatures. Each member goes on under every pivot for which that
+can hold (prefix filtering). Which lists are split therefore changes the work, but never the links.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,27 +14,29 @@ from pyspark.sql import functions as F
 from mixprep.operators.joins import lookup_join
 from mixprep.session import materialize
 
-# The most pivots in a name. A thousand pivots give forty billion names of this length.
+# The most pivots in a name. A thousand pivots give over a hundred billion such names.
 MAX_NAME_LENGTH = 4
 
 _LIST = ("label", "width", "name")
 
 
-def with_lists(signed: DataFrame, posted: int, list_rows: int) -> DataFrame:
-    """Add ``lists``, the hashes of the names of all lists that a vector is in.
+def with_lists(signed: DataFrame, posted: int, min_shared: int, list_rows: int) -> DataFrame:
+    """Add ``lists``, the names of all lists that a vector is in.
 
     Args:
         signed: A stored table with ``node``, ``label``, ``width``, ``signature`` and ``core``.
         posted: In how many lists a vector is at first.
-        list_rows: A list with more vectors outside the cores is split, if that saves comparisons.
-            It does not for a crowd of near copies, which would only be repeated in each part.
+        min_shared: Members of a list that share this many pivots also meet in one of its parts.
+        list_rows: A longer list is split, if over half so many lie outside the cores and its parts
+            average under half its length. They do not for a crowd of near copies, which is in each.
     """
     names = F.transform(F.slice("signature", 1, posted), lambda pivot: F.array(pivot))
     light = signed.select("node", "label", "width", "signature", "core")
     entries = unsplit = light.withColumn("name", F.explode(names))
+    is_long = (F.col("members") > list_rows) & (2 * F.col("outside") > list_rows)
     for length in range(1, MAX_NAME_LENGTH):
-        finer = _finer_names(posted + length)
-        long = _sizes(entries.where(F.size("name") == length)).where(F.col("outside") > list_rows)
+        finer = _finer_names(length, min_shared)
+        long = _sizes(entries.where(F.size("name") == length)).where(is_long)
         if (long := materialize(long)).count() == 0:
             break
         split = _worth_splitting(entries, long, finer)
@@ -40,28 +44,37 @@ def with_lists(signed: DataFrame, posted: int, list_rows: int) -> DataFrame:
             break
         chosen = F.when(F.isnull("pairs"), F.array("name")).otherwise(finer)
         marked = lookup_join(entries, split, _LIST, spread_by="node", how="left")
-        entries = materialize(marked.withColumn("name", F.explode(chosen)).drop("pairs").distinct())
+        entries = materialize(marked.withColumn("name", F.explode(chosen)).drop("pairs"))
     if entries is unsplit:
-        return signed.withColumn("lists", F.transform(names, lambda name: F.xxhash64(name)))
-    lists = entries.groupBy("node").agg(F.collect_list(F.xxhash64("name")).alias("lists"))
+        return signed.withColumn("lists", names)
+    lists = entries.groupBy("node").agg(F.collect_list("name").alias("lists"))
     return materialize(signed.join(lists, "node"))
 
 
-def _finer_names(nearest: int) -> Column:
-    further = F.array_except(F.slice("signature", 1, nearest), "name")
-    return F.transform(further, lambda pivot: F.sort_array(F.array_append("name", pivot)))
+def _finer_names(length: int, min_shared: int) -> Column:
+    """The parts of a list that a member goes to. A name with all the shared pivots has no finer."""
+    further = F.sort_array(F.array_except("signature", "name"))
+    if length > 1:
+        further = F.filter(further, lambda pivot: pivot > F.element_at("name", -1))
+    lacking = F.least(F.lit(min_shared), F.size("signature")) - length
+    prefix = F.slice(further, 1, F.greatest(F.size(further) - lacking + 1, F.lit(0)))
+    finer = F.transform(prefix, lambda pivot: F.array_append("name", pivot))
+    return F.when(lacking > 0, finer).otherwise(F.array("name"))
 
 
 def _sizes(entries: DataFrame, *further_keys: str) -> DataFrame:
-    """Per list, the vectors ``outside`` the cores and the ``pairs`` that they are part of."""
-    outside = F.count_if(~F.col("core"))
-    pairs = (outside.cast("double") * F.count("*")).alias("pairs")
-    return entries.groupBy(*_LIST, *further_keys).agg(outside.alias("outside"), pairs)
+    """Per list, its ``members``, those ``outside`` the cores, and the ``pairs`` with the latter."""
+    members, outside = F.count("*"), F.count_if(~F.col("core"))
+    pairs = (outside.cast("double") * members).alias("pairs")
+    sizes = members.alias("members"), outside.alias("outside"), pairs
+    return entries.groupBy(*_LIST, *further_keys).agg(*sizes)
 
 
 def _worth_splitting(entries: DataFrame, long: DataFrame, finer: Column) -> DataFrame:
-    before = long.select(*_LIST, F.col("pairs").alias("before"))
+    before = long.select(*_LIST, F.col("members").alias("before"))
     members = lookup_join(entries, before, _LIST, spread_by="node")
     parts = _sizes(members.withColumn("part", F.explode(finer)), "before", "part")
-    after = parts.groupBy(*_LIST, "before").agg(F.sum("pairs").alias("pairs"))
-    return materialize(after.where(F.col("pairs") < F.col("before")).drop("before"))
+    sums = (F.sum(name).alias(name) for name in ("pairs", "outside"))
+    after = parts.groupBy(*_LIST, "before").agg(*sums)
+    halved = 2 * F.col("pairs") < F.col("before") * F.col("outside")
+    return materialize(after.where(halved).select(*_LIST, "pairs"))

@@ -90,6 +90,16 @@ def test_lists_stay_short_when_the_table_outgrows_its_pivots(spark, postings):
     assert postings[0].groupby("list").size().max() <= 101
 
 
+@pytest.mark.parametrize("min_shared", [2, 4])
+def test_splitting_lists_changes_no_link(spark, postings, min_shared):
+    frame, found = frame_of(spark, at_the_threshold(400, 3, 64)), []
+    for list_rows in (1_200, 5):
+        settings = PivotSettings(6, 1, min_shared, max_pivots=24, list_rows=list_rows)
+        found.append(sorted(embedding_components(frame, settings=settings).collect()))
+    assert postings[1]["list"].nunique() > postings[0]["list"].nunique()
+    assert found[1] == found[0]
+
+
 def test_a_row_of_another_width_changes_nothing_for_the_others(spark, postings, monkeypatch):
     rng = np.random.default_rng(3)
     vectors = np.vstack([clustered_vectors(rng, 1, 200, 0.002), clustered_vectors(rng, 200, 1, 0)])
