@@ -7,6 +7,11 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
+def without_globbing(path: str) -> str:
+    """The glob pattern that matches only ``path``."""
+    return "".join(f"\\{sign}" if sign in "*?[]{}\\" else sign for sign in path)
+
+
 class Folder:
     """The few operations that publishing needs, on names below one folder."""
 
@@ -35,8 +40,7 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         prefix = self._root.toString()
-        literal = "".join(f"\\{sign}" if sign in "*?[]{}\\" else sign for sign in prefix)
-        found = self._files.globStatus(self._new_path(f"{literal}/{pattern}"))
+        found = self._files.globStatus(self._new_path(f"{without_globbing(prefix)}/{pattern}"))
         if not found:
             return []
         # One text for the whole listing spares a call into the JVM for every name.

@@ -12,7 +12,6 @@ Any of these may also come in parts, as Spark writes it: ``upload_id=acme/name=k
 A file that cannot be used is reported as a row, so that it stops no other upload.
 """
 
-import re
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from mixprep.functions import csv_fields as csv
 from mixprep.functions.numbers import or_zero
 from mixprep.operators.joins import lookup_join
-from mixprep.session import materialize, work_folder
+from mixprep.session import many_small_files, materialize, work_folder
 from mixprep.settings import require_choice
 from mixprep.sources.gzip_lines import GZIP_SUFFIX, gzip_lines
 from mixprep.sources.published import publish_table
@@ -53,6 +52,10 @@ _KINDS = {name: kind for kind, names in FILE_NAMES.items() for name in names}
 _KINDS |= {name + GZIP_SUFFIX: kind for name, kind in _KINDS.items()}
 _UPLOAD_NAMES = [name + suffix for name in _KINDS for suffix in ("", CHARSET_SUFFIX)]
 
+# What a line says of its origin. All else is worked out from the path once per split.
+_SPLIT = ("file_kind", "declares", "path", "split")
+_SCANNED_PATH = "_metadata.file_path"
+
 
 class UploadFiles(NamedTuple):
     """What a folder of uploads holds.
@@ -68,7 +71,7 @@ class UploadFiles(NamedTuple):
 
 def read_upload_files(
     spark: SparkSession,
-    folder: str,
+    folder: str | list[str],
     charset: str | None = "UTF-8",
     only: Collection[tuple[str, str]] | None = None,
 ) -> UploadFiles:
@@ -83,24 +86,26 @@ def read_upload_files(
 
     Args:
         spark: The session.
-        folder: Where the uploads' folders are.
+        folder: Where the uploads' folders are, or several such places. No other is listed.
         charset: That of the files that declare none. If it is None, a line of such a file is
             Latin-1 where it is not UTF-8.
         only: Pairs of ``upload_id`` and ``file_kind``. No other file is opened.
     """
     if charset is not None:
         require_choice("charset", charset, CHARSETS)
-    found, line = _raw_lines(spark, folder, only), F.col("value")
+    line = F.col("value")
     end = F.length(line) - F.endswith(line, F.lit(b"\r")).cast("int")
-    unnumbered = found.select(
-        *found.drop("value").columns,
-        F.monotonically_increasing_id().alias("position"),
-        F.substr(line, F.lit(1), end).alias("line_bytes"),
-    )
-    stored = publish_table(unnumbered, work_folder(spark, "upload-lines"), "file_kind")
+    with many_small_files(spark):
+        unnumbered = _raw_lines(spark, folder, only).select(
+            *_SPLIT,
+            F.monotonically_increasing_id().alias("position"),
+            F.substr(line, F.lit(1), end).alias("line_bytes"),
+        )
+        stored = publish_table(unnumbered, work_folder(spark, "upload-lines"), "file_kind")
     splits = materialize(_splits(stored))
 
-    usable = splits.where(F.isnull("reason")).select("path", "split", "shift", "declared")
+    readable = splits.where(F.isnull("reason"))
+    usable = readable.select("path", "split", "upload_id", "shift", "declared")
     is_utf8 = F.is_valid_utf8(F.col("line_bytes").cast("string"))
     undeclared = F.lit(charset or F.when(is_utf8, "UTF-8").otherwise(csv.LATIN_1))
     chosen = F.coalesce("declared", undeclared)
@@ -114,13 +119,13 @@ def read_upload_files(
     return UploadFiles(lines, splits.select(*FILE_KEYS, "reason").dropna().distinct())
 
 
-def named_upload_files(scan: DataFrame) -> DataFrame:
+def named_upload_files(scan: DataFrame, path: str = _SCANNED_PATH) -> DataFrame:
     """Of a batch or streaming scan of files, the rows from CSV files and their declarations.
 
     They get the ``upload_id``, ``file_kind`` and ``name`` of the CSV file, the ``folder`` that it
     lies in, and ``declares``, which is true for the rows of a declaration.
     """
-    named = _with_names(scan, _UPLOAD_NAMES)
+    named = _with_names(scan, _UPLOAD_NAMES, path)
     name = F.replace("name", F.lit(CHARSET_SUFFIX))
     declares = F.col("name").endswith(CHARSET_SUFFIX)
     return named.withColumns({"name": name, "declares": declares, "file_kind": _map(_KINDS)[name]})
@@ -129,26 +134,34 @@ def named_upload_files(scan: DataFrame) -> DataFrame:
 def read_upload_configs(spark: SparkSession, folder: str) -> DataFrame:
     """``upload_id`` and ``config_json`` of the files below ``folder`` with ``CONFIG_NAMES``."""
     text = csv.without_byte_order_mark(F.col("value").cast("binary")).cast("string")
-    files = spark.read.text(folder, recursiveFileLookup=True, wholetext=True)
-    return _with_names(files, CONFIG_NAMES).select("upload_id", text.alias("config_json"))
+    with many_small_files(spark):
+        files = spark.read.text(folder, recursiveFileLookup=True, wholetext=True)
+        configs = _with_names(files, CONFIG_NAMES, _SCANNED_PATH)
+        return materialize(configs.select("upload_id", text.alias("config_json")))
 
 
 def _raw_lines(
-    spark: SparkSession, folder: str, only: Collection[tuple[str, str]] | None
+    spark: SparkSession, folder: str | list[str], only: Collection[tuple[str, str]] | None
 ) -> DataFrame:
-    """The bytes of each line as ``value``, with its ``split`` and its file's names and path."""
+    """The bytes of each line as ``value``, beside the columns of its ``_SPLIT``."""
+    path, split = F.col(_SCANNED_PATH), F.col("_metadata.file_block_start")
+    compressed = path.endswith(GZIP_SUFFIX)
 
-    def wanted(scan: DataFrame, compressed: bool) -> DataFrame:
-        path, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        rows = named_upload_files(scan).where(path.endswith(GZIP_SUFFIX) == compressed)
+    def wanted(scan: DataFrame) -> DataFrame:
+        rows = named_upload_files(scan)
         if only is not None:
-            rows = rows.where(F.concat_ws("/", *FILE_KEYS).isin(["/".join(pair) for pair in only]))
+            # One text for all pairs spares a call into the JVM for each.
+            pairs = ", ".join(f"X'{'/'.join(pair).encode().hex()}'" for pair in only) or "X''"
+            rows = rows.where(f"binary(concat_ws('/', {', '.join(FILE_KEYS)})) IN ({pairs})")
         return rows.withColumns({"path": path, "split": split})
 
-    plain = wanted(spark.read.text(folder, recursiveFileLookup=True, lineSep="\n"), False)
+    texts = spark.read.text(folder, recursiveFileLookup=True, lineSep="\n")
+    plain = wanted(texts.where(~compressed)).select(*_SPLIT, F.col("value").cast("binary"))
+    # The first listing tells whether there is anything for a second one to find.
+    if texts.where(compressed).rdd.getNumPartitions() == 0:
+        return plain
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    unpacked = gzip_lines(wanted(listing, True).select(*plain.drop("value").columns))
-    return plain.withColumn("value", F.col("value").cast("binary")).unionByName(unpacked)
+    return plain.unionByName(gzip_lines(wanted(listing.where(compressed)).select(*_SPLIT)))
 
 
 def _splits(lines: DataFrame) -> DataFrame:
@@ -156,13 +169,14 @@ def _splits(lines: DataFrame) -> DataFrame:
     text = F.make_valid_utf8(F.col("line_bytes").cast("string"))
     spelling = F.nullif(F.regexp_replace(F.lower(text), "[^a-z0-9]", ""), F.lit(""))
     declaration = F.when(F.col("declares"), spelling).alias("declaration")
-    identity = (*FILE_KEYS, "folder", "name", "declares", "path", "split")
-    counted = lines.groupBy(*identity, declaration).agg(
+    sizes = lines.groupBy(*_SPLIT, declaration).agg(
         F.count_if(~F.col("declares")).alias("line_count"),
         F.min("position").alias("first"),
         F.bool_or(F.isnull("line_bytes")).alias("damaged"),
         F.bool_or(F.contains("line_bytes", F.lit(b"\r"))).alias("has_cr"),
     )
+    # Once these are stored, Spark cannot move the work on their paths down to every line.
+    counted = named_upload_files(materialize(sizes), "path")
 
     of_a_kind = Window.partitionBy(*FILE_KEYS)
     earlier = of_a_kind.orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
@@ -186,17 +200,23 @@ def _splits(lines: DataFrame) -> DataFrame:
     return described.where(~F.col("declares"))
 
 
-def _with_names(scan: DataFrame, names: Collection[str]) -> DataFrame:
+def _with_names(scan: DataFrame, names: Collection[str], path: str) -> DataFrame:
     """The rows from files with these ``names``, with ``upload_id``, ``folder`` and ``name``."""
-    place = f"(.*/(?:upload_id=)?([^/]+))/(?:name=)?({'|'.join(map(re.escape, names))})"
-    folder, upload, name = (
-        F.regexp_extract("_metadata.file_path", f"{place}(?:/part-[^/]*)?$", group)
-        for group in (1, 2, 3)
-    )
+    # The name is needed for every line, so it is found without a regular expression.
+    is_part = F.substring_index(path, "/", -1).startswith("part-")
+
+    def from_end(place: int) -> Column:
+        whole, part = (F.substring_index(path, "/", -count) for count in (place, place + 1))
+        return F.substring_index(F.when(is_part, part).otherwise(whole), "/", 1)
+
+    entry, parent = from_end(1), from_end(2)
+    upload = F.regexp_replace(parent, "^upload_id=(?=.)", "")
+    folder = F.regexp_extract(path, "^(.*?)/[^/]+(?:/part-[^/]*)?$", 1)
     # The path is a URI, in which a plus is itself and not a space.
     upload_id = F.url_decode(F.replace(upload, F.lit("+"), F.lit("%2B")))
-    columns = {"upload_id": upload_id, "folder": folder, "name": name}
-    return scan.where(name != "").withColumns(columns)
+    columns = {"upload_id": upload_id, "folder": folder, "name": F.substring_index(entry, "=", -1)}
+    spellings = [prefix + name for name in names for prefix in ("", "name=")]
+    return scan.where(entry.isin(spellings) & (parent != "")).withColumns(columns)
 
 
 def _map(entries: dict[str, str]) -> Column:

@@ -4,16 +4,17 @@ The inbox is laid out as ``mixprep.sources.upload_folders`` describes. The job's
 
 - ``matrices/upload_id=<id>.csv``: the matrix of every published upload, always whole;
 - ``status``: a table with each upload's status and reasons;
-- ``files``: a table with what each landed file said, reduced to a figure per day;
+- ``files``: a table with where each landed file lay and what it said, reduced to a figure per day;
 - ``withdrawn``: the matrices of uploads that were published and later rejected.
 
 A file is parsed in the batch in which it lands, and again only if a rival, a further part or its
-charset follows. So a batch's work follows its own files, and the result does not depend on the
-order of arrival.
+charset follows. Only the folders of those files are listed for it. So a batch's work follows its
+own files, and the result does not depend on the order of arrival.
 """
 
 import json
 from dataclasses import asdict
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,10 @@ from mixprep.plans.uploads.matrices import (
     upload_settings,
 )
 from mixprep.plans.uploads.validation import check_files, file_problem, record_days
-from mixprep.session import materialize
+from mixprep.session import limit_listing_tasks, many_small_files, materialize
 from mixprep.settings import MatrixSettings
 from mixprep.sources import uploads
-from mixprep.sources.file_system import Folder
+from mixprep.sources.file_system import Folder, without_globbing
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.matrix_files import file_name, matrix_fields, matrix_texts
 from mixprep.sources.plain_files import PlainFiles
@@ -62,8 +63,18 @@ class UploadDesk:
     def has_read(self, batch: str) -> bool:
         return self._files.has_batch(batch)
 
-    def take_in(self, landed: UploadFiles, batch: str) -> None:
-        """Check the files of a batch and store all that a matrix will need of them."""
+    def places(self, landed: DataFrame) -> DataFrame:
+        """For each upload and kind in ``landed``, the ``folders`` where such a file has lain."""
+        keys = list(uploads.FILE_KEYS)
+        seen = materialize(landed.distinct())
+        if self._files.exists():
+            earlier = self._files.read(F.broadcast(seen.select(*keys)))
+            if "folders" in earlier.columns:
+                seen = seen.unionByName(earlier.select(*keys, F.explode("folders").alias("folder")))
+        return materialize(seen.groupBy(*keys).agg(F.collect_set("folder").alias("folders")))
+
+    def take_in(self, landed: UploadFiles, places: DataFrame, batch: str) -> None:
+        """Check the files of a batch and store their ``places`` and all that a matrix will need."""
         keys, settings = list(uploads.FILE_KEYS), self._settings
         headers = materialize(uploads.file_headers(landed.lines))
         days = materialize(record_days(landed.lines, headers, matrix_figures(settings)))
@@ -75,7 +86,8 @@ class UploadDesk:
         outcomes = F.array_sort(F.array_except("headings", F.lit(["Date"])))
         present = checks.join(headers.drop("header_line"), keys).join(nested, keys, "left")
         said = {"reason": file_problem(), "outcomes": F.when(has_outcomes, outcomes)}
-        self._files.upsert(stack_tables([present.withColumns(said), landed.problems]), batch)
+        files = stack_tables([present.withColumns(said), landed.problems])
+        self._files.upsert(files.join(F.broadcast(places), keys, "left"), batch)
 
     def settle(self, batch: str) -> None:
         """Decide on the uploads that got a file in ``batch``, and publish or withdraw matrices.
@@ -154,6 +166,9 @@ def watch_inbox(
     or an upload. It may be archived once its batch is done, and is then no rival to a later file of
     its kind under another name, which takes its place.
 
+    Spark lists the inbox in the background under the session's settings, so this calls
+    ``limit_listing_tasks``. Otherwise every landed file would cost a task.
+
     Args:
         spark: The session.
         inbox: Where the uploads' folders appear.
@@ -164,19 +179,29 @@ def watch_inbox(
     """
     _require_same_settings(Folder(spark, folder), {**asdict(settings), "charset": charset})
     desk = UploadDesk(spark, folder, settings)
+    limit_listing_tasks(spark)
+
+    def read(places: DataFrame) -> UploadFiles:
+        # A batch has a bounded number of files.
+        rows, exists = places.collect(), Folder(spark, inbox).exists
+        folders = sorted({unquote(uri) for row in rows for uri in row.folders})
+        remaining = [without_globbing(path) for path in folders if exists(path)]
+        return read_upload_files(spark, remaining, charset, only=[row[:2] for row in rows])
 
     def apply(landed: DataFrame, batch_id: int) -> None:
         batch = str(batch_id)
-        if not desk.has_read(batch):
-            kinds = landed.distinct().collect()
-            desk.take_in(read_upload_files(spark, inbox, charset, only=kinds), batch)
-        desk.settle(batch)
+        with many_small_files(spark):
+            if not desk.has_read(batch):
+                places = desk.places(landed)
+                desk.take_in(read(places), places, batch)
+            desk.settle(batch)
 
     # The stream only announces files. They are read in splits, which this source cannot do.
     reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_AGE)
-    files = reader.load(inbox, "binaryFile", _LISTING, recursiveFileLookup=True)
-    writer = named_upload_files(files).select(*uploads.FILE_KEYS).writeStream.foreachBatch(apply)
-    return StreamJob(spark, folder, writer, desk.status)
+    with many_small_files(spark):
+        files = reader.load(inbox, "binaryFile", _LISTING, recursiveFileLookup=True)
+    announced = named_upload_files(files).select(*uploads.FILE_KEYS, "folder")
+    return StreamJob(spark, folder, announced.writeStream.foreachBatch(apply), desk.status)
 
 
 def matrix_path() -> Column:

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from mixprep.cli import main
 from mixprep.plans.uploads.matrices import upload_settings
+from mixprep.sources.upload_folders import read_upload_files
 from mixprep.streaming.inbox import watch_inbox, with_control_totals
 from tests.small_campaign import AIRINGS, DENSE, FILES, KPI, SPARSE, without_logs, write_upload
 from tests.support import stopped_before_the_manifest
@@ -92,6 +93,27 @@ def test_a_second_file_of_a_kind_withdraws_only_that_matrix(spark, tmp_path, mon
     assert without_logs(tmp_path / "out/withdrawn/batch-1/upload_id=acme.csv") == DENSE
 
 
+def test_a_batch_lists_only_the_folders_of_its_own_files(spark, tmp_path, monkeypatch):
+    inbox, listed, odd = tmp_path / "in", [], "café [50%+]"
+
+    def noting(session, folders, *arguments, **options):
+        listed.append([folder.rpartition("/in/")[2] for folder in folders])
+        return read_upload_files(session, folders, *arguments, **options)
+
+    monkeypatch.setattr("mixprep.streaming.inbox.read_upload_files", noting)
+    for upload in ("acme", "bolt", odd):
+        write_upload(inbox / "east" / upload)
+    assert {row[0] for row in catch_up(spark, tmp_path).values()} == {"published"}
+
+    # A file in another folder is still a rival, unless it has been archived.
+    (inbox / "east" / "bolt").rename(tmp_path / "archive")
+    for upload in ("acme", "bolt"):
+        write_upload(inbox / "west" / upload, airings=None, vehicles=None)
+    status = {upload: row[0] for upload, row in catch_up(spark, tmp_path).items()}
+    assert status == {"acme": "rejected", "bolt": "published", odd: "published"}
+    assert listed[1] == ["east/acme", "west/acme", "west/bolt"]
+
+
 def test_a_charset_counts_whether_it_lands_before_or_after_its_file(spark, tmp_path):
     inbox, latin = tmp_path / "in", KPI.replace("Visits", "Café").encode("latin-1")
     write_upload(inbox / "late", kpi=latin)
