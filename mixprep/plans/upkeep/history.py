@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixprep.operators.arrivals import arrival_periods
@@ -11,7 +11,7 @@ from mixprep.operators.joins import broadcast_if_small
 from mixprep.operators.running import with_earlier_max, with_earlier_sum
 from mixprep.plans.upkeep.corrections import CHANGE_TYPES
 from mixprep.session import materialize, work_folder
-from mixprep.sources.keyed_table import InsertOnlyTable, KeyedTable, row_changes
+from mixprep.sources.keyed_table import CHANGE_TYPE, PART, InsertOnlyTable, KeyedTable, row_changes
 from mixprep.sources.tables import read_table
 from mixprep.vocabulary import SPOT_COLUMNS
 
@@ -20,6 +20,9 @@ _SPOT = ["airing_id"]
 # What decides between a spot's events, most important first. Any correction outranks the log.
 _RANK = ("is_correction", "correction_id", "received_at")
 
+# A spot with more events than this is not worked through in one task.
+MAX_SHORT_TIMELINE = 10_000
+
 
 def spot_events(airings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Logged versions and valid corrections, with the ``state`` that each sets; null to cancel."""
@@ -71,6 +74,26 @@ def periods(events: DataFrame) -> DataFrame:
     )
 
 
+def _short_periods(gathered: DataFrame) -> DataFrame:
+    """The ``periods`` of spots whose events lie together in one ``PART``, without any shuffle."""
+    timeline = Window.partitionBy(*_SPOT, PART).orderBy("received_at")
+    # Events of the same moment see each other, so only the first of them can be a change.
+    state = F.max(F.struct(*_RANK, "state")).over(timeline)["state"]
+    return (
+        gathered.select(*_SPOT, PART, "received_at", state.alias("state"))
+        .withColumn("before", F.lag("state").over(timeline))
+        .where(~F.col("before").eqNullSafe(F.col("state")))
+        .select(
+            "*",
+            F.count("state").over(timeline).cast("int").alias("version_no"),
+            F.col("received_at").alias("valid_from"),
+            F.lead("received_at").over(timeline).alias("valid_to"),
+        )
+        .where(F.isnotnull("state"))
+        .select(*_SPOT, "version_no", "valid_from", "valid_to", "state.*", PART)
+    )
+
+
 class SpotHistory:
     """The stored ``periods`` of all spots. An update rebuilds only the spots with new events."""
 
@@ -97,12 +120,27 @@ class SpotHistory:
     def _rebuild(self, batch: str | None) -> None:
         if batch is None or self._periods.has_batch(batch):
             return
+        table, events = self._periods, self._events.inserted(batch)
+        spots = broadcast_if_small(materialize(self._known_or_busy(events)))
+        rebuilt = periods(self._events.read(spots))
+        if table.exists():
+            changes = row_changes(table.read(spots), rebuilt, table.keys)
+        else:
+            changes = rebuilt.withColumn(CHANGE_TYPE, F.lit("inserted"))
+        # Most spots are new and have few events. The shuffle that stores them is all they need.
+        others = table.gather(events.join(spots, _SPOT, "left_anti"), _SPOT, events.count())
+        added = _short_periods(others).withColumn(CHANGE_TYPE, F.lit("inserted"))
+        table.merge(table.gather(changes).unionByName(added), batch)
+
+    def _known_or_busy(self, new_events: DataFrame) -> DataFrame:
+        """Those spots of the last batch that have earlier events too, or very many."""
+        counts = new_events.groupBy(*_SPOT).agg(F.count("*").alias("new"))
+        is_busy = F.col("new") > MAX_SHORT_TIMELINE
         if not self._periods.exists():
-            self._periods.upsert(periods(self._events.read()), batch)
-            return
-        spots = broadcast_if_small(self._events.inserted(batch).select(*_SPOT).distinct())
-        old, new = self._periods.read(spots), periods(self._events.read(spots))
-        self._periods.merge(row_changes(old, new, self._periods.keys), batch)
+            return counts.where(is_busy).select(*_SPOT)
+        stored = self._events.read(broadcast_if_small(new_events.select(*_SPOT)))
+        both = stored.groupBy(*_SPOT).count().join(counts, _SPOT)
+        return both.where(is_busy | (F.col("count") > F.col("new"))).select(*_SPOT)
 
 
 def airing_history(

@@ -97,11 +97,12 @@ class PublishedFolder:
         label: str = WHOLE,
         partition_by: Sequence[str] = (),
         describe: Callable[[Version], Mapping[str, Any]] = lambda version: {},
+        compression: str | None = None,
     ) -> Version:
         """Save ``rows`` as Parquet. Once they are written, ``describe`` adds to their manifest."""
 
         def save(version: Version) -> dict[str, Any]:
-            rows.write.partitionBy(*partition_by).parquet(version.path)
+            rows.write.partitionBy(*partition_by).parquet(version.path, compression=compression)
             return {**describe(version), "schema": rows.schema.jsonValue()}
 
         return self._publish(save, label)

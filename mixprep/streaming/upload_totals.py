@@ -58,7 +58,8 @@ def stream_csv_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _headers_for(lines: DataFrame, known: InsertOnlyTable, batch: str) -> DataFrame:
     """The headers of the files in a batch. A file that is not known yet starts with its header."""
-    known.insert(uploads.file_headers(lines), batch)
+    with cached(uploads.file_headers(lines)) as headers:
+        known.insert(headers, batch)
     return known.read(lines.select(*known.keys).distinct())
 
 
