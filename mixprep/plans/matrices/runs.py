@@ -11,6 +11,7 @@ from mixprep.functions.numbers import finite
 from mixprep.operators.daily import current_kpi, current_vehicles, line_up, per_day
 from mixprep.operators.joins import DAYS_PER_SERIES, salted_join
 from mixprep.operators.matrix import LAYOUT_COLUMNS, assemble_matrix
+from mixprep.operators.partitions import sized_partitions, spread
 from mixprep.session import materialize, work_folder
 from mixprep.settings import MatrixSettings
 from mixprep.sources.matrix_files import write_matrix_files
@@ -62,16 +63,17 @@ def configured_run_matrices(
     refused = runs.where(~runnable).select("run_id", *ADVERTISER, F.col("status").alias("reason"))
     publish_table(refused, f"{output}/refused")
 
-    accepted = runs.where(runnable)
+    feeds, accepted = read_feeds(spark, data_dir), runs.where(runnable)
     variants = accepted.select(*_VARIANT).distinct()
-    shared = materialize(_variant_matrices(read_feeds(spark, data_dir), variants))
-    weekdays_on = F.col("day_of_week")
+    shared, tasks = materialize(_variant_matrices(feeds, variants)), sized_partitions(*feeds)
+    served = salted_join(
+        accepted, shared, _VARIANT, "run_id", partners=DAYS_PER_SERIES, min_partitions=tasks
+    )
+    weekdays = {day: F.when(F.col("day_of_week"), F.col(day)) for day in WEEKDAYS}
     matrices = materialize(
-        salted_join(accepted, shared, _VARIANT, "run_id", partners=DAYS_PER_SERIES)
-        .withColumns({day: F.when(weekdays_on, F.col(day)) for day in WEEKDAYS})
-        .select("run_id", *shared.drop("measure", "kpi_name").columns)
+        served.withColumns(weekdays).select("run_id", *shared.drop("measure", "kpi_name").columns)
     )
-    per_run = matrices.drop(*ADVERTISER)
+    per_run = spread(matrices.drop(*ADVERTISER), ["run_id"], *feeds)
     write_matrix_files(per_run, f"{output}/matrices", ["run_id"], OPTIONAL_WEEKDAYS)
     return matrices.drop(*LAYOUT_COLUMNS)
 

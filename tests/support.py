@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -115,6 +116,21 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tasks_by_stage(spark):
+    """A list that, after the block, has the number of tasks of each stage that ran in it."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag)))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    counts.extend(stage.numTasks for stage in stages if stage)
+
+
 @contextmanager
 def stopped_before_the_manifest(monkeypatch, skip=0, holding=""):
     """Expect a block to die with its files written, just before it would publish them.
