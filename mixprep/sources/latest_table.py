@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixprep.operators.joins import broadcast_if_small
-from mixprep.sources.keyed_table import InsertOnlyTable, KeyedTable
+from mixprep.operators.joins import heavy_keys
+from mixprep.sources.keyed_table import PART, InsertOnlyTable, KeyedTable
 
 
 class LatestTable:
@@ -38,10 +38,18 @@ class LatestTable:
         if batch is None or self._latest.has_batch(batch):
             return
         keys, new = self._latest.keys, self._versions.inserted(batch)
-        rivals = new.withColumn(self._counter, F.lit(1))
-        if self._latest.exists():
-            touched = broadcast_if_small(new.select(*keys).distinct())
-            rivals = rivals.unionByName(self._latest.read(touched))
+        counted, count = new.withColumn(self._counter, F.lit(1)), F.sum(self._counter)
+        # A key with too many versions for one task is reduced first, where its rows lie.
+        heavy = F.broadcast(heavy_keys(new, keys).select(*keys))
         values = (F.max_by(name, self._order).alias(name) for name in new.drop(*keys).columns)
-        count = F.sum(self._counter).alias(self._counter)
-        self._latest.upsert(rivals.groupBy(*keys).agg(*values, count), batch)
+        few, many = (counted.join(heavy, keys, how) for how in ("anti", "semi"))
+        rivals = few.unionByName(many.groupBy(*keys).agg(*values, count.alias(self._counter)))
+        if self._latest.exists():
+            rivals = rivals.unionByName(self._latest.read_among(new.select(*keys)))
+
+        of_a_key = Window.partitionBy(*keys, PART).orderBy(F.desc(self._order))
+        whole = of_a_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = self._latest.gather(rivals, keys, new.count()).withColumns(
+            {self._counter: count.over(whole), "_rank": F.row_number().over(of_a_key)}
+        )
+        self._latest.upsert(ranked.where(F.col("_rank") == 1).drop("_rank"), batch)
