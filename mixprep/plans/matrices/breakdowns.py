@@ -10,10 +10,11 @@ from mixprep.functions.numbers import money, money_total, or_zero
 from mixprep.operators.daily import category_totals, per_day
 from mixprep.operators.joins import DAYS_PER_SERIES, salted_join
 from mixprep.operators.matrix import offset_logs
+from mixprep.operators.partitions import sized_partitions, spread
 from mixprep.operators.spine import beside_sales
 from mixprep.session import materialize, work_folder
 from mixprep.sources.published import EXACT_CSV, PublishedFolder
-from mixprep.sources.tables import read_feeds, read_table
+from mixprep.sources.tables import Feeds, read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, CATEGORIES
 
 
@@ -25,7 +26,7 @@ def length_counts(airings: DataFrame) -> DataFrame:
 
 def spine_sales(airing_days: DataFrame, kpi: DataFrame) -> DataFrame:
     """Each advertiser's spine days with their ``sales``, given any table of its airing days."""
-    days = beside_sales(airing_days.select(*ADVERTISER, "date").distinct(), kpi)
+    days = beside_sales(airing_days.groupBy(*ADVERTISER).agg(F.min("date").alias("date")), kpi)
     return days.where("on_spine").select(*ADVERTISER, "date", "sales")
 
 
@@ -37,7 +38,7 @@ def ad_length_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_length_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily airings of each spot length beside that day's sales, stored as CSV at ``output``."""
     feeds = read_feeds(spark, data_dir)
-    matrix = _length_matrix(length_counts(feeds.airings), feeds.kpi)
+    matrix = _length_matrix(length_counts(feeds.airings), feeds)
     folder = PublishedFolder(spark, output or work_folder(spark, "ad-length-matrix"))
     files = folder.publish_parts(matrix.write.format("csv").option("header", True))
     return spark.read.csv(files, schema=matrix.schema, header=True, mode="FAILFAST")
@@ -55,7 +56,7 @@ def ad_length_cut_matrix(
     feeds, kinds, cell = read_feeds(spark, data_dir), ("daypart", "network"), ("date", "ad_length")
     finest = materialize(per_day(feeds.airings, (*ADVERTISER, "ad_length", *kinds)).count())
     indvar = F.sum("count").alias("indvar")
-    totals = _length_matrix(finest.groupBy(*ADVERTISER, *cell).agg(indvar), feeds.kpi)
+    totals = _length_matrix(finest.groupBy(*ADVERTISER, *cell).agg(indvar), feeds)
 
     names = F.array(*(F.concat(F.lit(f"{kind}:"), kind) for kind in kinds))
     in_cuts = finest.withColumn("cut", F.explode(names)).dropna(subset=["cut", "ad_length"])
@@ -82,7 +83,7 @@ def daypart_cut_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*ADVERTISER, "cut", "date")
         .agg(*(money_total(name).alias(name) for name in CATEGORIES))
     )
-    filled = _on_every_spine_day(costs, "cut", feeds.kpi).select(
+    filled = _on_every_spine_day(costs, "cut", feeds).select(
         *ADVERTISER,
         "cut",
         "date",
@@ -92,8 +93,8 @@ def daypart_cut_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("*", *offset_logs((*CATEGORIES, "kpi")))
 
 
-def _length_matrix(counts: DataFrame, kpi: DataFrame) -> DataFrame:
-    return _on_every_spine_day(counts, "ad_length", kpi).select(
+def _length_matrix(counts: DataFrame, feeds: Feeds) -> DataFrame:
+    return _on_every_spine_day(counts, "ad_length", feeds).select(
         *ADVERTISER,
         "date",
         "ad_length",
@@ -102,13 +103,16 @@ def _length_matrix(counts: DataFrame, kpi: DataFrame) -> DataFrame:
     )
 
 
-def _on_every_spine_day(figures: DataFrame, part: str, kpi: DataFrame) -> DataFrame:
+def _on_every_spine_day(figures: DataFrame, part: str, feeds: Feeds) -> DataFrame:
     """Spread daily figures per advertiser and ``part`` over the spine; null where there are none.
 
     Rows without a part get no rows of their own, but still count for the start of the spine.
     """
     figures = materialize(figures)
     parts = figures.select(*ADVERTISER, part).dropna().distinct()
-    spine = spine_sales(figures, kpi)
-    grid = salted_join(parts, spine, ADVERTISER, part, partners=DAYS_PER_SERIES)
-    return grid.join(figures, [*ADVERTISER, part, "date"], "left")
+    spine, tasks = spine_sales(figures, feeds.kpi), sized_partitions(feeds.kpi)
+    grid = salted_join(
+        parts, spine, ADVERTISER, part, partners=DAYS_PER_SERIES, min_partitions=tasks
+    )
+    cell = [*ADVERTISER, part, "date"]
+    return spread(grid, cell, *feeds).join(spread(figures, cell, *feeds), cell, "left")
