@@ -5,7 +5,7 @@ Spark's watermark cannot express that, as it is shared by all keys and moves onl
 So marks are computed as a running maximum, and each advertiser's last one is stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.airings import effective_cost
@@ -14,7 +14,7 @@ from mixprep.functions.rows import one_row_each
 from mixprep.operators.daily import per_day
 from mixprep.operators.joins import lookup_join
 from mixprep.operators.running import with_earlier_max
-from mixprep.session import cached
+from mixprep.session import cached, materialize
 from mixprep.sources.keyed_table import BatchLog, KeyedTable
 from mixprep.streaming.runtime import StreamJob, replay_arrivals
 from mixprep.vocabulary import ADVERTISER
@@ -41,7 +41,9 @@ def keep_late_airings(airings: DataFrame, folder: str, grace_days: int = 7) -> S
         ):
             # Copies differ in nothing but the file split that they lie in, which a retry keeps.
             spread_by = F.struct("airing_id", F.spark_partition_id())
-            marked = lookup_join(rows, marks.drop("newest"), _DELIVERY, spread_by)
+            lagging = marks.where(F.datediff("mark", "oldest") > grace_days)
+            suspects = _suspects(rows, lagging, grace_days, spread_by)
+            marked = lookup_join(suspects, lagging.drop("newest", "oldest"), _DELIVERY, spread_by)
             behind = marked.withColumn("days_behind", F.datediff("mark", "airing_date"))
             late.append(behind.where(F.col("days_behind") > grace_days), batch)
             # The marks go last: until they are stored, a repeated batch sees the same ones.
@@ -64,14 +66,14 @@ def stream_late_airings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliveries(rows: DataFrame, last_marks: KeyedTable) -> DataFrame:
-    """The ``newest`` airing date of each delivery, with all earlier batches folded into two.
+    """The ``newest`` and ``oldest`` airing date of each delivery, with earlier batches as two.
 
     The last delivery is kept apart from those before it, because this batch may continue it.
     """
-    newest = F.max("newest").alias("newest")
-    fresh = rows.withColumnRenamed("airing_date", "newest").groupBy(*_DELIVERY).agg(newest)
+    extent = F.max("newest").alias("newest"), F.min("oldest").alias("oldest")
+    fresh = rows.selectExpr(*_DELIVERY, "airing_date AS newest", "airing_date AS oldest")
     if not last_marks.exists():
-        return fresh
+        return fresh.groupBy(*_DELIVERY).agg(*extent)
     just_before = F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND")
     history = one_row_each(
         [
@@ -80,7 +82,20 @@ def _deliveries(rows: DataFrame, last_marks: KeyedTable) -> DataFrame:
         ]
     )
     earlier = last_marks.read(fresh.select(*ADVERTISER).distinct())
-    return fresh.unionByName(earlier.select(*ADVERTISER, history)).groupBy(*_DELIVERY).agg(newest)
+    both = fresh.unionByName(earlier.select(*ADVERTISER, history), allowMissingColumns=True)
+    return both.groupBy(*_DELIVERY).agg(*extent)
+
+
+def _suspects(rows: DataFrame, lagging: DataFrame, grace_days: int, spread_by: Column) -> DataFrame:
+    """The rows that can be late, so that the others are not shuffled to meet their marks.
+
+    An advertiser's ``lead`` is the furthest that a ``lagging`` delivery's mark is ahead of it.
+    """
+    lead = F.max(F.datediff("mark", "received_at")).alias("lead")
+    leads = materialize(lagging.groupBy(*ADVERTISER).agg(lead))
+    most_behind = F.datediff("received_at", "airing_date") + F.col("lead")
+    bounded = lookup_join(rows, leads, ADVERTISER, spread_by)
+    return bounded.where(most_behind > grace_days).drop("lead")
 
 
 def _marks(deliveries: DataFrame) -> DataFrame:
