@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import money, money_total, or_zero
-from mixprep.operators.daily import category_totals, per_day
-from mixprep.operators.joins import DAYS_PER_SERIES, salted_join
+from mixprep.operators.daily import category_totals, dated, first_airings, per_day
+from mixprep.operators.joins import DAYS_PER_SERIES, salted_join, with_salt
 from mixprep.operators.matrix import offset_logs
 from mixprep.operators.partitions import sized_partitions, spread
 from mixprep.operators.spine import beside_sales
-from mixprep.session import materialize, work_folder
+from mixprep.session import fixed_partitions, materialize, work_folder
 from mixprep.sources.published import EXACT_CSV, PublishedFolder
 from mixprep.sources.tables import Feeds, read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, CATEGORIES
 
+# A cut with more rows than this is written in parts, since a task sorts all that it writes.
+_ROWS_PER_FILE = 1_000_000
+
 
 def length_counts(airings: DataFrame) -> DataFrame:
     """``indvar``, the number of airings per advertiser, day and length, a missing one included."""
@@ -54,20 +57,27 @@ def ad_length_cut_matrix(
     current files. A cut's folder has a readable name and a hash, so no two cuts ever share one.
     """
     feeds, kinds, cell = read_feeds(spark, data_dir), ("daypart", "network"), ("date", "ad_length")
-    finest = materialize(per_day(feeds.airings, (*ADVERTISER, "ad_length", *kinds)).count())
-    indvar = F.sum("count").alias("indvar")
-    totals = _length_matrix(finest.groupBy(*ADVERTISER, *cell).agg(indvar), feeds)
+    totals = _length_matrix(length_counts(feeds.airings), feeds)
 
+    # One shuffle by day serves the join and the count, and comes before a row gets its two cuts.
+    day, tasks = [*ADVERTISER, "date"], sized_partitions(*feeds) or fixed_partitions(spark)
+    airings = dated(feeds.airings, "airing_date").dropna(subset="ad_length")
+    sales = spine_sales(first_airings(feeds.airings), feeds.kpi)
     names = F.array(*(F.concat(F.lit(f"{kind}:"), kind) for kind in kinds))
-    in_cuts = finest.withColumn("cut", F.explode(names)).dropna(subset=["cut", "ad_length"])
-    sales = spine_sales(finest, feeds.kpi).withColumnRenamed("sales", "kpi_raw")
-    cuts = in_cuts.groupBy(*ADVERTISER, "cut", *cell).agg(indvar).join(sales, [*ADVERTISER, "date"])
+    cuts = (
+        airings.repartition(tasks, *day)
+        .join(sales.repartition(tasks, *day).hint("merge"), day)
+        .withColumn("cut", F.explode(names))
+        .dropna(subset="cut")
+        .groupBy(*ADVERTISER, "cut", *cell)
+        .agg(F.count("*").alias("indvar"), F.max("sales").alias("kpi_raw"))
+    )
     both = cuts.unionByName(totals.withColumn("cut", F.lit("total")))
     matrix = materialize(both.select(*ADVERTISER, "cut", *cell, "indvar", "kpi_raw"))
 
     readable = F.left(F.regexp_replace(F.lower("cut"), "[^a-z0-9]+", "-"), F.lit(60))
     name = F.concat_ws("-", readable, F.left(F.sha2("cut", 256), F.lit(24)))
-    writer = matrix.withColumn("name", name).hint("rebalance", "name").write.format("csv")
+    writer = _by_file(matrix, tasks).withColumn("name", name).write.format("csv")
     folder = PublishedFolder(spark, output or work_folder(spark, "ad-length-cuts"))
     folder.publish_parts(writer.options(**EXACT_CSV), ["name"])
     return matrix
@@ -93,6 +103,13 @@ def daypart_cut_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("*", *offset_logs((*CATEGORIES, "kpi")))
 
 
+def _by_file(matrix: DataFrame, tasks: int) -> DataFrame:
+    """Share stored cuts out evenly among ``tasks``, and split only those too large for a file."""
+    sizes = matrix.groupBy("cut").agg(F.ceil(F.count("*") / _ROWS_PER_FILE).alias("salts"))
+    pieces = with_salt(matrix, sizes.where("salts > 1"), F.struct(*ADVERTISER, "ad_length"))
+    return pieces.repartitionByRange(tasks, "cut", "salt").drop("salt")
+
+
 def _length_matrix(counts: DataFrame, feeds: Feeds) -> DataFrame:
     return _on_every_spine_day(counts, "ad_length", feeds).select(
         *ADVERTISER,

@@ -220,3 +220,14 @@ def test_rival_audiences_are_summed_before_they_are_shuffled(spark, awkward_dir,
 
 def test_top_networks_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     assert "row_number(), 6, Partial" in plan_of(jobs.top_network_cuts(spark, sample_dir), capsys)
+
+
+def test_cuts_are_counted_without_shuffling_a_row_per_cut(spark, awkward_dir, capsys, monkeypatch):
+    def explaining(frame):
+        if "cut" in frame.columns:
+            frame.explain()
+        return frame
+
+    monkeypatch.setattr("mixprep.plans.matrices.breakdowns.materialize", explaining)
+    jobs.ad_length_cut_matrix(spark, awkward_dir)
+    assert re.findall("Exchange|Generate", capsys.readouterr().out)[0] == "Generate"
