@@ -7,13 +7,7 @@ from mixprep.functions.airings import effective_cost, is_national
 from mixprep.functions.dates import month_start
 from mixprep.functions.numbers import money_total, ratio, total
 from mixprep.functions.rows import one_row_each
-from mixprep.operators.daily import (
-    airing_figures,
-    current_vehicles,
-    dated,
-    per_day,
-    with_category,
-)
+from mixprep.operators.daily import airing_figures, current_vehicles, dated, with_category
 from mixprep.sources.tables import read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, VEHICLES
 
@@ -62,24 +56,31 @@ def placement_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """TV cost and audience by advertiser, quarter and placement type, with subtotals.
 
     ``level_no`` says how many of the three a row is grouped by, which tells a subtotal from a
-    missing placement type. The subtotals are taken from daily totals, not from the log.
+    missing placement type. The subtotals are taken from monthly totals, not from the log. A month
+    has a bit for each day on air, so that days are counted without a row for each.
     """
     levels = (*ADVERTISER, "quarter_start", "placement_type")
-    level_no = sum(1 - F.grouping(name) for name in levels).cast("int")
-    totals = (
-        per_day(read_table(spark, data_dir, "airings"), (*ADVERTISER, "placement_type"))
-        .agg(*airing_figures())
-        .withColumn("quarter_start", F.trunc("date", "quarter"))
-        .rollup(*levels)
-        .agg(
-            level_no.alias("level_no"),
-            total("airing_count").alias("airing_count"),
-            money_total("cost").alias("cost"),
-            total("impressions").alias("impressions"),
-            F.count_distinct("date").alias("air_days"),
-        )
+    day_bit = F.expr("shiftleft(1L, day(date))")
+    months = (
+        dated(read_table(spark, data_dir, "airings"), "airing_date")
+        .groupBy(*ADVERTISER, "placement_type", F.trunc("date", "month").alias("month"))
+        .agg(*airing_figures(), F.bit_or(day_bit).alias("days"))
+        .withColumn("quarter_start", F.trunc("month", "quarter"))
+    )
+    grouped = {name: F.when(F.col("level_no") > at, F.col(name)) for at, name in enumerate(levels)}
+    sums = (
+        total("airing_count").alias("airing_count"),
+        money_total("cost").alias("cost"),
+        total("impressions").alias("impressions"),
+    )
+    return (
+        months.withColumn("level_no", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
+        .withColumns(grouped)
+        .groupBy("level_no", *levels, "month")
+        .agg(*sums, F.bit_or("days").alias("days"))
+        .groupBy("level_no", *levels)
+        .agg(*sums, total(F.bit_count("days")).alias("air_days"))
     )
-    return totals.select("level_no", *totals.drop("level_no").columns)
 
 
 def top_network_cuts(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:

@@ -231,3 +231,9 @@ def test_cuts_are_counted_without_shuffling_a_row_per_cut(spark, awkward_dir, ca
     monkeypatch.setattr("mixprep.plans.matrices.breakdowns.materialize", explaining)
     jobs.ad_length_cut_matrix(spark, awkward_dir)
     assert re.findall("Exchange|Generate", capsys.readouterr().out)[0] == "Generate"
+
+
+def test_subtotals_keep_no_row_per_day(spark, awkward_dir, capsys):
+    plan = plan_of(jobs.placement_spend_rollup(spark, awkward_dir), capsys)
+    keys = re.findall(r"Keys \[\d+\]: (.*)", plan)
+    assert keys and not re.search(r"\bdate#", "".join(keys))
