@@ -13,12 +13,14 @@ from mixprep.operators.daily import (
     stack_tables,
 )
 from mixprep.operators.joins import DAYS_PER_SERIES, heavy_keys, with_salt
+from mixprep.operators.partitions import sized_partitions, spread
 from mixprep.operators.spine import with_spine
 from mixprep.session import fixed_partitions, materialize
 from mixprep.sources.tables import read_feeds
 from mixprep.vocabulary import ADVERTISER
 
 _BUY = (*ADVERTISER, "network")
+_DAY = (*ADVERTISER, "date")
 
 
 def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,15 +36,21 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     spots = dated(latest_spots(feeds.airings, columns), "airing_date")
     seen = spots.where(F.isnotnull("network") & (F.col("impressions") > 0))
     audience = F.sum(F.col("impressions").cast("decimal(20,0)")).alias("audience")
-    audiences = materialize(seen.groupBy(*_BUY, "date").agg(audience))
+    daily_buy = (*_BUY, "date")
+    audiences = materialize(spread(seen, daily_buy, *feeds).groupBy(*daily_buy).agg(audience))
     weights = materialize(audiences.groupBy(*_BUY).agg(F.sum("audience").alias("weight")))
 
+    bought = spread(audiences, _BUY, *feeds).join(spread(weights, _BUY, *feeds), list(_BUY))
+    blocks = max(fixed_partitions(spark), sized_partitions(*feeds) or 1)
+    markets = _beside_markets(weights, audiences, blocks).groupBy("block", *_DAY)
+    weighted = F.sum(F.col("weight") * F.col("audience"))
+    by_block = spread(markets.agg(weighted.alias("part")), _DAY, *feeds)
     days = line_up(
         ADVERTISER,
         airings=first_airings(feeds.airings),
         kpi=current_sales(feeds.kpi).drop("sales"),
-        own=_pressure(audiences.join(weights, list(_BUY)), "own"),
-        everyone=_pressure(_beside_markets(weights, audiences), "everyone"),
+        own=spread(bought, _DAY, *feeds).groupBy(*_DAY).agg(weighted.alias("own")),
+        everyone=by_block.groupBy(*_DAY).agg(F.sum("part").alias("everyone")),
     )
     totals = weights.groupBy(*ADVERTISER).agg(F.sum("weight").alias("total"))
     # Rivals are everyone less the advertiser. In whole numbers that is exact, however few they are.
@@ -61,14 +69,13 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _beside_markets(weights: DataFrame, audiences: DataFrame) -> DataFrame:
+def _beside_markets(weights: DataFrame, audiences: DataFrame, blocks: int) -> DataFrame:
     """Each weight beside the whole ``audience`` of its network on every day.
 
     These are far more rows than the input has, so they must be summed where they arise. Advertisers
     are dealt into blocks, and a network's days travel once to each block that buys it. That also
     spreads a network that everyone buys. An advertiser with very many networks gets several blocks.
     """
-    blocks = fixed_partitions(weights.sparkSession)
     salted = with_salt(weights, heavy_keys(weights, ADVERTISER, DAYS_PER_SERIES), "network")
     dealt = salted.withColumn("block", F.pmod(F.xxhash64(*ADVERTISER, "salt"), blocks).cast("int"))
 
@@ -81,9 +88,4 @@ def _beside_markets(weights: DataFrame, audiences: DataFrame) -> DataFrame:
     together = stack_tables([dealt, copies]).repartitionById(blocks, "block")
     market = F.first("days", ignorenulls=True).over(Window.partitionBy("block", "network"))
     bought = together.withColumn("market", market).where(F.isnotnull("weight"))
-    return bought.select(*ADVERTISER, "weight", F.inline("market"))
-
-
-def _pressure(weighted: DataFrame, name: str) -> DataFrame:
-    pressure = F.sum(F.col("weight") * F.col("audience")).alias(name)
-    return weighted.groupBy(*ADVERTISER, "date").agg(pressure)
+    return bought.select("block", *ADVERTISER, "weight", F.inline("market"))
