@@ -12,3 +12,11 @@ def test_many_folders_are_listed_and_read_by_a_few_tasks(spark, tmp_path):
         lines = read_upload_files(spark, str(tmp_path)).lines
     assert max(tasks) <= 16
     assert lines.count() == 300 * sum(len(text.splitlines()) for text in FILES.values())
+
+
+def test_folders_without_gzip_files_are_listed_once(spark, tmp_path, monkeypatch):
+    write_upload(tmp_path / "acme")
+    (tmp_path / "acme" / "media.csv").write_text(FILES["vehicles"])
+    monkeypatch.setattr(type(spark.read), "load", None)
+    problems = read_upload_files(spark, str(tmp_path)).problems
+    assert problems.drop("reason").collect() == [("acme", "vehicles")]
