@@ -8,6 +8,7 @@ from mixprep.functions.numbers import money_total, or_zero, ratio, total
 from mixprep.functions.rows import one_row_each
 from mixprep.models.design import INTERCEPT, REGRESSORS, is_model_row, model_rows
 from mixprep.models.regression import coefficients_of, fit_models, save_models
+from mixprep.operators.partitions import spread
 from mixprep.plans.matrices.from_feeds import feed_matrix
 from mixprep.session import materialize, work_folder
 from mixprep.sources.tables import read_feeds
@@ -90,7 +91,7 @@ def budget_reallocation(spark: SparkSession, data_dir: str, leeway: float = 0.5)
 
     Only channels with a positive effect take part, and each moves by at most ``leeway`` of itself.
     """
-    rows = materialize(model_rows(spark, data_dir))
+    rows = _stored(model_rows(spark, data_dir))
     mean_spend = (ratio(F.sum(f"{name}_raw"), F.count("*")).alias(name) for name in CHANNELS)
     budgets = rows.groupBy(*ADVERTISER).agg(*mean_spend)
     budgets = budgets.unpivot(list(ADVERTISER), list(CHANNELS), "channel", "current_spend")
@@ -139,3 +140,8 @@ def best_split(channels: DataFrame, leeway: float) -> DataFrame:
             F.when(F.size(peers) == 1, current).otherwise(proposed).alias("proposed_spend"),
         )
     )
+
+
+def _stored(matrix: DataFrame) -> DataFrame:
+    """Compute a matrix once, for fits and joins that each take a bounded share of advertisers."""
+    return spread(materialize(matrix), ADVERTISER, matrix)
