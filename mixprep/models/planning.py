@@ -19,7 +19,7 @@ def channel_contributions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Fit and save the models at ``output``, then ``score_channels`` from the saved copy."""
-    matrix = materialize(feed_matrix(read_feeds(spark, data_dir)))
+    matrix = _stored(feed_matrix(read_feeds(spark, data_dir)))
     saved = save_models(matrix, output or work_folder(spark, "mix-models"))
     return score_channels(matrix.where(is_model_row()), saved)
 
@@ -69,7 +69,7 @@ def weekly_sales_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     The base is the prediction with all channels off. What the media add to it on a day is shared
     out in proportion to their lifts, so that joint effects are not counted twice.
     """
-    rows = materialize(model_rows(spark, data_dir))
+    rows = _stored(model_rows(spark, data_dir))
     predicted, lift = F.col("predicted"), F.col("lift")
     sales_per_lift = predicted * F.coalesce(F.try_divide(-F.expm1(-lift), lift), F.lit(1))
     return (
