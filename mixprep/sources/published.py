@@ -98,11 +98,15 @@ class PublishedFolder:
         partition_by: Sequence[str] = (),
         describe: Callable[[Version], Mapping[str, Any]] = lambda version: {},
         compression: str | None = None,
+        rows_per_file: int | None = None,
     ) -> Version:
         """Save ``rows`` as Parquet. Once they are written, ``describe`` adds to their manifest."""
 
         def save(version: Version) -> dict[str, Any]:
-            rows.write.partitionBy(*partition_by).parquet(version.path, compression=compression)
+            writer = rows.write.partitionBy(*partition_by)
+            if rows_per_file:
+                writer = writer.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(version.path, compression=compression)
             return {**describe(version), "schema": rows.schema.jsonValue()}
 
         return self._publish(save, label)
@@ -167,10 +171,13 @@ def batch_label(batch: str) -> str:
     return f"{_BATCH}{batch}"
 
 
-def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def publish_table(
+    rows: DataFrame, path: str, *partition_by: str, rows_per_file: int | None = None
+) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as read back."""
     folder = PublishedFolder(rows.sparkSession, path)
-    return folder.read_rows([folder.publish_rows(rows, partition_by=partition_by).name])
+    version = folder.publish_rows(rows, partition_by=partition_by, rows_per_file=rows_per_file)
+    return folder.read_rows([version.name])
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -56,6 +56,9 @@ _UPLOAD_NAMES = [name + suffix for name in _KINDS for suffix in ("", CHARSET_SUF
 _SPLIT = ("file_kind", "declares", "path", "split")
 _SCANNED_PATH = "_metadata.file_path"
 
+# Lines compress well but are slow to parse, so they are dealt out to tasks by count, not by size.
+_LINES_PER_PIECE = 25_000
+
 
 class UploadFiles(NamedTuple):
     """What a folder of uploads holds.
@@ -101,7 +104,7 @@ def read_upload_files(
             F.monotonically_increasing_id().alias("position"),
             F.substr(line, F.lit(1), end).alias("line_bytes"),
         )
-        stored = publish_table(unnumbered, work_folder(spark, "upload-lines"), "file_kind")
+        stored = _in_pieces(unnumbered)
     splits = materialize(_splits(stored))
 
     readable = splits.where(F.isnull("reason"))
@@ -164,6 +167,12 @@ def _raw_lines(
     return plain.unionByName(gzip_lines(wanted(listing.where(compressed)).select(*_SPLIT)))
 
 
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """Store ``lines`` so that all tasks that read them get about as many, whatever their files."""
+    folder = work_folder(lines.sparkSession, "upload-lines")
+    return publish_table(lines, folder, rows_per_file=_LINES_PER_PIECE)
+
+
 def _splits(lines: DataFrame) -> DataFrame:
     """Per split of a CSV file: the ``shift`` to its line numbers, and what holds for the file."""
     text = F.make_valid_utf8(F.col("line_bytes").cast("string"))
