@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 # Send these functions along with their tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GZIP_SUFFIX = ".gz"
 
-# About how much of a file is held unpacked at once.
+# About how much is unpacked at once, and how much is gathered before it goes back to Spark.
 _BATCH_BYTES = 1 << 18
 
 
@@ -31,16 +32,25 @@ def gzip_lines(files: DataFrame) -> DataFrame:
     A line's ``value`` is its bytes without the LF. A file that is cut short, altered or not gzip at
     all ends in a null one. An error of the storage itself still fails the task, which is retried.
     """
-    schema = StructType([*files.schema]).add("value", "binary")
+    schema = StructType([*files.schema]).add("lines", ArrayType(BinaryType()))
+    runs = files.mapInArrow(_line_runs, schema)
+    return runs.select(*files.columns, F.explode("lines").alias("value"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, path in enumerate(batch["path"].to_pylist()):
-                for lines in _unpacked(path):
-                    rows = batch.take(pa.repeat(at, len(lines)))
-                    yield rows.append_column("value", pa.array(lines, pa.binary()))
 
-    return files.mapInArrow(run, schema)
+def _line_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file's row once per run of its ``lines``, not per line. Small files share a batch."""
+    for files in batches:
+        places, runs, held = [], [], 0
+        for at, path in enumerate(files["path"].to_pylist()):
+            for lines in _unpacked(path):
+                places.append(at)
+                runs.append(pa.array([lines], pa.list_(pa.binary())))
+                held += runs[-1].nbytes
+                if held >= _BATCH_BYTES:
+                    yield files.take(places).append_column("lines", pa.concat_arrays(runs))
+                    places, runs, held = [], [], 0
+        if runs:
+            yield files.take(places).append_column("lines", pa.concat_arrays(runs))
 
 
 def _unpacked(uri: str) -> Iterator[list[bytes | None]]:

@@ -1,7 +1,11 @@
 """Large uploads, and large numbers of them, are read in even tasks and without repeated work."""
 
+import gzip
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from mixprep.sources.gzip_lines import gzip_lines
 from mixprep.sources.upload_folders import read_upload_files
 
 
@@ -11,3 +15,27 @@ def test_the_lines_of_one_long_file_are_shared_among_the_tasks(spark, tmp_path):
     in_place = lines.where(F.col("line_bytes").cast("string") == F.col("line_no").cast("string"))
     sizes = [size for _, size in in_place.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 100_000 and max(sizes) <= 50_000
+
+
+def test_unpacked_lines_reach_spark_in_few_batches_and_without_a_path_each(
+    spark, tmp_path, monkeypatch
+):
+    contents = {}
+    for number, count in enumerate([*[100] * 20, 60_000, 0, *[100] * 20]):
+        path = tmp_path / f"{number}.gz"
+        lines = [b"%02d,%06d" % (number, at) for at in range(count)]
+        path.write_bytes(gzip.compress(b"\n".join(lines)))
+        contents[path.as_uri()] = lines
+    paths, sizes = pa.table({"path": list(contents)}), []
+    files = spark.createDataFrame(paths)
+    map_in_arrow = type(files).mapInArrow
+
+    def measuring(frame, unpack, schema):
+        sizes.extend(batch.nbytes for batch in unpack(iter(paths.to_batches())))
+        return map_in_arrow(frame, unpack, schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", measuring)
+    expected = [(path, line) for path, lines in contents.items() for line in lines]
+    assert gzip_lines(files).collect() == expected
+    assert len(sizes) <= 5 and max(sizes) < 1 << 20
+    assert sum(sizes) < 2 * sum(len(line) for _, line in expected)
