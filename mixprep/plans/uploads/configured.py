@@ -13,7 +13,7 @@ from mixprep.session import materialize
 from mixprep.sources import uploads
 from mixprep.sources.matrix_files import write_matrix_files
 from mixprep.sources.published import publish_table
-from mixprep.sources.upload_folders import read_upload_configs, read_upload_files
+from mixprep.sources.upload_folders import folder_headers, read_upload_configs, read_upload_files
 from mixprep.vocabulary import CATEGORIES, MEASURES, VEHICLE_FIGURES, WEEKDAYS
 
 _TV_FIGURES = tuple(f"{name}_{suffix}" for name in CATEGORIES for suffix in MEASURES.values())
@@ -34,7 +34,7 @@ def transform_configured_folders(
     what is wrong with it.
     """
     lines, unreadable = read_upload_files(spark, folder, charset)
-    headers = materialize(uploads.file_headers(lines))
+    headers = folder_headers(lines)
     settings = materialize(_settings(read_upload_configs(spark, folder), headers))
     headers = headers.join(settings, list(UPLOAD))
     figures = [

@@ -14,7 +14,7 @@ from mixprep.session import materialize, work_folder
 from mixprep.sources import uploads
 from mixprep.sources.published import publish_table, read_published
 from mixprep.sources.tables import read_table
-from mixprep.sources.upload_folders import read_upload_files
+from mixprep.sources.upload_folders import folder_headers, read_upload_files
 from mixprep.vocabulary import VEHICLES
 
 _RAW_COLUMNS = ("file_charset", "line_bytes")
@@ -69,22 +69,23 @@ def load_upload_folders(
     lines, unreadable = read_upload_files(spark, folder, charset)
     publish_table(unreadable, f"{output}/unreadable")
     loaders = {"airings": _load_airings, "kpi": _load_kpi, "vehicles": _load_vehicles}
-    return {kind: load(lines, f"{output}/{kind}") for kind, load in loaders.items()}
+    headers = folder_headers(lines)
+    return {kind: load(lines, f"{output}/{kind}", headers) for kind, load in loaders.items()}
 
 
-def _load_airings(lines: DataFrame, output: str | None) -> Load:
-    return _store(_records(lines, "airings"), list(uploads.LAYOUTS["airings"]), output)
+def _load_airings(lines: DataFrame, output: str | None, headers: DataFrame | None = None) -> Load:
+    return _store(_records(lines, "airings", headers), list(uploads.LAYOUTS["airings"]), output)
 
 
-def _load_kpi(lines: DataFrame, output: str | None) -> Load:
+def _load_kpi(lines: DataFrame, output: str | None, headers: DataFrame | None = None) -> Load:
     ok = F.col("status") == "ok"
     outcome = F.explode_outer(F.when(ok, F.col("outcomes"))).alias("kpi_name", "kpi_value")
-    rows = _records(lines, "kpi").select("*", outcome)
+    rows = _records(lines, "kpi", headers).select("*", outcome)
     rows = rows.where(~ok | F.col("kpi_name").isNotNull())
     return _store(rows, ["kpi_name", "date", "kpi_value"], output)
 
 
-def _load_vehicles(lines: DataFrame, output: str | None) -> Load:
+def _load_vehicles(lines: DataFrame, output: str | None, headers: DataFrame | None = None) -> Load:
     reports = [
         F.struct(
             F.lit(name).alias("vehicle"),
@@ -94,13 +95,14 @@ def _load_vehicles(lines: DataFrame, output: str | None) -> Load:
         for name in VEHICLES
     ]
     per_vehicle = F.inline_outer(F.when(F.col("status") == "ok", F.array(*reports)))
-    rows = _records(lines, "vehicles").select("*", per_vehicle)
+    rows = _records(lines, "vehicles", headers).select("*", per_vehicle)
     return _store(rows, ["vehicle", "date", "spend", "impressions"], output)
 
 
-def _records(lines: DataFrame, kind: str) -> DataFrame:
-    lines = lines.where(F.col("file_kind") == kind)
-    headers = materialize(uploads.file_headers(lines))
+def _records(lines: DataFrame, kind: str, known: DataFrame | None) -> DataFrame:
+    of_kind = F.col("file_kind") == kind
+    lines = lines.where(of_kind)
+    headers = materialize(uploads.file_headers(lines)) if known is None else known.where(of_kind)
     return uploads.parse_records(uploads.record_lines(lines, headers), kind)
 
 

@@ -13,7 +13,7 @@ from mixprep.sources import uploads
 from mixprep.sources.matrix_files import write_matrix_files
 from mixprep.sources.published import publish_table
 from mixprep.sources.tables import read_table
-from mixprep.sources.upload_folders import read_upload_files
+from mixprep.sources.upload_folders import folder_headers, read_upload_files
 from mixprep.vocabulary import CATEGORIES, VEHICLES
 
 UPLOAD = ("upload_id",)
@@ -67,7 +67,7 @@ def transform_upload_folders(
 ) -> DataFrame:
     """``transform_uploads`` for what ``read_upload_files`` finds in and below ``folder``."""
     lines, unreadable = read_upload_files(spark, folder, charset)
-    return transform_uploads(lines, settings, output, unreadable)
+    return transform_uploads(lines, settings, output, unreadable, folder_headers(lines))
 
 
 def transform_uploads(
@@ -75,15 +75,17 @@ def transform_uploads(
     settings: MatrixSettings,
     output: str | None = None,
     unreadable: DataFrame | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Build, store and return the matrix of every usable upload in a table of lines.
 
     ``<output>/matrices`` gets one CSV file per upload. An upload with an invalid or ``unreadable``
     file is rejected whole, without stopping the others, and ``<output>/rejected`` says why. A rerun
-    replaces both.
+    replaces both. ``headers`` are the lines' stored ``file_headers``, if they are at hand.
     """
     output = output or work_folder(lines.sparkSession, "upload-matrices")
-    headers = materialize(uploads.file_headers(lines))
+    if headers is None:
+        headers = materialize(uploads.file_headers(lines))
     days = materialize(record_days(lines, headers, matrix_figures(settings)))
 
     checks = check_files(headers, days, uploads.needed_headings(settings.kpi, settings.measure))

@@ -25,7 +25,7 @@ from mixprep.session import many_small_files, materialize, work_folder
 from mixprep.settings import require_choice
 from mixprep.sources.gzip_lines import GZIP_SUFFIX, gzip_lines
 from mixprep.sources.published import publish_table
-from mixprep.sources.uploads import FILE_KEYS
+from mixprep.sources.uploads import FILE_KEYS, file_headers
 
 # The names under which each kind of file is found in an upload's folder.
 FILE_NAMES = {
@@ -122,6 +122,14 @@ def read_upload_files(
     return UploadFiles(lines, splits.select(*FILE_KEYS, "reason").dropna().distinct())
 
 
+def folder_headers(lines: DataFrame) -> DataFrame:
+    """The stored ``file_headers`` of lines from ``read_upload_files``.
+
+    That numbers every file's lines from 1, so the others need not be sorted to find the first.
+    """
+    return materialize(file_headers(lines.where(F.col("line_no") == 1)))
+
+
 def named_upload_files(scan: DataFrame, path: str = _SCANNED_PATH) -> DataFrame:
     """Of a batch or streaming scan of files, the rows from CSV files and their declarations.
 

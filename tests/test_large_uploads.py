@@ -5,8 +5,11 @@ import gzip
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from mixprep.plans.uploads.loading import load_upload_folders
+from mixprep.sources import upload_folders, uploads
 from mixprep.sources.gzip_lines import gzip_lines
 from mixprep.sources.upload_folders import read_upload_files
+from tests.small_campaign import FILES, write_upload
 
 
 def test_the_lines_of_one_long_file_are_shared_among_the_tasks(spark, tmp_path):
@@ -39,3 +42,20 @@ def test_unpacked_lines_reach_spark_in_few_batches_and_without_a_path_each(
     assert gzip_lines(files).collect() == expected
     assert len(sizes) <= 5 and max(sizes) < 1 << 20
     assert sum(sizes) < 2 * sum(len(line) for _, line in expected)
+
+
+def test_a_load_finds_all_headers_at_once_and_among_first_lines_only(spark, tmp_path, monkeypatch):
+    searched, file_headers = [], uploads.file_headers
+
+    def counting(lines):
+        searched.append(lines.count())
+        return file_headers(lines)
+
+    for module in (uploads, upload_folders):
+        monkeypatch.setattr(module, "file_headers", counting, raising=False)
+    write_upload(tmp_path / "acme")
+    loads = load_upload_folders(spark, str(tmp_path / "acme"), str(tmp_path / "out"))
+    assert searched == [len(FILES)]
+    for kind, text in FILES.items():
+        numbers = {number for (number,) in loads[kind].records.select("line_no").collect()}
+        assert numbers == set(range(2, len(text.splitlines()) + 1))
