@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mixprep.functions import csv_fields as csv
 from mixprep.functions.numbers import or_zero
-from mixprep.operators.joins import lookup_join
+from mixprep.operators.joins import fits_broadcast, salted_join
 from mixprep.session import many_small_files, materialize, work_folder
 from mixprep.settings import require_choice
 from mixprep.sources.gzip_lines import GZIP_SUFFIX, gzip_lines
@@ -113,12 +113,18 @@ def read_upload_files(
     undeclared = F.lit(charset or F.when(is_utf8, "UTF-8").otherwise(csv.LATIN_1))
     chosen = F.coalesce("declared", undeclared)
     recoded = (F.when(chosen == name, _RECODERS[name](F.col("line_bytes"))) for name in _RECODERS)
-    lines = lookup_join(stored, usable, ["path", "split"], spread_by="position").select(
+    columns = (
         *FILE_KEYS,
         (F.col("position") + F.col("shift")).alias("line_no"),
         F.when(chosen.isin(*_RECODERS), "UTF-8").otherwise(chosen).alias("file_charset"),
         F.coalesce(*recoded, "line_bytes").alias("line_bytes"),
     )
+    if fits_broadcast(usable):
+        lines = stored.join(F.broadcast(usable), ["path", "split"]).select(*columns)
+    else:
+        # Unless its result is stored, every pass over the lines repeats this shuffle and sort.
+        joined = salted_join(stored, usable, ["path", "split"], spread_by="position")
+        lines = _in_pieces(joined.select(*columns))
     return UploadFiles(lines, splits.select(*FILE_KEYS, "reason").dropna().distinct())
 
 

@@ -5,11 +5,13 @@ import gzip
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from mixprep.operators.joins import BROADCAST_LIMIT_SETTING
 from mixprep.plans.uploads.loading import load_upload_folders
 from mixprep.sources import upload_folders, uploads
 from mixprep.sources.gzip_lines import gzip_lines
 from mixprep.sources.upload_folders import read_upload_files
 from tests.small_campaign import FILES, write_upload
+from tests.support import assert_same_rows, rows_of, session_settings, tasks_by_stage
 
 
 def test_the_lines_of_one_long_file_are_shared_among_the_tasks(spark, tmp_path):
@@ -59,3 +61,14 @@ def test_a_load_finds_all_headers_at_once_and_among_first_lines_only(spark, tmp_
     for kind, text in FILES.items():
         numbers = {number for (number,) in loads[kind].records.select("line_no").collect()}
         assert numbers == set(range(2, len(text.splitlines()) + 1))
+
+
+def test_lines_of_too_many_files_to_broadcast_are_not_shuffled_on_every_pass(spark, tmp_path):
+    for upload in range(3):
+        write_upload(tmp_path / str(upload))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
+        lines = read_upload_files(spark, str(tmp_path)).lines
+    with tasks_by_stage(spark) as stages:
+        found = rows_of(lines)
+    assert len(stages) == 1
+    assert_same_rows(found, rows_of(read_upload_files(spark, str(tmp_path)).lines))
