@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, rows_of, session_settings, tasks_by_
 
 
 def test_the_lines_of_one_long_file_are_shared_among_the_tasks(spark, tmp_path):
-    (tmp_path / "kpi.csv").write_text("".join(f"{at}\n" for at in range(1, 100_001)))
+    content = b"".join(b"%d\n" % at for at in range(1, 100_001))
+    (tmp_path / "kpi.csv.gz").write_bytes(gzip.compress(content))
     lines = read_upload_files(spark, str(tmp_path)).lines
     in_place = lines.where(F.col("line_bytes").cast("string") == F.col("line_no").cast("string"))
     sizes = [size for _, size in in_place.groupBy(F.spark_partition_id()).count().collect()]
