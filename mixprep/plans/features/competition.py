@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import or_zero, ratio
+from mixprep.functions.rows import one_row_each
 from mixprep.operators.daily import (
     current_sales,
     dated,
@@ -16,12 +17,15 @@ from mixprep.operators.joins import DAYS_PER_SERIES, heavy_keys, with_salt
 from mixprep.operators.partitions import sized_partitions, spread
 from mixprep.operators.spine import with_spine
 from mixprep.session import fixed_partitions, materialize
-from mixprep.sources.tables import read_feeds
+from mixprep.sources.tables import Feeds, read_feeds
 from mixprep.vocabulary import ADVERTISER
 
 _BUY = (*ADVERTISER, "network")
 _DAY = (*ADVERTISER, "date")
 
+# An advertiser with more spots than this, or than an average task, is split to keep tasks even.
+_SPOTS_PER_PIECE = 50_000
+
 
 def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every spine day, an advertiser's audience against its rivals' on the networks it buys.
@@ -35,42 +39,69 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, columns = read_feeds(spark, data_dir), (*_BUY, "airing_date", "impressions")
     spots = dated(latest_spots(feeds.airings, columns), "airing_date")
     seen = spots.where(F.isnotnull("network") & (F.col("impressions") > 0))
-    audience = F.sum(F.col("impressions").cast("decimal(20,0)")).alias("audience")
-    daily_buy = (*_BUY, "date")
-    audiences = materialize(spread(seen, daily_buy, *feeds).groupBy(*daily_buy).agg(audience))
-    weights = materialize(audiences.groupBy(*_BUY).agg(F.sum("audience").alias("weight")))
-
-    bought = spread(audiences, _BUY, *feeds).join(spread(weights, _BUY, *feeds), list(_BUY))
+    audience = F.col("impressions").cast("decimal(20,0)").alias("audience")
+    audiences = materialize(seen.select(*_BUY, "date", audience))
     blocks = max(fixed_partitions(spark), sized_partitions(*feeds) or 1)
+    sums = materialize(_own_sums(audiences, blocks))
+    by_network = sums.dropna(subset="network").select(*_BUY, F.col("sum").alias("weight"))
+    by_day = sums.dropna(subset="date").select(*_DAY, F.col("sum").alias("own"))
+
+    spine = materialize(_spine_totals(feeds, by_network))
+    spans = spine.groupBy(*ADVERTISER).agg(F.min("date").alias("start"), F.max("date").alias("end"))
+    weights = materialize(by_network.join(spans, list(ADVERTISER)))
     markets = _beside_markets(weights, audiences, blocks).groupBy("block", *_DAY)
-    weighted = F.sum(F.col("weight") * F.col("audience"))
-    by_block = spread(markets.agg(weighted.alias("part")), _DAY, *feeds)
-    days = line_up(
-        ADVERTISER,
-        airings=first_airings(feeds.airings),
-        kpi=current_sales(feeds.kpi).drop("sales"),
-        own=spread(bought, _DAY, *feeds).groupBy(*_DAY).agg(weighted.alias("own")),
-        everyone=by_block.groupBy(*_DAY).agg(F.sum("part").alias("everyone")),
+    by_block = markets.agg(F.sum(F.col("weight") * F.col("audience")).alias("everyone"))
+    days = (
+        spread(stack_tables([spine, by_day, by_block.drop("block")]), _DAY, *feeds)
+        .groupBy(*_DAY)
+        .agg(F.max("total").alias("total"), *(F.sum(n).alias(n) for n in ("own", "everyone")))
     )
-    totals = weights.groupBy(*ADVERTISER).agg(F.sum("weight").alias("total"))
     # Rivals are everyone less the advertiser. In whole numbers that is exact, however few they are.
     own, everyone, total = or_zero("own"), or_zero("everyone"), F.col("total")
+    return days.where(total.isNotNull()).select(
+        *_DAY,
+        ratio(own, total).alias("own_pressure"),
+        ratio(everyone - own, total).alias("rival_pressure"),
+        ratio(own, everyone).alias("share_of_voice"),
+    )
+
+
+def _own_sums(audiences: DataFrame, tasks: int) -> DataFrame:
+    """An advertiser's weights, in rows with a ``network``, and its weighted audience by ``date``.
+
+    Each is a ``sum`` taken in the task that has the advertiser's spots, so these travel only once.
+    A large advertiser is first reduced to a row per network and day, and then split by network.
+    Its days get a row from each piece.
+    """
+    at_most = min(_SPOTS_PER_PIECE, audiences.count() // tasks)
+    heavy = materialize(heavy_keys(audiences, ADVERTISER, at_most=at_most))
+    few, many = (audiences.join(F.broadcast(heavy), [*ADVERTISER], how) for how in ("anti", "semi"))
+    reduced = many.groupBy(*_BUY, "date").agg(F.sum("audience").alias("audience"))
+    piece = (*ADVERTISER, "salt")
+    pieces = with_salt(few.unionByName(reduced), heavy, "network").repartition(tasks, *piece)
+
+    audience, weight = F.col("audience").cast("decimal(38,0)"), F.col("weight")
+    by_network = {"network": F.col("network"), "date": None, "part": audience}
+    by_day = {"network": None, "date": F.col("date"), "part": weight * audience}
     return (
-        with_spine(days)
-        .where("on_spine")
-        .join(totals, list(ADVERTISER))
-        .select(
-            *ADVERTISER,
-            "date",
-            ratio(own, total).alias("own_pressure"),
-            ratio(everyone - own, total).alias("rival_pressure"),
-            ratio(own, everyone).alias("share_of_voice"),
-        )
+        pieces.withColumn("weight", F.sum("audience").over(Window.partitionBy(*piece, "network")))
+        .select(*piece, one_row_each([by_network, by_day]))
+        .groupBy(*piece, "network", "date")
+        .agg(F.sum("part").alias("sum"))
     )
 
 
+def _spine_totals(feeds: Feeds, weights: DataFrame) -> DataFrame:
+    """The spine days of the advertisers that have weights, each with the ``total`` of these."""
+    totals = weights.groupBy(*ADVERTISER).agg(F.sum("weight").alias("total"))
+    starts = first_airings(feeds.airings).join(totals, list(ADVERTISER))
+    days = line_up(ADVERTISER, airings=starts, kpi=current_sales(feeds.kpi).drop("sales"))
+    total = F.max("total").over(Window.partitionBy(*ADVERTISER))
+    return with_spine(days).withColumn("total", total).where("on_spine").select(*_DAY, "total")
+
+
 def _beside_markets(weights: DataFrame, audiences: DataFrame, blocks: int) -> DataFrame:
-    """Each weight beside the whole ``audience`` of its network on every day.
+    """Each weight beside the whole ``audience`` of its network on the days ``start`` to ``end``.
 
     These are far more rows than the input has, so they must be summed where they arise. Advertisers
     are dealt into blocks, and a network's days travel once to each block that buys it. That also
@@ -88,4 +119,5 @@ def _beside_markets(weights: DataFrame, audiences: DataFrame, blocks: int) -> Da
     together = stack_tables([dealt, copies]).repartitionById(blocks, "block")
     market = F.first("days", ignorenulls=True).over(Window.partitionBy("block", "network"))
     bought = together.withColumn("market", market).where(F.isnotnull("weight"))
-    return bought.select("block", *ADVERTISER, "weight", F.inline("market"))
+    days = bought.select("block", *ADVERTISER, "weight", "start", "end", F.inline("market"))
+    return days.where("date BETWEEN start AND end").drop("start", "end")

@@ -6,6 +6,7 @@ import re
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
@@ -29,6 +30,13 @@ _ARROW_TYPES = {
 }
 
 
+class StageRows(NamedTuple):
+    """The rows that a stage read from files, and those that it wrote to a shuffle."""
+
+    read: int
+    shuffled: int
+
+
 def write_rows(path, table, rows):
     """Write dicts as a Parquet file with the schema of an input table. Absent keys are null."""
     columns = (column.split() for column in re.split(r",\s", SCHEMAS[table]))
@@ -131,6 +139,22 @@ def tasks_by_stage(spark):
     counts.extend(stage.numTasks for stage in stages if stage)
 
 
+@contextmanager
+def stage_metrics(spark):
+    """A list that, after the block, has the row counts of each stage that ran in it."""
+    context, tag, metrics = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield metrics
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    metrics.extend(StageRows(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in stages)
+
+
 @contextmanager
 def stopped_before_the_manifest(monkeypatch, skip=0, holding=""):
     """Expect a block to die with its files written, just before it would publish them.
