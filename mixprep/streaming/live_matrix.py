@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mixprep.operators.joins import broadcast_if_small
 from mixprep.plans.upkeep.refresh import MATRIX_KEYS, folded_days, rebuild_advertisers
+from mixprep.session import joins_in_place, materialize
 from mixprep.sources.keyed_table import KeyedTable
 from mixprep.sources.tables import Feeds
 from mixprep.streaming.runtime import StreamJob, replay_arrivals, upsert_changed
@@ -18,17 +19,20 @@ def keep_dense_matrix(
 
     One streaming aggregate folds the three feeds into a row per advertiser and day, in any order
     of arrival. Each batch stores the days that it changed and rebuilds only their advertisers,
-    from the stored days and never from the raw feeds.
+    from the stored days and never from the raw feeds. Both tables are shuffled once by advertiser,
+    which serves to pick their newest rows, to build the matrix and to compare it with the old one.
     """
     spark = airings.sparkSession
-    days = KeyedTable(spark, f"{folder}/days", MATRIX_KEYS)
-    matrix = KeyedTable(spark, f"{folder}/matrix", MATRIX_KEYS)
+    days = KeyedTable(spark, f"{folder}/days", MATRIX_KEYS, clustered=True)
+    matrix = KeyedTable(spark, f"{folder}/matrix", MATRIX_KEYS, clustered=True)
 
     def apply(changed_days: DataFrame, batch_id: int) -> None:
         upsert_changed(days, changed_days, batch_id)
         batch = str(batch_id)
-        touched = broadcast_if_small(days.changes(batch).select(*ADVERTISER).distinct())
-        rebuild_advertisers(matrix, days.read(touched), touched, batch)
+        advertisers = materialize(days.changes(batch).select(*ADVERTISER).distinct())
+        touched = broadcast_if_small(advertisers)
+        with joins_in_place(spark):
+            rebuild_advertisers(matrix, days.read(touched), touched, batch)
 
     folded = folded_days(Feeds(airings, kpi, vehicles)).where(F.isnotnull("date"))
     writer = folded.writeStream.outputMode("update").foreachBatch(apply)

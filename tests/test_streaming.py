@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from mixprep.operators.joins import BROADCAST_LIMIT_SETTING
+from mixprep.plans.upkeep.refresh import rebuild_advertisers
 from mixprep.sources.keyed_table import BatchLog
 from mixprep.sources.published import PublishedFolder
 from mixprep.sql_text import sql_text
@@ -16,7 +18,14 @@ from mixprep.streaming.totals import keep_category_totals, keep_trailing_spend
 from mixprep.streaming.upload_totals import keep_upload_totals
 from mixprep.streaming.versions import keep_current_kpi, keep_latest_airings
 from tests import small_campaign
-from tests.support import assert_matches_sql, rows_of, table_rows, write_rows
+from tests.support import (
+    assert_matches_sql,
+    rows_of,
+    session_settings,
+    stage_metrics,
+    table_rows,
+    write_rows,
+)
 
 
 class Harness:
@@ -99,6 +108,58 @@ def test_the_matrix_catches_up_with_its_stored_days(spark, awkward_dir, tmp_path
     assert_matches_sql(harness.finish(), awkward_dir, sql_text("dense_matrix"))
 
 
+def land_days(harness, **feeds):
+    """Land an (advertiser, day of May, amount) per row in each feed, and return the matrix."""
+    columns = {
+        "airings": ("airing_id", "advertiser_id", "airing_date", "airing_cost"),
+        "kpi": ("kpi_row_id", "advertiser_id", "kpi_date", "sales"),
+        "vehicles": ("vehicle_row_id", "advertiser_id", "vehicle_date", "vod_spend"),
+    }
+    for table, names in columns.items():
+        rows = [
+            (harness.files, advertiser, day and dt.date(2024, 5, day), amount)
+            for advertiser, day, amount in feeds.get(table, [])
+        ]
+        harness.land(table, [dict(zip(names, row), program_analysis=1) for row in rows])
+    return harness.finish()
+
+
+def test_a_batch_reads_and_shuffles_the_stored_rows_once(spark, tmp_path, monkeypatch):
+    moved = []
+
+    def measuring(*arguments):
+        with stage_metrics(spark) as stages:
+            rebuild_advertisers(*arguments)
+        moved.append(tuple(map(sum, zip(*stages))))
+
+    monkeypatch.setattr("mixprep.streaming.live_matrix.rebuild_advertisers", measuring)
+    harness = Harness(spark, tmp_path, keep_dense_matrix, "airings", "kpi", "vehicles")
+    for first in (1, 11, 21):
+        rows = [(advertiser, first + n, 5) for advertiser in range(4) for n in range(10)]
+        land_days(harness, airings=rows, kpi=rows)
+    days, old_rows, new_rows, bucket_lists = 120, 80, 40, 1
+    assert moved[-1] == (days + old_rows, days + old_rows + new_rows + bucket_lists)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000"])
+def test_the_matrix_with_missing_keys_copies_and_deleted_rows(spark, tmp_path, broadcast_bytes):
+    harness = Harness(spark, tmp_path, keep_dense_matrix, "airings", "kpi", "vehicles")
+
+    def after(**feeds):
+        columns = "day(date)", "day_num_increment", "program_raw", "vod_raw", "kpi_raw"
+        with session_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_bytes}):
+            return sorted(land_days(harness, **feeds).selectExpr(*columns).collect())
+
+    airings = [(1, 2, 3), (1, 2, 3), (1, None, 9), (None, 1, 9)]
+    kpi = [(1, 1, 7), (1, 2, 8), (None, 1, 9)]
+    with_lead_in = [(1, 0, 0, 4, 7), (2, 1, 6, 0, 8)]
+    assert after(airings=airings, kpi=kpi, vehicles=[(1, 1, 4)]) == with_lead_in
+    assert after(kpi=[(1, 2, None)], vehicles=[(1, 2, -4)]) == [(2, 1, 6, None, 0)]
+    assert after(kpi=[(1, None, 9)]) == [(2, 1, 6, None, 0)]
+    assert after(kpi=[(1, 2, 8)], vehicles=[(1, 2, None)]) == with_lead_in
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", None) is None
+
+
 def test_a_delivery_split_over_batches_does_not_make_itself_late(spark, tmp_path, monkeypatch):
     def airing(number, day, hour):
         return {
