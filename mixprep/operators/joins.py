Shuffle fewer and narrower rows in ad_length_cut_matrix

Symptom: ad_length_cut_matrix wrote 445 MB of shuffle and read 458 MB for 0.08 GB of input.
Evidence: Airings carried their network and daypart names through a 112 MB shuffle. The zero-filled total was shuffled to meet its counts (51 MB), then again with all other cuts to reach its files (188 MB). The spine was built twice.
Fix: Build the spine once, bring the counts to the zero-filled rows, and write the total from where it is stored. Other cuts travel under short codes from a broadcast table of at most 4,096 names; any other name travels in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1646 -> 1417 s, shuffle 5.06 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.34 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 7443 -> 7275 s, shuffle 31.99 -> 17.84 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.02 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1498 -> 1425 s, shuffle 4.33 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.38 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -78,6 +78,7 @@ def salted_join(
     partners: int = 1,
     at_most: float = math.inf,
     min_partitions: int | None = None,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Join on ``keys``, cutting each heavy key of ``skewed`` into pieces that suit one task.
 
@@ -92,13 +93,20 @@ def salted_join(
         partners: About how many rows ``other`` has per key.
         at_most: A further limit on the rows in a piece.
         min_partitions: The join has at least so many tasks, even if the session has fewer.
+        details: Left-joined to the result on all the columns that they share, which include
+            ``keys`` and ``spread_by``. Under ``joins_in_place`` the result is not shuffled for it.
     """
     heavy, salted_keys = heavy_keys(skewed, keys, partners, at_most), [*keys, "salt"]
     # A fixed partition count stops Spark from merging small inputs whose join output is large.
     partitions = max(fixed_partitions(skewed.sparkSession), min_partitions or 1)
     pieces = with_salt(skewed, heavy, spread_by).repartition(partitions, *salted_keys)
     copies = with_every_salt(other, heavy).repartition(partitions, *salted_keys)
-    return pieces.join(copies, salted_keys, how).drop("salt")
+    joined = pieces.join(copies, salted_keys, how)
+    if details is not None:
+        beside = with_salt(details, heavy, spread_by).repartition(partitions, *salted_keys)
+        shared = [name for name in beside.columns if name in joined.columns]
+        joined = joined.join(beside, shared, "left")
+    return joined.drop("salt")
 
 
 def balanced_join(

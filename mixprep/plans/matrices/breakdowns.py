@@ -3,16 +3,20 @@
 Every part gets a row for each of the advertiser's spine days, so that the parts can be compared.
 """
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import money, money_total, or_zero
+from mixprep.operators.codebook import Codebook
 from mixprep.operators.daily import category_totals, dated, first_airings, per_day
 from mixprep.operators.joins import DAYS_PER_SERIES, salted_join, with_salt
 from mixprep.operators.matrix import offset_logs
 from mixprep.operators.partitions import sized_partitions, spread
 from mixprep.operators.spine import beside_sales
-from mixprep.session import fixed_partitions, materialize, work_folder
+from mixprep.session import fixed_partitions, joins_in_place, materialize, work_folder
 from mixprep.sources.published import EXACT_CSV, PublishedFolder
 from mixprep.sources.tables import Feeds, read_feeds, read_table
 from mixprep.vocabulary import ADVERTISER, CATEGORIES
@@ -57,30 +61,36 @@ def ad_length_cut_matrix(
     current files. A cut's folder has a readable name and a hash, so no two cuts ever share one.
     """
     feeds, kinds, cell = read_feeds(spark, data_dir), ("daypart", "network"), ("date", "ad_length")
-    totals = _length_matrix(length_counts(feeds.airings), feeds)
+    counts = materialize(length_counts(feeds.airings))
+    starts = first_airings(counts.withColumnRenamed("date", "airing_date"))
+    sales = materialize(spine_sales(starts, feeds.kpi))
 
     # One shuffle by day serves the join and the count, and comes before a row gets its two cuts.
     day, tasks = [*ADVERTISER, "date"], sized_partitions(*feeds) or fixed_partitions(spark)
     airings = dated(feeds.airings, "airing_date").dropna(subset="ad_length")
-    sales = spine_sales(first_airings(feeds.airings), feeds.kpi)
-    names = F.array(*(F.concat(F.lit(f"{kind}:"), kind) for kind in kinds))
-    cuts = (
-        airings.repartition(tasks, *day)
+    named = airings.withColumns({kind: F.concat(F.lit(f"{kind}:"), kind) for kind in kinds})
+    codes = Codebook(named, *kinds)
+    cuts = materialize(
+        codes.encode(named, *kinds)
+        .repartition(tasks, *day)
         .join(sales.repartition(tasks, *day).hint("merge"), day)
-        .withColumn("cut", F.explode(names))
+        .withColumn("cut", F.explode(F.array(*kinds)))
         .dropna(subset="cut")
         .groupBy(*ADVERTISER, "cut", *cell)
         .agg(F.count("*").alias("indvar"), F.max("sales").alias("kpi_raw"))
     )
-    both = cuts.unionByName(totals.withColumn("cut", F.lit("total")))
-    matrix = materialize(both.select(*ADVERTISER, "cut", *cell, "indvar", "kpi_raw"))
+    with joins_in_place(spark):
+        totals = materialize(_length_matrix(counts, feeds, sales)).withColumn("cut", F.lit("total"))
 
+    # The total is stored apart from the other cuts, so its rows reach their files unshuffled.
+    total_files = totals.coalesce(max(math.ceil(totals.count() / _ROWS_PER_FILE), 1))
+    files = codes.decode(_by_file(cuts, tasks), "cut").unionByName(total_files)
     readable = F.left(F.regexp_replace(F.lower("cut"), "[^a-z0-9]+", "-"), F.lit(60))
     name = F.concat_ws("-", readable, F.left(F.sha2("cut", 256), F.lit(24)))
-    writer = _by_file(matrix, tasks).withColumn("name", name).write.format("csv")
+    writer = files.withColumn("name", name).write.format("csv")
     folder = PublishedFolder(spark, output or work_folder(spark, "ad-length-cuts"))
     folder.publish_parts(writer.options(**EXACT_CSV), ["name"])
-    return matrix
+    return codes.decode(cuts, "cut").unionByName(totals)
 
 
 def daypart_cut_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +120,8 @@ def _by_file(matrix: DataFrame, tasks: int) -> DataFrame:
     return pieces.repartitionByRange(tasks, "cut", "salt").drop("salt")
 
 
-def _length_matrix(counts: DataFrame, feeds: Feeds) -> DataFrame:
-    return _on_every_spine_day(counts, "ad_length", feeds).select(
+def _length_matrix(counts: DataFrame, feeds: Feeds, spine: DataFrame | None = None) -> DataFrame:
+    return _on_every_spine_day(counts, "ad_length", feeds, spine).select(
         *ADVERTISER,
         "date",
         "ad_length",
@@ -120,16 +130,21 @@ def _length_matrix(counts: DataFrame, feeds: Feeds) -> DataFrame:
     )
 
 
-def _on_every_spine_day(figures: DataFrame, part: str, feeds: Feeds) -> DataFrame:
+def _on_every_spine_day(
+    figures: DataFrame, part: str, feeds: Feeds, spine: DataFrame | None = None
+) -> DataFrame:
     """Spread daily figures per advertiser and ``part`` over the spine; null where there are none.
 
     Rows without a part get no rows of their own, but still count for the start of the spine.
+
+    A job that has stored both ``figures`` and their ``spine`` gives that too, and computes the
+    result under ``joins_in_place``. The figures then travel to the grid, which stays where it is.
     """
-    figures = materialize(figures)
+    figures = materialize(figures) if spine is None else figures
     parts = figures.select(*ADVERTISER, part).dropna().distinct()
-    spine, tasks = spine_sales(figures, feeds.kpi), sized_partitions(feeds.kpi)
-    grid = salted_join(
-        parts, spine, ADVERTISER, part, partners=DAYS_PER_SERIES, min_partitions=tasks
-    )
+    on_days = partial(salted_join, parts, keys=ADVERTISER, spread_by=part, partners=DAYS_PER_SERIES)
+    if spine is not None:
+        return on_days(spine, min_partitions=sized_partitions(*feeds), details=figures)
+    grid = on_days(spine_sales(figures, feeds.kpi), min_partitions=sized_partitions(feeds.kpi))
     cell = [*ADVERTISER, part, "date"]
     return spread(grid, cell, *feeds).join(spread(figures, cell, *feeds), cell, "left")

@@ -31,10 +31,11 @@ _ARROW_TYPES = {
 
 
 class StageRows(NamedTuple):
-    """The rows that a stage read from files, and those that it wrote to a shuffle."""
+    """The rows that a stage read from files, and the rows and bytes that it wrote to a shuffle."""
 
     read: int
     shuffled: int
+    shuffled_bytes: int
 
 
 def write_rows(path, table, rows):
@@ -152,7 +153,10 @@ def stage_metrics(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
     stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
-    metrics.extend(StageRows(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in stages)
+    metrics.extend(
+        StageRows(stage.inputRecords(), stage.shuffleWriteRecords(), stage.shuffleWriteBytes())
+        for stage in stages
+    )
 
 
 @contextmanager

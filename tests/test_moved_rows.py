@@ -2,8 +2,10 @@
 
 import datetime as dt
 from decimal import Decimal
+from hashlib import sha256
 from itertools import product
 
+import pandas as pd
 import pytest
 
 from mixprep import jobs
@@ -11,6 +13,7 @@ from mixprep.operators.joins import ROWS_PER_SALT_SETTING
 from mixprep.sql_text import sql_text
 from tests.support import (
     assert_matches_sql,
+    read_index,
     rows_of,
     session_settings,
     stage_metrics,
@@ -76,3 +79,51 @@ def test_share_of_voice_with_missing_keys_copies_and_gaps(spark, tmp_path, rows_
     with session_settings(spark, {ROWS_PER_SALT_SETTING: rows_per_salt}):
         found = sorted(tuple(row.values()) for row in rows_of(jobs.share_of_voice(spark, tables)))
     assert found == [(1, day(0), 0, 0, None), (1, day(1), 4.5, 1.5, 0.75), (1, day(3), 0, 1, 0)]
+
+
+@pytest.mark.parametrize("name", ["ad_length_cut_matrix"])
+def test_spots_are_shuffled_without_the_names_of_their_networks(spark, tmp_path, name):
+    def shuffled_bytes(length):
+        networks = [sha256(str(n).encode()).hexdigest()[:length] for n in range(400)]
+        cells = product(ADVERTISERS, DAYS, networks)
+        airings = logged((spot(*cell) for cell in cells), "airing_id")
+        tables = write_tables(tmp_path / str(length), airings=airings, kpi=sales(ADVERTISERS, DAYS))
+        with stage_metrics(spark) as stages:
+            getattr(jobs, name)(spark, tables).toArrow()
+        return sum(stage.shuffled_bytes for stage in stages if stage.shuffled >= len(airings))
+
+    assert shuffled_bytes(64) < 1.1 * shuffled_bytes(8)
+
+
+def test_the_zeros_of_the_total_cut_are_never_shuffled(spark, tmp_path):
+    cells = product(ADVERTISERS, range(15))
+    airings = logged((spot(key, 0, "A", ad_length=length) for key, length in cells), "airing_id")
+    tables = write_tables(tmp_path, airings=airings, kpi=sales(ADVERTISERS, DAYS))
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcast), stage_metrics(spark) as stages:
+        matrix = jobs.ad_length_cut_matrix(spark, tables)
+        assert_matches_sql(matrix, tables, sql_text("ad_length_cut_matrix"))
+    assert sum(stage.shuffled for stage in stages) < len(airings) * len(DAYS)
+
+
+@pytest.mark.parametrize(("codes", "rows_per_salt"), [(1, "1"), (100, "100000")])
+def test_cuts_with_missing_keys_copies_and_odd_names(
+    spark, tmp_path, monkeypatch, codes, rows_per_salt
+):
+    monkeypatch.setattr("mixprep.operators.codebook.MAX_CODES", codes)
+    monkeypatch.setattr("mixprep.plans.matrices.breakdowns._ROWS_PER_FILE", 20)
+    names = [None, "", "total", "000", "=000", "A", "a ", "é" * 200]
+    cells = product([1, 2, 3, None], names, [None, -1, 0, 30])
+    airings = [spot(key, 1, name, daypart=name, ad_length=length) for key, name, length in cells]
+    airings += [spot(1, 0, "A", ad_length=None), spot(2, 0, "A", airing_date=None), spot(2, 9, "B")]
+    kpi, output = sales([1, 2, 4, None], [0, 1, 1, 2, 3, 5]), tmp_path / "cuts"
+    tables = write_tables(tmp_path, airings=logged(airings, "airing_id") * 2, kpi=kpi)
+    with session_settings(spark, {ROWS_PER_SALT_SETTING: rows_per_salt}):
+        matrix = jobs.ad_length_cut_matrix(spark, tables, output)
+    assert_matches_sql(matrix, tables, sql_text("ad_length_cut_matrix"))
+
+    files = [pd.read_csv(output / file) for file in read_index(output)["file"]]
+    header = ["cut", "advertiser_id", "date", "ad_length", "indvar", "kpi_raw"]
+    assert all(list(file) == header and file["cut"].nunique() == 1 for file in files)
+    written = pd.concat(files)["cut"].value_counts()
+    assert dict(written) == dict(matrix.groupBy("cut").count().collect())

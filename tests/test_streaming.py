@@ -130,7 +130,7 @@ def test_a_batch_reads_and_shuffles_the_stored_rows_once(spark, tmp_path, monkey
     def measuring(*arguments):
         with stage_metrics(spark) as stages:
             rebuild_advertisers(*arguments)
-        moved.append(tuple(map(sum, zip(*stages))))
+        moved.append((sum(stage.read for stage in stages), sum(stage.shuffled for stage in stages)))
 
     monkeypatch.setattr("mixprep.streaming.live_matrix.rebuild_advertisers", measuring)
     harness = Harness(spark, tmp_path, keep_dense_matrix, "airings", "kpi", "vehicles")
