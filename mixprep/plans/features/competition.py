Narrow the rows that share_of_voice shuffles

Symptom: share_of_voice wrote and read 201 MB of shuffle for 0.08 GB of input.
Evidence: Every spot travelled with its network's name and a wide decimal (87 MB). The networks' days were copied to each block of advertisers as lists of pairs (28 MB with the weights).
Fix: Send networks as short codes from a broadcast table of at most 4,096 names, widen a spot's audience only after the shuffle, and copy the days as two sorted lists. All sums stay exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2442 -> 1553 s, shuffle 5.26 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 181 -> 134 MB; at 6 GB of input CPU 13690 -> 8487 s, shuffle 46.69 -> 24.28 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2432 -> 1506 s, shuffle 4.87 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 181 -> 134 MB.

@@ -1,10 +1,11 @@
 """What all other advertisers aired, as a control for an advertiser's own mix model."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixprep.functions.numbers import or_zero, ratio
 from mixprep.functions.rows import one_row_each
+from mixprep.operators.codebook import Codebook
 from mixprep.operators.daily import (
     current_sales,
     dated,
@@ -39,18 +40,20 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, columns = read_feeds(spark, data_dir), (*_BUY, "airing_date", "impressions")
     spots = dated(latest_spots(feeds.airings, columns), "airing_date")
     seen = spots.where(F.isnotnull("network") & (F.col("impressions") > 0))
-    audience = F.col("impressions").cast("decimal(20,0)").alias("audience")
-    audiences = materialize(seen.select(*_BUY, "date", audience))
+    audiences = materialize(seen.select(*_BUY, "date", "impressions"))
+    daily = materialize(audiences.groupBy("network", "date").agg(_audience_sum()))
+    codes = Codebook(daily, "network")
     blocks = max(fixed_partitions(spark), sized_partitions(*feeds) or 1)
-    sums = materialize(_own_sums(audiences, blocks))
+    sums = materialize(_own_sums(audiences, codes, blocks))
     by_network = sums.dropna(subset="network").select(*_BUY, F.col("sum").alias("weight"))
     by_day = sums.dropna(subset="date").select(*_DAY, F.col("sum").alias("own"))
 
     spine = materialize(_spine_totals(feeds, by_network))
     spans = spine.groupBy(*ADVERTISER).agg(F.min("date").alias("start"), F.max("date").alias("end"))
     weights = materialize(by_network.join(spans, list(ADVERTISER)))
-    markets = _beside_markets(weights, audiences, blocks).groupBy("block", *_DAY)
-    by_block = markets.agg(F.sum(F.col("weight") * F.col("audience")).alias("everyone"))
+    markets = _beside_markets(weights, codes.encode(daily, "network"), blocks)
+    weighted = F.sum(F.col("weight") * F.col("audience"))
+    by_block = markets.groupBy("block", *_DAY).agg(weighted.alias("everyone"))
     days = (
         spread(stack_tables([spine, by_day, by_block.drop("block")]), _DAY, *feeds)
         .groupBy(*_DAY)
@@ -66,19 +69,30 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _own_sums(audiences: DataFrame, tasks: int) -> DataFrame:
+def _audience_sum() -> Column:
+    """Aggregate: the ``audience`` of some spots, as a decimal since it may not fit 64 bits."""
+    return F.sum(F.col("impressions").cast("decimal(20,0)")).alias("audience")
+
+
+def _own_sums(audiences: DataFrame, codes: Codebook, tasks: int) -> DataFrame:
     """An advertiser's weights, in rows with a ``network``, and its weighted audience by ``date``.
 
     Each is a ``sum`` taken in the task that has the advertiser's spots, so these travel only once.
     A large advertiser is first reduced to a row per network and day, and then split by network.
-    Its days get a row from each piece.
+    Its days get a row from each piece. Networks travel, and are returned, as their ``codes``.
     """
     at_most = min(_SPOTS_PER_PIECE, audiences.count() // tasks)
     heavy = materialize(heavy_keys(audiences, ADVERTISER, at_most=at_most))
     few, many = (audiences.join(F.broadcast(heavy), [*ADVERTISER], how) for how in ("anti", "semi"))
-    reduced = many.groupBy(*_BUY, "date").agg(F.sum("audience").alias("audience"))
+    reduced = many.groupBy(*_BUY, "date").agg(_audience_sum())
     piece = (*ADVERTISER, "salt")
-    pieces = with_salt(few.unionByName(reduced), heavy, "network").repartition(tasks, *piece)
+    # A decimal takes more room than an integer, so a single spot gets one only after the shuffle.
+    pieces = (
+        codes.encode(with_salt(stack_tables([few, reduced]), heavy, "network"), "network")
+        .select(*piece, "network", "audience", "date", "impressions")
+        .repartition(tasks, *piece)
+        .withColumn("audience", F.coalesce("audience", "impressions"))
+    )
 
     audience, weight = F.col("audience").cast("decimal(38,0)"), F.col("weight")
     by_network = {"network": F.col("network"), "date": None, "part": audience}
@@ -100,7 +114,7 @@ def _spine_totals(feeds: Feeds, weights: DataFrame) -> DataFrame:
     return with_spine(days).withColumn("total", total).where("on_spine").select(*_DAY, "total")
 
 
-def _beside_markets(weights: DataFrame, audiences: DataFrame, blocks: int) -> DataFrame:
+def _beside_markets(weights: DataFrame, daily: DataFrame, blocks: int) -> DataFrame:
     """Each weight beside the whole ``audience`` of its network on the days ``start`` to ``end``.
 
     These are far more rows than the input has, so they must be summed where they arise. Advertisers
@@ -110,14 +124,15 @@ def _beside_markets(weights: DataFrame, audiences: DataFrame, blocks: int) -> Da
     salted = with_salt(weights, heavy_keys(weights, ADVERTISER, DAYS_PER_SERIES), "network")
     dealt = salted.withColumn("block", F.pmod(F.xxhash64(*ADVERTISER, "salt"), blocks).cast("int"))
 
-    daily = audiences.groupBy("network", "date").agg(F.sum("audience").alias("audience"))
-    day = F.struct("date", "audience")
-    markets = daily.groupBy("network").agg(F.collect_list(day).alias("days"))
+    # Dates and audiences are copied as two lists, which are far smaller than one list of pairs.
+    in_order = F.sort_array(F.collect_list(F.struct("date", "audience")))
+    markets = daily.groupBy("network").agg(*(in_order[n].alias(n) for n in ("date", "audience")))
     buyers = dealt.groupBy("network").agg(F.collect_set("block").alias("blocks"))
     copies = markets.join(buyers, "network").withColumn("block", F.explode("blocks")).drop("blocks")
 
     together = stack_tables([dealt, copies]).repartitionById(blocks, "block")
-    market = F.first("days", ignorenulls=True).over(Window.partitionBy("block", "network"))
+    pairs = F.arrays_zip("date", "audience")
+    market = F.first(pairs, ignorenulls=True).over(Window.partitionBy("block", "network"))
     bought = together.withColumn("market", market).where(F.isnotnull("weight"))
     days = bought.select("block", *ADVERTISER, "weight", "start", "end", F.inline("market"))
     return days.where("date BETWEEN start AND end").drop("start", "end")

@@ -81,7 +81,21 @@ def test_share_of_voice_with_missing_keys_copies_and_gaps(spark, tmp_path, rows_
     assert found == [(1, day(0), 0, 0, None), (1, day(1), 4.5, 1.5, 0.75), (1, day(3), 0, 1, 0)]
 
 
-@pytest.mark.parametrize("name", ["ad_length_cut_matrix"])
+@pytest.mark.parametrize(("codes", "rows_per_salt"), [(1, "1"), (1, "1000"), (100, "1000")])
+def test_share_of_voice_with_odd_names_and_audiences_beyond_64_bits(
+    spark, tmp_path, monkeypatch, codes, rows_per_salt
+):
+    monkeypatch.setattr("mixprep.operators.codebook.MAX_CODES", codes)
+    names = ["", "000", "=000", "A", "a ", "é" * 200]
+    airings = [spot(key, key % 3, name) for key in ADVERTISERS for name in names[key:]]
+    airings += [spot(key, 1, "A", impressions=2**62) for key in range(10, 15)]
+    kpi = sales(ADVERTISERS, range(4))
+    tables = write_tables(tmp_path, airings=logged(airings, "airing_id"), kpi=kpi)
+    with session_settings(spark, {ROWS_PER_SALT_SETTING: rows_per_salt}):
+        assert_matches_sql(jobs.share_of_voice(spark, tables), tables, sql_text("share_of_voice"))
+
+
+@pytest.mark.parametrize("name", ["ad_length_cut_matrix", "share_of_voice"])
 def test_spots_are_shuffled_without_the_names_of_their_networks(spark, tmp_path, name):
     def shuffled_bytes(length):
         networks = [sha256(str(n).encode()).hexdigest()[:length] for n in range(400)]
